@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -38,6 +39,13 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+def write_report(spark: SparkSession, file: str, figures: Mapping[str, object]) -> None:
+    """Write a few figures about a run as one JSON file."""
+    file_system, path = _locate(spark, file)
+    with closing(file_system.create(path)) as stream:
+        stream.write(json.dumps(figures).encode())
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
     file_system, marker = _locate(spark, f"{folder}/{_SUCCESS}")
