@@ -1,0 +1,23 @@
+"""Screen names, and other text, for blocked words however they are disguised, with Apache Spark."""
+
+from namesieve.jobs.screening import screen_files, screen_to_tagged, split_tagged
+from namesieve.operators.lexicon import split_terms, terms_of
+from namesieve.operators.screen import Screen
+from namesieve.session import build_session
+from namesieve.settings import Disguises
+from namesieve.sources.records import RecordLayout, read_records
+from namesieve.sources.text import read_word_list
+
+__all__ = [
+    "Disguises",
+    "RecordLayout",
+    "Screen",
+    "build_session",
+    "read_records",
+    "read_word_list",
+    "screen_files",
+    "screen_to_tagged",
+    "split_tagged",
+    "split_terms",
+    "terms_of",
+]

@@ -47,7 +47,7 @@ def token_set(tokens: Iterable[str]) -> Column:
     ``IN (...)`` would put one expression per member into the plan, which for the many thousand
     spellings of an ordinary word list costs seconds of analysis in every query.
     """
-    members = sorted(set(tokens))
+    members = set(tokens)
     buckets = [" "] * (len(members) // _TOKENS_PER_BUCKET + 1)
     for token in members:
         buckets[zlib.crc32(token.encode()) % len(buckets)] += token + " "

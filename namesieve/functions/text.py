@@ -61,9 +61,8 @@ def positions(first: int, last: str) -> str:
 
 
 def substrings(text: str, width: int) -> str:
-    """All runs of ``width`` characters, from left to right."""
-    starts = positions(1, f"length({text}) - {width - 1}")
-    return f"transform({starts}, _start -> substr({text}, _start, {width}))"
+    """All runs of ``width`` characters, in order. With ``substr`` this would take quadratic time."""
+    return f"regexp_extract_all({text}, '(?s)(?=(.{{{width}}})).', 1)"
 
 
 def longest(texts: str) -> str:

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.operators.edits import term_edits
+from namesieve.operators.joins import measured
 from namesieve.operators.variants import dictionary_entries
 from namesieve.session import materialize
 from namesieve.settings import STANDARD, Disguises
 from namesieve.sources.keyed_table import KeyedTable
 
 _SCHEMA = "dictionary string, entry string, n_terms bigint, edited_at timestamp_ntz, edit_id bigint"
+_KEYS = ["dictionary", "entry"]
 
 
 class DictionaryStore:
@@ -23,7 +25,7 @@ class DictionaryStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str, disguises: Disguises = STANDARD):
-        self._table = KeyedTable(spark, folder, _SCHEMA, keys=["dictionary", "entry"])
+        self._table = KeyedTable(spark, folder, _SCHEMA, _KEYS)
         self._disguises = disguises
 
     def start_from(self, terms: DataFrame) -> None:
@@ -31,21 +33,16 @@ class DictionaryStore:
         unedited = terms.selectExpr(
             "'term' dictionary", "term entry", "1 n_terms", "NULL edited_at", "NULL edit_id"
         )
-        variants = self._variant_counts(terms.selectExpr("term", "1 AS change"))
+        variants = _added_up(self._entries(terms.selectExpr("term", "1 AS n_terms")))
         self._table.replace(unedited.unionByName(variants, allowMissingColumns=True))
 
     def merge(self, edit_log: DataFrame) -> None:
         """Apply one batch of edits: insert, recount and delete the variants that they touch."""
         stored = self._table.read(with_deleted=True)
         edited = materialize(_edited_terms(stored.where("dictionary = 'term'"), edit_log))
-        changes = self._variant_counts(edited.where("change != 0").select("term", "change"))
-        variants = (
-            stored.where("dictionary != 'term'")
-            .unionByName(changes.selectExpr("*", "true AS touched"), allowMissingColumns=True)
-            .groupBy("dictionary", "entry")
-            .agg(F.sum("n_terms").alias("n_terms"), F.bool_or("touched").alias("touched"))
-            .where("touched")
-        )
+        changes = self._entries(edited.where("change != 0").selectExpr("term", "change AS n_terms"))
+        touched = stored.join(measured(changes.select(*_KEYS)), _KEYS, "left_semi")
+        variants = _added_up(changes.union(touched.select(*changes.columns)))
         terms = edited.selectExpr("'term' AS dictionary", "term AS entry", "last.*")
         rows = terms.unionByName(variants, allowMissingColumns=True)
         self._table.merge(rows.selectExpr("*", "n_terms = 0 AS deleted"))
@@ -59,12 +56,13 @@ class DictionaryStore:
         """The terms that are listed now."""
         return self._table.read().where("dictionary = 'term'").selectExpr("entry AS term")
 
-    def _variant_counts(self, terms: DataFrame) -> DataFrame:
-        return (
-            dictionary_entries(terms, self._disguises)
-            .groupBy("dictionary", F.col("variant").alias("entry"))
-            .agg(F.sum("change").alias("n_terms"))
-        )
+    def _entries(self, terms: DataFrame) -> DataFrame:
+        entries = dictionary_entries(terms, self._disguises)
+        return entries.selectExpr("dictionary", "variant AS entry", "n_terms")
+
+
+def _added_up(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_KEYS).agg(F.sum("n_terms").alias("n_terms"))
 
 
 def _edited_terms(stored_terms: DataFrame, edit_log: DataFrame) -> DataFrame:

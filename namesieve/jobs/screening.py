@@ -24,6 +24,9 @@ log = logging.getLogger(__name__)
 # The subfolders of a job's output folder.
 VERDICTS, DETAILS, TAGGED = "verdicts", "details", "tagged"
 
+# What bad input or a failure on the cluster may raise.
+JOB_ERRORS = (OSError, ValueError, PySparkException, Py4JJavaError)
+
 
 @dataclass(frozen=True)
 class Counters:
@@ -82,7 +85,7 @@ def try_screen_files(
     """:func:`screen_files` for a scheduler: a failure is logged and returned instead of raised."""
     try:
         return Outcome(counters=screen_files(spark, records, word_list, output, **options))
-    except (OSError, ValueError, PySparkException, Py4JJavaError) as cause:
+    except JOB_ERRORS as cause:
         log.error("Screening %s failed: %s", records, cause)
         return Outcome(cause=cause)
 

@@ -20,14 +20,14 @@ def shuffled(frame: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a materialized table against the session's broadcast limit."""
+    """Measure a table, which should be cheap to compute again, against the broadcast limit."""
     row_bytes = f"octet_length(CAST(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}"
     (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
     return n_bytes < size_limit(table.sparkSession, BROADCAST_BYTES)
 
 
 def measured(table: DataFrame) -> DataFrame:
-    """A materialized table as the side of a join: broadcast if it is small, else shuffled."""
+    """A table as the side of a join: broadcast if it :func:`fits_broadcast`, else shuffled."""
     return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 

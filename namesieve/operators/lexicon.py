@@ -27,7 +27,7 @@ def distinct_terms(terms: DataFrame) -> DataFrame:
     A term grows several hundredfold when it is expanded, which adaptive execution can't foresee:
     left to itself it would merge these small partitions into one.
     """
-    return terms.distinct().repartition(shuffle_partitions(terms.sparkSession), "term")
+    return terms.distinct().repartition(shuffle_partitions(terms.sparkSession))
 
 
 def classify_terms(terms: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, in_token_set, quote, token_set
@@ -19,7 +19,7 @@ from namesieve.functions.terms import rule_pattern
 from namesieve.functions.text import is_long, lookup_forms, squeeze, tokenize
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.suspects import SuspectTest
-from namesieve.operators.rules import context_choice, screening_rules
+from namesieve.operators.rules import Rule, context_choice, screening_rules
 from namesieve.operators.variants import lookup_keys, token_keys
 from namesieve.session import INLINE_BYTES, size_limit
 from namesieve.settings import LEET, PATTERN, VARIANT, Disguises
@@ -56,10 +56,7 @@ class InlineMatcher:
         self._disguises = disguises
         self._context = context_choice(disguises)
         self._rule_table, self._key_table = screening_rules(terms), lookup_keys(terms, disguises)
-        rules, variants, leet = self._fetch_expansion()
-        self.invalid_terms = sorted({rule.term for rule in rules if not rule.valid})
-
-        rules = {(rule.shape, rule.body): rule for rule in rules if rule.valid}.values()
+        rules, self.invalid_terms, variants, leet = self._fetch_expansion()
         self._own_regexes = [
             rule_regex(quote(rule.shape), quote(rule.tail), self._context)
             for rule in rules
@@ -113,16 +110,20 @@ class InlineMatcher:
         )
         return rules.unionByName(variants, allowMissingColumns=True)
 
-    def _fetch_expansion(self) -> tuple[list[Row], set[str], set[str]]:
-        """The rules, the variant keys and the leet keys, from one Spark job."""
+    def _fetch_expansion(self) -> tuple[list[Rule], list[str], set[str], set[str]]:
+        """The valid rules, the terms with invalid ones, and the variant and leet keys: one job."""
         keys = self._key_table.selectExpr("origin", "array_join(keys, ' ') AS keys")
-        rules, variants, leet = [], set(), set()
-        for row in self._rule_table.unionByName(keys, allowMissingColumns=True).collect():
-            if row.keys is None:
-                rules.append(row)
-            elif row.keys:
-                (leet if row.origin == "leet" else variants).update(row.keys.split(" "))
-        return rules, variants, leet
+        both = self._rule_table.unionByName(keys, allowMissingColumns=True)
+        rules, invalid_terms, variants, leet = set(), set(), set(), set()
+        for row in both.selectExpr("origin", "keys", "valid", "term", *Rule._fields).collect():
+            origin, joined_keys, valid, term, *rule = row
+            if joined_keys:
+                (leet if origin == "leet" else variants).update(joined_keys.split(" "))
+            elif valid:
+                rules.add(Rule(*rule))
+            elif term is not None:
+                invalid_terms.add(term)
+        return sorted(rules), sorted(invalid_terms), variants, leet
 
     def _findings(self, norm: str) -> Findings:
         in_norm, in_squeezed = self._holds_rule(norm), self._holds_rule(squeeze(norm))
@@ -172,11 +173,11 @@ def _expansion_bound(term: str, disguises: Disguises) -> int:
     return len(term) * per_place * (len(term.encode()) + 1) + _RULE_BYTES_PER_TERM
 
 
-def _needs_own_regex(rule: Row) -> bool:
+def _needs_own_regex(rule: Rule) -> bool:
     return not rule.fixed and (rule.needle == "" or bool(_NEEDS_OWN_REGEX.search(rule.tail)))
 
 
-def _one_regex(rules: list[Row], disguises: Disguises) -> str:
+def _one_regex(rules: list[Rule], disguises: Disguises) -> str:
     """One expression for all rules, with the boundaries and the context words written once."""
 
     def bodies(shape: str, closing: str) -> str:
@@ -189,11 +190,11 @@ def _one_regex(rules: list[Row], disguises: Disguises) -> str:
     return f"{PERL_LINES}{BOUNDARY}(?:{at_boundary})|{bodies('raw', '')}"
 
 
-def _rules_by_start(rules: Iterable[Row]) -> Column:
+def _rules_by_start(rules: Iterable[Rule]) -> Column:
     """The rules as a constant, grouped by how their needle starts so that most can be skipped."""
     groups = defaultdict(list)
     for rule in rules:
-        groups[rule.needle[:2]].append({k: rule[k] for k in ("needle", "shape", "body", "tail")})
+        groups[rule.needle[:2]].append(rule._asdict())
     return constant_array(
         ({"start": start, "rules": members} for start, members in groups.items()),
         "struct<start string, "

@@ -6,12 +6,12 @@ import re
 import string
 from collections.abc import Iterable
 
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import in_token_set, quote, token_set
 from namesieve.functions.regexes import any_start_of, one_of_characters
 from namesieve.functions.text import squeeze
+from namesieve.operators.rules import Rule
 from namesieve.settings import Disguises
 
 _SQUEEZED_OUT = str.maketrans("", "", string.punctuation + string.whitespace)
@@ -26,7 +26,7 @@ class SuspectTest:
     * A value of only symbols has no letter from a to z.
     """
 
-    def __init__(self, rules: Iterable[Row], keys: Iterable[str], disguises: Disguises):
+    def __init__(self, rules: Iterable[Rule], keys: Iterable[str], disguises: Disguises):
         wholes, needles = set(keys), set(disguises.context_words)
         for rule in rules:
             if rule.fixed and rule.shape == "word":

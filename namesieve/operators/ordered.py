@@ -48,7 +48,13 @@ def runs(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFr
     ``key`` must not be null, and ``order`` must tell the rows of a key apart.
     """
     pieces = materialize(_runs_within_blocks(frame, key, order, value))
-    is_edge = "piece_no IN (1, n_pieces)"
+
+    # Only the least and the greatest key of a block can reach into another: two rows per block.
+    outer_keys = pieces.groupBy("_block").agg(
+        F.expr(f"array(min({key}), max({key})) AS outer_keys")
+    )
+    pieces = pieces.join(F.broadcast(outer_keys), "_block")
+    is_edge = f"(piece_no IN (1, n_pieces) AND array_contains(outer_keys, {key}))"
 
     # A piece continues a run if it opens a block with the value that closed the block before.
     by_key = _over([key], ["_block", "piece_no"])
@@ -65,7 +71,6 @@ def runs(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFr
         F.expr("max_by(if(piece_no = n_pieces, later_start, next_start), _block) AS next_start"),
     )
 
-    # Only the first key of a block can have begun in an earlier one: at most one row per block.
     shifts = edges.where("piece_no = 1 AND shift > 0").select(key, "_block", "shift")
     inner = (
         pieces.where(f"NOT {is_edge}")

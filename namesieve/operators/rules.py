@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from namesieve.functions import regexes
@@ -16,6 +18,16 @@ from namesieve.functions.terms import (
 from namesieve.settings import STANDARD, Disguises
 
 
+class Rule(NamedTuple):
+    """A row of :func:`runnable_rules`, without the term that it came from."""
+
+    shape: str
+    body: str
+    tail: str
+    needle: str
+    fixed: bool
+
+
 def context_choice(disguises: Disguises) -> str:
     """A SQL literal of the context words as they stand in a pattern, joined by ``|``."""
     return quote("|".join(map(regexes.escape_string, disguises.context_words)) or regexes.NEVER)

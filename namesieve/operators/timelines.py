@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.constants import identifier, quote
 from namesieve.functions.text import fold
-from namesieve.operators.joins import Lookup
+from namesieve.operators.joins import shuffled
 from namesieve.operators.ordered import runs, with_next
-from namesieve.session import materialize
 from namesieve.settings import NAME_COLUMNS
 
 # An entry says something about a person only if it has a key and is an add, a change or a delete.
@@ -91,12 +90,10 @@ def bursts(attempts: DataFrame, gap_minutes: int) -> DataFrame:
     """
     since_epoch = "updated_at - TIMESTAMP_NTZ '0001-01-01 00:00:00'"
     slot = f"({since_epoch}) DIV INTERVAL {gap_minutes} MINUTES"
-    spellings = materialize(
-        attempts.groupBy("record_key", F.expr(f"{slot} AS slot"), "norm").agg(
-            F.min("updated_at").alias("first_at"),
-            F.max("updated_at").alias("last_at"),
-            F.count("*").alias("n_entries"),
-        )
+    spellings = attempts.groupBy("record_key", F.expr(f"{slot} AS slot"), "norm").agg(
+        F.min("updated_at").alias("first_at"),
+        F.max("updated_at").alias("last_at"),
+        F.count("*").alias("n_entries"),
     )
     span = [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
     by_slot = "OVER (PARTITION BY record_key ORDER BY slot)"
@@ -108,10 +105,10 @@ def bursts(attempts: DataFrame, gap_minutes: int) -> DataFrame:
         .selectExpr(*keys, f"{opens} AS opens")
         .selectExpr(*keys, f"count_if(opens) {by_slot} AS burst_no")
     )
+    sizes = [F.sum("n_entries").alias("n_entries"), F.count_distinct("norm").alias("n_spellings")]
     return (
-        Lookup(slots, keys)
-        .attach(spellings, keys, "_slot")
-        .groupBy("record_key", "_slot.burst_no")
-        .agg(*span, F.sum("n_entries").alias("n_entries"), F.expr("count(DISTINCT norm) n_spellings"))
+        spellings.join(shuffled(slots), keys)
+        .groupBy("record_key", "burst_no")
+        .agg(*span, *sizes)
         .drop("burst_no")
     )

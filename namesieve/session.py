@@ -18,10 +18,21 @@ BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
 _DEFAULT_LIMITS = {INLINE_BYTES: 8 << 20, BROADCAST_BYTES: 64 << 20}
 
 
-def build_session(app_name: str = "namesieve", **settings: str) -> SparkSession:
-    """A session with adaptive execution. Master and resources come from ``spark-submit``."""
-    defaults = {"spark.sql.adaptive.enabled": "true", "spark.sql.adaptive.skewJoin.enabled": "true"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | settings).getOrCreate()
+def build_session(app_name: str = "namesieve") -> SparkSession:
+    """A session with adaptive execution, and with streaming state on disk rather than on the heap.
+
+    Master, resources and ``spark.checkpoint.dir`` come from ``spark-submit``.
+    """
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
+        .getOrCreate()
+    )
 
 
 def size_limit(spark: SparkSession, name: str) -> int:

@@ -48,38 +48,50 @@ class FlagBursts:
 
     def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that keeps the bursts current."""
-        return for_each_batch(flagged_attempts(screened), checkpoint, self.merge)
+        return for_each_batch(screened, checkpoint, self.merge)
 
     def read(self) -> DataFrame:
         """The bursts as of the last batch."""
         return self._table.read()
 
-    def merge(self, attempts: DataFrame, batch_no: int) -> None:
-        """Store a batch of flagged attempts, and revise the bursts near them."""
-        arrived = store(attempts, f"{self._attempts}/batch={batch_no}")
+    def merge(self, screened: DataFrame, batch_no: int) -> None:
+        """Store the flagged attempts of a batch, and revise the bursts near them."""
+        arrived = store(flagged_attempts(screened), f"{self._attempts}/batch={batch_no}")
+        stretches = materialize(self._touched_stretches(arrived))
+        outdated = stretches.where("burst IS NOT NULL").select("burst.*")
 
-        # A burst too small to be stored reaches no further than this from a new attempt.
-        reach = f"INTERVAL {self._gap_minutes * max(self._min_entries - 1, 1)} MINUTES"
-        near = arrived.selectExpr(
-            "record_key", f"updated_at - {reach} AS first_at", f"updated_at + {reach} AS last_at"
-        )
-        outdated = materialize(_overlapping(self._table.read(), "first_at", "last_at", near))
-        stretches = near.unionByName(outdated.select(*near.columns))
-
-        kept = arrived.sparkSession.read.schema(arrived.schema).parquet(self._attempts).drop("batch")
-        touched = _overlapping(kept, "updated_at", "updated_at", stretches).distinct()
-        current = bursts(touched, self._gap_minutes).where(f"n_entries >= {self._min_entries}")
+        kept = arrived.sparkSession.read.schema(arrived.schema).parquet(self._attempts)
+        attempts = _within(kept.drop("batch"), stretches).distinct()
+        current = bursts(attempts, self._gap_minutes).where(f"n_entries >= {self._min_entries}")
         self._table.merge(
             current.selectExpr("*", "false AS deleted").unionByName(
                 outdated.selectExpr("*", "true AS deleted")
             )
         )
 
+    def _touched_stretches(self, arrived: DataFrame) -> DataFrame:
+        """Per key the time near its new attempts, widened by each stored ``burst`` that it meets."""
+        # A burst too small to be stored reaches no further than this from a new attempt.
+        reach = f"INTERVAL {self._gap_minutes * max(self._min_entries - 1, 1)} MINUTES"
+        near = arrived.groupBy("record_key").agg(
+            F.expr(f"min(updated_at) - {reach} AS since"),
+            F.expr(f"max(updated_at) + {reach} AS until"),
+        )
+        meets = "record_key = burst.record_key AND burst.first_at <= until AND burst.last_at >= since"
+        stored = self._table.read().selectExpr("struct(*) AS burst")
+        return near.join(shuffled(stored), F.expr(meets), "left").selectExpr(
+            "record_key",
+            "burst",
+            "least(since, burst.first_at) AS since",
+            "greatest(until, burst.last_at) AS until",
+        )
+
 
-def _overlapping(rows: DataFrame, start: str, end: str, stretches: DataFrame) -> DataFrame:
-    """The rows that fall between the start of their key's first stretch and the end of its last."""
+def _within(attempts: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The attempts in their key's stretches. Parquet statistics let the scan skip older files."""
     spans = stretches.groupBy("record_key").agg(
-        F.min("first_at").alias("since"), F.max("last_at").alias("until")
+        F.min("since").alias("since"), F.max("until").alias("until")
     )
-    spanned = Lookup(spans, ["record_key"]).attach(rows, ["record_key"], "_span")
-    return spanned.where(f"{start} <= _span.until AND {end} >= _span.since").drop("_span")
+    recent = attempts.where(F.col("updated_at") >= stretches.select(F.min("since")).scalar())
+    spanned = Lookup(spans, ["record_key"]).attach(recent, ["record_key"], "_span")
+    return spanned.where("updated_at BETWEEN _span.since AND _span.until").drop("_span")
