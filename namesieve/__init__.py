@@ -2,7 +2,7 @@
 
 from namesieve.jobs.screening import screen_files, screen_to_tagged, split_tagged
 from namesieve.operators.lexicon import split_terms, terms_of
-from namesieve.operators.screen import Screen
+from namesieve.operators.screen import Screen, StoredScreen
 from namesieve.session import build_session
 from namesieve.settings import Disguises
 from namesieve.sources.records import RecordLayout, read_records
@@ -12,6 +12,7 @@ __all__ = [
     "Disguises",
     "RecordLayout",
     "Screen",
+    "StoredScreen",
     "build_session",
     "read_records",
     "read_word_list",

@@ -61,7 +61,7 @@ def positions(first: int, last: str) -> str:
 
 
 def substrings(text: str, width: int) -> str:
-    """All runs of ``width`` characters, in order. With ``substr`` this would take quadratic time."""
+    """All runs of ``width`` characters, in order. ``substr`` would take quadratic time."""
     return f"regexp_extract_all({text}, '(?s)(?=(.{{{width}}})).', 1)"
 
 

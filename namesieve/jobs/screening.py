@@ -65,9 +65,9 @@ def screen_files(
     """Screen the files that the glob ``records`` names, and write two gzip text folders.
 
     ``output/verdicts`` gets ``KEY,FLAG`` for every line, and ``output/details`` gets
-    ``detail,MESSAGE,1`` for every flagged one. Both are replaced, along with anything that a stopped
-    run left in them, but only once all records have been screened: a run that fails before then
-    leaves the earlier results as they were.
+    ``detail,MESSAGE,1`` for every flagged one. Both are replaced, along with anything that a
+    stopped run left in them, but only once all records have been screened: a run that fails before
+    then leaves the earlier results as they were.
 
     Raises:
         FileNotFoundError: the word list is missing, or no file fits ``records``.
@@ -107,7 +107,7 @@ def screen_to_tagged(
 
 
 def split_tagged(spark: SparkSession, tagged_files: str, output: str) -> None:
-    """Split tagged files into ``output/details`` and ``output/verdicts``; other lines are dropped."""
+    """Split tagged files into ``output/details`` and ``output/verdicts``, dropping other lines."""
     verdicts, details = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
     require_outside(spark, tagged_files, verdicts, details)
     tagged = read_tagged(spark, tagged_files)

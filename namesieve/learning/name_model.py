@@ -79,5 +79,5 @@ def _with_grams(values: DataFrame) -> DataFrame:
 
 
 def _hashed(rows: DataFrame) -> DataFrame:
-    hashing = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="grams", outputCol="features")
-    return hashing.transform(rows)
+    hashing = HashingTF(numFeatures=_N_FEATURES, binary=True, inputCol="grams")
+    return hashing.setOutputCol("features").transform(rows)

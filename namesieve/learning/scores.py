@@ -16,7 +16,9 @@ from namesieve.session import materialize, spread
 _COUNTS = ("n_names", "yes", "no", "held_yes", "held_no")
 
 
-def offence_scores(names: DataFrame, reviews: DataFrame, cutoff: datetime, output: str) -> DataFrame:
+def offence_scores(
+    names: DataFrame, reviews: DataFrame, cutoff: datetime, output: str
+) -> DataFrame:
     """A ``score`` for how likely each norm of ``names`` and ``reviews`` is meant to offend.
 
     ``n_train`` is the number of reviews of the norm that the model learned from.
@@ -38,9 +40,11 @@ def false_alarm_scores(
 
 def _counted_norms(names: DataFrame, reviews: DataFrame, cutoff: datetime) -> DataFrame:
     """Every distinct norm, even of a review without an answer, with its occurrences and votes."""
-    rows = names.selectExpr("norm", "1L AS n_names")
-    for others in (field_values(reviews, ["name_text"]).select("norm"), review_votes(reviews, cutoff)):
-        rows = rows.unionByName(others, allowMissingColumns=True)
+    rows = (
+        names.selectExpr("norm", "1L AS n_names")
+        .unionByName(field_values(reviews, ["name_text"]), allowMissingColumns=True)
+        .unionByName(review_votes(reviews, cutoff), allowMissingColumns=True)
+    )
     return rows.groupBy("norm").agg(*(F.expr(f"coalesce(sum({n}), 0) AS {n}") for n in _COUNTS))
 
 

@@ -1,7 +1,7 @@
 """Which terms, disguises and context words do the catching.
 
-These start from ``Screen.term_hits``, in which no hit hides another. Where ``values`` are asked for,
-they are in long form with an ``entry_id``, and copies of an entry count once.
+These start from ``Screen.term_hits``, in which no hit hides another. They take ``values`` in long
+form, as :func:`~namesieve.operators.fields.field_values` makes them.
 """
 
 from __future__ import annotations
@@ -48,7 +48,10 @@ def context_word_hits(values: DataFrame, screen: Screen) -> DataFrame:
 
 
 def term_hit_counts(values: DataFrame, screen: Screen) -> DataFrame:
-    """For every term: ``n_names`` hit, their ``n_keys``, and ``n_sole`` hit by no other term."""
+    """For every term: ``n_names`` hit, their ``n_keys``, and ``n_sole`` hit by no other term.
+
+    Values need an ``entry_id`` and a ``record_key``. Copies of an entry count once.
+    """
     hit_values = (
         screen.term_hits(values)
         .groupBy("entry_id", "field_pos", "record_key")
@@ -67,7 +70,10 @@ def term_hit_counts(values: DataFrame, screen: Screen) -> DataFrame:
 
 
 def disguise_usage(values: DataFrame, screen: Screen, by: str) -> DataFrame:
-    """Per value of ``by`` and ``origin``: ``n_names`` hit, their ``n_spellings``, and ``n_terms``."""
+    """Per value of ``by`` and ``origin``: ``n_names`` hit, their ``n_spellings``, and ``n_terms``.
+
+    Values need an ``entry_id``. Copies of an entry count once.
+    """
     return (
         screen.term_hits(values)
         .groupBy(by, "origin")

@@ -1,6 +1,6 @@
 """Looking after a large word list: what it expands to, and where its terms get in each other's way.
 
-All functions take distinct terms, as :func:`~namesieve.operators.lexicon.distinct_terms` gives them.
+All functions take the :func:`~namesieve.operators.lexicon.distinct_terms` of a list.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from namesieve.functions.terms import term_stem
 from namesieve.functions.text import has_space
 from namesieve.operators.components import component_roots
 from namesieve.operators.joins import Lookup, measured, shuffled
+from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.rules import rule_bodies
 from namesieve.operators.variants import dictionary_entries, variant_lists
@@ -88,7 +89,7 @@ def overlapping_terms(terms: DataFrame, disguises: Disguises = STANDARD) -> Data
     terms = materialize(terms)
     stems = terms.selectExpr("term AS covered", f"{term_stem('term')} AS norm")
     return (
-        JoinMatcher(terms, disguises)
+        JoinMatcher(Expansion.of_terms(terms, disguises))
         .hits(stems)
         .where("term != covered")
         .groupBy("covered")

@@ -38,7 +38,7 @@ def match_leet(values: DataFrame, screen: Screen) -> DataFrame:
 def all_detectors(
     frame: DataFrame, screen: Screen, columns: Sequence[str] = NAME_COLUMNS
 ) -> DataFrame:
-    """Add ``by_symbols``, ``by_pattern``, ``by_variant`` and ``by_leet``: which hold in any column."""
+    """Add ``by_symbols``, ``by_pattern``, ``by_variant``, ``by_leet``: what holds in any column."""
     inspected, findings = screen.inspect(frame, norms_of(columns))
     holding = {
         f"by_{name}": " OR ".join(found.holds(reason) for found in findings)

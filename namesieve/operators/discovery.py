@@ -1,4 +1,4 @@
-"""Finding what gets past the screen, so that the word list and the disguises can be extended."""
+"""Finding spellings that resemble listed words, so that list and disguises can be extended."""
 
 from __future__ import annotations
 
@@ -7,36 +7,23 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.constants import constant_array, identifier, strings
+from namesieve.functions.constants import constant_array, strings
 from namesieve.functions.similarity import (
     edit_keys,
     largest_combined_size,
     letter_pairs,
     signature_places,
 )
-from namesieve.functions.text import fold, only_letters, tokenize
+from namesieve.functions.text import only_letters, tokenize
 from namesieve.operators.joins import measured, shuffled
 from namesieve.operators.screen import Screen
 from namesieve.session import materialize, spread
-from namesieve.settings import NAME_COLUMNS, STANDARD, Disguises
+from namesieve.settings import STANDARD, Disguises
 
 # Shorter words have too many innocent neighbours for a comparison to mean much.
 MIN_WORD_LENGTH = 5
 
 
-def cross_field_hits(
-    frame: DataFrame, screen: Screen, columns: tuple[str, ...] = NAME_COLUMNS
-) -> DataFrame:
-    """The rows that pass field by field but not with their fields joined: ``norm``, ``reason``."""
-    fields = [identifier(column) for column in columns]
-    joined = fold(f"concat_ws(' ', {', '.join(fields)})")
-    filled = frame.where(" AND ".join(f"{field} != ''" for field in fields))
-    hits = screen.values(filled.selectExpr("*", f"{joined} AS norm"), symbols=False)
-    inspected, findings = screen.inspect(hits.where("reason IS NOT NULL"), list(map(fold, fields)))
-    passes = " AND ".join(f"{found.reason()} IS NULL" for found in findings)
-    return inspected.where(f"if(reason IS NULL, false, {passes})").select(*hits.columns)
-
-
 def passing_tokens(counts: DataFrame, screen: Screen, repeats: bool) -> DataFrame:
     """From ``norm`` and ``n_names``, count each ``token`` of the values that pass, as ``n``.
 
@@ -78,9 +65,9 @@ def spelling_chains(tokens: DataFrame, terms: DataFrame, max_steps: int) -> Data
     """The distinct tokens that single edits through other tokens link to a term.
 
     Gives ``token``, the fewest ``n_steps``, and the least ``term`` that is so near. The search is
-    breadth-first. In each step the newest tokens post their term under their edit keys, one term per
-    key survives, and tokens read their keys: neighbours are never listed in pairs. A token is also
-    its own key, which carries along what has been found already.
+    breadth-first. In each step the newest tokens post their term under their edit keys, one term
+    per key survives, and tokens read their keys: neighbours are never listed in pairs. A token is
+    also its own key, which carries along what has been found already.
     """
     tokens = spread(materialize(_within_reach(tokens, terms, max_steps)))
     readers = tokens.selectExpr("token", f"explode(array_append({edit_keys('token')}, token)) key")
@@ -126,7 +113,7 @@ def mined_substitutions(
     """Each ``letter`` and ``symbol`` that turn one of the distinct terms into a token of a value.
 
     ``values`` are in long form with an ``entry_id``. Gives ``n_terms``, ``n_names``, and whether
-    the pair is ``known`` as a substitution. Both sides are joined with a space in the letter's place.
+    the pair is ``known`` as a substitution. The join key has a space in the letter's place.
     """
     terms = materialize(terms.where(only_letters("term")))
     gapped_terms = terms.selectExpr(
@@ -167,7 +154,8 @@ def _signatures(strings_: DataFrame, column: str, threshold: Fraction) -> DataFr
         transform(slice(pairs, 1, CAST({spare} AS int) + 1), _pair -> xxhash64(array(_pair))))"""
     return (
         spread(materialize(strings_))
-        .withColumns({"pairs": F.expr(pairs), "places": constant_array(places, "array<array<int>>")})
+        .withColumn("places", constant_array(places, "array<array<int>>"))
+        .withColumn("pairs", F.expr(pairs))
         .selectExpr(column, f"{signatures} AS signatures")
         .selectExpr(column, "explode_outer(signatures) AS signature")
     )

@@ -9,7 +9,7 @@ from namesieve.operators.lexicon import split_terms
 
 
 def term_edits(log: DataFrame) -> DataFrame:
-    """``term``, ``edited_at``, ``edit_id`` and ``listed`` for each term that a usable edit names."""
+    """``term``, ``edited_at``, ``edit_id`` and ``listed`` for each term in a usable edit."""
     usable = log.where("edit_kind IN ('add', 'remove')")
     return split_terms(usable, keep=["edited_at", "edit_id", "edit_kind = 'add' AS listed"])
 

@@ -31,7 +31,7 @@ def details(screened: DataFrame) -> DataFrame:
 def screen_all_fields(
     lines: DataFrame, screen: Screen, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Screen every field: ``flag``, and the leftmost hit's ``field_pos``, ``norm`` and ``reason``."""
+    """Screen every field: ``flag``, and the first hit's ``field_pos``, ``norm`` and ``reason``."""
     return _field_hits(lines, screen, layout).selectExpr(
         "* EXCEPT (pieces, hits)",
         "if(size(hits) > 0, 1, 0) AS flag",

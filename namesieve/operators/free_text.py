@@ -13,8 +13,8 @@ def screen_words(frame: DataFrame, column: str, screen: Screen) -> DataFrame:
     """Screen every token of a text as a value of its own.
 
     Adds ``n_tokens``, ``n_flagged``, and the first flagged token's ``first_pos`` (from 1),
-    ``first_token`` and ``first_reason``. Prose is full of harmless runs of symbols, so that detector
-    is left out. Nothing matches across tokens, so squeezing can't join innocent words.
+    ``first_token`` and ``first_reason``. Prose is full of harmless runs of symbols, so that
+    detector is left out. Nothing matches across tokens, so squeezing can't join innocent words.
     """
     tokens = f"coalesce({tokenize(fold(identifier(column)))}, array())"
     flagged = "filter(pieces, _token -> array_contains(hits.norm, _token))"

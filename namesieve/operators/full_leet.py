@@ -1,8 +1,8 @@
-"""Leet in full: any letter of a word may be written as any of its look-alikes, as in ``\\/\\/1|)637``.
+"""Leet in full: any letter may be written as any of its look-alikes, as in ``vv1|)637``.
 
-A word has millions of such spellings, so they are not listed. Instead the start of each odd token is
-read back into letters in every possible way, the readings are joined with the starts of the terms,
-and a term that is met is then checked against the whole token.
+A word has thousands of such spellings, so they are not listed. Instead the start of each odd token
+is read back into letters in every possible way, the readings are joined with the starts of the
+terms, and a term that is met is then checked against the whole token.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, quote
-from namesieve.functions.regexes import escape, escape_string
+from namesieve.functions.regexes import escape, escape_string, one_of_characters
 from namesieve.functions.spellings import MIN_LEET_LENGTH
 from namesieve.functions.terms import term_stem
 from namesieve.functions.text import is_long, substrings, tokenize
@@ -80,8 +80,8 @@ def screen_with_full_leet(
 def full_leet_norms(
     values: DataFrame, terms: DataFrame, alphabet: Alphabet = LEET_ALPHABET
 ) -> DataFrame:
-    """The distinct long norms in which a token spells a term's stem with at least one look-alike."""
-    any_glyph = quote("|".join(escape_string(g) for glyphs in alphabet.values() for g in glyphs))
+    """The distinct long norms in which a token spells a term's stem with some look-alike."""
+    any_glyph = quote(_sign_of_glyph(alphabet))
     odd_norms = values.where(f"{is_long('norm')} AND regexp_like(norm, {any_glyph})").distinct()
     odd_tokens = f"filter({tokenize('norm')}, _token -> regexp_like(_token, {any_glyph}))"
     readings = (
@@ -94,12 +94,20 @@ def full_leet_norms(
     stems = (
         terms.selectExpr(f"{term_stem('term')} AS stem")
         .where(f"length(stem) >= {MIN_LEET_LENGTH}")
-        .selectExpr("stem", f"left(stem, {_KEY_LENGTH}) start", f"{_spelling_regex(alphabet)} regex")
+        .withColumn("start", F.expr(f"left(stem, {_KEY_LENGTH})"))
+        .withColumn("regex", F.expr(_spelling_regex(alphabet)))
     )
     met = readings.join(measured(stems), "start")
     return met.where("token != stem AND regexp_like(token, regex)").select("norm").distinct()
 
 
+def _sign_of_glyph(alphabet: Alphabet) -> str:
+    """A fast regular expression that is found wherever a look-alike is."""
+    glyphs = {glyph for choices in alphabet.values() for glyph in choices}
+    lettered = sorted(escape_string(glyph) for glyph in glyphs if glyph[0].isalpha())
+    return "|".join([one_of_characters(g[0] for g in glyphs if not g[0].isalpha()), *lettered])
+
+
 def _glyphs_by_first_character(alphabet: Alphabet) -> Column:
     groups = defaultdict(list)
     for letter, glyphs in alphabet.items():
@@ -116,8 +124,8 @@ def _readings() -> str:
     here = "substr(token, _state.at, 1)"
     fitting = f"""filter(coalesce(glyphs[{here}], array()),
                          _pair -> substr(token, _state.at, length(_pair[0])) = _pair[0])"""
-    onward = f"""transform(array_append({fitting}, array({here}, {here})),
-        _pair -> struct(concat(_state.read, _pair[1]) AS read, _state.at + length(_pair[0]) AS at))"""
+    advanced = "struct(concat(_state.read, _pair[1]) AS read, _state.at + length(_pair[0]) AS at)"
+    onward = f"transform(array_append({fitting}, array({here}, {here})), _pair -> {advanced})"
     return f"""aggregate(sequence(1, {_KEY_LENGTH}), array(struct('' AS read, 1 AS at)),
         (_states, _step) -> flatten(transform(_states, _state -> {onward})),
         _states -> array_distinct(_states.read))"""

@@ -11,7 +11,7 @@ from namesieve.settings import REASONS
 
 
 def key_verdicts(screened: DataFrame, order: str = "line_id") -> DataFrame:
-    """Per non-empty ``record_key``: ``n_lines``, ``n_flagged``, ``flag`` and the first ``reason``."""
+    """Per non-empty ``record_key``: ``n_lines``, ``n_flagged``, ``flag`` and first ``reason``."""
     # The reason travels as a number, which keeps the aggregate hash-based rather than sorted.
     first = f"min_by(array_position({strings(REASONS)}, reason), {order}) FILTER (WHERE flag = 1)"
     return (

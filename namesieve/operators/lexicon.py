@@ -36,7 +36,7 @@ def classify_terms(terms: DataFrame) -> DataFrame:
 
 
 def term_summary(terms: DataFrame) -> DataFrame:
-    """Each distinct ``term`` with its ``kind``, its ``stem`` and ``n_lines``, how often it stands."""
+    """Each distinct ``term`` with its ``kind``, its ``stem`` and the ``n_lines`` that give it."""
     counted = terms.groupBy("term").count()
     return classify_terms(counted).selectExpr("term", "kind", "stem", "count AS n_lines")
 

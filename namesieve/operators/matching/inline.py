@@ -17,45 +17,25 @@ from namesieve.functions.constants import constant_array, in_token_set, quote, t
 from namesieve.functions.regexes import BOUNDARY, PERL_LINES, any_of, escape_string, rule_regex
 from namesieve.functions.terms import rule_pattern
 from namesieve.functions.text import is_long, lookup_forms, squeeze, tokenize
+from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.suspects import SuspectTest
-from namesieve.operators.rules import Rule, context_choice, screening_rules
-from namesieve.operators.variants import lookup_keys, token_keys
-from namesieve.session import INLINE_BYTES, size_limit
+from namesieve.operators.rules import Rule, context_choice
+from namesieve.operators.variants import token_keys
 from namesieve.settings import LEET, PATTERN, VARIANT, Disguises
 
-# Rules, however short their term, are counted as this much of the size limit.
-_RULE_BYTES_PER_TERM = 512
-_MAX_TERM_BYTES = 1024
-
 # Back-references, named groups, inline flags and a leading quantifier would change their meaning
 # inside a larger expression.
 _NEEDS_OWN_REGEX = re.compile(r"\\[1-9k]|\(\?(?![:=!>]|<[=!])|\A[?*+{]")
 
 
-def small_list(terms: DataFrame, disguises: Disguises) -> list[str] | None:
-    """The distinct terms if their expansion is certain to be within the size limit, else None.
-
-    No more of the list is fetched than the limit could admit.
-    """
-    limit = size_limit(terms.sparkSession, INLINE_BYTES)
-    max_terms = limit // _RULE_BYTES_PER_TERM
-    short_terms = terms.selectExpr(f"if(octet_length(term) <= {_MAX_TERM_BYTES}, term, NULL)")
-    fetched = [term for (term,) in short_terms.take(max_terms + 1)]
-    words = set(fetched)
-    if len(fetched) > max_terms or None in words:
-        return None
-    fits = sum(_expansion_bound(word, disguises) for word in words) <= limit
-    return sorted(words) if fits else None
-
-
 class InlineMatcher:
-    """Matches values against the terms that :func:`small_list` admitted."""
+    """Matches values against an expansion that a check in :mod:`.sizing` has admitted."""
 
-    def __init__(self, terms: DataFrame, disguises: Disguises):
-        self._disguises = disguises
+    def __init__(self, expansion: Expansion):
+        self._disguises = disguises = expansion.disguises
         self._context = context_choice(disguises)
-        self._rule_table, self._key_table = screening_rules(terms), lookup_keys(terms, disguises)
+        self._rule_table, self._key_table = expansion.rules, expansion.keys
         rules, self.invalid_terms, variants, leet = self._fetch_expansion()
         self._own_regexes = [
             rule_regex(quote(rule.shape), quote(rule.tail), self._context)
@@ -73,9 +53,12 @@ class InlineMatcher:
     def inspect(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, list[Findings]]:
         """Add the constants as columns, which the optimizer folds into whatever uses them.
 
-        The findings depend on nothing else, so a norm may even be a lambda variable.
+        A norm that has to be computed gets a column too. Any other may even be a lambda variable.
         """
-        return frame.withColumns(self._constants), [self._findings(norm) for norm in norms]
+        names = {n: n if n.isidentifier() else f"_norm_{at}" for at, n in enumerate(norms)}
+        computed = {name: F.expr(norm) for norm, name in names.items() if name != norm}
+        findings = [self._findings(names[norm]) for norm in norms]
+        return frame.withColumns(self._constants | computed), findings
 
     def hits(self, values: DataFrame) -> DataFrame:
         """As ``JoinMatcher.hits``: find the patterns and variants, then look up their terms."""
@@ -165,14 +148,6 @@ class InlineMatcher:
         return f"filter({tokenize(norm)}, _token -> {is_leet})"
 
 
-def _expansion_bound(term: str, disguises: Disguises) -> int:
-    """An upper bound on the size of a term's lookup keys, plus an allowance for its rules."""
-    n_masks = 1 + sum(mask.isalpha() for mask in disguises.masks)
-    n_substitutions = sum(letter in term for letter, _ in disguises.substitutions)
-    per_place = len(set(term)) * n_masks + len(disguises.double_masks) + n_substitutions + 1
-    return len(term) * per_place * (len(term.encode()) + 1) + _RULE_BYTES_PER_TERM
-
-
 def _needs_own_regex(rule: Rule) -> bool:
     return not rule.fixed and (rule.needle == "" or bool(_NEEDS_OWN_REGEX.search(rule.tail)))
 

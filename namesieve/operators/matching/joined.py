@@ -31,38 +31,38 @@ from namesieve.functions.text import (
     word_runs,
 )
 from namesieve.operators.joins import Lookup, measured, shuffled
+from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
-from namesieve.operators.rules import context_choice, screening_rules
-from namesieve.operators.variants import lookup_keys, token_keys
+from namesieve.operators.rules import context_choice
+from namesieve.operators.variants import token_keys
 from namesieve.session import materialize, spread
-from namesieve.settings import CONTEXT_LENGTH, LEET, PATTERN, VARIANT, Disguises
+from namesieve.settings import CONTEXT_LENGTH, LEET, PATTERN, VARIANT
 
 # Needles are cut to one of these widths: longer anchors are sharper, fewer widths are cheaper.
 _ANCHOR_WIDTHS = (0, 1, 2, 3, 5, 8)
 
 
 class JoinMatcher:
-    """Matches values against distinct ``terms``.
+    """Matches values against an expansion of any size.
 
     Args:
-        terms: distinct rows of ``term`` and the ``scope`` columns.
-        disguises: the constants to expand them with.
+        expansion: the rules and lookup keys, with the ``scope`` columns.
         scope: columns that a value and a term must agree in, such as the source that both
             belong to.
     """
 
-    def __init__(self, terms: DataFrame, disguises: Disguises, scope: Sequence[str] = ()):
-        self._disguises, self._scope = disguises, list(scope)
-        self._context = context_choice(disguises)
+    def __init__(self, expansion: Expansion, scope: Sequence[str] = ()):
+        self._disguises, self._scope = expansion.disguises, list(scope)
+        self._context = context_choice(expansion.disguises)
 
-        rules = materialize(_with_anchor(screening_rules(terms)))
-        self.invalid_terms = rules.where("NOT valid").select(*scope, "term").distinct()
+        rules = materialize(_with_anchor(expansion.rules))
+        self.invalid_terms = rules.where("NOT valid").select(*scope, "term")
         self._widths, self.n_invalid_rules = rules.selectExpr(
             "sort_array(collect_set(length(anchor)) FILTER (WHERE valid AND anchor_kind = 'part'))",
             "count_if(NOT valid)",
         ).first()
         self._rules = measured(rules.where("valid"))
-        self._keys = lookup_keys(terms, disguises).selectExpr("* EXCEPT (keys)", "explode(keys) key")
+        self._keys = expansion.keys.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
 
     def hits(self, values: DataFrame) -> DataFrame:
         """One row for each row of ``values`` and each rule or variant that hits its ``norm``.
@@ -130,7 +130,7 @@ class JoinMatcher:
             values.selectExpr("_id", *self._scope, f"{forms} AS _forms")
             .selectExpr("* EXCEPT (_forms)", f"explode(map({by_kind})) AS (anchor_kind, anchors)")
             .selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
-            .join(self._rules, [*self._scope, "anchor_kind", "anchor"])
+            .join(self._rules, ["anchor", "anchor_kind", *self._scope])
             .select("_id", "term", "origin", "shape", "body", "tail", "needle")
         )
 
@@ -140,7 +140,7 @@ class JoinMatcher:
         return (
             values.selectExpr("_id", *self._scope, f"explode({forms}) AS variant")
             .selectExpr("*", f"explode({keys}) AS key")
-            .join(shuffled(self._keys), [*self._scope, "key"])
+            .join(shuffled(self._keys), ["key", *self._scope])
             .select("_id", "term", "origin", "variant")
         )
 
@@ -158,7 +158,7 @@ def _with_anchor(rules: DataFrame) -> DataFrame:
     width = f"array_max(filter(array{_ANCHOR_WIDTHS}, _width -> _width <= length(needle)))"
     anchored = f"""CASE
         WHEN fixed AND shape = 'word' THEN map('run', coalesce({longest_word}, needle))
-        WHEN fixed AND shape = 'context' THEN map('context', needle)
+        WHEN fixed AND shape = 'context' THEN map('context', left(needle, {CONTEXT_LENGTH}))
         ELSE map('part', left(needle, {width})) END"""
     return rules.selectExpr("*", f"explode({anchored}) AS (anchor_kind, anchor)")
 

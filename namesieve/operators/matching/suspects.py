@@ -8,7 +8,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
-from namesieve.functions.constants import in_token_set, quote, token_set
+from namesieve.functions.constants import in_token_set, token_set
 from namesieve.functions.regexes import any_start_of, one_of_characters
 from namesieve.functions.text import squeeze
 from namesieve.operators.rules import Rule
@@ -35,21 +35,22 @@ class SuspectTest:
                 needles.add(rule.needle)
 
         digits = "".join(digit for digit in string.digits if digit not in disguises.masks)
-        self._run = f"[{string.ascii_lowercase}{digits}]+"
-        find_runs = re.compile(self._run).findall
+        self._in_run = f"[{string.ascii_lowercase}{digits}]"
+        find_runs = re.compile(f"{self._in_run}+").findall
         runs = {whole: max(find_runs(whole), key=len, default="") for whole in wholes}
         odd_characters = one_of_characters(whole[0] for whole, run in runs.items() if not run)
-        self._odd = rf"\A[^a-z]*+\z|{odd_characters}"
+        any_needle = any_start_of(text.translate(_SQUEEZED_OUT) for text in needles)
         self.constants = {
             "_runs": token_set(filter(None, runs.values())),
-            "_needles": F.lit(any_start_of(text.translate(_SQUEEZED_OUT) for text in needles)),
+            "_needles": F.lit(any_needle),
+            "_odd": F.lit(rf"\A[^a-z]*+\z|{odd_characters}"),
+            "_one_run_without_needle": F.lit(rf"\A(?:(?!{any_needle}){self._in_run})++\z"),
         }
 
     def expression(self, norm: str) -> str:
-        """The test, for a frame that has the ``constants`` as columns."""
-        is_one_run = rf"regexp_like({norm}, r'\A{self._run}+\z')"
-        runs = f"regexp_extract_all(concat({norm}, ' ', {squeeze(norm)}), '{self._run}', 0)"
-        return f"""if({is_one_run},
-            {in_token_set(norm, "_runs")} OR regexp_like({norm}, _needles),
-            regexp_like({norm}, {quote(self._odd)}) OR regexp_like({squeeze(norm)}, _needles)
+        """The test, for a frame that has the ``constants`` as columns. Most names are one run."""
+        runs = f"regexp_extract_all(concat({norm}, ' ', {squeeze(norm)}), '{self._in_run}+', 0)"
+        return f"""if(regexp_like({norm}, _one_run_without_needle),
+            {in_token_set(norm, "_runs")},
+            regexp_like({squeeze(norm)}, _needles) OR regexp_like({norm}, _odd)
                 OR exists({runs}, _run -> {in_token_set("_run", "_runs")}))"""

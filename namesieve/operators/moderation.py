@@ -55,6 +55,12 @@ def term_false_alarms(labels: DataFrame, screen: Screen) -> DataFrame:
     )
 
 
+def without_cleared_variants(variants: DataFrame, labels: DataFrame) -> DataFrame:
+    """A variant table without the variants that moderators know as honest names."""
+    cleared = labels.where("offensive = 0").selectExpr("norm AS variant")
+    return variants.join(shuffled(cleared), "variant", "left_anti")
+
+
 def review_sample(screened: DataFrame, reviews: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Draw up to ``size`` distinct unjudged norms per reason, each with the same chance.
 

@@ -98,8 +98,11 @@ def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value:
 
 
 def _in_blocks(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), key, *order)
-    return ranged.selectExpr("*", "spark_partition_id() AS _block")
+    """Number the ranges, and give each its own task: hashing would pile some onto the same one."""
+    n_blocks = shuffle_partitions(frame.sparkSession)
+    ranged = frame.repartitionByRange(n_blocks, key, *order)
+    numbered = ranged.selectExpr("*", "spark_partition_id() AS _block")
+    return numbered.repartitionById(n_blocks, "_block")
 
 
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:

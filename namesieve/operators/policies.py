@@ -11,6 +11,7 @@ from namesieve.operators.edits import listing_periods
 from namesieve.operators.fields import field_values
 from namesieve.operators.joins import Lookup, measured
 from namesieve.operators.lexicon import distinct_terms
+from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.screen import Screen, norms_of, report_invalid_terms, verdicts
@@ -33,7 +34,7 @@ def screen_with_own_lists(
     All owners' lists are matched in one join that has the owner in its key, however many there are.
     """
     terms = materialize(distinct_terms(own_terms.select(owner, "term")))
-    matcher = JoinMatcher(terms, common.disguises, scope=[owner])
+    matcher = JoinMatcher(Expansion.of_terms(terms, common.disguises), scope=[owner])
     report_invalid_terms(matcher)
     inspected, own_findings = matcher.inspect(frame, norms_of(columns), prefix="_own")
     inspected, common_findings = common.inspect(inspected, norms_of(columns))

@@ -36,7 +36,7 @@ def daily_counts(screened: DataFrame) -> DataFrame:
 
 
 def flag_rates(daily: DataFrame) -> DataFrame:
-    """:func:`daily_counts` with ``flag_rate``, at the ``grain`` of source and day, source, or all."""
+    """:func:`daily_counts` and ``flag_rate`` at each ``grain``: source and day, source, and all."""
     grain = "CASE grouping_id() WHEN 0 THEN 'source_day' WHEN 1 THEN 'source' ELSE 'all' END"
     sums = [F.sum(name).alias(name) for name in ("n_entries", "n_flagged")]
     rolled = daily.rollup("source_code", "received_day").agg(F.expr(f"{grain} AS grain"), *sums)
@@ -57,7 +57,7 @@ def flag_rates(daily: DataFrame) -> DataFrame:
 def flag_rate_spikes(
     daily: DataFrame, baseline_days: int = 7, factor: int = 3, min_flagged: int = 5
 ) -> DataFrame:
-    """The days whose flag rate is at least ``factor`` times the source's rate on the days before."""
+    """The days whose flag rate is at least ``factor`` times the source's on the days before."""
     before = f"""OVER (PARTITION BY source_code ORDER BY unix_date(received_day)
                        RANGE BETWEEN {baseline_days} PRECEDING AND 1 PRECEDING)"""
     # Cross-multiplied as decimals, so that the comparison is exact and can't overflow.
@@ -114,7 +114,9 @@ def approx_distinct_flagged(screened: DataFrame) -> DataFrame:
     )
 
 
-def sampled_flag_rates(feed: DataFrame, screen: Screen, fraction: float, seed: int = 0) -> DataFrame:
+def sampled_flag_rates(
+    feed: DataFrame, screen: Screen, fraction: float, seed: int = 0
+) -> DataFrame:
     """Per source: ``n_rows``, ``n_sampled``, and the ``approx_rate`` of flags among those drawn.
 
     The draw follows a hash of the entry, not the layout of the files, and so can be repeated. Of an

@@ -77,8 +77,3 @@ def runnable_rules(rules: DataFrame) -> DataFrame:
             f"_fixed IS NOT NULL OR {compiles} AS valid",
         )
     )
-
-
-def screening_rules(terms: DataFrame) -> DataFrame:
-    """The :func:`pattern_rules` of the terms in runnable form."""
-    return runnable_rules(rule_bodies(terms).where("body != ''"))

@@ -12,9 +12,11 @@ from namesieve.functions.constants import constant_frame, identifier, quote
 from namesieve.functions.text import fold
 from namesieve.operators.joins import shuffled
 from namesieve.operators.lexicon import distinct_terms
+from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
-from namesieve.operators.matching.inline import InlineMatcher, small_list
+from namesieve.operators.matching.inline import InlineMatcher
 from namesieve.operators.matching.joined import JoinMatcher
+from namesieve.operators.matching.sizing import are_small_tables, small_list
 from namesieve.session import materialize, scratch_folder
 from namesieve.settings import NAME_COLUMNS, PATTERN, STANDARD, Disguises
 
@@ -36,21 +38,29 @@ class Screen:
     Args:
         terms: a table with a ``term`` column, as :func:`~namesieve.split_terms` makes it.
         disguises: the constants to expand the terms with.
+
+    Attributes:
+        terms: the distinct terms.
+        disguises: as given.
+        is_inline: whether the list was compiled into the plan.
     """
 
     def __init__(self, terms: DataFrame, disguises: Disguises = STANDARD):
-        self.disguises = disguises
         words = small_list(terms, disguises)
-        self.is_inline = words is not None
         if words is None:
-            self.terms = materialize(distinct_terms(terms.select("term")))
-            self._matcher = JoinMatcher(self.terms, disguises)
-            report_invalid_terms(self._matcher)
+            terms = materialize(distinct_terms(terms.select("term")))
         else:
-            rows = ({"term": word} for word in words)
-            self.terms = constant_frame(terms.sparkSession, rows, "term string")
-            self._matcher = InlineMatcher(self.terms, disguises)
+            terms = constant_frame(terms.sparkSession, ({"term": w} for w in words), "term string")
+        self._prepare(terms, Expansion.of_terms(terms, disguises), is_inline=words is not None)
+
+    def _prepare(self, terms: DataFrame, expansion: Expansion, is_inline: bool) -> None:
+        self.terms, self.disguises, self.is_inline = terms, expansion.disguises, is_inline
+        if is_inline:
+            self._matcher = InlineMatcher(expansion)
             _warn_of_invalid(self._matcher.invalid_terms)
+        else:
+            self._matcher = JoinMatcher(expansion)
+            report_invalid_terms(self._matcher)
 
     def records(
         self, frame: DataFrame, columns: Sequence[str] = NAME_COLUMNS, with_pattern: bool = False
@@ -112,6 +122,25 @@ class Screen:
         return self._matcher.hits(values)
 
 
+class StoredScreen(Screen):
+    """A screen from an expansion that was stored earlier, and may have been edited since.
+
+    That allows finer control than the word list does: a single variant that is an honest name can
+    be struck out, or an odd disguise put in.
+
+    Args:
+        rules: ``term``, ``origin``, ``shape`` and ``body``, as ``pattern_rules`` gives them.
+        variants: ``term``, ``origin`` and ``variant``, as ``variant_table`` gives them. A stored
+            dictionary serves too, with ``first_term`` as term and ``dictionary`` as origin.
+        disguises: supplies the context words.
+    """
+
+    def __init__(self, rules: DataFrame, variants: DataFrame, disguises: Disguises = STANDARD):
+        terms = rules.select("term").union(variants.select("term")).distinct()
+        expansion = Expansion.of_tables(rules, variants, disguises)
+        self._prepare(terms, expansion, is_inline=are_small_tables(rules, variants))
+
+
 def norms_of(columns: Sequence[str]) -> list[str]:
     """The SQL expressions for the norms of the named columns."""
     return [fold(identifier(column)) for column in columns]
@@ -159,7 +188,7 @@ def report_invalid_terms(matcher: JoinMatcher) -> None:
     if matcher.n_invalid_rules > _MAX_LOGGED_RULES:
         folder = scratch_folder(matcher.invalid_terms.sparkSession, "invalid-terms")
         matcher.invalid_terms.write.json(folder)
-        log.warning("%d patterns are invalid; see their terms in %s", matcher.n_invalid_rules, folder)
+        log.warning("%d patterns are invalid; see the terms in %s", matcher.n_invalid_rules, folder)
     elif matcher.n_invalid_rules:
         _warn_of_invalid(sorted({row.term for row in matcher.invalid_terms.collect()}))
 

@@ -55,7 +55,7 @@ def keyed_details(lines: DataFrame) -> DataFrame:
         f"{key} AS flagged_key",
     )
     followed = with_next(narrow, "file_name", ["line_id"], "flagged_key", "detail IS NOT NULL")
-    norm, reason, tail = (f"regexp_extract(sound, {quote(_DETAIL)}, {group})" for group in (1, 2, 3))
+    norm, reason, tail = (f"regexp_extract(sound, {quote(_DETAIL)}, {n})" for n in (1, 2, 3))
     return followed.selectExpr("*", f"regexp_substr(detail, {quote(_DETAIL)}) AS sound").selectExpr(
         "line_id",
         "next AS record_key",

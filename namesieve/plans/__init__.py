@@ -1,6 +1,6 @@
 """Ready-made queries over a data folder that holds the tables of ``sources.tables``.
 
-Each is a function of ``(spark, data_dir)``. One that stores something does so in a new folder within
-the shared one. The ``*_SQL`` constant beside a query states the same result in plain DuckDB SQL; the
-tests compare the two.
+Each is a function of ``(spark, data_dir)``. One that stores something does so in a new folder
+within the shared one. The ``*_SQL`` constant beside a query states the same result in plain DuckDB
+SQL; the tests compare the two.
 """

@@ -17,7 +17,6 @@ from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import feed, listed_terms, pooled_terms, standard_screen
 from namesieve.session import scratch_folder
 from namesieve.sources.folders import store
-from namesieve.sources.tables import read_spread
 
 _PASSING_TOKENS_SQL = """
 passing_tokens AS (
@@ -26,7 +25,8 @@ passing_tokens AS (
 
 _LONG_WORDS_SQL = """
 long_plain_terms AS (SELECT term FROM stems WHERE kind = 'plain' AND length(term) >= 5),
-long_tokens AS (FROM (SELECT DISTINCT unnest(tokens) AS token FROM forms) WHERE length(token) >= 5)"""
+long_tokens AS (
+    FROM (SELECT DISTINCT unnest(tokens) AS token FROM forms) WHERE length(token) >= 5)"""
 
 
 def _one_edit_apart_sql(one: str, other: str) -> str:
@@ -36,28 +36,11 @@ def _one_edit_apart_sql(one: str, other: str) -> str:
                   {sql.edit_distance(one, other)} = 1, false)"""
 
 
-def cross_field_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words and phrases split over first and last name, which the screen misses."""
-    entries = read_spread(spark, data_dir, "name_records")
-    hits = discovery.cross_field_hits(entries, standard_screen(spark, data_dir))
-    return hits.select("entry_id", "record_key", "norm", "reason").distinct()
-
-
-CROSS_FIELD_HITS_SQL = f"""
-WITH {sql.expansion()},
-joined AS (
-    SELECT DISTINCT *, first_name || ' ' || last_name AS whole FROM name_records
-    WHERE first_name <> '' AND last_name <> ''),
-{sql.long_form("joined", ["first_name", "last_name", "whole"])}, {sql.matching("names")},
-{sql.first_hits("joined", "entry_id", "field_name <> 'whole' OR rank > 1")}
-SELECT entry_id, record_key, norm, reason FROM screened WHERE field_name = 'whole'"""
-
-
 def near_miss_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spellings one edit away from a listed word that pass the screen."""
     screen = standard_screen(spark, data_dir)
-    names = field_values(feed(spark, data_dir).select("entry_id", "first_name", "last_name").distinct())
-    tokens = discovery.passing_tokens(norm_counts(names), screen, repeats=False)
+    entries = feed(spark, data_dir).select("entry_id", "first_name", "last_name").distinct()
+    tokens = discovery.passing_tokens(norm_counts(field_values(entries)), screen, repeats=False)
     near = discovery.one_edit_away(tokens, plain_terms(screen.terms, MIN_WORD_LENGTH))
     return near.selectExpr("token", "term", "n AS n_names")
 
@@ -164,4 +147,4 @@ def variant_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
         f"explode({lookup_forms('norm')}) AS candidate"
     )
     passed = prefilter.candidates(forms.where("candidate != ''"), "candidate").distinct()
-    return confirm_members(passed, members, "candidate").withColumnRenamed("is_member", "is_variant")
+    return confirm_members(passed, members, "candidate").toDF("candidate", "is_variant")

@@ -9,7 +9,7 @@ from namesieve.operators import extracts, reports
 from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import screened_extract, standard_screen
 from namesieve.session import scratch_folder
-from namesieve.sources.tables import read_spread
+from namesieve.sources.tables import read_spread, read_table
 
 _FIELDS_SQL = f"""{sql.expansion()}, {sql.RECORDS},
 all_fields AS (
@@ -24,7 +24,8 @@ def reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REASON_COUNTS_SQL = f"""
-WITH {sql.SCREENED_EXTRACT} SELECT reason, count(*) AS n FROM screened WHERE flag = 1 GROUP BY ALL"""
+WITH {sql.SCREENED_EXTRACT}
+SELECT reason, count(*) AS n FROM screened WHERE flag = 1 GROUP BY reason"""
 
 
 def screen_details(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,8 +76,8 @@ FROM all_fields LEFT JOIN reasons USING (norm) WHERE norm <> '' GROUP BY field_p
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the lines whose names may not be where the screen looks."""
-    validated = jobs.validate_extract(_lines(spark, data_dir), scratch_folder(spark, "validated"))
-    return validated.drop("line")
+    lines = read_table(spark, data_dir, "record_lines")
+    return jobs.validate_extract(lines, scratch_folder(spark, "validated")).drop("line")
 
 
 VALIDATE_RECORDS_SQL = f"""

@@ -46,9 +46,8 @@ FROM screened WHERE record_key <> '' GROUP BY record_key"""
 
 def suppress_flagged_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold back all feed entries of the people flagged in the extract, and give the rest."""
-    kept = jobs.suppress_flagged_keys(
-        feed(spark, data_dir), screened_extract(spark, data_dir), scratch_folder(spark, "suppressed")
-    )
+    verdicts, output = screened_extract(spark, data_dir), scratch_folder(spark, "suppressed")
+    kept = jobs.suppress_flagged_keys(feed(spark, data_dir), verdicts, output)
     return kept.select("entry_id", "record_key", "first_name", "last_name")
 
 
@@ -72,8 +71,8 @@ VERDICT_UPSERT_SQL = f"""
 WITH deciding AS ({DECIDING_ENTRIES_SQL})
 SELECT record_key, flag, reason, entry_id FROM deciding WHERE change_kind <> 'D'
 UNION ALL
-SELECT record_key, flag, reason, NULL FROM ({KEY_VERDICTS_SQL}) ANTI JOIN deciding USING (record_key)
-"""
+SELECT record_key, flag, reason, NULL
+FROM ({KEY_VERDICTS_SQL}) ANTI JOIN deciding USING (record_key)"""
 
 
 def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,8 @@ TERM_FALSE_ALARMS_SQL = f"""
 WITH {_MATCHED_LABELS_SQL}
 SELECT term, kind, count(*) AS n_reviewed, count(*) FILTER (offensive = 0) AS n_cleared,
     n_cleared / n_reviewed AS false_alarm_rate, min(norm) FILTER (offensive = 0) AS first_cleared
-FROM (SELECT DISTINCT term, norm FROM hits) JOIN standing_labels USING (norm) JOIN stems USING (term)
+FROM (SELECT DISTINCT term, norm FROM hits)
+JOIN standing_labels USING (norm) JOIN stems USING (term)
 GROUP BY term, kind"""
 
 

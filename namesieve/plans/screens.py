@@ -9,8 +9,10 @@ from namesieve.operators.edits import edited_terms
 from namesieve.operators.free_text import screen_words
 from namesieve.operators.full_leet import screen_with_full_leet
 from namesieve.operators.lexicon import terms_of
-from namesieve.operators.moderation import standing_labels
-from namesieve.operators.screen import VERDICT_COLUMNS, Screen
+from namesieve.operators.moderation import standing_labels, without_cleared_variants
+from namesieve.operators.rules import pattern_rules
+from namesieve.operators.screen import VERDICT_COLUMNS, Screen, StoredScreen
+from namesieve.operators.variants import variant_table
 from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import (
     ENTRY_VERDICT,
@@ -22,6 +24,8 @@ from namesieve.plans.inputs import (
     source_terms,
     standard_screen,
 )
+from namesieve.session import scratch_folder
+from namesieve.sources.folders import store
 from namesieve.sources.settings_table import disguises_from
 from namesieve.sources.tables import read_spread, read_table
 
@@ -121,6 +125,31 @@ SELECT entry_id, record_key, (reason IS NOT NULL)::INT AS flag, field_name, norm
 FROM name_records LEFT JOIN first_hits USING (entry_id)"""
 
 
+def screen_pruned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the expansion without the variants that are honest names, and screen from that store.
+
+    Unlike an override, this also frees longer names that hold such a variant as one of their words.
+    """
+    terms, folder = listed_terms(spark, data_dir).distinct(), scratch_folder(spark, "expansion")
+    labels = standing_labels(read_table(spark, data_dir, "name_reviews"))
+    screen = StoredScreen(
+        store(pattern_rules(terms), f"{folder}/rules"),
+        store(without_cleared_variants(variant_table(terms), labels), f"{folder}/variants"),
+    )
+    return screen.records(feed(spark, data_dir)).select(*ENTRY_VERDICT)
+
+
+_NOT_PRUNED_SQL = """
+rank < 3 OR (norm, rank) IN (
+    SELECT norm, rank FROM hits
+    WHERE evidence NOT IN (SELECT norm FROM standing_labels WHERE offensive = 0))"""
+
+SCREEN_PRUNED_VARIANTS_SQL = f"""
+WITH {sql.expansion()}, {_MATCHED_FEED_SQL}, {sql.STANDING_LABELS},
+{sql.first_hits("name_records", "entry_id", _NOT_PRUNED_SQL)}
+{_VERDICTS_SQL}"""
+
+
 def screen_full_leet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed with a leet detector that knows look-alikes for all 26 letters."""
     screened = screen_with_full_leet(feed(spark, data_dir), standard_screen(spark, data_dir))

@@ -97,7 +97,8 @@ disguised AS (
     UNION SELECT term, 'substitution', replace(term, letter, symbol)
           FROM long_terms JOIN substitutions ON contains(term, letter)),
 swaps AS (
-    SELECT term, origin || '_swap' AS origin, variant AS word, unnest(range(2, length(variant))) AS p
+    SELECT term, origin || '_swap' AS origin, variant AS word,
+        unnest(range(2, length(variant))) AS p
     FROM disguised
     UNION ALL SELECT term, 'swap', term, unnest(range(2, length(term) - 2)) FROM long_terms),
 variants AS (
@@ -111,11 +112,12 @@ variants AS (
 
 def expansion(lines: str = "word_list", settings: str = STANDARD_SETTINGS) -> str:
     """``terms``, ``stems``, ``rules`` and ``variants`` of a word list."""
-    return f"{settings}, terms AS (SELECT DISTINCT term FROM {terms_in(lines)}), {_RULES}, {_VARIANTS}"
+    terms = f"terms AS (SELECT DISTINCT term FROM {terms_in(lines)})"
+    return f"{settings}, {terms}, {_RULES}, {_VARIANTS}"
 
 
 def matching(norms: str) -> str:
-    """For the ``norm`` column of a table: ``forms``, all ``hits``, and the first of the ``reasons``.
+    """For the ``norm`` column of a table: ``forms``, all ``hits``, and the winning ``reasons``.
 
     ``detections`` are the hits together with those of the symbol detector, which have no term.
     """
@@ -165,7 +167,8 @@ first_hits AS (
     SELECT {row_id}, field_name, norm, reason FROM names JOIN detections USING (norm) WHERE {counts}
     QUALIFY row_number() OVER (PARTITION BY {row_id} ORDER BY field_pos, rank) = 1),
 screened AS (
-    SELECT *, (reason IS NOT NULL)::INT AS flag FROM {table} LEFT JOIN first_hits USING ({row_id}))"""
+    SELECT *, (reason IS NOT NULL)::INT AS flag
+    FROM {table} LEFT JOIN first_hits USING ({row_id}))"""
 
 
 def screening(table: str, row_id: str, columns: Sequence[str] = NAME_COLUMNS) -> str:

@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,14 +54,15 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
-    if folder is None:
+    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="namesieve-")
-    if context.getCheckpointDir() is None:
+        folder = _local_folder()
+    folder = folder.rstrip("/")
+    if urlsplit(folder).path + "/" not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    return folder
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -77,3 +80,8 @@ def spread(frame: DataFrame) -> DataFrame:
     """Repartition a scan or a materialized table if it has too few partitions to use all cores."""
     n_cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="namesieve-")

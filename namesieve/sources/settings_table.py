@@ -26,7 +26,8 @@ def disguises_from(settings: DataFrame) -> Disguises:
     have several substitutions, but only its newest leet symbol, by ``setting_id``.
     """
     rows = (
-        settings.withColumns({"letter": F.expr(fold("letter")), "text": F.expr(fold("setting_text"))})
+        settings.withColumn("letter", F.expr(fold("letter")))
+        .withColumn("text", F.expr(fold("setting_text")))
         .where(_USABLE)
         .groupBy("setting_kind", "letter", "text")
         .agg(F.max("setting_id").alias("newest"))

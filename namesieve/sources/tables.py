@@ -27,8 +27,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# A Parquet row group, typically of this size, is read by one task however the file is split.
-_ROW_GROUP_BYTES = 128 << 20
+# A table with less than this per core is likely to have too few row groups to occupy them all.
+_MIN_BYTES_PER_CORE = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,6 +39,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table for costly work per row: repartitioned only if too small to occupy all cores."""
     table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < n_cores * _ROW_GROUP_BYTES // 8:
+    if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < n_cores * _MIN_BYTES_PER_CORE:
         return table.repartition(n_cores)
     return table

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from namesieve.jobs.verdict_store import VerdictStore
-from namesieve.operators.joins import Lookup
+from namesieve.operators.joins import Lookup, shuffled
 from namesieve.operators.timelines import bursts, flagged_attempts
 from namesieve.session import materialize
 from namesieve.sources.folders import store
@@ -43,7 +43,9 @@ class FlagBursts:
         self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_entries: int = 3
     ):
         self._attempts = f"{folder}/attempts"
-        self._table = KeyedTable(spark, f"{folder}/bursts", _BURST_SCHEMA, ["record_key", "first_at"])
+        self._table = KeyedTable(
+            spark, f"{folder}/bursts", _BURST_SCHEMA, keys=["record_key", "first_at"]
+        )
         self._gap_minutes, self._min_entries = gap_minutes, min_entries
 
     def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
@@ -70,14 +72,15 @@ class FlagBursts:
         )
 
     def _touched_stretches(self, arrived: DataFrame) -> DataFrame:
-        """Per key the time near its new attempts, widened by each stored ``burst`` that it meets."""
+        """Per key the time near its new attempts, widened by each stored ``burst`` it meets."""
         # A burst too small to be stored reaches no further than this from a new attempt.
         reach = f"INTERVAL {self._gap_minutes * max(self._min_entries - 1, 1)} MINUTES"
         near = arrived.groupBy("record_key").agg(
             F.expr(f"min(updated_at) - {reach} AS since"),
             F.expr(f"max(updated_at) + {reach} AS until"),
         )
-        meets = "record_key = burst.record_key AND burst.first_at <= until AND burst.last_at >= since"
+        meets = """record_key = burst.record_key
+                   AND burst.first_at <= until AND burst.last_at >= since"""
         stored = self._table.read().selectExpr("struct(*) AS burst")
         return near.join(shuffled(stored), F.expr(meets), "left").selectExpr(
             "record_key",

@@ -1,7 +1,7 @@
 """Running totals of a screened stream, published after each batch.
 
-Spark's state holds the totals, and each batch merges those that it changed into a stored table. They
-are absolute, so a batch that is run again counts nothing twice.
+Spark's state holds the totals, and each batch merges those that it changed into a stored table.
+They are absolute, so a batch that is run again counts nothing twice.
 """
 
 from __future__ import annotations
@@ -46,7 +46,9 @@ class HourlyRates:
 
     def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
         """The job that keeps the hours current."""
-        hour = "CAST(CAST(updated_at AS date) AS timestamp_ntz) + make_dt_interval(0, hour(updated_at))"
+        # date_trunc would pass through the session's time zone, in which some hours don't exist.
+        midnight = "CAST(CAST(updated_at AS date) AS timestamp_ntz)"
+        hour = f"{midnight} + make_dt_interval(0, hour(updated_at))"
         hours = (
             screened.where("updated_at IS NOT NULL")
             .groupBy(F.expr(f"{hour} AS hour_start"))

@@ -54,9 +54,8 @@ def variants_of(term, disguises=STANDARD):
     """The (origin, variant) pairs of a term."""
 
     def swapped(words, spare=0):
-        return {
-            w[:i] + w[i + 1] + w[i] + w[i + 2 :] for w in words for i in range(1, len(w) - 1 - spare)
-        }
+        places = ((w, i) for w in words for i in range(1, len(w) - 1 - spare))
+        return {w[:i] + w[i + 1] + w[i] + w[i + 2 :] for w, i in places}
 
     stem, found = term.replace(".*", ""), {}
     if len(stem) > 2:

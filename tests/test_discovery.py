@@ -55,7 +55,8 @@ def test_spelling_chains(spark, size):
         reached |= {token: (step, term) for token, term in frontier.items()}
     assert frontier
 
-    chains = discovery.spelling_chains(column(spark, "token", tokens), column(spark, "term", terms), 4)
+    frames = column(spark, "token", tokens), column(spark, "term", terms)
+    chains = discovery.spelling_chains(*frames, max_steps=4)
     assert bag(chains) == bag((token, *best) for token, best in reached.items())
 
 
@@ -65,7 +66,8 @@ def test_no_similar_spelling_is_missed_at_any_length(spark):
     tokens = {"aaaaaa", "babab", *terms[:5]}
     for term in terms * 6:
         at = rng.randrange(len(term))
-        tokens.add(term[:at] + "xyz"[: rng.randint(0, 3)] + term[at + rng.randint(0, 4) :] + "ab"[: at % 3])
+        inserted, n_removed = "xyz"[: rng.randint(0, 3)], rng.randint(0, 4)
+        tokens.add(term[:at] + inserted + term[at + n_removed :] + "ab"[: at % 3])
 
     def similarity(*texts):
         one, other = ({text[i : i + 2] for i in range(len(text) - 1)} for text in texts)
@@ -100,9 +102,10 @@ def test_prefilter_is_small_and_never_rejects_a_member(spark, tmp_path, size):
     texts = spark.range(200_000).selectExpr("id", "concat('é', id) AS text")
     Prefilter.build(texts.where("id < 100000"), "text", str(tmp_path))
     stored = Prefilter(spark, str(tmp_path))
-    passed = stored.candidates(texts, "text").selectExpr("count_if(id < 100000)", "count(*)").first()
-    assert passed[0] == 100_000
-    assert passed[1] - passed[0] < 500
+    passed = stored.candidates(texts, "text")
+    n_members, n_others = passed.selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").first()
+    assert n_members == 100_000
+    assert n_others < 500
     assert stored.size_in_bytes < 3 * 100_000
 
 

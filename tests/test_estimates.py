@@ -23,7 +23,8 @@ def test_distinct_counts_are_within_five_percent(spark, medium_data):
 
 
 def test_sampled_rates_are_within_sampling_error(spark, medium_data):
-    statement = f"WITH {sql.SCREENED_FEED} SELECT source_code, count(*), avg(flag) FROM screened GROUP BY 1"
+    statement = f"""
+        WITH {sql.SCREENED_FEED} SELECT source_code, count(*), avg(flag) FROM screened GROUP BY 1"""
     exact = {source: rest for source, *rest in duck(medium_data, statement).fetchall()}
     sampled = reports.sampled_flag_rates(spark, medium_data).collect()
     assert {row.source_code: row.n_rows for row in sampled} == {s: n for s, (n, _) in exact.items()}

@@ -166,7 +166,8 @@ def test_the_last_edit_by_time_then_id_decides(spark):
         (7, minute(3), "ADD", "rod"),
         (8, minute(3), "add", None),
     ]
-    terms, log = terms_of(spark, ["bolt", "rod", "pin"]), table(spark, SCHEMAS["word_list_edits"], edits)
+    terms = terms_of(spark, ["bolt", "rod", "pin"])
+    log = table(spark, SCHEMAS["word_list_edits"], edits)
     assert bag(edit_outcomes(terms, log)) == bag(
         [("bolt", "kept", 1), ("rod", "removed", 5), ("pin", "kept", None), ("cog", "added", 6)]
     )

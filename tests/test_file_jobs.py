@@ -97,7 +97,8 @@ def test_the_two_stages_give_what_the_whole_job_gives(spark, paths, size):
 
 
 def test_splitting_keeps_three_fields_and_drops_foreign_lines(spark, tmp_path):
-    (tmp_path / "in").write_text("detail,a{1,3},1\noutput\noutput,k,7,x\nOUTPUT,k,1\n\n output,k,1\n")
+    lines = ["detail,a{1,3},1", "output", "output,k,7,x", "OUTPUT,k,1", "", " output,k,1"]
+    (tmp_path / "in").write_text("\n".join(lines))
     split_tagged(spark, str(tmp_path / "in"), str(tmp_path))
     assert gzip_lines(tmp_path / "details") == ["detail,a{1,3}"]
     assert gzip_lines(tmp_path / "verdicts") == [",", "k,7"]

@@ -13,7 +13,7 @@ from namesieve.operators.tagged_runs import keyed_details
 from namesieve.session import BROADCAST_BYTES
 from namesieve.settings import LEET, PATTERN
 from namesieve.sources.tables import SCHEMAS
-from tests.support import bag, configured, entry, feed, minute, physical_plan, table
+from tests.support import bag, configured, entry, feed, physical_plan, table
 
 
 def skewed_rows():
@@ -54,7 +54,8 @@ def test_runs_are_stitched_across_blocks(spark):
         ]
     frame = table(spark, "key string, time int, id int, value string", rows)
     found = runs(frame, "key", ["time", "id"], "value")
-    assert bag(found.select("key", "run_no", "value", "n_rows", "start", "next_start")) == bag(expected)
+    columns = ("key", "run_no", "value", "n_rows", "start", "next_start")
+    assert bag(found.select(*columns)) == bag(expected)
 
 
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark):

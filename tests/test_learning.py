@@ -37,7 +37,8 @@ def reviews_of(spark, *answers):
 
 
 def test_name_scores_rank_held_out_reviews(spark, medium_data, held_out):
-    scores = dict(learning.learned_name_scores(spark, medium_data).select("norm", "score").collect())
+    scored = learning.learned_name_scores(spark, medium_data)
+    scores = dict(scored.select("norm", "score").collect())
     assert all(0 <= score <= 1 for score in scores.values())
     assert share_ranked_right(scores, held_out, positive=1) >= 0.9
 
@@ -92,7 +93,8 @@ def test_scores_ignore_later_labels_and_the_stored_model_repeats_them(spark, tmp
 
 
 def test_without_reviews_every_name_scores_one_half(spark, tmp_path):
-    scored = offence_scores(column(spark, "norm", ["anna"]), reviews_of(spark), minute(0), str(tmp_path))
+    names = column(spark, "norm", ["anna"])
+    scored = offence_scores(names, reviews_of(spark), minute(0), str(tmp_path))
     assert bag(scored) == bag([("anna", 0, 0.5)])
 
 

@@ -1,4 +1,4 @@
-"""What makes the screen cheap at scale: it reads few columns and neither shuffles nor calls Python."""
+"""What makes the screen cheap at scale: it reads few columns, and has no shuffle and no Python."""
 
 import re
 
@@ -24,8 +24,8 @@ def test_only_the_needed_columns_are_read(spark, small_data):
 
 def test_filtering_on_the_flag_does_not_screen_twice(spark, small_data):
     screened = screens.screen_records(spark, small_data)
-    plans = [physical_plan(frame).lower() for frame in (screened, screened.where("flag = 1"))]
-    assert plans[0].count("regexp_like") == plans[1].count("regexp_like") > 0
+    plans = [physical_plan(frame) for frame in (screened, screened.where("flag = 1"))]
+    assert plans[0].count("RLIKE") == plans[1].count("RLIKE") > 0
 
 
 def test_a_top_list_is_cut_within_each_task(spark, small_data):

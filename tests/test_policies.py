@@ -19,7 +19,8 @@ def reasons(screened):
 
 
 def test_a_source_is_screened_with_its_own_list_only(spark, size):
-    own = table(spark, "source_code string, term string", [("A", "cog"), ("A", "b0l7"), ("B", "pin")])
+    submitted = [("A", "cog"), ("A", "b0l7"), ("B", "pin")]
+    own = table(spark, "source_code string, term string", submitted)
     cases = [
         ("A", "cog", PATTERN),
         ("B", "cog", None),
@@ -49,7 +50,7 @@ def test_each_row_is_screened_with_the_list_of_its_time(spark, size):
         (20, "b*lt", VARIANT),
         (15, "?????", ONLY_SYMBOLS),
     ]
-    entries = feed(spark, [entry(n, first=name, received=t) for n, (t, name, _) in enumerate(cases)])
+    entries = feed(spark, [entry(n, last=name, received=t) for n, (t, name, _) in enumerate(cases)])
     log = table(spark, SCHEMAS["word_list_edits"], edits)
     screened = policies.screen_as_of(entries, terms_of(spark, ["bolt"]), log)
     assert reasons(screened) == [reason for *_, reason in cases]

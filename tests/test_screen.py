@@ -4,10 +4,12 @@ import random
 
 import pytest
 
-from namesieve import Disguises, Screen, terms_of
+from namesieve import Disguises, Screen, StoredScreen, terms_of
 from namesieve.operators import detectors
 from namesieve.operators.fields import field_values, normal_forms
 from namesieve.operators.free_text import screen_words
+from namesieve.operators.rules import pattern_rules
+from namesieve.operators.variants import variant_table
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, STANDARD, VARIANT
 from tests import brute_force
 from tests.support import WORDS, bag, column, table
@@ -104,8 +106,8 @@ def random_norms(terms, disguises, count):
         ["".join(rng.choices("abcde", k=3)) for _ in range(60)],
         list("  -_.$\n\r\té "),
     ]
-    pieces = ([rng.choice(rng.choice(pools)) for _ in range(rng.randint(1, 4))] for _ in range(count))
-    return sorted({"".join(parts) for parts in pieces})
+    mixes = (rng.choices(pools, k=rng.randint(1, 4)) for _ in range(count))
+    return sorted({"".join(map(rng.choice, mix)) for mix in mixes})
 
 
 def test_hand_worked_cases(spark, size):
@@ -145,8 +147,8 @@ def test_random_values_agree_with_brute_force(spark, size, terms, disguises):
 
     screened = screen.records(column(spark, "name", norms), ["name"], with_pattern=True)
     assert bag(screened.select("name", "reason", "pattern")) == bag(
-        (norm, slow.reason(norm), slow.least_pattern(norm) if slow.reason(norm) == PATTERN else None)
-        for norm in norms
+        (norm, reason, slow.least_pattern(norm) if reason == PATTERN else None)
+        for norm, reason in zip(norms, map(slow.reason, norms), strict=True)
     )
     hits = screen.term_hits(column(spark, "norm", norms))
     assert bag(hits.select("norm", "term", "origin", "evidence", "reason")) == bag(
@@ -192,6 +194,17 @@ def test_columns_may_have_awkward_names(spark, screen):
     }
 
 
+def test_a_stored_expansion_may_be_edited(spark, size):
+    terms = terms_of(spark, WORDS)
+    variants = variant_table(terms).where("variant != 'wdiget'")
+    extra = table(spark, "term string, origin string, variant string", [("bolt", "swap", "blot")])
+    screen = StoredScreen(pattern_rules(terms).where("term != 'gizmo.*'"), variants.union(extra))
+    assert screen.is_inline == (size == "small")
+    screened = screen.records(column(spark, "name", REASON_OF), ["name"])
+    edited = {"wdiget": None, "wd-iget": None, "blot": VARIANT, "xxgizmoxx": None}
+    assert dict(screened.select("name", "reason").collect()) == REASON_OF | edited
+
+
 def test_normal_forms(spark):
     frame = table(spark, "a string, b string, c string", [(" O'Neil_\vJr. É ", "", " ")])
     assert normal_forms(field_values(frame, ["a", "b", "c"])).collect() == [

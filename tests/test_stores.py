@@ -47,7 +47,7 @@ def test_verdicts_ignore_arrival_order_and_replays(spark, screen, tmp_path):
         entry(4, "", "bolt"),
         entry(5, "untouched", "alex", kind=None),
     ]
-    late = [entry(6, "changed", "bolt", at=1), entry(7, "gone", at=1), entry(8, "new", "rod", at=50)]
+    late = [entry(6, "changed", "bolt"), entry(7, "gone"), entry(8, "new", "rod", at=50)]
     for batch_no, batch in [(0, newer), (1, late), (0, newer)]:
         verdicts.merge(feed(spark, batch), screen, batch_no)
 
@@ -61,7 +61,11 @@ def test_merged_dictionaries_equal_those_built_afresh(spark, tmp_path):
     stored = DictionaryStore(spark, str(tmp_path))
     stored.start_from(terms_of(spark, ["bolt", "belt", "widget"]))
     first = [(1, minute(9), "remove", "Bolt"), (2, minute(9), "add", "widget")]
-    second = [(3, minute(1), "add", "bolt"), (4, minute(9), "add", "bilt"), (5, minute(9), "remove", "x")]
+    second = [
+        (3, minute(1), "add", "bolt"),
+        (4, minute(9), "add", "bilt"),
+        (5, minute(9), "remove", "absent"),
+    ]
     for batch in (first, second, second, first):
         stored.merge(table(spark, SCHEMAS["word_list_edits"], batch))
 
