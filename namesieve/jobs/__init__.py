@@ -1 +1 @@
-"""Whole batch jobs: they take paths, write their results, and can safely be run again."""
+"""Whole batch jobs: they take paths and write their results there."""

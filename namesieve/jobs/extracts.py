@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from namesieve.operators.extracts import redact_lines, validate_lines
 from namesieve.operators.keys import mark_suppressed
 from namesieve.operators.screen import Screen
-from namesieve.sources.folders import replacing
+from namesieve.sources.folders import writer
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
 from namesieve.sources.text import write_lines
 
@@ -17,33 +17,33 @@ def validate_extract(
 ) -> DataFrame:
     """Copy each line, unchanged, to ``output/accepted`` or ``output/quarantine/status=FAULT``.
 
-    Returns the lines with their status.
+    Both folders must be new. Returns the lines with their status.
     """
     validated = validate_lines(lines, layout)
     write_lines(validated.where("status = 'ok'"), "line", f"{output}/accepted")
     faulty = validated.where("status != 'ok'").select("status", "line")
-    replacing(faulty).partitionBy("status").text(f"{output}/quarantine", compression="gzip")
+    writer(faulty).partitionBy("status").text(f"{output}/quarantine", compression="gzip")
     return validated
 
 
 def redact_extract(
     lines: DataFrame, screen: Screen, output: str, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Write the lines with offending names blanked to ``output/redacted``, and return them."""
+    """Replace ``output/redacted`` by the lines with offending names blanked, and return them."""
     redacted = redact_lines(lines, screen, layout)
-    write_lines(redacted, "line", f"{output}/redacted")
+    write_lines(redacted, "line", f"{output}/redacted", replace=True)
     return redacted
 
 
 def suppress_flagged_keys(feed: DataFrame, verdicts: DataFrame, output: str) -> DataFrame:
     """Sort the feed, in one pass, by whether ``verdicts`` flag a row's key. Returns the kept rows.
 
-    The rows go to ``output/entries/disposition=kept`` or ``disposition=held_back``, as Parquet.
+    The new folder ``output/entries`` gets ``disposition=kept`` and ``disposition=held_back``.
     """
     folder = f"{output}/entries"
     marked = mark_suppressed(feed, verdicts).selectExpr(
         "* EXCEPT (suppressed)", "if(suppressed, 'held_back', 'kept') AS disposition"
     )
-    replacing(marked).partitionBy("disposition").parquet(folder)
+    writer(marked).partitionBy("disposition").parquet(folder)
     stored = feed.sparkSession.read.schema(marked.schema).parquet(folder)
     return stored.where("disposition = 'kept'").drop("disposition")

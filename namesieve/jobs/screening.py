@@ -102,7 +102,7 @@ def screen_to_tagged(
     folder = f"{output}/{TAGGED}"
     screened = _screen(spark, records, word_list, layout, disguises, replaced=(folder,))
     counted, observation = _with_counters(screened)
-    write_tagged(counted, folder)
+    write_tagged(counted, folder, replace=True)
     return _report(observation)
 
 
@@ -111,16 +111,16 @@ def split_tagged(spark: SparkSession, tagged_files: str, output: str) -> None:
     verdicts, details = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
     require_outside(spark, tagged_files, verdicts, details)
     tagged = read_tagged(spark, tagged_files)
-    write_lines(detail_rows(tagged), "concat_ws(',', tag, payload, code)", details)
-    write_lines(verdict_rows(tagged), VERDICT_LINE, verdicts)
+    write_lines(detail_rows(tagged), "concat_ws(',', tag, payload, code)", details, replace=True)
+    write_lines(verdict_rows(tagged), VERDICT_LINE, verdicts, replace=True)
 
 
 def write_verdicts_and_details(screened: DataFrame, verdicts: str, details: str) -> None:
     """Screen once, into a narrow staged table, and only then replace the two folders from it."""
     lines = screened.selectExpr(f"{VERDICT_LINE} AS verdict", f"{DETAIL_LINE} AS detail")
     with staged(lines) as stored:
-        write_lines(stored.where("detail IS NOT NULL"), "detail", details)
-        write_lines(stored, "verdict", verdicts)
+        write_lines(stored.where("detail IS NOT NULL"), "detail", details, replace=True)
+        write_lines(stored, "verdict", verdicts, replace=True)
 
 
 def _screen(

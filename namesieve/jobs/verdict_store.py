@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators.screen import Screen
 from namesieve.operators.timelines import IS_USABLE, verdict_updates
-from namesieve.sources.folders import replacing
+from namesieve.sources.folders import writer
 from namesieve.sources.keyed_table import KeyedTable
 
 _SCHEMA = "record_key string, entry_id bigint, changed_at timestamp_ntz, flag int, reason string"
@@ -29,14 +29,14 @@ class VerdictStore:
         """Replace the content by one ``flag`` and ``reason`` per key, which any entry overrules."""
         self._table.replace(verdicts.selectExpr("*", "NULL AS entry_id", "NULL AS changed_at"))
 
-    def merge(self, entries: DataFrame, screen: Screen, batch_no: int) -> None:
-        """Screen and merge a batch of the feed. Unusable entries are filed under its number."""
-        replacing(entries.where(f"NOT {IS_USABLE}")).parquet(f"{self._quarantine}/batch={batch_no}")
-        self.merge_screened(screen.records(entries))
+    def merge(self, entries: DataFrame, screen: Screen) -> None:
+        """Screen and merge the usable entries of a batch of the feed."""
+        self._table.merge(self._table.newest(verdict_updates(screen.records(entries))))
 
-    def merge_screened(self, screened: DataFrame) -> None:
-        """Merge entries that already have their verdict, ignoring unusable ones."""
-        self._table.merge(self._table.newest(verdict_updates(screened)))
+    def quarantine(self, entries: DataFrame, batch_no: int) -> None:
+        """File the entries that :meth:`merge` ignores under their batch's number."""
+        rejected = entries.where(f"NOT {IS_USABLE}")
+        writer(rejected, replace=True).parquet(f"{self._quarantine}/batch={batch_no}")
 
     def read(self) -> DataFrame:
         """One row per key that isn't deleted, with the deciding ``entry_id`` and ``changed_at``."""

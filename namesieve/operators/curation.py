@@ -19,6 +19,8 @@ from namesieve.operators.variants import dictionary_entries, variant_lists
 from namesieve.session import materialize
 from namesieve.settings import STANDARD, Disguises
 
+_TERMS_PER_SLICE = 128
+
 
 def expansion_sizes(terms: DataFrame, by: str, disguises: Disguises = STANDARD) -> DataFrame:
     """Per value of ``by`` and ``origin``: ``n_terms``, ``n_entries`` and ``n_unreachable``.
@@ -54,14 +56,18 @@ def expansion_sizes(terms: DataFrame, by: str, disguises: Disguises = STANDARD)
 def variant_collisions(terms: DataFrame, disguises: Disguises = STANDARD) -> DataFrame:
     """The pairs ``term_a`` < ``term_b`` that share variants: ``n_shared`` and ``first_shared``.
 
-    The pairs are the result, so they must be formed, but only from the few variants that are
-    shared, and those by terms that differ in at most three neighbouring or masked characters.
-    :func:`term_families` tells which terms belong together without forming any.
+    The pairs are the result, so they must be formed, but only under the few variants that are
+    shared. The terms of a much-shared variant are cut into slices, each paired by a different task.
+    :func:`term_families` tells which terms belong together without forming any pair.
     """
     shared = _shared_variants(terms, disguises)
+    n_slices = f"ceil(n_terms / {_TERMS_PER_SLICE})"
+    in_one = shared.selectExpr("variant", "term term_a", f"pmod(xxhash64(term), {n_slices}) slice")
+    in_all = shared.selectExpr(
+        "variant", "term AS term_b", f"explode(sequence(0, {n_slices} - 1)) AS slice"
+    )
     return (
-        shared.selectExpr("variant", "term AS term_a")
-        .join(shuffled(shared.selectExpr("variant", "term AS term_b")), "variant")
+        in_one.join(shuffled(in_all), ["variant", "slice"])
         .where("term_a < term_b")
         .groupBy("term_a", "term_b")
         .agg(F.count("*").alias("n_shared"), F.min("variant").alias("first_shared"))
@@ -99,12 +105,13 @@ def overlapping_terms(terms: DataFrame, disguises: Disguises = STANDARD) -> Data
 
 
 def _shared_variants(terms: DataFrame, disguises: Disguises) -> DataFrame:
-    """``term`` and ``variant`` for the variants, leet aside, that may belong to several terms.
+    """``term`` and ``variant`` for the variants, leet aside, that ``n_terms`` > 1 may share.
 
     Only hashes go through the shuffle that finds them. A variant let in by a hash collision is
     harmless, because it pairs with nothing.
     """
     entries = dictionary_entries(terms, disguises).where("dictionary = 'variant'")
     entries = entries.selectExpr("term", "variant", "xxhash64(variant) AS hash")
-    repeated = materialize(entries.groupBy("hash").count().where("count > 1").select("hash"))
-    return materialize(entries.join(measured(repeated), "hash", "left_semi").drop("hash"))
+    counts = entries.groupBy("hash").agg(F.count("*").alias("n_terms"))
+    repeated = materialize(counts.where("n_terms > 1"))
+    return materialize(entries.join(measured(repeated), "hash").drop("hash"))

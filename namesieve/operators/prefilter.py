@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from namesieve.operators.joins import Lookup, measured
 from namesieve.session import materialize
-from namesieve.sources.folders import replacing, size_in_bytes
+from namesieve.sources.folders import size_in_bytes, writer
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +33,7 @@ class Prefilter:
 
     @classmethod
     def build(cls, members: DataFrame, column: str, folder: str) -> Prefilter:
-        """Store a filter of the strings in ``column``, which may repeat, and log its size."""
+        """Store a filter of the strings in ``column`` in a new folder, and log its size."""
         (n_members,) = members.selectExpr(f"approx_count_distinct({column})").first()
         n_blocks = n_members // _MEMBERS_PER_BLOCK + 1
         blocks = (
@@ -41,7 +41,7 @@ class Prefilter:
             .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in _bits(column).items()))
             .selectExpr(f"{n_blocks}L AS n_blocks", "*")
         )
-        replacing(blocks.repartition(n_blocks // _BLOCKS_PER_FILE + 1)).parquet(folder)
+        writer(blocks.repartition(n_blocks // _BLOCKS_PER_FILE + 1)).parquet(folder)
         stored = cls(members.sparkSession, folder)
         log.info("%s holds about %d strings in %d bytes", folder, n_members, stored.size_in_bytes)
         return stored

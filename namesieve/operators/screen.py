@@ -55,6 +55,7 @@ class Screen:
 
     def _prepare(self, terms: DataFrame, expansion: Expansion, is_inline: bool) -> None:
         self.terms, self.disguises, self.is_inline = terms, expansion.disguises, is_inline
+        self._rules = expansion.rules
         if is_inline:
             self._matcher = InlineMatcher(expansion)
             _warn_of_invalid(self._matcher.invalid_terms)
@@ -62,6 +63,10 @@ class Screen:
             self._matcher = JoinMatcher(expansion)
             report_invalid_terms(self._matcher)
 
+    def invalid_terms(self) -> DataFrame:
+        """The distinct terms that have an invalid pattern."""
+        return self._rules.where("NOT valid").select("term").distinct()
+
     def records(
         self, frame: DataFrame, columns: Sequence[str] = NAME_COLUMNS, with_pattern: bool = False
     ) -> DataFrame:

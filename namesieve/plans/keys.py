@@ -63,7 +63,8 @@ def verdict_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = screen_lines(read_table(spark, data_dir, "record_lines"), screen)
     verdicts.start_from(keys.key_verdicts(extract))
     for batch_no, entries in enumerate(in_batches(feed(spark, data_dir), "received_at")):
-        verdicts.merge(entries, screen, batch_no)
+        verdicts.quarantine(entries, batch_no)
+        verdicts.merge(entries, screen)
     return verdicts.read().select("record_key", "flag", "reason", "entry_id")
 
 

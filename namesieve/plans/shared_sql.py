@@ -79,13 +79,20 @@ bodies AS (
              WHEN origin = 'base' THEN spelling ELSE stem END AS body,
         CASE WHEN origin = 'base' THEN if(kind = 'wildcard', 'raw', 'word')
              WHEN length(stem) <= 5 THEN 'context' ELSE 'word' END AS shape,
-        if(kind = 'wildcard' AND regexp_matches(spelling, '\w[[:punct:]]+\w|[(\[\\]'), '', stem)
-            AS needle
+        if(kind <> 'wildcard' OR regexp_full_match(spelling, '(\.\*)?[^[:punct:]]*(\.\*)?'),
+           stem, '') AS needle
     FROM spellings),
 rules AS (
     SELECT *, CASE shape WHEN 'raw' THEN body WHEN 'word' THEN '\b' || body || '\b'
         ELSE '\b(' || (FROM context) || ')\s*' || body || '\b' END AS pattern
-    FROM bodies WHERE body <> '')"""
+    FROM bodies WHERE body <> ''),
+checked_rules AS MATERIALIZED (
+    -- Unlike Perl, RE2 leaves VT out of \s and refuses a backslash before a non-ASCII character.
+    SELECT *,
+        regexp_replace(replace(pattern, ')\s*', ')[[:space:]]*'), '\\([^[:ascii:]])', '\1', 'g')
+            AS regex,
+        TRY(regexp_matches('', regex)) IS NOT NULL AS valid
+    FROM rules)"""
 
 _VARIANTS = f"""
 stems AS (SELECT term, replace(term, '.*', '') AS stem, {kind_of("term")} AS kind FROM terms),
@@ -126,9 +133,7 @@ forms AS (
     SELECT norm, regexp_replace(norm, '[[:punct:][:space:]]', '', 'g') AS squeezed,
         {tokens_of("norm")} AS tokens
     FROM (SELECT DISTINCT norm FROM {norms} WHERE norm <> '')),
-valid_rules AS MATERIALIZED (
-    SELECT *, replace(pattern, ')\s*', ')[[:space:]]*') AS regex FROM rules
-    WHERE TRY(regexp_matches('', pattern)) IS NOT NULL),
+valid_rules AS MATERIALIZED (FROM checked_rules WHERE valid),
 rule_hits AS (
     SELECT *, CASE WHEN regexp_matches(norm, regex) THEN 'norm'
                    WHEN regexp_matches(squeezed, regex) THEN 'squeezed' END AS found_in

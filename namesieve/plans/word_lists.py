@@ -111,8 +111,7 @@ faults AS (
     UNION SELECT term_id, source_code, unnest([
         if(regexp_matches(term, '^[[:space:]]|[[:space:]]$'), 'padded', NULL),
         if(is_repeat, 'repeated', NULL),
-        if(term IN (SELECT term FROM rules WHERE TRY(regexp_matches('', pattern)) IS NULL),
-           'invalid_pattern', NULL),
+        if(term IN (SELECT term FROM checked_rules WHERE NOT valid), 'invalid_pattern', NULL),
         if(term IN (SELECT term FROM bodies WHERE body = ''), 'empty_body', NULL),
         if(kind = 'literal' AND regexp_matches(term, '^[[:punct:]]|[[:punct:]]$'),
            'edge_punctuation', NULL),

@@ -13,18 +13,15 @@ from namesieve.session import scratch_folder
 _SUCCESS = "_SUCCESS"
 
 
-def replacing(frame: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its folder and marks it as complete once all of it is written."""
-    return (
-        frame.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
-
-
-def store(frame: DataFrame, folder: str) -> DataFrame:
-    """Write the rows as Parquet in place of any earlier ones, and return the stored table."""
-    replacing(frame).parquet(folder)
+def writer(frame: DataFrame, replace: bool = False) -> DataFrameWriter:
+    """A writer that marks its folder as complete at the end. The folder must be new by default."""
+    marked = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    return marked.mode("overwrite" if replace else "errorifexists")
+
+
+def store(frame: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write the rows as Parquet, and return the stored table."""
+    writer(frame, replace).parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_frame
-from namesieve.sources.folders import complete_subfolders, replacing
+from namesieve.sources.folders import complete_subfolders, writer
 
 
 class KeyedTable:
@@ -78,7 +78,9 @@ class KeyedTable:
         number = int(parts[-1].split("-")[0]) + 1 if parts else 0
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         numbered = rows.selectExpr(*self._columns, deleted, f"{number}L AS merge_no")
-        replacing(numbered.to(self._no_rows.schema)).parquet(f"{self._folder}/{number:010d}-{kind}")
+        # The part can exist already only as the remains of an attempt that was stopped.
+        part = f"{self._folder}/{number:010d}-{kind}"
+        writer(numbered.to(self._no_rows.schema), replace=True).parquet(part)
 
     def _current_parts(self) -> list[str]:
         parts = complete_subfolders(self._spark, self._folder)

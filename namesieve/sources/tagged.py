@@ -27,9 +27,9 @@ def read_tagged(spark: SparkSession, pattern: str) -> DataFrame:
     return parse_tagged(read_lines(spark, pattern)).select(*TAGGED_COLUMNS)
 
 
-def write_tagged(screened: DataFrame, folder: str) -> None:
+def write_tagged(screened: DataFrame, folder: str, replace: bool = False) -> None:
     """Write records, screened with their pattern, as gzip text: a detail before its verdict."""
-    write_lines(screened, f"explode({TAGGED_LINES})", folder)
+    write_lines(screened, f"explode({TAGGED_LINES})", folder, replace=replace)
 
 
 def detail_rows(tagged: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators.lexicon import split_terms
-from namesieve.sources.folders import replacing
+from namesieve.sources.folders import writer
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -22,13 +22,12 @@ def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
         raise
 
 
-def write_lines(frame: DataFrame, line: str, folder: str, compression: str = "gzip") -> None:
-    """Write the SQL expression ``line`` for each row, in place of the folder's earlier content.
-
-    A task writes a single file, so neighbouring rows stay together.
-    """
-    writer = replacing(frame.selectExpr(f"{line} AS line")).option("maxRecordsPerFile", 0)
-    writer.text(folder, compression=compression)
+def write_lines(
+    frame: DataFrame, line: str, folder: str, compression: str = "gzip", replace: bool = False
+) -> None:
+    """Write the SQL expression ``line`` for each row. The rows of one task stay in one file."""
+    lines = writer(frame.selectExpr(f"{line} AS line"), replace).option("maxRecordsPerFile", 0)
+    lines.text(folder, compression=compression)
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
@@ -37,5 +36,5 @@ def read_word_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_word_list(terms: DataFrame, folder: str) -> None:
-    """Publish terms as plain text, one per line, for :func:`read_word_list`."""
+    """Publish terms in a new folder as plain text, one per line, for :func:`read_word_list`."""
     write_lines(terms.sortWithinPartitions("term"), "term", folder, compression="none")

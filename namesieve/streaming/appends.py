@@ -12,7 +12,7 @@ from namesieve.jobs.screening import DETAILS, VERDICTS, write_verdicts_and_detai
 from namesieve.operators.extracts import screen_lines
 from namesieve.operators.screen import Screen
 from namesieve.settings import NAME_COLUMNS
-from namesieve.sources.folders import is_complete, replacing
+from namesieve.sources.folders import is_complete, writer
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
 from namesieve.streaming.feeds import for_each_batch
 
@@ -58,22 +58,31 @@ def append_screened(
     def write(batch: DataFrame, batch_no: int) -> None:
         folder = f"{output}/batch={batch_no}"
         if not is_complete(batch.sparkSession, folder):
-            screened = screen.records(batch, columns)
-            replacing(screened.withColumn("list_version", F.lit(list_version))).parquet(folder)
+            rows = screen.records(batch, columns).withColumn("list_version", F.lit(list_version))
+            writer(rows, replace=True).parquet(folder)
 
     return for_each_batch(feed, checkpoint, write)
 
 
 def append_alerts(screened: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Append one alert per flagged entry to a Parquet folder, however often it is delivered.
+    """Append one alert per flagged entry to ``output/batch=N``, however often it is delivered.
 
-    A copy may come at any time, so there is no watermark, and the state holds the id of every entry
-    ever flagged. Give the session the RocksDB state store, as ``build_session`` does.
+    An entry is new if it was first and last seen in the same batch. Unlike ``dropDuplicates``, that
+    aggregate merges copies within each task, so a flood of them isn't shuffled to a single one.
+
+    A copy may come at any time, so there is no watermark, and the state holds every entry ever
+    flagged. Give the session the RocksDB state store, as ``build_session`` does.
     """
-    return (
+
+    def write(alerts: DataFrame, batch_no: int) -> None:
+        writer(alerts, replace=True).parquet(f"{output}/batch={batch_no}")
+
+    new_entries = (
         screened.where("flag = 1")
-        .select("entry_id", "record_key", "source_code", "field_name", "norm", "reason")
-        .dropDuplicates(["entry_id"])
-        .writeStream.format("parquet")
-        .options(path=output, checkpointLocation=checkpoint)
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("entry_id", "record_key", "source_code", "field_name", "norm", "reason")
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
     )
+    return for_each_batch(new_entries, checkpoint, write).outputMode("update")

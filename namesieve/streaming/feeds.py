@@ -13,11 +13,15 @@ from namesieve.settings import NAME_COLUMNS
 from namesieve.sources.tables import SCHEMAS
 
 
-def read_feed(
-    spark: SparkSession, folder: str, schema: str = SCHEMAS["name_records"], **options: str
-) -> DataFrame:
-    """The Parquet files that arrive in a folder; ``options`` are those of Spark's file source."""
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+def read_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The entries that arrive in a folder as Parquet; ``options`` go to Spark's file source."""
+    return spark.readStream.schema(SCHEMAS["name_records"]).options(**options).parquet(folder)
+
+
+def read_screened(spark: SparkSession, folder: str) -> DataFrame:
+    """The screened entries that ``append_screened`` puts in a folder, as a stream again."""
+    schema = f"{SCHEMAS['name_records']}, flag int, field_name string, norm string, reason string"
+    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
 
 
 def read_line_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
@@ -32,7 +36,7 @@ def screen_stream(
     if not screen.is_inline:
         raise ValueError(
             f"the word list exceeds {INLINE_BYTES} and can be screened only batch by batch: "
-            "run append_screened, and read its output with read_feed"
+            "run append_screened, and read its output with read_screened"
         )
     return screen.records(feed, columns)
 

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from namesieve.jobs.verdict_store import VerdictStore
 from namesieve.operators.joins import Lookup, shuffled
+from namesieve.operators.screen import Screen
 from namesieve.operators.timelines import bursts, flagged_attempts
 from namesieve.session import materialize
 from namesieve.sources.folders import store
@@ -25,10 +26,10 @@ _BURST_SCHEMA = (
 
 
 def upsert_verdicts(
-    screened: DataFrame, verdicts: VerdictStore, checkpoint: str
+    feed: DataFrame, screen: Screen, verdicts: VerdictStore, checkpoint: str
 ) -> DataStreamWriter:
-    """Insert, update and delete the stored verdicts from each batch of a screened feed."""
-    return for_each_batch(screened, checkpoint, lambda batch, _: verdicts.merge_screened(batch))
+    """Screen each batch of a feed, and insert, update and delete the stored verdicts from it."""
+    return for_each_batch(feed, checkpoint, lambda batch, _: verdicts.merge(batch, screen))
 
 
 class FlagBursts:
@@ -48,9 +49,9 @@ class FlagBursts:
         )
         self._gap_minutes, self._min_entries = gap_minutes, min_entries
 
-    def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """The job that keeps the bursts current."""
-        return for_each_batch(screened, checkpoint, self.merge)
+    def follow(self, feed: DataFrame, screen: Screen, checkpoint: str) -> DataStreamWriter:
+        """The job that screens a feed and keeps the bursts current."""
+        return for_each_batch(feed, checkpoint, lambda rows, n: self.merge(screen.records(rows), n))
 
     def read(self) -> DataFrame:
         """The bursts as of the last batch."""
@@ -58,7 +59,8 @@ class FlagBursts:
 
     def merge(self, screened: DataFrame, batch_no: int) -> None:
         """Store the flagged attempts of a batch, and revise the bursts near them."""
-        arrived = store(flagged_attempts(screened), f"{self._attempts}/batch={batch_no}")
+        folder = f"{self._attempts}/batch={batch_no}"
+        arrived = store(flagged_attempts(screened), folder, replace=True)
         stretches = materialize(self._touched_stretches(arrived))
         outdated = stretches.where("burst IS NOT NULL").select("burst.*")
 

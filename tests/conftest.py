@@ -9,8 +9,7 @@ from namesieve import Screen, terms_of
 from namesieve.session import BROADCAST_BYTES, INLINE_BYTES
 from tests.support import WORDS, configured
 
-# Tests run many short queries, for which the JVM's optimizing compiler costs more than it saves.
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC"
+_NO_ROOM = {INLINE_BYTES: "0", BROADCAST_BYTES: "0"}
 
 
 @pytest.fixture(scope="session")
@@ -19,7 +18,6 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.ui.enabled", "false")
@@ -48,6 +46,17 @@ def screen(spark):
 @pytest.fixture(params=["small", "large"])
 def size(request, spark):
     """Runs a test twice: as is, and as if nothing were small enough to inline or to broadcast."""
-    limits = {INLINE_BYTES: "0", BROADCAST_BYTES: "0"} if request.param == "large" else {}
-    with configured(spark, limits):
+    with configured(spark, _NO_ROOM if request.param == "large" else {}):
         yield request.param
+
+
+@pytest.fixture(scope="session")
+def large_screen(spark):
+    with configured(spark, _NO_ROOM):
+        return Screen(terms_of(spark, WORDS))
+
+
+@pytest.fixture
+def either_screen(screen, large_screen, size):
+    """The screen of ``WORDS`` for the test's ``size``."""
+    return large_screen if size == "large" else screen

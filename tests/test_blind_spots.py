@@ -1,15 +1,15 @@
 """Second looks at rows that pass. The disguised names and broken lines are made up for the test."""
 
-from namesieve import RecordLayout, Screen, terms_of
+from namesieve import RecordLayout
 from namesieve.operators import blind_spots
 from namesieve.settings import PATTERN, VARIANT
-from tests.support import WORDS, bag, column, table
+from tests.support import bag, column, table
 
 
-def test_words_split_over_both_names(spark, size):
+def test_words_split_over_both_names(spark, either_screen):
     names = [("Wid", "Get"), ("mother", "wdget"), ("bolt", "rod"), ("r", None), ("###", "###")]
     frame = table(spark, "first_name string, last_name string", names)
-    hits = blind_spots.cross_field_hits(frame, Screen(terms_of(spark, WORDS)))
+    hits = blind_spots.cross_field_hits(frame, either_screen)
     assert dict(hits.select("norm", "reason").collect()) == dict.fromkeys(
         ["wid get", "mother wdget"], PATTERN
     )
@@ -27,11 +27,11 @@ def test_lookalikes_and_invisible_characters(spark, screen):
     assert bag(hits) == bag((norm, *found) for norm, found in hidden.items())
 
 
-def test_names_pushed_aside_by_stray_separators(spark, size):
+def test_names_pushed_aside_by_stray_separators(spark, either_screen):
     lines = ["1,ann,bolt,x", "2,ann,x,bolt", "3,rod,bolt,x", "4,ann,bolt", "5,a,b,B*lt,x"]
     layout = RecordLayout(names={"name": 1}, n_fields=3)
     screened = blind_spots.screen_shifted_records(
-        column(spark, "line", [*lines, ""]), Screen(terms_of(spark, WORDS)), layout
+        column(spark, "line", [*lines, ""]), either_screen, layout
     )
     assert dict(screened.select("record_key", "field_pos").collect()) == {
         "1": 2,

@@ -100,8 +100,8 @@ def test_greedy_cover_of_the_feed(spark, small_data):
 
 def test_prefilter_is_small_and_never_rejects_a_member(spark, tmp_path, size):
     texts = spark.range(200_000).selectExpr("id", "concat('é', id) AS text")
-    Prefilter.build(texts.where("id < 100000"), "text", str(tmp_path))
-    stored = Prefilter(spark, str(tmp_path))
+    Prefilter.build(texts.where("id < 100000"), "text", f"{tmp_path}/filter")
+    stored = Prefilter(spark, f"{tmp_path}/filter")
     passed = stored.candidates(texts, "text")
     n_members, n_others = passed.selectExpr("count_if(id < 1e5)", "count_if(id >= 1e5)").first()
     assert n_members == 100_000
@@ -110,7 +110,7 @@ def test_prefilter_is_small_and_never_rejects_a_member(spark, tmp_path, size):
 
 
 def test_prefilter_of_nothing_lets_nothing_through(spark, tmp_path):
-    empty = Prefilter.build(column(spark, "text", []), "text", str(tmp_path))
+    empty = Prefilter.build(column(spark, "text", []), "text", f"{tmp_path}/filter")
     assert empty.candidates(column(spark, "text", ["a"]), "text").isEmpty()
 
 

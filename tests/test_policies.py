@@ -71,7 +71,7 @@ def test_the_last_ruling_on_a_name_overrides_the_screen(spark, screen, size):
     assert reasons(screened) == [None, VARIANT, PATTERN, policies.CONDEMNED, PATTERN]
 
 
-def test_full_leet_agrees_with_trying_every_word(spark, size):
+def test_full_leet_agrees_with_trying_every_word(spark, either_screen):
     rng, stems = random.Random(3), [word.replace(".*", "") for word in WORDS]
 
     def glyphs(letter):
@@ -93,8 +93,7 @@ def test_full_leet_agrees_with_trying_every_word(spark, size):
         is_leet = len(norm) > 4 and any(map(spelled.fullmatch, tokens))
         return slow.reason(norm) or (LEET if is_leet else None)
 
-    screen = Screen(terms_of(spark, WORDS))
-    screened = screen_with_full_leet(column(spark, "name", norms), screen, ["name"])
+    screened = screen_with_full_leet(column(spark, "name", norms), either_screen, ["name"])
     assert dict(screened.select("name", "reason").collect()) == {n: reason(n) for n in norms}
 
 

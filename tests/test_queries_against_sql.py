@@ -2,10 +2,12 @@
 
 import importlib
 import pkgutil
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from namesieve import plans
+from namesieve.session import materialize
 from tests.support import assert_same_as_sql
 
 
@@ -17,6 +19,19 @@ def queries_with_sql():
                 yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_data):
+    """The selected queries, run side by side: on so little data each keeps only one core busy."""
+
+    def run(query):
+        return materialize(query(spark, small_data))
+
+    selected = (test for test in request.session.items if test.module is request.module)
+    queries = [test.callspec.params["query"] for test in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in queries}
+
+
 @pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_agrees_with_its_sql(spark, small_data, query, statement):
-    assert_same_as_sql(query(spark, small_data), small_data, statement)
+def test_query_agrees_with_its_sql(results, small_data, query, statement):
+    assert_same_as_sql(results[query].result(), small_data, statement)

@@ -110,18 +110,17 @@ def random_norms(terms, disguises, count):
     return sorted({"".join(map(rng.choice, mix)) for mix in mixes})
 
 
-def test_hand_worked_cases(spark, size):
-    screen = Screen(terms_of(spark, WORDS))
-    assert screen.is_inline == (size == "small")
-    screened = screen.records(column(spark, "name", REASON_OF), ["name"]).collect()
+def test_hand_worked_cases(spark, either_screen, size):
+    assert either_screen.is_inline == (size == "small")
+    screened = either_screen.records(column(spark, "name", REASON_OF), ["name"]).collect()
     assert {row.name: row.reason for row in screened} == REASON_OF
     assert all(row.flag == (row.reason is not None) for row in screened)
 
 
-def test_first_hit_wins_by_field_and_then_by_detector(spark, size):
+def test_first_hit_wins_by_field_and_then_by_detector(spark, either_screen):
     names = [("G1zm0", "#$%&!"), ("", "Widget "), ("mother", "wdget"), (None, None)] * 2
     frame = table(spark, "first_name string, last_name string", names)
-    screened = Screen(terms_of(spark, WORDS)).records(frame, with_pattern=True)
+    screened = either_screen.records(frame, with_pattern=True)
     expected = [
         ("G1zm0", "#$%&!", 1, "first_name", "g1zm0", LEET, None),
         ("", "Widget ", 1, "last_name", "widget ", PATTERN, r"\bwidget\b"),
@@ -165,6 +164,7 @@ def test_named_classes_work_as_in_perl(spark):
 def test_invalid_patterns_are_named_and_spare_the_other_rules(spark, size, caplog):
     screen = Screen(terms_of(spark, [".*(open", "gr[ae]yhound.*", "bolt"]))
     assert "['.*(open', 'gr[ae]yhound.*']" in caplog.text
+    assert bag(screen.invalid_terms()) == bag([(".*(open",), ("gr[ae]yhound.*",)])
     screened = screen.values(column(spark, "norm", ["(open", "greyhounds", "bolt"]))
     assert dict(screened.collect()) == {"(open": None, "greyhounds": PATTERN, "bolt": PATTERN}
 
@@ -176,10 +176,10 @@ def test_with_an_empty_list_only_symbols_are_flagged(spark):
     }
 
 
-def test_a_hit_at_the_end_of_a_very_long_value_is_found(spark, size):
+def test_a_hit_at_the_end_of_a_very_long_value_is_found(spark, either_screen):
     padding = "lorem ipsum " * 5000
     norms = [padding + ending for ending in ("xgizmo", "b*lt", "r0d", "clean")]
-    screened = Screen(terms_of(spark, WORDS)).values(column(spark, "norm", norms))
+    screened = either_screen.values(column(spark, "norm", norms))
     assert dict(screened.collect()) == dict(zip(norms, (PATTERN, VARIANT, LEET, None), strict=True))
 
 
@@ -213,20 +213,19 @@ def test_normal_forms(spark):
     ]
 
 
-def test_each_detector_alone(spark, size):
-    screen = Screen(terms_of(spark, WORDS))
+def test_each_detector_alone(spark, either_screen):
     busy = "widget r0d b*lt b#lt b*lt b0l7 bolt"
     values = column(spark, "norm", [busy, "r.o.d", "alex"])
-    assert bag(detectors.match_patterns(values, screen)) == bag(
+    assert bag(detectors.match_patterns(values, either_screen)) == bag(
         [(busy, "norm", r"\bbolt\b"), ("r.o.d", "squeezed", r"\brod\b")]
     )
-    assert detectors.match_variants(values, screen).collect() == [(busy, 2)]
-    assert detectors.match_leet(values, screen).collect() == [(busy, "r0d")]
+    assert detectors.match_variants(values, either_screen).collect() == [(busy, 2)]
+    assert detectors.match_leet(values, either_screen).collect() == [(busy, "r0d")]
 
 
-def test_free_text_is_screened_word_by_word(spark, size):
+def test_free_text_is_screened_word_by_word(spark, either_screen):
     texts = ["a ----- B*LT, then\nb*lt and (widget) b*lt", "bo lt", " ", None]
-    screened = screen_words(column(spark, "text", texts), "text", Screen(terms_of(spark, WORDS)))
+    screened = screen_words(column(spark, "text", texts), "text", either_screen)
     assert bag(screened.drop("text")) == bag(
         [(8, 3, 5, "b*lt", VARIANT), *((n, 0, None, None, None) for n in (2, 0, 0))]
     )

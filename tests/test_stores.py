@@ -49,7 +49,8 @@ def test_verdicts_ignore_arrival_order_and_replays(spark, screen, tmp_path):
     ]
     late = [entry(6, "changed", "bolt"), entry(7, "gone"), entry(8, "new", "rod", at=50)]
     for batch_no, batch in [(0, newer), (1, late), (0, newer)]:
-        verdicts.merge(feed(spark, batch), screen, batch_no)
+        verdicts.quarantine(feed(spark, batch), batch_no)
+        verdicts.merge(feed(spark, batch), screen)
 
     assert bag(verdicts.read().select("record_key", "flag", "entry_id")) == bag(
         [("untouched", 1, None), ("changed", 0, 1), ("new", 1, 8)]

@@ -6,13 +6,12 @@ import pytest
 
 from namesieve import Screen, terms_of
 from namesieve.jobs.verdict_store import VerdictStore
-from namesieve.session import INLINE_BYTES
 from namesieve.settings import NO_REASON, PATTERN, VARIANT
 from namesieve.streaming import appends
-from namesieve.streaming.feeds import drain, read_feed, read_line_feed, screen_stream
+from namesieve.streaming.feeds import drain, read_feed, read_line_feed, read_screened, screen_stream
 from namesieve.streaming.keys import FlagBursts, upsert_verdicts
 from namesieve.streaming.totals import HourlyRates, ReasonCounters
-from tests.support import bag, configured, entry, feed, gzip_lines, minute, record
+from tests.support import bag, entry, feed, gzip_lines, minute, record
 
 DELIVERIES = [
     [entry(1, "a", "bolt", at=130), entry(2, "b", at=200, kind="D", source=None)],
@@ -28,51 +27,52 @@ def forget_last_commit(checkpoint):
 
 
 @pytest.fixture
-def run(spark, screen, tmp_path):
+def run(spark, tmp_path):
     """Restarts a job for each delivery, so that it also runs its previous batch a second time."""
 
     def run_job(job, deliveries=DELIVERIES):
         inbox, checkpoint = str(tmp_path / "inbox"), tmp_path / "checkpoint"
         for delivery in deliveries:
             feed(spark, delivery).write.mode("append").parquet(inbox)
-            drain(job(screen_stream(read_feed(spark, inbox), screen), str(checkpoint)))
+            drain(job(read_feed(spark, inbox), str(checkpoint)))
             forget_last_commit(checkpoint)
 
     return run_job
 
 
-def test_one_alert_per_entry(spark, run, tmp_path):
+def test_one_alert_per_entry(spark, screen, run, tmp_path):
     output = str(tmp_path / "alerts")
-    run(lambda screened, checkpoint: appends.append_alerts(screened, output, checkpoint))
+    run(lambda rows, at: appends.append_alerts(screen_stream(rows, screen), output, at))
     assert bag(spark.read.parquet(output).select("entry_id")) == bag([(1,), (3,)])
 
 
-def test_counters_count_every_row_once(spark, run, tmp_path):
+def test_counters_count_every_row_once(spark, screen, run, tmp_path):
     counters = ReasonCounters(spark, str(tmp_path / "counters"))
-    run(counters.follow)
+    run(lambda rows, at: counters.follow(screen_stream(rows, screen), at))
     assert bag(counters.read()) == bag(
         [("WEB", PATTERN, 2), ("WEB", VARIANT, 1), ("WEB", NO_REASON, 1), (None, NO_REASON, 1)]
     )
 
 
-def test_a_late_row_revises_its_hour_even_one_that_local_clocks_skip(spark, run, tmp_path):
+def test_a_late_row_revises_its_hour_even_one_that_local_clocks_skip(spark, screen, run, tmp_path):
     hours = HourlyRates(spark, str(tmp_path / "hours"))
-    run(hours.follow)
+    run(lambda rows, at: hours.follow(screen_stream(rows, screen), at))
     assert bag(hours.read()) == bag([(minute(120), 3, 3, 1.0), (minute(180), 1, 0, 0.0)])
 
 
-def test_a_late_entry_does_not_revive_a_deleted_key(spark, run, tmp_path):
+def test_a_late_entry_does_not_revive_a_deleted_key(spark, screen, run, tmp_path):
     verdicts = VerdictStore(spark, str(tmp_path / "store"))
-    run(lambda screened, checkpoint: upsert_verdicts(screened, verdicts, checkpoint))
+    run(lambda rows, at: upsert_verdicts(rows, screen, verdicts, at))
     assert bag(verdicts.read()) == bag(
         [("a", 1, minute(130), 1, PATTERN), ("c", 4, minute(0), 0, None)]
     )
 
 
-def test_a_late_entry_joins_two_bursts(spark, run, tmp_path):
+def test_a_late_entry_joins_two_bursts(spark, screen, run, tmp_path):
     apart = [entry(at, first="bolt", at=at) for at in (0, 30, 60, 120, 130, 140, 171)]
     bursts = FlagBursts(spark, str(tmp_path / "bursts"))
-    run(bursts.follow, [apart, [entry(90, first="rod", at=90), apart[0]]])
+    late = [entry(90, first="rod", at=90), apart[0]]
+    run(lambda rows, at: bursts.follow(rows, screen, at), [apart, late])
     assert bursts.read().collect() == [("k", minute(0), minute(140), 7, 2)]
 
 
@@ -122,8 +122,11 @@ def test_record_files_are_reflected_once(spark, screen, tmp_path):
     assert len(gzip_lines(tmp_path / "details")) == 2
 
 
-def test_a_large_list_is_pointed_to_batchwise_screening(spark, tmp_path):
-    with configured(spark, {INLINE_BYTES: "0"}):
-        large = Screen(terms_of(spark, ["bolt"]))
+def test_a_large_list_reaches_stateful_jobs_through_a_folder(spark, large_screen, run, tmp_path):
     with pytest.raises(ValueError, match="append_screened"):
-        screen_stream(read_feed(spark, str(tmp_path)), large)
+        screen_stream(read_feed(spark, str(tmp_path)), large_screen)
+
+    relay, alerts = str(tmp_path / "relay"), str(tmp_path / "alerts")
+    run(lambda rows, at: appends.append_screened(rows, large_screen, "first", relay, at))
+    drain(appends.append_alerts(read_screened(spark, relay), alerts, str(tmp_path / "second")))
+    assert bag(spark.read.parquet(alerts).select("entry_id")) == bag([(1,), (3,)])
