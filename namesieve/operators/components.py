@@ -31,7 +31,7 @@ def _move_edges(edges: DataFrame) -> DataFrame:
     The edge to the parent moves on to the grandparent, and any other to the parents of both ends.
     """
     parents = Lookup(edges.groupBy("node").agg(F.min("root").alias("parent")), ["node"])
-    both = parents.attach(parents.attach(edges, ["node"], "of_node"), ["root"], "of_root")
+    both = parents.attach_each(edges, {"of_node": ["node"], "of_root": ["root"]})
     ends = "if(root = of_node.parent, node, of_node.parent), coalesce(of_root.parent, root)"
     moved = both.selectExpr(f"greatest({ends}) AS node", f"least({ends}) AS root")
     return moved.where("node != root").distinct()

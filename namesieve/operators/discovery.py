@@ -143,7 +143,7 @@ def _within_reach(tokens: DataFrame, terms: DataFrame, n_edits: int) -> DataFram
     return tokens.where(f"length(token) <= {longest + n_edits}")
 
 
-def _signatures(strings_: DataFrame, column: str, threshold: Fraction) -> DataFrame:
+def _signatures(texts: DataFrame, column: str, threshold: Fraction) -> DataFrame:
     """One row per string and hashed signature. Pairs are sorted by hash, which spreads the keys."""
     largest = largest_combined_size(threshold)
     places = [signature_places(size, threshold) for size in range(largest + 1)]
@@ -153,7 +153,7 @@ def _signatures(strings_: DataFrame, column: str, threshold: Fraction) -> DataFr
         transform(places[size(pairs)], _places -> xxhash64(transform(_places, _at -> pairs[_at]))),
         transform(slice(pairs, 1, CAST({spare} AS int) + 1), _pair -> xxhash64(array(_pair))))"""
     return (
-        spread(materialize(strings_))
+        spread(materialize(texts))
         .withColumn("places", constant_array(places, "array<array<int>>"))
         .withColumn("pairs", F.expr(pairs))
         .selectExpr(column, f"{signatures} AS signatures")

@@ -69,11 +69,15 @@ def screen_with_full_leet(
     """``Screen.records``, with a leet detector that also knows every spelling in ``alphabet``."""
     norms = field_values(frame, columns).select("norm")
     lookup = Lookup(full_leet_norms(norms, screen.terms, alphabet), ["norm"])
-    inspected, findings = screen.inspect(frame, norms_of(columns))
-    reasons = []
-    for number, found in enumerate(findings):
-        inspected = lookup.attach(inspected, [found.norm], f"_leet_{number}")
-        reasons.append(f"coalesce({found.reason()}, if(_leet_{number} IS NULL, NULL, '{LEET}'))")
+    keys = {f"_spelled_{number}": [norm] for number, norm in enumerate(norms_of(columns))}
+    any_glyph = quote(_sign_of_glyph(alphabet))
+    may_match = " OR ".join(f"regexp_like({norm}, {any_glyph})" for norm in norms_of(columns))
+    marked = lookup.attach_each(frame, keys, may_match)
+    inspected, findings = screen.inspect(marked, norms_of(columns))
+    reasons = [
+        f"coalesce({found.reason()}, if({spelled} IS NULL, NULL, '{LEET}'))"
+        for spelled, found in zip(keys, findings, strict=True)
+    ]
     return verdicts(inspected, frame, columns, reasons)
 
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.session import BROADCAST_BYTES, materialize, shuffle_partitions, size_limit
@@ -45,32 +45,49 @@ class Lookup:
 
     def attach(self, frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add the row that matches the SQL expressions ``keys`` as struct ``name``, or null."""
-        table = self._table.selectExpr(f"struct(*) AS {name}")
-        own_keys = [f"{name}.{key}" for key in self._keys]
-        matches = " AND ".join(f"{key} = {own}" for key, own in zip(keys, own_keys, strict=True))
-        if self._is_small:
-            return frame.join(F.broadcast(table), F.expr(matches), "left")
+        return self.attach_each(frame, {name: keys})
+
+    def attach_each(
+        self, frame: DataFrame, keys: Mapping[str, Sequence[str]], may_match: str | None = None
+    ) -> DataFrame:
+        """:meth:`attach` for several names and their keys.
 
-        hot = _hot_hashes(frame, keys)
+        Rows for which the condition ``may_match`` doesn't hold are kept out of any shuffle.
+        """
+        if self._is_small:
+            for name, key in keys.items():
+                frame = frame.join(F.broadcast(self._as(name)), self._matches(name, key), "left")
+            return frame
+        if may_match:
+            others = frame.where(f"({may_match}) IS NOT TRUE")
+            attached = self.attach_each(frame.where(may_match), keys)
+            return attached.unionByName(others, allowMissingColumns=True)
+
+        hot = _hot_hashes(frame, keys.values())
         n_salts = shuffle_partitions(frame.sparkSession)
-        salt = f"if({_hash(keys)} IN ({hot}), spark_partition_id() % {n_salts}, 0)"
-        salts = f"sequence(0, if({_hash(own_keys)} IN ({hot}), {n_salts - 1}, 0))"
-        return (
-            frame.selectExpr("*", f"{salt} AS _salt")
-            .join(
-                shuffled(table.selectExpr("*", f"explode({salts}) AS _copy")),
-                F.expr(f"{matches} AND _salt = _copy"),
-                "left",
-            )
-            .drop("_salt", "_copy")
-        )
+        frame = frame.selectExpr("*", f"spark_partition_id() % {n_salts} AS _salt")
+        for name, key in keys.items():
+            is_hot = f"{_hash(f'{name}.{own}' for own in self._keys)} IN ({hot})"
+            copies = f"explode(sequence(0, if({is_hot}, {n_salts - 1}, 0))) AS _copy"
+            own_copy = F.expr(f"_copy = if({_hash(key)} IN ({hot}), _salt, 0)")
+            table = shuffled(self._as(name).selectExpr("*", copies))
+            frame = frame.join(table, self._matches(name, key) & own_copy, "left").drop("_copy")
+        return frame.drop("_salt")
+
+    def _as(self, name: str) -> DataFrame:
+        return self._table.selectExpr(f"struct(*) AS {name}")
+
+    def _matches(self, name: str, keys: Sequence[str]) -> Column:
+        pairs = zip(keys, self._keys, strict=True)
+        return F.expr(" AND ".join(f"{key} = {name}.{own}" for key, own in pairs))
 
 
-def _hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})"
+def _hash(key: Iterable[str]) -> str:
+    return f"xxhash64({', '.join(key)})"
 
 
-def _hot_hashes(frame: DataFrame, keys: Sequence[str]) -> str:
+def _hot_hashes(frame: DataFrame, keys: Iterable[Sequence[str]]) -> str:
     """A SQL list, of bounded length, that includes the hash of every hot key, null ones too."""
-    (hashes,) = frame.selectExpr(f"{_hash(keys)} AS key").freqItems(["key"], _HOT_SHARE).first()
-    return ", ".join(f"{value}L" for value in hashes) or "NULL"
+    hashes = frame.selectExpr(f"explode(array({', '.join(map(_hash, keys))})) AS hash")
+    (frequent,) = hashes.freqItems(["hash"], _HOT_SHARE).first()
+    return ", ".join(f"{value}L" for value in frequent) or "NULL"

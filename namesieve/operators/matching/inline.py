@@ -61,7 +61,7 @@ class InlineMatcher:
         return frame.withColumns(self._constants | computed), findings
 
     def hits(self, values: DataFrame) -> DataFrame:
-        """As ``JoinMatcher.hits``: find the patterns and variants, then look up their terms."""
+        """See ``Screen.term_hits``. Finds the patterns and variants, then looks up their terms."""
         inspected, (found,) = self.inspect(values, ["norm"])
         forms = f"array_distinct(array(norm, {squeeze('norm')}))"
         patterns = f"array_distinct(flatten(transform({forms}, _f -> {self._patterns_in('_f')})))"

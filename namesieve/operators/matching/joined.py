@@ -61,21 +61,34 @@ class JoinMatcher:
             "sort_array(collect_set(length(anchor)) FILTER (WHERE valid AND anchor_kind = 'part'))",
             "count_if(NOT valid)",
         ).first()
-        self._rules = measured(rules.where("valid"))
+        self._rules = rules.where("valid")
         self._keys = expansion.keys.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
 
     def hits(self, values: DataFrame) -> DataFrame:
-        """One row for each row of ``values`` and each rule or variant that hits its ``norm``.
+        """See ``Screen.term_hits``."""
+        return self._matches(values, self._rules).drop("found_in")
 
-        Adds ``term``, ``origin``, ``reason`` and ``evidence``, the pattern or variant; and, null
-        for variants, the rule's ``shape`` and ``tail`` and the form it was ``found_in``.
-        """
+    def inspect(
+        self, frame: DataFrame, norms: Sequence[str], prefix: str = "_summary"
+    ) -> tuple[DataFrame, list[Findings]]:
+        """Match each distinct value once, and attach the few results to the rows that hold it."""
+        values = frame.selectExpr(*self._scope, f"explode(array({', '.join(norms)})) AS norm")
+        # Many terms of a large list give the same short rule, and a verdict needs it only once.
+        matches = self._matches(values.distinct(), self._rules.drop("term", "origin").distinct())
+        summaries = Lookup(self._summarize(matches), ["norm", *self._scope])
+        named = {f"{prefix}_{number}": norm for number, norm in enumerate(norms)}
+        keys = {name: [norm, *self._scope] for name, norm in named.items()}
+        findings = [_findings(norm, name) for name, norm in named.items()]
+        return summaries.attach_each(frame, keys), findings
+
+    def _matches(self, values: DataFrame, rules: DataFrame) -> DataFrame:
+        """The hits of the given rules and of all variants, and the form a rule was ``found_in``."""
         # Probes carry a number instead of their text, which would be copied once per probe.
         numbered = materialize(
             values.where("norm != ''").selectExpr("*", "monotonically_increasing_id() AS _id")
         )
         probed = spread(numbered.select("_id", *self._scope, "norm"))
-        candidates = self._rule_candidates(probed).unionByName(
+        candidates = self._rule_candidates(probed, rules).unionByName(
             self._variant_candidates(probed), allowMissingColumns=True
         )
         regex = rule_regex("shape", "tail", self._context)
@@ -95,20 +108,7 @@ class JoinMatcher:
             f"inline({confirmed}) AS (reason, found_in)",
         )
 
-    def inspect(
-        self, frame: DataFrame, norms: Sequence[str], prefix: str = "_summary"
-    ) -> tuple[DataFrame, list[Findings]]:
-        """Match each distinct value once, and attach the few results to the rows that hold it."""
-        values = frame.selectExpr(*self._scope, f"explode(array({', '.join(norms)})) AS norm")
-        summaries = Lookup(self._summarize(self.hits(values.distinct())), [*self._scope, "norm"])
-        findings = []
-        for number, norm in enumerate(norms):
-            summary = f"{prefix}_{number}"
-            frame = summaries.attach(frame, [*self._scope, norm], summary)
-            findings.append(_findings(norm, summary))
-        return frame, findings
-
-    def _rule_candidates(self, values: DataFrame) -> DataFrame:
+    def _rule_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
         def offered(anchors_of_form: str) -> str:
             return f"array_distinct(flatten(transform(_forms, _form -> {anchors_of_form})))"
 
@@ -130,8 +130,8 @@ class JoinMatcher:
             values.selectExpr("_id", *self._scope, f"{forms} AS _forms")
             .selectExpr("* EXCEPT (_forms)", f"explode(map({by_kind})) AS (anchor_kind, anchors)")
             .selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
-            .join(self._rules, ["anchor", "anchor_kind", *self._scope])
-            .select("_id", "term", "origin", "shape", "body", "tail", "needle")
+            .join(measured(rules), ["anchor", "anchor_kind", *self._scope])
+            .drop("anchor", "anchor_kind", "fixed", "valid", *self._scope)
         )
 
     def _variant_candidates(self, values: DataFrame) -> DataFrame:

@@ -67,14 +67,15 @@ def screen_as_of(
         .groupBy("norm")
         .agg(F.expr("collect_set(struct(reason, since, until)) AS periods"))
     )
-    lookup = Lookup(in_force, ["norm"])
+    inspected, may_match = screen.rough_test(frame, columns)
+    keys = {f"_hits_{number}": [norm] for number, norm in enumerate(norms_of(columns))}
+    inspected = Lookup(in_force, ["norm"]).attach_each(inspected, keys, may_match)
 
     covers = f"(_p.since <= {time}) IS NOT FALSE AND ({time} < _p.until) IS NOT FALSE"
-    inspected, reasons = frame, []
-    for number, norm in enumerate(norms_of(columns)):
-        inspected = lookup.attach(inspected, [norm], f"_hits_{number}")
+    reasons = []
+    for hits, (norm,) in keys.items():
         conditions = {
-            reason: f"exists(_hits_{number}.periods, _p -> _p.reason = '{reason}' AND {covers})"
+            reason: f"exists({hits}.periods, _p -> _p.reason = '{reason}' AND {covers})"
             for reason in (PATTERN, VARIANT, LEET)
         }
         reasons.append(Findings(norm, conditions).reason())
@@ -90,14 +91,12 @@ def screen_with_overrides(
     """
     overruling = screen.values(labels).where("(offensive = 1) = (reason IS NULL)")
     rulings = Lookup(overruling.select("norm", "offensive"), ["norm"])
-    inspected, findings = screen.inspect(frame, norms_of(columns))
-    reasons = []
-    for number, found in enumerate(findings):
-        inspected = rulings.attach(inspected, [found.norm], f"_ruling_{number}")
-        reasons.append(
-            f"""CASE _ruling_{number}.offensive
-                WHEN 0 THEN NULL WHEN 1 THEN '{CONDEMNED}' ELSE {found.reason()} END"""
-        )
+    keys = {f"_ruling_{number}": [norm] for number, norm in enumerate(norms_of(columns))}
+    inspected, findings = screen.inspect(rulings.attach_each(frame, keys), norms_of(columns))
+    reasons = [
+        f"CASE {ruling}.offensive WHEN 0 THEN NULL WHEN 1 THEN '{CONDEMNED}' ELSE {reason} END"
+        for ruling, reason in zip(keys, (found.reason() for found in findings), strict=True)
+    ]
     return verdicts(inspected, frame, columns, reasons)
 
 

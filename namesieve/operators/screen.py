@@ -33,7 +33,8 @@ class Screen:
     A list whose expansion is within ``spark.namesieve.inlineBytes`` is compiled into the query
     plan, so that screening needs no shuffle. A larger one is joined with the distinct values, which
     reads the screened table twice. The results are the same. Terms with an invalid pattern are
-    named in the log when the screen is built; such a pattern matches nothing.
+    named in the log when the screen is built; such a pattern matches nothing. Column names that
+    start with an underscore are reserved for helper columns.
 
     Args:
         terms: a table with a ``term`` column, as :func:`~namesieve.split_terms` makes it.
@@ -116,14 +117,27 @@ class Screen:
         """
         return self._matcher.inspect(frame, norms)
 
-    def suspects(self, values: DataFrame) -> DataFrame:
-        """Drop rows whose ``norm`` no term hits, if that is possible without a shuffle."""
+    def rough_test(self, frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, str | None]:
+        """As :meth:`inspect`, but for one cheap condition that holds on every row with a hit.
+
+        A list too large to be compiled into the plan has no such condition.
+        """
         if not self.is_inline:
-            return values
-        return self.values(values, symbols=False).where("reason IS NOT NULL").drop("reason")
+            return frame, None
+        inspected, findings = self.inspect(frame, norms_of(columns))
+        return inspected, " OR ".join(found.is_suspect for found in findings)
+
+    def suspects(self, values: DataFrame) -> DataFrame:
+        """The rows whose ``norm`` meets the :meth:`rough_test`: few, if there is one."""
+        inspected, may_hit = self.rough_test(values, ["norm"])
+        return _select_added(inspected.where(may_hit or "true"), values, {})
 
     def term_hits(self, values: DataFrame) -> DataFrame:
-        """Every term, rule and variant that hits each row's ``norm``; see ``JoinMatcher.hits``."""
+        """One row for each row of ``values`` and each rule or variant that hits its ``norm``.
+
+        Adds ``term``, ``origin``, ``reason`` and ``evidence``, the pattern or variant; and, null
+        for variants, the rule's ``shape`` and ``tail``.
+        """
         return self._matcher.hits(values)
 
 

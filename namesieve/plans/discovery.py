@@ -16,7 +16,6 @@ from namesieve.operators.variants import dictionary_entries
 from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import feed, listed_terms, pooled_terms, standard_screen
 from namesieve.session import scratch_folder
-from namesieve.sources.folders import store
 
 _PASSING_TOKENS_SQL = """
 passing_tokens AS (
@@ -141,7 +140,7 @@ GROUP BY letter, symbol"""
 def variant_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small filter of all variants, and show which strings of the feed it lets through."""
     entries = dictionary_entries(distinct_terms(pooled_terms(spark, data_dir)))
-    members = store(entries.selectExpr("variant AS candidate"), scratch_folder(spark, "variants"))
+    members = entries.selectExpr("variant AS candidate")
     prefilter = Prefilter.build(members, "candidate", scratch_folder(spark, "prefilter"))
     forms = field_values(feed(spark, data_dir)).selectExpr(
         f"explode({lookup_forms('norm')}) AS candidate"

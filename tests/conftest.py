@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from namesieve import Screen, terms_of
 from namesieve.session import BROADCAST_BYTES, INLINE_BYTES
+from tests.odd_tables import write_odd_tables
 from tests.support import WORDS, configured
 
 _NO_ROOM = {INLINE_BYTES: "0", BROADCAST_BYTES: "0"}
@@ -38,6 +39,13 @@ def medium_data():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
 @pytest.fixture(scope="session")
 def screen(spark):
     return Screen(terms_of(spark, WORDS))

@@ -65,7 +65,9 @@ def duck(data_dir, statement):
     """Run a DuckDB statement over the tables of a data folder."""
     connection = duckdb.connect()
     for name in SCHEMAS:
-        connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        path = Path(data_dir, f"{name}.parquet")
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.sql(f"CREATE VIEW {name} AS FROM '{files}'")
     return connection.execute(statement)
 
 

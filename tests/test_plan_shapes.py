@@ -5,8 +5,8 @@ import re
 import pytest
 
 from namesieve.plans import extracts, reports, screens
-from namesieve.session import CHECKPOINT_DIR, scratch_folder, shared_folder
-from tests.support import physical_plan
+from namesieve.session import BROADCAST_BYTES, CHECKPOINT_DIR, scratch_folder, shared_folder
+from tests.support import bag, configured, physical_plan
 
 
 @pytest.mark.parametrize("query", [screens.screen_records, extracts.screen_details])
@@ -28,6 +28,17 @@ def test_filtering_on_the_flag_does_not_screen_twice(spark, small_data):
     assert plans[0].count("RLIKE") == plans[1].count("RLIKE") > 0
 
 
+@pytest.mark.parametrize(
+    "query", [screens.screen_as_of, screens.screen_full_leet, screens.screen_with_overrides]
+)
+def test_beyond_the_broadcast_limit_the_list_stays_out_of_the_rows(spark, small_data, query):
+    expected = bag(query(spark, small_data))
+    with configured(spark, {BROADCAST_BYTES: "0"}):
+        screened = query(spark, small_data)
+        assert not re.search("Broadcast|_variants#|_regex#|_runs#", physical_plan(screened))
+        assert bag(screened) == expected
+
+
 def test_a_top_list_is_cut_within_each_task(spark, small_data):
     plan = physical_plan(reports.top_flagged_names(spark, small_data))
     assert re.search("WindowGroupLimit.*Partial", plan)

@@ -7,7 +7,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from namesieve import plans
-from namesieve.session import materialize
 from tests.support import assert_same_as_sql
 
 
@@ -16,22 +15,29 @@ def queries_with_sql():
         members = vars(importlib.import_module(found.name))
         for name, query in members.items():
             if callable(query) and not name.startswith("_") and f"{name.upper()}_SQL" in members:
-                yield pytest.param(query, members[f"{name.upper()}_SQL"], id=name)
+                yield name, (query, members[f"{name.upper()}_SQL"])
+
+
+QUERIES = dict(queries_with_sql())
+
+
+@pytest.fixture(scope="module", params=["small_data", "odd_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, small_data):
-    """The selected queries, run side by side: on so little data each keeps only one core busy."""
+def comparisons(request, spark, data_dir):
+    """The selected tests, run side by side: on so little data each keeps only one core busy."""
 
-    def run(query):
-        return materialize(query(spark, small_data))
+    def compare(query, statement):
+        assert_same_as_sql(query(spark, data_dir), data_dir, statement)
 
-    selected = (test for test in request.session.items if test.module is request.module)
-    queries = [test.callspec.params["query"] for test in selected]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        return {query: pool.submit(run, query) for query in queries}
+    names = {t.callspec.params["name"] for t in request.session.items if t.module is request.module}
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(compare, *QUERIES[name]) for name in sorted(names)}
 
 
-@pytest.mark.parametrize(("query", "statement"), list(queries_with_sql()))
-def test_query_agrees_with_its_sql(results, small_data, query, statement):
-    assert_same_as_sql(results[query].result(), small_data, statement)
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_agrees_with_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -104,7 +104,7 @@ def random_norms(terms, disguises, count):
         disguises.context_words[:3] or ["x"],
         list("abcde1") * 2,
         ["".join(rng.choices("abcde", k=3)) for _ in range(60)],
-        list("  -_.$\n\r\té "),
+        list("  -_.$\n\r\té\xa0"),
     ]
     mixes = (rng.choices(pools, k=rng.randint(1, 4)) for _ in range(count))
     return sorted({"".join(map(rng.choice, mix)) for mix in mixes})
@@ -206,9 +206,9 @@ def test_a_stored_expansion_may_be_edited(spark, size):
 
 
 def test_normal_forms(spark):
-    frame = table(spark, "a string, b string, c string", [(" O'Neil_\vJr. É ", "", " ")])
+    frame = table(spark, "a string, b string, c string", [(" O'Neil_\vJr.\xa0É ", "", " ")])
     assert normal_forms(field_values(frame, ["a", "b", "c"])).collect() == [
-        (0, "a", " o'neil_\vjr. é ", "oneiljr é", ["o'neil_", "jr. é"]),
+        (0, "a", " o'neil_\vjr.\xa0é ", "oneiljr\xa0é", ["o'neil_", "jr.\xa0é"]),
         (2, "c", " ", "", []),
     ]
 
