@@ -19,7 +19,8 @@ _POSIX_CLASSES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Sp
 _OPERATOR = r"[\\.^$|?*+()\[\]{}]"
 _CLASS = r"\[\^?+\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+\]"
 _COUNT = r"\{\d+(?:,\d*)?\}"
-_PIECE = rf"(?s)\\x\{{\w+\}}|\\.|{_CLASS}|{_COUNT}|[^\\\[{{]+|."
+_ESCAPE = r"\\x\{\w+\}|\\."
+_PIECE = rf"(?s){_ESCAPE}|{_CLASS}|{_COUNT}|[^\\\[{{]+|."
 _GROUP_DEPTH = 3
 _SHARED_PREFIX_LENGTH = 2
 _START_LENGTH = 5
@@ -98,6 +99,13 @@ def is_valid(regex: str) -> str:
     return f"(try_reflect('java.util.regex.Pattern', 'compile', {regex}) IS NOT NULL)"
 
 
+def has_stray_count(pattern: str) -> str:
+    """Whether a count such as ``{2}`` has nothing to repeat, an error that Java overlooks."""
+    outline = _replace(pattern, f"(?s){_ESCAPE}|{_CLASS}", ".")
+    stray = quote(rf"(?:\A|[?*+]|{_COUNT}){_COUNT}")
+    return f"regexp_like({outline}, {stray})"
+
+
 def fixed_text(pattern: str) -> str:
     """The one string that a pattern without operators stands for; otherwise null."""
     unescaped, bare = (_replace(pattern, r"\\(\W)", kept) for kept in ("$1", ""))

@@ -37,19 +37,22 @@ def daily_counts(screened: DataFrame) -> DataFrame:
 
 def flag_rates(daily: DataFrame) -> DataFrame:
     """:func:`daily_counts` and ``flag_rate`` at each ``grain``: source and day, source, and all."""
-    grain = "CASE grouping_id() WHEN 0 THEN 'source_day' WHEN 1 THEN 'source' ELSE 'all' END"
-    sums = [F.sum(name).alias(name) for name in ("n_entries", "n_flagged")]
-    rolled = daily.rollup("source_code", "received_day").agg(F.expr(f"{grain} AS grain"), *sums)
-    # A rollup of nothing has no grand total.
+    grains = """array(('source_day', source_code, received_day),
+                      ('source', source_code, NULL AS received_day),
+                      ('all', NULL AS source_code, NULL AS received_day))"""
+    at_each_grain = daily.selectExpr(
+        f"inline({grains}) AS (grain, source_code, received_day)", "n_entries", "n_flagged"
+    )
+    # With this row even an empty feed has a grand total, which a rollup would leave out.
     nothing = constant_frame(
         daily.sparkSession,
         [{"grain": "all", "n_entries": 0, "n_flagged": 0}],
         "grain string, n_entries bigint, n_flagged bigint",
     )
     return (
-        rolled.unionByName(nothing, allowMissingColumns=True)
+        at_each_grain.unionByName(nothing, allowMissingColumns=True)
         .groupBy("grain", "source_code", "received_day")
-        .agg(*sums)
+        .agg(F.sum("n_entries").alias("n_entries"), F.sum("n_flagged").alias("n_flagged"))
         .selectExpr("*", _FLAG_RATE)
     )
 

@@ -74,6 +74,6 @@ def runnable_rules(rules: DataFrame) -> DataFrame:
             "* EXCEPT (_core, _fixed)",
             f"coalesce(_fixed, {regexes.required_text('_core')}) AS needle",
             "_fixed IS NOT NULL AS fixed",
-            f"_fixed IS NOT NULL OR {compiles} AS valid",
+            f"_fixed IS NOT NULL OR {compiles} AND NOT {regexes.has_stray_count('body')} AS valid",
         )
     )

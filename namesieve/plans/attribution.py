@@ -8,8 +8,7 @@ from namesieve.operators import attribution
 from namesieve.operators.cover import greedy_cover
 from namesieve.operators.fields import field_values
 from namesieve.plans import shared_sql as sql
-from namesieve.plans.inputs import standard_screen
-from namesieve.sources.tables import read_spread
+from namesieve.plans.inputs import spread_feed, standard_screen
 
 
 def explain_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,5 +75,4 @@ def greedy_term_cover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _names(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = read_spread(spark, data_dir, "name_records")
-    return field_values(entries, keep=["entry_id", "record_key", "source_code"])
+    return field_values(spread_feed(spark, data_dir), keep=["entry_id", "record_key", "source_code"])

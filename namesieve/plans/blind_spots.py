@@ -8,13 +8,13 @@ from namesieve.functions.lookalikes import INVISIBLE, PLAIN_FORMS
 from namesieve.operators import blind_spots
 from namesieve.operators.fields import field_values
 from namesieve.plans import shared_sql as sql
-from namesieve.plans.inputs import feed, standard_screen
-from namesieve.sources.tables import read_spread, read_table
+from namesieve.plans.inputs import feed, spread_feed, standard_screen
+from namesieve.sources.tables import read_table
 
 
 def cross_field_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words and phrases split over first and last name, which the screen misses."""
-    entries = read_spread(spark, data_dir, "name_records")
+    entries = spread_feed(spark, data_dir)
     hits = blind_spots.cross_field_hits(entries, standard_screen(spark, data_dir))
     return hits.select("entry_id", "record_key", "norm", "reason").distinct()
 

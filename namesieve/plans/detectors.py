@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators import detectors
 from namesieve.operators.fields import field_values, normal_forms
 from namesieve.plans import shared_sql as sql
-from namesieve.plans.inputs import TEXT_COLUMNS, feed, standard_screen
-from namesieve.sources.tables import read_spread
+from namesieve.plans.inputs import TEXT_COLUMNS, feed, spread_feed, standard_screen
 
 _VALUES_SQL = sql.long_form("name_records", TEXT_COLUMNS)
 _MATCHED_SQL = f"{sql.expansion()}, {_VALUES_SQL}, {sql.matching('names')}"
@@ -16,7 +15,7 @@ _MATCHED_SQL = f"{sql.expansion()}, {_VALUES_SQL}, {sql.matching('names')}"
 
 def normalize_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every value in long form, with the three normal forms that the detectors use."""
-    values = field_values(read_spread(spark, data_dir, "name_records"), TEXT_COLUMNS, ["entry_id"])
+    values = field_values(spread_feed(spark, data_dir), TEXT_COLUMNS, ["entry_id"])
     return normal_forms(values).selectExpr(
         "* EXCEPT (tokens)", "array_join(tokens, ' ') AS tokens", "size(tokens) AS n_tokens"
     )
@@ -77,5 +76,5 @@ SELECT entry_id, field_name, norm, token FROM names JOIN leftmost USING (norm)""
 
 
 def _values(spark: SparkSession, data_dir: str) -> DataFrame:
-    entries = read_spread(spark, data_dir, "name_records")
+    entries = spread_feed(spark, data_dir)
     return field_values(entries, TEXT_COLUMNS, keep=["entry_id"]).drop("field_pos")

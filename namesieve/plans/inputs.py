@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators.extracts import screen_lines
 from namesieve.operators.lexicon import split_terms
 from namesieve.operators.screen import VERDICT_COLUMNS, Screen
-from namesieve.sources.tables import read_table
+from namesieve.sources.tables import read_spread, read_table
 
 TEXT_COLUMNS = ("first_name", "middle_name", "last_name", "street")
 ENTRY_VERDICT = ("entry_id", "record_key", *VERDICT_COLUMNS)
@@ -20,6 +20,11 @@ def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "name_records")
 
 
+def spread_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed, on all cores even if it is small."""
+    return read_spread(spark, data_dir, "name_records")
+
+
 def listed_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms of the common word list, repeats included."""
     return split_terms(read_table(spark, data_dir, "word_list"))
@@ -42,7 +47,7 @@ def standard_screen(spark: SparkSession, data_dir: str) -> Screen:
 
 def screened_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with the verdicts of the standard screen."""
-    return standard_screen(spark, data_dir).records(feed(spark, data_dir))
+    return standard_screen(spark, data_dir).records(spread_feed(spark, data_dir))
 
 
 def screened_extract(spark: SparkSession, data_dir: str, with_pattern: bool = False) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators import reports
 from namesieve.operators.detectors import all_detectors
 from namesieve.plans import shared_sql as sql
-from namesieve.plans.inputs import feed, screened_feed, standard_screen
+from namesieve.plans.inputs import feed, screened_feed, spread_feed, standard_screen
 
 
 def flag_rates_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ HAVING day.n_flagged * sum(earlier.n_entries) >= 3 * sum(earlier.n_flagged) * da
 
 def detector_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the four detectors overlap when none stops the others, and so what each adds."""
-    detected = all_detectors(feed(spark, data_dir), standard_screen(spark, data_dir))
+    detected = all_detectors(spread_feed(spark, data_dir), standard_screen(spark, data_dir))
     return reports.detector_overlap(detected)
 
 

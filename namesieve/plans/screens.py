@@ -20,8 +20,8 @@ from namesieve.plans.inputs import (
     feed,
     listed_terms,
     pooled_terms,
-    screened_feed,
     source_terms,
+    spread_feed,
     standard_screen,
 )
 from namesieve.session import scratch_folder
@@ -38,7 +38,7 @@ _MATCHED_FEED_SQL = f"{sql.long_form('name_records')}, {sql.matching('names')}"
 
 def screen_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the first and last name of every row of the feed against the word list."""
-    return screened_feed(spark, data_dir).select(*ENTRY_VERDICT)
+    return standard_screen(spark, data_dir).records(feed(spark, data_dir)).select(*ENTRY_VERDICT)
 
 
 SCREEN_RECORDS_SQL = f"WITH {sql.SCREENED_FEED} {_VERDICTS_SQL}"
@@ -47,7 +47,7 @@ SCREEN_RECORDS_SQL = f"WITH {sql.SCREENED_FEED} {_VERDICTS_SQL}"
 def screen_large_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed against all word lists pooled, a list that grows with the data."""
     screen = Screen(pooled_terms(spark, data_dir))
-    return screen.records(feed(spark, data_dir)).select(*ENTRY_VERDICT)
+    return screen.records(spread_feed(spark, data_dir)).select(*ENTRY_VERDICT)
 
 
 SCREEN_LARGE_LEXICON_SQL = f"""
@@ -78,8 +78,7 @@ def screen_custom_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen all four text columns with the user's own context words, masks and symbols."""
     disguises = disguises_from(read_table(spark, data_dir, "screen_settings"))
     screen = Screen(listed_terms(spark, data_dir), disguises)
-    entries = read_spread(spark, data_dir, "name_records")
-    return screen.records(entries, TEXT_COLUMNS).select(*ENTRY_VERDICT)
+    return screen.records(spread_feed(spark, data_dir), TEXT_COLUMNS).select(*ENTRY_VERDICT)
 
 
 SCREEN_CUSTOM_SETTINGS_SQL = f"""
@@ -110,7 +109,7 @@ def screen_with_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed, but pass the names that moderators cleared and flag those they condemned."""
     labels = standing_labels(read_table(spark, data_dir, "name_reviews"))
     screen = standard_screen(spark, data_dir)
-    screened = policies.screen_with_overrides(feed(spark, data_dir), screen, labels)
+    screened = policies.screen_with_overrides(spread_feed(spark, data_dir), screen, labels)
     return screened.select(*ENTRY_VERDICT)
 
 
@@ -136,7 +135,7 @@ def screen_pruned_variants(spark: SparkSession, data_dir: str) -> DataFrame:
         store(pattern_rules(terms), f"{folder}/rules"),
         store(without_cleared_variants(variant_table(terms), labels), f"{folder}/variants"),
     )
-    return screen.records(feed(spark, data_dir)).select(*ENTRY_VERDICT)
+    return screen.records(spread_feed(spark, data_dir)).select(*ENTRY_VERDICT)
 
 
 _NOT_PRUNED_SQL = """
@@ -160,7 +159,7 @@ def list_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that would get another result if the edited list replaced the present one."""
     old = standard_screen(spark, data_dir)
     new = Screen(edited_terms(old.terms, read_table(spark, data_dir, "word_list_edits")))
-    differences = policies.verdict_differences(feed(spark, data_dir), old, new)
+    differences = policies.verdict_differences(spread_feed(spark, data_dir), old, new)
     return differences.select(
         "entry_id", "record_key", "old_field", "old_reason", "new_field", "new_reason", "effect"
     ).distinct()

@@ -62,6 +62,20 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
+def has_row_groups(spark: SparkSession, table: str, at_least: int) -> bool:
+    """Whether a Parquet file or folder has that many row groups. Stops reading once it knows."""
+    file_system, path = _locate(spark, table)
+    parquet = spark._jvm.org.apache.parquet.hadoop
+    files, n_found = file_system.listFiles(path, True), 0
+    while n_found < at_least and files.hasNext():
+        status = files.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
+            with closing(parquet.ParquetFileReader.open(file)) as reader:
+                n_found += reader.getRowGroups().size()
+    return n_found >= at_least
+
+
 def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
     """Refuse an input that lies in a folder which the job is about to replace."""
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesieve.sources.folders import size_in_bytes
+from namesieve.sources.folders import has_row_groups
 
 SCHEMAS = {
     # The raw extract and the tagged output of an earlier run, one row per line of text.
@@ -27,9 +27,6 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# A table with less than this per core is likely to have too few row groups to occupy them all.
-_MIN_BYTES_PER_CORE = 16 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``SCHEMAS``."""
@@ -37,8 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work per row: repartitioned only if too small to occupy all cores."""
+    """A table for costly work per row, repartitioned only if its scan would leave most cores idle.
+
+    A row group is read by one task, so this concerns small tables and never large ones.
+    """
     table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if size_in_bytes(spark, f"{data_dir}/{name}.parquet") < n_cores * _MIN_BYTES_PER_CORE:
-        return table.repartition(n_cores)
-    return table
+    if has_row_groups(spark, f"{data_dir}/{name}.parquet", at_least=n_cores // 2):
+        return table
+    return table.repartition(n_cores)

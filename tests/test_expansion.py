@@ -191,6 +191,7 @@ def test_faults_of_submitted_lines(spark, size):
         "nut ": ["padded"],
         ".*(open": ["invalid_pattern"],
         "gr[ae]y.*": ["invalid_pattern"],
+        "o{2}ps.*": ["invalid_pattern"],
         "oui": ["empty_body"],
         "co$$": ["edge_punctuation"],
         "x.*y,z": ["inner_wildcard", "comma"],

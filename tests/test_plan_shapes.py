@@ -6,6 +6,7 @@ import pytest
 
 from namesieve.plans import extracts, reports, screens
 from namesieve.session import BROADCAST_BYTES, CHECKPOINT_DIR, scratch_folder, shared_folder
+from namesieve.sources.tables import read_spread
 from tests.support import bag, configured, physical_plan
 
 
@@ -44,6 +45,15 @@ def test_a_top_list_is_cut_within_each_task(spark, small_data):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
+def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path):
+    n_cores = spark.sparkContext.defaultParallelism
+    for n_files in (1, n_cores):
+        documents = spark.range(100 * n_cores, numPartitions=n_files).selectExpr("id AS doc_id")
+        documents.write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+        plan = physical_plan(read_spread(spark, str(tmp_path), "documents"))
+        assert ("Exchange" in plan) == (n_files < n_cores // 2)
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_DIR, None) or shared_folder(spark)
     assert scratch_folder(spark, "job").startswith(f"{named.rstrip('/')}/job-")

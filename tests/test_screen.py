@@ -155,6 +155,27 @@ def test_random_values_agree_with_brute_force(spark, size, terms, disguises):
     )
 
 
+def random_wildcards(count):
+    """Patterns with classes, groups and quantifiers, which dropping vowels may well break."""
+    rng = random.Random(1)
+    atoms = [*"abcdebcd" * 3, *r". \. \d é 🙂 \\ \x62 [ab] [^c] []b] [(|] (b|cd) (?:dc)".split()]
+    quantifiers = [""] * 14 + ["?", "*", "+", "{2}", "{0,2}", "+?"]
+    for _ in range(count):
+        rest = "".join(rng.choice(atoms) + rng.choice(quantifiers) for _ in range(5))
+        yield rng.choice([".*{}", "{}.*", ".*{}.*"]).format(rng.choice(["bc", "cd", "db"]) + rest)
+
+
+def test_random_wildcards_agree_with_brute_force(spark, size):
+    rng, terms = random.Random(2), list(random_wildcards(150))
+    texts = ("".join(rng.choices("abcde" * 3 + "bcd" * 5 + " .1é🙂\\", k=7)) for _ in range(600))
+    norms = {rng.choice(["", "bc", "sis cd"]) + text for text in texts}
+    slow, screen = brute_force.SlowScreen(terms), Screen(terms_of(spark, terms))
+    hits = screen.term_hits(column(spark, "norm", norms))
+    assert bag(hits.select("norm", "term", "origin", "evidence", "reason")) == bag(
+        (norm, *hit) for norm in norms for hit in slow.hits(norm)
+    )
+
+
 def test_named_classes_work_as_in_perl(spark):
     screen = Screen(terms_of(spark, [".*zz[[:digit:]&]"]))
     screened = screen.values(column(spark, "norm", ["zz5", "zz&", "zzd"]))
