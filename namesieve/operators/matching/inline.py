@@ -61,30 +61,37 @@ class InlineMatcher:
         return frame.withColumns(self._constants | computed), findings
 
     def hits(self, values: DataFrame) -> DataFrame:
-        """See ``Screen.term_hits``. Finds the patterns and variants, then looks up their terms."""
+        """See ``Screen.term_hits``. Finds the rules and variants, then looks up their terms."""
         inspected, (found,) = self.inspect(values, ["norm"])
-        forms = f"array_distinct(array(norm, {squeeze('norm')}))"
-        patterns = f"array_distinct(flatten(transform({forms}, _f -> {self._patterns_in('_f')})))"
-        keys = f"array_distinct({token_keys('_v', self._disguises)})"
-        matches = f"""concat(
-            transform({patterns}, _p -> array('{PATTERN}', _p, _p)),
-            flatten(transform(array_distinct({self._variants_in("norm")}),
-                              _v -> transform({keys}, _k -> array('{VARIANT}', _v, _k)))),
-            transform(array_distinct({self._leet_in("norm")}), _t -> array('{LEET}', _t, _t)))"""
-        is_hit = f"{found.reason(symbols=False)} IS NOT NULL"
+        matches = f"if({found.is_suspect}, {self._matches_in('norm')}, NULL)"
+        evidence = f"coalesce(_variant, {rule_pattern('shape', 'body', self._context)})"
         return (
-            inspected.selectExpr("*", f"if({is_hit}, {matches}, NULL) AS _all")
-            .selectExpr("*", "explode_outer(_all) AS _match")
-            .selectExpr("*", "_match[0] AS reason", "_match[1] AS evidence", "_match[2] AS _key")
+            inspected.selectExpr("*", f"{matches} AS _all")
+            .selectExpr("*", "inline_outer(_all) AS (reason, _key, _variant)")
             .join(F.broadcast(self._terms_by_key()), ["reason", "_key"])
-            .drop(*self._constants, "_all", "_match", "_key")
+            .withColumn("evidence", F.expr(evidence))
+            .drop(*self._constants, "_all", "_key", "_variant", "body")
         )
 
+    def _matches_in(self, norm: str) -> str:
+        """Reason, key in :meth:`_terms_by_key` and variant, if any, of all that hits a norm."""
+        forms = f"array_distinct(array({norm}, {squeeze(norm)}))"
+        hit_forms = f"filter({forms}, _f -> {self._holds_rule('_f')})"
+        rules = f"flatten(transform({hit_forms}, _f -> {self._rules_in('_f')}))"
+        rule_keys = f"array_distinct(transform({rules}, _r -> concat(_r.shape, _r.body)))"
+        keys = f"array_distinct({token_keys('_v', self._disguises)})"
+        return f"""concat(
+            transform({rule_keys}, _k -> ('{PATTERN}', _k AS key, NULL AS variant)),
+            flatten(transform(array_distinct({self._variants_in(norm)}),
+                _v -> transform({keys}, _k -> ('{VARIANT}', _k AS key, _v AS variant)))),
+            transform(array_distinct({self._leet_in(norm)}),
+                _k -> ('{LEET}', _k AS key, _k AS variant)))"""
+
     def _terms_by_key(self) -> DataFrame:
         rules = self._rule_table.selectExpr(
             f"'{PATTERN}' AS reason",
-            f"{rule_pattern('shape', 'body', self._context)} AS _key",
-            *("term", "origin", "shape", "tail"),
+            "concat(shape, body) AS _key",
+            *("term", "origin", "shape", "body", "tail"),
         )
         variants = self._key_table.selectExpr(
             f"if(origin = 'leet', '{LEET}', '{VARIANT}') AS reason",
@@ -110,7 +117,6 @@ class InlineMatcher:
 
     def _findings(self, norm: str) -> Findings:
         in_norm, in_squeezed = self._holds_rule(norm), self._holds_rule(squeeze(norm))
-        matched_form = f"array(if({in_norm}, {norm}, {squeeze(norm)}))"
         return Findings(
             norm=norm,
             conditions={
@@ -119,7 +125,7 @@ class InlineMatcher:
                 LEET: f"(size({self._leet_in(norm)}) > 0)",
             },
             found_in=f"if({in_norm}, 'norm', 'squeezed')",
-            pattern=f"transform({matched_form}, _f -> array_min({self._patterns_in('_f')}))[0]",
+            pattern=self._least_pattern(f"if({in_norm}, {norm}, {squeeze(norm)})"),
             n_variants=f"size(array_distinct({self._variants_in(norm)}))",
             leet_token=f"get({self._leet_in(norm)}, 0)",
             is_suspect=self._suspects.expression(norm),
@@ -129,14 +135,18 @@ class InlineMatcher:
         tests = [f"regexp_like({text}, {regex})" for regex in ("_regex", *self._own_regexes)]
         return tests[0] if len(tests) == 1 else f"greatest({', '.join(tests)})"
 
-    def _patterns_in(self, text: str) -> str:
-        """The patterns found in a text. Only rules whose needle it holds are run."""
+    def _least_pattern(self, text: str) -> str:
+        """The least pattern found in a text, which is evaluated only once."""
+        pattern = rule_pattern("_r.shape", "_r.body", self._context)
+        patterns = f"transform({self._rules_in('_f')}, _r -> {pattern})"
+        return f"transform(array({text}), _f -> array_min({patterns}))[0]"
+
+    def _rules_in(self, text: str) -> str:
+        """The rules found in a text. Only those whose needle it holds are run."""
         groups = f"filter(_rules, _group -> contains({text}, _group.start))"
         regex = rule_regex("_rule.shape", "_rule.tail", self._context)
         is_found = f"contains({text}, _rule.needle) AND regexp_like({text}, {regex})"
-        found = f"filter(flatten({groups}.rules), _rule -> {is_found})"
-        pattern = rule_pattern("_rule.shape", "_rule.body", self._context)
-        return f"transform({found}, _rule -> {pattern})"
+        return f"filter(flatten({groups}.rules), _rule -> {is_found})"
 
     def _variants_in(self, norm: str) -> str:
         keys = token_keys("_form", self._disguises)

@@ -15,7 +15,7 @@ from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.screen import Screen, norms_of, report_invalid_terms, verdicts
-from namesieve.session import materialize
+from namesieve.session import materialize, spread
 from namesieve.settings import LEET, NAME_COLUMNS, PATTERN, STANDARD, VARIANT, Disguises
 
 # The reason given for a name that no detector flags but a moderator has condemned.
@@ -62,7 +62,7 @@ def screen_as_of(
     screen = Screen(periods, disguises)
     norms = screen.suspects(field_values(frame, columns).select("norm")).distinct()
     in_force = (
-        screen.term_hits(norms)
+        screen.term_hits(spread(materialize(norms)))
         .join(measured(periods), "term")
         .groupBy("norm")
         .agg(F.expr("collect_set(struct(reason, since, until)) AS periods"))

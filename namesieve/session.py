@@ -17,7 +17,7 @@ INLINE_BYTES = "spark.namesieve.inlineBytes"
 # A table that is measured to be smaller than this is broadcast rather than shuffled.
 BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
 
-_DEFAULT_LIMITS = {INLINE_BYTES: 8 << 20, BROADCAST_BYTES: 64 << 20}
+_DEFAULT_LIMITS = {INLINE_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20}
 
 
 def build_session(app_name: str = "namesieve") -> SparkSession:
@@ -29,6 +29,8 @@ def build_session(app_name: str = "namesieve") -> SparkSession:
         SparkSession.builder.appName(app_name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # Plans hold the word list, so a long-running stream should not keep a thousand of them.
+        .config("spark.sql.ui.retainedExecutions", "50")
         .config(
             "spark.sql.streaming.stateStore.providerClass",
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
