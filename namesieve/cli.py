@@ -1,4 +1,4 @@
-"""The command line of the file jobs. Results go to standard output as one line of JSON."""
+"""Screen names for blocked words. Each job prints its outcome as one line of JSON."""
 
 from __future__ import annotations
 
@@ -12,7 +12,9 @@ from pyspark.sql import SparkSession
 
 from namesieve.jobs import screening
 from namesieve.operators.screen import Screen
+from namesieve.plans.catalog import QUERIES
 from namesieve.session import build_session
+from namesieve.sources.folders import store
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
 from namesieve.sources.text import read_word_list
 from namesieve.streaming.appends import append_verdict_files
@@ -49,6 +51,10 @@ def _screen_new(spark: SparkSession, options: argparse.Namespace) -> None:
     drain(append_verdict_files(lines, screen, options.output, checkpoint, _layout(options)))
 
 
+def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    store(QUERIES[options.name](spark, options.data_dir), options.output)
+
+
 def _layout(options: argparse.Namespace) -> RecordLayout:
     names = {f"field_{position}": position for position in options.fields}
     return RecordLayout(separator=options.separator, key=options.key, names=names)
@@ -80,4 +86,14 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("tagged_files", help="folder or glob of the tagged files")
     split.add_argument("output", help="folder under which the results are written")
     split.set_defaults(run=_split)
+    query = jobs.add_parser(
+        "query",
+        help="run a ready-made query on a folder of tables",
+        epilog="\n".join(f"{name}: {run.__doc__.splitlines()[0]}" for name, run in QUERIES.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those listed below")
+    query.add_argument("data_dir", help="folder of the Parquet tables")
+    query.add_argument("output", help="new folder for the result, as Parquet")
+    query.set_defaults(run=_query)
     return parser

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import Lookup
-from namesieve.session import materialize
+from namesieve.session import materialize, scratch_folder
+from namesieve.sources.folders import store
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,7 +22,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _is_star_forest(edges):
-        edges = materialize(_move_edges(edges))
+        # A checkpoint would pass on Spark's size estimate, which the joins cube in every pass until
+        # planning drowns in its digits. A written table starts from its true size.
+        edges = store(_move_edges(edges), scratch_folder(edges.sparkSession, "edges"))
     return edges
 
 

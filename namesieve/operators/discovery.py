@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, strings
@@ -23,6 +23,8 @@ from namesieve.settings import STANDARD, Disguises
 # Shorter words have too many innocent neighbours for a comparison to mean much.
 MIN_WORD_LENGTH = 5
 
+_N_PAIR_COUNTS = 4096
+
 
 def passing_tokens(counts: DataFrame, screen: Screen, repeats: bool) -> DataFrame:
     """From ``norm`` and ``n_names``, count each ``token`` of the values that pass, as ``n``.
@@ -89,11 +91,14 @@ def similar_spellings(tokens: DataFrame, terms: DataFrame, threshold: Fraction)
     """Every distinct ``token`` and different ``term`` whose sets of letter pairs are similar.
 
     ``similarity`` is the Jaccard index, and at least ``threshold``. Nothing is missed: similar sets
-    always share a signature, and only strings that do are compared.
+    always share a signature, and only strings that do are compared. Signatures are made of a
+    string's rarest pairs, so a syllable that many words have doesn't bring them all together.
     """
+    tokens, terms = materialize(tokens), materialize(terms)
+    counts = _pair_counts(terms)
     candidates = (
-        _signatures(tokens, "token", threshold)
-        .join(shuffled(_signatures(terms, "term", threshold)), "signature")
+        _signatures(tokens, "token", threshold, counts)
+        .join(shuffled(_signatures(terms, "term", threshold, counts)), "signature")
         .where("token != term")
         .select("token", "term")
         .distinct()
@@ -143,18 +148,30 @@ def _within_reach(tokens: DataFrame, terms: DataFrame, n_edits: int) -> DataFram
     return tokens.where(f"length(token) <= {longest + n_edits}")
 
 
-def _signatures(texts: DataFrame, column: str, threshold: Fraction) -> DataFrame:
-    """One row per string and hashed signature. Pairs are sorted by hash, which spreads the keys."""
+def _pair_counts(terms: DataFrame) -> Column:
+    """Roughly how many terms hold each letter pair, as a constant array indexed by its hash."""
+    pairs = terms.selectExpr(f"explode({letter_pairs('term')}) AS pair")
+    counts = dict(pairs.groupBy(F.expr(f"pmod(hash(pair), {_N_PAIR_COUNTS})")).count().collect())
+    return constant_array((counts.get(slot, 0) for slot in range(_N_PAIR_COUNTS)), "bigint")
+
+
+def _signatures(texts: DataFrame, column: str, threshold: Fraction, counts: Column) -> DataFrame:
+    """One row per string and hashed signature, save those with a pair that no term holds."""
     largest = largest_combined_size(threshold)
     places = [signature_places(size, threshold) for size in range(largest + 1)]
-    pairs = f"sort_array(transform({letter_pairs(column)}, _pair -> xxhash64(_pair)))"
+    # A pair becomes a number that sorts by its count first and by its hash second.
+    count = f"counts[pmod(hash(_pair), {_N_PAIR_COUNTS})]"
+    ranked = f"shiftleft({count}, 32) + pmod(hash(_pair), {1 << 32})"
+    pairs = f"sort_array(transform({letter_pairs(column)}, _pair -> {ranked}))"
+
     spare = f"size(pairs) * {(1 - threshold).numerator} DIV {(1 - threshold).denominator}"
-    signatures = f"""if(size(pairs) <= {largest},
-        transform(places[size(pairs)], _places -> xxhash64(transform(_places, _at -> pairs[_at]))),
-        transform(slice(pairs, 1, CAST({spare} AS int) + 1), _pair -> xxhash64(array(_pair))))"""
+    singles = f"transform(sequence(0, CAST({spare} AS int)), _at -> array(_at))"
+    chosen = f"if(size(pairs) <= {largest}, places[size(pairs)], {singles})"
+    held = f"filter({chosen}, _places -> get(pairs, get(_places, 0)) >= {1 << 32})"
+    signatures = f"transform({held}, _places -> xxhash64(transform(_places, _at -> pairs[_at])))"
     return (
-        spread(materialize(texts))
-        .withColumn("places", constant_array(places, "array<array<int>>"))
+        spread(texts)
+        .withColumns({"counts": counts, "places": constant_array(places, "array<array<int>>")})
         .withColumn("pairs", F.expr(pairs))
         .selectExpr(column, f"{signatures} AS signatures")
         .selectExpr(column, "explode_outer(signatures) AS signature")

@@ -67,7 +67,7 @@ def screen_as_of(
         .groupBy("norm")
         .agg(F.expr("collect_set(struct(reason, since, until)) AS periods"))
     )
-    inspected, may_match = screen.rough_test(frame, columns)
+    inspected, may_match = screen.rough_test(frame, norms_of(columns))
     keys = {f"_hits_{number}": [norm] for number, norm in enumerate(norms_of(columns))}
     inspected = Lookup(in_force, ["norm"]).attach_each(inspected, keys, may_match)
 

@@ -117,14 +117,14 @@ class Screen:
         """
         return self._matcher.inspect(frame, norms)
 
-    def rough_test(self, frame: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, str | None]:
+    def rough_test(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, str | None]:
         """As :meth:`inspect`, but for one cheap condition that holds on every row with a hit.
 
         A list too large to be compiled into the plan has no such condition.
         """
         if not self.is_inline:
             return frame, None
-        inspected, findings = self.inspect(frame, norms_of(columns))
+        inspected, findings = self.inspect(frame, norms)
         return inspected, " OR ".join(found.is_suspect for found in findings)
 
     def suspects(self, values: DataFrame) -> DataFrame:

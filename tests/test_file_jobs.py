@@ -8,6 +8,7 @@ import pytest
 from namesieve import RecordLayout, cli, read_records, screen_files, screen_to_tagged, split_tagged
 from namesieve.jobs.extracts import redact_extract, suppress_flagged_keys, validate_extract
 from namesieve.jobs.screening import Counters, try_screen_files
+from namesieve.plans.tagged_runs import tagged_audit
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, VARIANT
 from tests.support import bag, column, gzip_lines, record, table
 
@@ -153,3 +154,9 @@ def test_command_line_screens_each_new_file_once(spark, paths):
     for _ in range(2):
         assert cli.main(["screen-new", *paths], spark) == 0
     assert_delivered(paths[-1])
+
+
+def test_command_line_stores_a_query_but_never_over_an_existing_folder(spark, small_data, tmp_path):
+    arguments = ["query", "tagged_audit", small_data, str(tmp_path / "audit")]
+    assert [cli.main(arguments, spark) for _ in range(2)] == [0, 1]
+    assert bag(spark.read.parquet(arguments[-1])) == bag(tagged_audit(spark, small_data))

@@ -76,7 +76,10 @@ def test_components_of_a_long_shuffled_chain_and_a_star(spark, size):
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 150))]
     edges = table(spark, "node int, root int", [(max(link), min(link)) for link in links])
     expected = dict.fromkeys(range(1, 40), 0) | dict.fromkeys([*range(101, 150), 199], 100)
-    assert bag(component_roots(edges)) == bag(expected.items())
+    roots = component_roots(edges)
+    assert bag(roots) == bag(expected.items())
+    # An estimate that grew from pass to pass would bring the planning of long chains to a halt.
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
 
 
 def test_a_retry_must_be_next_soon_and_close(spark, screen):

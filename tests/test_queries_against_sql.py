@@ -1,24 +1,18 @@
 """Every ready-made query that has a DuckDB statement must give the same rows as that statement."""
 
-import importlib
-import pkgutil
+import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from namesieve import plans
+from namesieve.plans.catalog import QUERIES
 from tests.support import assert_same_as_sql
 
-
-def queries_with_sql():
-    for found in pkgutil.iter_modules(plans.__path__, prefix=f"{plans.__name__}."):
-        members = vars(importlib.import_module(found.name))
-        for name, query in members.items():
-            if callable(query) and not name.startswith("_") and f"{name.upper()}_SQL" in members:
-                yield name, (query, members[f"{name.upper()}_SQL"])
-
-
-QUERIES = dict(queries_with_sql())
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module", params=["small_data", "odd_data"])
@@ -30,14 +24,14 @@ def data_dir(request):
 def comparisons(request, spark, data_dir):
     """The selected tests, run side by side: on so little data each keeps only one core busy."""
 
-    def compare(query, statement):
-        assert_same_as_sql(query(spark, data_dir), data_dir, statement)
+    def compare(name):
+        assert_same_as_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
     names = {t.callspec.params["name"] for t in request.session.items if t.module is request.module}
     with ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(compare, *QUERIES[name]) for name in sorted(names)}
+        return {name: pool.submit(compare, name) for name in sorted(names)}
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", STATEMENTS)
 def test_query_agrees_with_its_sql(comparisons, name):
     comparisons[name].result()

@@ -9,7 +9,7 @@ from namesieve.operators import detectors
 from namesieve.operators.fields import field_values, normal_forms
 from namesieve.operators.free_text import screen_words
 from namesieve.operators.rules import pattern_rules
-from namesieve.operators.variants import variant_table
+from namesieve.operators.variants import dictionary, variant_table
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, STANDARD, VARIANT
 from tests import brute_force
 from tests.support import WORDS, bag, column, table
@@ -226,6 +226,14 @@ def test_a_stored_expansion_may_be_edited(spark, size):
     assert dict(screened.select("name", "reason").collect()) == REASON_OF | edited
 
 
+def test_a_stored_dictionary_screens_like_its_word_list(spark):
+    terms = terms_of(spark, WORDS)
+    variants = dictionary(terms).selectExpr("first_term AS term", "dictionary AS origin", "variant")
+    screen = StoredScreen(pattern_rules(terms), variants)
+    screened = screen.records(column(spark, "name", REASON_OF), ["name"])
+    assert dict(screened.select("name", "reason").collect()) == REASON_OF
+
+
 def test_normal_forms(spark):
     frame = table(spark, "a string, b string, c string", [(" O'Neil_\vJr.\xa0É ", "", " ")])
     assert normal_forms(field_values(frame, ["a", "b", "c"])).collect() == [
