@@ -2,7 +2,7 @@
 
 A window partitioned by key would send all rows of a hot key to one task. Here the rows are first
 range-partitioned by key and order into *blocks* of even size, so a hot key spans many. Windows run
-within blocks, and only a key's first and last row of each block meet afterwards.
+within blocks, and only the rows at the two ends of each block meet afterwards.
 """
 
 from __future__ import annotations
@@ -22,11 +22,11 @@ def with_next(
 
     ``order`` must tell the rows of a key apart. ``next`` is null for a key's last row.
     """
-    in_block = _over([key, "_block"], order)
+    in_block = _over(["_block"], [key, *order])
     is_last = f"lead(true) {in_block} IS NULL"
     local = _in_blocks(frame, key, order).selectExpr(
         "*",
-        f"lead({value}) {in_block} AS _next_in_block",
+        f"if(lead({key}) {in_block} <=> {key}, lead({value}) {in_block}, NULL) AS _next_in_block",
         f"{is_last} AS _is_last",
         f"{is_last} OR lag(true) {in_block} IS NULL AS _is_edge",
     )

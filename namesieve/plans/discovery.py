@@ -142,8 +142,7 @@ def variant_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = dictionary_entries(distinct_terms(pooled_terms(spark, data_dir)))
     members = entries.selectExpr("variant AS candidate")
     prefilter = Prefilter.build(members, "candidate", scratch_folder(spark, "prefilter"))
-    forms = field_values(feed(spark, data_dir)).selectExpr(
-        f"explode({lookup_forms('norm')}) AS candidate"
-    )
-    passed = prefilter.candidates(forms.where("candidate != ''"), "candidate").distinct()
+    norms = field_values(feed(spark, data_dir)).select("norm").distinct()
+    forms = norms.selectExpr(f"explode({lookup_forms('norm')}) AS candidate").distinct()
+    passed = prefilter.candidates(forms.where("candidate != ''"), "candidate")
     return confirm_members(passed, members, "candidate").toDF("candidate", "is_variant")
