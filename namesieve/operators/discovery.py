@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -45,8 +46,7 @@ def frequent_tokens(tokens: DataFrame, share: Fraction) -> DataFrame:
     """The rows whose ``n`` is at least ``share`` of ``n_total``, the sum of all ``n``."""
     tokens = materialize(tokens)
     (total,) = tokens.selectExpr("coalesce(sum(n), 0)").first()
-    least = -(-total * share.numerator // share.denominator)
-    return tokens.where(f"n >= {least}").selectExpr("*", f"{total}L AS n_total")
+    return tokens.where(f"n >= {math.ceil(total * share)}").selectExpr("*", f"{total}L AS n_total")
 
 
 def one_edit_away(tokens: DataFrame, terms: DataFrame) -> DataFrame:

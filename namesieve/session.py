@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-# A word list whose expansion is certain to be smaller than this becomes part of the query plan.
+# A word list whose expansion will be smaller than this becomes part of the query plan.
 INLINE_BYTES = "spark.namesieve.inlineBytes"
 # A table that is measured to be smaller than this is broadcast rather than shuffled.
 BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
@@ -79,7 +79,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def spread(frame: DataFrame) -> DataFrame:
-    """Repartition a scan or a materialized table if it has too few partitions to use all cores."""
+    """Repartition a materialized table if it has too few partitions to use all cores."""
     n_cores = frame.sparkSession.sparkContext.defaultParallelism
     return frame.repartition(n_cores) if frame.rdd.getNumPartitions() < n_cores else frame
 

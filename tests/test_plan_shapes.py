@@ -1,6 +1,7 @@
 """What makes the screen cheap at scale: it reads few columns, and has no shuffle and no Python."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 
@@ -58,3 +59,9 @@ def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_DIR, None) or shared_folder(spark)
     assert scratch_folder(spark, "job").startswith(f"{named.rstrip('/')}/job-")
     assert scratch_folder(spark, "job") != scratch_folder(spark, "job")
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
+    with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
+        shared_folder(cluster)
