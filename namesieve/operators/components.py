@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.operators.joins import Lookup
-from namesieve.session import materialize, scratch_folder
-from namesieve.sources.folders import store
+from namesieve.session import materialize
+from namesieve.sources.folders import store_scratch
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def component_roots(edges: DataFrame) -> DataFrame:
     while not _is_star_forest(edges):
         # A checkpoint would pass on Spark's size estimate, which the joins cube in every pass until
         # planning drowns in its digits. A written table starts from its true size.
-        edges = store(_move_edges(edges), scratch_folder(edges.sparkSession, "edges"))
+        edges = store_scratch(_move_edges(edges), "edges")
     return edges
 
 

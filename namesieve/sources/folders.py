@@ -25,6 +25,11 @@ def store(frame: DataFrame, folder: str, replace: bool = False) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
+def store_scratch(frame: DataFrame, label: str) -> DataFrame:
+    """:func:`store` in a new folder within the shared one, where the rows outlive any executor."""
+    return store(frame, scratch_folder(frame.sparkSession, label))
+
+
 @contextmanager
 def staged(frame: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once, into a new folder within the shared one that is removed afterwards."""
@@ -38,9 +43,15 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
 
 def write_report(spark: SparkSession, file: str, figures: Mapping[str, object]) -> None:
     """Write a few figures about a run as one JSON file."""
+    write_bytes(spark, file, json.dumps(figures).encode())
+
+
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> str:
+    """Write one small file, and return its full path."""
     file_system, path = _locate(spark, file)
     with closing(file_system.create(path)) as stream:
-        stream.write(json.dumps(figures).encode())
+        stream.write(content)
+    return qualified(spark, file)
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -62,28 +73,27 @@ def size_in_bytes(spark: SparkSession, folder: str) -> int:
     return file_system.getContentSummary(path).getLength()
 
 
-def has_row_groups(spark: SparkSession, table: str, at_least: int) -> bool:
-    """Whether a Parquet file or folder has that many row groups. Stops reading once it knows."""
+def is_smaller(spark: SparkSession, table: str, n_files: int, n_bytes: int) -> bool:
+    """Whether a file or folder has fewer visible files and fewer bytes. Stops once it knows."""
     file_system, path = _locate(spark, table)
-    parquet = spark._jvm.org.apache.parquet.hadoop
-    files, n_found = file_system.listFiles(path, True), 0
-    while n_found < at_least and files.hasNext():
+    files = file_system.listFiles(path, True)
+    while n_files > 0 and n_bytes > 0 and files.hasNext():
         status = files.next()
         if not status.getPath().getName().startswith(("_", ".")):
-            file = parquet.util.HadoopInputFile.fromStatus(status, file_system.getConf())
-            with closing(parquet.ParquetFileReader.open(file)) as reader:
-                n_found += reader.getRowGroups().size()
-    return n_found >= at_least
+            n_files, n_bytes = n_files - 1, n_bytes - status.getLen()
+    return n_files > 0 and n_bytes > 0
 
 
-def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
-    """Refuse an input that lies in a folder which the job is about to replace."""
+def qualified(spark: SparkSession, name: str) -> str:
+    """A path in full, with its file system and without a closing slash."""
+    file_system, path = _locate(spark, name)
+    return file_system.makeQualified(path).toString().rstrip("/")
 
-    def qualified(name: str) -> str:
-        file_system, path = _locate(spark, name)
-        return file_system.makeQualified(path).toString().rstrip("/") + "/"
 
-    if qualified(source).startswith(tuple(map(qualified, outputs))):
+def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
+    """Refuse an input that lies in a folder which the job is about to replace."""
+    inside, *folders = (qualified(spark, name) + "/" for name in (source, *outputs))
+    if inside.startswith(tuple(folders)):
         raise ValueError(f"the input {source} lies in an output folder, and would be replaced")
 
 

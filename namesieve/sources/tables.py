@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from namesieve.sources.folders import has_row_groups
+from namesieve.sources.folders import is_smaller
+
+_SMALL_TABLE_BYTES = 256 << 20
+_MOST_SPREAD_TASKS = 64
 
 SCHEMAS = {
     # The raw extract and the tagged output of an earlier run, one row per line of text.
@@ -34,11 +37,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table for costly work per row, repartitioned only if its scan would leave most cores idle.
-
-    A row group is read by one task, so this concerns small tables and never large ones.
-    """
-    table, n_cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    if has_row_groups(spark, f"{data_dir}/{name}.parquet", at_least=n_cores // 2):
-        return table
-    return table.repartition(n_cores)
+    """One of the tables in ``SCHEMAS``, for costly work per row."""
+    return spread_if_small(read_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
+def spread_if_small(table: DataFrame, path: str) -> DataFrame:
+    """Repartition a table that is cheap to shuffle and whose few files would leave cores idle."""
+    spark = table.sparkSession
+    n_tasks = min(spark.sparkContext.defaultParallelism, _MOST_SPREAD_TASKS)
+    is_small = is_smaller(spark, path, n_files=n_tasks // 2, n_bytes=_SMALL_TABLE_BYTES)
+    return table.repartition(n_tasks) if is_small else table
