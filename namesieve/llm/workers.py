@@ -5,9 +5,10 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable
-from functools import cache, partial
+from functools import cache
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
@@ -29,10 +30,17 @@ def prepare_workers(spark: SparkSession) -> None:
 
 
 def per_group(step: Callable, schema: StructType | str, *sides: GroupedData) -> DataFrame:
-    """Apply a method from Arrow tables to an Arrow table to each group of one or two sides."""
-    groups = sides[0].cogroup(sides[1]) if len(sides) == 2 else sides[0]
-    # Spark counts a bound method's ``self`` as a parameter, and would pass the group's key for it.
-    return groups.applyInArrow(partial(step), schema)
+    """Apply a method from Arrow tables to an Arrow table to each group of one or two sides.
+
+    Spark would count the method's ``self`` as a parameter, and pass the group's key for it.
+    """
+    if len(sides) == 2:
+        return sides[0].cogroup(sides[1]).applyInArrow(lambda one, other: step(one, other), schema)
+
+    def apply(group: pa.Table) -> pa.Table:
+        return step(group)
+
+    return sides[0].applyInArrow(apply, schema)
 
 
 @cache
