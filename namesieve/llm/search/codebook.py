@@ -42,7 +42,8 @@ def fit_codebook(sample: np.ndarray, n_lists: int, seed: int) -> Codebook:
     if not len(sample):
         return codebook
 
-    points = codebook.directions(sample)
+    # Copies count once, or a common vector would take many centres and leave their lists empty.
+    points = codebook.directions(np.unique(sample, axis=0))
     centres = points[random.permutation(len(points))[:n_lists]]
     for _ in range(_LLOYD_ROUNDS):
         # A centre counts as one of its own points, so one that attracts none stays where it is.
