@@ -5,6 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from urllib.parse import urlsplit
 
@@ -19,6 +22,9 @@ BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
 
 _DEFAULT_LIMITS = {INLINE_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20}
 
+_own_checkpoint_dirs: set[str] = set()
+_temporary_checkpoints: ContextVar[list[str] | None] = ContextVar("checkpoints", default=None)
+
 
 def build_session(app_name: str = "namesieve") -> SparkSession:
     """A session with adaptive execution, and with streaming state on disk rather than on the heap.
@@ -53,17 +59,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that ``spark.checkpoint.dir`` names.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    A folder given to ``setCheckpointDir`` serves too, and is never replaced. Only a local session
+    may have neither; it then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_DIR, None)
+    current = context.getCheckpointDir()
+    given = None if current in _own_checkpoint_dirs else current
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or given
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = _local_folder()
     folder = folder.rstrip("/")
-    if urlsplit(folder).path + "/" not in (context.getCheckpointDir() or ""):
+    if not given and urlsplit(folder).path + "/" not in (current or ""):
         context.setCheckpointDir(folder)
+        _own_checkpoint_dirs.add(context.getCheckpointDir())
     return folder
 
 
@@ -75,7 +85,30 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the rows once into the shared folder, where they outlive any executor."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    if (made := _temporary_checkpoints.get()) is not None:
+        made.append(stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return stored
+
+
+@contextmanager
+def temporary_checkpoints(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a block, the checkpoints that :func:`materialize` made within it."""
+    made: list[str] = []
+    token = _temporary_checkpoints.set(made)
+    try:
+        yield
+    finally:
+        _temporary_checkpoints.reset(token)
+        for folder in made:
+            file_system, path = locate(spark, folder)
+            file_system.delete(path, True)
+
+
+def locate(spark: SparkSession, name: str):
+    """Hadoop's file system and path for the name of a file or folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(name)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def spread(frame: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from namesieve.session import scratch_folder
+from namesieve.session import locate, scratch_folder
 
 _SUCCESS = "_SUCCESS"
 
@@ -37,7 +37,7 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
     try:
         yield store(frame, folder)
     finally:
-        file_system, path = _locate(frame.sparkSession, folder)
+        file_system, path = locate(frame.sparkSession, folder)
         file_system.delete(path, True)
 
 
@@ -48,34 +48,44 @@ def write_report(spark: SparkSession, file: str, figures: Mapping[str, object])
 
 def write_bytes(spark: SparkSession, file: str, content: bytes) -> str:
     """Write one small file, and return its full path."""
-    file_system, path = _locate(spark, file)
+    file_system, path = locate(spark, file)
     with closing(file_system.create(path)) as stream:
         stream.write(content)
     return qualified(spark, file)
 
 
+def exists(spark: SparkSession, name: str) -> bool:
+    """Whether there is such a file or folder."""
+    file_system, path = locate(spark, name)
+    return file_system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    file_system, marker = _locate(spark, f"{folder}/{_SUCCESS}")
-    return file_system.exists(marker)
+    return exists(spark, f"{folder}/{_SUCCESS}")
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Make a folder count as written to its end."""
+    write_bytes(spark, f"{folder}/{_SUCCESS}", b"")
 
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the subfolders that were written to their end."""
-    file_system, markers = _locate(spark, f"{folder}/*/{_SUCCESS}")
+    file_system, markers = locate(spark, f"{folder}/*/{_SUCCESS}")
     found = file_system.globStatus(markers) or []
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files in a folder."""
-    file_system, path = _locate(spark, folder)
+    file_system, path = locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
 
 
 def is_smaller(spark: SparkSession, table: str, n_files: int, n_bytes: int) -> bool:
     """Whether a file or folder has fewer visible files and fewer bytes. Stops once it knows."""
-    file_system, path = _locate(spark, table)
+    file_system, path = locate(spark, table)
     files = file_system.listFiles(path, True)
     while n_files > 0 and n_bytes > 0 and files.hasNext():
         status = files.next()
@@ -86,7 +96,7 @@ def is_smaller(spark: SparkSession, table: str, n_files: int, n_bytes: int) -> b
 
 def qualified(spark: SparkSession, name: str) -> str:
     """A path in full, with its file system and without a closing slash."""
-    file_system, path = _locate(spark, name)
+    file_system, path = locate(spark, name)
     return file_system.makeQualified(path).toString().rstrip("/")
 
 
@@ -95,8 +105,3 @@ def require_outside(spark: SparkSession, source: str, *outputs: str) -> None:
     inside, *folders = (qualified(spark, name) + "/" for name in (source, *outputs))
     if inside.startswith(tuple(folders)):
         raise ValueError(f"the input {source} lies in an output folder, and would be replaced")
-
-
-def _locate(spark: SparkSession, name: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(name)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

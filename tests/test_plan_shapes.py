@@ -46,7 +46,7 @@ def test_a_top_list_is_cut_within_each_task(spark, small_data):
     assert re.search("WindowGroupLimit.*Partial", plan)
 
 
-def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path):
+def test_only_a_table_with_few_files_is_spread(spark, tmp_path):
     n_cores = spark.sparkContext.defaultParallelism
     for n_files in (1, n_cores):
         documents = spark.range(100 * n_cores, numPartitions=n_files).selectExpr("id AS doc_id")
@@ -55,13 +55,27 @@ def test_only_a_table_with_few_row_groups_is_spread(spark, tmp_path):
         assert ("Exchange" in plan) == (n_files < n_cores // 2)
 
 
+def test_a_large_table_is_not_spread_however_few_its_files(spark, small_data, monkeypatch):
+    monkeypatch.setattr("namesieve.sources.tables._SMALL_TABLE_BYTES", 1000)
+    assert "Exchange" not in physical_plan(read_spread(spark, small_data, "documents"))
+
+
 def test_scratch_folders_lie_in_the_folder_that_the_session_names(spark):
     named = spark.conf.get(CHECKPOINT_DIR, None) or shared_folder(spark)
     assert scratch_folder(spark, "job").startswith(f"{named.rstrip('/')}/job-")
     assert scratch_folder(spark, "job") != scratch_folder(spark, "job")
 
 
+def cluster(checkpoint_dir):
+    """A stand-in for a session, whose checkpoint folder can't be changed."""
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: checkpoint_dir)
+    return SimpleNamespace(conf={}, sparkContext=context)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
-    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_folder(cluster)
+        shared_folder(cluster(None))
+
+
+def test_the_callers_own_checkpoint_folder_is_used():
+    assert shared_folder(cluster("hdfs:///scratch/mine")) == "hdfs:///scratch/mine"
