@@ -16,11 +16,22 @@ PERL_LINES = "(?d)"
 NEVER = "(?!)"
 
 _POSIX_CLASSES = "Alnum Alpha ASCII Blank Cntrl Digit Graph Lower Print Punct Space Upper XDigit"
+# Perl's named classes and their negations, as Java spells them.
+_NAMED_CLASSES = {"[:word:]": r"\w", "[:^word:]": r"\W"} | {
+    f"[:{negation}{name.lower()}:]": rf"\{letter}{{{name}}}"
+    for name in _POSIX_CLASSES.split()
+    for negation, letter in (("", "p"), ("^", "P"))
+}
 _OPERATOR = r"[\\.^$|?*+()\[\]{}]"
-_CLASS = r"\[\^?+\]?+(?:\[:[a-z]+:\]|\\.|[^\]\\])*+\]"
+_CLASS = r"\[\^?+\]?+(?:\[:\^?[a-z]+:\]|\\.|[^\]\\])*+\]"
 _COUNT = r"\{\d+(?:,\d*)?\}"
 _ESCAPE = r"\\x\{\w+\}|\\."
-_PIECE = rf"(?s){_ESCAPE}|{_CLASS}|{_COUNT}|[^\\\[{{]+|."
+_ONE_CHARACTER = rf"(?:\\x\{{\w+\}}|\\[dDsSwWfnrt\W]|{_CLASS}|[^\\^$|?*+()\[{{])"
+_REPEATED_CHOICE = rf"\((?:\?:)?{_ONE_CHARACTER}(?:\|{_ONE_CHARACTER})*+\)(?=[*+]|{_COUNT})"
+_PIECE = rf"(?s){_ESCAPE}|{_CLASS}|{_COUNT}|{_REPEATED_CHOICE}|[^\\\[{{(]+|."
+# Back-references, named groups, inline flags and a leading quantifier would change their meaning
+# inside a larger expression.
+STANDS_ALONE = r"\\[1-9k]|\(\?(?![:=!>]|<[=!])|\A[?*+{]"
 _GROUP_DEPTH = 3
 _SHARED_PREFIX_LENGTH = 2
 _START_LENGTH = 5
@@ -75,16 +86,32 @@ def trim_wildcards(pattern: str) -> str:
     return _replace(pattern, r"\A\.\*(?![?*+{])|(?<!\\)\.\*\z", "")
 
 
+def strip_comments(pattern: str) -> str:
+    """Drop each ``(?#comment)``, which Java doesn't know."""
+    return _replace(pattern, rf"(?s)({_ESCAPE}|{_CLASS})|\(\?#[^)]*\)", "$1")
+
+
 def to_java(pattern: str) -> str:
-    """Rewrite what Java reads differently: word boundaries, a lone ``{``, and classes."""
+    """Rewrite what Java reads differently: word boundaries, a lone ``{``, and classes.
+
+    A repeated choice of single characters becomes a class too. Java would take a stack frame for
+    each repetition of the choice, and run out of them on a long value.
+    """
     rewritten = rf"""CASE WHEN _piece = r'\b' THEN {quote(BOUNDARY)}
                           WHEN _piece = '{{' THEN r'\{{'
                           WHEN startswith(_piece, '[') THEN {_java_class("_piece")}
+                          WHEN _piece LIKE '(%)' THEN {_choice_as_class("_piece", pattern)}
                           ELSE _piece END"""
     pieces = f"regexp_extract_all({pattern}, {quote(_PIECE)}, 0)"
     return f"array_join(transform({pieces}, _piece -> {rewritten}), '')"
 
 
+def may_recurse(regex: str) -> str:
+    """Whether a Java expression repeats a group, and so may need stack in proportion to a value."""
+    outline = _replace(regex, f"(?s){_ESCAPE}|{_CLASS}", ".")
+    return rf"regexp_like({outline}, r'\)(?:[*+]|\{{\d+,)')"
+
+
 def rule_regex(shape: str, tail: str, context: str) -> str:
     """The Java expression of a rule whose body and closing boundary are ``tail``."""
     lead = rf"""CASE {shape}
@@ -130,10 +157,24 @@ def _replace(text: str, regex: str, replacement: str) -> str:
     return f"regexp_replace({text}, {quote(regex)}, {quote(replacement)})"
 
 
+def _choice_as_class(choice: str, pattern: str) -> str:
+    """The group stays if the pattern refers back to groups, and a dot obeys the flag ``s``."""
+    keeps_group = rf"regexp_like({pattern}, r'\\[1-9]')"
+    dot = rf"if(regexp_like({pattern}, r'\(\?[a-z]*s'), r'\s\S', r'[^\n]')"
+    inner = _replace(choice, r"\A\((?:\?:)?|\)\z", "")
+    members = rf"""transform(regexp_extract_all({inner}, {quote("(?s)" + _ONE_CHARACTER)}, 0),
+        _one -> CASE WHEN _one = '.' THEN {dot}
+                     WHEN startswith(_one, '[') THEN {_java_class("_one")}
+                     WHEN length(_one) = 1 THEN {escape("_one")}
+                     ELSE _one END)"""
+    layout = f"if({keeps_group} AND NOT startswith({choice}, '(?'), '([%s])', '[%s]')"
+    return f"format_string({layout}, array_join({members}, ''))"
+
+
 def _java_class(perl_class: str) -> str:
     """Java spells named classes differently, and takes ``[`` and ``&&`` in a class as operators."""
-    members = rf"""aggregate({strings(_POSIX_CLASSES.split())}, substr({perl_class}, 2),
-        (_members, _name) ->
-            replace(_members, concat('[:', lower(_name), ':]'), concat(r'\p{{', _name, '}}')))"""
+    names = strings(f"{perl} {java}" for perl, java in _NAMED_CLASSES.items())
+    members = f"""aggregate({names}, substr({perl_class}, 2), (_members, _names) ->
+        replace(_members, substring_index(_names, ' ', 1), substring_index(_names, ' ', -1)))"""
     escaped = _replace(members, r"(?<!\\)[\[&]", r"\\$0")
     return f"concat('[', {escaped})"

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from namesieve.session import BROADCAST_BYTES, materialize, shuffle_partitions, size_limit
 
-_ROW_OVERHEAD_BYTES = 48
+# An aggregate for about what a table takes once broadcast: its text, and 48 bytes for each row.
+TABLE_BYTES = "coalesce(sum(octet_length(CAST(struct(*) AS string)) + 48), 0)"
 # A key with at least this share of all rows is salted; adaptive execution splits milder skew.
 _HOT_SHARE = 0.001
 
@@ -21,8 +22,7 @@ def shuffled(frame: DataFrame) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table, which should be cheap to compute again, against the broadcast limit."""
-    row_bytes = f"octet_length(CAST(struct(*) AS string)) + {_ROW_OVERHEAD_BYTES}"
-    (n_bytes,) = table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()
+    (n_bytes,) = table.selectExpr(TABLE_BYTES).first()
     return n_bytes < size_limit(table.sparkSession, BROADCAST_BYTES)
 
 
@@ -31,6 +31,19 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
+def salted_join(
+    frame: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: str, spread_by: str
+) -> DataFrame:
+    """A shuffled inner join in which the keys that meet ``is_hot`` are shared by all tasks.
+
+    Their rows of ``frame`` are dealt out by the column ``spread_by``, and those of ``table`` copied.
+    """
+    n_salts = f"if({is_hot}, {shuffle_partitions(frame.sparkSession)}L, 1L)"
+    dealt = frame.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")
+    copies = table.selectExpr("*", f"explode(sequence(0L, {n_salts} - 1)) AS _salt")
+    return dealt.join(shuffled(copies), [*keys, "_salt"]).drop("_salt")
+
+
 class Lookup:
     """A table with at most one row per key, to be looked up from a far larger one.
 

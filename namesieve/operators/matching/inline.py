@@ -14,9 +14,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, in_token_set, quote, token_set
-from namesieve.functions.regexes import BOUNDARY, PERL_LINES, any_of, escape_string, rule_regex
+from namesieve.functions.regexes import (
+    BOUNDARY,
+    PERL_LINES,
+    STANDS_ALONE,
+    any_of,
+    escape_string,
+    rule_regex,
+)
 from namesieve.functions.terms import rule_pattern
 from namesieve.functions.text import is_long, lookup_forms, squeeze, tokenize
+from namesieve.operators.matching.doubts import DOUBT, warn_of
 from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.suspects import SuspectTest
@@ -24,10 +32,6 @@ from namesieve.operators.rules import Rule, context_choice
 from namesieve.operators.variants import token_keys
 from namesieve.settings import LEET, PATTERN, VARIANT, Disguises
 
-# Back-references, named groups, inline flags and a leading quantifier would change their meaning
-# inside a larger expression.
-_NEEDS_OWN_REGEX = re.compile(r"\\[1-9k]|\(\?(?![:=!>]|<[=!])|\A[?*+{]")
-
 
 class InlineMatcher:
     """Matches values against an expansion that a check in :mod:`.sizing` has admitted."""
@@ -36,7 +40,7 @@ class InlineMatcher:
         self._disguises = disguises = expansion.disguises
         self._context = context_choice(disguises)
         self._rule_table, self._key_table = expansion.rules, expansion.keys
-        rules, self.invalid_terms, variants, leet = self._fetch_expansion()
+        rules, variants, leet = self._fetch_expansion()
         self._own_regexes = [
             rule_regex(quote(rule.shape), quote(rule.tail), self._context)
             for rule in rules
@@ -100,20 +104,21 @@ class InlineMatcher:
         )
         return rules.unionByName(variants, allowMissingColumns=True)
 
-    def _fetch_expansion(self) -> tuple[list[Rule], list[str], set[str], set[str]]:
-        """The valid rules, the terms with invalid ones, and the variant and leet keys: one job."""
+    def _fetch_expansion(self) -> tuple[list[Rule], set[str], set[str]]:
+        """The valid rules and the variant and leet keys, in one job; warns of doubtful terms."""
         keys = self._key_table.selectExpr("origin", "array_join(keys, ' ') AS keys")
         both = self._rule_table.unionByName(keys, allowMissingColumns=True)
-        rules, invalid_terms, variants, leet = set(), set(), set(), set()
-        for row in both.selectExpr("origin", "keys", "valid", "term", *Rule._fields).collect():
-            origin, joined_keys, valid, term, *rule = row
+        rules, doubts, variants, leet = set(), set(), set(), set()
+        for row in both.selectExpr("origin", "keys", "valid", DOUBT, "term", *Rule._fields).collect():
+            origin, joined_keys, valid, doubt, term, *rule = row
             if joined_keys:
                 (leet if origin == "leet" else variants).update(joined_keys.split(" "))
-            elif valid:
+            if valid:
                 rules.add(Rule(*rule))
-            elif term is not None:
-                invalid_terms.add(term)
-        return sorted(rules), sorted(invalid_terms), variants, leet
+            if doubt:
+                doubts.add((doubt, term))
+        warn_of(sorted(doubts))
+        return sorted(rules), variants, leet
 
     def _findings(self, norm: str) -> Findings:
         in_norm, in_squeezed = self._holds_rule(norm), self._holds_rule(squeeze(norm))
@@ -159,7 +164,7 @@ class InlineMatcher:
 
 
 def _needs_own_regex(rule: Rule) -> bool:
-    return not rule.fixed and (rule.needle == "" or bool(_NEEDS_OWN_REGEX.search(rule.tail)))
+    return not rule.fixed and (rule.needle == "" or bool(re.search(STANDS_ALONE, rule.tail)))
 
 
 def _one_regex(rules: list[Rule], disguises: Disguises) -> str:

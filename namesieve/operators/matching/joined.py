@@ -8,7 +8,13 @@ text that a matching value must hold, and is run only on the values that offer t
 * A fixed context rule is filed under its short body. Only values that hold a context word offer
   their short substrings.
 * Any other rule is filed under the start of its needle. Values offer their substrings of the
-  widths in use. A rule without a needle, such as ``.*[xz]{9}``, has to be run on every value.
+  widths in use.
+
+A rule without a needle, such as ``.*[xz]{9}``, has no anchor. Such rules are put together in packs,
+each one alternation, and are tried singly only on the values in which their pack is found.
+
+An expansion that is measured to be small enough is broadcast. Otherwise the joins are shuffled, and
+packs and short anchors, which very many values meet, are salted over all tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import quote
-from namesieve.functions.regexes import any_start_of, rule_regex
+from namesieve.functions.regexes import PERL_LINES, STANDS_ALONE, any_start_of, rule_regex
 from namesieve.functions.terms import rule_pattern
 from namesieve.functions.text import (
     is_long,
@@ -30,16 +36,19 @@ from namesieve.functions.text import (
     tokenize,
     word_runs,
 )
-from namesieve.operators.joins import Lookup, measured, shuffled
+from namesieve.operators.joins import TABLE_BYTES, Lookup, measured, salted_join
+from namesieve.operators.matching.doubts import DOUBT, warn_of
 from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.rules import context_choice
 from namesieve.operators.variants import token_keys
-from namesieve.session import materialize, spread
+from namesieve.session import BROADCAST_BYTES, materialize, shuffle_partitions, size_limit, spread
 from namesieve.settings import CONTEXT_LENGTH, LEET, PATTERN, VARIANT
 
 # Needles are cut to one of these widths: longer anchors are sharper, fewer widths are cheaper.
 _ANCHOR_WIDTHS = (0, 1, 2, 3, 5, 8)
+_IS_COMMON_ANCHOR = "length(anchor) <= 3"
+_RULES_PER_PACK = 64
 
 
 class JoinMatcher:
@@ -55,14 +64,22 @@ class JoinMatcher:
         self._disguises, self._scope = expansion.disguises, list(scope)
         self._context = context_choice(expansion.disguises)
 
-        rules = materialize(_with_anchor(expansion.rules))
-        self.invalid_terms = rules.where("NOT valid").select(*scope, "term")
-        self._widths, self.n_invalid_rules = rules.selectExpr(
-            "sort_array(collect_set(length(anchor)) FILTER (WHERE valid AND anchor_kind = 'part'))",
-            "count_if(NOT valid)",
+        rules, keys = materialize(_with_anchor(expansion.rules)), materialize(expansion.keys)
+        self._rules = rules.where("valid").drop("fixed", "valid", "recursive")
+        self._keys = keys.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
+
+        both = rules.selectExpr("*", DOUBT).unionByName(self._keys, allowMissingColumns=True)
+        is_part = "valid AND anchor_kind = 'part'"
+        self._widths, self._n_anchorless, n_doubts, n_bytes = both.selectExpr(
+            f"sort_array(collect_set(nullif(length(anchor), 0)) FILTER (WHERE {is_part}))",
+            f"count_if({is_part} AND anchor = '')",
+            "count(doubt)",
+            TABLE_BYTES,
         ).first()
-        self._rules = rules.where("valid")
-        self._keys = expansion.keys.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
+        self._is_small = n_bytes < size_limit(rules.sparkSession, BROADCAST_BYTES)
+        if n_doubts:
+            doubts = rules.selectExpr(DOUBT, "term").dropna().distinct()
+            warn_of(doubts.sortWithinPartitions("doubt", "term").toLocalIterator())
 
     def hits(self, values: DataFrame) -> DataFrame:
         """See ``Screen.term_hits``."""
@@ -83,14 +100,6 @@ class JoinMatcher:
 
     def _matches(self, values: DataFrame, rules: DataFrame) -> DataFrame:
         """The hits of the given rules and of all variants, and the form a rule was ``found_in``."""
-        # Probes carry a number instead of their text, which would be copied once per probe.
-        numbered = materialize(
-            values.where("norm != ''").selectExpr("*", "monotonically_increasing_id() AS _id")
-        )
-        probed = spread(numbered.select("_id", *self._scope, "norm"))
-        candidates = self._rule_candidates(probed, rules).unionByName(
-            self._variant_candidates(probed), allowMissingColumns=True
-        )
         regex = rule_regex("shape", "tail", self._context)
         in_norm, in_squeezed = (
             f"contains({form}, needle) AND regexp_like({form}, {regex})"
@@ -102,19 +111,39 @@ class JoinMatcher:
             WHEN variant IS NOT NULL THEN array(('{VARIANT}', NULL))
             WHEN {in_norm} THEN array(('{PATTERN}', 'norm'))
             WHEN {in_squeezed} THEN array(('{PATTERN}', 'squeezed')) END"""
-        return numbered.join(shuffled(candidates), "_id").selectExpr(
-            "* EXCEPT (_id, needle, body, variant)",
+        return self._with_candidates(values.where("norm != ''"), rules).selectExpr(
+            "* EXCEPT (needle, body, variant)",
             f"coalesce(variant, {rule_pattern('shape', 'body', self._context)}) AS evidence",
             f"inline({confirmed}) AS (reason, found_in)",
         )
 
-    def _rule_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
+    def _with_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
+        """Each row of ``values`` with every rule and variant that might hit it."""
+        if self._is_small:
+            probed = values.repartition(shuffle_partitions(values.sparkSession))
+            found = self._candidates(probed.selectExpr("*", "struct(*) AS _value"), rules)
+            return found.selectExpr("_value.*", "* EXCEPT (_value)")
+        # Shuffled probes carry a number instead of their text, which would be copied for each.
+        numbered = materialize(values.selectExpr("*", "monotonically_increasing_id() AS _value"))
+        found = materialize(self._candidates(spread(numbered), rules))
+        return numbered.join(measured(found), "_value").drop("_value")
+
+    def _candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
+        """The ``_value`` of each row, with the columns of each rule or variant that it meets."""
+        forms = f"array_distinct(array(norm, {squeeze('norm')})) AS _forms"
+        values = values.selectExpr("_value", *self._scope, "norm", forms)
+        found = self._anchored_candidates(values, rules.where("anchor != ''"))
+        if self._n_anchorless:
+            found = found.unionByName(self._pack_candidates(values, rules.where("anchor = ''")))
+        found = found.unionByName(self._variant_candidates(values), allowMissingColumns=True)
+        return found.drop("anchor", "anchor_kind", *self._scope)
+
+    def _anchored_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
         def offered(anchors_of_form: str) -> str:
             return f"array_distinct(flatten(transform(_forms, _form -> {anchors_of_form})))"
 
         def parts(widths: Sequence[int]) -> str:
-            lists = [substrings("_form", width) if width else "array('')" for width in widths]
-            return f"concat({', '.join(lists)})"
+            return f"concat({', '.join(substrings('_form', width) for width in widths)})"
 
         context = quote(any_start_of(self._disguises.context_words))
         after_context = parts(range(1, CONTEXT_LENGTH + 1))
@@ -125,24 +154,40 @@ class JoinMatcher:
         if self._widths:
             offers["part"] = offered(parts(self._widths))
         by_kind = ", ".join(f"'{kind}', {anchors}" for kind, anchors in offers.items())
-        forms = f"array_distinct(array(norm, {squeeze('norm')}))"
-        return (
-            values.selectExpr("_id", *self._scope, f"{forms} AS _forms")
-            .selectExpr("* EXCEPT (_forms)", f"explode(map({by_kind})) AS (anchor_kind, anchors)")
-            .selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
-            .join(measured(rules), ["anchor", "anchor_kind", *self._scope])
-            .drop("anchor", "anchor_kind", "fixed", "valid", *self._scope)
+        probes = values.selectExpr(
+            "_value", *self._scope, f"explode(map({by_kind})) AS (anchor_kind, anchors)"
+        ).selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
+        return self._join(probes, rules, ["anchor", "anchor_kind"], is_hot=_IS_COMMON_ANCHOR)
+
+    def _pack_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
+        n_packs = self._n_anchorless // _RULES_PER_PACK + 1
+        alone = f"if(regexp_like(tail, {quote(STANDS_ALONE)}), shape || tail, '') AS alone"
+        tails = "array_join(collect_set(concat('(?:', tail, ')')), '|')"
+        regex = f"""if(alone = '', concat('{PERL_LINES}', {tails}),
+                       min({rule_regex("shape", "tail", self._context)}))"""
+        dealt = rules.selectExpr("*", alone, f"pmod(xxhash64(tail), {n_packs}) AS pack")
+        packs = dealt.groupBy(*self._scope, "alone", "pack").agg(
+            F.collect_list(F.struct(*rules.columns)).alias("rules"), F.expr(regex).alias("regex")
         )
+        # Unlike regexp_like, regexp_instr keeps its compiled pattern from one row to the next.
+        is_found = "exists(_forms, _form -> regexp_instr(_form, regex) > 0)"
+        tried = self._join(values.drop("norm"), packs, [], is_hot="true")
+        return tried.where(is_found).selectExpr("_value", "inline(rules)")
 
     def _variant_candidates(self, values: DataFrame) -> DataFrame:
         forms = f"array_distinct({lookup_forms('norm')})"
-        keys = f"array_distinct({token_keys('variant', self._disguises)})"
-        return (
-            values.selectExpr("_id", *self._scope, f"explode({forms}) AS variant")
-            .selectExpr("*", f"explode({keys}) AS key")
-            .join(shuffled(self._keys), ["key", *self._scope])
-            .select("_id", "term", "origin", "variant")
+        keys = f"array_distinct({token_keys('_form', self._disguises)})"
+        pairs = f"transform({forms}, _form -> transform({keys}, _one -> (_form, _one)))"
+        probes = values.selectExpr("_value", *self._scope, f"flatten({pairs}) AS _pairs").selectExpr(
+            "* EXCEPT (_pairs)", "inline_outer(_pairs) AS (variant, key)"
         )
+        return self._join(probes, self._keys, ["key"], is_hot="false").drop("key")
+
+    def _join(self, probes: DataFrame, table: DataFrame, keys: list[str], is_hot: str) -> DataFrame:
+        keys = [*keys, *self._scope]
+        if self._is_small:
+            return probes.join(F.broadcast(table), keys or None)
+        return salted_join(probes, table, keys, is_hot, spread_by="_value")
 
     def _summarize(self, hits: DataFrame) -> DataFrame:
         leet_place = f"array_position({tokenize('norm')}, evidence)"

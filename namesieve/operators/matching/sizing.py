@@ -21,9 +21,11 @@ def small_list(terms: DataFrame, disguises: Disguises) -> list[str] | None:
     limit = size_limit(terms.sparkSession, INLINE_BYTES)
     max_terms = limit // (_BYTES_PER_RULE * _RULES_PER_TERM)
     short_terms = terms.selectExpr(f"if(octet_length(term) <= {_MAX_TERM_BYTES}, term, NULL)")
-    fetched = [term for (term,) in short_terms.take(max_terms + 1)]
-    words = set(fetched)
-    if len(fetched) > max_terms or None in words:
+    words = [term for (term,) in short_terms.take(max_terms + 1)]
+    if len(words) > max_terms:
+        # Repeats don't count against the limit, but only a long list is worth a shuffle for them.
+        words = [term for (term,) in short_terms.distinct().take(max_terms + 1)]
+    if len(words := set(words)) > max_terms or None in words:
         return None
     fits = sum(_expansion_bound(word, disguises) for word in words) <= limit
     return sorted(words) if fits else None

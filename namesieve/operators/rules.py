@@ -64,16 +64,21 @@ def runnable_rules(rules: DataFrame) -> DataFrame:
     * ``needle``: text that every match holds, possibly empty.
     * ``fixed``: whether the body is just that text.
     * ``valid``: whether the pattern is a regular expression at all.
+    * ``recursive``: whether a very long value could exhaust the stack of the thread that runs it.
     """
+    core = f"if(shape = 'raw', {regexes.trim_wildcards('_bare')}, _bare)"
     tail = regexes.to_java(r"if(shape = 'raw', _core, concat(_core, r'\b'))")
     compiles = regexes.is_valid(regexes.rule_regex("shape", "tail", context="'word'"))
+    is_sound = f"{compiles} AND NOT {regexes.has_stray_count('_bare')}"
     return (
-        rules.selectExpr("*", f"if(shape = 'raw', {regexes.trim_wildcards('body')}, body) AS _core")
+        rules.selectExpr("*", f"{regexes.strip_comments('body')} AS _bare")
+        .selectExpr("*", f"{core} AS _core")
         .selectExpr("*", f"{tail} AS tail", f"{regexes.fixed_text('_core')} AS _fixed")
         .selectExpr(
-            "* EXCEPT (_core, _fixed)",
+            "* EXCEPT (_bare, _core, _fixed)",
             f"coalesce(_fixed, {regexes.required_text('_core')}) AS needle",
             "_fixed IS NOT NULL AS fixed",
-            f"_fixed IS NOT NULL OR {compiles} AND NOT {regexes.has_stray_count('body')} AS valid",
+            f"_fixed IS NOT NULL OR {is_sound} AS valid",
+            f"_fixed IS NULL AND {regexes.may_recurse('tail')} AS recursive",
         )
     )

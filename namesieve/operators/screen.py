@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -17,15 +16,11 @@ from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.inline import InlineMatcher
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.matching.sizing import are_small_tables, small_list
-from namesieve.session import materialize, scratch_folder
+from namesieve.session import materialize
 from namesieve.settings import NAME_COLUMNS, PATTERN, STANDARD, Disguises
 
-log = logging.getLogger(__name__)
-
 VERDICT_COLUMNS = ("flag", "field_name", "norm", "reason")
 
-_MAX_LOGGED_RULES = 1000
-
 
 class Screen:
     """A word list, expanded and ready to screen with.
@@ -57,12 +52,7 @@ class Screen:
     def _prepare(self, terms: DataFrame, expansion: Expansion, is_inline: bool) -> None:
         self.terms, self.disguises, self.is_inline = terms, expansion.disguises, is_inline
         self._rules = expansion.rules
-        if is_inline:
-            self._matcher = InlineMatcher(expansion)
-            _warn_of_invalid(self._matcher.invalid_terms)
-        else:
-            self._matcher = JoinMatcher(expansion)
-            report_invalid_terms(self._matcher)
+        self._matcher = InlineMatcher(expansion) if is_inline else JoinMatcher(expansion)
 
     def invalid_terms(self) -> DataFrame:
         """The distinct terms that have an invalid pattern."""
@@ -202,21 +192,6 @@ def verdicts(
     return _select_added(reasoned, frame, added)
 
 
-def report_invalid_terms(matcher: JoinMatcher) -> None:
-    """Name the terms with an invalid pattern: in the log, or in a folder if there are many."""
-    if matcher.n_invalid_rules > _MAX_LOGGED_RULES:
-        folder = scratch_folder(matcher.invalid_terms.sparkSession, "invalid-terms")
-        matcher.invalid_terms.write.json(folder)
-        log.warning("%d patterns are invalid; see the terms in %s", matcher.n_invalid_rules, folder)
-    elif matcher.n_invalid_rules:
-        _warn_of_invalid(sorted({row.term for row in matcher.invalid_terms.collect()}))
-
-
-def _warn_of_invalid(terms: Sequence[str]) -> None:
-    if terms:
-        log.warning("Terms with an invalid pattern, which will match nothing: %s", terms)
-
-
 def _select_added(frame: DataFrame, original: DataFrame, added: Mapping[str, str]) -> DataFrame:
     """The columns of ``original`` and the added ones, which replace any of the same name."""
     kept = [identifier(column) for column in original.columns if column not in added]

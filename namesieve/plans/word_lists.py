@@ -13,7 +13,7 @@ from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import in_batches, listed_terms, pooled_terms
 from namesieve.session import scratch_folder
 from namesieve.sources.folders import store
-from namesieve.sources.settings_table import disguises_from
+from namesieve.sources.settings_table import VARIANT_KINDS, disguises_from
 from namesieve.sources.tables import read_table
 from namesieve.sources.text import write_word_list
 
@@ -38,7 +38,7 @@ VARIANT_TABLE_SQL = f"WITH {sql.expansion()} SELECT term, origin, variant FROM v
 
 def custom_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word list's disguised spellings under the user's own masks, substitutions and leet."""
-    disguises = disguises_from(read_table(spark, data_dir, "screen_settings"))
+    disguises = disguises_from(read_table(spark, data_dir, "screen_settings"), VARIANT_KINDS)
     return variants.variant_table(distinct_terms(listed_terms(spark, data_dir)), disguises)
 
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.text import fold
 from namesieve.settings import Disguises
 
-# Every setting multiplies the expansion of each term, so more than this is surely a mistake.
-MAX_SETTINGS = 10_000
+VARIANT_KINDS = ("mask", "double_mask", "substitution", "leet")
+ALL_KINDS = ("context", *VARIANT_KINDS)
 
 _USABLE = """CASE setting_kind
     WHEN 'context' THEN text != ''
@@ -19,8 +21,8 @@ _USABLE = """CASE setting_kind
     WHEN 'leet' THEN length(letter) = 1 AND length(text) = 1 END"""
 
 
-def disguises_from(settings: DataFrame) -> Disguises:
-    """The constants that the rows define, in place of the standard ones.
+def disguises_from(settings: DataFrame, kinds: Sequence[str] = ALL_KINDS) -> Disguises:
+    """The constants that the rows of some ``kinds`` define, in place of the standard ones.
 
     Texts are lower-cased, and rows of an unknown kind or a wrong length are ignored. A letter may
     have several substitutions, but only its newest leet symbol, by ``setting_id``.
@@ -28,13 +30,11 @@ def disguises_from(settings: DataFrame) -> Disguises:
     rows = (
         settings.withColumn("letter", F.expr(fold("letter")))
         .withColumn("text", F.expr(fold("setting_text")))
-        .where(_USABLE)
+        .where(F.col("setting_kind").isin(*kinds) & F.expr(_USABLE))
         .groupBy("setting_kind", "letter", "text")
         .agg(F.max("setting_id").alias("newest"))
-        .take(MAX_SETTINGS + 1)
+        .collect()
     )
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} different settings")
     rows.sort(key=lambda row: row.newest)
 
     def texts(kind: str) -> tuple[str, ...]:

@@ -1,6 +1,8 @@
 """The screen itself, on hand-worked cases and against brute force, for small and large lists."""
 
 import random
+import re
+from itertools import batched
 
 import pytest
 
@@ -10,9 +12,11 @@ from namesieve.operators.fields import field_values, normal_forms
 from namesieve.operators.free_text import screen_words
 from namesieve.operators.rules import pattern_rules
 from namesieve.operators.variants import dictionary, variant_table
+from namesieve.session import INLINE_BYTES
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, STANDARD, VARIANT
+from namesieve.sources.settings_table import VARIANT_KINDS, disguises_from
 from tests import brute_force
-from tests.support import WORDS, bag, column, table
+from tests.support import WORDS, bag, column, configured, table
 
 REASON_OF = {
     "Alex": None,
@@ -176,10 +180,59 @@ def test_random_wildcards_agree_with_brute_force(spark, size):
     )
 
 
-def test_named_classes_work_as_in_perl(spark):
-    screen = Screen(terms_of(spark, [".*zz[[:digit:]&]"]))
-    screened = screen.values(column(spark, "norm", ["zz5", "zz&", "zzd"]))
-    assert dict(screened.collect()) == {"zz5": PATTERN, "zz&": PATTERN, "zzd": None}
+def test_named_classes_and_comments_work_as_in_perl(spark, size):
+    terms = [".*zz[[:digit:]&]", ".*ab[[:word:]]c", ".*yy[[:^digit:]]c", ".*kl(?#c)m", ".*pq(?#)*r"]
+    hits = ["zz5", "zz&", "abxc", "ab_c", "yyxc", "klm", "pr", "pqqr"]
+    misses = ["zzd", "ab-c", "yy5c", "klcm"]
+    screened = Screen(terms_of(spark, terms)).values(column(spark, "norm", hits + misses))
+    assert dict(screened.collect()) == dict.fromkeys(hits, PATTERN) | dict.fromkeys(misses)
+
+
+def test_a_repeated_choice_runs_over_a_very_long_value(spark, size, caplog):
+    terms = [r".*bad(.|\s)*word", r".*k(?:[0-4]|\.|-|🙂){3,}z", r".*(x|y)+-\1!", ".*qq(ab|c)*q"]
+    screen = Screen(terms_of(spark, terms))
+    assert f"raise -Xss on the executors: {terms[2:]}" in caplog.text
+    hits = ["bad" + "lorem\n🙂 ip" * 10_000 + "word", "k" + "1🙂.-" * 25_000 + "z", "xy-y!", "qqcq"]
+    misses = ["bad" + "lorem ip" * 12_500, "k12z", "xy-x!"]
+    screened = screen.records(column(spark, "name", hits + misses), ["name"], with_pattern=True)
+    assert {row.name: row.pattern for row in screened.collect()} == (
+        dict(zip(hits, terms, strict=True)) | dict.fromkeys(misses)
+    )
+
+
+def test_rules_without_any_fixed_text_agree_with_brute_force(spark, size):
+    rng = random.Random(3)
+    classes = ["".join(rng.sample("bcdfgh", 2)) for _ in range(300)]
+    terms = [f".*[{one}]{{2}}[{other}]{{3}}" for one, other in batched(classes, 2)]
+    terms += [r".*(\d)\1", ".*7|9", ".*b", "bolt"]
+    norms = {"".join(rng.choices("bcdfgh" * 4 + " 1179", k=6)) for _ in range(500)}
+    slow, screen = brute_force.SlowScreen(terms), Screen(terms_of(spark, terms))
+    hits = screen.term_hits(column(spark, "norm", norms))
+    assert bag(hits.select("norm", "term", "origin", "evidence", "reason")) == bag(
+        {(norm, *hit) for norm in norms for hit in slow.hits(norm)}
+    )
+
+
+@pytest.mark.parametrize("n_terms", [5, 5000])
+def test_every_invalid_term_is_named_in_the_log(spark, caplog, n_terms):
+    terms = [f".*({number}" for number in range(n_terms)]
+    with configured(spark, {INLINE_BYTES: "100000"}):
+        Screen(terms_of(spark, terms))
+    assert sorted(re.findall(r"'(\.\*\(\d+)'", caplog.text)) == sorted(terms)
+
+
+def test_repeated_lines_do_not_make_a_list_large(spark):
+    assert Screen(terms_of(spark, WORDS * 1000)).is_inline
+
+
+def test_any_number_of_context_words_counts(spark):
+    settings = spark.range(10_001).selectExpr(
+        "id AS setting_id", "'context' setting_kind", "'' letter", "concat('w', id, 'x') setting_text"
+    )
+    screen = Screen(terms_of(spark, ["bolt"]), disguises_from(settings))
+    screened = screen.values(column(spark, "norm", ["w0x blt", "w10000xblt", "w10001x blt"]))
+    assert dict(screened.collect()) == {"w0x blt": PATTERN, "w10000xblt": PATTERN, "w10001x blt": None}
+    assert disguises_from(settings, VARIANT_KINDS).context_words == ()
 
 
 def test_invalid_patterns_are_named_and_spare_the_other_rules(spark, size, caplog):
