@@ -1,7 +1,7 @@
 """Neighbours and runs in the order of each key, for keys too large for one task.
 
 A window partitioned by key would send all rows of a hot key to one task. Here the rows are first
-range-partitioned by key and order into *blocks* of even size, so a hot key spans many. Windows run
+cut, by key and order, into *blocks* of even size, so a hot key spans many. Windows run
 within blocks, and only the rows at the two ends of each block meet afterwards.
 """
 
@@ -9,22 +9,32 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.functions.constants import constant_array
 from namesieve.session import materialize, shuffle_partitions
 
+_THINNING = 16
+_SAMPLED_PER_BLOCK = 100
+
 
 def with_next(
-    frame: DataFrame, key: str, order: Sequence[str], value: str, wanted: str = "true"
+    frame: DataFrame,
+    key: str,
+    order: Sequence[str],
+    value: str,
+    wanted: str = "true",
+    has_copies: bool = False,
 ) -> DataFrame:
     """The rows for which ``wanted`` holds, each with ``next``: ``value`` on its key's next row.
 
-    ``order`` must tell the rows of a key apart. ``next`` is null for a key's last row.
+    ``order`` must tell the rows of a key apart, except that with ``has_copies`` repeated rows count
+    once. ``next`` is null for a key's last row.
     """
     in_block = _over(["_block"], [key, *order])
     is_last = f"lead(true) {in_block} IS NULL"
-    local = _in_blocks(frame, key, order).selectExpr(
+    local = _in_blocks(frame, key, order, has_copies).selectExpr(
         "*",
         f"if(lead({key}) {in_block} <=> {key}, lead({value}) {in_block}, NULL) AS _next_in_block",
         f"{is_last} AS _is_last",
@@ -45,7 +55,7 @@ def runs(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFr
 
     The columns are ``key``, ``value``, ``run_no`` from 1, ``n_rows``, and ``start`` and
     ``next_start``: the first ``order`` column on the first row of this run and of the next.
-    ``key`` must not be null, and ``order`` must tell the rows of a key apart.
+    Repeated rows count once. ``key`` must not be null, and ``order`` must tell its rows apart.
     """
     pieces = materialize(_runs_within_blocks(frame, key, order, value))
 
@@ -84,7 +94,7 @@ def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value:
     in_block = _over([key, "_block"], order)
     opens = f"NOT lag(struct({value})) {in_block} <=> struct({value})"
     return (
-        _in_blocks(frame, key, order)
+        _in_blocks(frame, key, order, has_copies=True)
         .selectExpr("*", f"{opens} AS opens")
         .selectExpr("*", f"count_if(opens) {in_block} AS piece_no")
         .groupBy(key, "_block", "piece_no", value)
@@ -97,12 +107,31 @@ def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value:
     )
 
 
-def _in_blocks(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Number the ranges, and give each its own task: hashing would pile some onto the same one."""
+def _in_blocks(frame: DataFrame, key: str, order: Sequence[str], has_copies: bool) -> DataFrame:
+    """Number each row's range by a binary search, and shuffle once, each range to its own task."""
     n_blocks = shuffle_partitions(frame.sparkSession)
-    ranged = frame.repartitionByRange(n_blocks, key, *order)
-    numbered = ranged.selectExpr("*", "spark_partition_id() AS _block")
-    return numbered.repartitionById(n_blocks, "_block")
+    place = f"struct({', '.join([key, *order])})"
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(n_blocks.bit_length())))
+    block = f"""aggregate(array({steps}), 0,
+        (_n, _step) -> if(get(_cuts, _n + _step - 1) <= {place}, _n + _step, _n))"""
+    return (
+        (frame.distinct() if has_copies else frame)
+        .withColumn("_cuts", _cut_points(frame.select(key, *order), n_blocks))
+        .selectExpr("* EXCEPT (_cuts)", f"{block} AS _block")
+        .repartitionById(n_blocks, "_block")
+    )
+
+
+def _cut_points(places: DataFrame, n_blocks: int) -> Column:
+    """Where each block but the first starts, by a bounded sample. Any cuts give the same result."""
+    draw, whole = F.xxhash64(*places.columns), F.struct(*places.columns)
+    # The filter reaches the scan, so whatever computes the other columns sees few rows.
+    sample = places.where(draw % _THINNING == 0).distinct().orderBy(draw)
+    sample = sample.limit(_SAMPLED_PER_BLOCK * n_blocks).orderBy(whole)
+    rows = sample.select(*(F.col(name).cast("string") for name in places.columns)).collect()
+    cuts = [rows[len(rows) * block // n_blocks].asDict() for block in range(1, n_blocks) if rows]
+    texts = constant_array(cuts, f"struct<{', '.join(f'{name} string' for name in places.columns)}>")
+    return texts.cast(f"array<{places.schema.simpleString()}>")
 
 
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:

@@ -35,7 +35,7 @@ def verdict_history(screened: DataFrame) -> DataFrame:
     entries = verdict_updates(screened).selectExpr(
         "record_key", "changed_at", "entry_id", f"{state} AS state"
     )
-    return runs(entries.distinct(), "record_key", ["changed_at", "entry_id"], "state").selectExpr(
+    return runs(entries, "record_key", ["changed_at", "entry_id"], "state").selectExpr(
         "record_key",
         "run_no AS period_no",
         "state",
@@ -45,6 +45,34 @@ def verdict_history(screened: DataFrame) -> DataFrame:
     )
 
 
+def presentable_names(screened: DataFrame) -> DataFrame:
+    """For each key that isn't deleted, the names of its last clean entry since its last delete.
+
+    An entry without any name doesn't count. ``status`` is ``current`` if that entry is the key's
+    latest, ``earlier`` if it is another, and ``none``, with null names, if there is no such entry.
+    """
+    time = "struct(coalesce(updated_at, received_at) AS changed_at, entry_id)"
+    is_clean = "change_kind != 'D' AND flag = 0 AND (first_name != '' OR last_name != '')"
+    latest = (
+        screened.where(IS_USABLE)
+        .groupBy("record_key")
+        .agg(
+            F.expr(f"max({time}) AS changed"),
+            F.expr(f"max({time}) FILTER (WHERE change_kind = 'D') AS deleted"),
+            F.expr(f"max(({time} AS at, first_name, last_name)) FILTER (WHERE {is_clean}) AS clean"),
+        )
+    )
+    status = "CASE WHEN shown IS NULL THEN 'none' WHEN shown.at = changed THEN 'current'"
+    return (
+        latest.where("changed IS DISTINCT FROM deleted")
+        .selectExpr("*", "if(deleted > clean.at, NULL, clean) AS shown")
+        .selectExpr(
+            *("record_key", "shown.at.entry_id", "shown.first_name", "shown.last_name"),
+            f"{status} ELSE 'earlier' END AS status",
+        )
+    )
+
+
 def evasion_retries(
     screened: DataFrame,
     max_minutes: int = 30,
@@ -53,15 +81,11 @@ def evasion_retries(
 ) -> DataFrame:
     """Flagged entries whose key's next entry soon passes with a slight change to the same field."""
     fields = [identifier(column) for column in columns]
-    entries = (
-        screened.where("record_key != '' AND updated_at IS NOT NULL")
-        .selectExpr("record_key", "updated_at", "entry_id", "field_name", "norm", *fields)
-        .distinct()
-    )
+    dated = screened.where("record_key != '' AND updated_at IS NOT NULL")
+    entries = dated.selectExpr("record_key", "updated_at", "entry_id", "field_name", "norm", *fields)
     passed = f"if(field_name IS NULL, struct(entry_id, updated_at, {', '.join(fields)}), NULL)"
-    followed = with_next(
-        entries, "record_key", ["updated_at", "entry_id"], passed, wanted="field_name IS NOT NULL"
-    )
+    order, is_flagged = ["updated_at", "entry_id"], "field_name IS NOT NULL"
+    followed = with_next(entries, "record_key", order, passed, is_flagged, has_copies=True)
     choices = " ".join(f"WHEN {quote(name)} THEN next.{identifier(name)}" for name in columns)
     return (
         followed.where(f"next.updated_at <= updated_at + INTERVAL {max_minutes} MINUTES")

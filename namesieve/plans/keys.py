@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.jobs import extracts as jobs
+from namesieve.jobs.clean_names import CleanNames
 from namesieve.jobs.verdict_store import VerdictStore
 from namesieve.operators import keys, timelines
 from namesieve.operators.extracts import screen_lines
@@ -15,6 +16,7 @@ from namesieve.plans.inputs import (
     in_batches,
     screened_extract,
     screened_feed,
+    spread_feed,
     standard_screen,
 )
 from namesieve.session import scratch_folder
@@ -76,6 +78,29 @@ SELECT record_key, flag, reason, NULL
 FROM ({KEY_VERDICTS_SQL}) ANTI JOIN deciding USING (record_key)"""
 
 
+def publish_clean_names(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Publish one name per person, falling back on an earlier one if the current one is flagged."""
+    names = CleanNames(spark, output or scratch_folder(spark, "clean-names"))
+    names.publish(spread_feed(spark, data_dir), standard_screen(spark, data_dir))
+    return names.read()
+
+
+PUBLISH_CLEAN_NAMES_SQL = f"""
+WITH {sql.SCREENED_FEED},
+usable AS (
+    SELECT *, row_number() OVER newest_first AS age,
+        count(*) FILTER (change_kind = 'D') OVER newest_first AS n_deletes_since
+    FROM entries WHERE record_key <> '' AND change_kind IN ('A', 'C', 'D')
+    WINDOW newest_first AS (
+        PARTITION BY record_key ORDER BY coalesce(updated_at, received_at) DESC, entry_id DESC)),
+shown AS (
+    FROM usable WHERE n_deletes_since = 0 AND flag = 0 AND (first_name <> '' OR last_name <> '')
+    QUALIFY age = min(age) OVER (PARTITION BY record_key))
+SELECT record_key, shown.entry_id, shown.first_name, shown.last_name,
+    CASE WHEN shown.age = 1 THEN 'current' WHEN shown.age > 1 THEN 'earlier' ELSE 'none' END AS status
+FROM usable LEFT JOIN shown USING (record_key) WHERE usable.age = 1 AND usable.change_kind <> 'D'"""
+
+
 def verdict_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys whose verdict in this extract differs from that in the previous run's output."""
     previous = sound_verdicts(read_table(spark, data_dir, "tagged_lines"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_frame
-from namesieve.sources.folders import complete_subfolders, writer
+from namesieve.sources.folders import complete_subfolders, is_complete, writer
 
 
 class KeyedTable:
@@ -43,6 +43,7 @@ class KeyedTable:
         self._keys, self._newest_by = list(keys), list(newest_by)
         self._no_rows = constant_frame(spark, [], f"{schema}, deleted boolean, merge_no bigint")
         self._columns = self._no_rows.columns[:-2]
+        self._known_parts: list[str] = []
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which have distinct keys, the whole content of the table."""
@@ -61,7 +62,8 @@ class KeyedTable:
         rows = self._no_rows
         if parts:
             rows = self._spark.read.schema(rows.schema).parquet(*parts)
-        rows = self.newest(rows, "merge_no")
+        is_settled = parts and parts[-1].endswith("-snapshot")
+        rows = rows.drop("merge_no") if is_settled else self.newest(rows, "merge_no")
         return rows if with_deleted else rows.where("NOT deleted").drop("deleted")
 
     def newest(self, rows: DataFrame, *then_by: str) -> DataFrame:
@@ -75,14 +77,30 @@ class KeyedTable:
         )
 
     def _write(self, rows: DataFrame, parts: list[str], kind: str) -> None:
-        number = int(parts[-1].split("-")[0]) + 1 if parts else 0
+        number = _part_number(parts[-1]) + 1 if parts else 0
         deleted = "deleted" if "deleted" in rows.columns else "false AS deleted"
         numbered = rows.selectExpr(*self._columns, deleted, f"{number}L AS merge_no")
         # The part can exist already only as the remains of an attempt that was stopped.
-        part = f"{self._folder}/{number:010d}-{kind}"
+        part = f"{self._folder}/{_part_name(number, kind)}"
         writer(numbered.to(self._no_rows.schema), replace=True).parquet(part)
 
     def _current_parts(self) -> list[str]:
-        parts = complete_subfolders(self._spark, self._folder)
+        """The last snapshot and what follows. Once some are known, only the next are looked for."""
+        parts = self._known_parts or complete_subfolders(self._spark, self._folder)
+        while parts and (following := self._part_after(parts[-1])):
+            parts = [*parts, following]
         snapshots = [at for at, part in enumerate(parts) if part.endswith("-snapshot")]
-        return parts[max(snapshots, default=0) :]
+        self._known_parts = parts[max(snapshots, default=0) :]
+        return self._known_parts
+
+    def _part_after(self, part: str) -> str | None:
+        names = (_part_name(_part_number(part) + 1, kind) for kind in ("changes", "snapshot"))
+        return next((n for n in names if is_complete(self._spark, f"{self._folder}/{n}")), None)
+
+
+def _part_name(number: int, kind: str) -> str:
+    return f"{number:010d}-{kind}"
+
+
+def _part_number(name: str) -> int:
+    return int(name.partition("-")[0])

@@ -1,13 +1,14 @@
 """Operators that split hot keys: they must agree with the one-task way, and spread the work."""
 
 import random
+from collections import Counter
 from itertools import groupby
 
 from pyspark.sql import functions as F
 
-from namesieve.operators import timelines
+from namesieve.operators import ordered, timelines
 from namesieve.operators.components import component_roots
-from namesieve.operators.joins import Lookup
+from namesieve.operators.joins import Lookup, salted_join
 from namesieve.operators.ordered import runs, with_next
 from namesieve.operators.tagged_runs import keyed_details
 from namesieve.session import BROADCAST_BYTES
@@ -71,6 +72,24 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark):
     assert len({task for key, _, task in rows if key == 7}) >= 4
 
 
+def test_a_salted_join_spreads_a_hot_key_over_the_tasks(spark):
+    probes = spark.range(8_000).selectExpr("id", "if(id < 10, 'rare', '') AS anchor")
+    rules = table(spark, "anchor string, rule int", [("", 1), ("", 2), ("rare", 3)])
+    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(probes, rules, ["anchor"], is_hot="anchor = ''", spread_by="id")
+        rows = joined.select("rule", F.spark_partition_id()).collect()
+    assert Counter(rule for rule, _ in rows) == {1: 7990, 2: 7990, 3: 10}
+    assert len({task for rule, task in rows if rule == 1}) >= 4
+
+
+def test_ordered_work_shuffles_once_into_even_blocks(spark):
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 'hot', string(id)) AS key", "id")
+    blocks = ordered._in_blocks(rows, "key", ["id"], has_copies=False)
+    assert physical_plan(blocks).count("Exchange") == 1
+    sizes = [row["count"] for row in blocks.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 1.5 * 40_000 / len(sizes) and len(sizes) >= 8
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark, size):
     chain = random.Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 150))]

@@ -1,6 +1,7 @@
 """Stored tables that are merged into batch by batch."""
 
 from namesieve import terms_of
+from namesieve.jobs.clean_names import CleanNames
 from namesieve.jobs.dictionary_store import DictionaryStore
 from namesieve.jobs.verdict_store import VerdictStore
 from namesieve.operators.variants import dictionary
@@ -73,3 +74,10 @@ def test_merged_dictionaries_equal_those_built_afresh(spark, tmp_path):
     edited = terms_of(spark, ["belt", "bilt", "widget"])
     assert bag(stored.terms()) == bag(edited)
     assert bag(stored.read()) == bag(dictionary(edited).drop("first_term"))
+
+
+def test_published_names_replace_those_of_an_earlier_run(spark, screen, tmp_path):
+    reader = CleanNames(spark, str(tmp_path))
+    for number, key in enumerate(["old", "new"]):
+        CleanNames(spark, str(tmp_path)).publish(feed(spark, [entry(number, key, "ann")]), screen)
+        assert reader.read().collect() == [(key, number, "ann", None, "current")]
