@@ -33,7 +33,7 @@ def review_votes(reviews: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def area_under_roc(scored: DataFrame, positives: str, negatives: str) -> float | None:
-    """The chance that a positive has a higher ``score`` than a negative, to four decimal places.
+    """Approximately, from scores cut to four places: the chance that a positive beats a negative.
 
     The two columns count the cases that a row stands for. None if either kind is missing.
     """

@@ -6,6 +6,7 @@ aggregate that tasks apply to their own rows first, so no source or key is gathe
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -122,22 +123,25 @@ def sampled_flag_rates(
 ) -> DataFrame:
     """Per source: ``n_rows``, ``n_sampled``, and the ``approx_rate`` of flags among those drawn.
 
-    The draw follows a hash of the entry, not the layout of the files, and so can be repeated. Of an
-    entry's n copies, n times ``fraction`` are drawn, rounded up or down by that hash.
+    Each row, a copy too, is drawn where it lies by a hash of its entry and its place in its file,
+    or in its partition if it comes from no file. So the same input gives the same draw, and only
+    counts are shuffled.
     """
-    uniform = f"pmod(xxhash64(entry_id, {seed}), {1 << 32}) / {1 << 32}"
-    drawn = (
-        feed.groupBy("entry_id", "source_code", *NAME_COLUMNS)
-        .agg(F.count("*").alias("n_copies"))
-        .withColumn("n_drawn", F.expr(f"floor(n_copies * {fraction}D + {uniform})"))
-        .withColumns({name: F.expr(f"if(n_drawn > 0, {name}, NULL)") for name in NAME_COLUMNS})
+    try:
+        file = feed.metadataColumn("_metadata")
+        place = [file["file_name"], file["row_index"]]
+    except AnalysisException:
+        place = [F.monotonically_increasing_id()]
+    is_drawn = F.pmod(F.xxhash64("entry_id", *place, F.lit(seed)), 1 << 32) < fraction * (1 << 32)
+    drawn = feed.withColumn("is_drawn", is_drawn).withColumns(
+        {name: F.expr(f"if(is_drawn, {name}, NULL)") for name in NAME_COLUMNS}
     )
     return (
         screen.records(drawn)
         .groupBy("source_code")
         .agg(
-            F.sum("n_copies").alias("n_rows"),
-            F.sum("n_drawn").alias("n_sampled"),
-            F.expr("try_divide(sum(n_drawn * flag), sum(n_drawn)) AS approx_rate"),
+            F.count("*").alias("n_rows"),
+            F.count_if("is_drawn").alias("n_sampled"),
+            F.expr("try_divide(sum(flag), count_if(is_drawn)) AS approx_rate"),
         )
     )

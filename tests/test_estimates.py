@@ -1,12 +1,13 @@
 """Sketches and samples, against the exact figures."""
 
 import math
+import re
 from collections import defaultdict
 
 from namesieve.operators.reports import daily_counts, flag_rates, sampled_flag_rates
 from namesieve.plans import moderation, reports
 from namesieve.plans import shared_sql as sql
-from tests.support import bag, duck, entry, feed
+from tests.support import bag, configured, duck, entry, feed, physical_plan
 
 
 def test_distinct_counts_are_within_five_percent(spark, medium_data):
@@ -36,14 +37,21 @@ def test_sampled_rates_are_within_sampling_error(spark, medium_data):
             assert abs(rate - share) <= 5 * math.sqrt(share * (1 - share) / drawn) + 3 / drawn
 
 
-def test_sampling_draws_copies_singly_and_ignores_the_layout(spark, screen):
+def test_sampling_draws_copies_singly_and_repeatably_without_shuffling_names(
+    spark, screen, tmp_path
+):
     entries = [entry(0, first="bolt", source="copies")] * 1000 + [entry(n) for n in range(1, 500)]
-    one_way, other_way = (
-        bag(sampled_flag_rates(feed(spark, rows).repartition(n_files), screen, 0.1))
-        for rows, n_files in ((entries, 2), (entries[::-1], 5))
-    )
-    assert one_way == other_way
-    assert one_way >= bag([("copies", 1000, 100, 1.0)])
+    feed(spark, entries).repartition(5).write.parquet(folder := str(tmp_path / "feed"))
+    sampled = sampled_flag_rates(spark.read.parquet(folder), screen, 0.1)
+    shuffles = re.findall(r"Exchange \w+\((\w+)#\d+, \d+\)|Exchange", physical_plan(sampled))
+    assert shuffles == ["source_code"]
+    in_five_tasks = bag(sampled)
+    with configured(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        assert bag(sampled_flag_rates(spark.read.parquet(folder), screen, 0.1)) == in_five_tasks
+
+    for rates in (sampled, sampled_flag_rates(feed(spark, entries), screen, 0.1)):
+        _, n_rows, n_sampled, rate = rates.where("source_code = 'copies'").first()
+        assert (n_rows, rate) == (1000, 1.0) and abs(n_sampled - 100) <= 5 * math.sqrt(90) + 3
 
 
 def test_an_empty_feed_still_has_a_grand_total(spark, screen):
