@@ -37,7 +37,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _screen(spark: SparkSession, options: argparse.Namespace) -> screening.Counters:
     job = screening.screen_to_tagged if options.tagged else screening.screen_files
-    return job(spark, options.records, options.word_list, options.output, _layout(options))
+    paths = options.records, options.word_list, options.output
+    return job(spark, *paths, _layout(options), all_fields=options.all_fields)
 
 
 def _split(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs = parser.add_subparsers(dest="job", required=True)
     screen = jobs.add_parser("screen", parents=[shared], help="screen record files")
     screen.add_argument("--tagged", action="store_true", help="write one tagged data set")
+    screen.add_argument("--all-fields", action="store_true", help="screen every field of a line")
     screen.set_defaults(run=_screen)
     new = jobs.add_parser("screen-new", parents=[shared], help="screen files not seen before")
     new.set_defaults(run=_screen_new)

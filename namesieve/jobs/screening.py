@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.lines import DETAIL_LINE, VERDICT_LINE
-from namesieve.operators.extracts import screen_lines
+from namesieve.operators.extracts import screen_lines, screen_whole_lines
 from namesieve.operators.screen import Screen
 from namesieve.settings import REASONS, STANDARD, Disguises
 from namesieve.sources.folders import require_outside, staged
@@ -61,19 +62,21 @@ def screen_files(
     output: str,
     layout: RecordLayout = STANDARD_LAYOUT,
     disguises: Disguises = STANDARD,
+    all_fields: bool = False,
 ) -> Counters:
     """Screen the files that the glob ``records`` names, and write two gzip text folders.
 
     ``output/verdicts`` gets ``KEY,FLAG`` for every line, and ``output/details`` gets
     ``detail,MESSAGE,1`` for every flagged one. Both are replaced, along with anything that a
     stopped run left in them, but only once all records have been screened: a run that fails before
-    then leaves the earlier results as they were.
+    then leaves the earlier results as they were. With ``all_fields`` every field of a line is
+    screened, not only the names of the layout.
 
     Raises:
         FileNotFoundError: the word list is missing, or no file fits ``records``.
     """
     folders = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
-    screened = _screen(spark, records, word_list, layout, disguises, replaced=folders)
+    screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=folders)
     counted, observation = _with_counters(screened)
     write_verdicts_and_details(counted, *folders)
     return _report(observation)
@@ -97,10 +100,11 @@ def screen_to_tagged(
     output: str,
     layout: RecordLayout = STANDARD_LAYOUT,
     disguises: Disguises = STANDARD,
+    all_fields: bool = False,
 ) -> Counters:
     """Screen record files into ``output/tagged``, where verdicts and details stand together."""
     folder = f"{output}/{TAGGED}"
-    screened = _screen(spark, records, word_list, layout, disguises, replaced=(folder,))
+    screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=(folder,))
     counted, observation = _with_counters(screened)
     write_tagged(counted, folder, replace=True)
     return _report(observation)
@@ -110,9 +114,9 @@ def split_tagged(spark: SparkSession, tagged_files: str, output: str) -> None:
     """Split tagged files into ``output/details`` and ``output/verdicts``, dropping other lines."""
     verdicts, details = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
     require_outside(spark, tagged_files, verdicts, details)
-    tagged = read_tagged(spark, tagged_files)
-    write_lines(detail_rows(tagged), "concat_ws(',', tag, payload, code)", details, replace=True)
-    write_lines(verdict_rows(tagged), VERDICT_LINE, verdicts, replace=True)
+    with staged(read_tagged(spark, tagged_files)) as rows:
+        write_lines(detail_rows(rows), "concat_ws(',', tag, payload, code)", details, replace=True)
+        write_lines(verdict_rows(rows), VERDICT_LINE, verdicts, replace=True)
 
 
 def write_verdicts_and_details(screened: DataFrame, verdicts: str, details: str) -> None:
@@ -129,12 +133,14 @@ def _screen(
     word_list: str,
     layout: RecordLayout,
     disguises: Disguises,
+    all_fields: bool,
     replaced: tuple[str, ...],
 ) -> DataFrame:
     for source in (records, word_list):
         require_outside(spark, source, *replaced)
     screen = Screen(read_word_list(spark, word_list), disguises)
-    screened = screen_lines(read_lines(spark, records), screen, layout, with_pattern=True)
+    judge = screen_whole_lines if all_fields else partial(screen_lines, with_pattern=True)
+    screened = judge(read_lines(spark, records), screen, layout)
     return screened.select("record_key", "flag", "norm", "reason", "pattern")
 
 

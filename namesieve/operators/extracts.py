@@ -10,6 +10,7 @@ from namesieve.functions.lines import MESSAGE_HEAD
 from namesieve.functions.text import fold
 from namesieve.operators.detectors import DETECTOR_NAMES
 from namesieve.operators.screen import Screen, evaluate_once, norms_of
+from namesieve.settings import PATTERN
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout, parse_records
 
 
@@ -41,6 +42,16 @@ def screen_all_fields(
     )
 
 
+def screen_whole_lines(
+    lines: DataFrame, screen: Screen, layout: RecordLayout = STANDARD_LAYOUT
+) -> DataFrame:
+    """:func:`screen_all_fields`, with each line's ``record_key`` and its hit's ``pattern``."""
+    screened = screen_all_fields(parse_records(lines, layout), screen, layout)
+    inspected, (found,) = screen.inspect(screened, ["norm"])
+    pattern = f"if(reason = '{PATTERN}', {found.pattern}, NULL) AS pattern"
+    return inspected.selectExpr(*map(identifier, screened.columns), pattern)
+
+
 def field_hit_profile(
     lines: DataFrame, screen: Screen, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:

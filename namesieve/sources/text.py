@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators.lexicon import split_terms
 from namesieve.sources.folders import writer
 
+_ENCODING_MARK = "\ufeff"
+
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
     """The ``line`` rows of the UTF-8 files that a path or glob names.
 
-    Only LF ends a line, so that a stray CR in a name doesn't cut its record in two.
+    Only LF ends a line, so that a stray CR in a name doesn't cut its record in two. One U+FEFF at
+    the start of a file is an encoding mark, and no part of its first line.
     """
     try:
         return spark.read.text(pattern, lineSep="\n").selectExpr("value AS line")
@@ -26,10 +29,18 @@ def write_lines(
     frame: DataFrame, line: str, folder: str, compression: str = "gzip", replace: bool = False
 ) -> None:
     """Write the SQL expression ``line`` for each row. The rows of one task stay in one file."""
-    lines = writer(frame.selectExpr(f"{line} AS line"), replace).option("maxRecordsPerFile", 0)
+    lines = writer(as_file_lines(frame, line), replace).option("maxRecordsPerFile", 0)
     lines.text(folder, compression=compression)
 
 
+def as_file_lines(frame: DataFrame, line: str) -> DataFrame:
+    """The lines to write. If a task's first starts like an encoding mark, a real one precedes it."""
+    is_first = f"monotonically_increasing_id() % {1 << 33} = 0"
+    lines = frame.selectExpr(f"{line} AS line").selectExpr("line", f"{is_first} AS is_first")
+    mark = f"if(is_first AND startswith(line, '{_ENCODING_MARK}'), '{_ENCODING_MARK}', '')"
+    return lines.selectExpr(f"concat({mark}, line) AS line")
+
+
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:
     """The terms of a word-list file. Raises ``FileNotFoundError`` if there is no such file."""
     return split_terms(read_lines(spark, path))

@@ -10,6 +10,7 @@ from namesieve.jobs.extracts import redact_extract, suppress_flagged_keys, valid
 from namesieve.jobs.screening import Counters, try_screen_files
 from namesieve.plans.tagged_runs import tagged_audit
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, VARIANT
+from namesieve.sources.text import read_lines, write_lines
 from tests.support import bag, column, gzip_lines, record, table
 
 LINES = [
@@ -160,3 +161,16 @@ def test_command_line_stores_a_query_but_never_over_an_existing_folder(spark, sm
     arguments = ["query", "tagged_audit", small_data, str(tmp_path / "audit")]
     assert [cli.main(arguments, spark) for _ in range(2)] == [0, 1]
     assert bag(spark.read.parquet(arguments[-1])) == bag(tagged_audit(spark, small_data))
+
+
+def test_with_all_fields_a_word_anywhere_in_the_line_is_flagged(spark, paths, size):
+    assert cli.main(["screen", *paths, "--all-fields"], spark) == 0
+    assert sorted(gzip_lines(f"{paths[2]}/verdicts")) == sorted([*VERDICTS[:4], "9,1", *VERDICTS[5:]])
+    assert sorted(gzip_lines(f"{paths[2]}/details")) == sorted([*DETAILS, DETAILS[0]])
+
+
+def test_lines_that_start_like_an_encoding_mark_keep_it_in_any_place(spark, tmp_path):
+    texts = [f"\ufeff{number}" for number in range(8)]
+    write_lines(column(spark, "line", texts).repartition(4), "line", str(tmp_path / "out"))
+    (tmp_path / "out" / "marked.txt").write_text("plain", encoding="utf-8-sig")
+    assert bag(read_lines(spark, str(tmp_path / "out"))) == bag([t] for t in [*texts, "plain"])
