@@ -8,44 +8,46 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from namesieve.operators.screen import Screen
-from namesieve.session import INLINE_BYTES
+from namesieve.session import temporary_checkpoints
 from namesieve.settings import NAME_COLUMNS
 from namesieve.sources.tables import SCHEMAS
 
+# What a job does with the rows of a micro-batch and its number.
+BatchAction = Callable[[DataFrame, int], None]
+
 
 def read_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The entries that arrive in a folder as Parquet; ``options`` go to Spark's file source."""
     return spark.readStream.schema(SCHEMAS["name_records"]).options(**options).parquet(folder)
 
 
-def read_screened(spark: SparkSession, folder: str) -> DataFrame:
-    """The screened entries that ``append_screened`` puts in a folder, as a stream again."""
-    schema = f"{SCHEMAS['name_records']}, flag int, field_name string, norm string, reason string"
-    return spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True)
-
-
 def read_line_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The ``line`` rows of the text files that arrive in a folder."""
     return spark.readStream.options(**options).text(folder, lineSep="\n").selectExpr("value line")
 
 
 def screen_stream(
-    feed: DataFrame, screen: Screen, columns: Sequence[str] = NAME_COLUMNS
-) -> DataFrame:
-    """Give each arriving row its verdict, without state, so that any stateful step may follow."""
-    if not screen.is_inline:
-        raise ValueError(
-            f"the word list exceeds {INLINE_BYTES} and can be screened only batch by batch: "
-            "run append_screened, and read its output with read_screened"
-        )
-    return screen.records(feed, columns)
-
-
-def for_each_batch(
-    stream: DataFrame, checkpoint: str, action: Callable[[DataFrame, int], None]
+    feed: DataFrame,
+    screen: Screen,
+    checkpoint: str,
+    action: BatchAction,
+    columns: Sequence[str] = NAME_COLUMNS,
 ) -> DataStreamWriter:
-    """A writer that hands each micro-batch and its number to ``action``."""
-    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(action)
+    """A job that gives each arriving row its verdict, and hands each batch to ``action``.
+
+    A batch is screened like any table, so the word list may be of any size.
+    """
+    return for_each_batch(feed, checkpoint, lambda rows, n: action(screen.records(rows, columns), n))
+
+
+def for_each_batch(stream: DataFrame, checkpoint: str, action: BatchAction) -> DataStreamWriter:
+    """A job that hands each micro-batch to ``action``, and then clears its intermediate results."""
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        with temporary_checkpoints(batch.sparkSession):
+            action(batch, batch_no)
+
+    return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(run)
 
 
 def drain(writer: DataStreamWriter) -> None:

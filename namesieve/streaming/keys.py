@@ -11,18 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from namesieve.jobs.verdict_store import VerdictStore
-from namesieve.operators.joins import Lookup, shuffled
+from namesieve.operators.joins import Lookup
 from namesieve.operators.screen import Screen
 from namesieve.operators.timelines import bursts, flagged_attempts
 from namesieve.session import materialize
-from namesieve.sources.folders import store
-from namesieve.sources.keyed_table import KeyedTable
-from namesieve.streaming.feeds import for_each_batch
+from namesieve.sources.daily_log import DailyLog
+from namesieve.streaming.feeds import for_each_batch, screen_stream
 
+_ATTEMPT_SCHEMA = "entry_id bigint, record_key string, updated_at timestamp_ntz, norm string"
 _BURST_SCHEMA = (
     "record_key string, first_at timestamp_ntz, last_at timestamp_ntz, "
-    "n_entries bigint, n_spellings bigint"
+    "n_entries bigint, n_spellings bigint, deleted boolean"
 )
+_KEY_AND_DAY = ["record_key", "day"]
 
 
 def upsert_verdicts(
@@ -35,68 +36,78 @@ def upsert_verdicts(
 class FlagBursts:
     """Bursts of at least ``min_entries`` flagged attempts under one key, with no long pause.
 
-    The attempts are kept in ``folder/attempts`` and the bursts in ``folder/bursts``. A batch works
-    out anew only the stretch of time that it touches under each of its keys. A late entry may so
-    extend a burst or join two, and a repeated one changes nothing.
+    The attempts are kept in ``folder/attempts`` and the changes to the bursts in ``folder/bursts``,
+    both by day; a burst is filed under every day that it lasts. A batch reads only the days that it
+    touches, and works out anew only the stretches of time around its own attempts. A late entry may
+    so extend a burst or join two, and a repeated one changes nothing.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, gap_minutes: int = 30, min_entries: int = 3
     ):
-        self._attempts = f"{folder}/attempts"
-        self._table = KeyedTable(
-            spark, f"{folder}/bursts", _BURST_SCHEMA, keys=["record_key", "first_at"]
-        )
+        self._attempts = DailyLog(spark, f"{folder}/attempts", _ATTEMPT_SCHEMA)
+        self._changes = DailyLog(spark, f"{folder}/bursts", _BURST_SCHEMA)
         self._gap_minutes, self._min_entries = gap_minutes, min_entries
 
     def follow(self, feed: DataFrame, screen: Screen, checkpoint: str) -> DataStreamWriter:
         """The job that screens a feed and keeps the bursts current."""
-        return for_each_batch(feed, checkpoint, lambda rows, n: self.merge(screen.records(rows), n))
+        return screen_stream(feed, screen, checkpoint, self.merge)
 
     def read(self) -> DataFrame:
         """The bursts as of the last batch."""
-        return self._table.read()
+        return _standing(self._changes.read().where("day = CAST(first_at AS date)"))
 
     def merge(self, screened: DataFrame, batch_no: int) -> None:
         """Store the flagged attempts of a batch, and revise the bursts near them."""
-        folder = f"{self._attempts}/batch={batch_no}"
-        arrived = store(flagged_attempts(screened), folder, replace=True)
-        stretches = materialize(self._touched_stretches(arrived))
-        outdated = stretches.where("burst IS NOT NULL").select("burst.*")
-
-        kept = arrived.sparkSession.read.schema(arrived.schema).parquet(self._attempts)
-        attempts = _within(kept.drop("batch"), stretches).distinct()
-        current = bursts(attempts, self._gap_minutes).where(f"n_entries >= {self._min_entries}")
-        self._table.merge(
-            current.selectExpr("*", "false AS deleted").unionByName(
-                outdated.selectExpr("*", "true AS deleted")
-            )
+        attempts = flagged_attempts(screened).distinct()
+        arrived = materialize(attempts.selectExpr("*", "CAST(updated_at AS date) AS day"))
+        self._attempts.append(arrived, batch_no)
+
+        near = self._time_near(arrived)
+        # A burst only ever grows, so any version that meets a stretch has successors that do.
+        earlier = _meeting(self._changes, near, "first_at", "last_at")
+        outdated = materialize(_standing(earlier.where(f"batch_no < {batch_no}")))
+
+        stretches = near.unionByName(outdated.select(*near.columns))
+        within = _meeting(self._attempts, stretches, "updated_at", "updated_at")
+        current = bursts(within.select(*attempts.columns).distinct(), self._gap_minutes)
+        changes = outdated.selectExpr("*", "true AS deleted").unionByName(
+            current.where(f"n_entries >= {self._min_entries}").selectExpr("*", "false AS deleted")
         )
+        self._changes.append(_by_day(changes), batch_no)
 
-    def _touched_stretches(self, arrived: DataFrame) -> DataFrame:
-        """Per key the time near its new attempts, widened by each stored ``burst`` it meets."""
+    def _time_near(self, arrived: DataFrame) -> DataFrame:
+        """The stretch of time around each key's new attempts of each day."""
         # A burst too small to be stored reaches no further than this from a new attempt.
         reach = f"INTERVAL {self._gap_minutes * max(self._min_entries - 1, 1)} MINUTES"
-        near = arrived.groupBy("record_key").agg(
-            F.expr(f"min(updated_at) - {reach} AS since"),
-            F.expr(f"max(updated_at) + {reach} AS until"),
-        )
-        meets = """record_key = burst.record_key
-                   AND burst.first_at <= until AND burst.last_at >= since"""
-        stored = self._table.read().selectExpr("struct(*) AS burst")
-        return near.join(shuffled(stored), F.expr(meets), "left").selectExpr(
-            "record_key",
-            "burst",
-            "least(since, burst.first_at) AS since",
-            "greatest(until, burst.last_at) AS until",
+        near = arrived.groupBy(*_KEY_AND_DAY).agg(
+            F.expr(f"min(updated_at) - {reach} AS first_at"),
+            F.expr(f"max(updated_at) + {reach} AS last_at"),
         )
+        return near.drop("day")
+
+
+def _meeting(log: DailyLog, stretches: DataFrame, start: str, end: str) -> DataFrame:
+    """The rows of a log whose time, from ``start`` to ``end``, meets their key's stretches."""
+    spans = materialize(
+        _by_day(stretches)
+        .groupBy(*_KEY_AND_DAY)
+        .agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
+    )
+    rows = Lookup(spans, _KEY_AND_DAY).attach(log.read_days(spans), _KEY_AND_DAY, "_span")
+    return rows.where(f"{start} <= _span.until AND {end} >= _span.since").drop("_span")
+
+
+def _by_day(stretches: DataFrame) -> DataFrame:
+    days = "sequence(unix_date(CAST(first_at AS date)), unix_date(CAST(last_at AS date)))"
+    numbered = stretches.selectExpr("*", f"explode({days}) AS day")
+    return numbered.withColumn("day", F.date_from_unix_date("day"))
 
 
-def _within(attempts: DataFrame, stretches: DataFrame) -> DataFrame:
-    """The attempts in their key's stretches. Parquet statistics let the scan skip older files."""
-    spans = stretches.groupBy("record_key").agg(
-        F.min("since").alias("since"), F.max("until").alias("until")
+def _standing(changes: DataFrame) -> DataFrame:
+    """The last version of each burst. Within a batch, a new version wins over a delete."""
+    version = "struct(last_at, n_entries, n_spellings, deleted)"
+    newest = changes.groupBy("record_key", "first_at").agg(
+        F.expr(f"max_by({version}, struct(batch_no, NOT deleted)) AS version")
     )
-    recent = attempts.where(F.col("updated_at") >= stretches.select(F.min("since")).scalar())
-    spanned = Lookup(spans, ["record_key"]).attach(recent, ["record_key"], "_span")
-    return spanned.where("updated_at BETWEEN _span.since AND _span.until").drop("_span")
+    return newest.select("record_key", "first_at", "version.*").where("NOT deleted").drop("deleted")

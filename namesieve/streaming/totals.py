@@ -1,66 +1,88 @@
 """Running totals of a screened stream, published after each batch.
 
-Spark's state holds the totals, and each batch merges those that it changed into a stored table.
-They are absolute, so a batch that is run again counts nothing twice.
+A batch adds its own counts to the stored totals of the keys that it touches. Each total records
+the last batch that went into it, so a batch that is run again counts nothing twice.
 """
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from namesieve.operators.screen import Screen
 from namesieve.settings import NO_REASON
 from namesieve.sources.keyed_table import KeyedTable
-from namesieve.streaming.feeds import for_each_batch
+from namesieve.streaming.feeds import screen_stream
+
+
+class RunningTotals(ABC):
+    """Sums by key in a stored table. One folder belongs to one stream and its checkpoint."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._table, self._keys = KeyedTable(spark, folder, f"{schema}, batch_no bigint", keys), keys
+
+    @abstractmethod
+    def count(self, screened: DataFrame) -> DataFrame:
+        """The keys and counts of one batch."""
+
+    def follow(self, feed: DataFrame, screen: Screen, checkpoint: str) -> DataStreamWriter:
+        """The job that screens a feed and keeps the totals current."""
+        return screen_stream(feed, screen, checkpoint, self.merge)
+
+    def merge(self, screened: DataFrame, batch_no: int) -> None:
+        """Add a screened batch to the totals, unless they hold it already."""
+        counts = self.count(screened)
+        sums = [F.sum(name).alias(name) for name in counts.columns if name not in self._keys]
+        is_due = f"any(batch_no IS NULL) AND coalesce(max(batch_no), -1) < {batch_no}"
+        self._table.merge(
+            counts.unionByName(self._table.read(), allowMissingColumns=True)
+            .groupBy(*self._keys)
+            .agg(*sums, F.expr(f"{is_due} AS is_due"))
+            .where("is_due")
+            .withColumn("batch_no", F.lit(batch_no))
+        )
+
+    def read(self) -> DataFrame:
+        """The totals as of the last batch."""
+        return self._table.read().drop("batch_no")
 
 
-class ReasonCounters:
+class ReasonCounters(RunningTotals):
     """The number of rows, ``n``, per ``source_code`` and ``reason``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "source_code string, reason string, n bigint"
-        self._table = KeyedTable(spark, folder, schema, keys=["source_code", "reason"])
+        super().__init__(spark, folder, schema, keys=["source_code", "reason"])
 
-    def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """The job that keeps the counters current."""
+    def count(self, screened: DataFrame) -> DataFrame:
         reason = F.expr(f"coalesce(reason, '{NO_REASON}') AS reason")
-        counts = screened.groupBy("source_code", reason).agg(F.count("*").alias("n"))
-        return _publish(counts, self._table, checkpoint)
-
-    def read(self) -> DataFrame:
-        """The counters as of the last batch."""
-        return self._table.read()
+        return screened.groupBy("source_code", reason).agg(F.count("*").alias("n"))
 
 
-class HourlyRates:
+class HourlyRates(RunningTotals):
     """``n_rows``, ``n_flagged`` and ``flag_rate`` by the hour in which the names were entered.
 
-    There is no watermark: a row revises its hour however late it comes, and the state grows only by
+    There is no watermark: a row revises its hour however late it comes, and the table grows only by
     one row an hour.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         schema = "hour_start timestamp_ntz, n_rows bigint, n_flagged bigint"
-        self._table = KeyedTable(spark, folder, schema, keys=["hour_start"])
+        super().__init__(spark, folder, schema, keys=["hour_start"])
 
-    def follow(self, screened: DataFrame, checkpoint: str) -> DataStreamWriter:
-        """The job that keeps the hours current."""
+    def count(self, screened: DataFrame) -> DataFrame:
         # date_trunc would pass through the session's time zone, in which some hours don't exist.
         midnight = "CAST(CAST(updated_at AS date) AS timestamp_ntz)"
         hour = f"{midnight} + make_dt_interval(0, hour(updated_at))"
-        hours = (
+        return (
             screened.where("updated_at IS NOT NULL")
             .groupBy(F.expr(f"{hour} AS hour_start"))
             .agg(F.count("*").alias("n_rows"), F.sum("flag").alias("n_flagged"))
         )
-        return _publish(hours, self._table, checkpoint)
 
     def read(self) -> DataFrame:
-        """The hours as of the last batch."""
-        return self._table.read().selectExpr("*", "n_flagged / n_rows AS flag_rate")
-
-
-def _publish(totals: DataFrame, table: KeyedTable, checkpoint: str) -> DataStreamWriter:
-    writer = for_each_batch(totals, checkpoint, lambda changed, _: table.merge(changed))
-    return writer.outputMode("update")
+        return super().read().selectExpr("*", "n_flagged / n_rows AS flag_rate")

@@ -1,6 +1,8 @@
 """The streaming jobs under late and repeated rows, restarts, and batches that are run again."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
 
@@ -8,10 +10,10 @@ from namesieve import Screen, terms_of
 from namesieve.jobs.verdict_store import VerdictStore
 from namesieve.settings import NO_REASON, PATTERN, VARIANT
 from namesieve.streaming import appends
-from namesieve.streaming.feeds import drain, read_feed, read_line_feed, read_screened, screen_stream
+from namesieve.streaming.feeds import drain, read_feed, read_line_feed
 from namesieve.streaming.keys import FlagBursts, upsert_verdicts
 from namesieve.streaming.totals import HourlyRates, ReasonCounters
-from tests.support import bag, entry, feed, gzip_lines, minute, record
+from tests.support import WORDS, bag, entry, feed, gzip_lines, minute, record
 
 DELIVERIES = [
     [entry(1, "a", "bolt", at=130), entry(2, "b", at=200, kind="D", source=None)],
@@ -40,23 +42,31 @@ def run(spark, tmp_path):
     return run_job
 
 
-def test_one_alert_per_entry(spark, screen, run, tmp_path):
+@pytest.fixture(scope="module", params=["compiled", "joined", "with a pasted line"])
+def any_screen(request, spark):
+    """The same words as a small list, as a large one, and beside a line too long to compile."""
+    if request.param == "with a pasted line":
+        return Screen(terms_of(spark, [*WORDS, "lorem ipsum " * 167]))
+    return request.getfixturevalue("screen" if request.param == "compiled" else "large_screen")
+
+
+def test_one_alert_per_entry(spark, any_screen, run, tmp_path):
     output = str(tmp_path / "alerts")
-    run(lambda rows, at: appends.append_alerts(screen_stream(rows, screen), output, at))
+    run(lambda rows, at: appends.append_alerts(rows, any_screen, output, at))
     assert bag(spark.read.parquet(output).select("entry_id")) == bag([(1,), (3,)])
 
 
-def test_counters_count_every_row_once(spark, screen, run, tmp_path):
+def test_counters_count_every_row_once(spark, any_screen, run, tmp_path):
     counters = ReasonCounters(spark, str(tmp_path / "counters"))
-    run(lambda rows, at: counters.follow(screen_stream(rows, screen), at))
+    run(lambda rows, at: counters.follow(rows, any_screen, at))
     assert bag(counters.read()) == bag(
         [("WEB", PATTERN, 2), ("WEB", VARIANT, 1), ("WEB", NO_REASON, 1), (None, NO_REASON, 1)]
     )
 
 
-def test_a_late_row_revises_its_hour_even_one_that_local_clocks_skip(spark, screen, run, tmp_path):
+def test_a_late_row_revises_its_hour_even_one_that_clocks_skip(spark, any_screen, run, tmp_path):
     hours = HourlyRates(spark, str(tmp_path / "hours"))
-    run(lambda rows, at: hours.follow(screen_stream(rows, screen), at))
+    run(lambda rows, at: hours.follow(rows, any_screen, at))
     assert bag(hours.read()) == bag([(minute(120), 3, 3, 1.0), (minute(180), 1, 0, 0.0)])
 
 
@@ -79,7 +89,7 @@ def test_a_late_entry_joins_two_bursts(spark, screen, run, tmp_path):
 def test_bursts_do_not_depend_on_the_batches(spark, screen, tmp_path, size):
     rng = random.Random(5)
     attempts = [
-        (f"k{rng.randrange(40)}", rng.randrange(0, 400, 10), n, rng.choice(["bolt", "rod", "b*lt"]))
+        (f"k{rng.randrange(40)}", rng.randrange(-200, 200, 10), n, rng.choice(["bolt", "rod", "b*lt"]))
         for n in range(400)
     ]
     bursts = FlagBursts(spark, str(tmp_path))
@@ -122,11 +132,38 @@ def test_record_files_are_reflected_once(spark, screen, tmp_path):
     assert len(gzip_lines(tmp_path / "details")) == 2
 
 
-def test_a_large_list_reaches_stateful_jobs_through_a_folder(spark, large_screen, run, tmp_path):
-    with pytest.raises(ValueError, match="append_screened"):
-        screen_stream(read_feed(spark, str(tmp_path)), large_screen)
+def test_a_copy_raises_no_second_alert_after_a_change_of_list(spark, run, tmp_path):
+    output = str(tmp_path / "alerts")
+    screens = (Screen(terms_of(spark, words)) for words in (["bolt"], ["rod", "bolt"]))
+    delivery = [entry(1, "a", "rod", "b*lt"), entry(2, "b", "rod")]
+    run(lambda rows, at: appends.append_alerts(rows, next(screens), output, at), [delivery] * 2)
+    alerts = spark.read.parquet(output).select("entry_id", "reason")
+    assert bag(alerts) == bag([(1, VARIANT), (2, PATTERN)])
+
+
+def test_bursts_read_only_the_days_that_a_batch_touches(spark, screen, tmp_path):
+    def attempts(*minutes):
+        return screen.records(feed(spark, [entry(at, first="bolt", at=at) for at in minutes]))
+
+    day, bursts = 24 * 60, FlagBursts(spark, str(tmp_path))
+    bursts.merge(attempts(*range(0, 2 * day, 30), 5 * day + 1, 5 * day + 2, 5 * day + 3), 0)
+    untouched = [sorted(log.glob("days/day*"))[-1] for log in tmp_path.iterdir()]
+    contents = {file: file.read_bytes() for folder in untouched for file in folder.glob("part-*")}
+    # Files damaged for the test: reading them would fail the batch.
+    for file in contents:
+        file.write_text("unreadable")
+    bursts.merge(attempts(-30, 9 * day), 1)
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert bag(bursts.read().select("first_at", "last_at", "n_entries")) == bag(
+        [(minute(-30), minute(2 * day - 30), 97), (minute(5 * day + 1), minute(5 * day + 3), 3)]
+    )
+
+
+def test_batches_leave_no_intermediate_results(spark, large_screen, run, tmp_path):
+    def checkpoints():
+        return set(Path(urlsplit(spark.sparkContext.getCheckpointDir()).path).iterdir())
 
-    relay, alerts = str(tmp_path / "relay"), str(tmp_path / "alerts")
-    run(lambda rows, at: appends.append_screened(rows, large_screen, "first", relay, at))
-    drain(appends.append_alerts(read_screened(spark, relay), alerts, str(tmp_path / "second")))
-    assert bag(spark.read.parquet(alerts).select("entry_id")) == bag([(1,), (3,)])
+    before, bursts = checkpoints(), FlagBursts(spark, str(tmp_path / "bursts"))
+    run(lambda rows, at: bursts.follow(rows, large_screen, at), DELIVERIES[:1])
+    assert checkpoints() == before
