@@ -18,7 +18,7 @@ class CleanNames:
         self._table = KeyedTable(spark, folder, _SCHEMA, ["record_key"])
 
     def publish(self, feed: DataFrame, screen: Screen) -> None:
-        """Replace the table from a whole feed. Readers see the old one until the new is complete."""
+        """Replace the table, in one step, by the names of a whole feed."""
         self._table.replace(presentable_names(screen.records(feed)))
 
     def read(self) -> DataFrame:

@@ -36,7 +36,7 @@ def salted_join(
 ) -> DataFrame:
     """A shuffled inner join in which the keys that meet ``is_hot`` are shared by all tasks.
 
-    Their rows of ``frame`` are dealt out by the column ``spread_by``, and those of ``table`` copied.
+    Their rows of ``frame`` are dealt out by ``spread_by``, and those of ``table`` copied.
     """
     n_salts = f"if({is_hot}, {shuffle_partitions(frame.sparkSession)}L, 1L)"
     dealt = frame.selectExpr("*", f"pmod(xxhash64({spread_by}), {n_salts}) AS _salt")

@@ -109,8 +109,8 @@ class InlineMatcher:
         keys = self._key_table.selectExpr("origin", "array_join(keys, ' ') AS keys")
         both = self._rule_table.unionByName(keys, allowMissingColumns=True)
         rules, doubts, variants, leet = set(), set(), set(), set()
-        for row in both.selectExpr("origin", "keys", "valid", DOUBT, "term", *Rule._fields).collect():
-            origin, joined_keys, valid, doubt, term, *rule = row
+        rows = both.selectExpr("origin", "keys", "valid", DOUBT, "term", *Rule._fields).collect()
+        for origin, joined_keys, valid, doubt, term, *rule in rows:
             if joined_keys:
                 (leet if origin == "leet" else variants).update(joined_keys.split(" "))
             if valid:

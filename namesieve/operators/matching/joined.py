@@ -178,9 +178,8 @@ class JoinMatcher:
         forms = f"array_distinct({lookup_forms('norm')})"
         keys = f"array_distinct({token_keys('_form', self._disguises)})"
         pairs = f"transform({forms}, _form -> transform({keys}, _one -> (_form, _one)))"
-        probes = values.selectExpr("_value", *self._scope, f"flatten({pairs}) AS _pairs").selectExpr(
-            "* EXCEPT (_pairs)", "inline_outer(_pairs) AS (variant, key)"
-        )
+        paired = values.selectExpr("_value", *self._scope, f"flatten({pairs}) AS _pairs")
+        probes = paired.selectExpr("* EXCEPT (_pairs)", "inline_outer(_pairs) AS (variant, key)")
         return self._join(probes, self._keys, ["key"], is_hot="false").drop("key")
 
     def _join(self, probes: DataFrame, table: DataFrame, keys: list[str], is_hot: str) -> DataFrame:

@@ -130,8 +130,8 @@ def _cut_points(places: DataFrame, n_blocks: int) -> Column:
     sample = sample.limit(_SAMPLED_PER_BLOCK * n_blocks).orderBy(whole)
     rows = sample.select(*(F.col(name).cast("string") for name in places.columns)).collect()
     cuts = [rows[len(rows) * block // n_blocks].asDict() for block in range(1, n_blocks) if rows]
-    texts = constant_array(cuts, f"struct<{', '.join(f'{name} string' for name in places.columns)}>")
-    return texts.cast(f"array<{places.schema.simpleString()}>")
+    fields = ", ".join(f"{name} string" for name in places.columns)
+    return constant_array(cuts, f"struct<{fields}>").cast(f"array<{places.schema.simpleString()}>")
 
 
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:

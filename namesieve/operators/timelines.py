@@ -52,6 +52,7 @@ def presentable_names(screened: DataFrame) -> DataFrame:
     latest, ``earlier`` if it is another, and ``none``, with null names, if there is no such entry.
     """
     time = "struct(coalesce(updated_at, received_at) AS changed_at, entry_id)"
+    names = f"struct({time} AS at, first_name, last_name)"
     is_clean = "change_kind != 'D' AND flag = 0 AND (first_name != '' OR last_name != '')"
     latest = (
         screened.where(IS_USABLE)
@@ -59,7 +60,7 @@ def presentable_names(screened: DataFrame) -> DataFrame:
         .agg(
             F.expr(f"max({time}) AS changed"),
             F.expr(f"max({time}) FILTER (WHERE change_kind = 'D') AS deleted"),
-            F.expr(f"max(({time} AS at, first_name, last_name)) FILTER (WHERE {is_clean}) AS clean"),
+            F.expr(f"max({names}) FILTER (WHERE {is_clean}) AS clean"),
         )
     )
     status = "CASE WHEN shown IS NULL THEN 'none' WHEN shown.at = changed THEN 'current'"
@@ -82,9 +83,9 @@ def evasion_retries(
     """Flagged entries whose key's next entry soon passes with a slight change to the same field."""
     fields = [identifier(column) for column in columns]
     dated = screened.where("record_key != '' AND updated_at IS NOT NULL")
-    entries = dated.selectExpr("record_key", "updated_at", "entry_id", "field_name", "norm", *fields)
-    passed = f"if(field_name IS NULL, struct(entry_id, updated_at, {', '.join(fields)}), NULL)"
     order, is_flagged = ["updated_at", "entry_id"], "field_name IS NOT NULL"
+    entries = dated.selectExpr("record_key", *order, "field_name", "norm", *fields)
+    passed = f"if(field_name IS NULL, struct(entry_id, updated_at, {', '.join(fields)}), NULL)"
     followed = with_next(entries, "record_key", order, passed, is_flagged, has_copies=True)
     choices = " ".join(f"WHEN {quote(name)} THEN next.{identifier(name)}" for name in columns)
     return (

@@ -97,7 +97,7 @@ shown AS (
     FROM usable WHERE n_deletes_since = 0 AND flag = 0 AND (first_name <> '' OR last_name <> '')
     QUALIFY age = min(age) OVER (PARTITION BY record_key))
 SELECT record_key, shown.entry_id, shown.first_name, shown.last_name,
-    CASE WHEN shown.age = 1 THEN 'current' WHEN shown.age > 1 THEN 'earlier' ELSE 'none' END AS status
+    CASE WHEN shown.age = 1 THEN 'current' WHEN shown.age > 1 THEN 'earlier' ELSE 'none' END status
 FROM usable LEFT JOIN shown USING (record_key) WHERE usable.age = 1 AND usable.change_kind <> 'D'"""
 
 

@@ -34,7 +34,7 @@ def write_lines(
 
 
 def as_file_lines(frame: DataFrame, line: str) -> DataFrame:
-    """The lines to write. If a task's first starts like an encoding mark, a real one precedes it."""
+    """The lines to write. A first line that starts like an encoding mark gets a real one."""
     is_first = f"monotonically_increasing_id() % {1 << 33} = 0"
     lines = frame.selectExpr(f"{line} AS line").selectExpr("line", f"{is_first} AS is_first")
     mark = f"if(is_first AND startswith(line, '{_ENCODING_MARK}'), '{_ENCODING_MARK}', '')"

@@ -37,7 +37,11 @@ def screen_stream(
 
     A batch is screened like any table, so the word list may be of any size.
     """
-    return for_each_batch(feed, checkpoint, lambda rows, n: action(screen.records(rows, columns), n))
+
+    def run(batch: DataFrame, batch_no: int) -> None:
+        action(screen.records(batch, columns), batch_no)
+
+    return for_each_batch(feed, checkpoint, run)
 
 
 def for_each_batch(stream: DataFrame, checkpoint: str, action: BatchAction) -> DataStreamWriter:

@@ -23,7 +23,8 @@ class RunningTotals(ABC):
     """Sums by key in a stored table. One folder belongs to one stream and its checkpoint."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
-        self._table, self._keys = KeyedTable(spark, folder, f"{schema}, batch_no bigint", keys), keys
+        self._keys = keys
+        self._table = KeyedTable(spark, folder, f"{schema}, batch_no bigint", keys)
 
     @abstractmethod
     def count(self, screened: DataFrame) -> DataFrame:

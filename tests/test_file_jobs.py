@@ -165,7 +165,8 @@ def test_command_line_stores_a_query_but_never_over_an_existing_folder(spark, sm
 
 def test_with_all_fields_a_word_anywhere_in_the_line_is_flagged(spark, paths, size):
     assert cli.main(["screen", *paths, "--all-fields"], spark) == 0
-    assert sorted(gzip_lines(f"{paths[2]}/verdicts")) == sorted([*VERDICTS[:4], "9,1", *VERDICTS[5:]])
+    verdicts = [line.replace("9,0", "9,1") for line in VERDICTS]
+    assert sorted(gzip_lines(f"{paths[2]}/verdicts")) == sorted(verdicts)
     assert sorted(gzip_lines(f"{paths[2]}/details")) == sorted([*DETAILS, DETAILS[0]])
 
 

@@ -227,11 +227,11 @@ def test_repeated_lines_do_not_make_a_list_large(spark):
 
 def test_any_number_of_context_words_counts(spark):
     settings = spark.range(10_001).selectExpr(
-        "id AS setting_id", "'context' setting_kind", "'' letter", "concat('w', id, 'x') setting_text"
+        "id setting_id", "'context' setting_kind", "'' letter", "concat('w', id, 'x') setting_text"
     )
     screen = Screen(terms_of(spark, ["bolt"]), disguises_from(settings))
-    screened = screen.values(column(spark, "norm", ["w0x blt", "w10000xblt", "w10001x blt"]))
-    assert dict(screened.collect()) == {"w0x blt": PATTERN, "w10000xblt": PATTERN, "w10001x blt": None}
+    expected = {"w0x blt": PATTERN, "w10000xblt": PATTERN, "w10001x blt": None}
+    assert dict(screen.values(column(spark, "norm", expected)).collect()) == expected
     assert disguises_from(settings, VARIANT_KINDS).context_words == ()
 
 

@@ -87,9 +87,9 @@ def test_a_late_entry_joins_two_bursts(spark, screen, run, tmp_path):
 
 
 def test_bursts_do_not_depend_on_the_batches(spark, screen, tmp_path, size):
-    rng = random.Random(5)
+    rng, names = random.Random(5), ["bolt", "rod", "b*lt"]
     attempts = [
-        (f"k{rng.randrange(40)}", rng.randrange(-200, 200, 10), n, rng.choice(["bolt", "rod", "b*lt"]))
+        (f"k{rng.randrange(40)}", rng.randrange(-200, 200, 10), n, rng.choice(names))
         for n in range(400)
     ]
     bursts = FlagBursts(spark, str(tmp_path))

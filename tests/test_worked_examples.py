@@ -1,4 +1,4 @@
-"""Reports on tables so small that each expected row is worked out by hand. All names are made up."""
+"""Reports on tables so small that each row is worked out by hand. All names are made up."""
 
 from datetime import date
 from itertools import count
@@ -48,7 +48,7 @@ def test_a_spike_needs_five_flags_and_thrice_the_rate_of_the_seven_days_before(q
 
     def day(source, number, n_flagged, n_entries):
         names = ["bolt"] * n_flagged + ["alex"] * (n_entries - n_flagged)
-        return [entry(next(ids), first=name, source=source, received=number * DAY) for name in names]
+        return [entry(next(ids), first=n, source=source, received=number * DAY) for n in names]
 
     four_flags = day("four", 1, 4, 4)
     entries = [
@@ -59,7 +59,10 @@ def test_a_spike_needs_five_flags_and_thrice_the_rate_of_the_seven_days_before(q
         *(*day("eight days", 0, 0, 1), *day("eight days", 8, 5, 5)),
     ]
     assert query("flag_rate_spikes", name_records=entries) == bag(
-        [("thrice", date(2025, 3, 12), 10, 5, 0.5, 1 / 6), (None, date(2025, 3, 16), 20, 5, 0.25, 0.0)]
+        [
+            ("thrice", date(2025, 3, 12), 10, 5, 0.5, 1 / 6),
+            (None, date(2025, 3, 16), 20, 5, 0.25, 0.0),
+        ]
     )
 
 
@@ -119,7 +122,7 @@ def test_the_audit_counts_misshapen_and_foreign_lines(query):
 
 def test_a_context_word_counts_once_a_value_and_never_across_fields(query):
     twice = entry(1, first="mother blt mother wdgt", last="holyblt")
-    entries = [twice, twice, entry(2, first="sis", last="blt"), entry(3, first="sister blt holy blt")]
+    entries = [twice, twice, entry(2, "k", "sis", "blt"), entry(3, first="sister blt holy blt")]
     found = query("context_word_hits", name_records=entries)
     assert len(found) == 53
     assert {word: n for word, n in found if n} == {"mother": 2, "holy": 3, "sister": 1}
@@ -162,16 +165,21 @@ def test_a_term_is_covered_by_others_but_not_by_itself(query):
 
 def test_overlap_pools_both_fields_and_counts_an_entry_once(query):
     mixed = entry(1, first="#$%&!", last="b*lt")
-    entries = [mixed, mixed, entry(2, first="bolt w1dg37"), entry(3), entry(4, first="alex", last="")]
+    entries = [mixed, mixed, entry(2, first="bolt w1dg37"), entry(3), entry(4, "k", "alex", "")]
     assert query("detector_overlap", name_records=entries) == bag(
-        [(True, False, True, False, 1), (False, True, False, True, 1), (False, False, False, False, 2)]
+        [
+            (True, False, True, False, 1),
+            (False, True, False, True, 1),
+            (False, False, False, False, 2),
+        ]
     )
 
 
 def test_top_names_tie_by_code_point_and_stop_at_twenty(query):
     singles = [entry(n, first=f"bolt {n:02}") for n in range(21)]
     twice = [entry(30, None, "Widget"), entry(31, "k", "widget"), singles[20]]
-    assert query("top_flagged_names", name_records=[*singles, *twice, entry(40, last="b*lt")]) == bag(
+    entries = [*singles, *twice, entry(40, last="b*lt")]
+    assert query("top_flagged_names", name_records=entries) == bag(
         [
             (PATTERN, 1, "widget", 2, 1),
             *((PATTERN, n + 2, f"bolt {n:02}", 1, 1) for n in range(19)),
@@ -237,7 +245,8 @@ def test_a_clean_name_is_the_last_one_since_the_last_delete(query):
         *(entry(1, "current", "ann", at=1), entry(2, "current", None, "lee", at=1)),
         *(entry(3, "earlier", "ann", "lee", at=1), entry(4, "earlier", "bolt", "roe", at=2)),
         *(entry(5, "earlier", "", at=None, received=3), entry(6, "earlier", "eve", at=9, kind="X")),
-        *(entry(7, "none", "ann"), entry(8, "none", at=1, kind="D"), entry(9, "none", "bolt", at=2)),
+        *(entry(7, "none", "ann"), entry(8, "none", at=1, kind="D")),
+        entry(9, "none", "bolt", at=2),
         *(entry(10, "gone", "ann"), entry(11, "gone", "ann", kind="D"), entry(12, "", "ann")),
     ]
     assert query("publish_clean_names", name_records=entries * 2) == bag(
