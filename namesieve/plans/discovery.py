@@ -16,6 +16,7 @@ from namesieve.operators.variants import dictionary_entries
 from namesieve.plans import shared_sql as sql
 from namesieve.plans.inputs import feed, listed_terms, pooled_terms, standard_screen
 from namesieve.session import scratch_folder
+from namesieve.sources.folders import store_scratch
 
 _PASSING_TOKENS_SQL = """
 passing_tokens AS (
@@ -140,7 +141,7 @@ GROUP BY letter, symbol"""
 def variant_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small filter of all variants, and show which strings of the feed it lets through."""
     entries = dictionary_entries(distinct_terms(pooled_terms(spark, data_dir)))
-    members = entries.selectExpr("variant AS candidate")
+    members = store_scratch(entries.selectExpr("variant AS candidate"), "variants")
     prefilter = Prefilter.build(members, "candidate", scratch_folder(spark, "prefilter"))
     norms = field_values(feed(spark, data_dir)).select("norm").distinct()
     forms = norms.selectExpr(f"explode({lookup_forms('norm')}) AS candidate").distinct()

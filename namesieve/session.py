@@ -56,6 +56,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run within the application's own JVM."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder, visible to all executors, that ``spark.checkpoint.dir`` names.
 
@@ -67,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     given = None if current in _own_checkpoint_dirs else current
     folder = spark.conf.get(CHECKPOINT_DIR, None) or given
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
         folder = _local_folder()
     folder = folder.rstrip("/")
