@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import os
 import zipfile
 from collections.abc import Callable
 from functools import cache
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql.types import StructType
 
 import namesieve
-from namesieve.session import scratch_folder
+from namesieve.session import is_local, scratch_folder
 from namesieve.sources.folders import write_bytes
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -45,7 +46,12 @@ def per_group(step: Callable, schema: StructType | str, *sides: GroupedData) ->
 
 @cache
 def _ship_library(spark: SparkSession) -> None:
-    package, archive = Path(namesieve.__file__).parent, io.BytesIO()
+    package, environment = Path(namesieve.__file__).parent, spark.sparkContext.environment
+    if is_local(spark):
+        folders = str(package.parent), environment.get("PYTHONPATH")
+        environment["PYTHONPATH"] = os.pathsep.join(filter(None, folders))
+        return
+    archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w") as modules:
         for module in package.rglob("*.py"):
             modules.writestr(str(module.relative_to(package.parent)), module.read_bytes())
