@@ -26,20 +26,25 @@ from namesieve.llm.dedup.anchors import Stretches, find_stretches
 from namesieve.llm.dedup.suffix_sort import sort_suffixes
 
 CENSUS = "bucket long, block long, anchors array<int>, repeats array<boolean>, variety array<int>"
-SHARED = "block long, anchor long, is_hot boolean"
+SHARED = "block long, anchors array<long>, hot_anchors array<long>"
 CONTEXTS = "key long, block long, number long, doc_id long, anchor_at long, context binary"
 REPEATS = "block long, number long, start long, end long"
 CUTS = "spans array<struct<start: long, end: long>>, kept binary"
 
 
 class _Block:
-    """Documents in an order that doesn't depend on how they arrived: by id, with nulls last."""
+    """Documents in an order that doesn't depend on how they arrived: by id, with nulls last.
+
+    A document ``is_copy`` if an earlier one has the same text; it then needs no search.
+    """
 
     def __init__(self, rows: pa.Table, doc_id: str, text: str):
         self.rows = rows.sort_by([(doc_id, "ascending"), (text, "ascending")])
         self.number = rows["block"][0].as_py()
         self.doc_ids = self.rows[doc_id].drop_null().cast(pa.int64()).to_numpy()
-        self.data, self.offsets = flat_bytes(self.rows[text].fill_null(""))
+        texts = self.rows[text].fill_null("").combine_chunks()
+        self.data, self.offsets = flat_bytes(texts)
+        self.is_copy = _has_earlier(texts[: len(self.doc_ids)], self.doc_ids)
 
     def rows_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
@@ -68,7 +73,7 @@ class PassageSteps:
     def census(self, rows: pa.Table) -> pa.Table:
         """For one block: each anchor, if it ``repeats`` here, and its unlike stretches less one."""
         block = _Block(rows, self.doc_id, self.text)
-        found = Stretches.join(self._stretches(block))
+        found = self._stretches(block)
         anchors, counts = np.unique(found.anchors, return_counts=True)
         again = found.take(_is_among(found.anchors, anchors[counts > 1]))
         unlike = again.anchors[np.unique(again.digests, return_index=True)[1]]
@@ -90,19 +95,20 @@ class PassageSteps:
         low_bits, repeats, variety = (
             pc.list_flatten(census[name]).to_numpy() for name in ("anchors", "repeats", "variety")
         )
-        blocks = np.repeat(census["block"].to_numpy(), pc.list_value_length(census["anchors"]))
         marks = np.sort(low_bits.astype(np.int64) << 32 | np.arange(len(low_bits)))
         order, runs = marks & 0xFFFFFFFF, run_offsets(marks >> 32)
-        is_shared = repeats[order] | (np.diff(runs) > 1)[rows_of(runs)]
-        is_hot = (row_sums(variety[order], runs) > self.hot_variety)[rows_of(runs)]
-        chosen, high_bits = order[is_shared], census["bucket"][0].as_py() << 32
-        return pa.table(
-            {
-                "block": blocks[chosen],
-                "anchor": high_bits | low_bits[chosen].view(np.uint32).astype(np.int64),
-                "is_hot": is_hot[is_shared],
-            }
-        )
+        groups = np.empty_like(order)
+        groups[order] = rows_of(runs)
+        anchors = census["bucket"][0].as_py() << 32 | low_bits.view(np.uint32).astype(np.int64)
+        offsets = offsets_of(pc.list_value_length(census["anchors"]))
+
+        def for_each_block(chosen: np.ndarray) -> pa.ListArray:
+            return list_array(anchors[chosen], offsets_of(chosen)[offsets])
+
+        shared = for_each_block(repeats | (np.diff(runs) > 1)[groups])
+        hot = for_each_block((row_sums(variety[order], runs) > self.hot_variety)[groups])
+        replies = pa.table({"block": census["block"], "anchors": shared, "hot_anchors": hot})
+        return replies.filter(shared.value_lengths().to_numpy() > 0)
 
     def contexts(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """For one block: the bytes of each distinct suspect, and the first document to hold it."""
@@ -170,23 +176,26 @@ class PassageSteps:
         return marked.append_column("kept", kept)
 
     def _covered(self, block: _Block, findings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The repeated part of each suspect: all of it, if an earlier document here has it too."""
-        suspects = self._suspects(block, findings.filter(findings["anchor"].is_valid()))
+        """The copies, and each suspect's repeated part: all, if an earlier text here has it too."""
+        suspects = self._suspects(block, findings)
         repeats = findings.filter(findings["number"].is_valid())
         found = np.zeros((2, len(suspects.firsts)), np.int64)
         found[:, repeats["number"].to_numpy()] = repeats["start"], repeats["end"]
 
         starts, ends, *_ = suspects.stretches
         doc_ids = block.doc_ids[block.rows_at(starts)]
-        is_copy = doc_ids > doc_ids[suspects.firsts][suspects.numbers]
-        starts, ends = np.where(is_copy, [starts, ends], starts + found[:, suspects.numbers])
-        return starts[ends > starts], ends[ends > starts]
+        is_later = doc_ids > doc_ids[suspects.firsts][suspects.numbers]
+        parts = np.where(is_later, [starts, ends], starts + found[:, suspects.numbers])
+        copies = np.flatnonzero(block.is_copy)
+        starts, ends = np.hstack([parts, block.offsets[[copies, copies + 1]]])
+        is_long = ends - starts >= self.window
+        return np.sort(starts[is_long]), np.sort(ends[is_long])
 
     def _suspects(self, block: _Block, shared: pa.Table) -> _Suspects:
         """A stretch with a hot anchor is split into single windows, which spread over all tasks."""
-        found = Stretches.join(self._stretches(block))
-        found = found.take(_is_among(found.anchors, shared["anchor"]))
-        is_hot = _is_among(found.anchors, shared["anchor"].filter(shared["is_hot"]))
+        found = self._stretches(block)
+        found = found.take(_is_among(found.anchors, pc.list_flatten(shared["anchors"])))
+        is_hot = _is_among(found.anchors, pc.list_flatten(shared["hot_anchors"]))
         n_parts = np.where(is_hot, found.ends - found.starts - self.window + 1, 1)
         sources, starts = rows_of(offsets_of(n_parts)), ranges(found.starts, n_parts)
         found, is_hot = found.take(sources), is_hot[sources]
@@ -198,18 +207,20 @@ class PassageSteps:
         firsts = np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
         return _Suspects(found._replace(starts=starts, ends=ends), is_hot, numbers, firsts)
 
-    def _stretches(self, block: _Block):
-        """Stretches of the documents that have an id, with anchors cut to a bucket and 32 bits."""
-        for part in find_stretches(block.data, block.offsets[: len(block.doc_ids) + 1], self.window):
-            buckets = (part.anchors >> 32) % self.n_buckets
-            yield part._replace(anchors=buckets << 32 | part.anchors & 0xFFFFFFFF)
+    def _stretches(self, block: _Block) -> Stretches:
+        """Those of the originals that have an id, with anchors cut to a bucket and 32 bits."""
+        with_ids = block.offsets[: len(block.doc_ids) + 1]
+        found = Stretches.join(find_stretches(block.data, with_ids, self.window))
+        found = found.take(~block.is_copy[block.rows_at(found.starts)])
+        buckets = (found.anchors >> 32) % self.n_buckets
+        return found._replace(anchors=buckets << 32 | found.anchors & 0xFFFFFFFF)
 
 
 def _is_among(values: np.ndarray, wanted) -> np.ndarray:
     return pc.is_in(values, pa.array(np.asarray(wanted))).to_numpy(zero_copy_only=False)
 
 
-def _has_earlier(classes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+def _has_earlier(classes: np.ndarray | pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     """Whether a member of the same class has a smaller id."""
     codes = dense_codes(classes)
     least = np.full(len(codes), np.iinfo(np.int64).max)

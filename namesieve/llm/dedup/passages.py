@@ -5,6 +5,7 @@ Data Makes Language Models Better", 2022). But only suffixes at *anchors* (see `
 sorted, and only at those that occur twice:
 
 1. Documents are dealt into blocks of a few megabytes. This is the only shuffle of whole texts.
+   Copies of a text go to one block, and are settled there, unless they would overfill it.
 2. Blocks send out four bytes for each anchor, and learn which of them are shared.
 3. Blocks send the bytes around each shared anchor, once however often they hold them.
 4. These are suffix-sorted by anchor (see ``suffix_sort``), which finds the repeated windows.
@@ -24,9 +25,13 @@ from pyspark.sql.types import StructType
 from namesieve.llm.columns import named, unused_name
 from namesieve.llm.dedup import passage_steps as steps
 from namesieve.llm.workers import per_group, prepare_workers
+from namesieve.operators.joins import Lookup
+from namesieve.sources.folders import store_scratch
 
 # Where every anchor is shared, the bytes around them are about this many times a block's own.
 _CONTEXT_EXPANSION = 4
+# What a row counts for besides its text.
+_ROW_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -69,7 +74,8 @@ def with_repeated_spans(
     prepare_workers(documents.sparkSession)
     names = {name: f"c{place}" for place, name in enumerate(documents.columns)}
     rows = documents.toDF(*names.values())
-    n_blocks = _n_blocks(rows, names[text], passages.block_bytes)
+    dealt, n_blocks = _in_blocks(rows, names[doc_id], names[text], passages.block_bytes)
+    blocks = dealt.repartition("block").groupBy("block")
     task = steps.PassageSteps(
         names[doc_id],
         names[text],
@@ -78,9 +84,6 @@ def with_repeated_spans(
         passages.hot_variety,
         passages.whole_characters,
     )
-    # The input partition is a salt, for rows that are repeated id and all.
-    dealt = F.xxhash64(names[doc_id], names[text], F.spark_partition_id())
-    blocks = rows.withColumn("block", F.pmod(dealt, n_blocks)).repartition("block").groupBy("block")
 
     census = per_group(task.census, steps.CENSUS, blocks)
     shared = per_group(task.shared, steps.SHARED, census.groupBy("bucket"))
@@ -113,8 +116,16 @@ def remove_repeated_passages(
     )
 
 
-def _n_blocks(rows: DataFrame, text: str, block_bytes: int) -> int:
-    """Enough for the cores and for the bytes, of which a row has some even without a text."""
-    (n_bytes,) = rows.selectExpr(f"sum(coalesce(octet_length({text}), 0) + 64L)").first()
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return max(n_cores, (n_bytes or 0) // block_bytes + 1)
+def _in_blocks(rows: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
+    """The rows with a ``block``, and the number of blocks: enough for the bytes and the cores."""
+    keyed = rows.withColumn("digest", F.xxhash64(text))
+    load = F.expr(f"sum(coalesce(octet_length({text}), 0) + {_ROW_BYTES}L) AS n_bytes")
+    loads = store_scratch(keyed.groupBy("digest").agg(load), "text-sizes")
+    (n_bytes,) = loads.selectExpr("coalesce(sum(n_bytes), 0)").first()
+    n_blocks = max(rows.sparkSession.sparkContext.defaultParallelism, n_bytes // block_bytes + 1)
+
+    floods = Lookup(loads.where(F.col("n_bytes") > block_bytes // 2), ["digest"])
+    # The input partition is a further salt, for rows that are repeated id and all.
+    salt = F.when(F.col("flood").isNotNull(), F.xxhash64(doc_id, F.spark_partition_id()))
+    block = F.pmod(F.xxhash64("digest", salt), n_blocks).alias("block")
+    return floods.attach(keyed, ["digest"], "flood").select(*rows.columns, block), n_blocks

@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from namesieve.llm.arrays import offsets_of
+from namesieve.llm.dedup import passages
 from namesieve.llm.dedup.anchors import Stretches, find_stretches
 from namesieve.llm.dedup.passage_steps import PassageSteps
 from namesieve.llm.dedup.passages import Passages, remove_repeated_passages, with_repeated_spans
@@ -33,10 +34,10 @@ def suffix_array(text, groups=None, bases=None):
     return sort_suffixes(np.frombuffer(text, np.uint8), starts, ends, groups, bases)
 
 
-def assert_equals_brute_force(spark, rows, passages):
-    found = with_repeated_spans(documents(spark, rows), passages).select("doc_id", "repeats.*")
+def assert_equals_brute_force(spark, rows, options):
+    found = with_repeated_spans(documents(spark, rows), options).select("doc_id", "repeats.*")
     assert Counter((doc, tuple(map(tuple, spans)), kept) for doc, spans, kept in found.collect()) == (
-        Counter(brute_force.repeated_spans(rows, passages.min_bytes))
+        Counter(brute_force.repeated_spans(rows, options.min_bytes))
     )
 
 
@@ -107,6 +108,13 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
     assert largest_group(hot_variety=50) <= 51 < largest_group(hot_variety=10_000) < 510
 
 
+def test_copies_share_a_block_unless_they_would_overfill_it(spark):
+    text = "CASE WHEN id % 3 = 0 THEN 'flood' ELSE string(id DIV 6) END AS text"
+    dealt, n_blocks = passages._in_blocks(spark.range(9000).selectExpr("id", text), "id", "text", 20_000)
+    assert dealt.where("text != 'flood'").select("text", "block").distinct().count() == 1500
+    assert dealt.groupBy("block").count().agg({"count": "max"}).first()[0] < 1.5 * 9000 / n_blocks
+
+
 def test_removal_cuts_whole_characters_and_keeps_other_columns(spark):
     middle = "x" * 48
     # "é" and "ĩ" end in the same byte, and "é" and "è" start with the same one.
