@@ -89,6 +89,6 @@ def _least_places(values: np.ndarray, width: int) -> np.ndarray:
 
 @cache
 def _power_tables(count: int) -> tuple[np.ndarray, np.ndarray]:
-    """``base^(i + 2)`` and ``base^-(i + 1)``: their product scrambles even a string's first byte."""
+    """``base^(i + 2)`` and ``base^-(i + 1)``: together they scramble even a first byte."""
     powers = np.cumprod(np.full(count + 1, _BASE, np.uint64))[1:]
     return powers, np.cumprod(np.full(count, pow(_BASE, -1, 1 << 64), np.uint64))

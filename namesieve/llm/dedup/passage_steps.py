@@ -51,7 +51,7 @@ class _Block:
 
 
 class _Suspects(NamedTuple):
-    """A block's stretches with a shared anchor. Equal ones have one number; ``firsts`` lead them."""
+    """A block's stretches with a shared anchor. Equal ones share a number with the first."""
 
     stretches: Stretches
     is_hot: np.ndarray
@@ -63,6 +63,7 @@ class _Suspects(NamedTuple):
 class PassageSteps:
     """Functions from Arrow tables to Arrow tables, in the order in which they run."""
 
+    row_schema: pa.Schema
     doc_id: str
     text: str
     window: int
@@ -172,8 +173,9 @@ class PassageSteps:
 
         kept = np.delete(block.data, ranges(starts, ends - starts))
         kept = binary_array(kept, block.offsets - offsets_of(ends - starts)[first_spans])
-        marked = block.rows.drop_columns("block").append_column("spans", spans)
-        return marked.append_column("kept", kept)
+        # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
+        unchanged = block.rows.drop_columns("block").cast(self.row_schema)
+        return unchanged.append_column("spans", spans).append_column("kept", kept)
 
     def _covered(self, block: _Block, findings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The copies, and each suspect's repeated part: all, if an earlier text here has it too."""

@@ -20,6 +20,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from namesieve.llm.columns import named, unused_name
@@ -77,6 +78,7 @@ def with_repeated_spans(
     dealt, n_blocks = _in_blocks(rows, names[doc_id], names[text], passages.block_bytes)
     blocks = dealt.repartition("block").groupBy("block")
     task = steps.PassageSteps(
+        to_arrow_schema(rows.schema),
         names[doc_id],
         names[text],
         passages.min_bytes,
@@ -94,8 +96,9 @@ def with_repeated_spans(
     schema = StructType([*rows.schema, *StructType.fromDDL(steps.CUTS)])
     cut = per_group(task.cut, schema, blocks, findings.groupBy("block"))
 
-    own = [F.col(code).alias(name) for name, code in names.items() if name.lower() != output.lower()]
-    return cut.select(*own, F.struct("spans", "kept").alias(output))
+    others = (name for name in names if name.lower() != output.lower())
+    restored = (F.col(names[name]).alias(name) for name in others)
+    return cut.select(*restored, F.struct("spans", "kept").alias(output))
 
 
 def remove_repeated_passages(

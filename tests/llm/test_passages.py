@@ -36,9 +36,8 @@ def suffix_array(text, groups=None, bases=None):
 
 def assert_equals_brute_force(spark, rows, options):
     found = with_repeated_spans(documents(spark, rows), options).select("doc_id", "repeats.*")
-    assert Counter((doc, tuple(map(tuple, spans)), kept) for doc, spans, kept in found.collect()) == (
-        Counter(brute_force.repeated_spans(rows, options.min_bytes))
-    )
+    plain = [(doc, tuple(map(tuple, spans)), kept) for doc, spans, kept in found.collect()]
+    assert Counter(plain) == Counter(brute_force.repeated_spans(rows, options.min_bytes))
 
 
 @settings(deadline=None, database=None)
@@ -101,7 +100,7 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
     block = pa.table({"id": range(999), "text": texts, "block": [0] * 999})
 
     def largest_group(hot_variety):
-        task = PassageSteps("id", "text", 50, 1, hot_variety, whole_characters=False)
+        task = PassageSteps(block.schema, "id", "text", 50, 1, hot_variety, whole_characters=False)
         contexts = task.contexts(block, task.shared(task.census(block)))
         return max(Counter(contexts["key"].to_pylist()).values())
 
@@ -110,7 +109,8 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
 
 def test_copies_share_a_block_unless_they_would_overfill_it(spark):
     text = "CASE WHEN id % 3 = 0 THEN 'flood' ELSE string(id DIV 6) END AS text"
-    dealt, n_blocks = passages._in_blocks(spark.range(9000).selectExpr("id", text), "id", "text", 20_000)
+    rows = spark.range(9000).selectExpr("id", text)
+    dealt, n_blocks = passages._in_blocks(rows, "id", "text", 20_000)
     assert dealt.where("text != 'flood'").select("text", "block").distinct().count() == 1500
     assert dealt.groupBy("block").count().agg({"count": "max"}).first()[0] < 1.5 * 9000 / n_blocks
 
@@ -125,6 +125,13 @@ def test_removal_cuts_whole_characters_and_keeps_other_columns(spark):
     assert_clashes_kept(rest, *clashes)
 
 
+def test_columns_of_any_type_pass_through(spark):
+    frame = spark.sql("""SELECT 1 AS doc_id, 'a' AS text, TIMESTAMP '2025-03-09 12:00' AS seen,
+                                NULL AS nothing, 1.5 AS price, map('k', array(now())) AS nested""")
+    rest = remove_repeated_passages(frame)
+    assert rest.dtypes == frame.dtypes and rest.first()[:5] == frame.first()[:5]
+
+
 def test_texts_are_shuffled_once(spark, small_data):
     marked = with_repeated_spans(spark.read.parquet(f"{small_data}/documents.parquet"))
     marked.collect()
