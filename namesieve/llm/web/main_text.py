@@ -7,7 +7,9 @@ links. The best container is the article, together with those of its siblings th
 
 from __future__ import annotations
 
-from collections import Counter
+import re
+from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
 from typing import NamedTuple
@@ -26,7 +28,15 @@ _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # Tags, and words of a class, id or role, by which a page marks its article, and what they earn.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 _CONTENT_POINTS = 25
+_LEAST_SIBLING_POINTS = 10
 _FULL_PARAGRAPH_CHARS = 25
+# Elements that are paragraphs themselves. Text in any other block is a paragraph within it.
+_PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt"}
+# Headings that open a part which follows the article, however that part is marked up.
+_APPENDIX_HEADING = re.compile(
+    r"[\d ]*((reader )?comments?|replies|leave a \w+|related (articles|posts|stories))[\d ():]*",
+    re.IGNORECASE,
+)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
@@ -58,83 +68,114 @@ class _Paragraph(NamedTuple):
     link_chars: int
 
 
+@dataclass(slots=True)
+class _Content:
+    """What an element holds. ``own_points`` are from its own paragraphs, not from deeper ones."""
+
+    first: _Paragraph
+    chars: int = 0
+    link_chars: int = 0
+    points: float = 0
+    own_points: float = 0
+
+    @property
+    def link_density(self) -> float:
+        return self.link_chars / self.chars
+
+    @property
+    def is_one_paragraph(self) -> bool:
+        return self.chars == len(self.first.text)
+
+
 class _ScoredPage:
     def __init__(self, page: Page):
         self._elements, self._paragraphs = page.elements, _paragraphs(page)
-        self._chars, self._link_chars, self._n_paragraphs = Counter(), Counter(), Counter()
-        for text, block, link_chars in self._paragraphs:
-            self._chars[block] += len(text)
-            self._link_chars[block] += link_chars
-            self._n_paragraphs[block] += 1
-        for element in page.elements[:0:-1]:
-            if element in self._chars:
-                for totals in (self._chars, self._link_chars, self._n_paragraphs):
-                    totals[element.parent] += totals[element]
-        self._points = Counter()
+        self._contents: dict[Element, _Content] = {}
         for paragraph in self._paragraphs:
-            self._award(paragraph)
-        self._top_score = max(map(self._score, self._points), default=0)
+            self._add(paragraph)
+        for element in page.elements[:0:-1]:
+            if content := self._contents.get(element):
+                self._contents[element.parent].chars += content.chars
+                self._contents[element.parent].link_chars += content.link_chars
+        for element in page.elements[:0:-1]:
+            if self._is_wrapped(element):
+                self._contents[element.parent].own_points += self._contents[element].own_points
 
     def article_text(self) -> str:
         if not self._paragraphs:
             return ""
-        best, kept = self._best_container(), set()
-        for element in self._elements:
-            if element is best or (element.parent is best.parent and self._joins(element, best)):
-                kept.add(element)
-            elif element.parent in kept and not self._is_link_list(element):
-                kept.add(element)
+        scored = (element for element, content in self._contents.items() if content.points)
+        top = max(scored, key=self._score)
+        best, least_points = self._widened(top), max(_LEAST_SIBLING_POINTS, self._score(top) / 5)
         if self._is_link_list(best) and not _is_marked(best):
             return ""
+        kept = {best}
+        for element in filter(self._contents.__contains__, self._elements):
+            is_sibling = element.parent is best.parent
+            if element.parent in kept or is_sibling and self._joins(element, best, least_points):
+                if not self._is_link_list(element) and not self._is_appendix(element):
+                    kept.add(element)
         return " ".join(text for text, block, _ in self._paragraphs if block in kept)
 
-    def _award(self, paragraph: _Paragraph) -> None:
-        text, container, _ = paragraph
+    def _add(self, paragraph: _Paragraph) -> None:
+        text, container, link_chars = paragraph
+        around = container
+        while around and around not in self._contents:
+            self._contents[around], around = _Content(paragraph), around.parent
+        self._contents[container].chars += len(text)
+        self._contents[container].link_chars += link_chars
+
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
         points *= min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
-        if self._is_paragraph(container):
-            container = container.parent or container
+        if container.tag in _PARAGRAPH_TAGS:
+            container = container.parent
+        self._contents[container].own_points += points
         for share in _ANCESTOR_SHARES:
-            self._points[container] += share * points
+            self._contents[container].points += share * points
             if not (container := container.parent):
                 break
 
-    def _best_container(self) -> Element:
-        """The top scorer, widened to the ``<article>`` it is part of and over mere wrappers."""
-        best = around = max(self._points, key=self._score)
+    def _score(self, container: Element) -> float:
+        content = self._contents[container]
+        bonus = _CONTENT_POINTS if _is_marked(container) else 0
+        return (content.points + bonus) * (1 - content.link_density)
+
+    def _widened(self, container: Element) -> Element:
+        """The ``<article>`` that a container is part of, or else its outermost mere wrapper."""
+        around = container
         while around and around.tag != "article":
             around = around.parent
-        while best.parent and self._chars[best.parent] == self._chars[best]:
-            best = best.parent
-        return around or best
+        while self._is_wrapped(container):
+            container = container.parent
+        return around or container
 
-    def _joins(self, sibling: Element, best: Element) -> bool:
+    def _joins(self, sibling: Element, best: Element, least_points: float) -> bool:
         """Whether a sibling of the best container is another part of the same article."""
-        if not self._chars[sibling] or self._link_density(sibling) >= 0.25:
+        own, other = self._contents[sibling], self._contents[best]
+        style = sibling.attributes.get("class")
+        looks_alike = (sibling.tag, style) == (best.tag, best.attributes.get("class"))
+        if own.link_density >= 0.25 or best.tag == "article" and not looks_alike:
             return False
-        style = sibling.tag, sibling.attributes.get("class")
-        looks_alike = style == (best.tag, best.attributes.get("class"))
-        if best.tag == "article" and not looks_alike:
-            return False
-        if sibling.tag in HEADINGS or (looks_alike and (style[1] or best.tag == "section")):
+        if sibling.tag in HEADINGS or looks_alike and (style or best.tag == "section"):
             return True
-        if sibling.tag == "p":
-            return self._chars[sibling] >= _FULL_PARAGRAPH_CHARS
-        return self._score(sibling) >= max(10, self._top_score / 5)
+        if looks_alike and own.is_one_paragraph and other.is_one_paragraph:
+            return own.first.block.tag == other.first.block.tag
+        if sibling.tag in _PARAGRAPH_TAGS:
+            return own.chars >= _FULL_PARAGRAPH_CHARS
+        return _is_marked(sibling) or not own.is_one_paragraph and own.own_points >= least_points
 
-    def _score(self, container: Element) -> float:
-        bonus = _CONTENT_POINTS if _is_marked(container) else 0
-        return (self._points[container] + bonus) * (1 - self._link_density(container))
-
-    def _link_density(self, element: Element) -> float:
-        return self._link_chars[element] / max(self._chars[element], 1)
-
-    def _is_paragraph(self, element: Element) -> bool:
-        return self._n_paragraphs[element] == 1 and not _is_marked(element)
+    def _is_wrapped(self, element: Element) -> bool:
+        """Whether an element holds all the text of its parent."""
+        own, around = self._contents.get(element), self._contents.get(element.parent)
+        return bool(own and around) and own.chars == around.chars
 
     def _is_link_list(self, element: Element) -> bool:
-        is_prose = element.tag in HEADINGS or element.tag in ("p", "li", "td", "th", "dd", "dt")
-        return not is_prose and self._link_density(element) > 0.6
+        is_prose = element.tag in _PARAGRAPH_TAGS or element.tag in ("td", "th")
+        return not is_prose and self._contents[element].link_density > 0.6
+
+    def _is_appendix(self, element: Element) -> bool:
+        text, block, _ = self._contents[element].first
+        return block.tag in HEADINGS and bool(_APPENDIX_HEADING.fullmatch(text))
 
 
 def _is_marked(element: Element) -> bool:
@@ -154,5 +195,5 @@ def _paragraphs(page: Page) -> list[_Paragraph]:
     return paragraphs
 
 
-def _squeezed(texts) -> str:
+def _squeezed(texts: Iterable[str]) -> str:
     return " ".join("".join(texts).split())

@@ -12,6 +12,7 @@ from tests.support import bag
 
 A, B, C, OTHER = (" ".join(prose(60, seed).split()) for seed in "abcd")
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}, and more</a>' for n in range(30))
+FRAGMENTS = [*"<>/&;!-[ x", "<p>", "<div>", "</div>", "<article>", "<li>", "<a href>", "</b>"]
 PAGES = {
     "marked up by its tags": f"""<head><title>Site</title><style>p{{}}</style>
         <script>var t = "</p>";</script></head><header>{OTHER}</header><nav><ul>{LINKS}</ul></nav>
@@ -25,12 +26,15 @@ PAGES = {
         <div><p>Short.</p><p>Tiny.</p></div>""",
     "outweighed by links": f"""<div>{f'<p><a href="/">{OTHER}</a> Hi' * 9}</div>
         <div><p>{A}<p>{B}<p>{C}</div>""",
-    "split among siblings": f"""<div><div class="k"><p>{A}<p>{B}</div><div class="z"><ul>{LINKS}</ul>
-        </div><div class="k"><p>{C}</div></div>""",
+    "split among siblings": f"""<div><div class="k"><p>{A}<p>{B}</div><div class="z"><ul>{LINKS}
+        </ul></div><div class="k"><p>{C}</div></div>""",
     "split into sections": f"""<article><section><div><p>{A}<p>{B}</div></section>
         <section><div><div><p>{C}</div></div></section></article><div><p>{OTHER}</div>""",
-    "within a form and a table": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>{A}</h1>{B}<br><br>
-        {C}</table></form>""",
+    "within a form and a table": f"""<form><table><tr><td><ul>{LINKS}</ul><td><h1>{A}</h1>{B}<br>
+        <br>{C}</table></form>""",
+    "beside comments that no class names": f"""<div class="x1">{OTHER}</div><div class="x2"><p>{A}
+        <p>{B}<p>{C}<div><h3>2 Comments</h3><p>{OTHER}</div></div>
+        <div class="x3">{f"<div><b>Name</b><p>{OTHER}</div>" * 4}</div>""",
     "in divisions": f"<div><div>{A}</div><div>{B}</div><div>{C}</div></div><ul>{LINKS}</ul>",
     "with stray and misnested tags": f"</div><b><div>{A}</b> {B}</span></p>{C}<!-- {OTHER} -->",
 }
@@ -45,7 +49,9 @@ def test_the_article_is_found_whole_and_alone(page):
     ("page", "text"),
     [
         ("plain\n text", "plain text"),
-        ("<p>f<b>oo</b> &amp;amp; &lt;p&gt; &#233;&eacute;&#x1F642; 1 < 2", "foo &amp; <p> éé🙂 1 < 2"),
+        ("<p>f<b>oo</b> 1 < 2", "foo 1 < 2"),
+        ("&amp;amp; &lt;p&gt; &#233;&eacute;&#x1F642;", "&amp; <p> éé🙂"),
+        ('<div class="x"><p>first</div><div class="y"><p>other</div>', "first"),
         ("<article><h1>Hi</h1><p>a<br>b<li>c<li>d</article><p>" + OTHER, "Hi a b c d"),
         (f'<div class="ad">{OTHER}</div><article></article><footer>{OTHER}', ""),
         (f"<ul>{LINKS}</ul>", ""),
@@ -58,7 +64,7 @@ def test_small_pages(page, text):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/&;!-[ x", "p", "div", "article", "<li>", "<a href>", "</b>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
