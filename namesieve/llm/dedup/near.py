@@ -59,7 +59,8 @@ def with_duplicate_groups(
     their texts, not by their ids. A null id counts as the greatest, and all rows that tie on their
     group's least id are ``kept``. An empty table stays empty.
     """
-    grouped, group = _attach_groups(documents, similarity, doc_id, text, tiling)
+    groups = _text_groups(documents, similarity, doc_id, text, tiling)
+    grouped, group = _attach(groups, documents, text)
     first = F.when(F.col(group).isNull(), named(doc_id)).otherwise(F.col(f"{group}.component_id"))
     added = {
         "n_shingles": F.coalesce(f"{group}.n_shingles", F.lit(0)),
@@ -77,7 +78,8 @@ def drop_near_duplicates(
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Keep exactly one row of each group of :func:`with_duplicate_groups`, also where ids tie."""
-    grouped, group = _attach_groups(documents, similarity, doc_id, text, tiling)
+    groups = _text_groups(documents, similarity, doc_id, text, tiling)
+    grouped, group = _attach(groups.where("n_rows > 1 OR NOT leads"), documents, text)
     is_first = F.col(f"{group}.leads") & F.col(f"{group}.component_id").eqNullSafe(named(doc_id))
     firsts = grouped.where(F.col(group).isNull() | is_first)
     # Only a text with copies can be in a repeated row, so the other rows needn't be shuffled.
@@ -87,10 +89,10 @@ def drop_near_duplicates(
     return firsts.where(~has_copies).union(once.drop(digest)).drop(group)
 
 
-def _attach_groups(
+def _text_groups(
     documents: DataFrame, similarity: Similarity, doc_id: str, text: str, tiling: Tiling
-) -> tuple[DataFrame, str]:
-    """The documents with a struct that describes the group of their text, and its name."""
+) -> DataFrame:
+    """The four steps; the result is as :func:`_groups` gives it."""
     prepare_workers(documents.sparkSession)
     task = NearSteps(similarity)
     texts = documents.select(
@@ -111,11 +113,14 @@ def _attach_groups(
     edges = near_hubs.union(across).selectExpr(
         "greatest(node, root) AS node", "least(node, root) AS root"
     )
+    return _groups(nodes, component_roots(edges))
+
 
-    groups = Lookup(_groups(nodes, component_roots(edges)), ["digest"])
+def _attach(groups: DataFrame, documents: DataFrame, text: str) -> tuple[DataFrame, str]:
+    """The documents with their text's row of ``groups`` as a struct, and that column's name."""
     digest, group = unused_name(documents, "digest"), unused_name(documents, "duplicate_group")
     keyed = documents.withColumn(digest, _digest(text))
-    return groups.attach(keyed, [digest], group).drop(digest), group
+    return Lookup(groups, ["digest"]).attach(keyed, [digest], group).drop(digest), group
 
 
 def _digest(text: str) -> Column:
