@@ -31,6 +31,13 @@ def row_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(offsets_of(values)[offsets])
 
 
+def append_to_rows(
+    values: np.ndarray, offsets: np.ndarray, last: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets with one more value at the end of every row."""
+    return np.insert(values, offsets[1:], last), offsets + np.arange(len(offsets))
+
+
 def starts_run(values: np.ndarray) -> np.ndarray:
     """Whether each value differs from the one before it."""
     starts = np.ones(len(values), bool)
@@ -71,6 +78,14 @@ def list_array(values, offsets: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
 
 
+def flat_lists(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The reverse of :func:`list_array`. Null lists are empty and null values are left out."""
+    values, offsets = pc.list_flatten(lists), offsets_of(pc.list_value_length(lists).fill_null(0))
+    if values.null_count:
+        values, offsets = values.drop_null(), offsets_of(values.is_valid())[offsets]
+    return values.to_numpy(), offsets
+
+
 def to_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """One or more lists of equal length as the rows of a matrix."""
     return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
@@ -112,7 +127,7 @@ def distinct_per_row(
     return keys & 0xFFFFFFFF, counts, np.searchsorted(keys >> 32, np.arange(len(offsets)))
 
 
-def dense_codes(values: np.ndarray) -> np.ndarray:
+def dense_codes(values: np.ndarray | pa.Array) -> np.ndarray:
     """Small numbers that are equal exactly where the values are."""
     return pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
 

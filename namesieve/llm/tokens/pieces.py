@@ -8,23 +8,25 @@ from __future__ import annotations
 
 import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import flat_bytes
+from namesieve.llm.arrays import append_to_rows, binary_array, flat_bytes, flat_lists, list_array
 from namesieve.llm.columns import named, text_or_empty
 from namesieve.llm.tokens.piece_model import Kind, Piece, parse_model
 from namesieve.llm.tokens.prefix_table import PrefixTable
-from namesieve.llm.tokens.word_cache import WordCache, id_lists, packed
+from namesieve.llm.tokens.word_cache import WordCache, packed
 from namesieve.llm.workers import prepare_workers
 
 _SPACE = "▁"
 # A word with the spaces before it. Texts are cut into these if no piece spans two of them.
-_WORD = re.compile(f"{_SPACE}+[^{_SPACE}\n]*|[^{_SPACE}\n]+|\n")
+_WORD = re.compile(" *+[^ \n]++| ++|\n")
 # What each byte that is no part of a UTF-8 character becomes under ``surrogateescape``.
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 
@@ -38,8 +40,7 @@ def encode_pieces(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return id_lists([codec.encode(one, add_end) for one in texts.to_pylist()])
+        return _codec(model).encode(texts, add_end)
 
     return documents.withColumn("ids", encode(text_or_empty(text)))
 
@@ -51,53 +52,69 @@ def decode_pieces(encoded: DataFrame, model_file: str, ids: str = "ids") -> Data
 
     @F.arrow_udf("string")
     def decode(rows: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        texts = [codec.decode(row.values.drop_null()) if row.is_valid else "" for row in rows]
-        return pa.array(texts, pa.string())
+        return _codec(model).decode(rows)
 
     return encoded.withColumn("decoded", decode(named(ids)))
 
 
 class PieceCodec:
-    """Encodes and decodes single texts with the model whose file has this content."""
+    """Encodes and decodes batches of texts with the model whose file has this content."""
 
     def __init__(self, content: bytes):
         self._model = model = parse_model(content)
         ids = {piece.text: packed([number]) for number, piece in enumerate(model.pieces)}
-        self._scores = {p.text: p.score for p in model.pieces if p.kind == Kind.NORMAL}
-        self._ids = {piece: ids[piece] for piece in self._scores}
+        normal = {p.text.replace(_SPACE, " "): p for p in model.pieces if p.kind == Kind.NORMAL}
+        self._scores = {text: piece.score for text, piece in normal.items()}
+        self._ids = {text: ids[piece.text] for text, piece in normal.items()}
+        self._joints = {one + other for text in normal for one, other in pairwise(text)}
         self._byte_ids = [ids[f"<0x{byte:02X}>"] for byte in range(256)]
-        self._end_id = ids[model.end_piece]
+        self._end_id = list(ids).index(model.end_piece)
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._surfaces = pa.array(map(self._surface, model.pieces), pa.large_binary())
         self._keeps_words_apart = all(map(_WORD.fullmatch, self._scores))
         self._words = WordCache(self._encode_word)
 
-    def encode(self, text: str, add_end: bool = False) -> bytes:
-        """The ids of a text, as 32-bit integers."""
-        if text and self._model.adds_leading_space:
-            text = " " + text
-        text = text.replace(" ", _SPACE)
-        ids = self._words.encode(_WORD.findall(text) if self._keeps_words_apart else [text])
-        return ids + self._end_id if add_end else ids
-
-    def decode(self, ids: pa.Array) -> str:
-        """The text of some ids. Each byte that is no part of a character becomes U+FFFD."""
-        data, offsets = flat_bytes(self._surfaces.take(ids))
-        is_control = self._is_control[ids.to_numpy()]
+    def encode(self, texts: pa.Array, add_end: bool = False) -> pa.ListArray:
+        """The ids of each text, none of which is null."""
+        texts = pc.replace_substring(texts, _SPACE, " ")
+        if self._model.adds_leading_space:
+            texts = pc.if_else(pc.equal(texts, ""), texts, pc.utf8_replace_slice(texts, 0, 0, " "))
+        ids = self._words.encode(*self._split(texts))
+        return list_array(*append_to_rows(*flat_lists(ids), self._end_id)) if add_end else ids
+
+    def decode(self, rows: pa.Array) -> pa.StringArray:
+        """The text of each list of ids. Each byte that is no part of a character becomes U+FFFD."""
+        ids, offsets = flat_lists(rows)
+        data, starts = flat_bytes(self._surfaces.take(ids))
         # A control piece shows nothing, but the bytes on its two sides form no character.
-        stretches = np.split(data, offsets[:-1][is_control])
-        text = "".join(_lenient_text(stretch.tobytes()) for stretch in stretches)
-        if text and self._model.adds_leading_space:
-            first = self._model.pieces[ids[is_control.argmin()].as_py()]
-            return text[1:] if first.text.startswith(_SPACE) else text
-        return text
+        cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
+        stretches = list(map(_lenient_text, binary_array(data, starts[cuts]).to_pylist()))
+        texts = ["".join(stretches[i:j]) for i, j in pairwise(np.searchsorted(cuts, offsets))]
+        first_shown = np.searchsorted(starts, starts[offsets[:-1]], "right") - 1
+        for row, first in enumerate(first_shown if self._model.adds_leading_space else ()):
+            if texts[row] and self._model.pieces[ids[first]].text.startswith(_SPACE):
+                texts[row] = texts[row][1:]
+        return pa.array(texts, pa.string())
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All that ``_WORD`` matches in the texts, and each text's offset among those."""
+        data, offsets = flat_bytes(texts)
+        starts_word = np.zeros(len(data) + 1, bool)
+        if self._keeps_words_apart:
+            is_space, is_break = data == ord(" "), data == ord("\n")
+            starts_word[1:-1] = is_space[1:] & ~is_space[:-1] | is_break[1:] | is_break[:-1]
+        starts_word[offsets] = True
+        cuts = np.flatnonzero(starts_word)
+        return binary_array(data, cuts).view(pa.string()), np.searchsorted(cuts, offsets)
 
     @cached_property
     def _table(self) -> PrefixTable:
         return PrefixTable(self._scores)
 
     def _encode_word(self, word: str) -> bytes:
+        # Closing punctuation that no piece joins to a letter leaves the bare word's ids as they are.
+        if word[-2:-1].isalpha() and not word[-1].isalpha() and word[-2:] not in self._joints:
+            return self._words[word[:-1]] + self._words[word[-1]]
         return b"".join([self._ids.get(p) or self._spell(p) for p in self._table.segment(word)])
 
     def _spell(self, character: str) -> bytes:

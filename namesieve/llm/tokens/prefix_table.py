@@ -10,7 +10,6 @@ of that piece for every prefix, read backwards, is the segmentation (van Antwerp
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 from math import inf
 
@@ -18,6 +17,7 @@ import ahocorasick
 
 # One state in the making of a piece: its first and last symbol, and the score of the next merge.
 _State = tuple[str, str, float]
+_REMEMBERED_VERDICTS = 1_000_000
 
 
 class PrefixTable:
@@ -26,22 +26,24 @@ class PrefixTable:
     def __init__(self, scores: Mapping[str, float]):
         self._scores = scores
         self._histories = {piece: steps for piece in scores if (steps := self._history(piece))}
+        # For each piece, the verdicts so far on the pieces that stood before it.
+        self._verdicts = {piece: {} for piece in self._histories if len(piece) > 1}
+        self._n_verdicts = 0
         self._automaton = ahocorasick.Automaton()
-        for piece in self._histories:
-            if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
+        for piece, verdicts in self._verdicts.items():
+            self._automaton.add_word(piece, (piece, len(piece), verdicts))
         self._automaton.make_automaton()
-        self._compatible = lru_cache(maxsize=1 << 17)(self.compatible)
 
     def segment(self, text: str) -> list[str]:
         """The pieces of a text. A character that the vocabulary lacks is a piece by itself."""
         # Where no longer piece passes the test, the single character is the one that would.
         last_pieces, settled = list(text), -1
-        for end, piece in self._automaton.iter(text) if self._automaton else ():
-            if end != settled:
-                before = end - len(piece)
-                if before < 0 or self._compatible(last_pieces[before], piece):
-                    last_pieces[end], settled = piece, end
+        for end, (piece, length, verdicts) in self._automaton.iter(text) if self._verdicts else ():
+            if end == settled:
+                continue
+            fits = end < length or verdicts.get(last_pieces[end - length])
+            if fits or fits is None and self._judge(last_pieces[end - length], piece):
+                last_pieces[end], settled = piece, end
 
         pieces, end = [], len(text) - 1
         while end >= 0:
@@ -65,6 +67,13 @@ class PrefixTable:
             else:
                 return True
 
+    def _judge(self, left: str, right: str) -> bool:
+        self._n_verdicts += 1
+        if self._n_verdicts % _REMEMBERED_VERDICTS == 0:
+            for verdicts in self._verdicts.values():
+                verdicts.clear()
+        return self._verdicts[right].setdefault(left, self.compatible(left, right))
+
     def _history(self, piece: str) -> list[_State]:
         """The states by which merging makes a piece from its characters; none if it never does."""
         symbols, states = list(piece), []

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from namesieve.llm.columns import text_or_empty
-from namesieve.llm.tokens.word_cache import WordCache, id_lists, packed
+from namesieve.llm.tokens.word_cache import WordCache, packed
 from namesieve.llm.workers import prepare_workers
 
 # Latin-1 letters, which Unicode composition leaves alone, and any punctuation after them.
@@ -31,14 +33,18 @@ def with_token_ids(documents: DataFrame, tokenizer_file: str, text: str = "text"
     application, and executors need no copy.
     """
     prepare_workers(documents.sparkSession)
+    encode = F.arrow_udf(batch_tokenizer(tokenizer_file), "array<int>")
+    return documents.withColumn("ids", encode(text_or_empty(text)))
+
+
+def batch_tokenizer(tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
+    """A function for tasks, from an Arrow array of texts without nulls to their lists of ids."""
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
 
-    @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        encoder = _encoder(definition)
-        return id_lists([encoder.encode(one) for one in texts.to_pylist()])
+        return _encoder(definition).encode(texts)
 
-    return documents.withColumn("ids", encode(text_or_empty(text)))
+    return encode
 
 
 class WordEncoder:
@@ -54,25 +60,30 @@ class WordEncoder:
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
         self._words = WordCache(self._encode_word)
-        has_shortcut = self._encode_by_words(_PROBE) == self._encode_whole(_PROBE)
-        self.encode = self._encode_by_words if has_shortcut else self._encode_whole
+        self._has_shortcut = self._by_words(pa.array([_PROBE])).to_pylist() == [self._whole(_PROBE)]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
+        if self._has_shortcut:
+            return self._by_words(texts)
+        return pa.array(map(self._whole, texts.to_pylist()), pa.list_(pa.int32()))
 
-    def _encode_whole(self, text: str) -> bytes:
-        return packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
+    def _whole(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_by_words(self, text: str) -> bytes:
-        return self._words.encode(text.encode().split())
+    def _by_words(self, texts: pa.Array) -> pa.ListArray:
+        words = pc.ascii_split_whitespace(texts)
+        return self._words.encode(words.flatten(), words.offsets.to_numpy())
 
-    def _encode_word(self, word: bytes) -> bytes:
-        text = word.decode()
-        plain = _PLAIN_WORD.fullmatch(text)
+    def _encode_word(self, word: str) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word)
         if not plain:
-            return self._encode_whole(text)
-        letters, marks = plain[1].lower(), plain[2]
-        if letters != text:
-            return self._words[letters.encode()] + self._words[marks.encode()]
-        spelled = text if text.isascii() else word.decode("latin-1").translate(_BYTE_LETTERS)
-        return packed([token.id for token in self._merge(spelled)])
+            return packed(self._whole(word))
+        if (letters := plain[1].lower()) != word:
+            return self._words[letters] + self._words[plain[2]]
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return packed([token.id for token in self._merge(word)])
 
 
 @lru_cache(maxsize=1)

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterable
 import numpy as np
 import pyarrow as pa
 
-from namesieve.llm.arrays import list_array, offsets_of
+from namesieve.llm.arrays import flat_bytes, list_array
 
 # About 110 MB in each Python worker. Longer words are encoded afresh each time.
 _CACHED_WORDS = 680_000
@@ -20,27 +20,25 @@ def packed(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-def id_lists(texts: list[bytes]) -> pa.ListArray:
-    """The :func:`packed` ids of several texts as an Arrow array."""
-    offsets = offsets_of([len(ids) // 4 for ids in texts])
-    return list_array(np.frombuffer(b"".join(texts), np.int32), offsets)
-
-
 class WordCache(dict):
     """The :func:`packed` ids of any word, computed when it is first looked up.
 
     Common words are met early, so a full cache makes room by forgetting its newest tenth.
     """
 
-    def __init__(self, encode_word: Callable[..., bytes], capacity: int = _CACHED_WORDS):
+    def __init__(self, encode_word: Callable[[str], bytes], capacity: int = _CACHED_WORDS):
         super().__init__()
         self._encode_word, self._capacity = encode_word, capacity
 
-    def encode(self, words: Iterable[str | bytes]) -> bytes:
-        """The ids of all the words, in order."""
-        return b"".join(map(self.__getitem__, words))
+    def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
+        """The ids of texts whose words start at ``offsets``. Each word is looked up once."""
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
+        data, starts = flat_bytes(ids.take(coded.indices))
+        return list_array(data.view(np.int32), starts[offsets] // 4)
 
-    def __missing__(self, word: str | bytes) -> bytes:
+    def __missing__(self, word: str) -> bytes:
         ids = self._encode_word(word)
         if len(word) <= _LONGEST_CACHED:
             if len(self) >= self._capacity:

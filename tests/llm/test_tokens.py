@@ -58,23 +58,26 @@ def test_prefix_table_equals_merging_for_any_vocabulary_and_tied_scores(scores,
 
 
 @settings(max_examples=600, deadline=None, database=None)
-@given(text=TEXTS)
-def test_pieces_equal_the_library(codec, library, text):
-    assert codec.encode(text, add_end=True) == packed(library.encode(text, add_eos=True))
+@given(texts=st.lists(TEXTS, max_size=3))
+def test_pieces_equal_the_library(codec, library, texts):
+    ids = codec.encode(pa.array(texts, pa.string()), add_end=True)
+    assert ids.to_pylist() == [library.encode(text, add_eos=True) for text in texts]
 
 
 def test_runs_of_spaces_whose_pieces_tie_equal_the_library(codec, library):
-    for text in (f"a{' ' * n}{end}" for n in range(70) for end in ("", "the", "\n")):
-        assert codec.encode(text) == packed(library.encode(text))
+    texts = [f"a{' ' * n}{end}" for n in range(70) for end in ("", "the", "\n")]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
 def test_any_ids_decode_as_in_the_library(codec, library):
     draw = random.Random(0)
     # Control and unknown ids, bytes that do and don't form characters, spaces, and any others.
     special = [0, 1, 2, 35, 198, 172, 229, 153, 132, 243, 259, 28705]
-    for _ in range(3000):
-        ids = [draw.choice([*special, draw.randrange(32000)]) for _ in range(draw.randrange(7))]
-        assert codec.decode(pa.array(ids, pa.int32())) == library.decode(ids), ids
+    rows = [
+        [draw.choice([*special, draw.randrange(32000)]) for _ in range(draw.randrange(7))]
+        for _ in range(3000)
+    ]
+    assert codec.decode(pa.array(rows)).to_pylist() == [library.decode(ids) for ids in rows]
 
 
 def test_odd_documents_make_the_round_trip(odd_documents, model_file, library):
@@ -103,7 +106,8 @@ def test_a_model_of_another_kind_is_refused():
 @given(text=TEXTS)
 def test_word_ids_equal_the_library_with_and_without_the_shortcut(encoders, text):
     ours, theirs = encoders
-    assert ours.encode(text) == packed(theirs.encode(text, add_special_tokens=False).ids)
+    expected = theirs.encode(text, add_special_tokens=False).ids
+    assert ours.encode(pa.array([text, "", text])).to_pylist() == [expected, [], expected]
 
 
 def test_odd_documents_get_the_librarys_word_ids(odd_documents, tokenizer_dir):
@@ -115,5 +119,6 @@ def test_odd_documents_get_the_librarys_word_ids(odd_documents, tokenizer_dir):
 
 def test_full_cache_stays_bounded_and_keeps_its_first_words():
     cache = WordCache(lambda word: packed([int(word)]), capacity=20)
-    assert cache.encode(map(str, range(500))) == packed(range(500))
+    ids = cache.encode(pa.array(map(str, range(500))), offsets=[0, 500])
+    assert ids.to_pylist() == [list(range(500))]
     assert len(cache) <= 20 and "0" in cache and "499" in cache
