@@ -3,25 +3,26 @@
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import list_array, offsets_of, ranges, rows_of
-from namesieve.llm.columns import named
+from namesieve.llm.arrays import append_to_rows, flat_lists, list_array, offsets_of, ranges, rows_of
+from namesieve.llm.columns import named, text_or_empty
 from namesieve.llm.layout.differencing import Span, fill_windows
+from namesieve.llm.tokens.word_bpe import batch_tokenizer
 from namesieve.llm.workers import prepare_workers
 
 _PIECES = (
     "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long"
 )
+_ToIds = Callable[[pa.Array], pa.Array]
 
 
 @dataclass(frozen=True)
@@ -64,13 +65,18 @@ def pack_documents(
     null token ids are skipped; a document without tokens has only its ``end_id``, or else no piece.
     Ties go by row order. Other columns are ignored, and an empty table gives no pieces.
     """
-    prepare_workers(documents.sparkSession)
-    rows = documents.select(
-        named(doc_id).cast("long").alias("doc_id"), named(ids).cast("array<int>").alias("ids")
-    )
-    pieces = rows.mapInArrow(partial(_pack_partition, packing), _PIECES)
-    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    return pieces.withColumn("sequence_id", first_id + F.col("sequence_id"))
+    return _pack(documents, doc_id, named(ids).cast("array<int>"), lambda lists: lists, packing)
+
+
+def pack_texts(
+    documents: DataFrame,
+    tokenizer_file: str,
+    packing: Packing = Packing(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """:func:`pack_documents` for texts, tokenised by the same worker. A null text is empty."""
+    return _pack(documents, doc_id, text_or_empty(text), batch_tokenizer(tokenizer_file), packing)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
@@ -87,12 +93,25 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
+def _pack(
+    documents: DataFrame, doc_id: str, content: Column, to_ids: _ToIds, packing: Packing
+) -> DataFrame:
+    prepare_workers(documents.sparkSession)
+    rows = documents.select(named(doc_id).cast("long").alias("doc_id"), content.alias("content"))
+    pieces = rows.mapInArrow(partial(_pack_partition, to_ids, packing), _PIECES)
+    first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return pieces.withColumn("sequence_id", first_id + F.col("sequence_id"))
+
+
 def _pack_partition(
-    packing: Packing, batches: Iterable[pa.RecordBatch]
+    to_ids: _ToIds, packing: Packing, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     n_sequences = 0
-    for pool in _pools(batches, packing.pool_tokens):
-        tokens, offsets = _tokens(pool["ids"], packing.end_id)
+    tokenised = (batch.set_column(1, "ids", to_ids(batch["content"])) for batch in batches)
+    for pool in _pools(tokenised, packing.pool_tokens):
+        tokens, offsets = flat_lists(pool["ids"])
+        if packing.end_id is not None:
+            tokens, offsets = append_to_rows(tokens, offsets, packing.end_id)
         if sequences := _sequences(np.diff(offsets).tolist(), packing):
             yield _pieces(sequences, n_sequences, pool["doc_id"], tokens, offsets)
             n_sequences += len(sequences)
@@ -110,16 +129,6 @@ def _pools(batches: Iterable[pa.RecordBatch], pool_tokens: int) -> Iterator[pa.T
         yield pa.Table.from_batches(pool)
 
 
-def _tokens(ids: pa.ChunkedArray, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of a pool, and the offsets of its documents."""
-    flat, offsets = pc.list_flatten(ids), offsets_of(pc.list_value_length(ids).fill_null(0))
-    if flat.null_count:
-        flat, offsets = flat.drop_null(), offsets_of(flat.is_valid())[offsets]
-    if end_id is None:
-        return flat.to_numpy(), offsets
-    return np.insert(flat.to_numpy(), offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-
 def _sequences(lengths: list[int], packing: Packing) -> list[tuple[Span, ...]]:
     capacity, whole, rests = packing.capacity, [], []
     for document, length in enumerate(lengths):

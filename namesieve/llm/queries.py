@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from namesieve.llm.dedup.near import with_duplicate_groups
 from namesieve.llm.dedup.passages import Passages, with_repeated_spans
 from namesieve.llm.dedup.sketches import Similarity
-from namesieve.llm.layout.packing import Packing, pack_documents
+from namesieve.llm.layout.packing import Packing, pack_texts
 from namesieve.llm.layout.sharding import assign_shards, number_rows
 from namesieve.llm.quality import rules
 from namesieve.llm.quality.classifier import QualityModel, fit_quality_model, score_quality
@@ -24,7 +24,6 @@ from namesieve.llm.search.neighbours import Search, nearest_neighbours
 from namesieve.llm.search.recall import ground_truth, probes_for_recall
 from namesieve.llm.tables import read_corpus_spread, read_corpus_table
 from namesieve.llm.tokens.pieces import decode_pieces, encode_pieces
-from namesieve.llm.tokens.word_bpe import with_token_ids
 from namesieve.llm.web import archives
 from namesieve.llm.web.main_text import with_main_text
 from namesieve.session import scratch_folder
@@ -198,11 +197,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def pack_corpus(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise with the 49k word vocabulary and pack; the pieces have ``ids`` and ``ids_crc32``."""
-    tokenised = with_token_ids(documents, _vocabulary(tokenizer_dir, "word_bpe_49k.json"))
-    pieces = pack_documents(tokenised, Packing(capacity=2048, end_id=1))
-    return pieces.select(
-        *("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
-    )
+    tokenizer_file = _vocabulary(tokenizer_dir, "word_bpe_49k.json")
+    return pack_texts(documents, tokenizer_file, Packing(capacity=2048, end_id=1))
 
 
 def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
