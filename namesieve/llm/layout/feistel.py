@@ -34,7 +34,8 @@ class FeistelPermutation:
         onward = f"if(_at < {self._size}L, _at, {self._network('_at', rounds, sign)})"
         walked = f"aggregate(array_repeat(0, {n_spare}), _first, (_at, _step) -> {onward})"
         first = self._network(f"CAST({number} AS bigint)", rounds, sign)
-        return f"transform(array({first}), _first -> if(_first < {self._size}L, _first, {walked}))[0]"
+        in_range = f"if(_first < {self._size}L, _first, {walked})"
+        return f"transform(array({first}), _first -> {in_range})[0]"
 
     def _network(self, number: str, rounds: str, sign: str) -> str:
         """Even rounds shift a cell's row by a hash of its column, and odd rounds the reverse."""

@@ -7,11 +7,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import list_array, offsets_of
+from namesieve.llm.arrays import flat_lists, list_array
 from namesieve.llm.columns import named, text_or_empty
 from namesieve.llm.quality.features import N_FEATURES, N_STATISTICS, text_features
 from namesieve.llm.quality.machine import FactorisationMachine, SparseRows, Training, train
@@ -99,11 +98,7 @@ def fit_quality_model(
         .limit(max_examples)
         .toArrow()
     )
-    rows = SparseRows(
-        pc.list_flatten(examples["features"]).to_numpy(),
-        pc.list_flatten(examples["values"]).to_numpy(),
-        offsets_of(pc.list_value_length(examples["features"])),
-    )
+    rows = SparseRows(flat_lists(examples["features"])[0], *flat_lists(examples["values"]))
     scaling = Scaling.fit(rows)
     machine = train(scaling.apply(rows), examples["label"].to_numpy(), N_FEATURES, training)
     return QualityModel(machine, scaling, tuple(metadata), len(examples))

@@ -12,8 +12,8 @@ from namesieve.llm.arrays import (
     dense_codes,
     distinct_per_row,
     flat_bytes,
+    flat_lists,
     lines_of,
-    offsets_of,
     ranges,
     row_sums,
     rows_of,
@@ -48,7 +48,7 @@ def text_features(texts: pa.Array, metadata: pa.ListArray) -> SparseRows:
     numbers = np.tile(np.arange(_FIRST_METADATA), n_texts)
     statistics = SparseRows(numbers, dense.ravel(), np.arange(n_texts + 1) * _FIRST_METADATA)
 
-    hashes, offsets = metadata.flatten().to_numpy(), offsets_of(metadata.value_lengths())
+    hashes, offsets = flat_lists(metadata)
     buckets, counts, offsets = distinct_per_row(hashes % _METADATA_BUCKETS, offsets)
     categories = SparseRows(_FIRST_METADATA + buckets, counts, offsets)
 

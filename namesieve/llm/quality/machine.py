@@ -25,7 +25,7 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """Mini-batch AdaGrad on the logistic loss. The steps are as many for few examples as for many."""
+    """Mini-batch AdaGrad on the logistic loss. Its steps don't grow with the examples."""
 
     rank: int = 8
     n_steps: int = 400

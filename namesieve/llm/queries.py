@@ -190,7 +190,9 @@ def sentencepiece_round_trip(
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies among training sequences of 2048 tokens."""
     return pack_corpus(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
 

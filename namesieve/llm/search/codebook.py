@@ -38,7 +38,8 @@ def fit_codebook(sample: np.ndarray, n_lists: int, seed: int) -> Codebook:
     """Draw a rotation, and place the centres by spherical k-means."""
     random, dimensions = np.random.default_rng(seed), sample.shape[1]
     rotation, triangle = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
-    codebook = Codebook(rotation * np.sign(np.diag(triangle)), np.zeros((1, dimensions), np.float32))
+    rotation *= np.sign(np.diag(triangle))
+    codebook = Codebook(rotation, np.zeros((1, dimensions), np.float32))
     if not len(sample):
         return codebook
 

@@ -81,7 +81,9 @@ def draw_vectors(
     return drawn["vec_id"].to_numpy(), values.reshape(-1, dimensions).astype(np.float64)
 
 
-def _file_vectors(codebook: Codebook, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _file_vectors(
+    codebook: Codebook, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = batch["vector"].flatten().to_numpy().reshape(-1, codebook.dimensions)
         directions = codebook.directions(vectors)

@@ -77,9 +77,8 @@ def nearest_neighbours(
 
 def best_of_each(found: DataFrame, k: int) -> DataFrame:
     """Rank the rows that several tasks found for each query, and keep the first ``k``."""
-    by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.select("query_id", F.row_number().over(by_score).alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
 def _in_segments(index: VectorIndex, segment_rows: int) -> DataFrame:

@@ -65,8 +65,8 @@ def probes_for_recall(index: VectorIndex, truth: GroundTruth, recall: float) ->
 def measure_recall(truth: GroundTruth, found: DataFrame) -> float:
     """The share of the true neighbours that a search found; 1 if there are none."""
     pairs = F.broadcast(truth.neighbours.select("query_id", "vec_id"))
-    n_true = pairs.count()
-    return found.join(pairs, ["query_id", "vec_id"], "left_semi").count() / n_true if n_true else 1.0
+    n_true, n_found = pairs.count(), found.join(pairs, pairs.columns, "left_semi").count()
+    return n_found / n_true if n_true else 1.0
 
 
 def _search_exactly(

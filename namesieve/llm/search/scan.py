@@ -14,9 +14,8 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from namesieve.llm.arrays import offsets_of, rows_of, run_offsets, starts_run, to_matrix
+from namesieve.llm.arrays import flat_lists, rows_of, run_offsets, starts_run, to_matrix
 from namesieve.llm.search.codebook import BLOCK_DIMENSIONS, Codebook, column_blocks, lengths
 
 FOUND = "query_id long, vec_id long, score double"
@@ -69,8 +68,8 @@ class Leaders:
 
     def table(self, query_ids: np.ndarray) -> pa.Table:
         taken = self.scores > -np.inf
-        owners = query_ids[taken.nonzero()[0]]
-        return pa.table({"query_id": owners, "vec_id": self.ids[taken], "score": self.scores[taken]})
+        columns = query_ids[taken.nonzero()[0]], self.ids[taken], self.scores[taken]
+        return pa.table(columns, ["query_id", "vec_id", "score"])
 
 
 @dataclass(frozen=True)
@@ -137,8 +136,8 @@ def _visits(
     list_ids: np.ndarray, probes: pa.ChunkedArray
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Queries with rows of a list that they probe; nearest lists first, to raise floors early."""
-    lists = pc.list_flatten(probes).to_numpy()
-    askers = rows_of(offsets_of(pc.list_value_length(probes)))
+    lists, offsets = flat_lists(probes)
+    askers = rows_of(offsets)
     turns = np.where(starts_run(askers), 0, 1 << 32) | lists
     order = np.argsort(turns, kind="stable")
     for first, last in pairwise(run_offsets(turns[order])):

@@ -112,7 +112,7 @@ class PieceCodec:
         return PrefixTable(self._scores)
 
     def _encode_word(self, word: str) -> bytes:
-        # Closing punctuation that no piece joins to a letter leaves the bare word's ids as they are.
+        # Closing punctuation that no piece joins to a letter doesn't change the bare word's ids.
         if word[-2:-1].isalpha() and not word[-1].isalpha() and word[-2:] not in self._joints:
             return self._words[word[:-1]] + self._words[word[-1]]
         return b"".join([self._ids.get(p) or self._spell(p) for p in self._table.segment(word)])

@@ -14,7 +14,9 @@ from namesieve.operators.joins import Lookup
 from namesieve.sources.folders import qualified
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 # The digits of base 32 as ``conv`` writes them, and as RFC 4648 does.
 _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
@@ -67,12 +69,13 @@ def page_records(
         _target_uri(named(url)).alias("target_uri"),
         F.coalesce(named(html), F.lit("")).cast("binary").alias("payload"),
     ).withColumn("content", F.unhex(F.sha2("payload", 256)))
+    first = F.min(nulls_last(F.col("page_id"), _record_id()))
     # Equality is judged by SHA-256, because colliding pages can be made for the format's SHA-1.
     originals = (
         rows.where(F.octet_length("payload") >= min_revisit_bytes)
         .groupBy("content")
-        .agg(F.min(nulls_last(F.col("page_id"), _record_id())).alias("first"), F.count("*"))
-        .where("`count(1)` > 1")
+        .agg(first.alias("first"), F.count("*").alias("n_pages"))
+        .where("n_pages > 1")
         .select("content", F.col("first.key").alias("page_id"), "first.record_id")
     )
     rows = Lookup(originals, ["content"]).attach(rows, ["content"], "original")

@@ -51,7 +51,7 @@ _COMPARISONS = {
 
 
 class WarcDataSource(ds.DataSource):
-    """Options: ``path``; for reading, ``partition_bytes``; for writing, ``file_bytes``, ``level``."""
+    """Takes ``path``; to read, ``partition_bytes``; to write, ``file_bytes`` and ``level``."""
 
     @classmethod
     def name(cls) -> str:

@@ -47,4 +47,5 @@ def nearest(vectors, query_ids, k):
     for query in query_ids:
         scores = (matrix * np.array(vectors[query], np.float64)).cumsum(axis=1)[:, -1]
         ranked = [at for at in np.lexsort((ids, -scores)) if ids[at] != query][:k]
-        yield from ((query, rank, ids.item(at), scores.item(at)) for rank, at in enumerate(ranked, 1))
+        for rank, at in enumerate(ranked, 1):
+            yield query, rank, ids.item(at), scores.item(at)

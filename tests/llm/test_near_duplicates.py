@@ -27,7 +27,9 @@ def numbered_words(first, count):
     return " ".join(f"w{number}" for number in range(first, first + count))
 
 
-@pytest.mark.parametrize(("shift", "similarity", "error"), [(0, 1, 0), (2, 88 / 92, 0.015), (10, 0.8, 0.03)])
+@pytest.mark.parametrize(
+    ("shift", "similarity", "error"), [(0, 1, 0), (2, 88 / 92, 0.015), (10, 0.8, 0.03)]
+)
 def test_odd_sketches_estimate_high_similarities_closely(shift, similarity, error):
     texts = [numbered_words(1000 * pair + step, 90) for pair in range(400) for step in (0, shift)]
     sketches = odd_sketches(Shingles(pa.array(texts), 1).min_hashes(SINGLE_WORDS.n_samples))
@@ -39,7 +41,8 @@ def test_odd_sketches_estimate_high_similarities_closely(shift, similarity, erro
 @pytest.mark.parametrize("width", [1, 2, 5, 9])
 def test_sets_and_intersections_are_exact(width):
     texts = [text or "" for _, text in ODD_DOCUMENTS]
-    shingles, sets = Shingles(pa.array(texts), width), [brute_force.shingle_set(t, width) for t in texts]
+    shingles = Shingles(pa.array(texts), width)
+    sets = [brute_force.shingle_set(text, width) for text in texts]
     for number, own in enumerate(sets):
         shared = shingles.intersections(number, np.arange(len(sets)))
         assert list(shared) == [len(own & other) for other in sets]

@@ -25,7 +25,8 @@ def embeddings(spark, rows):
 def vectors():
     """Clusters of vectors of unequal lengths; a third of all rows are copies of one."""
     draw = np.random.default_rng(0)
-    matrix = draw.normal(size=(25, 40))[draw.integers(25, size=3000)] + draw.normal(size=(3000, 40)) / 3
+    matrix = draw.normal(size=(25, 40))[draw.integers(25, size=3000)]
+    matrix += draw.normal(size=(3000, 40)) / 3
     matrix *= draw.uniform(0.7, 1.4, size=(3000, 1))
     matrix[::3] = matrix[0]
     return dict(enumerate(matrix.astype(np.float32).tolist()))

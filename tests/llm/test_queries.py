@@ -9,7 +9,6 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 import sentencepiece
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -25,7 +24,7 @@ def rows_of(data_dir, table, *columns):
 
 
 def sha256(data):
-    return hashlib.sha256(data).hexdigest()
+    return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +79,7 @@ def test_round_trip_equals_the_library(spark, small_data, texts, tokenizer_dir):
     library = sentencepiece.SentencePieceProcessor(f"{tokenizer_dir}/piece_bpe_32k.model")
     encoded = [(doc, library.encode(text, add_eos=True)) for doc, text in texts]
     assert bag(queries.sentencepiece_round_trip(spark, small_data)) == bag(
-        (doc, len(ids), sha256(" ".join(map(str, ids)).encode()), sha256(library.decode(ids).encode()))
+        (doc, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids)))
         for doc, ids in encoded
     )
 
@@ -133,7 +132,7 @@ def test_every_stage_takes_effect_and_a_finished_run_is_not_repeated(
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
 def test_every_stage_takes_any_input(spark, small_data, tokenizer_dir, rows):
     clashes = "score", "kept", "n_words", "component_id", "repeats", "ids"
-    docs = with_clashes(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")), *clashes)
+    docs = with_clashes(documents(spark, rows).selectExpr("*", "bigint(NULL) n_chars"), *clashes)
     *filters, (_, pack) = corpus_pipeline.STAGES
     for _, stage in filters:
         result = stage(spark, docs, small_data)

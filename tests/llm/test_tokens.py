@@ -45,10 +45,12 @@ def encoders(request, tokenizer_dir):
 
 def merge_plainly(text, scores):
     symbols = list(text)
-    while joints := [(-scores[a + b], i) for i, (a, b) in enumerate(pairwise(symbols)) if a + b in scores]:
-        _, at = min(joints)
-        symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-    return symbols
+    while True:
+        pairs = enumerate(map("".join, pairwise(symbols)))
+        if not (joints := [(-scores[pair], at, pair) for at, pair in pairs if pair in scores]):
+            return symbols
+        _, at, pair = min(joints)
+        symbols[at : at + 2] = [pair]
 
 
 @settings(max_examples=400, deadline=None, database=None)
