@@ -10,7 +10,7 @@ from operator import itemgetter
 log = logging.getLogger(__name__)
 
 # What is doubtful about a runnable rule, if anything.
-DOUBT = "CASE WHEN NOT valid THEN 'invalid' WHEN recursive THEN 'recursive' END AS doubt"
+DOUBT = "CASE WHEN NOT valid THEN 'invalid' WHEN recursive THEN 'recursive' END"
 
 _WARNINGS = {
     "invalid": "Terms with an invalid pattern, which will match nothing: %s",

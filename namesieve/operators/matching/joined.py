@@ -49,6 +49,8 @@ from namesieve.settings import CONTEXT_LENGTH, LEET, PATTERN, VARIANT
 _ANCHOR_WIDTHS = (0, 1, 2, 3, 5, 8)
 _IS_COMMON_ANCHOR = "length(anchor) <= 3"
 _RULES_PER_PACK = 64
+# What a key takes, besides its own text, once it has a row of its own.
+_BYTES_AROUND_KEY = "(octet_length(term) + 64L)"
 
 
 class JoinMatcher:
@@ -64,21 +66,21 @@ class JoinMatcher:
         self._disguises, self._scope = expansion.disguises, list(scope)
         self._context = context_choice(expansion.disguises)
 
-        rules, keys = materialize(_with_anchor(expansion.rules)), materialize(expansion.keys)
-        self._rules = rules.where("valid").drop("fixed", "valid", "recursive")
-        self._keys = keys.selectExpr("* EXCEPT (keys)", "explode(keys) AS key")
+        anchored, listed = _with_anchor(expansion.rules), expansion.keys
+        both = materialize(anchored.unionByName(listed, allowMissingColumns=True))
+        self._rules = both.where("valid").drop("keys", "fixed", "valid", "recursive")
+        self._keys = both.selectExpr(*self._scope, "term", "origin", "explode(keys) AS key")
 
-        both = rules.selectExpr("*", DOUBT).unionByName(self._keys, allowMissingColumns=True)
         is_part = "valid AND anchor_kind = 'part'"
         self._widths, self._n_anchorless, n_doubts, n_bytes = both.selectExpr(
             f"sort_array(collect_set(nullif(length(anchor), 0)) FILTER (WHERE {is_part}))",
             f"count_if({is_part} AND anchor = '')",
-            "count(doubt)",
-            TABLE_BYTES,
+            f"count({DOUBT})",
+            f"{TABLE_BYTES} + coalesce(sum(size(keys) * {_BYTES_AROUND_KEY}), 0)",
         ).first()
-        self._is_small = n_bytes < size_limit(rules.sparkSession, BROADCAST_BYTES)
+        self._is_small = n_bytes < size_limit(both.sparkSession, BROADCAST_BYTES)
         if n_doubts:
-            doubts = rules.selectExpr(DOUBT, "term").dropna().distinct()
+            doubts = both.selectExpr(f"{DOUBT} AS doubt", "term").dropna().distinct()
             warn_of(doubts.sortWithinPartitions("doubt", "term").toLocalIterator())
 
     def hits(self, values: DataFrame) -> DataFrame:
