@@ -14,6 +14,7 @@ from namesieve.llm.arrays import (
     binary_array,
     dense_codes,
     flat_bytes,
+    flat_lists,
     list_array,
     offsets_of,
     ranges,
@@ -28,7 +29,7 @@ from namesieve.llm.dedup.suffix_sort import sort_suffixes
 CENSUS = "bucket long, block long, anchors array<int>, repeats array<boolean>, variety array<int>"
 SHARED = "block long, anchors array<long>, hot_anchors array<long>"
 CONTEXTS = "key long, block long, number long, doc_id long, anchor_at long, context binary"
-REPEATS = "block long, number long, start long, end long"
+REPEATS = "block long, numbers array<long>, starts array<long>, ends array<long>"
 CUTS = "spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -93,15 +94,13 @@ class PassageSteps:
 
     def shared(self, census: pa.Table) -> pa.Table:
         """For one bucket of anchors: tell each block which of its own occur more than once."""
-        low_bits, repeats, variety = (
-            pc.list_flatten(census[name]).to_numpy() for name in ("anchors", "repeats", "variety")
-        )
+        low_bits, offsets = flat_lists(census["anchors"])
+        repeats, variety = (flat_lists(census[name])[0] for name in ("repeats", "variety"))
         marks = np.sort(low_bits.astype(np.int64) << 32 | np.arange(len(low_bits)))
         order, runs = marks & 0xFFFFFFFF, run_offsets(marks >> 32)
         groups = np.empty_like(order)
         groups[order] = rows_of(runs)
         anchors = census["bucket"][0].as_py() << 32 | low_bits.view(np.uint32).astype(np.int64)
-        offsets = offsets_of(pc.list_value_length(census["anchors"]))
 
         def for_each_block(chosen: np.ndarray) -> pa.ListArray:
             return list_array(anchors[chosen], offsets_of(chosen)[offsets])
@@ -152,8 +151,13 @@ class PassageSteps:
             later = holders[_has_earlier(classes[holders], doc_ids[holders])]
             starts[later] = firsts[later]
             ends[later] = np.maximum(ends[later], firsts[later] + self.window)
-        covered = contexts.select(["block", "number"]).append_column("start", pa.array(starts))
-        return covered.append_column("end", pa.array(ends)).filter(ends > 0)
+        blocks, numbers = contexts["block"].to_numpy(), contexts["number"].to_numpy()
+        covered = np.flatnonzero(ends)
+        covered = covered[np.lexsort((numbers[covered], blocks[covered]))]
+        runs = run_offsets(blocks[covered])
+        lists = (list_array(column[covered], runs) for column in (numbers, starts, ends))
+        names = ["block", "numbers", "starts", "ends"]
+        return pa.table([np.unique(blocks[covered]), *lists], names)
 
     def cut(self, rows: pa.Table, findings: pa.Table) -> pa.Table:
         """For one block, given its ``shared`` and ``repeats`` rows: add the spans and the rest."""
@@ -180,9 +184,9 @@ class PassageSteps:
     def _covered(self, block: _Block, findings: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The copies, and each suspect's repeated part: all, if an earlier text here has it too."""
         suspects = self._suspects(block, findings)
-        repeats = findings.filter(findings["number"].is_valid())
+        numbers, *parts = (flat_lists(findings[name])[0] for name in ("numbers", "starts", "ends"))
         found = np.zeros((2, len(suspects.firsts)), np.int64)
-        found[:, repeats["number"].to_numpy()] = repeats["start"], repeats["end"]
+        found[:, numbers] = parts
 
         starts, ends, *_ = suspects.stretches
         doc_ids = block.doc_ids[block.rows_at(starts)]
