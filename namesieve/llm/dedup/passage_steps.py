@@ -52,12 +52,16 @@ class _Block:
 
 
 class _Suspects(NamedTuple):
-    """A block's stretches with a shared anchor. Equal ones share a number with the first."""
+    """A block's stretches with a shared anchor, in which equal ones have one of the ``numbers``.
+
+    For each number, ``firsts`` has the first stretch with it and ``contents`` its bytes.
+    """
 
     stretches: Stretches
     is_hot: np.ndarray
     numbers: np.ndarray
     firsts: np.ndarray
+    contents: list[bytes]
 
 
 @dataclass(frozen=True)
@@ -79,8 +83,8 @@ class PassageSteps:
         anchors, counts = np.unique(found.anchors, return_counts=True)
         again = found.take(_is_among(found.anchors, anchors[counts > 1]))
         unlike = again.anchors[np.unique(again.digests, return_index=True)[1]]
-        variety = np.zeros(len(anchors), np.int32)
-        variety[counts > 1] = np.unique(unlike, return_counts=True)[1] - 1
+        n_unlike = np.bincount(np.searchsorted(anchors, unlike), minlength=len(anchors))
+        variety = np.maximum(n_unlike - 1, 0).astype(np.int32)
         buckets = run_offsets(anchors >> 32)
         return pa.table(
             {
@@ -114,9 +118,9 @@ class PassageSteps:
         """For one block: the bytes of each distinct suspect, and the first document to hold it."""
         block = _Block(rows, self.doc_id, self.text)
         suspects = self._suspects(block, shared)
-        starts, ends, anchor_starts, keys, _ = suspects.stretches.take(suspects.firsts)
-        lengths, is_hot = ends - starts, suspects.is_hot[suspects.firsts]
-        contexts = binary_array(block.data[ranges(starts, lengths)], offsets_of(lengths))
+        starts, _, anchor_starts, keys, _ = suspects.stretches.take(suspects.firsts)
+        contexts = pa.array(suspects.contents, pa.binary())
+        is_hot = suspects.is_hot[suspects.firsts]
         keys[is_hot] = [xxh3_64_intdigest(c) >> 1 for c in contexts.filter(is_hot).to_pylist()]
         return pa.table(
             {
@@ -175,7 +179,7 @@ class PassageSteps:
         spans = [pa.array(places - block.offsets[owners]) for places in (starts, ends)]
         spans = list_array(pa.StructArray.from_arrays(spans, ["start", "end"]), first_spans)
 
-        kept = np.delete(block.data, ranges(starts, ends - starts))
+        kept = np.concatenate(np.split(block.data, np.column_stack([starts, ends]).ravel())[::2])
         kept = binary_array(kept, block.offsets - offsets_of(ends - starts)[first_spans])
         # Spark hands timestamps over in the session's time zone, but takes them back only in UTC.
         unchanged = block.rows.drop_columns("block").cast(self.row_schema)
@@ -211,7 +215,8 @@ class PassageSteps:
         parts = map(text.__getitem__, map(slice, starts.data, ends.data))
         numbers = np.fromiter((known.setdefault(part, len(known)) for part in parts), np.int64)
         firsts = np.flatnonzero(starts_run(np.maximum.accumulate(numbers)))
-        return _Suspects(found._replace(starts=starts, ends=ends), is_hot, numbers, firsts)
+        found = found._replace(starts=starts, ends=ends)
+        return _Suspects(found, is_hot, numbers, firsts, list(known))
 
     def _stretches(self, block: _Block) -> Stretches:
         """Those of the originals that have an id, with anchors cut to a bucket and 32 bits."""

@@ -70,7 +70,7 @@ def with_repeated_spans(
 
     A null text is empty. Rows that tie on their id, repeated rows among them, take nothing from
     each other; a row with a null id neither loses nor takes. An empty table stays empty. A text
-    larger than a block is handled whole, in some ten times its size of memory.
+    larger than a block is handled whole, with memory in proportion to its length.
     """
     prepare_workers(documents.sparkSession)
     names = {name: f"c{place}" for place, name in enumerate(documents.columns)}
