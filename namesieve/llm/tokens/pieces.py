@@ -72,7 +72,7 @@ class PieceCodec:
         self._is_control = np.array([piece.kind == Kind.CONTROL for piece in model.pieces])
         self._surfaces = pa.array(map(self._surface, model.pieces), pa.large_binary())
         self._keeps_words_apart = all(map(_WORD.fullmatch, self._scores))
-        self._words = WordCache(self._encode_word)
+        self._words = WordCache(self._encode_word, self._word_and_mark)
 
     def encode(self, texts: pa.Array, add_end: bool = False) -> pa.ListArray:
         """The ids of each text, none of which is null."""
@@ -111,10 +111,13 @@ class PieceCodec:
     def _table(self) -> PrefixTable:
         return PrefixTable(self._scores)
 
+    def _word_and_mark(self, word: str) -> tuple[str, str] | None:
+        """Closing punctuation that no piece joins to a letter leaves the bare word's ids alone."""
+        if not word[-1].isalpha() and word[-2:-1].isalpha() and word[-2:] not in self._joints:
+            return word[:-1], word[-1]
+        return None
+
     def _encode_word(self, word: str) -> bytes:
-        # Closing punctuation that no piece joins to a letter doesn't change the bare word's ids.
-        if word[-2:-1].isalpha() and not word[-1].isalpha() and word[-2:] not in self._joints:
-            return self._words[word[:-1]] + self._words[word[-1]]
         return b"".join([self._ids.get(p) or self._spell(p) for p in self._table.segment(word)])
 
     def _spell(self, character: str) -> bytes:

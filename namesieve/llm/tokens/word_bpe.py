@@ -59,7 +59,7 @@ class WordEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._words = WordCache(self._encode_word)
+        self._words = WordCache(self._encode_word, _letters_and_marks)
         self._has_shortcut = self._by_words(pa.array([_PROBE])).to_pylist() == [self._whole(_PROBE)]
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -76,16 +76,20 @@ class WordEncoder:
         return self._words.encode(words.flatten(), words.offsets.to_numpy())
 
     def _encode_word(self, word: str) -> bytes:
-        plain = _PLAIN_WORD.fullmatch(word)
-        if not plain:
+        if not _PLAIN_WORD.fullmatch(word):
             return packed(self._whole(word))
-        if (letters := plain[1].lower()) != word:
-            return self._words[letters] + self._words[plain[2]]
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return packed([token.id for token in self._merge(word)])
 
 
+def _letters_and_marks(word: str) -> tuple[str, str] | None:
+    """A plain word's letters in lower case and its punctuation, unless it is just those letters."""
+    if word.isalpha() and word.islower() or not (plain := _PLAIN_WORD.fullmatch(word)):
+        return None
+    return plain[1].lower(), plain[2]
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
     """One encoder for all the tasks that a worker runs."""

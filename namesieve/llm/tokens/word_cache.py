@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from namesieve.llm.arrays import flat_bytes, list_array
 
-# About 110 MB in each Python worker. Longer words are encoded afresh each time.
+# About 35 MB in each Python worker. Longer words are encoded afresh each time.
 _CACHED_WORDS = 680_000
 _LONGEST_CACHED = 40
 
@@ -20,29 +22,67 @@ def packed(ids: Iterable[int]) -> bytes:
     return array("i", ids).tobytes()
 
 
-class WordCache(dict):
-    """The :func:`packed` ids of any word, computed when it is first looked up.
+class WordCache:
+    """The ids of any word, computed when it is first met, and kept in two Arrow arrays.
 
-    Common words are met early, so a full cache makes room by forgetting its newest tenth.
+    That takes a quarter of a dictionary's memory. A word's hash leads to one slot, which the first
+    word to claim it keeps. Common words are met early, so a full cache forgets its newest quarter.
+
+    Args:
+        encode_word: gives a word's :func:`packed` ids.
+        split_word: gives two commoner strings whose ids together are the word's, or nothing.
+        capacity: about how many words are kept.
     """
 
-    def __init__(self, encode_word: Callable[[str], bytes], capacity: int = _CACHED_WORDS):
-        super().__init__()
-        self._encode_word, self._capacity = encode_word, capacity
+    def __init__(
+        self,
+        encode_word: Callable[[str], bytes],
+        split_word: Callable[[str], tuple[str, str] | None],
+        capacity: int = _CACHED_WORDS,
+    ):
+        self._encode_word, self._split_word, self._capacity = encode_word, split_word, capacity
+        # A free slot leads to the first entry: the empty word, which has no ids.
+        self._slots = np.zeros(4 * capacity, np.int32)
+        self._entries = pa.record_batch({"word": [""], "ids": [b""]})
+
+    def __len__(self) -> int:
+        return len(self._entries) - 1
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
-        """The ids of texts whose words start at ``offsets``. Each word is looked up once."""
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        ids = pa.array(list(map(self.__getitem__, distinct)), pa.large_binary())
-        data, starts = flat_bytes(ids.take(coded.indices))
+        """The ids of texts whose words start at ``offsets``."""
+        data, starts = flat_bytes(self._look_up(words))
         return list_array(data.view(np.int32), starts[offsets] // 4)
 
-    def __missing__(self, word: str) -> bytes:
-        ids = self._encode_word(word)
-        if len(word) <= _LONGEST_CACHED:
-            if len(self) >= self._capacity:
-                for _ in range(self._capacity // 10 + 1):
-                    self.popitem()
-            self[word] = ids
-        return ids
+    def _look_up(self, words: pa.Array) -> pa.BinaryArray:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.cast(pa.string())
+        strings = distinct.to_numpy(zero_copy_only=False)
+        slots = np.fromiter(map(hash, strings), np.int64, len(strings)) % len(self._slots)
+        found = self._entries.take(self._slots[slots])
+        is_new = pc.not_equal(found["word"], distinct).to_numpy(zero_copy_only=False)
+        if not is_new.any():
+            return found["ids"].take(coded.indices)
+        ids = self._compute(strings[is_new])
+        new = pa.record_batch({"word": distinct.filter(is_new), "ids": ids})
+        self._remember(new, slots[is_new])
+        return pc.replace_with_mask(found["ids"], is_new, ids).take(coded.indices)
+
+    def _compute(self, words: np.ndarray) -> pa.BinaryArray:
+        splits = list(map(self._split_word, words))
+        parts = pa.array(chain.from_iterable(filter(None, splits)), pa.string())
+        known = iter(self._look_up(parts).to_numpy(zero_copy_only=False))
+        ids = (
+            next(known) + next(known) if split else self._encode_word(word)
+            for word, split in zip(words, splits, strict=True)
+        )
+        return pa.array(ids, pa.binary())
+
+    def _remember(self, new: pa.RecordBatch, slots: np.ndarray) -> None:
+        if len(self) >= self._capacity:
+            self._entries = self._entries[: 1 + 3 * self._capacity // 4]
+            self._slots[self._slots >= len(self._entries)] = 0
+        is_short = pc.binary_length(new["word"]).to_numpy() <= _LONGEST_CACHED
+        kept = np.flatnonzero(is_short & (self._slots[slots] == 0))
+        self._slots[slots[kept]] = len(self._entries) + np.arange(len(kept))
+        self._entries = pa.concat_batches([self._entries, new.take(kept)])
+        pa.default_memory_pool().release_unused()

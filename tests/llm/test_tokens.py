@@ -1,6 +1,7 @@
 """Token ids, against the libraries that define them."""
 
 import random
+from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 
@@ -120,7 +121,13 @@ def test_odd_documents_get_the_librarys_word_ids(odd_documents, tokenizer_dir):
 
 
 def test_full_cache_stays_bounded_and_keeps_its_first_words():
-    cache = WordCache(lambda word: packed([int(word)]), capacity=20)
-    ids = cache.encode(pa.array(map(str, range(500))), offsets=[0, 500])
-    assert ids.to_pylist() == [list(range(500))]
-    assert len(cache) <= 20 and "0" in cache and "499" in cache
+    computed = Counter()
+
+    def encode(word):
+        computed[word] += 1
+        return packed([int(word)])
+
+    cache = WordCache(encode, lambda word: None, capacity=20)
+    for number in range(500):
+        assert cache.encode(pa.array(["0", str(number)]), [0, 2]).to_pylist() == [[0, number]]
+    assert len(cache) <= 20 and computed["0"] == 1
