@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.session import INLINE_BYTES, size_limit
 from namesieve.settings import Disguises
@@ -13,22 +13,24 @@ _RULES_PER_TERM = 4
 _MAX_TERM_BYTES = 1024
 
 
-def small_list(terms: DataFrame, disguises: Disguises) -> list[str] | None:
-    """The distinct terms if their expansion will be within the size limit, else None.
+def short_list(terms: DataFrame) -> list[str] | None:
+    """The distinct terms if they are few and short enough that they might be inlined, else None.
 
     No more of the list is fetched than the limit could admit.
     """
-    limit = size_limit(terms.sparkSession, INLINE_BYTES)
-    max_terms = limit // (_BYTES_PER_RULE * _RULES_PER_TERM)
+    max_terms = size_limit(terms.sparkSession, INLINE_BYTES) // (_BYTES_PER_RULE * _RULES_PER_TERM)
     short_terms = terms.selectExpr(f"if(octet_length(term) <= {_MAX_TERM_BYTES}, term, NULL)")
     words = [term for (term,) in short_terms.take(max_terms + 1)]
     if len(words) > max_terms:
         # Repeats don't count against the limit, but only a long list is worth a shuffle for them.
         words = [term for (term,) in short_terms.distinct().take(max_terms + 1)]
-    if len(words := set(words)) > max_terms or None in words:
-        return None
-    fits = sum(_expansion_bound(word, disguises) for word in words) <= limit
-    return sorted(words) if fits else None
+    return None if len(words) > max_terms or None in words else sorted(set(words))
+
+
+def has_small_expansion(spark: SparkSession, words: list[str], disguises: Disguises) -> bool:
+    """Whether the expansion of some terms will be within the size limit."""
+    n_bytes = sum(_expansion_bound(word, disguises) for word in words)
+    return n_bytes <= size_limit(spark, INLINE_BYTES)
 
 
 def are_small_tables(rules: DataFrame, variants: DataFrame) -> bool:

@@ -15,7 +15,7 @@ from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.inline import InlineMatcher
 from namesieve.operators.matching.joined import JoinMatcher
-from namesieve.operators.matching.sizing import are_small_tables, small_list
+from namesieve.operators.matching.sizing import are_small_tables, has_small_expansion, short_list
 from namesieve.session import materialize
 from namesieve.settings import NAME_COLUMNS, PATTERN, STANDARD, Disguises
 
@@ -42,12 +42,13 @@ class Screen:
     """
 
     def __init__(self, terms: DataFrame, disguises: Disguises = STANDARD):
-        words = small_list(terms, disguises)
+        spark, words = terms.sparkSession, short_list(terms)
         if words is None:
             terms = materialize(distinct_terms(terms.select("term")))
         else:
-            terms = constant_frame(terms.sparkSession, ({"term": w} for w in words), "term string")
-        self._prepare(terms, Expansion.of_terms(terms, disguises), is_inline=words is not None)
+            terms = constant_frame(spark, ({"term": word} for word in words), "term string")
+        is_inline = words is not None and has_small_expansion(spark, words, disguises)
+        self._prepare(terms, Expansion.of_terms(terms, disguises), is_inline)
 
     def _prepare(self, terms: DataFrame, expansion: Expansion, is_inline: bool) -> None:
         self.terms, self.disguises, self.is_inline = terms, expansion.disguises, is_inline
