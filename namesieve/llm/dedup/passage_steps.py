@@ -110,18 +110,21 @@ class PassageSteps:
             return list_array(anchors[chosen], offsets_of(chosen)[offsets])
 
         shared = for_each_block(repeats | (np.diff(runs) > 1)[groups])
-        hot = for_each_block((row_sums(variety[order], runs) > self.hot_variety)[groups])
+        hot = for_each_block((row_sums(variety[order] + 1, runs) > self.hot_variety)[groups])
         replies = pa.table({"block": census["block"], "anchors": shared, "hot_anchors": hot})
         return replies.filter(shared.value_lengths().to_numpy() > 0)
 
     def contexts(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
-        """For one block: the bytes of each distinct suspect, and the first document to hold it."""
+        """For one block: the bytes of each distinct suspect, and the first document to hold it.
+
+        The ``key`` is the anchor or, for a window of a hot one, a negative hash of its bytes.
+        """
         block = _Block(rows, self.doc_id, self.text)
         suspects = self._suspects(block, shared)
         starts, _, anchor_starts, keys, _ = suspects.stretches.take(suspects.firsts)
         contexts = pa.array(suspects.contents, pa.binary())
         is_hot = suspects.is_hot[suspects.firsts]
-        keys[is_hot] = [xxh3_64_intdigest(c) >> 1 for c in contexts.filter(is_hot).to_pylist()]
+        keys[is_hot] = [~(xxh3_64_intdigest(c) >> 1) for c in contexts.filter(is_hot).to_pylist()]
         return pa.table(
             {
                 "key": keys,
@@ -139,7 +142,7 @@ class PassageSteps:
         Suffixes are sorted from each anchor onwards, and backwards from it. Two windows are equal
         if their contexts agree far enough in both directions, which the two LCP arrays tell.
         """
-        contexts = contexts.sort_by("key")
+        contexts = _contested(contexts)
         data, offsets = flat_bytes(contexts["context"])
         groups = run_offsets(contexts["key"].to_numpy())
         doc_ids, anchor_at = contexts["doc_id"].to_numpy(), contexts["anchor_at"].to_numpy()
@@ -148,7 +151,7 @@ class PassageSteps:
         backwards = sort_suffixes(data[::-1], len(data) - anchors, len(data) - offsets[:-1], groups)
 
         starts, ends = lengths.copy(), np.zeros_like(lengths)
-        for lead in range(anchor_at.max() + 1):
+        for lead in range(anchor_at.max(initial=-1) + 1):
             firsts = anchor_at - lead
             holders = np.flatnonzero((firsts >= 0) & (firsts + self.window <= lengths))
             classes = backwards.classes(lead) << 32 | onwards.classes(self.window - lead)
@@ -163,6 +166,11 @@ class PassageSteps:
         names = ["block", "numbers", "starts", "ends"]
         return pa.table([np.unique(blocks[covered]), *lists], names)
 
+    def earliest(self, contexts: pa.Table) -> pa.Table:
+        """For one bucket of contexts: the hot windows that no earlier document holds here."""
+        hot = contexts.filter(pc.less(contexts["key"], 0))
+        return hot.filter(~_has_earlier(hot["context"].combine_chunks(), hot["doc_id"].to_numpy()))
+
     def cut(self, rows: pa.Table, findings: pa.Table) -> pa.Table:
         """For one block, given its ``shared`` and ``repeats`` rows: add the spans and the rest."""
         block = _Block(rows, self.doc_id, self.text)
@@ -227,6 +235,13 @@ class PassageSteps:
         return found._replace(anchors=buckets << 32 | found.anchors & 0xFFFFFFFF)
 
 
+def _contested(contexts: pa.Table) -> pa.Table:
+    """In the order of their keys, the contexts that have another to be compared with."""
+    contexts = contexts.sort_by("key")
+    sizes = np.diff(run_offsets(contexts["key"].to_numpy()))
+    return contexts.filter(np.repeat(sizes > 1, sizes))
+
+
 def _is_among(values: np.ndarray, wanted) -> np.ndarray:
     return pc.is_in(values, pa.array(np.asarray(wanted))).to_numpy(zero_copy_only=False)
 

@@ -8,7 +8,8 @@ sorted, and only at those that occur twice:
    Copies of a text go to one block, and are settled there, unless they would overfill it.
 2. Blocks send out four bytes for each anchor, and learn which of them are shared.
 3. Blocks send the bytes around each shared anchor, once however often they hold them.
-4. These are suffix-sorted by anchor (see ``suffix_sort``), which finds the repeated windows.
+4. These are suffix-sorted by anchor (see ``suffix_sort``), which finds the repeated windows. A
+   window that very many blocks hold is settled in heats, so no task gets all its holders.
 5. Blocks merge those windows into spans and cut them out.
 
 Hashes only decide which bytes meet in step 4, so a collision costs time but never correctness.
@@ -16,6 +17,7 @@ Hashes only decide which bytes meet in step 4, so a collision costs time but nev
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -43,7 +45,8 @@ class Passages:
         min_bytes: the length of the shortest repeat.
         whole_characters: widen spans so that they cut no UTF-8 character in two.
         block_bytes: about how much text a task holds at a time.
-        hot_variety: an anchor with more different surroundings than this is split over all tasks.
+        hot_variety: the most surroundings of one anchor, counted block by block, that are sorted
+            together. An anchor with more is *hot*, and is split over all tasks.
     """
 
     min_bytes: int = 50
@@ -52,8 +55,8 @@ class Passages:
     hot_variety: int = 100_000
 
     def __post_init__(self):
-        if self.min_bytes < 1:
-            raise ValueError("min_bytes must be positive")
+        if self.min_bytes < 1 or self.hot_variety < 2:
+            raise ValueError("min_bytes must be positive, and hot_variety at least 2")
 
 
 def with_repeated_spans(
@@ -90,9 +93,9 @@ def with_repeated_spans(
     census = per_group(task.census, steps.CENSUS, blocks)
     shared = per_group(task.shared, steps.SHARED, census.groupBy("bucket"))
     contexts = per_group(task.contexts, steps.CONTEXTS, blocks, shared.groupBy("block"))
-    bucket = F.pmod("key", _CONTEXT_EXPANSION * n_blocks).alias("bucket")
-    repeats = per_group(task.repeats, steps.REPEATS, contexts.groupBy(bucket))
-    findings = shared.unionByName(repeats, allowMissingColumns=True)
+    findings = shared
+    for repeats in _repeats_by_round(contexts, task, n_blocks):
+        findings = findings.unionByName(repeats, allowMissingColumns=True)
     schema = StructType([*rows.schema, *StructType.fromDDL(steps.CUTS)])
     cut = per_group(task.cut, schema, blocks, findings.groupBy("block"))
 
@@ -119,6 +122,26 @@ def remove_repeated_passages(
     )
 
 
+def _repeats_by_round(
+    contexts: DataFrame, task: steps.PassageSteps, n_blocks: int
+) -> Iterator[DataFrame]:
+    """Step 4. Holders of a hot window meet ``hot_variety`` at a time, and the earliest goes on.
+
+    Whoever loses a heat has an earlier holder, which is all there is to know. Up to
+    ``hot_variety`` blocks make a single heat, and up to its square need two rounds.
+    """
+    heat_blocks = task.hot_variety
+    while True:
+        heat = f"if(key < 0, block DIV {heat_blocks}, 0)"
+        bucket = F.expr(f"pmod(key + {heat}, {_CONTEXT_EXPANSION * n_blocks})")
+        buckets = contexts.groupBy(bucket.alias("bucket"))
+        yield per_group(task.repeats, steps.REPEATS, buckets)
+        if heat_blocks >= n_blocks:
+            return
+        contexts = per_group(task.earliest, steps.CONTEXTS, buckets)
+        heat_blocks *= task.hot_variety
+
+
 def _in_blocks(rows: DataFrame, doc_id: str, text: str, block_bytes: int) -> tuple[DataFrame, int]:
     """The rows with a ``block``, and the number of blocks: enough for the bytes and the cores."""
     keyed = rows.withColumn("digest", F.xxhash64(text))

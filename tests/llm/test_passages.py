@@ -107,6 +107,31 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
     assert largest_group(hot_variety=50) <= 51 < largest_group(hot_variety=10_000) < 510
 
 
+def test_contexts_that_are_alone_under_their_keys_repeat_nothing():
+    block = pa.table({"id": [1], "text": [prose(30, "twice") * 2], "block": [0]})
+    task = PassageSteps(block.schema, "id", "text", 50, 1, 100, whole_characters=False)
+    alone = task.contexts(block, task.shared(task.census(block)))[:1]
+    assert (len(alone), len(task.repeats(alone)), len(task.earliest(alone))) == (1, 0, 0)
+
+
+def test_a_passage_in_every_block_is_settled_in_bounded_heats(spark, monkeypatch):
+    passage = "The fifty bytes of this line come up in every text"
+    rows = [(1000 - n, f"{prose(3, n)}{passage}{prose(3, -n)}") for n in range(1, 200)]
+    sorted_together, per_group = [], passages.per_group
+
+    def spy(step, schema, *sides):
+        if step.__name__ == "repeats":
+            sorted_together.extend(sides)
+        return per_group(step, schema, *sides)
+
+    monkeypatch.setattr(passages, "per_group", spy)
+    assert_equals_brute_force(spark, rows, Passages(block_bytes=1000, hot_variety=6))
+    assert len(sorted_together) == 2
+    for buckets in sorted_together:
+        key_lists = buckets.agg({"key": "collect_list"}).collect()
+        assert 1 < max(max(Counter(keys).values()) for _, keys in key_lists) <= 6
+
+
 def test_copies_share_a_block_unless_they_would_overfill_it(spark):
     text = "CASE WHEN id % 3 = 0 THEN 'flood' ELSE string(id DIV 6) END AS text"
     rows = spark.range(9000).selectExpr("id", text)
