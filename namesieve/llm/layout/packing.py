@@ -12,7 +12,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import append_to_rows, flat_lists, list_array, offsets_of, ranges, rows_of
+from namesieve.llm.arrays import (
+    append_to_rows,
+    flat_lists,
+    from_matrix,
+    list_array,
+    offsets_of,
+    ranges,
+    row_sums,
+    rows_of,
+    run_offsets,
+)
 from namesieve.llm.columns import named, text_or_empty
 from namesieve.llm.layout.differencing import Span, fill_windows
 from namesieve.llm.tokens.word_bpe import batch_tokenizer
@@ -22,7 +32,9 @@ _PIECES = (
     "doc_id long, start long, length long, ids array<int>, ids_crc32 long, doc_tokens long, "
     "sequence_id long, offset long"
 )
+_SEQUENCES = "sequence_id long, ids array<int>, doc_ids array<long>, lengths array<long>"
 _ToIds = Callable[[pa.Array], pa.Array]
+_Step = Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -65,7 +77,8 @@ def pack_documents(
     null token ids are skipped; a document without tokens has only its ``end_id``, or else no piece.
     Ties go by row order. Other columns are ignored, and an empty table gives no pieces.
     """
-    return _pack(documents, doc_id, named(ids).cast("array<int>"), lambda lists: lists, packing)
+    pack = partial(_pack_partition, lambda lists: lists, packing)
+    return _by_partition(documents, doc_id, named(ids).cast("array<int>"), pack, _PIECES)
 
 
 def pack_texts(
@@ -76,11 +89,33 @@ def pack_texts(
     text: str = "text",
 ) -> DataFrame:
     """:func:`pack_documents` for texts, tokenised by the same worker. A null text is empty."""
-    return _pack(documents, doc_id, text_or_empty(text), batch_tokenizer(tokenizer_file), packing)
+    pack = partial(_pack_partition, batch_tokenizer(tokenizer_file), packing)
+    return _by_partition(documents, doc_id, text_or_empty(text), pack, _PIECES)
+
+
+def training_sequences(
+    documents: DataFrame,
+    tokenizer_file: str,
+    pad_id: int,
+    packing: Packing = Packing(),
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """:func:`pack_texts` and :func:`assemble_sequences` in one map stage, so no id is shuffled."""
+    pack = partial(_pack_partition, batch_tokenizer(tokenizer_file), packing)
+
+    def assemble(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_padded(pieces, packing.capacity, pad_id) for pieces in pack(batches))
+
+    return _by_partition(documents, doc_id, text_or_empty(text), assemble, _SEQUENCES)
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFrame:
-    """One row for each sequence: padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row for each sequence: padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``.
+
+    This shuffles the pieces, so give it stored ones. A packing task that is run again after an
+    executor's loss may get its rows in another order, and would then fill other sequences.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     sequences = pieces.groupBy("sequence_id").agg(
         in_order.alias("pieces"), (capacity - F.sum("length")).cast("int").alias("n_padding")
@@ -93,14 +128,14 @@ def assemble_sequences(pieces: DataFrame, capacity: int, pad_id: int) -> DataFra
     )
 
 
-def _pack(
-    documents: DataFrame, doc_id: str, content: Column, to_ids: _ToIds, packing: Packing
+def _by_partition(
+    documents: DataFrame, doc_id: str, content: Column, step: _Step, schema: str
 ) -> DataFrame:
+    """Run a step that numbers each partition's sequences from 0, and make the numbers unique."""
     prepare_workers(documents.sparkSession)
     rows = documents.select(named(doc_id).cast("long").alias("doc_id"), content.alias("content"))
-    pieces = rows.mapInArrow(partial(_pack_partition, to_ids, packing), _PIECES)
     first_id = F.shiftleft(F.spark_partition_id().cast("long"), 32)
-    return pieces.withColumn("sequence_id", first_id + F.col("sequence_id"))
+    return rows.mapInArrow(step, schema).withColumn("sequence_id", first_id + F.col("sequence_id"))
 
 
 def _pack_partition(
@@ -162,3 +197,20 @@ def _pieces(
             "offset": before[:-1] - before[first_pieces[numbers]],
         }
     )
+
+
+def _padded(pieces: pa.RecordBatch, capacity: int, pad_id: int) -> pa.RecordBatch:
+    """The sequences of one pool, whose pieces come in order."""
+    numbers = pieces["sequence_id"].to_numpy()
+    first_pieces = run_offsets(numbers)
+    loads = row_sums(pieces["length"].to_numpy(), first_pieces)
+    ids = np.full((len(loads), capacity), pad_id, np.int32)
+    ids[np.arange(capacity) < loads[:, None]] = pieces["ids"].flatten().to_numpy()
+    return pa.record_batch(
+        {
+            "sequence_id": numbers[first_pieces[:-1]],
+            "ids": from_matrix(ids),
+            "doc_ids": list_array(pieces["doc_id"], first_pieces),
+            "lengths": list_array(pieces["length"], first_pieces),
+        }
+    )

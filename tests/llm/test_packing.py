@@ -10,7 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from namesieve.llm.layout.differencing import Span, balance, fill_windows
-from namesieve.llm.layout.packing import Packing, assemble_sequences, pack_documents
+from namesieve.llm.layout.packing import (
+    Packing,
+    assemble_sequences,
+    pack_documents,
+    pack_texts,
+    training_sequences,
+)
 from tests.llm.support import with_clashes
 from tests.support import physical_plan
 
@@ -85,6 +91,16 @@ def test_sequences_are_assembled_in_order_and_padded(spark):
     assert sequence[1:] == ([5, 5, 5, 1, 6, 1, 0, 0], [1, 2], [4, 2])
 
 
+def test_sequences_made_in_place_are_those_assembled_from_pieces(odd_documents, tokenizer_dir):
+    tokenizer, packing = f"{tokenizer_dir}/word_bpe_49k.json", Packing(64, 1, pool_tokens=5000)
+    frame = with_clashes(odd_documents, "ids", "sequence_id", "content")
+    in_place = training_sequences(frame, tokenizer, -1, packing)
+    assembled = assemble_sequences(pack_texts(frame, tokenizer, packing), 64, pad_id=-1)
+    assert "Exchange" not in physical_plan(in_place)
+    assert sorted(in_place.collect()) == sorted(assembled.collect()) != []
+    assert training_sequences(frame.limit(0), tokenizer, -1, packing).collect() == []
+
+
 def test_nothing_to_pack_gives_no_pieces(spark):
     assert pack_documents(tokenised(spark, [])).collect() == []
     assert pack_documents(tokenised(spark, [(1, None), (2, [])])).collect() == []
