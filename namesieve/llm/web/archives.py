@@ -23,7 +23,7 @@ _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
 def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
-    """The records of a ``.warc`` or ``.warc.gz`` file, or of all those in a folder.
+    """The records of a ``.warc`` or ``.warc.gz`` file, or of all those under a folder.
 
     Filters on header columns are applied before a record's block is inflated, and without
     ``payloads`` no block is. Missing headers are null; a damaged file is an error that names it.
@@ -33,6 +33,7 @@ def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options)
     """
     _register(spark)
     options.setdefault("partition_bytes", spark._jconf.filesMaxPartitionBytes())
+    options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADER_SCHEMA)
     # A query without any filter would otherwise run with those of the query before it.
     return reader.options(**options).load(qualified(spark, path)).where("content_length >= 0")

@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import io
 import operator
+import re
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -36,8 +38,11 @@ HEADER_SCHEMA = ", ".join([*(f"{column} string" for column in HEADERS), "content
 SCHEMA = f"{HEADER_SCHEMA}, http_head binary, payload binary"
 
 _FIELD_NAMES = {column: name.lower() for column, name in HEADERS.items()}
+_VISIBLE_ARCHIVE = re.compile(r"(/[^_./][^/]*)+\.warc(\.gz)?")
 _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
+# On an object store a rename is a copy, which mostly waits for the store.
+_RENAMES_AT_ONCE = 32
 _COMPARISONS = {
     ds.EqualTo: operator.eq,
     ds.GreaterThan: operator.gt,
@@ -51,7 +56,10 @@ _COMPARISONS = {
 
 
 class WarcDataSource(ds.DataSource):
-    """Takes ``path``; to read, ``partition_bytes``; to write, ``file_bytes`` and ``level``."""
+    """Reads and writes the archives at ``path``.
+
+    Reading takes ``partition_bytes`` and ``min_partitions``; writing, ``file_bytes`` and ``level``.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -62,7 +70,8 @@ class WarcDataSource(ds.DataSource):
 
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partition_bytes", 128 << 20))
-        return WarcReader(self.options["path"], schema, partition_bytes)
+        min_partitions = int(self.options.get("min_partitions", 1))
+        return WarcReader(self.options["path"], schema, partition_bytes, min_partitions)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -81,9 +90,9 @@ class WarcFiles(ds.InputPartition, ds.WriterCommitMessage):
 class WarcReader(ds.DataSourceReader):
     """Reads a block only if the record's headers pass the filters and the schema asks for it."""
 
-    def __init__(self, path: str, schema: StructType, partition_bytes: int):
-        self._path, self._partition_bytes = path, partition_bytes
-        self._schema = to_arrow_schema(schema)
+    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
+        self._path, self._schema = path, to_arrow_schema(schema)
+        self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
         self._filters: list[ds.Filter] = []
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
@@ -91,10 +100,12 @@ class WarcReader(ds.DataSourceReader):
         return [test for test in filters if not _is_on_headers(test)]
 
     def partitions(self) -> list[WarcFiles]:
-        """Whole files, with small ones put together up to ``partition_bytes``."""
+        """Whole files, put together up to ``partition_bytes`` or less for ``min_partitions``."""
+        files = _warc_files(self._path)
+        even_share = sum(file.size for file in files) / self._min_partitions
         partitions, n_bytes = [WarcFiles([])], 0
-        for file in _warc_files(self._path):
-            if n_bytes and n_bytes + file.size > self._partition_bytes:
+        for file in files:
+            if n_bytes and n_bytes + file.size > min(self._partition_bytes, even_share):
                 partitions.append(WarcFiles([]))
                 n_bytes = 0
             partitions[-1].paths.append(file.path)
@@ -155,8 +166,10 @@ class WarcWriter(ds.DataSourceArrowWriter):
     def commit(self, messages: list[WarcFiles]) -> None:
         store, folder = _locate(self._path)
         store.create_dir(folder)
-        for path in _paths(messages):
-            store.move(path, f"{folder}/{path.removeprefix(f'{folder}/_')}")
+        hidden = _paths(messages)
+        visible = [f"{folder}/{path.removeprefix(f'{folder}/_')}" for path in hidden]
+        with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+            list(pool.map(store.move, hidden, visible))
 
     def abort(self, messages: list[WarcFiles | None]) -> None:
         store, _ = _locate(self._path)
@@ -201,15 +214,15 @@ def _verdict(test: ds.Filter, row: dict) -> bool | None:
 
 
 def _warc_files(path: str) -> list[fs.FileInfo]:
-    """The file itself, or the visible WARC files of a folder, by name."""
+    """The file itself, or the visible WARC files of a folder and its subfolders, by name."""
     store, place = _locate(path)
     if (entry := store.get_file_info(place)).is_file:
         return [entry]
-    entries = sorted(store.get_file_info(fs.FileSelector(place)), key=operator.attrgetter("path"))
+    entries = store.get_file_info(fs.FileSelector(place, recursive=True))
     return [
         entry
-        for entry in entries
-        if entry.base_name.endswith((".warc", ".warc.gz")) and entry.base_name[0] not in "_."
+        for entry in sorted(entries, key=operator.attrgetter("path"))
+        if entry.is_file and _VISIBLE_ARCHIVE.fullmatch(entry.path.removeprefix(place))
     ]
 
 

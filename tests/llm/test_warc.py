@@ -99,13 +99,23 @@ def test_foreign_files_are_read_and_packed_into_partitions(spark, tmp_path):
     (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record * 2))
     (tmp_path / "members.warc.gz").write_bytes(gzip.compress(record) * 2)
     (tmp_path / "_uncommitted.warc.gz").write_bytes(gzip.compress(record))
-    for partition_bytes, n_partitions in ((1, 3), (10_000, 1)):
-        records = read_warc(spark, str(tmp_path), partition_bytes=partition_bytes)
+    for n_bytes, at_least, n_partitions in ((1, 1, 3), (10_000, 1, 1), (10_000, 8, 3)):
+        records = read_warc(spark, str(tmp_path), partition_bytes=n_bytes, min_partitions=at_least)
         rows = records.selectExpr("content_type", "payload", "spark_partition_id()").collect()
         assert [row[:2] for row in rows] == [("text/plain; q=1", b"\r\na")] * 6
         assert len({row[2] for row in rows}) == n_partitions
 
 
+def test_subfolders_are_read_unless_they_are_hidden(spark, tmp_path):
+    crawl = tmp_path / "_crawl"
+    for folder in ("segment-1/warc", "old.warc", "_temporary/0", "segment-1/.trash"):
+        (crawl / folder).mkdir(parents=True)
+        record = encode_record({"WARC-Type": "resource"}, folder.encode(), 1)
+        (crawl / folder / "part.warc.gz").write_bytes(record)
+    payloads = read_warc(spark, str(crawl)).select("payload")
+    assert bag(payloads) == bag([(b"segment-1/warc",), (b"old.warc",)])
+
+
 def test_only_payloads_of_the_least_size_are_revisited(spark, size):
     rows = [(n, "u", "tiny" if n % 2 else "large") for n in range(1, 301)]
     records = page_records(pages(spark, rows), NOON, min_revisit_bytes=5)
