@@ -9,27 +9,31 @@ from namesieve.operators.keys import mark_suppressed
 from namesieve.operators.screen import Screen
 from namesieve.sources.folders import writer
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
-from namesieve.sources.text import write_lines
+from namesieve.sources.text import write_lines, write_lines_by
 
 
 def validate_extract(
     lines: DataFrame, output: str, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Copy each line, unchanged, to ``output/accepted`` or ``output/quarantine/status=FAULT``.
+    """Sort the lines, unchanged and in one pass, by whether they fit the layout.
 
-    Both folders must be new. Returns the lines with their status.
+    The new folder ``output/lines`` gets ``disposition=accepted/status=ok`` and
+    ``disposition=quarantine/status=FAULT``, as far as there are such lines. Returns the lines with
+    their status, which are parsed again only if they are used.
     """
     validated = validate_lines(lines, layout)
-    write_lines(validated.where("status = 'ok'"), "line", f"{output}/accepted")
-    faulty = validated.where("status != 'ok'").select("status", "line")
-    writer(faulty).partitionBy("status").text(f"{output}/quarantine", compression="gzip")
+    marked = validated.selectExpr("*", "if(status = 'ok', 'accepted', 'quarantine') AS disposition")
+    write_lines_by(marked, "line", f"{output}/lines", ["disposition", "status"])
     return validated
 
 
 def redact_extract(
     lines: DataFrame, screen: Screen, output: str, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:
-    """Replace ``output/redacted`` by the lines with offending names blanked, and return them."""
+    """Replace ``output/redacted``, in one pass, by the lines with offending names blanked.
+
+    Returns those lines. No second copy is stored, so using them screens the input again.
+    """
     redacted = redact_lines(lines, screen, layout)
     write_lines(redacted, "line", f"{output}/redacted", replace=True)
     return redacted

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,12 +35,23 @@ def write_lines(
     lines.text(folder, compression=compression)
 
 
-def as_file_lines(frame: DataFrame, line: str) -> DataFrame:
+def write_lines_by(frame: DataFrame, line: str, folder: str, columns: Sequence[str]) -> None:
+    """In one pass, write gzip lines to a new folder with a subfolder ``COLUMN=VALUE`` per value.
+
+    Lines keep their order. An encoding mark is added only in a task's first subfolder by name.
+    """
+    numbered = frame.selectExpr("*", "monotonically_increasing_id() AS _place")
+    lines = as_file_lines(numbered.sortWithinPartitions(*columns, "_place"), line, columns)
+    sink = writer(lines).option("maxRecordsPerFile", 0).partitionBy(*columns)
+    sink.text(folder, compression="gzip")
+
+
+def as_file_lines(frame: DataFrame, line: str, kept: Sequence[str] = ()) -> DataFrame:
     """The lines to write. A first line that starts like an encoding mark gets a real one."""
     is_first = f"monotonically_increasing_id() % {1 << 33} = 0"
-    lines = frame.selectExpr(f"{line} AS line").selectExpr("line", f"{is_first} AS is_first")
+    lines = frame.selectExpr(*kept, f"{line} AS line").selectExpr("*", f"{is_first} AS is_first")
     mark = f"if(is_first AND startswith(line, '{_ENCODING_MARK}'), '{_ENCODING_MARK}', '')"
-    return lines.selectExpr(f"concat({mark}, line) AS line")
+    return lines.selectExpr(*kept, f"concat({mark}, line) AS line")
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:

@@ -118,8 +118,17 @@ def test_every_line_is_accepted_or_quarantined_unchanged(spark, tmp_path):
     layout = RecordLayout(names={"name": 1}, n_fields=3, key_pattern="[0-9]{2}")
     validate_extract(column(spark, "line", statuses), str(tmp_path), layout)
     for line, status in statuses.items():
-        folder = "accepted" if status == "ok" else f"quarantine/status={status}"
-        assert gzip_lines(tmp_path / folder) == [line]
+        disposition = "accepted" if status == "ok" else "quarantine"
+        assert gzip_lines(tmp_path / f"lines/disposition={disposition}/status={status}") == [line]
+
+
+def test_accepted_lines_read_back_in_order_and_with_a_leading_mark(spark, tmp_path):
+    accepted = ["\ufeffz,12", "m,13", "\ufeffa,11"]
+    lines = column(spark, "line", ["cut", *accepted[:2], "", accepted[2]]).coalesce(1)
+    layout = RecordLayout(key=1, names={"name": 0}, n_fields=2, key_pattern="[0-9]{2}")
+    validate_extract(lines, str(tmp_path), layout)
+    read_back = read_lines(spark, f"{tmp_path}/lines/disposition=accepted")
+    assert [row.line for row in read_back.collect()] == accepted
 
 
 def test_redaction_blanks_only_the_names_that_are_hit(spark, screen, tmp_path):
