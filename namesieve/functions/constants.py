@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,3 +58,26 @@ def in_token_set(token: str, members: str) -> str:
     """Whether a token is in a :func:`token_set`, in constant time."""
     bucket = f"get({members}, CAST(crc32({token}) % size({members}) AS int))"
     return f"contains({bucket}, concat(' ', {token}, ' '))"
+
+
+def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
+    """A map with string keys as one literal, for :func:`look_up`.
+
+    Spark searches its own maps key by key, so the entries are dealt into many small ones.
+    """
+    buckets = [{} for _ in range(len(entries) // _TOKENS_PER_BUCKET + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    return constant_array(buckets, f"map<string, {value_type}>")
+
+
+def look_up(key: str, entries: str) -> str:
+    """The value of a key in a :func:`constant_map`, or null, in constant time."""
+    return f"get({entries}, CAST(crc32({key}) % size({entries}) AS int))[{key}]"
+
+
+def count_at_most(value: str, bounds: str, n_bounds: int) -> str:
+    """How many of a sorted array's ``n_bounds`` items are at most a value, by binary search."""
+    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(n_bounds.bit_length(), 1))))
+    return f"""aggregate(array({steps}), 0,
+        (_n, _step) -> if(get({bounds}, _n + _step - 1) <= {value}, _n + _step, _n))"""

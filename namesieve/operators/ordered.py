@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.constants import constant_array
+from namesieve.functions.constants import constant_array, count_at_most
 from namesieve.session import materialize, shuffle_partitions
 
 _THINNING = 16
@@ -110,10 +110,7 @@ def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value:
 def _in_blocks(frame: DataFrame, key: str, order: Sequence[str], has_copies: bool) -> DataFrame:
     """Number each row's range by a binary search, and shuffle once, each range to its own task."""
     n_blocks = shuffle_partitions(frame.sparkSession)
-    place = f"struct({', '.join([key, *order])})"
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(n_blocks.bit_length())))
-    block = f"""aggregate(array({steps}), 0,
-        (_n, _step) -> if(get(_cuts, _n + _step - 1) <= {place}, _n + _step, _n))"""
+    block = count_at_most(f"struct({', '.join([key, *order])})", "_cuts", n_blocks)
     return (
         (frame.distinct() if has_copies else frame)
         .withColumn("_cuts", _cut_points(frame.select(key, *order), n_blocks))
