@@ -4,8 +4,9 @@
 ``web``        WARC archives, and the main text of HTML pages
 ``quality``    a learned classifier, and a ledger of rules with versioned policies
 ``dedup``      near-duplicate documents, and passages that repeat across documents
+``phrases``    collocations, from sorted streams of phrase counts
 ``tokens``     token ids from published vocabularies
-``layout``     packing into training sequences, and shuffling into shards
+``layout``     infilling examples, training sequences, and shuffled shards
 ``search``     nearest neighbours among embeddings
 =============  =====================================================================
 

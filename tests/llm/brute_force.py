@@ -1,6 +1,8 @@
 """The plainest statements of what the operators compute."""
 
+import hashlib
 import re
+from collections import Counter
 from itertools import combinations, groupby
 
 import numpy as np
@@ -49,3 +51,44 @@ def nearest(vectors, query_ids, k):
         ranked = [at for at in np.lexsort((ids, -scores)) if ids[at] != query][:k]
         for rank, at in enumerate(ranked, 1):
             yield query, rank, ids.item(at), scores.item(at)
+
+
+def collocations(rows, max_words, min_count, absorbed_percent=80):
+    """From (lang, text): lang, phrase, its count, those of its parts, all words, and the score."""
+    counts = Counter()
+    for lang, text in rows:
+        lang = "und" if lang is None else lang
+        for piece in re.split("[.,;:!?\n-\r]", (text or "").encode().lower().decode()):
+            words = tuple(re.findall("[^ \t]+", piece))
+            counts[lang, ()] += len(words)
+            for width in range(1, max_words + 1):
+                counts.update((lang, words[at : at + width]) for at in range(len(words) - width + 1))
+    frequent = {key: n for key, n in counts.items() if len(key[1]) > 1 and n >= min_count}
+    absorbed = {
+        (lang, words[start:end])
+        for (lang, words), n in frequent.items()
+        for start, end in combinations(range(len(words) + 1), 2)
+        if end - start < len(words) and 100 * n >= absorbed_percent * counts[lang, words[start:end]]
+    }
+    for lang, words in frequent.keys() - absorbed:
+        n = counts[lang, words]
+        parts = [(counts[lang, words[:k]], counts[lang, words[k:]]) for k in range(1, len(words))]
+        score, k = min((2_000_000 * n // sum(pair), k) for k, pair in enumerate(parts))
+        yield lang, " ".join(words), n, *parts[k], counts[lang, ()], score
+
+
+def infilling_example(doc, text, settings):
+    """The number of units, the form, the lengths of prefix and middle, and the example."""
+    text = text or ""
+    units = re.findall(r"[^\n]*\n|[^\n]+", text) if settings.unit == "line" else text
+    digest = hashlib.sha256(f"{settings.seed}:{'' if doc is None else doc}".encode()).hexdigest()
+    draws = [int(digest[at : at + 8], 16) for at in range(0, 32, 8)]
+    is_marked = any(sentinel in text for sentinel in settings.sentinels)
+    if not text or is_marked or draws[2] % 100 >= settings.percent:
+        return len(units), "plain", None, None, text
+    low, high = sorted(draw % (len(units) + 1) for draw in draws[:2])
+    parts = ["".join(part) for part in (units[:low], units[low:high], units[high:])]
+    prefix, middle, suffix = map(str.__add__, settings.sentinels, parts)
+    form = "spm" if draws[3] % 100 < settings.spm_percent else "psm"
+    example = suffix + prefix + middle if form == "spm" else prefix + suffix + middle
+    return len(units), form, len(parts[0]), len(parts[1]), example
