@@ -1 +1 @@
-"""The order and shape in which a trainer reads the corpus: sequences and shards."""
+"""The order and shape in which a trainer reads the corpus: examples, sequences and shards."""
