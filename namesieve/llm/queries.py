@@ -15,14 +15,17 @@ from pyspark.sql import functions as F
 from namesieve.llm.dedup.near import with_duplicate_groups
 from namesieve.llm.dedup.passages import Passages, with_repeated_spans
 from namesieve.llm.dedup.sketches import Similarity
+from namesieve.llm.layout.infilling import Infilling, with_infilling, with_restored_text
 from namesieve.llm.layout.packing import Packing, pack_texts
 from namesieve.llm.layout.sharding import assign_shards, number_rows
+from namesieve.llm.phrases.collocations import Phrases, best_of_each_language, find_collocations
 from namesieve.llm.quality import rules
 from namesieve.llm.quality.classifier import QualityModel, fit_quality_model, score_quality
 from namesieve.llm.search.index import build_index
 from namesieve.llm.search.neighbours import Search, nearest_neighbours
 from namesieve.llm.search.recall import ground_truth, probes_for_recall
 from namesieve.llm.tables import read_corpus_spread, read_corpus_table
+from namesieve.llm.tokens.byte_pairs import decode_byte_pairs, encode_byte_pairs, id_bytes
 from namesieve.llm.tokens.pieces import decode_pieces, encode_pieces
 from namesieve.llm.web import archives
 from namesieve.llm.web.main_text import with_main_text
@@ -190,6 +193,115 @@ def sentencepiece_round_trip(
     )
 
 
+def byte_pair_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document with the 49k word vocabulary, and decode the ids again."""
+    tokenizer_file = _vocabulary(tokenizer_dir, "word_bpe_49k.json")
+    documents = read_corpus_spread(spark, data_dir, "documents")
+    return decode_byte_pairs(encode_byte_pairs(documents, tokenizer_file), tokenizer_file).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def infilling_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move some lines of every document to its end, and rebuild the text from that example."""
+    infilling = Infilling(seed=7, percent=100, spm_percent=50, unit="line")
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return with_restored_text(with_infilling(documents, infilling), infilling).selectExpr(
+        *("doc_id", "n_units AS n", "form", "prefix_chars", "middle_chars"),
+        "sha2(example, 256) AS output_sha256",
+        "sha2(restored, 256) AS restored_sha256",
+    )
+
+
+INFILLING_ROUND_TRIP_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           [('0x' || substr(sha256(concat('7:', doc_id)), 8 * i + 1, 8))::BIGINT FOR i IN range(4)]
+               AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN n = 0 OR regexp_matches(body, '<[PSM]>') THEN 'plain'
+                WHEN h[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), parts AS (
+    SELECT *, coalesce(array_to_string(lines[1:low], ''), '') AS head,
+           coalesce(array_to_string(lines[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(lines[high + 1:], ''), '') AS tail
+    FROM cut
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN concat('<P>', head, '<S>', tail, '<M>', middle)
+                        WHEN 'spm' THEN concat('<S>', tail, '<P>', head, '<M>', middle)
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM parts
+"""
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of up to four words that occur 30 times."""
+    documents = read_corpus_spread(spark, data_dir, "documents")
+    found = find_collocations(documents, Phrases(max_words=4, min_count=30, absorbed_percent=80))
+    return best_of_each_language(found, 2000).selectExpr(
+        *("lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r"),
+        *("lang_words AS n", "score"),
+    )
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[.,;:!?\x0A-\x0D]')) AS piece
+    FROM documents
+), numbered AS MATERIALIZED (
+    SELECT row_number() OVER () AS piece_no, lang,
+           regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM pieces
+), places AS (
+    SELECT piece_no, lang, unnest(words) AS word, generate_subscripts(words, 1) AS place
+    FROM numbered
+), windows AS (
+    SELECT lang, [word, lead(word) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w] AS ahead
+    FROM places WINDOW w AS (PARTITION BY piece_no ORDER BY place)
+), counts AS MATERIALIZED (
+    SELECT lang, ahead[1:width] AS words, count(*) AS f
+    FROM (SELECT *, unnest(range(1, list_count(ahead) + 1)) AS width FROM windows) GROUP BY ALL
+), totals AS (
+    SELECT lang, count(*) AS n FROM places GROUP BY lang
+), candidates AS MATERIALIZED (
+    SELECT lang, words, array_to_string(words, ' ') AS phrase, f AS a
+    FROM counts WHERE len(words) > 1 AND f >= 30
+), weakest AS (
+    SELECT cuts.lang, phrase, a, first_part.f AS l, rest.f AS r,
+           (2000000::HUGEINT * a // (l + r))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM candidates) AS cuts
+    JOIN counts AS first_part ON first_part.lang = cuts.lang AND first_part.words = cuts.words[1:k]
+    JOIN counts AS rest ON rest.lang = cuts.lang AND rest.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM weakest JOIN totals USING (lang)
+WHERE NOT EXISTS (
+    FROM candidates AS longer
+    WHERE longer.lang = weakest.lang AND longer.phrase <> weakest.phrase
+      AND contains(' ' || longer.phrase || ' ', ' ' || weakest.phrase || ' ')
+      AND 100 * longer.a >= 80 * weakest.a)
+QUALIFY rank <= 2000
+"""
+
+
 def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

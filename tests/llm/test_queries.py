@@ -3,6 +3,7 @@
 import hashlib
 import html
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -27,6 +28,10 @@ def sha256(data):
     return hashlib.sha256(data.encode() if isinstance(data, str) else data).hexdigest()
 
 
+def as_bytes(ids):
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 @pytest.fixture(scope="module")
 def texts(small_data):
     return rows_of(small_data, "documents", "doc_id", "text")
@@ -37,13 +42,19 @@ def texts(small_data):
     [
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
         (queries.rule_verdicts, queries.RULE_VERDICTS_SQL),
+        (queries.infilling_round_trip, queries.INFILLING_ROUND_TRIP_SQL),
     ],
-    ids=["archived_pages", "rule_verdicts"],
+    ids=["archived_pages", "rule_verdicts", "infilling_round_trip"],
 )
 def test_report_agrees_with_its_sql(spark, small_data, query, statement):
     assert_same_as_sql(query(spark, small_data), small_data, statement)
 
 
+def test_top_collocations_agree_with_their_sql(spark, medium_data):
+    found = queries.top_collocations(spark, medium_data)
+    assert_same_as_sql(found, medium_data, queries.TOP_COLLOCATIONS_SQL)
+
+
 def test_page_texts_are_the_articles(spark, small_data):
     def article(source):
         inner = re.search("<article>(.*)</article>", source, re.DOTALL)[1]
@@ -84,6 +95,15 @@ def test_round_trip_equals_the_library(spark, small_data, texts, tokenizer_dir):
     )
 
 
+def test_byte_pair_round_trip_equals_the_library(spark, small_data, texts, tokenizer_dir):
+    library = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
+    encoded = [(doc, library.encode(text, add_special_tokens=False).ids) for doc, text in texts]
+    assert bag(queries.byte_pair_round_trip(spark, small_data)) == bag(
+        (doc, len(ids), sha256(as_bytes(ids)), sha256(library.decode(ids, False)))
+        for doc, ids in encoded
+    )
+
+
 def test_packed_pieces_hold_all_tokens(spark, small_data, texts, tokenizer_dir):
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
     pieces = queries.packed_pieces(spark, small_data)
