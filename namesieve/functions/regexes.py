@@ -23,15 +23,19 @@ _NAMED_CLASSES = {"[:word:]": r"\w", "[:^word:]": r"\W"} | {
     for negation, letter in (("", "p"), ("^", "P"))
 }
 _OPERATOR = r"[\\.^$|?*+()\[\]{}]"
-_CLASS = r"\[\^?+\]?+(?:\[:\^?[a-z]+:\]|\\.|[^\]\\])*+\]"
+NAMED_CLASS = r"\[:\^?[a-z]+:\]"
+CLASS = rf"\[\^?+\]?+(?:{NAMED_CLASS}|\\.|[^\]\\])*+\]"
 _COUNT = r"\{\d+(?:,\d*)?\}"
-_ESCAPE = r"\\x\{\w+\}|\\."
-_ONE_CHARACTER = rf"(?:\\x\{{\w+\}}|\\[dDsSwWfnrt\W]|{_CLASS}|[^\\^$|?*+()\[{{])"
+_ESCAPE = r"\\[NpPx]\{[^}]*\}|\\k<\w+>|\\\d+|\\."
+_ONE_CHARACTER = rf"(?:\\x\{{\w+\}}|\\[dDsSwWfnrt\W]|{CLASS}|[^\\^$|?*+()\[{{])"
 _REPEATED_CHOICE = rf"\((?:\?:)?{_ONE_CHARACTER}(?:\|{_ONE_CHARACTER})*+\)(?=[*+]|{_COUNT})"
-_PIECE = rf"(?s){_ESCAPE}|{_CLASS}|{_COUNT}|{_REPEATED_CHOICE}|[^\\\[{{(]+|."
+_PIECE = rf"(?s){_ESCAPE}|{CLASS}|{_COUNT}|{_REPEATED_CHOICE}|[^\\\[{{(]+|."
 # Back-references, named groups, inline flags and a leading quantifier would change their meaning
 # inside a larger expression.
 STANDS_ALONE = r"\\[1-9k]|\(\?(?![:=!>]|<[=!])|\A[?*+{]"
+# The start of a branch reset or of a condition, and a call of another group.
+_PERL_ONLY_OPENING = r"\(\?(?:\||\(\w+\)|(?=\(\?))"
+_GROUP_CALL = r"\(\?(?:&\w+|[+-]?\d+)\)"
 _GROUP_DEPTH = 3
 _SHARED_PREFIX_LENGTH = 2
 _START_LENGTH = 5
@@ -40,7 +44,7 @@ _LOOKAHEAD_LENGTH = 3
 
 def escape(text: str) -> str:
     """The text with a backslash before each character outside ``A-Za-z0-9_``."""
-    return _replace(text, r"\W", r"\\$0")
+    return replace_all(text, r"\W", r"\\$0")
 
 
 def escape_string(text: str) -> str:
@@ -83,19 +87,13 @@ def any_start_of(texts: Iterable[str]) -> str:
 
 def trim_wildcards(pattern: str) -> str:
     """Drop an outer ``.*``: it can't decide a search, but makes a failing one quadratic."""
-    return _replace(pattern, r"\A\.\*(?![?*+{])|(?<!\\)\.\*\z", "")
-
-
-def strip_comments(pattern: str) -> str:
-    """Drop each ``(?#comment)``, which Java doesn't know."""
-    return _replace(pattern, rf"(?s)({_ESCAPE}|{_CLASS})|\(\?#[^)]*\)", "$1")
+    return replace_all(pattern, r"\A\.\*(?![?*+{])|(?<!\\)\.\*\z", "")
 
 
 def to_java(pattern: str) -> str:
-    """Rewrite what Java reads differently: word boundaries, a lone ``{``, and classes.
+    """Rewrite what Java reads differently in a portable pattern: boundaries, ``{`` and classes.
 
-    A repeated choice of single characters becomes a class too. Java would take a stack frame for
-    each repetition of the choice, and run out of them on a long value.
+    A repeated choice of single characters becomes a class too, which Java repeats without stack.
     """
     rewritten = rf"""CASE WHEN _piece = r'\b' THEN {quote(BOUNDARY)}
                           WHEN _piece = '{{' THEN r'\{{'
@@ -106,10 +104,32 @@ def to_java(pattern: str) -> str:
     return f"array_join(transform({pieces}, _piece -> {rewritten}), '')"
 
 
+def to_re2(pattern: str) -> str:
+    """Rewrite each ``$`` that ends a portable pattern; in Perl it allows for a final line feed."""
+    ending = replace_all(pattern, r"(?<!\\)\$\\b\z", r"\\b\$")
+    up_to_end = rf"(?s)\G((?:{_ESCAPE}|{CLASS}|[^$])*+)\$(?=(?:\|[^()]*+|\))*+\z)"
+    return replace_all(ending, up_to_end, r"$1\\n?\\z")
+
+
+def differs_in_re2(regex: str) -> str:
+    """Whether RE2 might read an expression otherwise: by an inner ``$``, a flag or a property."""
+    return rf"({_outline(regex)} RLIKE r'\$|\(\?[s-]*[im]' OR {regex} RLIKE r'\\[pP]')"
+
+
 def may_recurse(regex: str) -> str:
-    """Whether a Java expression repeats a group, and so may need stack in proportion to a value."""
-    outline = _replace(regex, f"(?s){_ESCAPE}|{_CLASS}", ".")
-    return rf"regexp_like({outline}, r'\)(?:[*+]|\{{\d+,)')"
+    """Whether Java may need stack in proportion to a value: for repeated groups and huge counts."""
+    often = r"[*+]|\{\d+,\}|\{(?:\d+,)?\d\d"
+    return rf"{_outline(regex)} RLIKE r'\)(?:{often})|,\d{{4,}}\}}'"
+
+
+def is_beyond_java(pattern: str) -> str:
+    """Whether a portable pattern has a kind of group that Java lacks."""
+    return f"{_outline(pattern)} RLIKE {quote(f'{_PERL_ONLY_OPENING}|{_GROUP_CALL}')}"
+
+
+def count_groups(pattern: str) -> str:
+    """The number of capturing groups that a pattern opens."""
+    return rf"""regexp_count({_outline(pattern)}, r"(?<!\(\?)\((?![?*])|\(\?[<']\w")"""
 
 
 def rule_regex(shape: str, tail: str, context: str) -> str:
@@ -121,21 +141,41 @@ def rule_regex(shape: str, tail: str, context: str) -> str:
     return f"concat('{PERL_LINES}', {lead}, {tail})"
 
 
+def re2_rule_regex(shape: str, tail: str, context: str) -> str:
+    """:func:`rule_regex` for RE2, as an expression for the whole of a text that holds the rule."""
+    lead = rf"""CASE {shape}
+        WHEN 'raw' THEN ''
+        WHEN 'word' THEN r'\b'
+        WHEN 'context' THEN concat(r'\b(?:', {context}, ')[[:space:]]*') END"""
+    return f"concat('(?s:.*)(?:', {lead}, {tail}, ')(?s:.*)')"
+
+
+def compiles(regex: str, pattern_class: str = "java.util.regex.Pattern") -> str:
+    """Whether an engine of the JVM accepts a regular expression."""
+    return f"(try_reflect('{pattern_class}', 'compile', {regex}) IS NOT NULL)"
+
+
 def is_valid(regex: str) -> str:
-    """Whether the engine that will run the regular expression accepts it."""
-    return f"(try_reflect('java.util.regex.Pattern', 'compile', {regex}) IS NOT NULL)"
+    """Whether an expression is sound, and has every group that it refers back to.
+
+    Java has to accept it, once plain groups stand in for the kinds that it lacks.
+    """
+    without_calls = replace_all(regex, rf"(?<!\\){_GROUP_CALL}", "()")
+    plain = replace_all(without_calls, rf"(?<!\\){_PERL_ONLY_OPENING}", "(?:")
+    references = rf"regexp_extract_all({regex}, r'(?s)\\(?:([1-9])|.)')"
+    last = f"coalesce(try_cast(array_max({references}) AS int), 0)"
+    return f"({compiles(plain)} AND {last} <= {count_groups(regex)})"
 
 
 def has_stray_count(pattern: str) -> str:
     """Whether a count such as ``{2}`` has nothing to repeat, an error that Java overlooks."""
-    outline = _replace(pattern, f"(?s){_ESCAPE}|{_CLASS}", ".")
     stray = quote(rf"(?:\A|[?*+]|{_COUNT}){_COUNT}")
-    return f"regexp_like({outline}, {stray})"
+    return f"regexp_like({_outline(pattern)}, {stray})"
 
 
 def fixed_text(pattern: str) -> str:
     """The one string that a pattern without operators stands for; otherwise null."""
-    unescaped, bare = (_replace(pattern, r"\\(\W)", kept) for kept in ("$1", ""))
+    unescaped, bare = (replace_all(pattern, r"\\(\W)", kept) for kept in ("$1", ""))
     return f"if(regexp_like({bare}, {quote(_OPERATOR)}), NULL, {unescaped})"
 
 
@@ -145,23 +185,29 @@ def required_text(pattern: str) -> str:
     Escapes, classes, groups and optional characters are blanked out, and the longest stretch that
     remains is taken. Inline flags and a ``|`` outside groups leave nothing certain.
     """
-    outline = _replace(pattern, rf"(?s)\\[kpux\d][\w{{}}<>]*|\\c?.|{_CLASS}", ".")
+    outline = _outline(pattern)
     for _ in range(_GROUP_DEPTH):
-        outline = _replace(outline, r"\((?!\?[a-z-])[^()]*\)", ".")
-    certain = _replace(outline, rf"(?s).\+*(?:[?*]|{_COUNT})+", ".")
+        outline = replace_all(outline, r"\((?!\?[a-z-])[^()]*\)", ".")
+    certain = replace_all(outline, rf"(?s).\+*(?:[?*]|{_COUNT})+", ".")
     stretches = f"split({certain}, {quote(_OPERATOR)})"
     return f"if(regexp_like({outline}, '[|()]'), '', {longest(stretches)})"
 
 
-def _replace(text: str, regex: str, replacement: str) -> str:
+def replace_all(text: str, regex: str, replacement: str) -> str:
+    """``regexp_replace`` with Python strings for its last two arguments."""
     return f"regexp_replace({text}, {quote(regex)}, {quote(replacement)})"
 
 
+def _outline(pattern: str) -> str:
+    """A pattern with a dot for every escape and class, so that each mark left is an operator."""
+    return replace_all(pattern, f"(?s){_ESCAPE}|{CLASS}", ".")
+
+
 def _choice_as_class(choice: str, pattern: str) -> str:
     """The group stays if the pattern refers back to groups, and a dot obeys the flag ``s``."""
     keeps_group = rf"regexp_like({pattern}, r'\\[1-9]')"
     dot = rf"if(regexp_like({pattern}, r'\(\?[a-z]*s'), r'\s\S', r'[^\n]')"
-    inner = _replace(choice, r"\A\((?:\?:)?|\)\z", "")
+    inner = replace_all(choice, r"\A\((?:\?:)?|\)\z", "")
     members = rf"""transform(regexp_extract_all({inner}, {quote("(?s)" + _ONE_CHARACTER)}, 0),
         _one -> CASE WHEN _one = '.' THEN {dot}
                      WHEN startswith(_one, '[') THEN {_java_class("_one")}
@@ -171,10 +217,8 @@ def _choice_as_class(choice: str, pattern: str) -> str:
     return f"format_string({layout}, array_join({members}, ''))"
 
 
-def _java_class(perl_class: str) -> str:
-    """Java spells named classes differently, and takes ``[`` and ``&&`` in a class as operators."""
+def _java_class(portable_class: str) -> str:
+    """Java spells named classes differently."""
     names = strings(f"{perl} {java}" for perl, java in _NAMED_CLASSES.items())
-    members = f"""aggregate({names}, substr({perl_class}, 2), (_members, _names) ->
+    return f"""aggregate({names}, {portable_class}, (_members, _names) ->
         replace(_members, substring_index(_names, ' ', 1), substring_index(_names, ' ', -1)))"""
-    escaped = _replace(members, r"(?<!\\)[\[&]", r"\\$0")
-    return f"concat('[', {escaped})"

@@ -50,6 +50,11 @@ def is_long(norm: str) -> str:
     return f"(length({norm}) > {SHORT_VALUE_LENGTH})"
 
 
+def may_be_variant(norm: str) -> str:
+    """Whether the value is long enough for the variant detector, which spares initials."""
+    return f"(length({norm}) > 2)"
+
+
 def only_symbols(norm: str) -> str:
     """Whether a long value has no letter of any script and is not just a number."""
     return rf"({is_long(norm)} AND regexp_like({norm}, r'\A(?![0-9]++\z)\P{{L}}++\z'))"

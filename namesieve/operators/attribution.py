@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_frame, strings
-from namesieve.functions.regexes import escape, rule_regex
+from namesieve.functions.regexes import escape
 from namesieve.functions.text import squeeze
 from namesieve.operators.fields import norm_counts
 from namesieve.operators.screen import Screen
@@ -24,20 +24,17 @@ def explain_matches(values: DataFrame, screen: Screen) -> DataFrame:
 def context_word_hits(values: DataFrame, screen: Screen) -> DataFrame:
     """For each ``context_word``, the ``n_names`` in which a context rule matches after it."""
     words = screen.disguises.context_words
-    regex = rule_regex("shape", "tail", escape("_word"))
-    matches = " OR ".join(
-        f"(contains({form}, _word) AND regexp_like({form}, {regex}))"
-        for form in ("norm", "squeezed")
-    )
-    caught = (
+    held = f"filter({strings(words)}, _word -> contains(norm, _word) OR contains(squeezed, _word))"
+    tries = (
         explain_matches(values, screen)
         .where("shape = 'context'")
         .selectExpr("*", f"{squeeze('norm')} AS squeezed")
-        .selectExpr(
-            f"explode(filter({strings(words)}, _word -> {matches})) context_word", "norm", "n_names"
-        )
-        .distinct()
+        .selectExpr("*", f"explode({held}) AS context_word")
+    )
+    tried, found = screen.engines.search(
+        tries, ["norm", "squeezed"], escape("context_word"), needle="context_word"
     )
+    caught = tried.where(" OR ".join(found)).select("context_word", "norm", "n_names").distinct()
     unused = constant_frame(
         values.sparkSession,
         ({"context_word": word, "n_names": 0} for word in words),

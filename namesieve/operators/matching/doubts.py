@@ -7,17 +7,16 @@ from collections.abc import Iterable
 from itertools import batched, groupby
 from operator import itemgetter
 
+from namesieve.operators.matching.engines import PYTHON
+
 log = logging.getLogger(__name__)
 
 # What is doubtful about a runnable rule, if anything.
-DOUBT = "CASE WHEN NOT valid THEN 'invalid' WHEN recursive THEN 'recursive' END"
+DOUBT = f"CASE WHEN NOT valid THEN 'invalid' WHEN engine = '{PYTHON}' THEN 'slow' END"
 
 _WARNINGS = {
     "invalid": "Terms with an invalid pattern, which will match nothing: %s",
-    "recursive": (
-        "Terms that repeat a group, which takes up to 1 KB of stack each time; "
-        "for very long values raise -Xss on the executors: %s"
-    ),
+    "slow": "Terms whose pattern runs in Python, and needs its regex package on the executors: %s",
 }
 _TERMS_PER_LINE = 50
 

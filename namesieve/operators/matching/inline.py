@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from namesieve.functions.regexes import (
     rule_regex,
 )
 from namesieve.functions.terms import rule_pattern
-from namesieve.functions.text import is_long, lookup_forms, squeeze, tokenize
+from namesieve.functions.text import is_long, lookup_forms, may_be_variant, squeeze, tokenize
 from namesieve.operators.matching.doubts import DOUBT, warn_of
+from namesieve.operators.matching.engines import PYTHON, RE2, RULE_COLUMNS, Engines, is_short
 from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.suspects import SuspectTest
@@ -33,14 +35,34 @@ from namesieve.operators.variants import token_keys
 from namesieve.settings import LEET, PATTERN, VARIANT, Disguises
 
 
+class _Fetched(NamedTuple):
+    rules: list[Rule]
+    variants: set[str]
+    leet: set[str]
+    doubts: list[tuple[str, str]]
+
+
+def compile_inline(expansion: Expansion) -> InlineMatcher | None:
+    """The matcher for an expansion that a check in :mod:`.sizing` has admitted.
+
+    There is none if a rule runs in Python, which can't be called from within an expression.
+    """
+    fetched = _fetch(expansion)
+    if any(rule.engine == PYTHON for rule in fetched.rules):
+        return None
+    warn_of(fetched.doubts)
+    return InlineMatcher(expansion, fetched)
+
+
 class InlineMatcher:
-    """Matches values against an expansion that a check in :mod:`.sizing` has admitted."""
+    """Matches values against an expansion that is part of the plan."""
 
-    def __init__(self, expansion: Expansion):
+    def __init__(self, expansion: Expansion, fetched: _Fetched):
         self._disguises = disguises = expansion.disguises
         self._context = context_choice(disguises)
         self._rule_table, self._key_table = expansion.rules, expansion.keys
-        rules, variants, leet = self._fetch_expansion()
+        rules, variants, leet, _ = fetched
+        self.engines = Engines(expansion.rules.sparkSession, {rule.engine for rule in rules})
         self._own_regexes = [
             rule_regex(quote(rule.shape), quote(rule.tail), self._context)
             for rule in rules
@@ -95,7 +117,7 @@ class InlineMatcher:
         rules = self._rule_table.selectExpr(
             f"'{PATTERN}' AS reason",
             "concat(shape, body) AS _key",
-            *("term", "origin", "shape", "body", "tail"),
+            *("term", "origin", "body", *RULE_COLUMNS),
         )
         variants = self._key_table.selectExpr(
             f"if(origin = 'leet', '{LEET}', '{VARIANT}') AS reason",
@@ -104,22 +126,6 @@ class InlineMatcher:
         )
         return rules.unionByName(variants, allowMissingColumns=True)
 
-    def _fetch_expansion(self) -> tuple[list[Rule], set[str], set[str]]:
-        """The valid rules and the variant and leet keys, in one job; warns of doubtful terms."""
-        keys = self._key_table.selectExpr("origin", "array_join(keys, ' ') AS keys")
-        both = self._rule_table.unionByName(keys, allowMissingColumns=True)
-        rules, doubts, variants, leet = set(), set(), set(), set()
-        rows = both.selectExpr("origin", "keys", "valid", DOUBT, "term", *Rule._fields).collect()
-        for origin, joined_keys, valid, doubt, term, *rule in rows:
-            if joined_keys:
-                (leet if origin == "leet" else variants).update(joined_keys.split(" "))
-            if valid:
-                rules.add(Rule(*rule))
-            if doubt:
-                doubts.add((doubt, term))
-        warn_of(sorted(doubts))
-        return sorted(rules), variants, leet
-
     def _findings(self, norm: str) -> Findings:
         in_norm, in_squeezed = self._holds_rule(norm), self._holds_rule(squeeze(norm))
         return Findings(
@@ -138,7 +144,11 @@ class InlineMatcher:
 
     def _holds_rule(self, text: str) -> str:
         tests = [f"regexp_like({text}, {regex})" for regex in ("_regex", *self._own_regexes)]
-        return tests[0] if len(tests) == 1 else f"greatest({', '.join(tests)})"
+        all_at_once = tests[0] if len(tests) == 1 else f"greatest({', '.join(tests)})"
+        if RE2 not in self.engines.in_use:
+            return all_at_once
+        one_by_one = f"exists(array({text}), _long -> size({self._rules_in('_long')}) > 0)"
+        return f"if({is_short(text)}, {all_at_once}, {one_by_one})"
 
     def _least_pattern(self, text: str) -> str:
         """The least pattern found in a text, which is evaluated only once."""
@@ -149,20 +159,36 @@ class InlineMatcher:
     def _rules_in(self, text: str) -> str:
         """The rules found in a text. Only those whose needle it holds are run."""
         groups = f"filter(_rules, _group -> contains({text}, _group.start))"
-        regex = rule_regex("_rule.shape", "_rule.tail", self._context)
-        is_found = f"contains({text}, _rule.needle) AND regexp_like({text}, {regex})"
+        finds = self.engines.on_jvm(text, self._context, prefix="_rule.")
+        is_found = f"contains({text}, _rule.needle) AND {finds}"
         return f"filter(flatten({groups}.rules), _rule -> {is_found})"
 
     def _variants_in(self, norm: str) -> str:
         keys = token_keys("_form", self._disguises)
         is_variant = f"exists({keys}, _probe -> {in_token_set('_probe', '_variants')})"
-        return f"filter({lookup_forms(norm)}, _form -> {is_variant})"
+        return f"filter({lookup_forms(norm)}, _form -> {is_variant} AND {may_be_variant(norm)})"
 
     def _leet_in(self, norm: str) -> str:
         is_leet = f"{in_token_set('_token', '_leet')} AND {is_long(norm)}"
         return f"filter({tokenize(norm)}, _token -> {is_leet})"
 
 
+def _fetch(expansion: Expansion) -> _Fetched:
+    """The valid rules, the variant and leet keys, and the doubtful terms, in one job."""
+    keys = expansion.keys.selectExpr("origin", "array_join(keys, ' ') AS keys")
+    both = expansion.rules.unionByName(keys, allowMissingColumns=True)
+    rules, doubts, variants, leet = set(), set(), set(), set()
+    rows = both.selectExpr("origin", "keys", "valid", DOUBT, "term", *Rule._fields).collect()
+    for origin, joined_keys, valid, doubt, term, *rule in rows:
+        if joined_keys:
+            (leet if origin == "leet" else variants).update(joined_keys.split(" "))
+        if valid:
+            rules.add(Rule(*rule))
+        if doubt:
+            doubts.add((doubt, term))
+    return _Fetched(sorted(rules), variants, leet, sorted(doubts))
+
+
 def _needs_own_regex(rule: Rule) -> bool:
     return not rule.fixed and (rule.needle == "" or bool(re.search(STANDS_ALONE, rule.tail)))
 
@@ -185,8 +211,8 @@ def _rules_by_start(rules: Iterable[Rule]) -> Column:
     groups = defaultdict(list)
     for rule in rules:
         groups[rule.needle[:2]].append(rule._asdict())
+    fields = ", ".join(f"{name} string" for name in ("needle", "body", *RULE_COLUMNS))
     return constant_array(
         ({"start": start, "rules": members} for start, members in groups.items()),
-        "struct<start string, "
-        "rules array<struct<needle string, shape string, body string, tail string>>>",
+        f"struct<start string, rules array<struct<{fields}>>>",
     )

@@ -11,7 +11,8 @@ text that a matching value must hold, and is run only on the values that offer t
   widths in use.
 
 A rule without a needle, such as ``.*[xz]{9}``, has no anchor. Such rules are put together in packs,
-each one alternation, and are tried singly only on the values in which their pack is found.
+each one alternation, and are tried singly only on the values in which their pack is found, or on
+which Java can't run it.
 
 An expansion that is measured to be small enough is broadcast. Otherwise the joins are shuffled, and
 packs and short anchors, which very many values meet, are salted over all tasks.
@@ -31,6 +32,7 @@ from namesieve.functions.text import (
     is_long,
     longest,
     lookup_forms,
+    may_be_variant,
     squeeze,
     substrings,
     tokenize,
@@ -38,6 +40,7 @@ from namesieve.functions.text import (
 )
 from namesieve.operators.joins import TABLE_BYTES, Lookup, measured, salted_join
 from namesieve.operators.matching.doubts import DOUBT, warn_of
+from namesieve.operators.matching.engines import PYTHON, RE2, Engines, is_short
 from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.rules import context_choice
@@ -68,16 +71,18 @@ class JoinMatcher:
 
         anchored, listed = _with_anchor(expansion.rules), expansion.keys
         both = materialize(anchored.unionByName(listed, allowMissingColumns=True))
-        self._rules = both.where("valid").drop("keys", "fixed", "valid", "recursive")
+        self._rules = both.where("valid").drop("keys", "fixed", "valid")
         self._keys = both.selectExpr(*self._scope, "term", "origin", "explode(keys) AS key")
 
         is_part = "valid AND anchor_kind = 'part'"
-        self._widths, self._n_anchorless, n_doubts, n_bytes = both.selectExpr(
+        self._widths, self._n_anchorless, engines, n_doubts, n_bytes = both.selectExpr(
             f"sort_array(collect_set(nullif(length(anchor), 0)) FILTER (WHERE {is_part}))",
             f"count_if({is_part} AND anchor = '')",
+            "collect_set(engine) FILTER (WHERE valid)",
             f"count({DOUBT})",
             f"{TABLE_BYTES} + coalesce(sum(size(keys) * {_BYTES_AROUND_KEY}), 0)",
         ).first()
+        self.engines = Engines(both.sparkSession, engines)
         self._is_small = n_bytes < size_limit(both.sparkSession, BROADCAST_BYTES)
         if n_doubts:
             doubts = both.selectExpr(f"{DOUBT} AS doubt", "term").dropna().distinct()
@@ -102,18 +107,19 @@ class JoinMatcher:
 
     def _matches(self, values: DataFrame, rules: DataFrame) -> DataFrame:
         """The hits of the given rules and of all variants, and the form a rule was ``found_in``."""
-        regex = rule_regex("shape", "tail", self._context)
-        in_norm, in_squeezed = (
-            f"contains({form}, needle) AND regexp_like({form}, {regex})"
-            for form in ("norm", squeeze("norm"))
+        candidates, (in_norm, in_squeezed) = self.engines.search(
+            self._with_candidates(values.where("norm != ''"), rules),
+            ["norm", squeeze("norm")],
+            self._context,
         )
         is_leet = f"{is_long('norm')} AND array_contains({tokenize('norm')}, variant)"
         confirmed = f"""CASE
             WHEN origin = 'leet' THEN if({is_leet}, array(('{LEET}', NULL)), NULL)
-            WHEN variant IS NOT NULL THEN array(('{VARIANT}', NULL))
+            WHEN variant IS NOT NULL
+                THEN if({may_be_variant("norm")}, array(('{VARIANT}', NULL)), NULL)
             WHEN {in_norm} THEN array(('{PATTERN}', 'norm'))
             WHEN {in_squeezed} THEN array(('{PATTERN}', 'squeezed')) END"""
-        return self._with_candidates(values.where("norm != ''"), rules).selectExpr(
+        return candidates.selectExpr(
             "* EXCEPT (needle, body, variant)",
             f"coalesce(variant, {rule_pattern('shape', 'body', self._context)}) AS evidence",
             f"inline({confirmed}) AS (reason, found_in)",
@@ -168,11 +174,13 @@ class JoinMatcher:
         regex = f"""if(alone = '', concat('{PERL_LINES}', {tails}),
                        min({rule_regex("shape", "tail", self._context)}))"""
         dealt = rules.selectExpr("*", alone, f"pmod(xxhash64(tail), {n_packs}) AS pack")
-        packs = dealt.groupBy(*self._scope, "alone", "pack").agg(
+        packs = dealt.groupBy(*self._scope, "engine", "alone", "pack").agg(
             F.collect_list(F.struct(*rules.columns)).alias("rules"), F.expr(regex).alias("regex")
         )
         # Unlike regexp_like, regexp_instr keeps its compiled pattern from one row to the next.
-        is_found = "exists(_forms, _form -> regexp_instr(_form, regex) > 0)"
+        is_found = f"""exists(_forms, _form -> CASE
+            WHEN engine = '{PYTHON}' OR engine = '{RE2}' AND NOT {is_short("_form")} THEN true
+            ELSE regexp_instr(_form, regex) > 0 END)"""
         tried = self._join(values.drop("norm"), packs, [], is_hot="true")
         return tried.where(is_found).selectExpr("_value", "inline(rules)")
 

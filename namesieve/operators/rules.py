@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from namesieve.functions import regexes
 from namesieve.functions.constants import quote
+from namesieve.functions.perl import portable
 from namesieve.functions.terms import (
     drop_all_vowels,
     drop_one_vowel,
@@ -15,6 +16,7 @@ from namesieve.functions.terms import (
     rule_pattern,
     rule_shape,
 )
+from namesieve.operators.matching.engines import JAVA, RE2, engine_for
 from namesieve.settings import STANDARD, Disguises
 
 
@@ -24,6 +26,8 @@ class Rule(NamedTuple):
     shape: str
     body: str
     tail: str
+    engine: str
+    re2_tail: str
     needle: str
     fixed: bool
 
@@ -64,21 +68,33 @@ def runnable_rules(rules: DataFrame) -> DataFrame:
     * ``needle``: text that every match holds, possibly empty.
     * ``fixed``: whether the body is just that text.
     * ``valid``: whether the pattern is a regular expression at all.
-    * ``recursive``: whether a very long value could exhaust the stack of the thread that runs it.
+    * ``engine``: what runs the rule on a long value; see :mod:`.matching.engines`.
+    * ``re2_tail``: the tail for that engine if it is RE2, and otherwise empty.
     """
+    bare = portable("body", groups_before="CAST(shape = 'context' AS int)")
     core = f"if(shape = 'raw', {regexes.trim_wildcards('_bare')}, _bare)"
-    tail = regexes.to_java(r"if(shape = 'raw', _core, concat(_core, r'\b'))")
-    compiles = regexes.is_valid(regexes.rule_regex("shape", "tail", context="'word'"))
-    is_sound = f"{compiles} AND NOT {regexes.has_stray_count('_bare')}"
+    closed = r"concat(_core, if(shape = 'raw', '', r'\b'))"
+    is_valid = regexes.is_valid("_whole")
     return (
-        rules.selectExpr("*", f"{regexes.strip_comments('body')} AS _bare")
+        rules.selectExpr("*", f"{bare} AS _bare")
         .selectExpr("*", f"{core} AS _core")
-        .selectExpr("*", f"{tail} AS tail", f"{regexes.fixed_text('_core')} AS _fixed")
+        .selectExpr("*", f"{closed} AS _closed", f"{regexes.fixed_text('_core')} AS _fixed")
         .selectExpr(
-            "* EXCEPT (_bare, _core, _fixed)",
+            "*",
+            f"{regexes.to_java('_closed')} AS tail",
+            f"if(_fixed IS NULL, {regexes.to_re2('_closed')}, '') AS _re2",
+        )
+        .selectExpr(
+            "*",
+            f"""{regexes.rule_regex("shape", "tail", context="'word'")} AS _whole""",
+            f"""if(_fixed IS NULL, {engine_for(rules.sparkSession, "shape", "tail", "_re2")},
+                   '{JAVA}') AS engine""",
+        )
+        .selectExpr(
+            "* EXCEPT (_bare, _core, _closed, _fixed, _re2, _whole)",
+            f"if(engine = '{RE2}', _re2, '') AS re2_tail",
             f"coalesce(_fixed, {regexes.required_text('_core')}) AS needle",
             "_fixed IS NOT NULL AS fixed",
-            f"_fixed IS NOT NULL OR {is_sound} AS valid",
-            f"_fixed IS NULL AND {regexes.may_recurse('tail')} AS recursive",
+            f"_fixed IS NOT NULL OR {is_valid} AND NOT {regexes.has_stray_count('_bare')} AS valid",
         )
     )

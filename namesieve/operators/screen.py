@@ -13,7 +13,7 @@ from namesieve.operators.joins import shuffled
 from namesieve.operators.lexicon import distinct_terms
 from namesieve.operators.matching.expansion import Expansion
 from namesieve.operators.matching.findings import Findings
-from namesieve.operators.matching.inline import InlineMatcher
+from namesieve.operators.matching.inline import compile_inline
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.matching.sizing import are_small_tables, has_small_expansion, short_list
 from namesieve.session import materialize
@@ -27,9 +27,10 @@ class Screen:
 
     A list whose expansion is within ``spark.namesieve.inlineBytes`` is compiled into the query
     plan, so that screening needs no shuffle. A larger one is joined with the distinct values, which
-    reads the screened table twice. The results are the same. Terms with an invalid pattern are
-    named in the log when the screen is built; such a pattern matches nothing. Column names that
-    start with an underscore are reserved for helper columns.
+    reads the screened table twice, and so is one with a pattern that only Python can run. The
+    results are the same. Terms with an invalid pattern are named in the log when the screen is
+    built; such a pattern matches nothing. Column names that start with an underscore are reserved
+    for helper columns.
 
     Args:
         terms: a table with a ``term`` column, as :func:`~namesieve.split_terms` makes it.
@@ -39,6 +40,7 @@ class Screen:
         terms: the distinct terms.
         disguises: as given.
         is_inline: whether the list was compiled into the plan.
+        engines: what runs its rules.
     """
 
     def __init__(self, terms: DataFrame, disguises: Disguises = STANDARD):
@@ -47,13 +49,14 @@ class Screen:
             terms = materialize(distinct_terms(terms.select("term")))
         else:
             terms = constant_frame(spark, ({"term": word} for word in words), "term string")
-        is_inline = words is not None and has_small_expansion(spark, words, disguises)
-        self._prepare(terms, Expansion.of_terms(terms, disguises), is_inline)
+        is_small = words is not None and has_small_expansion(spark, words, disguises)
+        self._prepare(terms, Expansion.of_terms(terms, disguises), is_small)
 
-    def _prepare(self, terms: DataFrame, expansion: Expansion, is_inline: bool) -> None:
-        self.terms, self.disguises, self.is_inline = terms, expansion.disguises, is_inline
-        self._rules = expansion.rules
-        self._matcher = InlineMatcher(expansion) if is_inline else JoinMatcher(expansion)
+    def _prepare(self, terms: DataFrame, expansion: Expansion, is_small: bool) -> None:
+        inline = compile_inline(expansion) if is_small else None
+        self._rules, self._matcher = expansion.rules, inline or JoinMatcher(expansion)
+        self.terms, self.disguises = terms, expansion.disguises
+        self.is_inline, self.engines = inline is not None, self._matcher.engines
 
     def invalid_terms(self) -> DataFrame:
         """The distinct terms that have an invalid pattern."""
@@ -127,7 +130,7 @@ class Screen:
         """One row for each row of ``values`` and each rule or variant that hits its ``norm``.
 
         Adds ``term``, ``origin``, ``reason`` and ``evidence``, the pattern or variant; and, null
-        for variants, the rule's ``shape`` and ``tail``.
+        for variants, the columns by which :attr:`engines` run the rule.
         """
         return self._matcher.hits(values)
 
@@ -148,7 +151,7 @@ class StoredScreen(Screen):
     def __init__(self, rules: DataFrame, variants: DataFrame, disguises: Disguises = STANDARD):
         terms = rules.select("term").union(variants.select("term")).distinct()
         expansion = Expansion.of_tables(rules, variants, disguises)
-        self._prepare(terms, expansion, is_inline=are_small_tables(rules, variants))
+        self._prepare(terms, expansion, are_small_tables(rules, variants))
 
 
 def norms_of(columns: Sequence[str]) -> list[str]:
@@ -172,8 +175,12 @@ def verdicts(
     columns: Sequence[str],
     reasons: Sequence[str],
     patterns: Sequence[str] | None = None,
+    **details: Sequence[str],
 ) -> DataFrame:
-    """``frame`` with the verdict columns, from each column's reason as it is in ``inspected``."""
+    """``frame`` with the verdict columns, from each column's reason as it is in ``inspected``.
+
+    Each of the ``details`` has an expression for every column, and adds that of the first hit.
+    """
     slots = [f"_reason_{number}" for number in range(len(columns))]
 
     def of_first_hit(choices: Iterable[str]) -> str:
@@ -185,6 +192,7 @@ def verdicts(
         "flag": f"if({reason} IS NULL, 0, 1)",
         "field_name": of_first_hit(map(quote, columns)),
         "norm": of_first_hit(norms_of(columns)),
+        **{name: of_first_hit(choices) for name, choices in details.items()},
         "reason": reason,
     }
     if patterns is not None:

@@ -191,7 +191,7 @@ def test_named_classes_and_comments_work_as_in_perl(spark, size):
 def test_a_repeated_choice_runs_over_a_very_long_value(spark, size, caplog):
     terms = [r".*bad(.|\s)*word", r".*k(?:[0-4]|\.|-|🙂){3,}z", r".*(x|y)+-\1!", ".*qq(ab|c)*q"]
     screen = Screen(terms_of(spark, terms))
-    assert f"raise -Xss on the executors: {terms[2:]}" in caplog.text
+    assert f"regex package on the executors: {terms[2:3]}" in caplog.text
     hits = ["bad" + "lorem\n🙂 ip" * 10_000 + "word", "k" + "1🙂.-" * 25_000 + "z", "xy-y!", "qqcq"]
     misses = ["bad" + "lorem ip" * 12_500, "k12z", "xy-x!"]
     screened = screen.records(column(spark, "name", hits + misses), ["name"], with_pattern=True)
