@@ -54,6 +54,13 @@ def write_bytes(spark: SparkSession, file: str, content: bytes) -> str:
     return qualified(spark, file)
 
 
+def read_report(spark: SparkSession, file: str) -> dict:
+    """The reverse of :func:`write_report`."""
+    file_system, path = locate(spark, file)
+    with closing(file_system.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def exists(spark: SparkSession, name: str) -> bool:
     """Whether there is such a file or folder."""
     file_system, path = locate(spark, name)
@@ -77,6 +84,12 @@ def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in found)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's files and subfolders."""
+    file_system, path = locate(spark, folder)
+    return [status.getPath().getName() for status in file_system.listStatus(path)]
+
+
 def size_in_bytes(spark: SparkSession, folder: str) -> int:
     """The total size of the files in a folder."""
     file_system, path = locate(spark, folder)

@@ -7,16 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from namesieve.jobs.screening import DETAILS, VERDICTS, write_verdicts_and_details
 from namesieve.operators.extracts import screen_lines
-from namesieve.operators.joins import measured
 from namesieve.operators.screen import Screen
-from namesieve.session import materialize
 from namesieve.settings import NAME_COLUMNS
-from namesieve.sources.folders import exists, is_complete, writer
+from namesieve.sources.folders import is_complete, writer
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
+from namesieve.sources.unique_log import Indexing, UniqueLog
 from namesieve.streaming.feeds import for_each_batch
 
 ALERT_SCHEMA = (
@@ -68,30 +66,17 @@ def append_screened(
 
 
 def append_alerts(
-    feed: DataFrame, screen: Screen, output: str, checkpoint: str
+    feed: DataFrame, screen: Screen, output: str, checkpoint: str, indexing: Indexing = Indexing()
 ) -> DataStreamWriter:
     """Append one alert per flagged ``entry_id`` to ``output/batch=N``, however often it arrives.
 
-    A copy may come at any time, also after a change of list, so each batch is held against the ids
-    of all earlier alerts. Those are only scanned, and only in the range of the batch's own ids.
+    A copy may come at any time, also after a change of list, so no id is ever forgotten. The alerts
+    are a :class:`UniqueLog`, in which a batch costs the same however old the stream is.
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        spark, folder = batch.sparkSession, f"{output}/batch={batch_no}"
-        if is_complete(spark, folder):
-            return
-        columns = StructType.fromDDL(ALERT_SCHEMA).names
-        alerts = screen.records(batch).where("flag = 1").select(*columns).distinct()
-        if exists(spark, output):
-            raised = spark.read.schema(f"{ALERT_SCHEMA}, batch bigint").parquet(output)
-            alerts = _not_among(materialize(alerts), raised.where(f"batch < {batch_no}"))
-        writer(alerts, replace=True).parquet(folder)
+        alerts = UniqueLog(batch.sparkSession, output, ALERT_SCHEMA, "entry_id", indexing)
+        if not alerts.has_batch(batch_no):
+            alerts.append(screen.records(batch).where("flag = 1"), batch_no)
 
     return for_each_batch(feed, checkpoint, write)
-
-
-def _not_among(alerts: DataFrame, raised: DataFrame) -> DataFrame:
-    least, greatest = alerts.selectExpr("min(entry_id)", "max(entry_id)").first()
-    in_range = raised.where(F.col("entry_id").between(least, greatest)).select("entry_id")
-    again = materialize(in_range.join(measured(alerts.select("entry_id")), "entry_id", "left_semi"))
-    return alerts.join(measured(again), "entry_id", "left_anti")

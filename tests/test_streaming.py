@@ -9,6 +9,7 @@ import pytest
 from namesieve import Screen, terms_of
 from namesieve.jobs.verdict_store import VerdictStore
 from namesieve.settings import NO_REASON, PATTERN, VARIANT
+from namesieve.sources.unique_log import Indexing
 from namesieve.streaming import appends
 from namesieve.streaming.feeds import drain, read_feed, read_line_feed
 from namesieve.streaming.keys import FlagBursts, upsert_verdicts
@@ -56,6 +57,14 @@ def test_one_alert_per_entry(spark, any_screen, run, tmp_path):
     assert bag(spark.read.parquet(output).select("entry_id")) == bag([(1,), (3,)])
 
 
+def test_a_copy_raises_no_second_alert_once_its_id_is_in_the_index(spark, screen, run, tmp_path):
+    output, indexing = str(tmp_path / "alerts"), Indexing(every_batches=2)
+    deliveries = [[entry(n, first="bolt") for n in ids] for ids in ([1, 2], [3], [2, 4], [1, 4, 5])]
+    run(lambda rows, at: appends.append_alerts(rows, screen, output, at, indexing), deliveries)
+    alerts = spark.read.parquet(output).select("entry_id", "batch")
+    assert bag(alerts) == bag([(1, 0), (2, 0), (3, 1), (4, 2), (5, 3)])
+
+
 def test_counters_count_every_row_once(spark, any_screen, run, tmp_path):
     counters = ReasonCounters(spark, str(tmp_path / "counters"))
     run(lambda rows, at: counters.follow(rows, any_screen, at))
