@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from namesieve.operators.extracts import redact_lines, validate_lines
+from namesieve.operators.extracts import line_statuses, redact_lines, validate_lines
 from namesieve.operators.keys import mark_suppressed
 from namesieve.operators.screen import Screen
 from namesieve.sources.folders import writer
@@ -23,7 +23,8 @@ def validate_extract(
     """
     validated = validate_lines(lines, layout)
     marked = validated.selectExpr("*", "if(status = 'ok', 'accepted', 'quarantine') AS disposition")
-    write_lines_by(marked, "line", f"{output}/lines", ["disposition", "status"])
+    statuses = list(line_statuses(layout))
+    write_lines_by(marked, "line", f"{output}/lines", ["disposition", "status"], statuses)
     return validated
 
 

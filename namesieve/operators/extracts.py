@@ -75,17 +75,24 @@ def field_hit_profile(
 
 def validate_lines(lines: DataFrame, layout: RecordLayout = STANDARD_LAYOUT) -> DataFrame:
     """Add ``n_fields`` and a ``status``: ``ok``, or why the names may not be where expected."""
-    whole_key = quote(rf"\A(?:{layout.key_pattern})\z")
-    no_name = " AND ".join(f"{identifier(name)} = ''" for name in layout.names)
-    status = f"""CASE WHEN line = '' THEN 'blank'
-                      WHEN n_fields < {layout.n_fields} THEN 'too_few_fields'
-                      WHEN n_fields > {layout.n_fields} THEN 'too_many_fields'
-                      WHEN NOT regexp_like(record_key, {whole_key}) THEN 'bad_key'
-                      WHEN {no_name} THEN 'no_name'
-                      ELSE 'ok' END"""
+    cases = (f"WHEN {holds} THEN '{status}'" for status, holds in line_statuses(layout).items())
+    status = f"CASE {' '.join(cases)} END"
     return parse_records(lines, layout).selectExpr(*lines.columns, "n_fields", f"{status} status")
 
 
+def line_statuses(layout: RecordLayout) -> dict[str, str]:
+    """The condition for each status of a parsed line. The first that holds counts."""
+    whole_key = quote(rf"\A(?:{layout.key_pattern})\z")
+    return {
+        "blank": "line = ''",
+        "too_few_fields": f"n_fields < {layout.n_fields}",
+        "too_many_fields": f"n_fields > {layout.n_fields}",
+        "bad_key": f"NOT regexp_like(record_key, {whole_key})",
+        "no_name": " AND ".join(f"{identifier(name)} = ''" for name in layout.names),
+        "ok": "true",
+    }
+
+
 def redact_lines(
     lines: DataFrame, screen: Screen, layout: RecordLayout = STANDARD_LAYOUT
 ) -> DataFrame:

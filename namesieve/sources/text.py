@@ -7,10 +7,12 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from namesieve.functions.constants import quote
 from namesieve.operators.lexicon import split_terms
 from namesieve.sources.folders import writer
 
 _ENCODING_MARK = "\ufeff"
+_ROW_IN_TASK = f"monotonically_increasing_id() % {1 << 33}"
 
 
 def read_lines(spark: SparkSession, pattern: str) -> DataFrame:
@@ -35,23 +37,32 @@ def write_lines(
     lines.text(folder, compression=compression)
 
 
-def write_lines_by(frame: DataFrame, line: str, folder: str, columns: Sequence[str]) -> None:
+def write_lines_by(
+    frame: DataFrame, line: str, folder: str, columns: Sequence[str], kinds: Sequence[str]
+) -> None:
     """In one pass, write gzip lines to a new folder with a subfolder ``COLUMN=VALUE`` per value.
 
-    Lines keep their order. An encoding mark is added only in a task's first subfolder by name.
+    Lines keep their order. ``kinds`` are the values of the last column, which settles the others.
     """
-    numbered = frame.selectExpr("*", "monotonically_increasing_id() AS _place")
-    lines = as_file_lines(numbered.sortWithinPartitions(*columns, "_place"), line, columns)
-    sink = writer(lines).option("maxRecordsPerFile", 0).partitionBy(*columns)
+    # Each call counts only the rows that reach it, so every kind has a count of its own.
+    counts = " ".join(f"WHEN {quote(kind)} THEN {_ROW_IN_TASK}" for kind in kinds)
+    numbered = frame.selectExpr("*", f"CASE {columns[-1]} {counts} END AS _place")
+    lines = numbered.selectExpr(*columns, "_place", f"{_protected(line, '_place')} AS line")
+    in_order = lines.sortWithinPartitions(*columns, "_place").drop("_place")
+    sink = writer(in_order).option("maxRecordsPerFile", 0).partitionBy(*columns)
     sink.text(folder, compression="gzip")
 
 
-def as_file_lines(frame: DataFrame, line: str, kept: Sequence[str] = ()) -> DataFrame:
-    """The lines to write. A first line that starts like an encoding mark gets a real one."""
-    is_first = f"monotonically_increasing_id() % {1 << 33} = 0"
-    lines = frame.selectExpr(*kept, f"{line} AS line").selectExpr("*", f"{is_first} AS is_first")
-    mark = f"if(is_first AND startswith(line, '{_ENCODING_MARK}'), '{_ENCODING_MARK}', '')"
-    return lines.selectExpr(*kept, f"concat({mark}, line) AS line")
+def as_file_lines(frame: DataFrame, line: str) -> DataFrame:
+    """The lines to write, where each task writes one file."""
+    numbered = frame.selectExpr(f"{line} AS line").selectExpr("*", f"{_ROW_IN_TASK} AS place")
+    return numbered.selectExpr(f"{_protected('line', 'place')} AS line")
+
+
+def _protected(line: str, place: str) -> str:
+    """A file's first line that starts like an encoding mark gets a real one before it."""
+    is_at_risk = f"{place} = 0 AND startswith({line}, '{_ENCODING_MARK}')"
+    return f"concat(if({is_at_risk}, '{_ENCODING_MARK}', ''), {line})"
 
 
 def read_word_list(spark: SparkSession, path: str) -> DataFrame:

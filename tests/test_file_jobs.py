@@ -131,6 +131,13 @@ def test_accepted_lines_read_back_in_order_and_with_a_leading_mark(spark, tmp_pa
     assert [row.line for row in read_back.collect()] == accepted
 
 
+def test_a_leading_mark_survives_in_every_subfolder(spark, tmp_path):
+    lines = ["a,12", "\ufeffcut", "\ufeffb,13", "\ufeffx,y,z", "\ufeffcut too", "\ufeff\ufeff,x"]
+    layout = RecordLayout(key=1, names={"name": 0}, n_fields=2, key_pattern="[0-9]{2}")
+    validate_extract(column(spark, "line", lines).coalesce(1), str(tmp_path), layout)
+    assert bag(read_lines(spark, f"{tmp_path}/lines")) == bag((line,) for line in lines)
+
+
 def test_redaction_blanks_only_the_names_that_are_hit(spark, screen, tmp_path):
     expected = {
         record("0", "Bolt", "r.o.d") + ',"bolt",,': record("0", "", "") + ',"bolt",,',
