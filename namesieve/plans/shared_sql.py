@@ -143,7 +143,7 @@ hits AS (
     SELECT norm, term, origin, pattern AS evidence, 2 AS rank, 'REGEXP' AS reason FROM rule_hits
     UNION SELECT norm, term, origin, variant, 3, 'TRANSPOSITION/SYMBOLS/VOWELS'
           FROM (SELECT norm, unnest(list_append(tokens, squeezed)) AS variant FROM forms)
-          JOIN variants USING (variant) WHERE origin <> 'leet'
+          JOIN variants USING (variant) WHERE origin <> 'leet' AND length(norm) > 2
     UNION SELECT norm, term, origin, variant, 4, 'LEET SPEAK'
           FROM (SELECT norm, unnest(tokens) AS variant FROM forms WHERE length(norm) > 4)
           JOIN variants USING (variant) WHERE origin = 'leet'),
@@ -154,6 +154,28 @@ detections AS (
 reasons AS (SELECT norm, arg_min(reason, rank) AS reason FROM detections GROUP BY norm)"""
 
 
+def full_leet(alphabet: str) -> str:
+    """``leet_hits``: each ``norm`` of ``forms`` with every ``token`` and the ``term`` it spells.
+
+    ``alphabet`` is a table of ``letter`` and ``glyph``.
+    """
+    return f"""
+long_tokens AS (SELECT DISTINCT norm, unnest(tokens) AS token FROM forms WHERE length(norm) > 4),
+writings AS (
+    SELECT lower(letter) AS letter, lower(glyph) AS glyph FROM {alphabet} WHERE glyph <> ''
+    UNION SELECT own, own FROM (SELECT unnest(string_split(stem, '')) AS own FROM stems)),
+leet_hits AS (
+    WITH RECURSIVE rests AS (
+        SELECT token, term, token AS unread, stem AS unspelled
+        FROM (SELECT DISTINCT token FROM long_tokens) JOIN writings ON prefix(token, glyph)
+        JOIN stems ON stem[1] = letter WHERE length(stem) > 2
+        UNION SELECT token, term, unread[length(glyph) + 1:], unspelled[2:]
+              FROM rests JOIN writings ON unspelled[1] = letter AND prefix(unread, glyph)
+              WHERE unspelled <> '')
+    SELECT norm, token, term FROM rests JOIN long_tokens USING (token)
+    WHERE unread = '' AND unspelled = '')"""
+
+
 def long_form(table: str, columns: Sequence[str] = NAME_COLUMNS) -> str:
     """``names``: the rows of a table once per non-empty value, with position, name and norm."""
     return "names AS ({})".format(

@@ -25,6 +25,15 @@ SCHEMAS = {
     "source_terms": "term_id bigint, source_code string, line string",
     # A user's own disguise constants.
     "screen_settings": "setting_id bigint, setting_kind string, letter string, setting_text string",
+    # Hand edits to the stored rules and variants.
+    "expansion_edits": (
+        "edit_id bigint, edit_kind string, target string, "
+        "term string, origin string, match_text string"
+    ),
+    # The names of public profiles, and the two alphabets in which those are often disguised.
+    "profile_names": "entry_id bigint, record_key string, first_name string, last_name string",
+    "leet_alphabet": "glyph_id bigint, letter string, glyph string",
+    "lookalike_chars": "char_id bigint, glyph string, plain string",
     # Moderators' judgements of single names.
     "name_reviews": "review_id bigint, name_text string, reviewed_at timestamp_ntz, offensive int",
     "documents": "doc_id bigint, text string",

@@ -112,3 +112,59 @@ class SlowScreen:
             if patterns := [regex.pattern for *_, regex in self.rules if regex.search(form)]:
                 return min(patterns)
         return None
+
+
+def spells(token, stem, alphabet):
+    """Whether a token is a stem with each character kept or replaced by one of its glyphs."""
+    rests = {token}
+    for letter in stem:
+        glyphs = [letter, *alphabet.get(letter, ())]
+        rests = {rest[len(glyph) :] for rest in rests for glyph in glyphs if rest.startswith(glyph)}
+        if not rests:
+            break
+    return "" in rests
+
+
+class SlowProfileScreen:
+    """From terms, rows of (letter, glyph), and rows of (char_id, glyph, plain), dirt included."""
+
+    def __init__(self, terms, glyph_rows, lookalike_rows):
+        self.screen, self.alphabet, self.plain_texts = SlowScreen(terms), {}, {}
+        self.stems = [stem for term in set(terms) if len(stem := term.replace(".*", "")) > 2]
+        for letter, glyph in glyph_rows:
+            if letter and glyph:
+                self.alphabet.setdefault(letter.lower(), []).append(glyph.lower())
+        for _, glyph, plain in sorted(lookalike_rows):
+            if glyph and plain is not None:
+                self.plain_texts[glyph.lower()] = plain.lower()
+
+    def plain(self, norm):
+        return "".join(self.plain_texts.get(character, character) for character in norm)
+
+    def reason(self, norm):
+        plain = self.plain(norm)
+        reasons = {self.screen.reason(plain)} & {ONLY_SYMBOLS}
+        for form in {norm, plain}:
+            reasons |= {hit[-1] for hit in self.screen.hits(form)} - {LEET}
+            tokens = tokens_of(form) if len(form) > 4 else []
+            if any(spells(token, stem, self.alphabet) for token in tokens for stem in self.stems):
+                reasons.add(LEET)
+        return min(reasons, key=REASONS.index, default=None)
+
+    def verdict(self, **names):
+        """The flag, and the first hit's field, plain form and reason."""
+        for field, name in names.items():
+            if name and (reason := self.reason(name.lower())):
+                return 1, field, self.plain(name.lower()), reason
+        return 0, None, None, None
+
+
+def edited_rows(rows, edits):
+    """Replay a log, edit by edit, on a set of (target, term, origin, text)."""
+    for _, kind, target, *parts in sorted(edits):
+        given = target, *(part and part.lower() for part in parts)
+        if kind == "add" and target in ("rules", "variants") and all(given):
+            rows = rows | {given}
+        elif kind == "remove" and target and parts != [None] * 3:
+            rows = {row for row in rows if any(g not in (None, r) for g, r in zip(given, row))}
+    return rows
