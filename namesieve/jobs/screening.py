@@ -77,9 +77,9 @@ def screen_files(
     """
     folders = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
     screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=folders)
-    counted, observation = _with_counters(screened)
+    counted, observation = with_counters(screened)
     write_verdicts_and_details(counted, *folders)
-    return _report(observation)
+    return report_counters(observation)
 
 
 def try_screen_files(
@@ -105,9 +105,9 @@ def screen_to_tagged(
     """Screen record files into ``output/tagged``, where verdicts and details stand together."""
     folder = f"{output}/{TAGGED}"
     screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=(folder,))
-    counted, observation = _with_counters(screened)
+    counted, observation = with_counters(screened)
     write_tagged(counted, folder, replace=True)
-    return _report(observation)
+    return report_counters(observation)
 
 
 def split_tagged(spark: SparkSession, tagged_files: str, output: str) -> None:
@@ -144,14 +144,15 @@ def _screen(
     return screened.select("record_key", "flag", "norm", "reason", "pattern")
 
 
-def _with_counters(screened: DataFrame) -> tuple[DataFrame, Observation]:
+def with_counters(screened: DataFrame) -> tuple[DataFrame, Observation]:
     """Count while the rows pass by, without a job or a shuffle for the purpose."""
     observation = Observation()
     counts = [F.expr(f"count_if(reason = '{reason}') AS `{reason}`") for reason in REASONS]
     return screened.observe(observation, F.count("*").alias("n_records"), *counts), observation
 
 
-def _report(observation: Observation) -> Counters:
+def report_counters(observation: Observation) -> Counters:
+    """Log and return what :func:`with_counters` saw, once the rows have been written."""
     counts = observation.get
     counters = Counters(counts["n_records"], {r: counts[r] for r in REASONS if counts[r]})
     log.info("Screened %d records and flagged %s", counters.n_records, counters.by_reason)

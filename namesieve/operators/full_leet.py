@@ -1,27 +1,32 @@
-"""Leet in full: any letter may be written as any of its look-alikes, as in ``vv1|)637``.
+"""Leet in full: any letter may be written as any of its glyphs, as in ``vv1|)637``.
 
-A word has thousands of such spellings, so they are not listed. Instead the start of each odd token
-is read back into letters in every possible way, the readings are joined with the starts of the
-terms, and a term that is met is then checked against the whole token.
+A word has thousands of such spellings, so they are never listed. A short list becomes one regular
+expression, a tree of its stems, and screening stays a projection.
+
+For any other list each distinct token is read back into letters, a few at a time and in every
+possible way. After each stride an equi-join keeps the readings that start some stem. The stems that
+six letters lead to are then checked against the whole token, without backtracking.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import groupby
+from math import prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from namesieve.functions.constants import constant_array, quote
-from namesieve.functions.regexes import escape, escape_string, one_of_characters
+from namesieve.functions.constants import constant_map, look_up, quote
+from namesieve.functions.regexes import NEVER, any_of, escape_string
 from namesieve.functions.spellings import MIN_LEET_LENGTH
 from namesieve.functions.terms import term_stem
 from namesieve.functions.text import is_long, substrings, tokenize
-from namesieve.operators.fields import field_values
 from namesieve.operators.joins import Lookup, measured
+from namesieve.operators.matching.sizing import short_list
 from namesieve.operators.screen import Screen, norms_of, verdicts
-from namesieve.session import materialize, spread
+from namesieve.session import INLINE_BYTES, materialize, shuffle_partitions, size_limit
 from namesieve.settings import LEET, NAME_COLUMNS
 
 # The common leet look-alikes of each letter.
@@ -54,12 +59,115 @@ LEET_ALPHABET = {
     "z": ("2", "7_"),
 }
 
-# How many letters of a reading make the join key. It bounds the readings of an ambiguous token.
-_KEY_LENGTH = 5
+# How many letters of a token are read before whole stems are tried, and how many readings one row
+# may branch into between two joins.
+_KEY_LENGTH = 6
+_READINGS_PER_STRIDE = 1000
+# A regular expression takes stack for each letter of a stem, and tries every way to parse a token.
+_LONGEST_COMPILED_STEM = 64
+_MOST_COMPILED_PARSES = 4096
 
 Alphabet = Mapping[str, Sequence[str]]
 
 
+class LeetDetector:
+    """Finds the tokens that spell a term's stem, each character as itself or as one of its glyphs.
+
+    Like the standard leet detector it passes over values of up to four characters, and stems of up
+    to two. Glyphs are plain text; one may serve several letters or be the start of another.
+
+    Args:
+        terms: a table with a distinct ``term`` in each row.
+        alphabet: the glyphs of each character, none empty.
+        as_listed: whether a token counts that is itself a stem, with no glyph in it.
+    """
+
+    def __init__(self, terms: DataFrame, alphabet: Alphabet, as_listed: bool = True):
+        self._alphabet = {letter: sorted({letter, *glyphs}) for letter, glyphs in alphabet.items()}
+        self._as_listed = as_listed
+        self._stems = terms.selectExpr("term", f"{term_stem('term')} AS stem").where(
+            f"length(stem) >= {MIN_LEET_LENGTH}"
+        )
+        self._regex = self._compile(short_list(self._stems.selectExpr("stem AS term")))
+
+    @property
+    def is_inline(self) -> bool:
+        """Whether the list and the alphabet were compiled into the plan."""
+        return self._regex is not None
+
+    def inspect(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, list[str]]:
+        """``frame`` with helper columns, and for each norm the condition that it has a hit."""
+        if self.is_inline:
+            found = [f"({is_long(norm)} AND regexp_like({norm}, _spellings))" for norm in norms]
+            return frame.withColumn("_spellings", F.lit(self._regex)), found
+        values = frame.selectExpr(f"explode(array({', '.join(norms)})) AS norm")
+        values = materialize(values.where(self._may_hit("norm")).distinct())
+        spelled = Lookup(self.term_hits(values).select("norm").distinct(), ["norm"])
+        keys = {f"_spelled_{number}": [norm] for number, norm in enumerate(norms)}
+        may_match = None if self._as_listed else " OR ".join(map(self._may_hit, norms))
+        return spelled.attach_each(frame, keys, may_match), [f"({k} IS NOT NULL)" for k in keys]
+
+    def term_hits(self, values: DataFrame) -> DataFrame:
+        """Each row of ``values`` with every ``token`` of its ``norm`` and ``term`` it spells."""
+        tokens = values.where(is_long("norm")).selectExpr(
+            "*", f"explode(array_distinct({tokenize('norm')})) AS token"
+        )
+        distinct = tokens.select("token").where(self._may_hit("token")).distinct()
+        if not self._as_listed:
+            listed = measured(self._stems.selectExpr("stem AS token"))
+            distinct = distinct.join(listed, "token", "left_anti")
+        spread = distinct.repartition(shuffle_partitions(values.sparkSession))
+        return tokens.join(measured(materialize(self._read(spread))), "token")
+
+    def _may_hit(self, text: str) -> str:
+        if self._as_listed:
+            return "true"
+        glyphs = (escape_string(glyph) for glyph, letter in self._pairs() if glyph != letter)
+        return f"regexp_like({text}, {quote(any_of(glyphs))})"
+
+    def _pairs(self) -> list[tuple[str, str]]:
+        return [(glyph, letter) for letter, glyphs in self._alphabet.items() for glyph in glyphs]
+
+    def _compile(self, stems: list[str] | None) -> str | None:
+        """The expression for a list, unless it would be too large, too deep or too ambiguous."""
+        n_parses = {letter: _most_at_once(glyphs) for letter, glyphs in self._alphabet.items()}
+        if stems is None or any(
+            len(stem) > _LONGEST_COMPILED_STEM
+            or prod(n_parses.get(letter, 1) for letter in stem) > _MOST_COMPILED_PARSES
+            for stem in stems
+        ):
+            return None
+        exempt = "" if self._as_listed else f"(?!{_spelling_tree(stems, {})})"
+        regex = rf"(?<!\S)(?=\S){exempt}{_spelling_tree(stems, self._alphabet)}"
+        return regex if len(regex) <= size_limit(self._stems.sparkSession, INLINE_BYTES) else None
+
+    def _read(self, tokens: DataFrame) -> DataFrame:
+        """The pairs of a ``token`` and a ``term`` whose stem it spells."""
+        by_start = defaultdict(list)
+        for glyph, letter in self._pairs():
+            by_start[glyph[0]].append([glyph, letter])
+        n_ways = 1 + _most_at_once([glyph for glyph, _ in self._pairs()])
+        stride = max(n for n in (1, 2, 3) if n == 1 or n_ways**n <= _READINGS_PER_STRIDE)
+
+        readings = tokens.selectExpr("token", "'' AS start", "1 AS at")
+        for length in range(stride, _KEY_LENGTH + 1, stride):
+            starts = self._stems.selectExpr(f"left(stem, {length}) AS start").distinct()
+            readings = (
+                readings.withColumn("_glyphs", constant_map(by_start, "array<array<string>>"))
+                .selectExpr("token", f"{_read_on(stride)} AS onward")
+                .selectExpr("token", "inline_outer(onward)")
+                .join(measured(starts), "start", "left_semi")
+            )
+        stems = self._stems.selectExpr("*", f"left(stem, {_KEY_LENGTH}) AS start")
+        return (
+            readings.join(measured(stems), "start")
+            .withColumn("_glyphs", constant_map(self._alphabet, "array<string>"))
+            .where(_spells_stem())
+            .select("token", "term")
+            .distinct()
+        )
+
+
 def screen_with_full_leet(
     frame: DataFrame,
     screen: Screen,
@@ -67,80 +175,50 @@ def screen_with_full_leet(
     alphabet: Alphabet = LEET_ALPHABET,
 ) -> DataFrame:
     """``Screen.records``, with a leet detector that also knows every spelling in ``alphabet``."""
-    norms = field_values(frame, columns).select("norm")
-    lookup = Lookup(full_leet_norms(norms, screen.terms, alphabet), ["norm"])
-    keys = {f"_spelled_{number}": [norm] for number, norm in enumerate(norms_of(columns))}
-    any_glyph = quote(_sign_of_glyph(alphabet))
-    may_match = " OR ".join(f"regexp_like({norm}, {any_glyph})" for norm in norms_of(columns))
-    marked = lookup.attach_each(frame, keys, may_match)
+    leet = LeetDetector(screen.terms, alphabet, as_listed=False)
+    marked, spelled = leet.inspect(frame, norms_of(columns))
     inspected, findings = screen.inspect(marked, norms_of(columns))
     reasons = [
-        f"coalesce({found.reason()}, if({spelled} IS NULL, NULL, '{LEET}'))"
-        for spelled, found in zip(keys, findings, strict=True)
+        f"coalesce({found.reason()}, if({is_spelled}, '{LEET}', NULL))"
+        for is_spelled, found in zip(spelled, findings, strict=True)
     ]
     return verdicts(inspected, frame, columns, reasons)
 
 
-def full_leet_norms(
-    values: DataFrame, terms: DataFrame, alphabet: Alphabet = LEET_ALPHABET
-) -> DataFrame:
-    """The distinct long norms in which a token spells a term's stem with some look-alike."""
-    any_glyph = quote(_sign_of_glyph(alphabet))
-    odd_norms = values.where(f"{is_long('norm')} AND regexp_like(norm, {any_glyph})").distinct()
-    odd_tokens = f"filter({tokenize('norm')}, _token -> regexp_like(_token, {any_glyph}))"
-    readings = (
-        spread(materialize(odd_norms))
-        .selectExpr("norm", f"explode(array_distinct({odd_tokens})) AS token")
-        .withColumn("glyphs", _glyphs_by_first_character(alphabet))
-        .selectExpr("norm", "token", f"{_readings()} AS starts")
-        .selectExpr("norm", "token", "explode_outer(starts) AS start")
-    )
-    stems = (
-        terms.selectExpr(f"{term_stem('term')} AS stem")
-        .where(f"length(stem) >= {MIN_LEET_LENGTH}")
-        .withColumn("start", F.expr(f"left(stem, {_KEY_LENGTH})"))
-        .withColumn("regex", F.expr(_spelling_regex(alphabet)))
-    )
-    met = readings.join(measured(stems), "start")
-    return met.where("token != stem AND regexp_like(token, regex)").select("norm").distinct()
-
-
-def _sign_of_glyph(alphabet: Alphabet) -> str:
-    """A fast regular expression that is found wherever a look-alike is."""
-    glyphs = {glyph for choices in alphabet.values() for glyph in choices}
-    lettered = sorted(escape_string(glyph) for glyph in glyphs if glyph[0].isalpha())
-    return "|".join([one_of_characters(g[0] for g in glyphs if not g[0].isalpha()), *lettered])
-
-
-def _glyphs_by_first_character(alphabet: Alphabet) -> Column:
-    groups = defaultdict(list)
-    for letter, glyphs in alphabet.items():
-        for glyph in glyphs:
-            groups[glyph[0]].append([glyph, letter])
-    entries = ({"first": first, "pairs": pairs} for first, pairs in groups.items())
-    return F.map_from_entries(
-        constant_array(entries, "struct<first string, pairs array<array<string>>>")
-    )
-
-
-def _readings() -> str:
-    """Every way to read the first letters of ``token``. A character may also stand for itself."""
+def _most_at_once(glyphs: Sequence[str]) -> int:
+    """How many of some glyphs can stand at one place of a text, each the start of the next."""
+    return max((sum(map(longest.startswith, glyphs)) for longest in glyphs), default=0)
+
+
+def _spelling_tree(stems: Iterable[str], alphabet: Alphabet) -> str:
+    """A regular expression for the rest of a token that spells one of some sorted stems."""
+    branches = []
+    for letter, alike in groupby(stems, lambda stem: stem[:1]):
+        glyphs = [g for g in alphabet.get(letter, [letter]) if g.encode().split() == [g.encode()]]
+        if not letter:
+            branches.append(r"(?!\S)")
+        elif glyphs:
+            rest = _spelling_tree((stem[1:] for stem in alike), alphabet)
+            branches.append(f"(?:{'|'.join(map(escape_string, glyphs))}){rest}")
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches) or NEVER})"
+
+
+def _read_on(n_letters: int) -> str:
+    """Every way to read some more letters of ``token``. At its end a reading stays as it is."""
     here = "substr(token, _state.at, 1)"
-    fitting = f"""filter(coalesce(glyphs[{here}], array()),
+    fitting = f"""filter(coalesce({look_up(here, "_glyphs")}, array()),
                          _pair -> substr(token, _state.at, length(_pair[0])) = _pair[0])"""
-    advanced = "struct(concat(_state.read, _pair[1]) AS read, _state.at + length(_pair[0]) AS at)"
-    onward = f"transform(array_append({fitting}, array({here}, {here})), _pair -> {advanced})"
-    return f"""aggregate(sequence(1, {_KEY_LENGTH}), array(struct('' AS read, 1 AS at)),
-        (_states, _step) -> flatten(transform(_states, _state -> {onward})),
-        _states -> array_distinct(_states.read))"""
-
-
-def _spelling_regex(alphabet: Alphabet) -> str:
-    """A regular expression for all spellings of ``stem``."""
-    choices = ", ".join(
-        f"{quote(letter)}, {quote('(?:' + '|'.join(map(escape_string, (letter, *glyphs))) + ')')}"
-        for letter, glyphs in alphabet.items()
-    )
-    per_letter = f"coalesce(map({choices})[_letter], {escape('_letter')})"
-    whole = f"array_join(transform({substrings('stem', 1)}, _letter -> {per_letter}), '')"
-    return rf"concat(r'\A', {whole}, r'\z')"
+    moved = "struct(concat(_state.start, _pair[1]) AS start, _state.at + length(_pair[0]) AS at)"
+    onward = f"transform(array_union({fitting}, array(array({here}, {here}))), _pair -> {moved})"
+    return f"""aggregate(sequence(1, {n_letters}), array(struct(start, at)),
+        (_states, _step) -> flatten(transform(_states, _state -> {onward})))"""
+
+
+def _spells_stem() -> str:
+    """Whether ``token`` spells ``stem``, by the set of places that each further letter reaches."""
+    glyphs = f"coalesce({look_up('_letter', '_glyphs')}, array(_letter))"
+    fitting = f"filter({glyphs}, _glyph -> substr(token, _at, length(_glyph)) = _glyph)"
+    reached = f"transform(_places, _at -> transform({fitting}, _glyph -> _at + length(_glyph)))"
+    return f"""aggregate({substrings("stem", 1)}, array(1),
+        (_places, _letter) -> array_distinct(flatten({reached})),
+        _places -> array_contains(_places, length(token) + 1))"""

@@ -14,9 +14,11 @@ from namesieve.plans import (
     detectors,
     discovery,
     extracts,
+    hand_edits,
     keys,
     learning,
     moderation,
+    profiles,
     reports,
     screens,
     tagged_runs,
@@ -25,7 +27,7 @@ from namesieve.plans import (
 
 _MODULES = (
     *(screens, detectors, extracts, word_lists, curation, attribution, reports),
-    *(discovery, blind_spots, keys, tagged_runs, moderation, learning),
+    *(discovery, blind_spots, keys, tagged_runs, moderation, learning, hand_edits, profiles),
 )
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {

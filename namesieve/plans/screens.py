@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators import policies
 from namesieve.operators.edits import edited_terms
 from namesieve.operators.free_text import screen_words
-from namesieve.operators.full_leet import screen_with_full_leet
+from namesieve.operators.full_leet import LEET_ALPHABET, screen_with_full_leet
 from namesieve.operators.lexicon import terms_of
 from namesieve.operators.moderation import standing_labels, without_cleared_variants
 from namesieve.operators.rules import pattern_rules
@@ -155,6 +155,20 @@ def screen_full_leet(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.select(*ENTRY_VERDICT)
 
 
+_GLYPHS_SQL = ", ".join(
+    f"('{letter}', '{glyph}')" for letter, glyphs in LEET_ALPHABET.items() for glyph in glyphs
+)
+
+SCREEN_FULL_LEET_SQL = f"""
+WITH {sql.expansion()}, {_MATCHED_FEED_SQL},
+{sql.full_leet(f"(VALUES {_GLYPHS_SQL}) AS alphabet(letter, glyph)")},
+widened AS (
+    FROM detections UNION SELECT norm, term, 4, 'LEET SPEAK' FROM leet_hits
+                          WHERE token NOT IN (SELECT stem FROM stems WHERE length(stem) > 2))
+FROM (WITH detections AS (FROM widened), {sql.first_hits("name_records", "entry_id")}
+      {_VERDICTS_SQL})"""
+
+
 def list_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that would get another result if the edited list replaced the present one."""
     old = standard_screen(spark, data_dir)

@@ -15,6 +15,20 @@ _ODD_LINES = [
     *("Ab\rcDefg\n", "", " \t", "a", "0", "12345", "null", "ouiae", "a,b,c,d", "___a_", "%s%d%%"),
     *("o'bel\\t", '"quo"te', "${x}yz", "tab\there", "\0nul\0x", "x\x85yzab", "nb\xa0sp."),
     *("é🙂é🙂é", "straße", "ｆｕｌｌｗ", ".*bl[ox]b", "^sat.*", ".*(ab", ".*ta{2,3}l"),
+    ".*sl(ab|o|e)+t",
+]
+_GLYPHS = [
+    *(("l", glyph) for glyph in ("|", "|_", "| _", "1", "", None)),
+    *(("A", "/\\"), ("a", "4"), ("a", "4"), ("b", "|3"), ("e", "3"), ("o", "()"), ("s", "Z")),
+    *(("t", "'"), ("t", "${"), ("st", "5"), ("é", "🙂"), ("", "~"), (None, "?"), ("\t", "_")),
+]
+_LOOKALIKES = [
+    *(("ö", "x"), ("Ö", "O"), ("ö", None), ("𝐚", "a"), ("ﬆ", "st"), ("\u200b", ""), ("\xa0", " ")),
+    *(("ё", "é"), ("é", "e"), ("$", "s"), ("]", "\\"), ("ab", "x"), ("", "x"), (None, "x")),
+]
+_HAND_PATTERNS = [
+    *(r"\bsal(?:t|te|[0-9]{1,3})+\b", r"^([a-z]|\s){11,}", r"t(\.|-|\s)*o(\.|-|\s)*b", "BOO|tt$"),
+    *("(ab", "le[a-", "", None, ".*bl[ox]b"),
 ]
 _SETTINGS = [
     *(("mask", None, symbol) for symbol in ("'", "\\", "🙂", "E", None)),
@@ -51,6 +65,29 @@ class _Inventor(random.Random):
         disguised = [term, term.replace("o", "ö"), shortened, self.choice(self._variants)]
         return self.choice([*disguised, *(self.word().upper() for _ in range(4))])
 
+    def decorated(self):
+        """A name with some of its letters in leet or as look-alikes, not all of them known."""
+        pairs = [*_GLYPHS, *((plain, glyph) for glyph, plain in _LOOKALIKES), ("b", "ƀ")]
+        name = self.name()
+        for letter, glyph in self.sample(pairs, 6):
+            if name and letter and glyph:
+                name = name.replace(letter.lower(), glyph, self.randint(1, 2))
+        return name
+
+    def hand_edit(self):
+        term = self.choice(self.listed[:20])
+        origin, variant = self.choice(sorted(variants_of(term)))
+        target = self.choice(["rules", "variants"] * 4 + ["Rules", None])
+        texts = [variant, variant.upper(), self.word(), "0", "a b", None]
+        if target == "rules":
+            origin, texts = self.choice(["base", "drop_one"]), [rf"\b{term}\b", *_HAND_PATTERNS]
+        parts = [term, self.choice([origin, "Hand", "leet"]), self.choice(texts)]
+        kind = self.choice(["add", "add", "remove"] * 3 + ["Add", None])
+        if kind == "remove":
+            given = self.choice([(), (0,), (2,), (0, 1), (0, 1), (0, 2), (1, 2), (0, 1, 2)])
+            parts = [part if at in given else None for at, part in enumerate(parts)]
+        return kind, target, *parts
+
     def key(self):
         return self.choice(["hot"] * 3 + [None, "", "0", " 1"] + [f"{self.randrange(40):010}"] * 3)
 
@@ -106,6 +143,10 @@ def write_odd_tables(spark, folder):
             for n in range(400)
         ],
         "documents": enumerate(texts),
+        "leet_alphabet": [(n, *pair) for n, pair in enumerate(_GLYPHS)],
+        "lookalike_chars": [(n - 5, *pair) for n, pair in enumerate(_LOOKALIKES)],
+        "profile_names": [(n, make.key(), make.decorated(), make.decorated()) for n in range(1200)],
+        "expansion_edits": [(n - 9, *make.hand_edit()) for n in range(90)],
     }
     for name, rows in tables.items():
         table(spark, SCHEMAS[name], rows).coalesce(2).write.parquet(f"{folder}/{name}.parquet")
