@@ -13,14 +13,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from namesieve.llm.arrays import append_to_rows, binary_array, flat_bytes, list_array, offsets_of
 
 COUNTS = "key string, count long"
+RUNS = "range int, keys binary, counts array<int>"
 RELATIVES = "key string, counts array<long>, extension long"
 
 _SPACE = ord(" ")
-_WINDOWS_AT_ONCE = 400_000
+# No key holds a tab.
+_BETWEEN_KEYS = "\t"
+_WINDOWS_AT_ONCE = 600_000
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,32 @@ class KeyPasses:
                 counts = np.diff(runs.run_ends, prepend=0)
                 yield pa.record_batch({"key": runs.values, "count": counts})
 
+    def runs(
+        self, bounds: list[str], batches: Iterable[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """The sorted :meth:`windows`, cut at the bounds of the ranges and compressed for travel."""
+        compress, bounds = zstandard.ZstdCompressor(level=1).compress, pa.array(bounds, pa.string())
+        for windows in self.windows(batches):
+            offsets = np.concatenate([[0], _places_of(bounds, windows["key"]), [len(windows)]])
+            ranges, offsets = np.flatnonzero(np.diff(offsets)), np.unique(offsets)
+            joined = pc.binary_join(list_array(windows["key"], offsets), _BETWEEN_KEYS)
+            yield pa.record_batch(
+                {
+                    "range": ranges.astype(np.int32),
+                    "keys": list(map(compress, joined.view(pa.binary()).to_pylist())),
+                    "counts": list_array(windows["count"].cast(pa.int32()), offsets),
+                }
+            )
+
+    def unpacked(self, runs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The windows of some :meth:`runs`."""
+        decompress = zstandard.ZstdDecompressor().decompress
+        for batch in runs:
+            joined = pa.array(map(decompress, batch["keys"].to_pylist()), pa.binary())
+            keys = pc.split_pattern(joined, _BETWEEN_KEYS).flatten().view(pa.string())
+            counts = batch["counts"].flatten().cast(pa.int64())
+            yield pa.record_batch({"key": keys, "count": counts})
+
     def prefix_counts(
         self, min_count: int, batches: Iterable[pa.RecordBatch]
     ) -> Iterator[pa.RecordBatch]:
@@ -135,5 +165,14 @@ class _Keys:
         return pc.binary_join_element_wise(*columns, "")
 
 
+def _places_of(bounds: pa.Array, keys: pa.Array) -> np.ndarray:
+    """How many of some sorted keys come before each bound, by a binary search for all at once."""
+    places = np.zeros(len(bounds), np.int64)
+    for step in 1 << np.arange(len(keys).bit_length())[::-1]:
+        further = np.minimum(places + step, len(keys))
+        places = np.where(pc.less(keys.take(further - 1), bounds), further, places)
+    return places
+
+
 def _byte_set(characters: str) -> np.ndarray:
     return np.isin(np.arange(256), list(characters.encode("ascii")))

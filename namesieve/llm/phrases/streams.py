@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, count_at_most
-from namesieve.llm.phrases.keys import COUNTS, RELATIVES, KeyPasses
+from namesieve.llm.phrases.keys import COUNTS, RELATIVES, RUNS, KeyPasses
 from namesieve.session import shuffle_partitions
+from namesieve.sources.folders import store_scratch
 
 # These bound the sample from which a stream's ranges are chosen. Any ranges give the same result.
-_SAMPLED_PER_RANGE = 32
+_SAMPLED_PER_RANGE = 64
 _MOST_SAMPLED = 500_000
 _BOUND_CHARACTERS = 48
 
@@ -29,13 +30,22 @@ _MIRRORED = """concat(substring_index(key, ' ', 1),
 def count_stream(texts: DataFrame, passes: KeyPasses, min_count: int) -> DataFrame:
     """From ``tag`` and ``text``: the ``key`` and ``count`` of all that occurs ``min_count`` times.
 
-    Only one window for each word is shuffled, after each batch has combined its equal ones. The
-    counts of shorter phrases are sums over runs of the sorted windows.
+    Only one window for each word is shuffled, in sorted runs whose equal windows are combined. The
+    counts of shorter phrases are sums over stretches of the merged runs.
     """
-    windows = texts.mapInArrow(passes.windows, COUNTS)
-    in_order = windows.repartitionByRange("key").sortWithinPartitions("key")
-    runs = in_order.mapInArrow(partial(passes.prefix_counts, min_count), COUNTS)
-    return runs.groupBy("key").agg(F.sum("count").alias("count")).where(f"count >= {min_count}")
+    sampled = _sample(texts, texts.count()).mapInArrow(passes.windows, COUNTS)
+    sampled = store_scratch(sampled, "sampled-windows")
+    bounds = _range_bounds(sampled, sampled.count())
+    return (
+        texts.mapInArrow(partial(passes.runs, bounds), RUNS)
+        .repartitionById(len(bounds) + 1, "range")
+        .mapInArrow(passes.unpacked, COUNTS)
+        .sortWithinPartitions("key")
+        .mapInArrow(partial(passes.prefix_counts, min_count), COUNTS)
+        .groupBy("key")
+        .agg(F.sum("count").alias("count"))
+        .where(f"count >= {min_count}")
+    )
 
 
 def with_relatives(counts: DataFrame, passes: KeyPasses) -> DataFrame:
@@ -83,7 +93,11 @@ def _merge_orders(stream: DataFrame, n_keys: int, passes: KeyPasses) -> DataFram
 
 def _range_bounds(stream: DataFrame, n_keys: int) -> list[str]:
     n_ranges = shuffle_partitions(stream.sparkSession)
-    share = min(_SAMPLED_PER_RANGE * n_ranges, _MOST_SAMPLED) / max(n_keys, 1)
-    sample = stream.sample(min(share, 1.0), seed=0).selectExpr(f"left(key, {_BOUND_CHARACTERS})")
+    sample = _sample(stream, n_keys).selectExpr(f"left(key, {_BOUND_CHARACTERS})")
     keys = sorted(key for (key,) in sample.collect())
     return sorted({keys[len(keys) * number // n_ranges] for number in range(1, n_ranges) if keys})
+
+
+def _sample(frame: DataFrame, n_rows: int) -> DataFrame:
+    n_wanted = min(_SAMPLED_PER_RANGE * shuffle_partitions(frame.sparkSession), _MOST_SAMPLED)
+    return frame.sample(n_wanted / max(n_rows, n_wanted), seed=0)
