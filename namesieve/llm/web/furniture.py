@@ -1,81 +1,242 @@
-"""The parts of a page that its markup declares to be something other than the article."""
+"""The parts of a page that its markup suggests are something other than the article.
+
+Names mislead: an article may well lie in a ``widget``, a ``content-sidebar-wrap`` or a form. So a
+name only gives an element a *weight*, by which the scores within it are multiplied.
+"""
 
 from __future__ import annotations
 
 import re
-from collections import Counter
+from dataclasses import dataclass, field
+from functools import lru_cache
+
+from namesieve.llm.web.html_tree import HEADINGS, Element, Page, Paragraph
+
+FULL_PARAGRAPH_CHARS = 25
 
-from namesieve.llm.web.html_tree import Element, Page
+# The weights of furniture that may just as well wrap the article, that is the article only if
+# nothing else is, and that has no part in the choice.
+_DOUBTFUL, _LAST_RESORT, _CERTAIN = 1 / 3, 1 / 20, 0
 
 # Elements whose content is never running text.
 _UNSEEN_TAGS = frozenset(
     """audio button canvas datalist dialog iframe noembed noframes noscript object script select
     style svg template textarea title video""".split()
 )
-# Elements, and words of a class, id or role, that name what surrounds an article.
-_FRAME_TAGS = frozenset("aside footer form header menu nav".split())
-_FRAME_WORDS = frozenset(
-    """ad ads advert advertisement advertising adverts alert alertdialog aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog footer gdpr
-    header masthead menu menubar modal nav navbar navigation newsletter notice pager pagination
-    popup promo related search share sharing sidebar signup social sponsor sponsored subscribe
-    toolbar widget""".split()
+_LANDMARK_TAGS = frozenset("aside footer menu nav".split())
+_FRAME_TAGS = _LANDMARK_TAGS | {"form", "header"}
+# Tags, and words of a class, id or role, by which a page marks its article.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# Words that name furniture in whatever company they stand.
+_COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_SURE_WORDS = frozenset(
+    """alertdialog aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie
+    cookies copyright footer gdpr masthead menu menubar modal nav navbar navigation newsletter
+    notice pager pagination popup promo sidebar signup sponsor subscribe toolbar""".split()
+).union(_COMMENT_WORDS, _ADVERT_WORDS)
+# Words that do so only beside words of layout: "related-posts" is furniture, "related-work" isn't.
+_EVERYDAY_WORDS = frozenset(
+    "alert dialog discussion header related responses search share sharing social widget".split()
+)
+_LAYOUT_WORDS = frozenset(
+    """area articles bar block bottom box buttons container form icons inner item left links list
+    media page panel posts primary right section site slot stories thread tools top wrap
+    wrapper""".split()
+)
+_FURNITURE_WORDS = _SURE_WORDS | _EVERYDAY_WORDS
+_KNOWN_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS | _CONTENT_WORDS
+
+# Names such as "has-sidebar" or "comments-open" say something about an element, not what it is.
+_DESCRIPTION = re.compile(
+    r"\A(?:has|with|without|no|tag|category)[-_]|[-_](?:open|closed|enabled|disabled|free)\Z"
 )
-_COMMENT_WORDS = frozenset("comment comments discussion disqus replies reply responses".split())
-# Classes such as "has-sidebar" or "tag-social" say something about an element, not what it is.
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|without|no|tag|category)[-_]\S*")
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Headings that open a part which follows the article, however that part is marked up.
+_APPENDIX_HEADING = re.compile(
+    r"""[\d ]*+ ( (reader\ )?comments? | replies | (?<=\d\ )(reply|responses?) | leave\ a\ \w++
+                | related(\ (articles|links|posts|stories))? ) [\d ():]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
-def hint_words(element: Element) -> set[str]:
-    """The words in an element's class, id and role."""
-    names = " ".join(filter(None, map(element.attributes.get, ("class", "id", "role"))))
-    return {word.lower() for word in _WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
+@dataclass(slots=True)
+class _Outline:
+    """An element's first paragraph, the number of its last, and some ``tags`` that hold text."""
 
+    first: Paragraph
+    last: int = 0
+    n_prose: int = 0
+    tags: set[str] = field(default_factory=set)
 
-def without_furniture(page: Page) -> Page:
-    """Drop scripts, hidden elements, menus, adverts, comments and the like, with all they hold."""
-    wrappers, dropped = _wrappers(page), set()
-    for element in page.elements:
-        if element.parent in dropped or _is_furniture(element, element in wrappers):
-            dropped.add(element)
-    return Page(
-        [element for element in page.elements if element not in dropped],
-        [run for run in page.runs if run.element not in dropped],
-    )
+    @property
+    def is_like_article(self) -> bool:
+        return self.n_prose + (not self.tags.isdisjoint(HEADINGS)) >= 2 or "article" in self.tags
 
+    @property
+    def holds_main_part(self) -> bool:
+        return "main" in self.tags or "h1" in self.tags and self.n_prose > 0
 
-def _is_furniture(element: Element, is_wrapper: bool) -> bool:
-    if element.tag in ("html", "body", "main"):
-        return False
-    if element.tag in _UNSEEN_TAGS or (element.tag in _FRAME_TAGS and not is_wrapper):
+
+def is_unseen(element: Element) -> bool:
+    """Whether an element is hidden, or is a script, a control or the like."""
+    if element.tag in _UNSEEN_TAGS:
         return True
-    if not (attributes := element.attributes):
+    if not (attributes := element.attributes) or element.tag in ("html", "body", "main"):
         return False
-    words = hint_words(element)
-    return bool(
-        words & _COMMENT_WORDS
-        or (words & _FRAME_WORDS and not is_wrapper)
-        or "hidden" in attributes
-        or attributes.get("aria-hidden") == "true"
-        or _HIDING_STYLE.search(attributes.get("style") or "")
+    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def is_marked(element: Element) -> bool:
+    """Whether the page itself says that an element holds its content."""
+    names = _names(element, "class", "id", "role") if element.attributes else ()
+    return element.tag in _CONTENT_WORDS or any(
+        name & _CONTENT_WORDS and not name & _FURNITURE_WORDS for name in names
     )
 
 
-def _wrappers(page: Page) -> set[Element]:
-    """Elements that hold an article and most of the text, as a form around a whole page does."""
-    sizes, around_article = Counter(), set()
-    for run in page.runs:
-        if run.element.tag not in _UNSEEN_TAGS and not run.element.in_link:
-            sizes[run.element] += len(run.text.strip())
+def without_appendices(page: Page) -> Page:
+    """Drop each heading such as "3 Comments", and what follows it within the same parent."""
+    if not any(map(_is_appendix_heading, page.paragraphs)):
+        return page
+    outlines, dropped = _outlines(page), set()
+    heading, end, last_sentence = None, -1, -1
+    for paragraph in page.paragraphs:
+        if paragraph.number <= end and not _opens_next_section(paragraph, heading):
+            dropped.add(paragraph.number)
+            continue
+        end = -1
+        if _is_appendix_heading(paragraph):
+            around = _outline_around(paragraph, outlines)
+            # Between a title and its text such a heading is only a count.
+            if around.first is paragraph or around.first.number <= last_sentence:
+                heading, end = paragraph, around.last
+                dropped.add(paragraph.number)
+        elif _is_prose(paragraph) or paragraph.block.tag == "p" and paragraph.text[-1] in ".!?":
+            last_sentence = paragraph.number
+    return Page(page.elements, [run for run in page.runs if run.paragraph not in dropped])
+
+
+def weigh(page: Page) -> dict[Element, float]:
+    """The elements that seem to be furniture, each with its weight."""
+    outlines, weights = _outlines(page), {}
+    in_article, in_code, aside = set(), set(), set()
+    for element in page.elements:
+        if element.tag == "article" or element.parent in in_article:
+            in_article.add(element)
+        if element.tag in ("pre", "code") or element.parent in in_code:
+            in_code.add(element)
+        elif element.attributes or element.tag in _FRAME_TAGS:
+            if (weight := _weight(element, outlines.get(element), element in in_article)) < 1:
+                weights[element] = weight
+        if weights.get(element, 1) < _DOUBTFUL or element.parent in aside:
+            aside.add(element)
+
+    # An empty <article> or <main> says that the page has no text, so no last resort is needed.
+    is_blank = any(
+        element.tag in ("article", "main") and element not in outlines and element not in aside
+        for element in page.elements
+    )
+    n_shown = sum(block not in aside and not links for _, _, block, links in page.paragraphs)
+    if is_blank or n_shown >= 2:
+        return {e: _CERTAIN if weight == _LAST_RESORT else weight for e, weight in weights.items()}
+    return weights
+
+
+def _weight(element: Element, outline: _Outline | None, in_article: bool) -> float:
+    """An element without an outline has no paragraph: it is empty, or lies within a line."""
+    if element.tag in ("html", "body", "main") or not (names := _furniture_names(element, outline)):
+        return 1
+    words = frozenset().union(*names)
+    if words & (_FURNITURE_WORDS | {"form", "site"}) == {"header"}:
+        has_title = outline and outline.tags & HEADINGS
+        heads_content = has_title and (element.parent.tag == "section" or is_marked(element.parent))
+        if in_article or heads_content or words & _CONTENT_WORDS or element.tag in ("tr", "th"):
+            return 1
+    if not outline or not outline.is_like_article and not outline.holds_main_part:
+        return _CERTAIN
+    is_post = is_marked(element) and outline.first.block.tag in ("h1", "h2")
+    if outline.holds_main_part or is_post:
+        return _DOUBTFUL
+    if words & _COMMENT_WORDS or element.tag in _LANDMARK_TAGS:
+        return _CERTAIN
+    is_plain = any(name <= _KNOWN_WORDS - _CONTENT_WORDS and name & _SURE_WORDS for name in names)
+    return _LAST_RESORT if is_plain and "article" not in outline.tags else _DOUBTFUL
+
+
+def _furniture_names(element: Element, outline: _Outline | None) -> list[frozenset[str]]:
+    """The words of an element's tag, classes, role and id, where those name furniture."""
+    telling = _SURE_WORDS if element.tag in HEADINGS else _FURNITURE_WORDS
+    names = [
+        name
+        for name in _names(element, "class", "role")
+        if name & telling and (name <= _KNOWN_WORDS or outline and name & _SURE_WORDS)
+    ]
+    if element.tag in _FRAME_TAGS:
+        names.append(frozenset([element.tag]))
+
+    # An id is often just the anchor of a section, made from its title.
+    title = outline.first.text if outline and outline.first.block.tag in HEADINGS else ""
+    for name in _names(element, "id"):
+        is_known, is_sure = name <= _KNOWN_WORDS, name & _SURE_WORDS
+        is_slug = len(title) < 200 and name == _words(title) and not (is_known and is_sure)
+        is_box = name & (_ADVERT_WORDS | _COMMENT_WORDS) or element.tag == "div" and is_sure
+        if name & telling and (is_known or is_box) and not is_slug and name != {"discussion"}:
+            names.append(name)
+    return names
+
+
+def _names(element: Element, *attributes: str) -> list[frozenset[str]]:
+    given = " ".join(element.attributes.get(attribute, "") for attribute in attributes).split()
+    return [_words(name) for name in given if not _DESCRIPTION.search(name)]
+
+
+@lru_cache(maxsize=4096)
+def _words(name: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _WORD.findall(name)))
+
+
+def _outlines(page: Page) -> dict[Element, _Outline]:
+    outlines = {}
+    for paragraph in page.paragraphs:
+        around = paragraph.block
+        while around and around not in outlines:
+            outlines[around], around = _Outline(paragraph), around.parent
+        outlines[paragraph.block].last = paragraph.number
+        outlines[paragraph.block].n_prose += _is_prose(paragraph)
     for element in page.elements[:0:-1]:
-        sizes[element.parent] += sizes[element]
-        if element in around_article or element.tag in ("article", "main", "h1"):
-            around_article.add(element.parent)
-    return {
-        element
-        for element in around_article
-        if element.tag not in _FRAME_TAGS - {"form"}
-        and 2 * sizes[element] > sizes[page.elements[0]]
-    }
+        if own := outlines.get(element):
+            if element.tag in HEADINGS or element.tag in ("article", "main"):
+                own.tags.add(element.tag)
+            around = outlines[element.parent]
+            around.last, around.n_prose = max(around.last, own.last), around.n_prose + own.n_prose
+            around.tags |= own.tags
+    return outlines
+
+
+def _outline_around(paragraph: Paragraph, outlines: dict[Element, _Outline]) -> _Outline:
+    """That of the nearest element which holds more than this paragraph."""
+    element = paragraph.block
+    while element.parent and outlines[element].first.number == outlines[element].last:
+        element = element.parent
+    return outlines[element]
+
+
+def _is_prose(paragraph: Paragraph) -> bool:
+    unlinked = len(paragraph.text) - paragraph.link_chars
+    return unlinked >= FULL_PARAGRAPH_CHARS and paragraph.block.tag not in HEADINGS
+
+
+def _is_appendix_heading(paragraph: Paragraph) -> bool:
+    _, text, block, link_chars = paragraph
+    is_heading = block.tag in HEADINGS and block.tag != "h1" and link_chars < len(text)
+    return is_heading and bool(_APPENDIX_HEADING.fullmatch(text))
+
+
+def _opens_next_section(paragraph: Paragraph, heading: Paragraph) -> bool:
+    """Whether a paragraph is a heading beside another, and of higher rank."""
+    own, other = paragraph.block, heading.block
+    is_beside = own.tag in HEADINGS and own.parent is other.parent
+    return own.tag == "h1" or is_beside and own.tag < other.tag

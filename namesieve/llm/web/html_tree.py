@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from functools import cached_property
+from itertools import groupby
+from operator import attrgetter
 from typing import NamedTuple
 
+from namesieve.llm.web.html_tokens import scan_markup
+
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that stand on lines of their own, and so also end an open paragraph.
 _BLOCKS = HEADINGS | frozenset(
@@ -31,7 +36,7 @@ class Element:
     """One element. Its ``block`` is the nearest block-level element around it, or else itself."""
 
     tag: str
-    attributes: dict[str, str | None]
+    attributes: dict[str, str]
     parent: Element | None
     block: Element | None = None
     in_link: bool = False
@@ -45,24 +50,54 @@ class Run(NamedTuple):
     paragraph: int
 
 
-class Page(NamedTuple):
+class Paragraph(NamedTuple):
+    """The runs that are shown together, with single spaces, and how much of that is links."""
+
+    number: int
+    text: str
+    block: Element
+    link_chars: int
+
+
+@dataclass(frozen=True)
+class Page:
     """Elements and runs in page order, so parents come first. The first element holds all."""
 
     elements: list[Element]
     runs: list[Run]
 
+    @cached_property
+    def paragraphs(self) -> list[Paragraph]:
+        """Those that aren't blank."""
+        paragraphs = []
+        for number, group in groupby(self.runs, attrgetter("paragraph")):
+            runs = list(group)
+            if text := _squeezed(run.text for run in runs):
+                links = _squeezed(run.text for run in runs if run.element.in_link)
+                paragraphs.append(Paragraph(number, text, runs[0].element.block, len(links)))
+        return paragraphs
+
+    def without(self, is_unwanted: Callable[[Element], bool]) -> Page:
+        """The page without some elements and all that they hold."""
+        dropped = set()
+        for element in self.elements:
+            if element.parent in dropped or is_unwanted(element):
+                dropped.add(element)
+        return Page(
+            [element for element in self.elements if element not in dropped],
+            [run for run in self.runs if run.element not in dropped],
+        )
+
 
 def parse_page(html: str) -> Page:
-    """Parse in linear time and without recursion. Character references are decoded."""
+    """Parse any text, in linear time and without recursion. Character references are decoded."""
     builder = _TreeBuilder()
-    builder.feed(html)
-    builder.close()
+    scan_markup(html, builder)
     return builder.page
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__(convert_charrefs=True)
         root = Element("html", {}, None)
         root.block = root
         self.page = Page([root], [])
@@ -70,7 +105,7 @@ class _TreeBuilder(HTMLParser):
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._paragraph = 0
 
-    def handle_starttag(self, tag, attrs):
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
             self._paragraph += 1
             self._close_from(self._depth("p"))
@@ -78,11 +113,11 @@ class _TreeBuilder(HTMLParser):
             if tag in siblings and self._depth(*siblings) > self._depth(*containers):
                 self._close_from(self._depth(*siblings))
         if tag == "br":
-            self.handle_data(" ")
+            self.text(" ")
         if tag not in _VOID:
-            self._start(tag, dict(attrs))
+            self._start(tag, attributes)
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in _BLOCKS:
             self._paragraph += 1
         depth = self._depth(tag)
@@ -91,10 +126,10 @@ class _TreeBuilder(HTMLParser):
         if not misnested or self._open[depth].block is self._open[-1].block:
             self._close_from(depth)
 
-    def handle_data(self, data):
-        self.page.runs.append(Run(data, self._open[-1], self._paragraph))
+    def text(self, text: str) -> None:
+        self.page.runs.append(Run(text, self._open[-1], self._paragraph))
 
-    def _start(self, tag: str, attributes: dict[str, str | None]) -> None:
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
         in_link = parent.in_link or (tag == "a" and "href" in attributes)
         element = Element(tag, attributes, parent, parent.block, in_link)
@@ -111,3 +146,7 @@ class _TreeBuilder(HTMLParser):
     def _close_from(self, depth: int) -> None:
         while depth and len(self._open) > depth:
             self._depths[self._open.pop().tag].pop()
+
+
+def _squeezed(texts: Iterable[str]) -> str:
+    return " ".join("".join(texts).split())

@@ -2,48 +2,41 @@
 
 Each paragraph earns points for its length and commas and passes them to the containers around it,
 less to each further one. A container's points are discounted by the share of its text that is
-links. The best container is the article, together with those of its siblings that belong to it.
+links, and by the weight of any furniture that it lies in. The best container is the article,
+together with those of its siblings that belong to it. Only then is furniture removed, and never
+that container or what surrounds it.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable
+from collections.abc import Mapping
 from dataclasses import dataclass
-from itertools import groupby
-from operator import attrgetter
-from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.columns import text_or_empty
-from namesieve.llm.web.furniture import hint_words, without_furniture
-from namesieve.llm.web.html_tree import HEADINGS, Element, Page, parse_page
+from namesieve.llm.web import furniture
+from namesieve.llm.web.furniture import FULL_PARAGRAPH_CHARS, is_marked
+from namesieve.llm.web.html_tree import HEADINGS, Element, Page, Paragraph, parse_page
 from namesieve.llm.workers import prepare_workers
 
 # The share of a paragraph's points that goes to its container, to that one's parent, and so on.
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-# Tags, and words of a class, id or role, by which a page marks its article, and what they earn.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
+# What a container earns if the page itself marks it as its content.
 _CONTENT_POINTS = 25
 _LEAST_SIBLING_POINTS = 10
-_FULL_PARAGRAPH_CHARS = 25
 # Elements that are paragraphs themselves. Text in any other block is a paragraph within it.
 _PARAGRAPH_TAGS = HEADINGS | {"p", "pre", "li", "dd", "dt"}
-# Headings that open a part which follows the article, however that part is marked up.
-_APPENDIX_HEADING = re.compile(
-    r"[\d ]*((reader )?comments?|replies|leave a \w+|related (articles|posts|stories))[\d ():]*",
-    re.IGNORECASE,
-)
 
 
 def with_main_text(pages: DataFrame, html: str = "html") -> DataFrame:
     """Add ``text``, the :func:`main_text` of each page. This is a map stage.
 
-    Null or empty HTML gives the empty text. Each row is read whole and by itself, so repeated rows
-    give repeated results and an empty table an empty one.
+    Null or empty HTML gives the empty text, and no markup is too broken to be read. Each row is
+    read whole and by itself, in time proportional to its length, so repeated rows give repeated
+    results and an empty table an empty one.
     """
     prepare_workers(pages.sparkSession)
 
@@ -59,24 +52,34 @@ def main_text(html: str) -> str:
 
     Of containers that tie, the first in the page wins.
     """
-    return _ScoredPage(without_furniture(parse_page(html))).article_text()
-
-
-class _Paragraph(NamedTuple):
-    text: str
-    block: Element
-    link_chars: int
+    page = furniture.without_appendices(parse_page(html).without(furniture.is_unseen))
+    weights = furniture.weigh(page)
+    if not (top := _ScoredPage(page, weights).best_container()):
+        return ""
+    around = top
+    while around:
+        weights.pop(around, None)
+        around = around.parent
+    return _ScoredPage(page.without(weights.__contains__), {}).article_text(top)
 
 
 @dataclass(slots=True)
 class _Content:
-    """What an element holds. ``own_points`` are from its own paragraphs, not from deeper ones."""
+    """What an element holds outside furniture.
+
+    Attributes:
+        own_points: from its own paragraphs, not from deeper ones.
+        furniture_chars: the text of the furniture in it, counted by weight.
+        weight: the product of its own weight and those of its ancestors.
+    """
 
-    first: _Paragraph
+    first: Paragraph
     chars: int = 0
     link_chars: int = 0
     points: float = 0
     own_points: float = 0
+    furniture_chars: float = 0
+    weight: float = 1
 
     @property
     def link_density(self) -> float:
@@ -88,37 +91,43 @@ class _Content:
 
 
 class _ScoredPage:
-    def __init__(self, page: Page):
-        self._elements, self._paragraphs = page.elements, _paragraphs(page)
+    def __init__(self, page: Page, weights: Mapping[Element, float]):
+        self._paragraphs, self._weights = page.paragraphs, weights
         self._contents: dict[Element, _Content] = {}
         for paragraph in self._paragraphs:
             self._add(paragraph)
-        for element in page.elements[:0:-1]:
-            if content := self._contents.get(element):
-                self._contents[element.parent].chars += content.chars
-                self._contents[element.parent].link_chars += content.link_chars
-        for element in page.elements[:0:-1]:
+        self._elements = list(filter(self._contents.__contains__, page.elements))
+        for element in self._elements[:0:-1]:
+            self._pass_text_up(element)
+        for element in self._elements[:0:-1]:
             if self._is_wrapped(element):
                 self._contents[element.parent].own_points += self._contents[element].own_points
-
-    def article_text(self) -> str:
-        if not self._paragraphs:
+        for element in self._elements[1:]:
+            around = self._contents[element.parent]
+            self._contents[element].weight = around.weight * weights.get(element, 1)
+
+    def best_container(self) -> Element | None:
+        """The one with the highest score, if any has text of its own and some weight."""
+        eligible = (e for e, own in self._contents.items() if own.chars and own.points * own.weight)
+        return max(eligible, key=self._score, default=None)
+
+    def article_text(self, top: Element) -> str:
+        """The text of a container and of what belongs with it."""
+        if top not in self._contents:
             return ""
-        scored = (element for element, content in self._contents.items() if content.points)
-        top = max(scored, key=self._score)
         best, least_points = self._widened(top), max(_LEAST_SIBLING_POINTS, self._score(top) / 5)
-        if self._is_link_list(best) and not _is_marked(best):
+        if self._is_link_list(best) and not is_marked(best):
             return ""
         kept = {best}
-        for element in filter(self._contents.__contains__, self._elements):
+        for element in self._elements:
             is_sibling = element.parent is best.parent
             if element.parent in kept or is_sibling and self._joins(element, best, least_points):
-                if not self._is_link_list(element) and not self._is_appendix(element):
+                if not self._is_link_list(element):
                     kept.add(element)
-        return " ".join(text for text, block, _ in self._paragraphs if block in kept)
+        return " ".join(text for _, text, block, _ in self._paragraphs if block in kept)
 
-    def _add(self, paragraph: _Paragraph) -> None:
-        text, container, link_chars = paragraph
+    def _add(self, paragraph: Paragraph) -> None:
+        _, text, container, link_chars = paragraph
         around = container
         while around and around not in self._contents:
             self._contents[around], around = _Content(paragraph), around.parent
@@ -126,19 +135,30 @@ class _ScoredPage:
         self._contents[container].link_chars += link_chars
 
         points = 1 + text.count(",") + text.count("，") + min(len(text) / 100, 3)
-        points *= min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
+        points *= min(len(text) / FULL_PARAGRAPH_CHARS, 1)
         if container.tag in _PARAGRAPH_TAGS:
-            container = container.parent
+            points, container = points * self._weights.get(container, 1), container.parent
         self._contents[container].own_points += points
         for share in _ANCESTOR_SHARES:
             self._contents[container].points += share * points
-            if not (container := container.parent):
+            points, container = points * self._weights.get(container, 1), container.parent
+            if not container:
                 break
 
+    def _pass_text_up(self, element: Element) -> None:
+        own, around = self._contents[element], self._contents[element.parent]
+        if element in self._weights:
+            around.furniture_chars += self._weights[element] * (own.chars + own.furniture_chars)
+        else:
+            around.chars += own.chars
+            around.link_chars += own.link_chars
+            around.furniture_chars += own.furniture_chars
+
     def _score(self, container: Element) -> float:
-        content = self._contents[container]
-        bonus = _CONTENT_POINTS if _is_marked(container) else 0
-        return (content.points + bonus) * (1 - content.link_density)
+        own = self._contents[container]
+        own_share = own.chars / (own.chars + own.furniture_chars)
+        bonus = _CONTENT_POINTS * own_share if is_marked(container) else 0
+        return (own.points + bonus) * (1 - own.link_density) * own.weight
 
     def _widened(self, container: Element) -> Element:
         """The ``<article>`` that a container is part of, or else its outermost mere wrapper."""
@@ -161,8 +181,8 @@ class _ScoredPage:
         if looks_alike and own.is_one_paragraph and other.is_one_paragraph:
             return own.first.block.tag == other.first.block.tag
         if sibling.tag in _PARAGRAPH_TAGS:
-            return own.chars >= _FULL_PARAGRAPH_CHARS
-        return _is_marked(sibling) or not own.is_one_paragraph and own.own_points >= least_points
+            return own.chars >= FULL_PARAGRAPH_CHARS
+        return is_marked(sibling) or not own.is_one_paragraph and own.own_points >= least_points
 
     def _is_wrapped(self, element: Element) -> bool:
         """Whether an element holds all the text of its parent."""
@@ -172,28 +192,3 @@ class _ScoredPage:
     def _is_link_list(self, element: Element) -> bool:
         is_prose = element.tag in _PARAGRAPH_TAGS or element.tag in ("td", "th")
         return not is_prose and self._contents[element].link_density > 0.6
-
-    def _is_appendix(self, element: Element) -> bool:
-        text, block, _ = self._contents[element].first
-        return block.tag in HEADINGS and bool(_APPENDIX_HEADING.fullmatch(text))
-
-
-def _is_marked(element: Element) -> bool:
-    """Whether the page itself says that an element holds its content."""
-    return element.tag in _CONTENT_WORDS or bool(
-        element.attributes and hint_words(element) & _CONTENT_WORDS
-    )
-
-
-def _paragraphs(page: Page) -> list[_Paragraph]:
-    paragraphs = []
-    for _, group in groupby(page.runs, attrgetter("paragraph")):
-        runs = list(group)
-        if text := _squeezed(run.text for run in runs):
-            links = _squeezed(run.text for run in runs if run.element.in_link)
-            paragraphs.append(_Paragraph(text, runs[0].element.block, len(links)))
-    return paragraphs
-
-
-def _squeezed(texts: Iterable[str]) -> str:
-    return " ".join("".join(texts).split())

@@ -1,6 +1,7 @@
 """Main-text extraction, on pages that are made up for the tests."""
 
 import html
+import time
 
 import pytest
 from hypothesis import given, settings
@@ -12,7 +13,13 @@ from tests.support import bag
 
 A, B, C, OTHER = (" ".join(prose(60, seed).split()) for seed in "abcd")
 LINKS = "".join(f'<li><a href="/{n}">Section number {n}, and more</a>' for n in range(30))
-FRAGMENTS = [*"<>/&;!-[ x", "<p>", "<div>", "</div>", "<article>", "<li>", "<a href>", "</b>"]
+COMMENTS = f"<div><b>Name</b><p>{OTHER}</div>" * 9
+FRAGMENTS = [
+    *"<>/&;!?-[]=\"' x\x00",
+    *("<p>", "<div>", "</div>", "<article>", "<li>", "<a href>", "</b>", "<![", "<![CDATA["),
+    *("&#", "&#x", "9" * 5000, "0" * 5000, "<script>", "<form>", "<header>", "<h1>", "<main>"),
+    *("<h3>2 Comments</h3>", "<i class=ad>", "<div class=widget>", "<nav>", "</body>", "<!--", A),
+]
 PAGES = {
     "marked up by its tags": f"""<head><title>Site</title><style>p{{}}</style>
         <script>var t = "</p>";</script></head><header>{OTHER}</header><nav><ul>{LINKS}</ul></nav>
@@ -37,6 +44,29 @@ PAGES = {
         <div class="x3">{f"<div><b>Name</b><p>{OTHER}</div>" * 4}</div>""",
     "in divisions": f"<div><div>{A}</div><div>{B}</div><div>{C}</div></div><ul>{LINKS}</ul>",
     "with stray and misnested tags": f"</div><b><div>{A}</b> {B}</span></p>{C}<!-- {OTHER} -->",
+    "open for comments": f'<article class="post comments-open"><p>{A}<p>{B}<p>{C}</article>',
+    "with sharing turned on": f'<article class="post social-enabled"><p>{A}<p>{B}<p>{C}</article>',
+    **{
+        f"inside <{start}>": f"""<ul>{LINKS}</ul><{start}><div><h3>{A}</h3><p>{B}<p>{C}</div>
+            <div class="sidebar"><h3>About</h3><p>{OTHER}<p>{OTHER}<p>{OTHER}<p>{OTHER}</div>
+            </{start.split()[0]}><div>Made by hand, with all rights reserved.</div>"""
+        for start in ("form", "div class=content-sidebar-wrap", "div class=widget")
+    },
+    "directly inside a widget": f"""<main><div>Welcome to these pages, dear reader.</div><div>
+        <div class="widget"><h2>{A}</h2><p>{B}<p>{C}</div>
+        <div class="widget"><h2>About</h2><p>{OTHER}</div></div></main>""",
+    "inside nothing but furniture": f'<div class="sidebar-left"><h2>{A}</h2><p>{B}<p>{C}</div>',
+    "after a menu that never ends": f"<nav><ul>{LINKS}</ul><main><p>{A}<p>{B}<p>{C}</main>",
+    "in sections named by subject": f"""<article><section id="related-work"><p>{A}</section>
+        <section id="discussion"><h2 id="binary-search">{B}</h2></section>
+        <p><span class="hljs-comment">{C}</span><section id="comments"><p>{OTHER}</section>
+        <div id="div-gpt-ad-1">{OTHER}</div><div class="share-buttons">{OTHER}</div></article>""",
+    "with a header of its own": f"""<header><h1>Site</h1><p>{OTHER}</header>
+        <article><header><h1>{A}</h1><p>{B}</p></header><p>{C}<footer>{OTHER}</footer></article>""",
+    "with comments as further paragraphs": f"""<div><p>{A}<p>{B}<p>{C}<h3>3 Comments</h3>
+        <p>{OTHER}<h3>Name</h3>{OTHER}{COMMENTS}</div>""",
+    "with a wrapped heading before its comments": f"""<article><p>{A}<p>{B}<p>{C}
+        <div><h2>Leave a reply</h2></div>{COMMENTS}</article>""",
 }
 
 
@@ -57,19 +87,41 @@ def test_the_article_is_found_whole_and_alone(page):
         (f"<ul>{LINKS}</ul>", ""),
         (f'<article><p>{A}<p><a href="/">A link.</a></article>', f"{A} A link."),
         ("<p>text<script>never closed", "text"),
+        (f"<div><p>Short news.</div><div><h3>9 Comments</h3>{COMMENTS}</div>", "Short news."),
+        (f"<div><h1>News</h1><p>Short.</div><div id=sidebar><h3>Us</h3>{COMMENTS}", "News Short."),
+        (f"<article></article><div id=sidebar><h3>Us</h3>{COMMENTS}</div>", ""),
+        (f"<article><h1>T</h1><h4>3 Comments</h4><p>{A}</article>", f"T 3 Comments {A}"),
+        (f'<article><p>{A}<div id="oat-cookies"><h2>Oat cookies</h2>Mm.', f"{A} Oat cookies Mm."),
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<p>a <![foo bar]> b <?php c ?> d</p>", "a b d"),
+        (f"<p>a &#{'1' * 5000}; b &#{'0' * 5000}65; &#x{'f' * 5000}", "a \ufffd b A \ufffd"),
+        ("<p>if x<y then y>x, or a<b<c<d e.</p>", "if xx, or a<c<d e."),
+        ("<p>if x<y then go on.</p>", "if x<y then go on."),
+        ("<p title='a>b' id=\"<\">Next<a href=\"/cut", "Next"),
+        ("<p>a<SCRIPT src=x />b<script><!-- </scripty> </script >c<br/>d", "abc d"),
     ],
 )
 def test_small_pages(page, text):
     assert main_text(page) == text
 
 
-@settings(deadline=None, database=None)
+@settings(deadline=None, database=None, max_examples=1000)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_is_too_broken(parts):
     text = main_text("".join(parts))
     assert text == " ".join(text.split())
 
 
+@pytest.mark.parametrize(
+    "unit",
+    ["<a ", "if x<y then ", '<a b="', "<a b='<c' ", "<!--", "<![", "<", "&#1", "<h3>1 Comment"],
+)
+def test_a_megabyte_of_broken_markup_takes_seconds_at_most(unit):
+    started = time.process_time()
+    main_text(unit * (1_000_000 // len(unit)))
+    assert time.process_time() - started < 5
+
+
 def test_odd_rows_are_read_whole(spark):
     long = prose(200_000, "long") + ' <"end">'
     paragraphs = "".join(f"<p>{html.escape(line)}" for line in long.split("\n"))
