@@ -12,10 +12,18 @@ _LLOYD_ROUNDS = 10
 
 
 class Codebook(NamedTuple):
-    """``centres`` are unit vectors in the rotated space."""
+    """Centres on two levels, all unit vectors in the rotated space.
+
+    Attributes:
+        groups: the centre of each group of neighbouring lists.
+        centres: the centre of each list, group after group, so that near lists have near numbers.
+        group_offsets: where each group's lists start.
+    """
 
     rotation: np.ndarray
+    groups: np.ndarray
     centres: np.ndarray
+    group_offsets: np.ndarray
 
     @property
     def dimensions(self) -> int:
@@ -33,25 +41,43 @@ class Codebook(NamedTuple):
         """The cosine between each direction and each list's centre."""
         return directions @ self.centres.T
 
+    def nearest_groups(self, directions: np.ndarray) -> np.ndarray:
+        """The group of each direction."""
+        return (directions @ self.groups.T).argmax(axis=1)
+
+    def nearest_lists(self, directions: np.ndarray) -> np.ndarray:
+        """The list of each direction: the nearest one within its group."""
+        groups = self.nearest_groups(directions)
+        lists = self.group_offsets[groups]
+        for group in np.unique(groups):
+            centres = self.centres[self.group_offsets[group] : self.group_offsets[group + 1]]
+            lists[groups == group] += (directions[groups == group] @ centres.T).argmax(axis=1)
+        return lists
 
-def fit_codebook(sample: np.ndarray, n_lists: int, seed: int) -> Codebook:
-    """Draw a rotation, and place the centres by spherical k-means."""
+
+def fit_codebook(sample: np.ndarray, n_groups: int, seed: int) -> Codebook:
+    """Draw a rotation and place the groups, each of which starts as a single list."""
     random, dimensions = np.random.default_rng(seed), sample.shape[1]
     rotation, triangle = np.linalg.qr(random.normal(size=(dimensions, dimensions)))
     rotation *= np.sign(np.diag(triangle))
-    codebook = Codebook(rotation, np.zeros((1, dimensions), np.float32))
-    if not len(sample):
-        return codebook
+    groups = np.zeros((1, dimensions), np.float32)
+    if len(sample):
+        directions = (sample / lengths(sample)[:, None] @ rotation).astype(np.float32)
+        groups = place_centres(directions, n_groups, seed)
+    return Codebook(rotation, groups, groups, np.arange(len(groups) + 1))
+
 
+def place_centres(directions: np.ndarray, at_most: int, seed: int) -> np.ndarray:
+    """Spherical k-means, which gives the same whatever the order of the directions."""
     # Copies count once, or a common vector would take many centres and leave their lists empty.
-    points = codebook.directions(np.unique(sample, axis=0))
-    centres = points[random.permutation(len(points))[:n_lists]]
+    points = np.unique(directions, axis=0)
+    centres = points[np.random.default_rng(seed).permutation(len(points))[:at_most]]
     for _ in range(_LLOYD_ROUNDS):
         # A centre counts as one of its own points, so one that attracts none stays where it is.
         sums = centres.copy()
         np.add.at(sums, (points @ centres.T).argmax(axis=1), points)
         centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9)
-    return codebook._replace(centres=centres)
+    return centres
 
 
 def column_blocks(directions: np.ndarray) -> list[np.ndarray]:

@@ -9,16 +9,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from namesieve.llm.arrays import from_matrix
+from namesieve.llm.arrays import from_matrix, to_matrix
 from namesieve.llm.columns import named
-from namesieve.llm.search.codebook import Codebook, column_blocks, fit_codebook
-from namesieve.llm.workers import prepare_workers
+from namesieve.llm.search.codebook import Codebook, column_blocks, fit_codebook, place_centres
+from namesieve.llm.workers import per_group, prepare_workers
 from namesieve.sources.folders import store_scratch
 
-_SAMPLE_ROWS_PER_LIST = 16
+_SAMPLE_ROWS_PER_LIST = 128
+# The centres of all lists travel to every task.
+_MOST_CENTRE_BYTES = 64 << 20
 
 
 class VectorIndex(NamedTuple):
@@ -33,25 +35,31 @@ def build_index(
     embeddings: DataFrame,
     vec_id: str = "vec_id",
     vector: str = "embedding",
+    n_lists: int | None = None,
     fit_rows: int = 20_000,
     seed: int = 0,
 ) -> VectorIndex:
-    """Index every usable row, in about as many lists as the root of their number.
+    """Index every usable row, in about ``n_lists`` lists: by default, the root of their number.
 
-    The lists' centres are fitted on at most ``fit_rows`` vectors, chosen by a hash, and are at most
-    a sixteenth as many. Rows with a null id take no part, nor do vectors that are null, zero, hold
-    a null or non-finite number, or differ in length from most. A repeated row counts once. Other
-    columns are ignored, and an empty table gives an index in which nothing is found.
+    The groups of lists are fitted on at most ``fit_rows`` vectors, chosen by a hash. Each group is
+    then divided into lists by a task of its own, again on at most that many. Rows with a null id
+    take no part, nor do vectors that are null, zero, or hold a null or non-finite number. A
+    repeated row counts once. Other columns are ignored, and an empty table gives an index in which
+    nothing is found.
+
+    Raises:
+        ValueError: the vectors differ in length. ``recall.search_table`` takes each length apart.
     """
     prepare_workers(embeddings.sparkSession)
     vectors = usable_vectors(embeddings, vec_id, vector)
-    by_length = vectors.groupBy(F.size("vector").alias("dimensions")).count()
-    dimensions, n_rows = by_length.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    vectors = vectors.where(F.size("vector") == dimensions)
+    if len(counts := rows_by_length(vectors) or {1: 0}) > 1:
+        raise ValueError(f"an index takes vectors of one length; the rows by length are {counts}")
+    ((dimensions, n_rows),) = counts.items()
 
+    n_lists = max(min(n_lists or isqrt(n_rows), _MOST_CENTRE_BYTES // (4 * dimensions)), 1)
     _, sample = draw_vectors(vectors, dimensions, fit_rows, seed)
-    n_lists = min(isqrt(n_rows), len(sample) // _SAMPLE_ROWS_PER_LIST)
-    codebook = fit_codebook(sample, max(n_lists, 1), seed)
+    codebook = fit_codebook(sample, isqrt(n_lists), seed)
+    codebook = _divide_groups(codebook, vectors, max(n_rows / n_lists, 1), fit_rows, seed)
 
     blocks = ", ".join(f"{name} array<float>" for name in codebook.block_names)
     schema = f"{vectors.schema.toDDL()}, list_id long, {blocks}"
@@ -72,6 +80,11 @@ def usable_vectors(frame: DataFrame, vec_id: str, vector: str) -> DataFrame:
     )
 
 
+def rows_by_length(vectors: DataFrame) -> dict[int, int]:
+    """How many of some :func:`usable_vectors` there are of each length."""
+    return dict(sorted(vectors.groupBy(F.size("vector")).count().collect()))
+
+
 def draw_vectors(
     vectors: DataFrame, dimensions: int, at_most: int, seed: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -81,13 +94,54 @@ def draw_vectors(
     return drawn["vec_id"].to_numpy(), values.reshape(-1, dimensions).astype(np.float64)
 
 
+def _divide_groups(
+    codebook: Codebook, vectors: DataFrame, list_rows: float, fit_rows: int, seed: int
+) -> Codebook:
+    """Give each group as many lists as it takes for about ``list_rows`` rows in each."""
+    step = max(int(list_rows // _SAMPLE_ROWS_PER_LIST), 1)
+    draw = F.xxhash64(F.lit(seed), "vector")
+    drawn = vectors.where(draw % step == 0).select("vector", draw.alias("draw")).distinct()
+    schema = "draw long, group long, direction array<float>"
+    turn = F.row_number().over(Window.partitionBy("group").orderBy("draw"))
+    sample = (
+        drawn.mapInArrow(partial(_group_vectors, codebook), schema)
+        .withColumn("turn", turn)
+        .where(f"turn <= {fit_rows}")
+    )
+    fit = partial(_fit_lists, list_rows / step, seed)
+    fitted = per_group(fit, "group long, centre array<float>", sample.groupBy("group")).toArrow()
+
+    if not len(fitted):
+        return codebook
+    groups, centres = fitted["group"].to_numpy(), to_matrix(fitted["centre"])
+    undivided = np.setdiff1d(np.arange(len(codebook.groups)), groups)
+    groups, centres = np.append(groups, undivided), np.vstack([centres, codebook.groups[undivided]])
+    offsets = np.append(0, np.bincount(groups).cumsum())
+    return codebook._replace(centres=centres[groups.argsort(kind="stable")], group_offsets=offsets)
+
+
+def _group_vectors(
+    codebook: Codebook, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        directions = codebook.directions(to_matrix(batch["vector"]))
+        columns = [batch["draw"], codebook.nearest_groups(directions), from_matrix(directions)]
+        yield pa.record_batch(columns, ["draw", "group", "direction"])
+
+
+def _fit_lists(rows_per_list: float, seed: int, sample: pa.Table) -> pa.Table:
+    n_lists = max(round(len(sample) / rows_per_list), 1)
+    centres = place_centres(to_matrix(sample["direction"]), n_lists, seed)
+    return pa.table({"group": sample["group"][: len(centres)], "centre": from_matrix(centres)})
+
+
 def _file_vectors(
     codebook: Codebook, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         vectors = batch["vector"].flatten().to_numpy().reshape(-1, codebook.dimensions)
         directions = codebook.directions(vectors)
-        nearest = pa.array(codebook.affinities(directions).argmax(axis=1))
+        nearest = pa.array(codebook.nearest_lists(directions))
         yield pa.record_batch(
             [*batch.columns, nearest, *map(from_matrix, column_blocks(directions))],
             [*batch.schema.names, "list_id", *codebook.block_names],

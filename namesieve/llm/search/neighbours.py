@@ -15,10 +15,15 @@ from namesieve.llm.arrays import list_array, offsets_of, ranges, run_offsets, to
 from namesieve.llm.search.codebook import Codebook
 from namesieve.llm.search.index import VectorIndex, usable_vectors
 from namesieve.llm.search.scan import FOUND, DimensionScan, share_limits
-from namesieve.llm.workers import per_group
 from namesieve.operators.joins import Lookup
+from namesieve.session import shuffle_partitions
 from namesieve.sources.folders import store_scratch
 
+# How many pairs of a query and a list are ranked at a time.
+_AFFINITIES_AT_ONCE = 1 << 21
+# More than there can be segments. Being prime, it sends the copies of one to different tasks.
+_TILES_PER_COPY = 2**31 - 1
+
 
 @dataclass(frozen=True)
 class Search:
@@ -29,7 +34,7 @@ class Search:
         n_probes: the nearest lists that a query visits; see ``recall.probes_for_recall``.
         significance: the chance that one test of the scan abandons a borderline true neighbour.
         segment_rows: about how many indexed rows one task holds.
-        block_queries: about how many queries one task holds.
+        block_queries: how many queries one task holds at a time.
     """
 
     k: int
@@ -49,30 +54,24 @@ def nearest_neighbours(
     """``query_id``, ``rank`` from 1, ``vec_id`` and the exact ``score`` of each neighbour found.
 
     A query gets ``k`` rows, or all there are, never its own id; ties go to the smaller id. Queries
-    that couldn't be indexed get none, and those that share an id are ranked together.
+    that couldn't be in this index get none, and those that share an id are ranked together.
 
-    The lists are laid end to end and cut into equal segments, so a crowded list is shared by many
-    tasks. Queries travel only to the segments that they probe, in blocks, so a crowd of them is
-    shared too. Each task returns at most ``k`` rows for a query.
+    The lists are laid end to end, near ones together, and cut into equal segments, so a crowded
+    list is shared by many tasks. A task holds one segment, and the queries that probe it stream
+    through. Only a segment in over twice the average demand is copied, to share out its queries,
+    so the index is shuffled less than twice however many queries there are.
     """
     vectors = usable_vectors(queries, vec_id, vector)
     vectors = vectors.where(F.size("vector") == index.codebook.dimensions).distinct()
-    router = _Router(index.codebook, index.list_sizes, search)
-    schema = f"{vectors.schema.toDDL()}, segment long, probes array<long>"
-    routed = store_scratch(vectors.mapInArrow(router.route, schema), "routes")
-
-    n_blocks = F.ceil(F.count("*") / search.block_queries).alias("n_blocks")
-    demand = Lookup(routed.groupBy("segment").agg(n_blocks), ["segment"])
-    askers = demand.attach(routed, ["segment"], "demand").withColumn(
-        "query_block", F.pmod(F.xxhash64("vec_id"), "demand.n_blocks")
-    )
-    segments = demand.attach(_in_segments(index, search.segment_rows), ["segment"], "demand")
-    copies = segments.withColumn("query_block", F.expr("explode(sequence(0, demand.n_blocks - 1))"))
-
     limits = share_limits(index.codebook.dimensions, search.significance)
-    scan = DimensionScan(index.codebook, search.k, limits)
-    tiles = [side.drop("demand").groupBy("segment", "query_block") for side in (copies, askers)]
-    return best_of_each(per_group(scan.search, FOUND, *tiles), search.k)
+    scan = DimensionScan(index.codebook, search.k, limits, search.block_queries)
+    n_tasks = shuffle_partitions(queries.sparkSession)
+    tiles = (
+        _in_tiles(index, vectors, search)
+        .repartitionById(n_tasks, F.expr(f"CAST(tile % {n_tasks} AS int)"))
+        .sortWithinPartitions("tile", F.isnotnull("probes"))
+    )
+    return best_of_each(tiles.mapInArrow(scan.search_tiles, FOUND), search.k)
 
 
 def best_of_each(found: DataFrame, k: int) -> DataFrame:
@@ -81,6 +80,26 @@ def best_of_each(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(f"rank <= {k}")
 
 
+def _in_tiles(index: VectorIndex, vectors: DataFrame, search: Search) -> DataFrame:
+    """Indexed rows, and queries with their ``probes``, each with the ``tile`` where they meet."""
+    router = _Router(index.codebook, index.list_sizes, search)
+    schema = f"{vectors.schema.toDDL()}, segment long, probes array<long>"
+    routed = store_scratch(vectors.mapInArrow(router.route, schema), "routes")
+
+    n_segments = int(index.list_sizes.sum()) // search.segment_rows + 1
+    per_copy = max(2 * routed.count() // n_segments + 1, search.block_queries)
+    n_copies = F.ceil(F.count("*") / per_copy).alias("n_copies")
+    demand = Lookup(routed.groupBy("segment").agg(n_copies), ["segment"])
+    askers = demand.attach(routed, ["segment"], "demand").withColumn(
+        "copy", F.pmod(F.xxhash64("vec_id"), "demand.n_copies")
+    )
+    segments = demand.attach(_in_segments(index, search.segment_rows), ["segment"], "demand")
+    copies = segments.withColumn("copy", F.expr("explode(sequence(0, demand.n_copies - 1))"))
+    both = copies.unionByName(askers, allowMissingColumns=True)
+    tile = F.col("copy") * _TILES_PER_COPY + F.col("segment")
+    return both.withColumn("tile", tile).drop("segment", "demand", "copy")
+
+
 def _in_segments(index: VectorIndex, segment_rows: int) -> DataFrame:
     """The rows, each at a hashed place within its list's share of all places."""
     start, size = (
@@ -99,9 +118,10 @@ class _Router:
 
     def route(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Repeat each query for every segment that it visits, with its lists there by nearness."""
+        step = _AFFINITIES_AT_ONCE // len(self.list_sizes) + 1
         for batch in batches:
-            for start in range(0, len(batch), self.search.block_queries):
-                yield self._route(batch.slice(start, self.search.block_queries))
+            for start in range(0, len(batch), step):
+                yield self._route(batch.slice(start, step))
 
     def _route(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         askers, lists = self._probes(to_matrix(batch["vector"]))

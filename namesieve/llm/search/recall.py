@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -12,8 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from namesieve.llm.arrays import to_matrix
-from namesieve.llm.search.index import VectorIndex, draw_vectors, usable_vectors
-from namesieve.llm.search.neighbours import best_of_each
+from namesieve.llm.search.index import (
+    VectorIndex,
+    build_index,
+    draw_vectors,
+    rows_by_length,
+    usable_vectors,
+)
+from namesieve.llm.search.neighbours import Search, best_of_each, nearest_neighbours
 from namesieve.llm.search.scan import FOUND, Leaders, inner_products
 from namesieve.sources.folders import store_scratch
 
@@ -29,6 +35,28 @@ class GroundTruth(NamedTuple):
     neighbours: DataFrame
 
 
+def search_table(
+    embeddings: DataFrame,
+    queries: DataFrame,
+    k: int,
+    recall: float,
+    vec_id: str = "vec_id",
+    vector: str = "embedding",
+) -> DataFrame:
+    """Index a table, measure the probes that a recall takes, and give the ``nearest_neighbours``.
+
+    Vectors of unequal length have no inner product, so each length is indexed and searched by
+    itself. What else counts as a usable row is as in ``build_index``.
+    """
+    rows, asking = (usable_vectors(frame, vec_id, vector) for frame in (embeddings, queries))
+    found = []
+    for length in rows_by_length(asking) or [1]:
+        index = build_index(rows.where(F.size("vector") == length), vector="vector")
+        n_probes = probes_for_recall(index, ground_truth(index, asking, k, vector="vector"), recall)
+        found.append(nearest_neighbours(index, asking, Search(k, n_probes), vector="vector"))
+    return reduce(DataFrame.union, found)
+
+
 def ground_truth(
     index: VectorIndex,
     queries: DataFrame,
@@ -56,9 +84,11 @@ def probes_for_recall(index: VectorIndex, truth: GroundTruth, recall: float) ->
     listed = index.rows.join(F.broadcast(truth.neighbours), "vec_id").select("query_id", "list_id")
     if not (pairs := listed.groupBy("query_id", "list_id").count().collect()):
         return 1
-    affinities = index.codebook.affinities(index.codebook.directions(truth.vectors))
-    turns = dict(zip(truth.query_ids, np.argsort(np.argsort(-affinities)) + 1, strict=True))
-    needed, counts = zip(*((turns[query][list_id], n) for query, list_id, n in pairs), strict=True)
+    query_ids, lists, counts = np.array(pairs).T
+    needed = np.zeros(len(pairs), np.int64)
+    for query, direction in zip(truth.query_ids, index.codebook.directions(truth.vectors)):
+        turns = np.argsort(np.argsort(-index.codebook.affinities(direction))) + 1
+        needed[query_ids == query] = turns[lists[query_ids == query]]
     return int(np.quantile(needed, recall, weights=counts, method="inverted_cdf"))
 
 

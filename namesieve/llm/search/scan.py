@@ -8,9 +8,10 @@ hold follows Beta(d/2, (D-d)/2), whatever the data. So after each block of dimen
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -74,24 +75,39 @@ class Leaders:
 
 @dataclass(frozen=True)
 class DimensionScan:
-    """Searches one segment of an index for one block of queries."""
+    """Searches segments of an index, each for any number of queries, a block at a time."""
 
     codebook: Codebook
     k: int
     limits: tuple[float, ...]
-
-    def search(self, rows: pa.Table, routed: pa.Table) -> pa.Table:
+    block_queries: int = 1024
+
+    def search_tiles(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Search a stream that has, ``tile`` after tile, first a segment and then its queries."""
+        for _, parts in groupby(_parts(batches), itemgetter(0)):
+            held, candidates = [], None
+            for _, is_asking, part in parts:
+                if not is_asking:
+                    held.append(part)
+                elif held:
+                    if candidates is None:
+                        by_list = [("list_id", "ascending"), ("vec_id", "ascending")]
+                        rows = pa.Table.from_batches(held).sort_by(by_list)
+                        candidates, lists = Vectors(rows, self.codebook), rows["list_id"].to_numpy()
+                    for start in range(0, len(part), self.block_queries):
+                        block = part.slice(start, self.block_queries)
+                        yield from self._search(candidates, lists, block).to_batches()
+
+    def _search(self, candidates: Vectors, lists: np.ndarray, routed: pa.RecordBatch) -> pa.Table:
         """Each query's best ``k`` within the lists that it ``probes``, scored exactly."""
+        queries = Vectors(routed.select(["vec_id", "vector"]), self.codebook)
         leaders = Leaders(len(routed), self.k)
-        if len(rows) and len(routed):
-            rows = rows.sort_by([("list_id", "ascending"), ("vec_id", "ascending")])
-            candidates, queries = Vectors(rows, self.codebook), Vectors(routed, self.codebook)
-            for asking, listed in _visits(rows["list_id"].to_numpy(), routed["probes"]):
-                floors = leaders.scores[asking, -1]
-                asking, listed = self.survivors(queries, asking, candidates, listed, floors)
-                scores = inner_products(queries.originals, asking, candidates.originals, listed)
-                leaders.offer(asking, candidates.ids[listed], scores)
-        return leaders.table(routed["vec_id"].to_numpy())
+        for asking, listed in _visits(lists, routed["probes"]):
+            floors = leaders.scores[asking, -1]
+            asking, listed = self.survivors(queries, asking, candidates, listed, floors)
+            scores = inner_products(queries.originals, asking, candidates.originals, listed)
+            leaders.offer(asking, candidates.ids[listed], scores)
+        return leaders.table(queries.ids)
 
     def survivors(
         self,
@@ -132,9 +148,15 @@ def inner_products(
     return products
 
 
-def _visits(
-    list_ids: np.ndarray, probes: pa.ChunkedArray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, int, pa.RecordBatch]]:
+    """The batches, cut wherever the tile changes or its queries start, with both of those facts."""
+    for batch in batches:
+        kinds = 2 * batch["tile"].to_numpy() + np.asarray(batch["probes"].is_valid())
+        for start, end in pairwise(run_offsets(kinds)):
+            yield *divmod(kinds[start], 2), batch[start:end]
+
+
+def _visits(list_ids: np.ndarray, probes: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Queries with rows of a list that they probe; nearest lists first, to raise floors early."""
     lists, offsets = flat_lists(probes)
     askers = rows_of(offsets)

@@ -11,7 +11,12 @@ from namesieve.llm.search import neighbours
 from namesieve.llm.search.codebook import fit_codebook
 from namesieve.llm.search.index import build_index
 from namesieve.llm.search.neighbours import Search, nearest_neighbours
-from namesieve.llm.search.recall import ground_truth, measure_recall, probes_for_recall
+from namesieve.llm.search.recall import (
+    ground_truth,
+    measure_recall,
+    probes_for_recall,
+    search_table,
+)
 from namesieve.llm.search.scan import DimensionScan, Vectors, share_limits
 from tests.llm import brute_force
 from tests.llm.support import with_clashes
@@ -82,12 +87,38 @@ def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     odd = [(20, None), (40, [0.0, 0.0]), (60, [1.0, None]), (80, [math.nan, 1.0]), (7, [])]
     odd += [(100, [-math.inf, 1.0]), (120, [1.0, 1.0, 1.0]), (None, [9.0, 9.0]), (0, usable[0])]
     frame = with_clashes(embeddings(spark, [*usable.items(), *odd]), "vector", "score", "segment")
-    index, queries = build_index(frame), frame.where("vec_id % 20 = 0")
-    n_probes = probes_for_recall(index, ground_truth(index, queries, 20), 0.97)
-    found = nearest_neighbours(index, queries, Search(20, n_probes)).collect()
+    found = search_table(frame, frame.where("vec_id % 20 = 0"), 20, 0.97).collect()
     assert sorted(map(tuple, found)) == list(brute_force.nearest(usable, [-20, 0], 20))
 
 
+def test_each_length_is_searched_by_itself_and_one_index_refuses_a_mix(spark):
+    pairs = {n: [float(n), 1.0] for n in range(6)}
+    triples = {n: [1.0, -1.0, float(n)] for n in range(6, 9)}
+    frame = embeddings(spark, (pairs | triples).items())
+    found = search_table(frame, frame.where("vec_id % 4 = 0"), 20, 0.97).collect()
+    expected = [*brute_force.nearest(pairs, [0, 4], 20), *brute_force.nearest(triples, [8], 20)]
+    assert sorted(map(tuple, found)) == expected
+    with pytest.raises(ValueError, match="{2: 6, 3: 3}"):
+        build_index(frame)
+
+
+def test_many_lists_are_fitted_and_many_queries_do_not_copy_the_index(spark):
+    components = ", ".join(f"float(randn({seed}))" for seed in range(0, 160, 10))
+    uniform = spark.range(200_000).selectExpr("id AS vec_id", f"array({components}) AS vector")
+    index = build_index(uniform, vector="vector", n_lists=3000)
+    assert 2900 < len(index.list_sizes) < 3100 and index.list_sizes.sum() == 200_000
+    tiles = neighbours._in_tiles(index, uniform.where("vec_id % 20 = 0"), Search(20, 300))
+    assert 200_000 <= tiles.where("probes IS NULL").count() < 250_000
+
+
+def test_a_crowd_of_equal_queries_is_shared_by_copies_of_its_segments(spark, index, vectors):
+    crowd = embeddings(spark, [(n, vectors[1]) for n in range(2000)]).toDF("vec_id", "vector")
+    tiles = neighbours._in_tiles(index, crowd, Search(5, 1, segment_rows=100, block_queries=50))
+    loads = tiles.where("probes IS NOT NULL").groupBy("tile").count().collect()
+    assert max(row["count"] for row in loads) < 500
+    assert tiles.where("probes IS NULL").count() < 2 * 3000
+
+
 def test_one_probe_is_extended_until_there_are_enough_candidates(index, queries):
     assert nearest_neighbours(index, queries, Search(k=150, n_probes=1)).count() == 150 * 150
 
@@ -96,3 +127,4 @@ def test_empty_table_has_no_neighbours(spark):
     index, query = build_index(embeddings(spark, [])), embeddings(spark, [(1, [1.0])])
     assert probes_for_recall(index, ground_truth(index, query, 5), 0.9) == 1
     assert nearest_neighbours(index, query, Search(5, 1)).collect() == []
+    assert search_table(embeddings(spark, []), embeddings(spark, []), 5, 0.9).collect() == []
