@@ -21,9 +21,7 @@ from namesieve.llm.layout.sharding import assign_shards, number_rows
 from namesieve.llm.phrases.collocations import Phrases, best_of_each_language, find_collocations
 from namesieve.llm.quality import rules
 from namesieve.llm.quality.classifier import QualityModel, fit_quality_model, score_quality
-from namesieve.llm.search.index import build_index
-from namesieve.llm.search.neighbours import Search, nearest_neighbours
-from namesieve.llm.search.recall import ground_truth, probes_for_recall
+from namesieve.llm.search.recall import search_table
 from namesieve.llm.tables import read_corpus_spread, read_corpus_table
 from namesieve.llm.tokens.byte_pairs import decode_byte_pairs, encode_byte_pairs, id_bytes
 from namesieve.llm.tokens.pieces import decode_pieces, encode_pieces
@@ -52,7 +50,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives.write_warc(archives.page_records(pages, captured_at=datetime.now(UTC)), folder)
 
     page_id = F.col("page_id").cast(pages.schema["page_id"].dataType)
-    responses = archives.read_warc(spark, folder).where("record_type = 'response'")
+    responses = archives.read_warc(spark, folder, [("record_type", "=", "response")])
     responses = responses.select(
         "record_id",
         page_id,
@@ -61,7 +59,7 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
     )
     responses = store_scratch(responses, "responses")
-    revisits = archives.read_warc(spark, folder, payloads=False).where("record_type = 'revisit'")
+    revisits = archives.read_warc(spark, folder, [("record_type", "=", "revisit")], payloads=False)
     revisits = archives.resolve_revisits(revisits, responses).select(
         page_id,
         *("original.payload_bytes", "original.payload_digest", "record_type"),
@@ -159,6 +157,26 @@ FROM ledger
 """
 
 
+def rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each standard quality rule, what fails it and what dropping it would bring back."""
+    documents = read_corpus_spread(spark, data_dir, "documents")
+    return rules.ablate(rules.with_ledger(documents.select("text")), rules.STANDARD)
+
+
+RULE_ABLATION_SQL = f"""
+WITH failures AS (
+    SELECT failed_rules % 128 AS failed, n_words, unnest({list(rules.STANDARD.rules)}) AS rule,
+           1 << unnest(range(7)) AS own
+    FROM ({RULE_VERDICTS_SQL})
+)
+SELECT rule, count(*) FILTER (failed & own > 0) AS failed_documents,
+       count(*) FILTER (failed = own) AS regained_documents,
+       coalesce(sum(n_words) FILTER (failed = own), 0)::BIGINT AS regained_words,
+       bit_and(failed - own) FILTER (failed & own > 0) AS always_with
+FROM failures GROUP BY rule
+"""
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of texts that share 80% of their word pairs, and which one stays."""
     documents = read_corpus_spread(spark, data_dir, "documents")
@@ -331,9 +349,7 @@ def shuffled_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest rows of every twentieth embedding, with probes measured for 97% recall."""
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    index, queries = build_index(embeddings), embeddings.where("vec_id % 20 = 0")
-    n_probes = probes_for_recall(index, ground_truth(index, queries, k=20), recall=0.97)
-    return nearest_neighbours(index, queries, Search(k=20, n_probes=n_probes))
+    return search_table(embeddings, embeddings.where("vec_id % 20 = 0"), k=20, recall=0.97)
 
 
 def _vocabulary(tokenizer_dir: str | None, name: str) -> str:

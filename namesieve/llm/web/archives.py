@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,21 +24,25 @@ _CONV_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32_DIGITS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
+def read_warc(
+    spark: SparkSession,
+    path: str,
+    where: Sequence[tuple[str, str, object]] = (),
+    payloads: bool = True,
+    **options,
+) -> DataFrame:
     """The records of a ``.warc`` or ``.warc.gz`` file, or of all those under a folder.
 
-    Filters on header columns are applied before a record's block is inflated, and without
-    ``payloads`` no block is. Missing headers are null; a damaged file is an error that names it.
-
-    Spark keeps one set of pushed filters for each loaded Python source, so a query that filters
-    the records in two ways must call this function for each.
+    ``where`` names the conditions on headers that are pushed down to the reader, such as
+    ``[("record_type", "=", "response"), ("content_length", "<", 10**6)]``. The block of a record
+    that fails one isn't inflated, and without ``payloads`` no block is. The result may be filtered
+    further like any table. Missing headers are null; a damaged file is an error that names it.
     """
     _register(spark)
     options.setdefault("partition_bytes", spark._jconf.filesMaxPartitionBytes())
     options.setdefault("min_partitions", spark.sparkContext.defaultParallelism)
     reader = spark.read.format("warc").schema(SCHEMA if payloads else HEADER_SCHEMA)
-    # A query without any filter would otherwise run with those of the query before it.
-    return reader.options(**options).load(qualified(spark, path)).where("content_length >= 0")
+    return reader.options(where=json.dumps(list(where)), **options).load(qualified(spark, path))
 
 
 def write_warc(records: DataFrame, folder: str, **options) -> None:

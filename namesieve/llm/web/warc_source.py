@@ -1,17 +1,23 @@
 """``warc``, a Python data source that reads and writes folders of WARC files.
 
 Files are opened through ``pyarrow.fs``, so a folder may be on a shared mount, HDFS, S3 or GCS.
+
+Spark keeps one reader for each loaded Python source, however many scans of a query use it. A filter
+that one scan pushed would thus be applied in all of them. So the tests that a reader applies are
+named when it is loaded, and of the filters that Spark pushes it takes over just those.
 """
 
 from __future__ import annotations
 
 import io
+import json
 import operator
 import re
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -43,22 +49,44 @@ _BATCH_BYTES = 4 << 20
 _ROW_BYTES = 1 << 10
 # On an object store a rename is a copy, which mostly waits for the store.
 _RENAMES_AT_ONCE = 32
-_COMPARISONS = {
-    ds.EqualTo: operator.eq,
-    ds.GreaterThan: operator.gt,
-    ds.GreaterThanOrEqual: operator.ge,
-    ds.LessThan: operator.lt,
-    ds.LessThanOrEqual: operator.le,
-    ds.StringStartsWith: str.startswith,
-    ds.StringEndsWith: str.endswith,
-    ds.StringContains: operator.contains,
+# Each kind of test: how it judges a header's value, and the filter by which Spark asks for it.
+_RELATIONS = {
+    "=": (operator.eq, ds.EqualTo),
+    "!=": (operator.ne, lambda column, value: ds.Not(ds.EqualTo(column, value))),
+    ">": (operator.gt, ds.GreaterThan),
+    ">=": (operator.ge, ds.GreaterThanOrEqual),
+    "<": (operator.lt, ds.LessThan),
+    "<=": (operator.le, ds.LessThanOrEqual),
+    "in": (lambda own, values: own in values, lambda column, values: ds.In(column, tuple(values))),
+    "startswith": (str.startswith, ds.StringStartsWith),
+    "endswith": (str.endswith, ds.StringEndsWith),
+    "contains": (operator.contains, ds.StringContains),
 }
 
 
+class HeaderTest(NamedTuple):
+    """A condition such as ``("record_type", "=", "response")``. A missing header meets none."""
+
+    column: str
+    relation: str
+    value: Any
+
+    def holds(self, row: dict) -> bool:
+        own = row[self.column]
+        return own is not None and _RELATIONS[self.relation][0](own, self.value)
+
+    def implied_filters(self) -> list[ds.Filter]:
+        if self.column not in (*HEADERS, "content_length") or self.relation not in _RELATIONS:
+            raise ValueError(f"{self} needs a header column and one of {', '.join(_RELATIONS)}")
+        _, as_filter = _RELATIONS[self.relation]
+        return [as_filter((self.column,), self.value), ds.IsNotNull((self.column,))]
+
+
 class WarcDataSource(ds.DataSource):
     """Reads and writes the archives at ``path``.
 
-    Reading takes ``partition_bytes`` and ``min_partitions``; writing, ``file_bytes`` and ``level``.
+    Reading takes ``partition_bytes``, ``min_partitions``, and as ``where`` a JSON list of
+    :class:`HeaderTest` triples. Writing takes ``file_bytes`` and ``level``.
     """
 
     @classmethod
@@ -71,7 +99,8 @@ class WarcDataSource(ds.DataSource):
     def reader(self, schema: StructType) -> WarcReader:
         partition_bytes = int(self.options.get("partition_bytes", 128 << 20))
         min_partitions = int(self.options.get("min_partitions", 1))
-        return WarcReader(self.options["path"], schema, partition_bytes, min_partitions)
+        tests = [HeaderTest(*test) for test in json.loads(self.options.get("where", "[]"))]
+        return WarcReader(self.options["path"], schema, tests, partition_bytes, min_partitions)
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         if overwrite:
@@ -88,16 +117,22 @@ class WarcFiles(ds.InputPartition, ds.WriterCommitMessage):
 
 
 class WarcReader(ds.DataSourceReader):
-    """Reads a block only if the record's headers pass the filters and the schema asks for it."""
-
-    def __init__(self, path: str, schema: StructType, partition_bytes: int, min_partitions: int):
-        self._path, self._schema = path, to_arrow_schema(schema)
+    """Reads a block only if the record's headers pass the tests and the schema asks for it."""
+
+    def __init__(
+        self,
+        path: str,
+        schema: StructType,
+        tests: list[HeaderTest],
+        partition_bytes: int,
+        min_partitions: int,
+    ):
+        self._path, self._schema, self._tests = path, to_arrow_schema(schema), tests
         self._partition_bytes, self._min_partitions = partition_bytes, min_partitions
-        self._filters: list[ds.Filter] = []
+        self._applied = [implied for test in tests for implied in test.implied_filters()]
 
     def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._filters = [test for test in filters if _is_on_headers(test)]
-        return [test for test in filters if not _is_on_headers(test)]
+        return [pushed for pushed in filters if pushed not in self._applied]
 
     def partitions(self) -> list[WarcFiles]:
         """Whole files, put together up to ``partition_bytes`` or less for ``min_partitions``."""
@@ -131,7 +166,7 @@ class WarcReader(ds.DataSourceReader):
                 try:
                     for record in scan_records(file):
                         row = _header_row(record)
-                        if all(_verdict(test, row) for test in self._filters):
+                        if all(test.holds(row) for test in self._tests):
                             if wants_content:
                                 row["http_head"], row["payload"] = record.read_content()
                             yield row
@@ -187,32 +222,6 @@ def _header_row(record: Record) -> dict:
     return row | {"content_length": record.length}
 
 
-def _is_on_headers(test: ds.Filter) -> bool:
-    if isinstance(test, ds.Not):
-        return _is_on_headers(test.child)
-    known = (*_COMPARISONS, ds.In, ds.IsNull, ds.IsNotNull)
-    return isinstance(test, known) and test.attribute[0] in (*HEADERS, "content_length")
-
-
-def _verdict(test: ds.Filter, row: dict) -> bool | None:
-    """A filter's value in SQL's logic, where ``None`` is unknown."""
-    if isinstance(test, ds.Not):
-        inner = _verdict(test.child, row)
-        return None if inner is None else not inner
-    value = row[test.attribute[0]]
-    match test:
-        case ds.IsNull():
-            return value is None
-        case ds.IsNotNull():
-            return value is not None
-        case _ if value is None:
-            return None
-        case ds.In():
-            return value in test.value or (None if None in test.value else False)
-        case _:
-            return _COMPARISONS[type(test)](value, test.value)
-
-
 def _warc_files(path: str) -> list[fs.FileInfo]:
     """The file itself, or the visible WARC files of a folder and its subfolders, by name."""
     store, place = _locate(path)

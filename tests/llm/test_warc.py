@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 import pytest
 from pyspark.errors import PySparkException
 
+from namesieve.llm.queries import archived_pages
 from namesieve.llm.web.archives import page_records, read_warc, resolve_revisits, write_warc
 from namesieve.llm.web.warc_format import encode_record
 from tests.llm.support import prose, with_clashes
@@ -70,26 +71,52 @@ def test_files_are_ordinary_gzip_with_the_mandatory_headers(archive):
 def test_pushed_filters_keep_the_rows_that_spark_would(spark, archive):
     records = read_warc(spark, str(archive), payloads=False)
     plain = spark.createDataFrame(records.toArrow())
-    for condition in (
-        "page_id IN ('3', '9', '10') AND content_length < 1000 AND target_uri LIKE 'http:%'",
-        "page_id NOT IN ('5') AND refers_to IS NULL AND target_uri NOT LIKE '%twice'",
-    ):
-        assert "Filter (" not in physical_plan(records.where(condition))
-        assert bag(records.where(condition)) == bag(plain.where(condition)) != bag([])
+    for condition, tests in {
+        "page_id IN ('3', '9', '10') AND content_length < 1000 AND target_uri LIKE 'http:%'": [
+            ("page_id", "in", ["3", "9", "10"]),
+            ("content_length", "<", 1000),
+            ("target_uri", "startswith", "http:"),
+        ],
+        "page_id != '5' AND refers_to LIKE '%uuid%'": [
+            ("page_id", "!=", "5"),
+            ("refers_to", "contains", "uuid"),
+        ],
+    }.items():
+        pushed = read_warc(spark, str(archive), tests, payloads=False)
+        assert "Filter (" not in physical_plan(pushed.where(condition))
+        expected = bag(plain.where(condition))
+        assert bag(pushed) == bag(records.where(condition)) == expected != bag([])
     assert records.where("length(page_id) = 2").count() == 3
     assert records.count() == len(PAGES)
 
 
+def test_one_loaded_frame_may_be_filtered_in_two_ways(spark, archive):
+    records = read_warc(spark, str(archive), [("target_uri", "startswith", "http:")])
+    responses, revisits = (records.where(f"record_type = '{t}'") for t in ("response", "revisit"))
+    assert bag(responses.union(revisits).select("page_id", "record_type")) == bag(
+        [(page, "response") for page in ("3", "9", "10", "11", "11")]
+        + [(page, "revisit") for page in ("5", None, "8")]
+    )
+    originals = responses.selectExpr("record_id AS refers_to", "page_id AS original")
+    pairs = revisits.join(originals, "refers_to").select("page_id", "original")
+    assert bag(pairs) == bag([("5", "3"), (None, "3")])
+
+
+def test_a_condition_on_anything_but_a_header_is_refused(spark, archive):
+    with pytest.raises(PySparkException, match="needs a header column"):
+        read_warc(spark, str(archive), [("payload", "=", "x")]).collect()
+
+
 def test_unwanted_payloads_are_not_inflated(spark, tmp_path):
     unwanted = bytearray(encode_record({"WARC-Type": "metadata"}, prose(9000, 1).encode(), 6))
     # Damage made for the test, far into the block, where only inflating it would notice.
     unwanted[-900:-800] = bytes(100)
     wanted = encode_record({"WARC-Type": "resource"}, b"kept", 6)
     (tmp_path / "part.warc.gz").write_bytes(unwanted + wanted)
-    records = read_warc(spark, str(tmp_path))
-    assert bag(records.where("record_type = 'resource'").select("payload")) == bag([(b"kept",)])
+    resources = read_warc(spark, str(tmp_path), [("record_type", "=", "resource")])
+    assert bag(resources.select("payload")) == bag([(b"kept",)])
     with pytest.raises(PySparkException, match="while reading .*part.warc.gz"):
-        records.collect()
+        read_warc(spark, str(tmp_path)).collect()
 
 
 def test_foreign_files_are_read_and_packed_into_partitions(spark, tmp_path):
@@ -123,6 +150,17 @@ def test_only_payloads_of_the_least_size_are_revisited(spark, size):
     assert sorted(int(row.page_id) for row in responses) == sorted([2, *range(1, 301, 2)])
 
 
+def test_the_report_on_pages_with_copies_equals_plain_python(spark, tmp_path):
+    pages(spark, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
+    payloads = [(page, (html or "").encode()) for page, _, html in PAGES]
+    firsts = {data: page for page, data in sorted(row for row in payloads if row[0])[::-1]}
+    assert bag(archived_pages(spark, str(tmp_path))) == bag(
+        (page, len(data), base64.b32encode(hashlib.sha1(data).digest()).decode())
+        + (("response", None) if page == firsts[data] else ("revisit", firsts[data]))
+        for page, data in payloads
+    )
+
+
 def test_empty_table_makes_an_empty_archive(spark, tmp_path):
     write_warc(page_records(pages(spark, []), NOON), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).collect() == []
