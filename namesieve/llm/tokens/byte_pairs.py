@@ -1,4 +1,4 @@
-"""Byte-level BPE by a ``tokenizer.json`` file, with the ids and texts of the ``tokenizers`` library.
+"""Byte-level BPE by a ``tokenizer.json`` file, with the results of the ``tokenizers`` library.
 
 Encoding and decoding are map stages. A row's result depends on that row alone, so repeated rows
 give repeated results and an empty table an empty one. Texts count whole, and even a single word of

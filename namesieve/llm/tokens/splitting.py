@@ -21,7 +21,7 @@ _BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)
 
 # The words of a byte-level pre-tokenizer that splits by itself.
 _BYTE_LEVEL_WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_BEYOND_COMMON_LATIN = re.compile("[^\x00-ȟ]")
+_BEYOND_COMMON_LATIN = re.compile("[^\x00-\u021f]")
 
 
 def spelled_bytes(letters: str) -> bytes:
@@ -53,7 +53,7 @@ class WordSplitter:
         self._any_added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     def split(self, texts: list[str]) -> tuple[list[str], list[int], dict[int, int]]:
-        """The words of all texts, their offsets, and by place the ids of added tokens among them."""
+        """The words of all texts, their offsets, and the id at each added token's place."""
         words, offsets, added = [], [0], {}
         for text in texts:
             for number, part in enumerate(self._any_added.split(text)):

@@ -1,11 +1,15 @@
 """The plainest statements of what the operators compute."""
 
 import hashlib
+import math
 import re
+import string
+import struct
 from collections import Counter
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
 
 import numpy as np
+from xxhash import xxh3_64_intdigest, xxh64_intdigest
 
 
 def repeated_spans(rows, min_bytes):
@@ -62,7 +66,8 @@ def collocations(rows, max_words, min_count, absorbed_percent=80):
             words = tuple(re.findall("[^ \t]+", piece))
             counts[lang, ()] += len(words)
             for width in range(1, max_words + 1):
-                counts.update((lang, words[at : at + width]) for at in range(len(words) - width + 1))
+                starts = range(len(words) - width + 1)
+                counts.update((lang, words[at : at + width]) for at in starts)
     frequent = {key: n for key, n in counts.items() if len(key[1]) > 1 and n >= min_count}
     absorbed = {
         (lang, words[start:end])
@@ -92,3 +97,55 @@ def infilling_example(doc, text, settings):
     form = "spm" if draws[3] % 100 < settings.spm_percent else "psm"
     example = suffix + prefix + middle if form == "spm" else prefix + suffix + middle
     return len(units), form, len(parts[0]), len(parts[1]), example
+
+
+def differenced_loads(lengths, n_windows):
+    """Merge the two widest partitions, heavy with light; of equal ones the earliest goes first."""
+    partitions = [([0] * (n_windows - 1) + [length], turn) for turn, length in enumerate(lengths)]
+    while len(partitions) > 1:
+        partitions.sort(key=lambda one: (one[0][0] - one[0][-1], one[1]))
+        (first, turn), (second, _) = partitions[:2]
+        partitions[:2] = [(sorted(map(sum, zip(first, second[::-1], strict=True))), turn)]
+    return [load for loads, _ in partitions for load in loads if load]
+
+
+def permuted(number, size, seed):
+    """Eight Feistel rounds on a grid, repeated until the number is in range again."""
+    n_rows = math.isqrt(size - 1) + 1
+    sides = n_rows, math.ceil(size / n_rows)
+    while True:
+        cell = list(divmod(number, sides[1]))
+        for turn in range(8):
+            # Spark hashes its arguments one by one, each with the hash so far as the seed.
+            state = 42
+            for layout, value in (("<q", seed), ("<i", turn), ("<q", cell[1 - turn % 2])):
+                state = xxh64_intdigest(struct.pack(layout, value), state)
+            cell[turn % 2] = (cell[turn % 2] + state - (state >> 63 << 64)) % sides[turn % 2]
+        if (number := cell[0] * sides[1] + cell[1]) < size:
+            return number
+
+
+def quality_features(text, metadata_hashes):
+    """The classifier's features of one text, by number."""
+    data = text.encode()
+    words, lines = data.lower().split(), [line for line in data.split(b"\n") if line]
+    n_bytes, n_words, n_lines = (max(len(parts), 1) for parts in (data, words, lines))
+    pairs = list(pairwise(words))
+    kinds = [string.ascii_lowercase, string.ascii_uppercase, string.digits, string.whitespace]
+    kinds += [".", ",;:", "!?", "\"'()-", "#$%&*+/<=>@[\\]^_`{|}~"]
+    of_kind = [sum(map(text.count, kind)) for kind in kinds]
+    shares = [
+        (len(words) - len(set(words))) / n_words,
+        sum(n * (n - 1) for n in Counter(words).values()) / n_words**2,
+        sum(one == other for one, other in pairs) / n_words,
+        (len(pairs) - len(set(pairs))) / n_words,
+        (len(lines) - len(set(lines))) / n_lines,
+        *(n / n_bytes for n in (len(data) - sum(of_kind), *of_kind)),
+    ]
+    sizes = n_words, n_lines, n_bytes / n_words, n_words / n_lines
+    features = dict(enumerate([*map(math.log, sizes), *map(math.sqrt, shares), 1]))
+    first = len(features)
+    features |= Counter(first + value % 1024 for value in metadata_hashes)
+    counts = Counter(first + 1024 + xxh3_64_intdigest(word) % 65536 for word in words)
+    length = math.hypot(*map(math.log1p, counts.values()))
+    return features | {feature: math.log1p(n) / length for feature, n in counts.items()}

@@ -25,7 +25,7 @@ from tests.llm.support import ODD_DOCUMENTS, assert_clashes_kept, documents, wit
 from tests.support import physical_plan
 
 FRAGMENTS = [
-    *"aelst'AΣİǅ1٣½!<|> \t\n\x00\x1c\x85\xa0 ̸́가三🙂\U0001e900᷀",
+    *"aelst'AΣİǅ1٣½!<|> \t\n\x00\x1c\x85\xa0\u2003\u0301\u0338가三🙂\U0001e900\u1dc0",
     *("<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "'ll", "'S", "</w>", "the", "ing"),
 ]
 
@@ -51,7 +51,7 @@ def assert_same(codec, library, texts, pool_bytes=1 << 30):
 def small_definition(merges, **changes):
     tokens = dict.fromkeys([*splitting.BYTE_LETTERS, *map("".join, merges)])
     model = {"type": "BPE", "vocab": dict(zip(tokens, range(len(tokens)))), "merges": merges}
-    words = {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+    words = dict(type="ByteLevel", add_prefix_space=False, trim_offsets=True, use_regex=True)
     steps = {"added_tokens": [], "normalizer": None, "pre_tokenizer": words, "decoder": None}
     return json.dumps({"model": model, **steps, **changes})
 

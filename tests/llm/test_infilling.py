@@ -19,7 +19,7 @@ from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, assert_clashes_kept, documents, prose, with_clashes
 from tests.support import bag, physical_plan
 
-TEXTS = ["\n", "\n\n\n", "a\r\nb\n", "é\n🙂 x", "<P\n>", "x <M> y\nz", "<\nS>\n<", "«m»\n1"]
+TEXTS = ["\n", "\n\n\n", "a\r\nb\n", "é\n🙂\u2028x", "<P\n>", "x <M> y\nz", "<\nS>\n<", "«m»\n1"]
 ADDED = "n_units", "form", "prefix_chars", "middle_chars", "example"
 
 

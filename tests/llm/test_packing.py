@@ -17,6 +17,7 @@ from namesieve.llm.layout.packing import (
     pack_texts,
     training_sequences,
 )
+from tests.llm import brute_force
 from tests.llm.support import with_clashes
 from tests.support import physical_plan
 
@@ -35,6 +36,13 @@ def test_differencing_gives_the_textbook_partitions(n_windows, loads):
     assert [window.load for window in balance(spans([8, 7, 6, 5, 4]), n_windows)] == loads
 
 
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(1, 50), max_size=40), st.integers(1, 9))
+def test_differencing_equals_its_plain_statement(lengths, n_windows):
+    loads = [window.load for window in balance(spans(lengths), n_windows)]
+    assert loads == brute_force.differenced_loads(lengths, n_windows)
+
+
 def test_the_count_rises_until_no_window_overflows():
     windows = fill_windows(spans([6, 6, 6]), capacity=10, max_padding=0.5)
     assert [window.load for window in windows] == [6, 6, 6]

@@ -3,10 +3,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from namesieve.llm.quality.classifier import drop_low_scores, fit_quality_model, score_quality
+from namesieve.llm.quality.features import text_features
 from namesieve.llm.quality.machine import FactorisationMachine, SparseRows, Training, train
+from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, assert_clashes_kept, documents, prose, with_clashes
 
 QUICK = Training(n_steps=150)
@@ -26,6 +29,16 @@ def test_sum_of_squares_equals_the_sum_over_all_pairs():
     assert FactorisationMachine(weights, factors).logits(rows)[0] == pytest.approx([expected])
 
 
+def test_the_features_of_a_batch_equal_those_of_each_text_alone():
+    texts = [text or "" for _, text in ODD_DOCUMENTS] + ["A a\nA a\n\n#1 (b)!", "b"]
+    metadata = [[-7 * number, 1024, 0][:number] for number in range(len(texts))]
+    rows = text_features(pa.array(texts), pa.array(metadata))
+    for number, (text, hashes) in enumerate(zip(texts, metadata, strict=True)):
+        own = rows.take(np.array([number]))
+        found = dict(zip(own.features.tolist(), own.values.tolist(), strict=True))
+        assert found == pytest.approx(brute_force.quality_features(text, hashes), abs=1e-5)
+
+
 def test_machine_learns_a_pairing_that_no_linear_model_can():
     rows = SparseRows(np.array([0, 2, 0, 3, 1, 2, 1, 3]), np.ones(8), np.arange(0, 9, 2))
     exclusive_or = np.array([0, 1, 1, 0])

@@ -14,6 +14,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from namesieve.llm import queries
+from namesieve.llm.quality.classifier import score_quality
+from namesieve.session import materialize
 from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, assert_clashes_kept, documents, with_clashes
 from tests.support import assert_same_as_sql, bag
@@ -42,9 +44,10 @@ def texts(small_data):
     [
         (queries.archived_pages, queries.ARCHIVED_PAGES_SQL),
         (queries.rule_verdicts, queries.RULE_VERDICTS_SQL),
+        (queries.rule_ablation, queries.RULE_ABLATION_SQL),
         (queries.infilling_round_trip, queries.INFILLING_ROUND_TRIP_SQL),
     ],
-    ids=["archived_pages", "rule_verdicts", "infilling_round_trip"],
+    ids=["archived_pages", "rule_verdicts", "rule_ablation", "infilling_round_trip"],
 )
 def test_report_agrees_with_its_sql(spark, small_data, query, statement):
     assert_same_as_sql(query(spark, small_data), small_data, statement)
@@ -104,12 +107,24 @@ def test_byte_pair_round_trip_equals_the_library(spark, small_data, texts, token
     )
 
 
-def test_packed_pieces_hold_all_tokens(spark, small_data, texts, tokenizer_dir):
+def assert_packed(pieces, rows, tokenizer_dir):
+    """Every id of every row lies in one piece, and the pieces of a sequence leave no gap."""
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/word_bpe_49k.json")
-    pieces = queries.packed_pieces(spark, small_data)
-    assert bag(pieces.groupBy("doc_id").sum("length")) == bag(
-        (doc, len(tokenizer.encode(text, add_special_tokens=False)) + 1) for doc, text in texts
-    )
+    encodings = tokenizer.encode_batch([text or "" for _, text in rows], add_special_tokens=False)
+    encoded = [(doc, [*own.ids, 1]) for (doc, _), own in zip(rows, encodings, strict=True)]
+    ids_of, filled, placed = {(doc, len(ids)): ids for doc, ids in encoded}, Counter(), Counter()
+    for piece in pieces.orderBy("offset").collect():
+        places = range(piece.start, piece.start + piece.length)
+        ids = [ids_of[piece.doc_id, piece.doc_tokens][at] for at in places]
+        assert piece.ids_crc32 == zlib.crc32(as_bytes(ids))
+        assert piece.offset == filled[piece.sequence_id] <= 2048 - piece.length
+        filled[piece.sequence_id] += piece.length
+        placed.update((piece.doc_id, at) for at in places)
+    assert placed == Counter((doc, at) for doc, ids in encoded for at in range(len(ids)))
+
+
+def test_packed_pieces_hold_all_tokens(spark, small_data, texts, tokenizer_dir):
+    assert_packed(queries.packed_pieces(spark, small_data), texts, tokenizer_dir)
 
 
 def test_shards_describe_every_document(spark, small_data, texts):
@@ -118,6 +133,8 @@ def test_shards_describe_every_document(spark, small_data, texts):
         (doc, len(text.encode()) + 1, zlib.crc32(text.encode())) for doc, text in texts
     )
     assert sorted(row.slot * 16 + row.shard for row in shards) == list(range(len(texts)))
+    for number, row in enumerate(sorted(shards)):
+        assert (row.slot, row.shard) == divmod(brute_force.permuted(number, len(texts), 0), 16)
 
 
 def test_neighbours_have_a_recall_of_nine_tenths(spark, medium_data):
@@ -149,13 +166,65 @@ def test_every_stage_takes_effect_and_a_finished_run_is_not_repeated(
     assert corpus_pipeline.run(spark, small_data, str(tmp_path)).inputFiles() == pieces.inputFiles()
 
 
-@pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
-def test_every_stage_takes_any_input(spark, small_data, tokenizer_dir, rows):
-    clashes = "score", "kept", "n_words", "component_id", "repeats", "ids"
-    docs = with_clashes(documents(spark, rows).selectExpr("*", "bigint(NULL) n_chars"), *clashes)
-    *filters, (_, pack) = corpus_pipeline.STAGES
-    for _, stage in filters:
-        result = stage(spark, docs, small_data)
-        assert result.dtypes == docs.dtypes
-        assert_clashes_kept(result, *clashes)
-    assert pack(spark, docs, small_data).where("start = 0").count() == len(rows)
+CLASHES = "score", "kept", "n_words", "component_id", "row_key", "repeats", "ids"
+
+
+@pytest.fixture(params=[ODD_DOCUMENTS, []], ids=["odd rows", "no rows"])
+def rows(request):
+    return request.param
+
+
+@pytest.fixture
+def docs(spark, rows):
+    return with_clashes(documents(spark, rows).selectExpr("*", "bigint(NULL) n_chars"), *CLASHES)
+
+
+def kept_by(stage, docs, data_dir):
+    """The ids and texts that a stage keeps, once it is seen to leave the other columns alone."""
+    result = materialize(stage(docs.sparkSession, docs, data_dir))
+    assert result.dtypes == docs.dtypes
+    assert_clashes_kept(result, *CLASHES)
+    return bag(result.select("doc_id", "text"))
+
+
+def test_the_classifier_stage_keeps_the_rows_that_score_well(spark, small_data, rows, docs):
+    model = queries.fit_corpus_model(spark, small_data)
+    distinct = documents(spark, list(enumerate({text or "" for _, text in ODD_DOCUMENTS})))
+    scores = {row.text: row.score for row in score_quality(distinct, model).collect()}
+    assert min(scores.values()) < 0.7 < max(scores.values())
+    expected = bag(row for row in rows if scores[row[1] or ""] >= 0.7)
+    assert kept_by(corpus_pipeline.filter_by_classifier, docs, small_data) == expected
+
+
+def test_without_labels_the_classifier_stage_keeps_every_row(spark, tmp_path, rows, docs):
+    docs.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    unjudged = spark.sql("SELECT 1L AS doc_id, int(NULL) AS quality")
+    unjudged.write.parquet(f"{tmp_path}/labels.parquet")
+    assert kept_by(corpus_pipeline.filter_by_classifier, docs, str(tmp_path)) == bag(rows)
+
+
+def test_the_rule_stage_keeps_just_the_prose(rows, docs):
+    expected = bag((doc, text) for doc, text in rows if ". " in (text or ""))
+    assert kept_by(corpus_pipeline.filter_by_rules, docs, "unused") == expected
+
+
+def test_the_duplicate_stage_keeps_the_first_row_of_each_group(rows, docs):
+    groups = brute_force.duplicate_groups(rows, width=5)
+    expected = bag({row for row, (*_, is_first) in zip(rows, groups, strict=True) if is_first})
+    assert kept_by(corpus_pipeline.keep_one_of_each_group, docs, "unused") == expected
+
+
+def test_the_passage_stage_keeps_the_characters_that_no_repeat_touches(rows, docs):
+    expected = []
+    for (doc, text), (_, spans, _) in zip(rows, brute_force.repeated_spans(rows, 50), strict=True):
+        data = bytearray((text or "").encode())
+        for start, end in spans:
+            data[start:end] = b"\xff" * (end - start)
+        if not spans or (text := data.decode(errors="ignore")):
+            expected.append((doc, text))
+    for frame in (docs, docs.drop("n_chars")):
+        assert kept_by(corpus_pipeline.cut_repeated_passages, frame, "unused") == bag(expected)
+
+
+def test_the_packing_stage_packs_every_row(spark, rows, docs, tokenizer_dir):
+    assert_packed(corpus_pipeline.pack_sequences(spark, docs, "unused"), rows, tokenizer_dir)

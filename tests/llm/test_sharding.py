@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from namesieve.llm.layout.feistel import FeistelPermutation
 from namesieve.llm.layout.sharding import assign_shards, locate_rows, number_rows, write_shards
+from tests.llm import brute_force
 from tests.llm.support import ODD_DOCUMENTS, assert_clashes_kept, with_clashes
 from tests.support import bag, configured, physical_plan
 
@@ -19,6 +20,7 @@ def test_permutation_is_one_to_one_and_its_inverse_undoes_it(spark, size):
     rows = moved.selectExpr("*", f"{permutation.inverse('moved')} AS back").collect()
     assert sorted(row.moved for row in rows) == list(range(size))
     assert all(row.back == row.id for row in rows)
+    assert all(row.moved == brute_force.permuted(row.id, size, seed=3) for row in rows)
 
 
 def test_permutation_of_a_trillion_scatters_neighbours_and_depends_on_the_seed(spark):
