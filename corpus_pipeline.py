@@ -1,7 +1,8 @@
 """From a table of documents to packed training sequences, in five stages.
 
 Each stage is a function of the session, the documents that the stage before it kept, and the data
-folder. All but the last return the columns that they were given.
+folder. All but the last return the columns that they were given, whatever further ones are called.
+Every stage reads whole texts, however long, and gives no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -23,29 +24,50 @@ from namesieve.sources.folders import complete_subfolders, store
 
 
 def filter_by_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what a classifier learned from the folder's labels finds good; without labels, all."""
+    """Keep what a classifier learned from the folder's labels finds good; without labels, all.
+
+    A null text is scored as the empty one. The score depends on the text alone, so repeated rows
+    share their fate whatever their ids, and a score right at the threshold is good.
+    """
     model = fit_corpus_model(spark, sf_dir)
     return drop_low_scores(docs, model, GOOD_SCORE) if model.n_examples else docs
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what passes the standard quality rules, which null and empty texts don't."""
+    """Keep what passes the standard quality rules, which null and empty texts don't.
+
+    Ids play no part, so repeated rows share their fate. A measurement right at a limit passes.
+    """
     return drop_rule_breakers(docs, STANDARD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, keep one with the least id."""
+    """Of documents that share 80% of their five-word shingles, keep one with the least id.
+
+    A null id counts as the greatest. Of rows that tie on the least id, repeated ones included, one
+    stays. Null and wordless texts are like no other, and all stay.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, percent=80))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out strings of 50 bytes that earlier documents hold. A document with no rest goes."""
-    n_chars = F.length("text").cast(docs.schema["n_chars"].dataType)
-    return remove_repeated_passages(docs, min_bytes=50).withColumn("n_chars", n_chars)
+    """Cut out strings of 50 bytes that earlier documents hold. A document with no rest goes.
+
+    Earlier means a smaller id, so rows that tie cut nothing from each other, and a null id takes no
+    part. Null and empty texts stay as they are. ``n_chars``, if there is one, is counted afresh.
+    """
+    cut = remove_repeated_passages(docs, min_bytes=50)
+    if "n_chars" not in docs.columns:
+        return cut
+    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise, and give each piece of a document, with its ids, a place among 2048 tokens."""
+    """Tokenise, and give each piece of a document, with its ids, a place among 2048 tokens.
+
+    Every row is packed, with a null or repeated id too. A null or empty text is just the end id,
+    and a long one is cut into several pieces. Other columns are left behind.
+    """
     return pack_corpus(docs)
 
 
