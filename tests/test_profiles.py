@@ -68,7 +68,8 @@ def test_hand_worked_names(spark, either_screen):
         "mr co$$": ("mr co$$", LEET),
         "r()d\u200b": ("r()d", None),
         "ǀǀǀǀǀ": ("|||||", ONLY_SYMBOLS),
-        **dict.fromkeys(["ⓐⓑⓐⓑⓐ", "r()d", "b( )lt", "w1dg37", "\u200b" * 5, "", None], (None, None)),
+        **dict.fromkeys(["ⓐⓑⓐⓑⓐ", "r()d", "b( )lt", "w1dg37", "\u200b" * 5, ""], (None, None)),
+        None: (None, None),
     }
     screen = ProfileScreen(either_screen, ALPHABET, PLAIN_TEXTS)
     screened = screen.records(column(spark, "name", expected), ["name"])
