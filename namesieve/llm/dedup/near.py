@@ -9,10 +9,12 @@ as as many unrelated texts:
    the hub. That gives every suspect a *label*, and nearly all of a flood the same one.
 3. Buckets that still hold two labels are cut into bounded tiles, without the tiles that would
    compare the commonest label with itself. Odd sketches tell which blocks have to meet.
-4. Those blocks meet, with just the texts concerned, and the links of steps 2 and 4 are closed.
+4. Those blocks meet, first with wide sketches and then with just the texts that these leave a
+   partner. The links of steps 2 and 4 are closed.
 
-No bucket and no list of partners is capped. The one cost that isn't linear is the comparison of
-sketches between members of a bucket that are alike but not linked, and that is spread over tiles.
+No bucket and no list of partners is capped. So texts that are alike but not linked, such as pages
+made from one template, have their sketches copied to tiles and compared pair by pair. A text itself
+goes to another block only for a partner that is within about three points of the threshold.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesieve.llm.columns import named, nulls_last, text_or_empty, unused_name
-from namesieve.llm.dedup.near_steps import LINKS, MEETINGS, SKETCHED, NearSteps
+from namesieve.llm.dedup.near_steps import LINKS, MEETINGS, SEATS, SKETCHED, WIDENED, NearSteps
 from namesieve.llm.dedup.sketches import Similarity
 from namesieve.llm.workers import per_group, prepare_workers
 from namesieve.operators.components import component_roots
@@ -109,8 +111,8 @@ def _text_groups(
         "node", "coalesce(root, node) AS label", "block", "buckets", "n_shingles", "sketch"
     )
     labelled = store_scratch(labelled, "labelled")
-    across = _link(_block_tiles(labelled, task, tiling.slice_nodes), bodies, task)
-    edges = near_hubs.union(across).selectExpr(
+    seats = _sifted(_block_tiles(labelled, task, tiling.slice_nodes), bodies, task)
+    edges = near_hubs.union(_link(seats, bodies, task)).selectExpr(
         "greatest(node, root) AS node", "least(node, root) AS root"
     )
     return _groups(nodes, component_roots(edges))
@@ -234,6 +236,12 @@ def _bucket_tiles(labelled: DataFrame, slice_nodes: int) -> DataFrame:
     )
 
 
+def _sifted(seats: DataFrame, bodies: DataFrame, task: NearSteps) -> DataFrame:
+    """The seats that are still needed once the wide sketches have taken them."""
+    sketches = bodies.select("node", "n_shingles", "text").mapInArrow(task.widen, WIDENED)
+    return per_group(task.sift, SEATS, seats.join(shuffled(sketches), "node").groupBy("tile"))
+
+
 def _link(seats: DataFrame, bodies: DataFrame, task: NearSteps) -> DataFrame:
     return per_group(task.link, LINKS, seats.join(shuffled(bodies), "node").groupBy("tile"))
 

@@ -8,6 +8,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from namesieve.llm.arrays import dense_codes, from_matrix, to_matrix
 from namesieve.llm.dedup.sketches import (
@@ -15,12 +16,15 @@ from namesieve.llm.dedup.sketches import (
     Similarity,
     band_buckets,
     differing_bits,
+    folded,
     odd_sketches,
 )
 
 SKETCHED = "n_shingles long, buckets array<long>, sketch array<long>"
 LINKS = "node long, root long"
 MEETINGS = "node long, block long, other_block long"
+WIDENED = "node long, n_shingles long, sketch array<long>"
+SEATS = "tile long, node long, label long, side long"
 
 
 @dataclass(frozen=True)
@@ -47,6 +51,30 @@ class NearSteps:
                 .append_column("sketch", from_matrix(odd_sketches(samples)))
             )
 
+    def widen(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace ``text`` by its wide sketch."""
+        for batch in batches:
+            shingles = Shingles(batch["text"], self.similarity.shingle_words)
+            yield batch.drop_columns(["text"]).append_column("sketch", shingles.wide_sketches())
+
+    def sift(self, tile: pa.Table) -> pa.Table:
+        """The seats of those texts that their wide sketches leave a partner in the tile."""
+        widths = pc.list_value_length(tile["sketch"]).to_numpy()
+        sizes, labels, sides = (tile[name].to_numpy() for name in ("n_shingles", "label", "side"))
+        is_wanted = np.zeros(len(tile), bool)
+        for width in np.unique(widths):
+            # A pair is compared at the width of its narrower sketch.
+            texts = np.flatnonzero(widths >= width)
+            bitmaps = folded(tile["sketch"].take(texts), width)
+            for own in np.flatnonzero(widths[texts] == width):
+                text = texts[own]
+                is_open = (labels[texts] != labels[text]) & (sides[texts] != sides[text])
+                others, unshared = texts[is_open], differing_bits(bitmaps[own], bitmaps[is_open])
+                allowed = self.similarity.most_unshared(sizes[text] + sizes[others])
+                if len(partners := others[unshared <= allowed]):
+                    is_wanted[text] = is_wanted[partners] = True
+        return tile.select(["tile", "node", "label", "side"]).filter(is_wanted)
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Confirm a tile's plausible pairs on their full sets, skipping those already connected.
 

@@ -3,6 +3,9 @@
 An odd sketch (Mitzenmacher, Pagh and Pham, 2014) flips one bit for each sample. Samples that two
 texts share cancel in the XOR of their sketches, so its population count tells how many differ:
 precisely when they are few, which is the case that matters, and in a tenth of the samples' space.
+
+A *wide* sketch takes every shingle as a sample, and grows with the text. Each bit in which two of
+them differ proves a shingle that the texts don't share, so it never rules out a similar pair.
 """
 
 from __future__ import annotations
@@ -18,16 +21,21 @@ import pyarrow as pa
 from namesieve.llm.arrays import (
     dense_codes,
     distinct_per_row,
+    flat_lists,
+    list_array,
     mix,
     offsets_of,
     ranges,
     row_sums,
+    rows_of,
     words_of,
 )
 
 SKETCH_BITS = 1024
 # A pair is passed over only if its sketches are this many standard deviations too far apart.
 _SKETCH_DEVIATIONS = 6
+# The fewest bits for each shingle in a wide sketch; enough to tell a similarity of 0.77 from 0.8.
+_BITS_PER_SHINGLE = 3
 
 
 @dataclass(frozen=True)
@@ -76,6 +84,10 @@ class Similarity:
         margin = _SKETCH_DEVIATIONS * (math.sqrt(from_sampling + from_folding) + 1)
         return float(self.estimate(SKETCH_BITS / 2 * (1 - uncancelled) + margin))
 
+    def most_unshared(self, summed_sizes: np.ndarray) -> np.ndarray:
+        """How many shingles may be in only one of two similar sets."""
+        return summed_sizes * (100 - self.percent) // (100 + self.percent)
+
 
 class Shingles:
     """The shingles of some texts. With fewer words than a shingle, all of them are the only one."""
@@ -86,7 +98,7 @@ class Shingles:
         counts = np.maximum(n_words - shingle_words + 1, n_words > 0)
         self._offsets, self._starts = offsets_of(counts), ranges(self._words.offsets[:-1], counts)
         self._n_words = np.repeat(n_words, counts)
-        self._members, _, self._set_offsets = distinct_per_row(self._codes(), self._offsets)
+        self._members, _, self._set_offsets = distinct_per_row(self._codes, self._offsets)
         self.sizes = np.diff(self._set_offsets)
 
     def intersections(self, text: int, others: np.ndarray) -> np.ndarray:
@@ -98,17 +110,34 @@ class Shingles:
 
     def min_hashes(self, n_samples: int) -> np.ndarray:
         """A row of samples for each text that has a shingle, each mixed with its own number."""
-        hashes = np.zeros(len(self._starts), np.uint64)
-        for words in self._columns(self._words.hashes()):
-            hashes = mix(hashes) + words
-        hashes, starts = mix(hashes).astype(np.uint32), self._offsets[:-1][self.sizes > 0]
-
+        hashes, starts = self._hashes().astype(np.uint32), self._offsets[:-1][self.sizes > 0]
         salts = mix(np.arange(1, n_samples + 1, dtype=np.uint64))
         samples, permuted = np.empty((n_samples, len(starts)), np.uint32), np.empty_like(hashes)
         for row, multiplier in zip(samples, salts.astype(np.uint32) | 1, strict=True):
             np.minimum.reduceat(np.multiply(hashes, multiplier, out=permuted), starts, out=row)
         return mix(np.ascontiguousarray(samples.T) + salts)
 
+    def wide_sketches(self) -> pa.ListArray:
+        """The parity bitmap of each text's whole set, in a power of two of 64-bit words."""
+        hashes = np.zeros(len(self._starts), np.uint64)
+        hashes[self._codes] = self._hashes()
+        n_bits = np.maximum(_BITS_PER_SHINGLE * self.sizes, SKETCH_BITS)
+        widths = 1 << np.ceil(np.log2(n_bits / 64)).astype(np.int64)
+        offsets, texts = offsets_of(widths), rows_of(self._set_offsets)
+        words, bits = np.divmod(hashes[self._members], 64)
+        places = offsets[texts] + words.astype(np.int64) % widths[texts]
+        sketches = np.zeros(offsets[-1], np.uint64)
+        np.bitwise_xor.at(sketches, places, np.uint64(1) << bits)
+        return list_array(sketches.view(np.int64), offsets)
+
+    def _hashes(self) -> np.ndarray:
+        """A hash of each shingle, which unlike its code is the same in every batch."""
+        hashes = np.zeros(len(self._starts), np.uint64)
+        for words in self._columns(self._words.hashes()):
+            hashes = mix(hashes) + words
+        return mix(hashes)
+
+    @cached_property
     def _codes(self) -> np.ndarray:
         """A number for each shingle, equal exactly for equal shingles."""
         codes, radix = np.zeros(len(self._starts), np.int64), len(self._words.vocabulary) + 1
@@ -139,6 +168,12 @@ def odd_sketches(samples: np.ndarray) -> np.ndarray:
     return sketches.view(np.int64)
 
 
+def folded(sketches: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Wide sketches as they would have been in ``width`` words, which is at most their own."""
+    words, offsets = flat_lists(sketches)
+    return np.bitwise_xor.reduceat(words.reshape(-1, width), offsets[:-1] // width)
+
+
 def differing_bits(sketch: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The population count of one sketch's XOR with each of some others."""
     return np.bitwise_count((sketch ^ others).view(np.uint64)).sum(axis=-1)

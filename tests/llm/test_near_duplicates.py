@@ -8,7 +8,9 @@ import pytest
 
 from namesieve.llm.dedup import near
 from namesieve.llm.dedup.near import Tiling, drop_near_duplicates, with_duplicate_groups
+from namesieve.llm.dedup.near_steps import NearSteps
 from namesieve.llm.dedup.sketches import Shingles, Similarity, differing_bits, odd_sketches
+from namesieve.sources.folders import store_scratch
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_DOCUMENTS,
@@ -27,6 +29,20 @@ def numbered_words(first, count):
     return " ".join(f"w{number}" for number in range(first, first + count))
 
 
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each time that texts are moved to tiles, how many go to each tile."""
+    sizes, link = [], near._link
+
+    def watched(seats, bodies, task):
+        seats = store_scratch(seats, "seats")
+        sizes.append([row["count"] for row in seats.groupBy("tile").count().collect()])
+        return link(seats, bodies, task)
+
+    monkeypatch.setattr(near, "_link", watched)
+    return sizes
+
+
 @pytest.mark.parametrize(
     ("shift", "similarity", "error"), [(0, 1, 0), (2, 88 / 92, 0.015), (10, 0.8, 0.03)]
 )
@@ -38,6 +54,16 @@ def test_odd_sketches_estimate_high_similarities_closely(shift, similarity, erro
     assert estimates.std() <= error and estimates.min() > SINGLE_WORDS.least_estimate > 0.5
 
 
+@pytest.mark.parametrize("n_words", [100, 400, 800, 50_000])
+def test_wide_sketches_of_any_widths_keep_the_threshold_and_drop_what_is_below(n_words):
+    shares = [100, 80, 100, 75]
+    texts = [numbered_words(n // 2 * n_words, n_words * shares[n] // 100) for n in range(4)]
+    shingles = Shingles(pa.array(texts), 1)
+    seats = dict.fromkeys(("tile", "node", "label", "side"), range(4))
+    tile = pa.table({**seats, "n_shingles": shingles.sizes, "sketch": shingles.wide_sketches()})
+    assert NearSteps(SINGLE_WORDS).sift(tile)["node"].to_pylist() == [0, 1]
+
+
 @pytest.mark.parametrize("width", [1, 2, 5, 9])
 def test_sets_and_intersections_are_exact(width):
     texts = [text or "" for _, text in ODD_DOCUMENTS]
@@ -65,14 +91,7 @@ def test_odd_rows_chains_and_loose_floods_equal_brute_force(spark, size):
     assert_clashes_kept(grouped, "digest", "node", "duplicate_group")
 
 
-def test_a_flood_of_near_copies_is_split_and_never_paired_up(spark, monkeypatch):
-    tile_sizes, link = [], near._link
-
-    def watched(seats, bodies, task):
-        tile_sizes.append([row["count"] for row in seats.groupBy("tile").count().collect()])
-        return link(seats, bodies, task)
-
-    monkeypatch.setattr(near, "_link", watched)
+def test_a_flood_of_near_copies_is_split_and_never_paired_up(spark, tile_sizes):
     base = prose(150, "flood")
     frame = documents(spark, [(n, edited(base, 1, n)) for n in range(3000)])
     assert drop_near_duplicates(frame, tiling=Tiling(block_bytes=200_000)).count() == 1
@@ -80,6 +99,19 @@ def test_a_flood_of_near_copies_is_split_and_never_paired_up(spark, monkeypatch)
     assert max(around_hubs) < 200 and sum(around_hubs) < 3100 and across_blocks == []
 
 
+@pytest.mark.parametrize("n_pages", [2000, 8000])
+def test_pages_of_one_template_move_about_once_and_lose_no_link(spark, tile_sizes, n_pages):
+    template = numbered_words(0, 297)
+    rows = [(n, edited(template, 30, n)) for n in range(n_pages)]
+    # Two pages are about 0.68 alike. A twin shares 264 words of 330 with its page: exactly 0.8.
+    twins = [(n_pages + n, edited(rows[n][1], 33, f"twin {n}")) for n in range(40)]
+    grouped = with_duplicate_groups(documents(spark, rows + twins), SINGLE_WORDS)
+    dropped = grouped.where("NOT kept").select("doc_id", "component_id")
+    assert bag(dropped) == bag((twin, twin - n_pages) for twin, _ in twins)
+    around_hubs, across_blocks = map(sum, tile_sizes)
+    assert around_hubs < 1.05 * n_pages and 0 < across_blocks <= 2 * len(twins)
+
+
 def test_exactly_one_row_of_each_group_stays(spark):
     rows = [*ODD_DOCUMENTS, (12, edited(prose(90, "repeated"), 1, "near"))]
     kept = drop_near_duplicates(with_clashes(documents(spark, rows), "kept", "component_id"))
