@@ -61,15 +61,16 @@ def with_duplicate_groups(
     their texts, not by their ids. A null id counts as the greatest, and all rows that tie on their
     group's least id are ``kept``. An empty table stays empty.
     """
-    groups = _text_groups(documents, similarity, doc_id, text, tiling)
-    grouped, group = _attach(groups, documents, text)
+    groups = Lookup(_text_groups(documents, similarity, doc_id, text, tiling), ["digest"])
+    digest, group = unused_name(documents, "digest"), unused_name(documents, "duplicate_group")
+    grouped = groups.attach(documents.withColumn(digest, _digest(text)), [digest], group)
     first = F.when(F.col(group).isNull(), named(doc_id)).otherwise(F.col(f"{group}.component_id"))
     added = {
         "n_shingles": F.coalesce(f"{group}.n_shingles", F.lit(0)),
         "component_id": first,
         "kept": first.eqNullSafe(named(doc_id)),
     }
-    return grouped.withColumns(added).drop(group)
+    return grouped.withColumns(added).drop(digest, group)
 
 
 def drop_near_duplicates(
@@ -79,16 +80,21 @@ def drop_near_duplicates(
     text: str = "text",
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
-    """Keep exactly one row of each group of :func:`with_duplicate_groups`, also where ids tie."""
+    """Keep exactly one row of each group of :func:`with_duplicate_groups`, also where ids tie.
+
+    What goes is settled on ids and digests, and removed by one join on both, which spreads a flood
+    of copies over all tasks. Texts are shuffled for it only if too much goes to be broadcast.
+    """
     groups = _text_groups(documents, similarity, doc_id, text, tiling)
-    grouped, group = _attach(groups.where("n_rows > 1 OR NOT leads"), documents, text)
-    is_first = F.col(f"{group}.leads") & F.col(f"{group}.component_id").eqNullSafe(named(doc_id))
-    firsts = grouped.where(F.col(group).isNull() | is_first)
-    # Only a text with copies can be in a repeated row, so the other rows needn't be shuffled.
-    has_copies = F.coalesce(F.col(f"{group}.n_rows") > 1, F.lit(False))
-    digest = unused_name(grouped, "digest")
-    once = firsts.where(has_copies).withColumn(digest, _digest(text)).dropDuplicates([digest])
-    return firsts.where(~has_copies).union(once.drop(digest)).drop(group)
+    row = F.struct(_digest(text).alias("digest"), named(doc_id).alias("doc_id"))
+    surplus = store_scratch(_surplus(documents.select(row.alias("row")), groups), "surplus")
+
+    key = unused_name(documents, "row")
+    keyed, surplus = documents.withColumn(key, row), surplus.withColumnRenamed("row", key)
+    kept = keyed.join(measured(surplus.select(key)), key, "anti")
+    if not (repeated := surplus.where("stays_once").select(key)).isEmpty():
+        kept = kept.union(keyed.join(measured(repeated), key, "semi").dropDuplicates([key]))
+    return kept.drop(key)
 
 
 def _text_groups(
@@ -118,11 +124,16 @@ def _text_groups(
     return _groups(nodes, component_roots(edges))
 
 
-def _attach(groups: DataFrame, documents: DataFrame, text: str) -> tuple[DataFrame, str]:
-    """The documents with their text's row of ``groups`` as a struct, and that column's name."""
-    digest, group = unused_name(documents, "digest"), unused_name(documents, "duplicate_group")
-    keyed = documents.withColumn(digest, _digest(text))
-    return Lookup(groups, ["digest"]).attach(keyed, [digest], group).drop(digest), group
+def _surplus(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each ``row`` that isn't its group's first, or that is but is repeated and ``stays_once``."""
+    return (
+        Lookup(groups.where("n_rows > 1 OR NOT leads"), ["digest"])
+        .attach(store_scratch(rows, "rows"), ["row.digest"], "text")
+        .where("text IS NOT NULL")
+        .groupBy("row", F.expr("text.leads AND text.component_id <=> row.doc_id AS stays_once"))
+        .count()
+        .where("count > 1 OR NOT stays_once")
+    )
 
 
 def _digest(text: str) -> Column:

@@ -1,5 +1,6 @@
 """Odd sketches, and groups of near duplicates against brute force."""
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -20,7 +21,7 @@ from tests.llm.support import (
     prose,
     with_clashes,
 )
-from tests.support import bag
+from tests.support import bag, physical_plan
 
 SINGLE_WORDS = Similarity(shingle_words=1)
 
@@ -112,13 +113,18 @@ def test_pages_of_one_template_move_about_once_and_lose_no_link(spark, tile_size
     assert around_hubs < 1.05 * n_pages and 0 < across_blocks <= 2 * len(twins)
 
 
-def test_exactly_one_row_of_each_group_stays(spark):
+def test_exactly_one_row_of_each_group_stays_for_one_shuffle_at_most(spark, size):
     rows = [*ODD_DOCUMENTS, (12, edited(prose(90, "repeated"), 1, "near"))]
-    kept = drop_near_duplicates(with_clashes(documents(spark, rows), "kept", "component_id"))
+    clashes = "kept", "component_id", "row", "stays_once"
+    frame = store_scratch(with_clashes(documents(spark, rows), *clashes), "documents")
+    kept = drop_near_duplicates(frame)
     assert Counter(row.doc_id for row in kept.collect()) == Counter(
         [1, 2, 3, 4, 5, 6, 7, 8, -10, 12, 13, 13, None, None]
     )
-    assert_clashes_kept(kept, "kept", "component_id")
+    assert_clashes_kept(kept, *clashes)
+    final_plan = physical_plan(kept).split("== Initial Plan ==")[0]
+    shuffles_of_texts = re.findall(r" Exchange .*\n.* Project .*sha2", final_plan)
+    assert kept.columns == frame.columns and len(shuffles_of_texts) == (size == "large")
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
