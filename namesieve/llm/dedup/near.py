@@ -40,7 +40,7 @@ class Tiling:
 
     Attributes:
         block_bytes: about how much text is in a block; a text counts a kilobyte more than it has.
-        slice_nodes: about how many sketches are on one side of a bucket's tile.
+        slice_nodes: about how many sketches at most are on one side of a bucket's tile.
     """
 
     block_bytes: int = 2 << 20
@@ -215,7 +215,9 @@ def _bucket_tiles(labelled: DataFrame, slice_nodes: int) -> DataFrame:
     """The members of unsettled buckets, once for each pair of slices, ``low`` and ``high``.
 
     Members with the bucket's commonest label fill its last slices, which don't meet each other.
+    Where the other members are few, and so cheap to copy, those slices are thinner.
     """
+    thickness = f"least(greatest(sum(n) - max(n), {slice_nodes} / 8), {slice_nodes})"
     members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
     unsettled = (
         members.groupBy("bucket", "label")
@@ -223,7 +225,7 @@ def _bucket_tiles(labelled: DataFrame, slice_nodes: int) -> DataFrame:
         .groupBy("bucket")
         .agg(
             F.expr("max((n, label)).label AS common_label"),
-            F.expr(f"ceil(max(n) / {slice_nodes}) AS n_common"),
+            F.expr(f"ceil(max(n) / {thickness}) AS n_common"),
             F.expr(f"ceil((sum(n) - max(n)) / {slice_nodes}) AS n_rare"),
             F.expr("min(low) < max(high) AS spans_blocks"),
         )
