@@ -122,6 +122,11 @@ def may_recurse(regex: str) -> str:
     return rf"{_outline(regex)} RLIKE r'\)(?:{often})|,\d{{4,}}\}}'"
 
 
+def may_backtrack(regex: str) -> str:
+    """Whether Java may try every way to share out a value among several endless repetitions."""
+    return rf"regexp_count({_outline(regex)}, r'[*+]+|\{{\d+,\}}\+?') > 1"
+
+
 def is_beyond_java(pattern: str) -> str:
     """Whether a portable pattern has a kind of group that Java lacks."""
     return f"{_outline(pattern)} RLIKE {quote(f'{_PERL_ONLY_OPENING}|{_GROUP_CALL}')}"

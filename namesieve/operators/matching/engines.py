@@ -1,10 +1,11 @@
 """The regular-expression engines, chosen so that every valid rule runs on a value of any length.
 
 Java takes a stack frame each time it repeats a group, so ``bad(ab|c)*word`` would end its thread
-on a value of some thousand characters. Each rule therefore has one of three engines:
+on a value of some thousand characters. On such a value ``b.*a.*d.*y`` can also backtrack for hours.
+Each rule therefore has one of three engines:
 
 ``java``
-    for nearly all rules: those that repeat no group.
+    for nearly all rules: those that repeat no group, and at most one thing without end.
 ``re2``
     RE2/J, which comes with Spark's Hadoop client. It needs no stack, and time in proportion to the
     value. It compiles the rule anew for each value, so short ones are still left to Java.
@@ -50,15 +51,16 @@ def is_short(text: str) -> str:
 
 
 def engine_for(spark: SparkSession, shape: str, tail: str, re2_tail: str) -> str:
-    """The engine of a rule. Where RE2/J is missing, Python takes its place."""
+    """The engine of a rule. If RE2/J can't take it, Java does unless that needs stack."""
     suits_re2 = "false"
     if re2_class := _re2_class(spark):
         accepted = regexes.compiles(regexes.re2_rule_regex(shape, re2_tail, "'word'"), re2_class)
         suits_re2 = f"NOT {regexes.differs_in_re2(re2_tail)} AND {accepted}"
+    may_recurse = regexes.may_recurse(tail)
     return f"""CASE WHEN {regexes.is_beyond_java(tail)} THEN '{PYTHON}'
-                    WHEN NOT {regexes.may_recurse(tail)} THEN '{JAVA}'
+                    WHEN NOT ({may_recurse} OR {regexes.may_backtrack(tail)}) THEN '{JAVA}'
                     WHEN {suits_re2} THEN '{RE2}'
-                    ELSE '{PYTHON}' END"""
+                    ELSE if({may_recurse}, '{PYTHON}', '{JAVA}') END"""
 
 
 class Engines:

@@ -127,6 +127,8 @@ def test_each_rule_gets_the_cheapest_engine_that_is_safe(spark):
         **dict.fromkeys([r"a(.|\s)*b", "(ab|c){2}d", r"(.)\1+", r"\(ab\)*", "[()*]x"], JAVA),
         **dict.fromkeys(["(ab|c)*d", "(ab|c){500}", "(a+b)+$", r"(ab)+?($|\s)"], RE2),
         **dict.fromkeys([r"(ab|c)*\1", "(a(?!b))+", "(ab)*$\n", "a.{0,5000}b", "(a)(?1)"], PYTHON),
+        **dict.fromkeys(["a.*b", "a++b{2}", r"a\+b[*]c{2,}+", "a.*(?!b).*c"], JAVA),
+        **dict.fromkeys(["a.*b.*c", r"\w+\d{2,}!"], RE2),
     }
     rules = runnable_rules(raw_rules(spark, expected))
     assert dict(rules.select("body", "engine").collect()) == expected
@@ -146,6 +148,18 @@ def test_a_repeated_group_runs_over_100_000_characters_within_the_jvm(spark, siz
     assert screen.pieces(words).first().hits == [(hits[0], PATTERN)]
 
 
+def test_several_gaps_take_time_in_proportion_to_the_value(spark, size):
+    # Backtracking would try some 10**17 ways to place the letters in the value that ends without k.
+    letters = "k" + "zrp" * 34_000
+    values = column(spark, "norm", [letters, letters + "k", "z r p k", letters + "\nk!"])
+    found = detectors.match_patterns(values, Screen(terms_of(spark, [".*z.*r.*p.*k"])))
+    assert dict(found.select("norm", "found_in").collect()) == {
+        letters + "k": "norm",
+        "z r p k": "norm",
+        letters + "\nk!": "squeezed",
+    }
+
+
 def test_loops_that_only_a_backtracking_engine_can_run_need_no_stack_either(spark, size, caplog):
     terms = [r".*(ab|c)+-\1!", ".*bad(?:(?!x)\\w\\w|-)*word"]
     screen = Screen(terms_of(spark, terms))
