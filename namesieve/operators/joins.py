@@ -49,12 +49,15 @@ class Lookup:
 
     The table is computed once and measured. If it is small it is broadcast, and the large side is
     not shuffled at all. Otherwise both sides are, with the rows of hot keys spread over all tasks.
+
+    Attributes:
+        table: the rows as they were computed.
     """
 
     def __init__(self, table: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
-        self._table = materialize(table)
-        self._is_small = fits_broadcast(self._table)
+        self.table = materialize(table)
+        self._is_small = fits_broadcast(self.table)
 
     def attach(self, frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
         """Add the row that matches the SQL expressions ``keys`` as struct ``name``, or null."""
@@ -88,7 +91,7 @@ class Lookup:
         return frame.drop("_salt")
 
     def _as(self, name: str) -> DataFrame:
-        return self._table.selectExpr(f"struct(*) AS {name}")
+        return self.table.selectExpr(f"struct(*) AS {name}")
 
     def _matches(self, name: str, keys: Sequence[str]) -> Column:
         pairs = zip(keys, self._keys, strict=True)

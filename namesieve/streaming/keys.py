@@ -89,12 +89,9 @@ class FlagBursts:
 
 def _meeting(log: DailyLog, stretches: DataFrame, start: str, end: str) -> DataFrame:
     """The rows of a log whose time, from ``start`` to ``end``, meets their key's stretches."""
-    spans = materialize(
-        _by_day(stretches)
-        .groupBy(*_KEY_AND_DAY)
-        .agg(F.min("first_at").alias("since"), F.max("last_at").alias("until"))
-    )
-    rows = Lookup(spans, _KEY_AND_DAY).attach(log.read_days(spans), _KEY_AND_DAY, "_span")
+    ends = F.min("first_at").alias("since"), F.max("last_at").alias("until")
+    spans = Lookup(_by_day(stretches).groupBy(*_KEY_AND_DAY).agg(*ends), _KEY_AND_DAY)
+    rows = spans.attach(log.read_days(spans.table), _KEY_AND_DAY, "_span")
     return rows.where(f"{start} <= _span.until AND {end} >= _span.since").drop("_span")
 
 
