@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
 
 from namesieve.functions.constants import quote
@@ -9,17 +10,26 @@ from namesieve.functions.constants import quote
 # Lower-case Cyrillic and Greek letters that, in one case or the other, look like a Latin letter.
 _CYRILLIC = dict(zip("авекмнорстухѕіј", "abekmhopctyxsij", strict=True))
 _GREEK = dict(zip("αβεζικνορτυχ", "abezikvoptux", strict=True))
-# Accented Latin letters, fixed-width spaces and full-width forms, which Unicode can decompose.
-_DECOMPOSABLE = (range(0xA0, 0x180), range(0x2000, 0x200B), range(0xFF01, 0xFF5F))
+# The blocks whose characters Unicode can decompose into ASCII.
+_DECOMPOSABLE = {
+    "accented and raised Latin": range(0xA0, 0x2B9),
+    "further accented Latin": range(0x1E00, 0x1F00),
+    "fixed-width spaces": range(0x2000, 0x200B),
+    "superscripts, letterlike symbols and Roman numerals": range(0x2070, 0x2180),
+    "circled": range(0x2460, 0x24EB),
+    "full-width": range(0xFF01, 0xFF5F),
+    "mathematical": range(0x1D400, 0x1D800),
+    "squared": range(0x1F130, 0x1F14A),
+}
 
 
 def _plain_forms() -> dict[str, str]:
     forms = _CYRILLIC | _GREEK
-    for character in (chr(code) for block in _DECOMPOSABLE for code in block):
+    for character in (chr(code) for block in _DECOMPOSABLE.values() for code in block):
         parts = unicodedata.normalize("NFKD", character)
         base = "".join(part for part in parts if not unicodedata.combining(part))
         if len(base) == 1 and base.isascii() and character == character.lower():
-            forms[character] = base
+            forms[character] = base.lower()
     return forms
 
 
@@ -28,6 +38,12 @@ PLAIN_FORMS = _plain_forms()
 INVISIBLE = r"[\p{Mn}\p{Cf}]"
 
 
+def standard_lookalikes() -> dict[str, str]:
+    """What :func:`as_plain_letters` does to each character, for those who keep no table of it."""
+    characters = map(chr, range(sys.maxunicode + 1))
+    return PLAIN_FORMS | {c: "" for c in characters if unicodedata.category(c) in ("Mn", "Cf")}
+
+
 def as_plain_letters(norm: str) -> str:
     """The norm with each look-alike replaced by its ASCII character, and invisible ones removed."""
     visible = f"regexp_replace({norm}, {quote(INVISIBLE)}, '')"

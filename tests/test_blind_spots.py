@@ -22,6 +22,8 @@ def test_lookalikes_and_invisible_characters(spark, screen):
         "ro\N{COMBINING ACUTE ACCENT}d": ("rod", PATTERN),
         "ｂ＊ｌｔ": ("b*lt", VARIANT),
         "bánána": ("banana", PATTERN),
+        "ⓡⓞⓓ": ("rod", PATTERN),
+        "𝐖𝒾𝔡𝕘ẹ🅃": ("widget", PATTERN),
     }
     hits = blind_spots.lookalike_hits(column(spark, "norm", [*hidden, "zoë", "é bolt"]), screen)
     assert bag(hits) == bag((norm, *found) for norm, found in hidden.items())
