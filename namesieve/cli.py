@@ -10,13 +10,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from namesieve.functions.lookalikes import standard_lookalikes
 from namesieve.jobs import screening
-from namesieve.operators.screen import Screen
+from namesieve.jobs.profiles import sort_profiles
+from namesieve.operators.full_leet import LEET_ALPHABET, Alphabet
+from namesieve.operators.profiles import ProfileScreen
 from namesieve.plans.catalog import QUERIES
 from namesieve.session import build_session
+from namesieve.settings import NAME_COLUMNS
+from namesieve.sources.alphabets import leet_alphabet_from, lookalikes_from
 from namesieve.sources.folders import store
 from namesieve.sources.records import STANDARD_LAYOUT, RecordLayout
-from namesieve.sources.text import read_word_list
 from namesieve.streaming.appends import append_verdict_files
 from namesieve.streaming.feeds import drain, read_line_feed
 
@@ -38,7 +42,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 def _screen(spark: SparkSession, options: argparse.Namespace) -> screening.Counters:
     job = screening.screen_to_tagged if options.tagged else screening.screen_files
     paths = options.records, options.word_list, options.output
-    return job(spark, *paths, _layout(options), all_fields=options.all_fields)
+    choices = {"all_fields": options.all_fields, "leet_alphabet": _alphabet(spark, options)}
+    return job(spark, *paths, _layout(options), **choices)
 
 
 def _split(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -46,26 +51,45 @@ def _split(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _screen_new(spark: SparkSession, options: argparse.Namespace) -> None:
-    lines = read_line_feed(spark, options.records)
-    screen = Screen(read_word_list(spark, options.word_list))
+    lines, alphabet = read_line_feed(spark, options.records), _alphabet(spark, options)
+    screen = screening.screen_from_file(spark, options.word_list, leet_alphabet=alphabet)
     checkpoint = f"{options.output}/checkpoint"
     drain(append_verdict_files(lines, screen, options.output, checkpoint, _layout(options)))
 
 
+def _profiles(spark: SparkSession, options: argparse.Namespace) -> screening.Counters:
+    table = options.lookalikes
+    lookalikes = lookalikes_from(spark.read.parquet(table)) if table else standard_lookalikes()
+    words = screening.screen_from_file(spark, options.word_list)
+    screen = ProfileScreen(words, _alphabet(spark, options), lookalikes)
+    profiles = spark.read.parquet(options.profiles)
+    return sort_profiles(profiles, screen, options.output, options.columns)
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     store(QUERIES[options.name](spark, options.data_dir), options.output)
 
 
+def _alphabet(spark: SparkSession, options: argparse.Namespace) -> Alphabet | None:
+    if options.leet_alphabet:
+        return leet_alphabet_from(spark.read.parquet(options.leet_alphabet))
+    return LEET_ALPHABET if options.full_leet else None
+
+
 def _layout(options: argparse.Namespace) -> RecordLayout:
     names = {f"field_{position}": position for position in options.fields}
     return RecordLayout(separator=options.separator, key=options.key, names=names)
 
 
 def _parser() -> argparse.ArgumentParser:
-    shared = argparse.ArgumentParser(add_help=False)
+    leet = argparse.ArgumentParser(add_help=False)
+    leet.add_argument("--leet-alphabet", help="Parquet table of letter and glyph")
+
+    shared = argparse.ArgumentParser(add_help=False, parents=[leet])
     shared.add_argument("records", help="folder or glob of the record files")
     shared.add_argument("word_list", help="text file with one blocked term per line")
     shared.add_argument("output", help="folder under which the results are written")
+    shared.add_argument("--full-leet", action="store_true", help="know the built-in leet alphabet")
     shared.add_argument("--separator", default=STANDARD_LAYOUT.separator)
     shared.add_argument("--key", type=int, default=STANDARD_LAYOUT.key, help="position, from 0")
     shared.add_argument(
@@ -88,6 +112,13 @@ def _parser() -> argparse.ArgumentParser:
     split.add_argument("tagged_files", help="folder or glob of the tagged files")
     split.add_argument("output", help="folder under which the results are written")
     split.set_defaults(run=_split)
+    profiles = jobs.add_parser("profiles", parents=[leet], help="accept or hold profiles")
+    profiles.add_argument("profiles", help="Parquet table of the profiles")
+    profiles.add_argument("word_list", help="text file with one blocked term per line")
+    profiles.add_argument("output", help="folder under which the results are written")
+    profiles.add_argument("--lookalikes", help="Parquet table of char_id, glyph and plain")
+    profiles.add_argument("--columns", nargs="+", default=NAME_COLUMNS, help="what to screen")
+    profiles.set_defaults(run=_profiles, full_leet=True)
     query = jobs.add_parser(
         "query",
         help="run a ready-made query on a folder of tables",

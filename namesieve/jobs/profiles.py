@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from namesieve.functions.constants import identifier
@@ -28,16 +28,32 @@ def sort_profiles(
     hit. The outputs of an earlier run are replaced, but only once every row has been screened, so
     the input may even be the ``accepted`` table itself, to be screened against a newer list.
     """
+    folders = f"{output}/{ACCEPTED}", f"{output}/{HELD}"
+    counters = write_accepted_and_held(profiles, screen, *folders, columns)
+    figures = {"n_records": counters.n_records, "by_reason": counters.by_reason}
+    write_report(profiles.sparkSession, f"{output}/{COUNTERS}", figures)
+    return counters
+
+
+def write_accepted_and_held(
+    profiles: DataFrame, screen: ProfileScreen, accepted: str, held: str, columns: Sequence[str]
+) -> Counters:
+    """Screen once, into a staged table, and only then replace the two folders from it."""
     names = profiles.select(F.struct("*").alias("_row"), *map(identifier, columns))
     screened = screen.records(names, columns).select("_row", *HIT_COLUMNS)
     counted, observation = with_counters(screened)
     kept = [F.col("_row")[name].alias(name) for name in profiles.drop(*HIT_COLUMNS).columns]
     with staged(counted) as stored:
-        held = stored.where("reason IS NOT NULL").select(*kept, *HIT_COLUMNS)
-        writer(held, replace=True).parquet(f"{output}/{HELD}")
-        accepted = stored.where("reason IS NULL").select("_row.*")
-        writer(accepted, replace=True).parquet(f"{output}/{ACCEPTED}")
-    counters = report_counters(observation)
-    figures = {"n_records": counters.n_records, "by_reason": counters.by_reason}
-    write_report(profiles.sparkSession, f"{output}/{COUNTERS}", figures)
-    return counters
+        hits = stored.where("reason IS NOT NULL").select(*kept, *HIT_COLUMNS)
+        writer(hits, replace=True).parquet(held)
+        writer(stored.where("reason IS NULL").select("_row.*"), replace=True).parquet(accepted)
+    return report_counters(observation)
+
+
+def read_sorted_profiles(spark: SparkSession, output: str) -> DataFrame:
+    """Both tables of an output folder as one, with ``flag`` 1 for the held rows and else 0."""
+    accepted, held = (
+        spark.read.parquet(f"{output}/{table}").withColumn("flag", F.lit(flag))
+        for flag, table in enumerate((ACCEPTED, HELD))
+    )
+    return accepted.unionByName(held, allowMissingColumns=True)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.lines import DETAIL_LINE, VERDICT_LINE
 from namesieve.operators.extracts import screen_lines, screen_whole_lines
+from namesieve.operators.full_leet import Alphabet, FullLeetScreen
 from namesieve.operators.screen import Screen
 from namesieve.settings import REASONS, STANDARD, Disguises
 from namesieve.sources.folders import require_outside, staged
@@ -63,6 +64,7 @@ def screen_files(
     layout: RecordLayout = STANDARD_LAYOUT,
     disguises: Disguises = STANDARD,
     all_fields: bool = False,
+    leet_alphabet: Alphabet | None = None,
 ) -> Counters:
     """Screen the files that the glob ``records`` names, and write two gzip text folders.
 
@@ -70,14 +72,17 @@ def screen_files(
     ``detail,MESSAGE,1`` for every flagged one. Both are replaced, along with anything that a
     stopped run left in them, but only once all records have been screened: a run that fails before
     then leaves the earlier results as they were. With ``all_fields`` every field of a line is
-    screened, not only the names of the layout.
+    screened, not only the names of the layout. With a ``leet_alphabet`` every spelling in it
+    counts as leet.
 
     Raises:
         FileNotFoundError: the word list is missing, or no file fits ``records``.
     """
     folders = f"{output}/{VERDICTS}", f"{output}/{DETAILS}"
-    screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=folders)
-    counted, observation = with_counters(screened)
+    for source in (records, word_list):
+        require_outside(spark, source, *folders)
+    screen = screen_from_file(spark, word_list, disguises, leet_alphabet)
+    counted, observation = with_counters(_screen(spark, records, screen, layout, all_fields))
     write_verdicts_and_details(counted, *folders)
     return report_counters(observation)
 
@@ -101,11 +106,14 @@ def screen_to_tagged(
     layout: RecordLayout = STANDARD_LAYOUT,
     disguises: Disguises = STANDARD,
     all_fields: bool = False,
+    leet_alphabet: Alphabet | None = None,
 ) -> Counters:
     """Screen record files into ``output/tagged``, where verdicts and details stand together."""
     folder = f"{output}/{TAGGED}"
-    screened = _screen(spark, records, word_list, layout, disguises, all_fields, replaced=(folder,))
-    counted, observation = with_counters(screened)
+    for source in (records, word_list):
+        require_outside(spark, source, folder)
+    screen = screen_from_file(spark, word_list, disguises, leet_alphabet)
+    counted, observation = with_counters(_screen(spark, records, screen, layout, all_fields))
     write_tagged(counted, folder, replace=True)
     return report_counters(observation)
 
@@ -127,18 +135,20 @@ def write_verdicts_and_details(screened: DataFrame, verdicts: str, details: str)
         write_lines(stored, "verdict", verdicts, replace=True)
 
 
-def _screen(
+def screen_from_file(
     spark: SparkSession,
-    records: str,
     word_list: str,
-    layout: RecordLayout,
-    disguises: Disguises,
-    all_fields: bool,
-    replaced: tuple[str, ...],
-) -> DataFrame:
-    for source in (records, word_list):
-        require_outside(spark, source, *replaced)
+    disguises: Disguises = STANDARD,
+    leet_alphabet: Alphabet | None = None,
+) -> Screen:
+    """The screen of a word-list file, which knows all of a leet alphabet if one is given."""
     screen = Screen(read_word_list(spark, word_list), disguises)
+    return FullLeetScreen(screen, leet_alphabet) if leet_alphabet else screen
+
+
+def _screen(
+    spark: SparkSession, records: str, screen: Screen, layout: RecordLayout, all_fields: bool
+) -> DataFrame:
     judge = screen_whole_lines if all_fields else partial(screen_lines, with_pattern=True)
     screened = judge(read_lines(spark, records), screen, layout)
     return screened.select("record_key", "flag", "norm", "reason", "pattern")

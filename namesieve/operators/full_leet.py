@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 from itertools import groupby
 from math import prod
 
@@ -24,10 +25,11 @@ from namesieve.functions.spellings import MIN_LEET_LENGTH
 from namesieve.functions.terms import term_stem
 from namesieve.functions.text import is_long, substrings, tokenize
 from namesieve.operators.joins import Lookup, measured
+from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.sizing import short_list
-from namesieve.operators.screen import Screen, norms_of, verdicts
+from namesieve.operators.screen import Screen
 from namesieve.session import INLINE_BYTES, materialize, shuffle_partitions, size_limit
-from namesieve.settings import LEET, NAME_COLUMNS
+from namesieve.settings import LEET
 
 # The common leet look-alikes of each letter.
 LEET_ALPHABET = {
@@ -95,17 +97,21 @@ class LeetDetector:
         """Whether the list and the alphabet were compiled into the plan."""
         return self._regex is not None
 
-    def inspect(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, list[str]]:
-        """``frame`` with helper columns, and for each norm the condition that it has a hit."""
+    def inspect(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, list[Findings]]:
+        """``Screen.inspect`` for this detector alone."""
         if self.is_inline:
-            found = [f"({is_long(norm)} AND regexp_like({norm}, _spellings))" for norm in norms]
-            return frame.withColumn("_spellings", F.lit(self._regex)), found
+            return frame.withColumn("_spellings", F.lit(self._regex)), list(map(_searched, norms))
         values = frame.selectExpr(f"explode(array({', '.join(norms)})) AS norm")
         values = materialize(values.where(self._may_hit("norm")).distinct())
-        spelled = Lookup(self.term_hits(values).select("norm").distinct(), ["norm"])
+        leftmost = F.expr(f"min_by(token, array_position({tokenize('norm')}, token)) AS token")
+        spelled = Lookup(self.term_hits(values).groupBy("norm").agg(leftmost), ["norm"])
         keys = {f"_spelled_{number}": [norm] for number, norm in enumerate(norms)}
         may_match = None if self._as_listed else " OR ".join(map(self._may_hit, norms))
-        return spelled.attach_each(frame, keys, may_match), [f"({k} IS NOT NULL)" for k in keys]
+        findings = [
+            Findings(norm, {LEET: f"({key} IS NOT NULL)"}, leet_token=f"{key}.token")
+            for key, (norm,) in keys.items()
+        ]
+        return spelled.attach_each(frame, keys, may_match), findings
 
     def term_hits(self, values: DataFrame) -> DataFrame:
         """Each row of ``values`` with every ``token`` of its ``norm`` and ``term`` it spells."""
@@ -168,21 +174,52 @@ class LeetDetector:
         )
 
 
-def screen_with_full_leet(
-    frame: DataFrame,
-    screen: Screen,
-    columns: Sequence[str] = NAME_COLUMNS,
-    alphabet: Alphabet = LEET_ALPHABET,
-) -> DataFrame:
-    """``Screen.records``, with a leet detector that also knows every spelling in ``alphabet``."""
-    leet = LeetDetector(screen.terms, alphabet, as_listed=False)
-    marked, spelled = leet.inspect(frame, norms_of(columns))
-    inspected, findings = screen.inspect(marked, norms_of(columns))
-    reasons = [
-        f"coalesce({found.reason()}, if({is_spelled}, '{LEET}', NULL))"
-        for is_spelled, found in zip(spelled, findings, strict=True)
-    ]
-    return verdicts(inspected, frame, columns, reasons)
+class FullLeetScreen(Screen):
+    """Another screen, with a leet detector that also knows every spelling in an alphabet.
+
+    It serves wherever a :class:`Screen` does: for tables, record files, prose and streams. It flags
+    all that the other does, and in :meth:`term_hits` its own finds have the origin ``alphabet``.
+
+    Args:
+        screen: supplies the terms and the other detectors.
+        alphabet: the glyphs of each character, as ``leet_alphabet_from`` takes them from a table.
+    """
+
+    def __init__(self, screen: Screen, alphabet: Alphabet = LEET_ALPHABET):
+        self._screen, self._leet = screen, LeetDetector(screen.terms, alphabet, as_listed=False)
+        self.terms, self.disguises, self.engines = screen.terms, screen.disguises, screen.engines
+        self.is_inline = screen.is_inline and self._leet.is_inline
+
+    def invalid_terms(self) -> DataFrame:
+        return self._screen.invalid_terms()
+
+    def inspect(self, frame: DataFrame, norms: Sequence[str]) -> tuple[DataFrame, list[Findings]]:
+        # Any join for leet comes first, so that a compiled list's constants aren't shuffled.
+        marked, spelled = self._leet.inspect(frame, norms)
+        inspected, findings = self._screen.inspect(marked, norms)
+        return inspected, list(map(_with_leet, findings, spelled))
+
+    def term_hits(self, values: DataFrame) -> DataFrame:
+        spelled = self._leet.term_hits(values).selectExpr(
+            "* EXCEPT (token)", "'alphabet' AS origin", f"'{LEET}' AS reason", "token AS evidence"
+        )
+        return self._screen.term_hits(values).unionByName(spelled, allowMissingColumns=True)
+
+
+def _searched(norm: str) -> Findings:
+    """What the compiled expression finds in a norm."""
+    is_spelled = f"({is_long(norm)} AND regexp_like({norm}, _spellings))"
+    return Findings(norm, {LEET: is_spelled}, leet_token=f"regexp_substr({norm}, _spellings)")
+
+
+def _with_leet(found: Findings, spelled: Findings) -> Findings:
+    is_spelled, tokens = spelled.conditions[LEET], f"{found.leet_token}, {spelled.leet_token}"
+    return replace(
+        found,
+        conditions={**found.conditions, LEET: f"({found.conditions[LEET]} OR {is_spelled})"},
+        leet_token=f"get(array_intersect({tokenize(found.norm)}, array({tokens})), 0)",
+        is_suspect=f"({found.is_suspect} OR {is_spelled})",
+    )
 
 
 def _most_at_once(glyphs: Sequence[str]) -> int:

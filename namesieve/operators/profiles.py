@@ -63,7 +63,7 @@ class ProfileScreen:
             both = slice(number, None, len(norms))
             tests = {ONLY_SYMBOLS: [only_symbols(plain)]}
             tests |= {r: [found.holds(r) for found in findings[both]] for r in (PATTERN, VARIANT)}
-            tests[LEET] = spelled[both]
+            tests[LEET] = [found.holds(LEET) for found in spelled[both]]
             cases = (f"WHEN {' OR '.join(either)} THEN '{name}'" for name, either in tests.items())
             return f"CASE {' '.join(cases)} END"
 

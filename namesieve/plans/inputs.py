@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from namesieve.operators.extracts import screen_lines
 from namesieve.operators.lexicon import split_terms
+from namesieve.operators.profiles import ProfileScreen
 from namesieve.operators.screen import VERDICT_COLUMNS, Screen
+from namesieve.sources.alphabets import leet_alphabet_from, lookalikes_from
 from namesieve.sources.tables import read_spread, read_table
 
 TEXT_COLUMNS = ("first_name", "middle_name", "last_name", "street")
@@ -45,6 +47,22 @@ def standard_screen(spark: SparkSession, data_dir: str) -> Screen:
     return Screen(listed_terms(spark, data_dir))
 
 
+def leet_alphabet(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
+    """The glyphs of each letter, by the folder's table."""
+    return leet_alphabet_from(read_table(spark, data_dir, "leet_alphabet"))
+
+
+def plain_texts(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """What each look-alike character passes for, by the folder's table."""
+    return lookalikes_from(read_table(spark, data_dir, "lookalike_chars"))
+
+
+def profile_screen(spark: SparkSession, data_dir: str) -> ProfileScreen:
+    """The common word list with both of the folder's alphabets."""
+    alphabets = leet_alphabet(spark, data_dir), plain_texts(spark, data_dir)
+    return ProfileScreen(standard_screen(spark, data_dir), *alphabets)
+
+
 def screened_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with the verdicts of the standard screen."""
     return standard_screen(spark, data_dir).records(spread_feed(spark, data_dir))

@@ -5,15 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from namesieve.jobs.profiles import ACCEPTED, HELD, HIT_COLUMNS, sort_profiles
+from namesieve.jobs.profiles import HIT_COLUMNS, read_sorted_profiles, sort_profiles
+from namesieve.operators.alphabet_checks import check_leet_alphabet, check_lookalikes
 from namesieve.operators.fields import field_values, norm_counts
-from namesieve.operators.full_leet import LeetDetector
+from namesieve.operators.full_leet import FullLeetScreen, LeetDetector
 from namesieve.operators.lookalikes import Lookalikes, hidden_hits, unmapped_glyphs
-from namesieve.operators.profiles import ProfileScreen
 from namesieve.plans import shared_sql as sql
-from namesieve.plans.inputs import listed_terms, standard_screen
+from namesieve.plans.inputs import (
+    ENTRY_VERDICT,
+    leet_alphabet,
+    listed_terms,
+    plain_texts,
+    profile_screen,
+    standard_screen,
+)
 from namesieve.session import materialize, scratch_folder
-from namesieve.sources.alphabets import leet_alphabet_from, lookalikes_from
 from namesieve.sources.tables import read_spread, read_table
 
 _PLAIN_NAMES_SQL = f"""{sql.long_form("profile_names")},
@@ -33,18 +39,10 @@ _BOTH_FORMS_SQL = f"""{sql.expansion()}, {_PLAIN_NAMES_SQL},
 
 def screen_profile_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the profiles into accepted and held ones; gives both tables as they were written."""
-    screen = ProfileScreen(
-        standard_screen(spark, data_dir), _alphabet(spark, data_dir), _lookalikes(spark, data_dir)
-    )
     profiles = read_spread(spark, data_dir, "profile_names")
     output = scratch_folder(spark, "profiles")
-    sort_profiles(profiles, screen, output)
-    accepted, held = (
-        spark.read.parquet(f"{output}/{table}").withColumn("flag", F.lit(flag))
-        for flag, table in enumerate((ACCEPTED, HELD))
-    )
-    both = accepted.unionByName(held, allowMissingColumns=True)
-    return both.select(*profiles.columns, "flag", *HIT_COLUMNS)
+    sort_profiles(profiles, profile_screen(spark, data_dir), output)
+    return read_sorted_profiles(spark, output).select(*profiles.columns, "flag", *HIT_COLUMNS)
 
 
 SCREEN_PROFILE_NAMES_SQL = f"""
@@ -62,11 +60,22 @@ SELECT entry_id, record_key, first_name, last_name, (reason IS NOT NULL)::INT AS
 FROM profile_names LEFT JOIN first_hits USING (entry_id)"""
 
 
+def screen_profile_leet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Screen the profile names with a leet detector that knows the folder's whole alphabet."""
+    screen = FullLeetScreen(standard_screen(spark, data_dir), leet_alphabet(spark, data_dir))
+    return screen.records(read_spread(spark, data_dir, "profile_names")).select(*ENTRY_VERDICT)
+
+
+SCREEN_PROFILE_LEET_SQL = f"""
+WITH {sql.expansion()}, {sql.screening_in_leet("profile_names", "entry_id")}
+SELECT {", ".join(ENTRY_VERDICT)} FROM screened"""
+
+
 def mapped_lookalike_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile names that pass only thanks to characters from the table of look-alikes."""
     profiles = read_spread(spark, data_dir, "profile_names")
     names = field_values(profiles, keep=["entry_id", "record_key"]).drop("field_pos")
-    lookalikes = Lookalikes(_lookalikes(spark, data_dir))
+    lookalikes = Lookalikes(plain_texts(spark, data_dir))
     return hidden_hits(names, standard_screen(spark, data_dir), lookalikes)
 
 
@@ -81,7 +90,7 @@ def leet_spellings_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of a term by the leet alphabet that profile names hold, and in how many."""
     names = materialize(norm_counts(field_values(read_table(spark, data_dir, "profile_names"))))
     terms = materialize(listed_terms(spark, data_dir).distinct())
-    hits = LeetDetector(terms, _alphabet(spark, data_dir), as_listed=False).term_hits(names)
+    hits = LeetDetector(terms, leet_alphabet(spark, data_dir), as_listed=False).term_hits(names)
     return hits.groupBy("term", "token").agg(F.sum("n_names").alias("n_names"))
 
 
@@ -96,7 +105,7 @@ def unmapped_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The characters that people put for a letter of a listed word and that the table lacks."""
     names = field_values(read_table(spark, data_dir, "profile_names"))
     terms = listed_terms(spark, data_dir).distinct()
-    return unmapped_glyphs(names, terms, Lookalikes(_lookalikes(spark, data_dir)))
+    return unmapped_glyphs(names, terms, Lookalikes(plain_texts(spark, data_dir)))
 
 
 UNMAPPED_LOOKALIKES_SQL = f"""
@@ -113,9 +122,46 @@ FROM guesses JOIN (SELECT DISTINCT term FROM {sql.terms_in("word_list")})
 GROUP BY ALL"""
 
 
-def _alphabet(spark: SparkSession, data_dir: str) -> dict[str, list[str]]:
-    return leet_alphabet_from(read_table(spark, data_dir, "leet_alphabet"))
+def leet_alphabet_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each row of the leet alphabet acts as meant, and how many profile names hold it."""
+    names = field_values(read_table(spark, data_dir, "profile_names"))
+    return check_leet_alphabet(read_table(spark, data_dir, "leet_alphabet"), names)
+
 
+LEET_ALPHABET_CHECK_SQL = f"""
+WITH {sql.long_form("profile_names")},
+folded AS (SELECT glyph_id, lower(letter) AS letter, lower(glyph) AS glyph FROM leet_alphabet)
+SELECT *,
+    CASE WHEN (length(letter) = 1 AND glyph <> '') IS NOT TRUE THEN 'ignored'
+         WHEN glyph_id > min(glyph_id) OVER (PARTITION BY letter, glyph) THEN 'repeated'
+         WHEN glyph = letter THEN 'idle'
+         WHEN regexp_matches(glyph, '[[:space:]]') THEN 'unreachable'
+         WHEN regexp_full_match(glyph, '[a-z]+') THEN 'ordinary'
+         ELSE 'ok' END AS status,
+    (SELECT count(*) FROM names WHERE glyph <> '' AND contains(norm, glyph)) AS n_names
+FROM folded"""
 
-def _lookalikes(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return lookalikes_from(read_table(spark, data_dir, "lookalike_chars"))
+
+def lookalike_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each row of the look-alikes acts as meant, and how many profile names hold it."""
+    names = field_values(read_table(spark, data_dir, "profile_names"))
+    return check_lookalikes(read_table(spark, data_dir, "lookalike_chars"), names)
+
+
+LOOKALIKE_TABLE_CHECK_SQL = f"""
+WITH {sql.long_form("profile_names")},
+folded AS (SELECT char_id, lower(glyph) AS glyph, lower(plain) AS plain FROM lookalike_chars),
+standing AS (
+    FROM folded WHERE length(glyph) = 1 AND plain IS NOT NULL
+    QUALIFY char_id = max(char_id) OVER (PARTITION BY glyph))
+SELECT own.*,
+    CASE WHEN newest.glyph IS NULL OR own.plain IS NULL THEN 'ignored'
+         WHEN own.plain <> newest.plain THEN 'overridden'
+         WHEN own.char_id < newest.char_id THEN 'repeated'
+         WHEN own.glyph = own.plain THEN 'idle'
+         WHEN EXISTS (FROM standing WHERE glyph <> plain AND contains(own.plain, glyph))
+             THEN 'chained'
+         WHEN unicode(own.glyph) < 128 THEN 'ordinary'
+         ELSE 'ok' END AS status,
+    (SELECT count(*) FROM names WHERE own.glyph <> '' AND contains(norm, own.glyph)) AS n_names
+FROM folded AS own LEFT JOIN standing AS newest ON own.glyph = newest.glyph"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from namesieve.operators import policies
 from namesieve.operators.edits import edited_terms
 from namesieve.operators.free_text import screen_words
-from namesieve.operators.full_leet import LEET_ALPHABET, screen_with_full_leet
+from namesieve.operators.full_leet import LEET_ALPHABET, FullLeetScreen
 from namesieve.operators.lexicon import terms_of
 from namesieve.operators.moderation import standing_labels, without_cleared_variants
 from namesieve.operators.rules import pattern_rules
@@ -151,22 +151,18 @@ WITH {sql.expansion()}, {_MATCHED_FEED_SQL}, {sql.STANDING_LABELS},
 
 def screen_full_leet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Screen the feed with a leet detector that knows look-alikes for all 26 letters."""
-    screened = screen_with_full_leet(feed(spark, data_dir), standard_screen(spark, data_dir))
-    return screened.select(*ENTRY_VERDICT)
+    screen = FullLeetScreen(standard_screen(spark, data_dir))
+    return screen.records(feed(spark, data_dir)).select(*ENTRY_VERDICT)
 
 
 _GLYPHS_SQL = ", ".join(
     f"('{letter}', '{glyph}')" for letter, glyphs in LEET_ALPHABET.items() for glyph in glyphs
 )
+_ALPHABET_SQL = f"(VALUES {_GLYPHS_SQL}) AS alphabet(letter, glyph)"
 
 SCREEN_FULL_LEET_SQL = f"""
-WITH {sql.expansion()}, {_MATCHED_FEED_SQL},
-{sql.full_leet(f"(VALUES {_GLYPHS_SQL}) AS alphabet(letter, glyph)")},
-widened AS (
-    FROM detections UNION SELECT norm, term, 4, 'LEET SPEAK' FROM leet_hits
-                          WHERE token NOT IN (SELECT stem FROM stems WHERE length(stem) > 2))
-FROM (WITH detections AS (FROM widened), {sql.first_hits("name_records", "entry_id")}
-      {_VERDICTS_SQL})"""
+WITH {sql.expansion()}, {sql.screening_in_leet("name_records", "entry_id", _ALPHABET_SQL)}
+{_VERDICTS_SQL}"""
 
 
 def list_edit_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,6 +176,15 @@ leet_hits AS (
     WHERE unread = '' AND unspelled = '')"""
 
 
+def screening_in_leet(table: str, row_id: str, alphabet: str = "leet_alphabet") -> str:
+    """:func:`screening`, where a token in an ``alphabet`` counts too, unless it is a stem."""
+    return f"""{long_form(table)}, {matching("names")}, {full_leet(alphabet)},
+widened AS (
+    FROM detections UNION SELECT norm, term, 4, 'LEET SPEAK' FROM leet_hits
+                          WHERE token NOT IN (SELECT stem FROM stems WHERE length(stem) > 2)),
+{first_hits(table, row_id, detections="widened")}"""
+
+
 def long_form(table: str, columns: Sequence[str] = NAME_COLUMNS) -> str:
     """``names``: the rows of a table once per non-empty value, with position, name and norm."""
     return "names AS ({})".format(
@@ -187,11 +196,14 @@ def long_form(table: str, columns: Sequence[str] = NAME_COLUMNS) -> str:
     )
 
 
-def first_hits(table: str, row_id: str, counts: str = "true") -> str:
+def first_hits(
+    table: str, row_id: str, counts: str = "true", detections: str = "detections"
+) -> str:
     """``screened``: the table with its verdicts, from the detections for which ``counts`` holds."""
     return f"""
 first_hits AS (
-    SELECT {row_id}, field_name, norm, reason FROM names JOIN detections USING (norm) WHERE {counts}
+    SELECT {row_id}, field_name, norm, reason FROM names JOIN {detections} USING (norm)
+    WHERE {counts}
     QUALIFY row_number() OVER (PARTITION BY {row_id} ORDER BY field_pos, rank) = 1),
 screened AS (
     SELECT *, (reason IS NOT NULL)::INT AS flag

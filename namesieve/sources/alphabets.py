@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.text import fold
 
+# The rows of each table that count, once they are in lower case.
+IS_LEET_GLYPH = "length(letter) = 1 AND glyph != ''"
+IS_LOOKALIKE = "length(glyph) = 1 AND plain IS NOT NULL"
+
 
 def leet_alphabet_from(table: DataFrame) -> dict[str, list[str]]:
     """The distinct non-empty texts in ``glyph`` of each ``letter`` that is one character."""
-    usable = table.selectExpr(f"{fold('letter')} AS letter", f"{fold('glyph')} AS glyph").where(
-        "length(letter) = 1 AND glyph != ''"
-    )
+    usable = lower_cased(table, "letter", "glyph").where(IS_LEET_GLYPH)
     return dict(usable.groupBy("letter").agg(F.sort_array(F.collect_set("glyph"))).collect())
 
 
@@ -21,7 +23,10 @@ def lookalikes_from(table: DataFrame) -> dict[str, str]:
 
     Of the rows for a glyph whose plain text isn't null, that with the greatest ``char_id`` counts.
     """
-    usable = table.selectExpr(
-        "char_id", f"{fold('glyph')} AS glyph", f"{fold('plain')} AS plain"
-    ).where("length(glyph) = 1 AND plain IS NOT NULL")
+    usable = lower_cased(table, "glyph", "plain").where(IS_LOOKALIKE)
     return dict(usable.groupBy("glyph").agg(F.max_by("plain", "char_id")).collect())
+
+
+def lower_cased(table: DataFrame, *columns: str) -> DataFrame:
+    """The table with some of its columns folded as names are."""
+    return table.withColumns({column: F.expr(fold(column)) for column in columns})

@@ -1,4 +1,4 @@
-"""Streaming jobs that only ever add rows: verdict files, screened entries and alerts."""
+"""Streaming jobs that only ever add rows: verdict files, screened entries, profiles, alerts."""
 
 from __future__ import annotations
 
@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from namesieve.jobs.profiles import ACCEPTED, HELD, write_accepted_and_held
 from namesieve.jobs.screening import DETAILS, VERDICTS, write_verdicts_and_details
 from namesieve.operators.extracts import screen_lines
+from namesieve.operators.profiles import ProfileScreen
 from namesieve.operators.screen import Screen
 from namesieve.settings import NAME_COLUMNS
 from namesieve.sources.folders import is_complete, writer
@@ -65,6 +67,27 @@ def append_screened(
     return for_each_batch(feed, checkpoint, write)
 
 
+def append_sorted_profiles(
+    profiles: DataFrame,
+    screen: ProfileScreen,
+    output: str,
+    checkpoint: str,
+    columns: Sequence[str] = NAME_COLUMNS,
+) -> DataStreamWriter:
+    """Sort arriving profiles into ``output/accepted/batch=N`` and ``output/held/batch=N``.
+
+    The accepted rows of a batch are written last, and never again once they are complete. So after
+    a restart with another list or alphabet, no profile is in both tables or in neither.
+    """
+
+    def write(batch: DataFrame, batch_no: int) -> None:
+        accepted, held = (f"{output}/{name}/batch={batch_no}" for name in (ACCEPTED, HELD))
+        if not is_complete(batch.sparkSession, accepted):
+            write_accepted_and_held(batch, screen, accepted, held, columns)
+
+    return for_each_batch(profiles, checkpoint, write)
+
+
 def append_alerts(
     feed: DataFrame, screen: Screen, output: str, checkpoint: str, indexing: Indexing = Indexing()
 ) -> DataStreamWriter:

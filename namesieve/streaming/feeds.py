@@ -1,4 +1,4 @@
-"""Streams of entries and of record lines, and how to screen and run them."""
+"""Streams of entries, profiles and record lines, and how to screen and run them."""
 
 from __future__ import annotations
 
@@ -21,6 +21,11 @@ def read_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS["name_records"]).options(**options).parquet(folder)
 
 
+def read_profile_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
+    """The profiles that arrive in a folder as Parquet."""
+    return spark.readStream.schema(SCHEMAS["profile_names"]).options(**options).parquet(folder)
+
+
 def read_line_feed(spark: SparkSession, folder: str, **options: str) -> DataFrame:
     """The ``line`` rows of the text files that arrive in a folder."""
     return spark.readStream.options(**options).text(folder, lineSep="\n").selectExpr("value line")

@@ -186,6 +186,18 @@ def test_with_all_fields_a_word_anywhere_in_the_line_is_flagged(spark, paths, si
     assert sorted(gzip_lines(f"{paths[2]}/details")) == sorted([*DETAILS, DETAILS[0]])
 
 
+@pytest.mark.parametrize("job", [["screen"], ["screen", "--all-fields"], ["screen-new"]])
+def test_file_jobs_take_a_leet_alphabet_from_a_table(spark, paths, tmp_path, job):
+    lines = record("11", "x", "|3O|_T"), record("12", "|3o£t", "x")
+    (tmp_path / "part-2").write_text("\n".join(lines))
+    glyphs = table(spark, "letter string, glyph string", [("B", "|3"), ("l", "|_"), ("l", None)])
+    glyphs.write.parquet(f"{tmp_path}/leet")
+    assert cli.main([*job, *paths, "--leet-alphabet", f"{tmp_path}/leet"], spark) == 0
+    assert {"11,1", "12,0"} < set(gzip_lines(f"{paths[2]}/verdicts"))
+    detail = "detail,|3o|_t contains profanity ( LEET SPEAK ),1"
+    assert set(gzip_lines(f"{paths[2]}/details")) == {*DETAILS, detail}
+
+
 def test_lines_that_start_like_an_encoding_mark_keep_it_in_any_place(spark, tmp_path):
     texts = [f"\ufeff{number}" for number in range(8)]
     write_lines(column(spark, "line", texts).repartition(4), "line", str(tmp_path / "out"))

@@ -5,7 +5,7 @@ import re
 
 from namesieve import Screen, terms_of
 from namesieve.operators import policies
-from namesieve.operators.full_leet import LEET_ALPHABET, screen_with_full_leet
+from namesieve.operators.full_leet import LEET_ALPHABET, FullLeetScreen
 from namesieve.operators.moderation import standing_labels
 from namesieve.plans import screens
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, VARIANT
@@ -93,7 +93,7 @@ def test_full_leet_agrees_with_trying_every_word(spark, either_screen):
         is_leet = len(norm) > 4 and any(map(spelled.fullmatch, tokens))
         return slow.reason(norm) or (LEET if is_leet else None)
 
-    screened = screen_with_full_leet(column(spark, "name", norms), either_screen, ["name"])
+    screened = FullLeetScreen(either_screen).records(column(spark, "name", norms), ["name"])
     assert dict(screened.select("name", "reason").collect()) == {n: reason(n) for n in norms}
 
 

@@ -7,9 +7,12 @@ import re
 import pytest
 from pyspark.errors import PySparkException
 
-from namesieve import terms_of
+from namesieve import cli, terms_of
 from namesieve.jobs.profiles import sort_profiles
-from namesieve.operators.full_leet import LeetDetector
+from namesieve.operators.alphabet_checks import check_leet_alphabet, check_lookalikes
+from namesieve.operators.detectors import match_leet
+from namesieve.operators.free_text import screen_words
+from namesieve.operators.full_leet import FullLeetScreen, LeetDetector
 from namesieve.operators.lookalikes import Lookalikes, unmapped_glyphs
 from namesieve.operators.profiles import ProfileScreen
 from namesieve.plans import profiles
@@ -43,6 +46,37 @@ def test_the_whole_job_equals_brute_force(spark, tables, size):
     assert bag(profiles.screen_profile_names(spark, folder)) == bag(expected)
 
 
+def test_leet_from_a_dirty_table_equals_brute_force(spark, tables, size):
+    folder, rows, slow = tables
+
+    def verdict(row):
+        for field in ("first_name", "last_name"):
+            norm = (row[field] or "").lower()
+            tokens = set(brute_force.tokens_of(norm)) - set(slow.stems) if len(norm) > 4 else ()
+            spelled = (brute_force.spells(t, s, slow.alphabet) for t in tokens for s in slow.stems)
+            if reason := slow.screen.reason(norm) or any(spelled) and LEET:
+                return 1, field, norm, reason
+        return 0, None, None, None
+
+    expected = [(row.entry_id, row.record_key, *verdict(row)) for row in rows]
+    assert any(norm and not slow.screen.reason(norm) for *_, norm, _ in expected)
+    assert bag(profiles.screen_profile_leet(spark, folder)) == bag(expected)
+
+
+def test_a_screen_with_an_alphabet_serves_every_operator(spark, either_screen):
+    screen = FullLeetScreen(either_screen, ALPHABET)
+    values = column(spark, "norm", ["mr b()lt r0d", "mr r0d b()lt", "r()d", "bolt rod", None])
+    assert bag(match_leet(values, screen)) == bag(
+        [("mr b()lt r0d", "b()lt"), ("mr r0d b()lt", "r0d")]
+    )
+    hits = screen.term_hits(screen.suspects(column(spark, "norm", ["r0d b()lt", "vvidget"])))
+    assert bag(hits.select("term", "origin", "evidence")) == bag(
+        [("rod", "leet", "r0d"), ("bolt", "alphabet", "b()lt"), ("widget", "alphabet", "vvidget")]
+    )
+    words = screen_words(column(spark, "text", ["a VV1|)get and a rod"]), "text", screen)
+    assert words.select("n_flagged", "first_token", "first_reason").first() == (2, "vv1|)get", LEET)
+
+
 def test_hidden_hits_equal_brute_force(spark, tables, size):
     folder, rows, slow = tables
     names = ((r, field) for r in rows for field in ("first_name", "last_name") if r[field])
@@ -97,6 +131,33 @@ def test_dirty_rows_of_the_alphabets_are_cleaned_or_ignored(spark):
     assert plain_texts == {"é": "e", "𝐚": "a ", "\u0301": ""}
 
 
+def test_each_row_of_an_alphabet_is_told_whether_it_acts_as_meant(spark, size):
+    def checked(check, name, rows):
+        numbered = table(spark, SCHEMAS[name], [(n, *row[:2]) for n, row in enumerate(rows)])
+        names = column(spark, "norm", ["phil", "phil", "|=|=| =", "zoë", "𝐚ë$"])
+        return [row[-2:] for row in sorted(check(numbered, names).collect())]
+
+    glyphs = [("F", "PH", "ordinary", 2), ("f", "ph", "repeated", 2), ("f", "|=", "ok", 1)]
+    glyphs += [("f", "| =", "unreachable", 1), ("l", "L", "idle", 2), ("e", "3", "ok", 0)]
+    glyphs += [("sh", "$", "ignored", 1), ("f", "", "ignored", 0), (None, None, "ignored", 0)]
+    assert checked(check_leet_alphabet, "leet_alphabet", glyphs) == [row[2:] for row in glyphs]
+
+    chars = [("ë", "x", "overridden", 2), ("Ë", "E", "repeated", 2), ("ë", "e", "ok", 2)]
+    chars += [("ë", None, "ignored", 2), ("ё", "ë", "chained", 0), ("æ", "𝐚e", "chained", 0)]
+    chars += [("𝐚", "a", "ok", 1), ("$", "s", "ordinary", 1), ("e", "e", "idle", 0)]
+    assert checked(check_lookalikes, "lookalike_chars", chars) == [row[2:] for row in chars]
+
+
+def test_the_command_line_needs_no_alphabet_tables(spark, tmp_path, capsys):
+    names = ["𝐁ö\u200blt", "\\/\\/ⓘ|)637", "Zoë", None]
+    column(spark, "nick", names).write.parquet(f"{tmp_path}/profiles")
+    (tmp_path / "words.txt").write_text("\n".join(WORDS))
+    paths = (f"{tmp_path}/{name}" for name in ("profiles", "words.txt", "out"))
+    assert cli.main(["profiles", *paths, "--columns", "nick"], spark) == 0
+    assert json.loads(capsys.readouterr().out)["by_reason"] == {PATTERN: 1, LEET: 1}
+    assert bag(spark.read.parquet(f"{tmp_path}/out/accepted")) == bag([("Zoë",), (None,)])
+
+
 @pytest.mark.parametrize(
     ("plain_texts", "plain"),
     [({"ё": "ë", "ë": "e", "a": "b", "b": "ab", "\n": "", "^": "]"}, "ëe bab]"), ({}, "ёë ab\n^")],
@@ -127,8 +188,9 @@ def test_ambiguous_alphabets_equal_brute_force(spark, alphabet, stems, is_inline
     leet = LeetDetector(terms_of(spark, stems), alphabet)
     assert leet.is_inline == is_inline
     assert bag(leet.term_hits(norms).select("token", "term")) == bag(expected)
-    inspected, (has_hit,) = leet.inspect(norms, ["norm"])
-    assert bag(inspected.where(has_hit).select("norm")) == bag({(f"mr. {t}",) for t, _ in expected})
+    inspected, (found,) = leet.inspect(norms, ["norm"])
+    hits = inspected.where(found.holds(LEET)).selectExpr("norm", found.leet_token)
+    assert bag(hits) == bag({(f"mr. {token}", token) for token, _ in expected})
 
 
 def test_missing_lookalikes_are_proposed(spark, size):

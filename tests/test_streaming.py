@@ -6,9 +6,10 @@ from urllib.parse import urlsplit
 
 import pytest
 
-from namesieve import Screen, terms_of
+from namesieve import ProfileScreen, Screen, terms_of
+from namesieve.jobs.profiles import read_sorted_profiles
 from namesieve.jobs.verdict_store import VerdictStore
-from namesieve.settings import NO_REASON, PATTERN, VARIANT
+from namesieve.settings import LEET, NO_REASON, PATTERN, VARIANT
 from namesieve.sources.unique_log import Indexing
 from namesieve.streaming import appends
 from namesieve.streaming.feeds import drain, read_feed, read_line_feed
@@ -65,6 +66,19 @@ def test_a_copy_raises_no_second_alert_once_its_id_is_in_the_index(spark, screen
     assert bag(alerts) == bag([(1, 0), (2, 0), (3, 1), (4, 2), (5, 3)])
 
 
+def test_profiles_keep_their_fate_when_the_alphabets_change(spark, screen, run, tmp_path):
+    alphabets = iter([({}, {"ö": "o"}), ({"o": ["()"]}, {})])
+    deliveries = [[entry(n, first="Bölt"), entry(n + 1, last="b()lt")] for n in (1, 3)]
+
+    def job(rows, checkpoint):
+        current = ProfileScreen(screen, *next(alphabets))
+        return appends.append_sorted_profiles(rows, current, str(tmp_path), checkpoint)
+
+    run(job, deliveries)
+    profiles = read_sorted_profiles(spark, str(tmp_path)).select("entry_id", "batch", "reason")
+    assert bag(profiles) == bag([(1, 0, PATTERN), (2, 0, None), (3, 1, None), (4, 1, LEET)])
+
+
 def test_counters_count_every_row_once(spark, any_screen, run, tmp_path):
     counters = ReasonCounters(spark, str(tmp_path / "counters"))
     run(lambda rows, at: counters.follow(rows, any_screen, at))
