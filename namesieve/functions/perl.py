@@ -31,7 +31,7 @@ _OUTSIDE_CLASS = (
     | {escape: f"[{members}]" for escape, members in _SPACES.items()}
     | {f"(*{name}:": opening for opening, names in _GROUP_NAMES.items() for name in names}
 )
-_INSIDE_CLASS = {r"\e": r"\x{1b}", r"\b": r"\x{8}"} | _SPACES | {c: "\\" + c for c in "[]&|~"}
+_INSIDE_CLASS = {r"\e": r"\x{1b}", r"\b": r"\x{8}"} | _SPACES | {c: "\\" + c for c in "[]&|~:"}
 
 _ESCAPE = r"\\(?:[xopP]\{[^}]*\}|x\p{XDigit}{0,2}|[0-7]{1,3}|[cpP]?.)"
 _REFERENCE = r"\\g-?\d+|\\g\{-?\w+\}|\\k[<'{]\w+[>'}]"

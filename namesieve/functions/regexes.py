@@ -23,7 +23,7 @@ _NAMED_CLASSES = {"[:word:]": r"\w", "[:^word:]": r"\W"} | {
     for negation, letter in (("", "p"), ("^", "P"))
 }
 _OPERATOR = r"[\\.^$|?*+()\[\]{}]"
-NAMED_CLASS = r"\[:\^?[a-z]+:\]"
+NAMED_CLASS = r"\[:\^?[a-z]{3,}:\]"
 CLASS = rf"\[\^?+\]?+(?:{NAMED_CLASS}|\\.|[^\]\\])*+\]"
 _COUNT = r"\{\d+(?:,\d*)?\}"
 _ESCAPE = r"\\[NpPx]\{[^}]*\}|\\k<\w+>|\\\d+|\\."
@@ -190,7 +190,7 @@ def required_text(pattern: str) -> str:
     Escapes, classes, groups and optional characters are blanked out, and the longest stretch that
     remains is taken. Inline flags and a ``|`` outside groups leave nothing certain.
     """
-    outline = _outline(pattern)
+    outline = replace_all(pattern, rf"(?s)\\[cx]\w+|{_ESCAPE}|{CLASS}", ".")
     for _ in range(_GROUP_DEPTH):
         outline = replace_all(outline, r"\((?!\?[a-z-])[^()]*\)", ".")
     certain = replace_all(outline, rf"(?s).\+*(?:[?*]|{_COUNT})+", ".")
@@ -223,7 +223,8 @@ def _choice_as_class(choice: str, pattern: str) -> str:
 
 
 def _java_class(portable_class: str) -> str:
-    """Java spells named classes differently."""
+    """Java spells named classes differently. An unknown name stays the error that it is in Perl."""
     names = strings(f"{perl} {java}" for perl, java in _NAMED_CLASSES.items())
-    return f"""aggregate({names}, {portable_class}, (_members, _names) ->
+    respelled = f"""aggregate({names}, {portable_class}, (_members, _names) ->
         replace(_members, substring_index(_names, ' ', 1), substring_index(_names, ' ', -1)))"""
+    return replace_all(respelled, NAMED_CLASS, r"\\p{}")

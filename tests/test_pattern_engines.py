@@ -38,6 +38,7 @@ SPELLINGS = {
     r"[]&&|~[]{5}": "]&|~[",
     r"[^]a-z][[:punct:]][[:^alpha:]]é": "1$éé",
     r"\pl\p{ll}\p{^l}\p{greek}\p{isalpha}[\p{nd}]": "éa1λж٣",
+    r"[:alpha:]{2}[\[:digit:][[:sc:]]": ":p[s]",
     r"ab{,2}c{ 1, 2 }d{x": "accd{x",
     r"(a)(b)\g1\g{2}0\g-1\g{-2}": "abab0ba",
     r"(?<a_b>x)(?'c'y)\k<a_b>\k{c}\k'c'\g{c}": "xyxyyy",
@@ -54,6 +55,7 @@ SPELLINGS = {
     r"(?m)^row$": "a\nrow\nb",
 }
 INVALID = [r"(a)\2", r"\p{nothing}", r"\k<none>", r"a**", r"[b-a]", r"(?(1)a", r"x\g", r"\o9"]
+INVALID += ["[[:dgt:]&]", "[a[:^lpha:]]"]
 
 
 def by_perl(patterns, norms):
