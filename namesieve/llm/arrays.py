@@ -138,3 +138,8 @@ def _non_empty_parts(lists: pa.ListArray) -> Parts:
     encoded = parts.dictionary_encode()
     offsets = offsets_of(filled)[lists.offsets.to_numpy()]
     return Parts(encoded.indices.to_numpy()[filled], offsets, encoded.dictionary)
+
+
+def is_among(values: np.ndarray, wanted: np.ndarray | pa.ChunkedArray) -> np.ndarray:
+    """``np.isin`` by hashing, which is faster than sorting for scattered numbers."""
+    return pc.is_in(values, pa.array(np.asarray(wanted))).to_numpy(zero_copy_only=False)

@@ -15,19 +15,18 @@ from namesieve.llm.arrays import (
     dense_codes,
     flat_bytes,
     flat_lists,
+    is_among,
     list_array,
     offsets_of,
     ranges,
-    row_sums,
     rows_of,
     run_offsets,
     starts_run,
 )
 from namesieve.llm.dedup.anchors import Stretches, find_stretches
+from namesieve.llm.dedup.census import Tally
 from namesieve.llm.dedup.suffix_sort import sort_suffixes
 
-CENSUS = "bucket long, block long, anchors array<int>, repeats array<boolean>, variety array<int>"
-SHARED = "block long, anchors array<long>, hot_anchors array<long>"
 CONTEXTS = "key long, block long, number long, doc_id long, anchor_at long, context binary"
 REPEATS = "block long, numbers array<long>, starts array<long>, ends array<long>"
 CUTS = "spans array<struct<start: long, end: long>>, kept binary"
@@ -76,43 +75,15 @@ class PassageSteps:
     hot_variety: int
     whole_characters: bool
 
-    def census(self, rows: pa.Table) -> pa.Table:
-        """For one block: each anchor, if it ``repeats`` here, and its unlike stretches less one."""
+    def tally(self, rows: pa.Table) -> Tally:
+        """For one block: each anchor, if it repeats here, and its unlike stretches less one."""
         block = _Block(rows, self.doc_id, self.text)
         found = self._stretches(block)
         anchors, counts = np.unique(found.anchors, return_counts=True)
-        again = found.take(_is_among(found.anchors, anchors[counts > 1]))
+        again = found.take(is_among(found.anchors, anchors[counts > 1]))
         unlike = again.anchors[np.unique(again.digests, return_index=True)[1]]
         n_unlike = np.bincount(np.searchsorted(anchors, unlike), minlength=len(anchors))
-        variety = np.maximum(n_unlike - 1, 0).astype(np.int32)
-        buckets = run_offsets(anchors >> 32)
-        return pa.table(
-            {
-                "bucket": anchors[buckets[:-1]] >> 32,
-                "block": np.full(len(buckets) - 1, block.number),
-                "anchors": list_array(anchors.astype(np.int32), buckets),
-                "repeats": list_array(counts > 1, buckets),
-                "variety": list_array(variety, buckets),
-            }
-        )
-
-    def shared(self, census: pa.Table) -> pa.Table:
-        """For one bucket of anchors: tell each block which of its own occur more than once."""
-        low_bits, offsets = flat_lists(census["anchors"])
-        repeats, variety = (flat_lists(census[name])[0] for name in ("repeats", "variety"))
-        marks = np.sort(low_bits.astype(np.int64) << 32 | np.arange(len(low_bits)))
-        order, runs = marks & 0xFFFFFFFF, run_offsets(marks >> 32)
-        groups = np.empty_like(order)
-        groups[order] = rows_of(runs)
-        anchors = census["bucket"][0].as_py() << 32 | low_bits.view(np.uint32).astype(np.int64)
-
-        def for_each_block(chosen: np.ndarray) -> pa.ListArray:
-            return list_array(anchors[chosen], offsets_of(chosen)[offsets])
-
-        shared = for_each_block(repeats | (np.diff(runs) > 1)[groups])
-        hot = for_each_block((row_sums(variety[order] + 1, runs) > self.hot_variety)[groups])
-        replies = pa.table({"block": census["block"], "anchors": shared, "hot_anchors": hot})
-        return replies.filter(shared.value_lengths().to_numpy() > 0)
+        return Tally(block.number, anchors, counts > 1, np.maximum(n_unlike - 1, 0))
 
     def contexts(self, rows: pa.Table, shared: pa.Table) -> pa.Table:
         """For one block: the bytes of each distinct suspect, and the first document to hold it.
@@ -212,8 +183,8 @@ class PassageSteps:
     def _suspects(self, block: _Block, shared: pa.Table) -> _Suspects:
         """A stretch with a hot anchor is split into single windows, which spread over all tasks."""
         found = self._stretches(block)
-        found = found.take(_is_among(found.anchors, pc.list_flatten(shared["anchors"])))
-        is_hot = _is_among(found.anchors, pc.list_flatten(shared["hot_anchors"]))
+        found = found.take(is_among(found.anchors, pc.list_flatten(shared["anchors"])))
+        is_hot = is_among(found.anchors, pc.list_flatten(shared["hot_anchors"]))
         n_parts = np.where(is_hot, found.ends - found.starts - self.window + 1, 1)
         sources, starts = rows_of(offsets_of(n_parts)), ranges(found.starts, n_parts)
         found, is_hot = found.take(sources), is_hot[sources]
@@ -242,10 +213,6 @@ def _contested(contexts: pa.Table) -> pa.Table:
     return contexts.filter(np.repeat(sizes > 1, sizes))
 
 
-def _is_among(values: np.ndarray, wanted) -> np.ndarray:
-    return pc.is_in(values, pa.array(np.asarray(wanted))).to_numpy(zero_copy_only=False)
-
-
 def _has_earlier(classes: np.ndarray | pa.Array, doc_ids: np.ndarray) -> np.ndarray:
     """Whether a member of the same class has a smaller id."""
     codes = dense_codes(classes)

@@ -6,7 +6,7 @@ sorted, and only at those that occur twice:
 
 1. Documents are dealt into blocks of a few megabytes. This is the only shuffle of whole texts.
    Copies of a text go to one block, and are settled there, unless they would overfill it.
-2. Blocks send out four bytes for each anchor, and learn which of them are shared.
+2. Blocks send out a few bytes for each anchor, and learn which are shared (see ``census``).
 3. Blocks send the bytes around each shared anchor, once however often they hold them.
 4. These are suffix-sorted by anchor (see ``suffix_sort``), which finds the repeated windows. A
    window that very many blocks hold is settled in heats, so no task gets all its holders.
@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 
 from namesieve.llm.columns import named, unused_name
 from namesieve.llm.dedup import passage_steps as steps
+from namesieve.llm.dedup.census import shared_anchors
 from namesieve.llm.workers import per_group, prepare_workers
 from namesieve.operators.joins import Lookup
 from namesieve.sources.folders import store_scratch
@@ -47,16 +48,19 @@ class Passages:
         block_bytes: about how much text a task holds at a time.
         hot_variety: the most surroundings of one anchor, counted block by block, that are sorted
             together. An anchor with more is *hot*, and is split over all tasks.
+        fan_in: the most tasks whose lists of anchors meet in one. With the defaults they meet once
+            for up to 25 GB of text, and twice for up to 100 TB.
     """
 
     min_bytes: int = 50
     whole_characters: bool = False
     block_bytes: int = 6 << 20
     hot_variety: int = 100_000
+    fan_in: int = 4096
 
     def __post_init__(self):
-        if self.min_bytes < 1 or self.hot_variety < 2:
-            raise ValueError("min_bytes must be positive, and hot_variety at least 2")
+        if self.min_bytes < 1 or min(self.hot_variety, self.fan_in) < 2:
+            raise ValueError("min_bytes must be positive, and hot_variety and fan_in at least 2")
 
 
 def with_repeated_spans(
@@ -90,8 +94,7 @@ def with_repeated_spans(
         passages.whole_characters,
     )
 
-    census = per_group(task.census, steps.CENSUS, blocks)
-    shared = per_group(task.shared, steps.SHARED, census.groupBy("bucket"))
+    shared = shared_anchors(blocks, task.tally, n_blocks, passages.hot_variety, passages.fan_in)
     contexts = per_group(task.contexts, steps.CONTEXTS, blocks, shared.groupBy("block"))
     findings = shared
     for repeats in _repeats_by_round(contexts, task, n_blocks):

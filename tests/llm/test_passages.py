@@ -13,6 +13,7 @@ from hypothesis import strategies as st
 from namesieve.llm.arrays import offsets_of
 from namesieve.llm.dedup import passages
 from namesieve.llm.dedup.anchors import Stretches, find_stretches
+from namesieve.llm.dedup.census import Level
 from namesieve.llm.dedup.passage_steps import PassageSteps
 from namesieve.llm.dedup.passages import Passages, remove_repeated_passages, with_repeated_spans
 from namesieve.llm.dedup.suffix_sort import sort_suffixes
@@ -34,6 +35,11 @@ def suffix_array(text, groups=None, bases=None):
     return sort_suffixes(np.frombuffer(text, np.uint8), starts, ends, groups, bases)
 
 
+def contexts_of_only_block(task, block):
+    level = Level(span=1, hot_variety=task.hot_variety)
+    return task.contexts(block, level.decide(level.address(task.tally(block))))
+
+
 def assert_equals_brute_force(spark, rows, options):
     found = with_repeated_spans(documents(spark, rows), options).select("doc_id", "repeats.*")
     plain = [(doc, tuple(map(tuple, spans)), kept) for doc, spans, kept in found.collect()]
@@ -79,12 +85,13 @@ def test_fifty_bytes_go_and_forty_nine_stay_and_none_cross_documents(spark):
     )
 
 
-@pytest.mark.parametrize("hot_variety", [100_000, 2])
-def test_copies_and_shared_passages_among_odd_rows(spark, hot_variety):
+@pytest.mark.parametrize(("hot_variety", "fan_in"), [(100_000, 4096), (2, 4096), (20, 3)])
+def test_copies_and_shared_passages_among_odd_rows(spark, hot_variety, fan_in):
     base, line = prose(300, "base"), prose(14, "line")
     rows = ODD_DOCUMENTS + [(100 + n, edited(base, n % 9, n)) for n in range(60)]
     rows += [(300 - n, f"{prose(n % 20, n)}{line}{prose(n % 7, -n)}") for n in range(100)]
-    assert_equals_brute_force(spark, rows, Passages(block_bytes=30_000, hot_variety=hot_variety))
+    options = Passages(block_bytes=30_000, hot_variety=hot_variety, fan_in=fan_in)
+    assert_equals_brute_force(spark, rows, options)
 
 
 @pytest.mark.parametrize(("min_bytes", "hot_variety"), [(1, 9), (2, 9), (11, 5), (16, 100_000)])
@@ -101,7 +108,7 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
 
     def largest_group(hot_variety):
         task = PassageSteps(block.schema, "id", "text", 50, 1, hot_variety, whole_characters=False)
-        contexts = task.contexts(block, task.shared(task.census(block)))
+        contexts = contexts_of_only_block(task, block)
         return max(Counter(contexts["key"].to_pylist()).values())
 
     assert largest_group(hot_variety=50) <= 51 < largest_group(hot_variety=10_000) < 510
@@ -110,7 +117,7 @@ def test_a_hot_anchor_is_combined_in_its_block_and_split_over_keys():
 def test_contexts_that_are_alone_under_their_keys_repeat_nothing():
     block = pa.table({"id": [1], "text": [prose(30, "twice") * 2], "block": [0]})
     task = PassageSteps(block.schema, "id", "text", 50, 1, 100, whole_characters=False)
-    alone = task.contexts(block, task.shared(task.census(block)))[:1]
+    alone = contexts_of_only_block(task, block)[:1]
     assert (len(alone), len(task.repeats(alone)), len(task.earliest(alone))) == (1, 0, 0)
 
 
@@ -157,8 +164,10 @@ def test_columns_of_any_type_pass_through(spark):
     assert rest.dtypes == frame.dtypes and rest.first()[:5] == frame.first()[:5]
 
 
-def test_texts_are_shuffled_once(spark, small_data):
-    marked = with_repeated_spans(spark.read.parquet(f"{small_data}/documents.parquet"))
+@pytest.mark.parametrize("fan_in", [4096, 3])
+def test_texts_are_shuffled_once(spark, small_data, fan_in):
+    corpus = spark.read.parquet(f"{small_data}/documents.parquet")
+    marked = with_repeated_spans(corpus, Passages(fan_in=fan_in))
     marked.collect()
     assert physical_plan(marked).partition("Initial Plan")[0].count("FileScan") == 1
 
