@@ -3,19 +3,23 @@
 A window partitioned by key would send all rows of a hot key to one task. Here the rows are first
 cut, by key and order, into *blocks* of even size, so a hot key spans many. Windows run
 within blocks, and only the rows at the two ends of each block meet afterwards.
+
+The cuts come from a bounded sample, which takes two more passes over the key and order columns. If
+the rows are costly to compute, give those columns by themselves as ``places``.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from namesieve.functions.constants import constant_array, count_at_most
 from namesieve.session import materialize, shuffle_partitions
 
-_THINNING = 16
 _SAMPLED_PER_BLOCK = 100
 
 
@@ -26,6 +30,7 @@ def with_next(
     value: str,
     wanted: str = "true",
     has_copies: bool = False,
+    places: DataFrame | None = None,
 ) -> DataFrame:
     """The rows for which ``wanted`` holds, each with ``next``: ``value`` on its key's next row.
 
@@ -34,7 +39,7 @@ def with_next(
     """
     in_block = _over(["_block"], [key, *order])
     is_last = f"lead(true) {in_block} IS NULL"
-    local = _in_blocks(frame, key, order, has_copies).selectExpr(
+    local = _in_blocks(frame, key, order, has_copies, places).selectExpr(
         "*",
         f"if(lead({key}) {in_block} <=> {key}, lead({value}) {in_block}, NULL) AS _next_in_block",
         f"{is_last} AS _is_last",
@@ -50,14 +55,17 @@ def with_next(
     )
 
 
-def runs(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def runs(
+    frame: DataFrame, key: str, order: Sequence[str], value: str, places: DataFrame | None = None
+) -> DataFrame:
     """One row per longest run of consecutive rows of a key that agree in the column ``value``.
 
     The columns are ``key``, ``value``, ``run_no`` from 1, ``n_rows``, and ``start`` and
     ``next_start``: the first ``order`` column on the first row of this run and of the next.
     Repeated rows count once. ``key`` must not be null, and ``order`` must tell its rows apart.
     """
-    pieces = materialize(_runs_within_blocks(frame, key, order, value))
+    blocks = _in_blocks(frame, key, order, has_copies=True, places=places)
+    pieces = materialize(_runs_within_blocks(blocks, key, order, value))
 
     # Only the least and the greatest key of a block can reach into another: two rows per block.
     outer_keys = pieces.groupBy("_block").agg(
@@ -90,12 +98,11 @@ def runs(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFr
     return joined_edges.unionByName(inner.select(*joined_edges.columns))
 
 
-def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
+def _runs_within_blocks(blocks: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:
     in_block = _over([key, "_block"], order)
     opens = f"NOT lag(struct({value})) {in_block} <=> struct({value})"
     return (
-        _in_blocks(frame, key, order, has_copies=True)
-        .selectExpr("*", f"{opens} AS opens")
+        blocks.selectExpr("*", f"{opens} AS opens")
         .selectExpr("*", f"count_if(opens) {in_block} AS piece_no")
         .groupBy(key, "_block", "piece_no", value)
         .agg(F.count("*").alias("n_rows"), F.min(order[0]).alias("start"))
@@ -107,28 +114,46 @@ def _runs_within_blocks(frame: DataFrame, key: str, order: Sequence[str], value:
     )
 
 
-def _in_blocks(frame: DataFrame, key: str, order: Sequence[str], has_copies: bool) -> DataFrame:
-    """Number each row's range by a binary search, and shuffle once, each range to its own task."""
+def _in_blocks(
+    frame: DataFrame,
+    key: str,
+    order: Sequence[str],
+    has_copies: bool,
+    places: DataFrame | None = None,
+) -> DataFrame:
+    """Number each row's range by a binary search, and shuffle once, each range to its own task.
+
+    Copies meet in their block and are dropped there. Only if those of one row would fill half a
+    block are they combined beforehand, at the price of a second shuffle.
+    """
     n_blocks = shuffle_partitions(frame.sparkSession)
+    places = (frame if places is None else places).select(key, *order)
+    sample = _sorted_sample(places, _SAMPLED_PER_BLOCK * n_blocks)
+    draws = Counter(sample)
+    if has_copies and max(draws.values(), default=0) > _SAMPLED_PER_BLOCK // 2:
+        frame, sample, has_copies = frame.distinct(), list(draws), False
+
     block = count_at_most(f"struct({', '.join([key, *order])})", "_cuts", n_blocks)
-    return (
-        (frame.distinct() if has_copies else frame)
-        .withColumn("_cuts", _cut_points(frame.select(key, *order), n_blocks))
+    blocks = (
+        frame.withColumn("_cuts", _cut_points(sample, places.schema, n_blocks))
         .selectExpr("* EXCEPT (_cuts)", f"{block} AS _block")
         .repartitionById(n_blocks, "_block")
     )
+    return blocks.distinct() if has_copies else blocks
+
+
+def _sorted_sample(places: DataFrame, n_wanted: int) -> list[Row]:
+    """About so many rows, in order, with their values as text. Copies are drawn one by one."""
+    sample = places.sample(n_wanted / max(places.count(), n_wanted), seed=0)
+    ordered = sample.orderBy(*places.columns).limit(2 * n_wanted)
+    return ordered.select(*(F.col(name).cast("string") for name in places.columns)).collect()
 
 
-def _cut_points(places: DataFrame, n_blocks: int) -> Column:
-    """Where each block but the first starts, by a bounded sample. Any cuts give the same result."""
-    draw, whole = F.xxhash64(*places.columns), F.struct(*places.columns)
-    # The filter reaches the scan, so whatever computes the other columns sees few rows.
-    sample = places.where(draw % _THINNING == 0).distinct().orderBy(draw)
-    sample = sample.limit(_SAMPLED_PER_BLOCK * n_blocks).orderBy(whole)
-    rows = sample.select(*(F.col(name).cast("string") for name in places.columns)).collect()
-    cuts = [rows[len(rows) * block // n_blocks].asDict() for block in range(1, n_blocks) if rows]
-    fields = ", ".join(f"{name} string" for name in places.columns)
-    return constant_array(cuts, f"struct<{fields}>").cast(f"array<{places.schema.simpleString()}>")
+def _cut_points(sample: Sequence[Row], schema: StructType, n_blocks: int) -> Column:
+    """Where each block but the first starts. Any cuts give the same result."""
+    cuts = [sample[len(sample) * n // n_blocks].asDict() for n in range(1, n_blocks) if sample]
+    fields = ", ".join(f"{name} string" for name in schema.names)
+    return constant_array(cuts, f"struct<{fields}>").cast(f"array<{schema.simpleString()}>")
 
 
 def _over(partition: Sequence[str], order: Sequence[str]) -> str:

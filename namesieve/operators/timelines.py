@@ -1,4 +1,4 @@
-"""What happens under a record key over time, from a screened feed of changes."""
+"""What happens under a record key over time, from a feed of changes and their verdicts."""
 
 from __future__ import annotations
 
@@ -11,10 +11,12 @@ from namesieve.functions.constants import identifier, quote
 from namesieve.functions.text import fold
 from namesieve.operators.joins import shuffled
 from namesieve.operators.ordered import runs, with_next
+from namesieve.operators.screen import Screen
 from namesieve.settings import NAME_COLUMNS
 
 # An entry says something about a person only if it has a key and is an add, a change or a delete.
 IS_USABLE = "coalesce(record_key != '' AND change_kind IN ('A', 'C', 'D'), false)"
+_CHANGED_AT = "coalesce(updated_at, received_at) AS changed_at"
 
 
 def verdict_updates(screened: DataFrame) -> DataFrame:
@@ -22,20 +24,21 @@ def verdict_updates(screened: DataFrame) -> DataFrame:
     return screened.where(IS_USABLE).selectExpr(
         "record_key",
         "entry_id",
-        "coalesce(updated_at, received_at) AS changed_at",
+        _CHANGED_AT,
         "flag",
         "reason",
         "change_kind = 'D' AS deleted",
     )
 
 
-def verdict_history(screened: DataFrame) -> DataFrame:
+def verdict_history(feed: DataFrame, screen: Screen) -> DataFrame:
     """The numbered periods in which each key's ``state`` was clean, flagged or deleted."""
     state = "CASE WHEN deleted THEN 'deleted' WHEN flag = 1 THEN 'flagged' ELSE 'clean' END"
-    entries = verdict_updates(screened).selectExpr(
+    entries = verdict_updates(screen.records(feed)).selectExpr(
         "record_key", "changed_at", "entry_id", f"{state} AS state"
     )
-    return runs(entries, "record_key", ["changed_at", "entry_id"], "state").selectExpr(
+    places = feed.where(IS_USABLE).selectExpr("record_key", _CHANGED_AT, "entry_id")
+    return runs(entries, "record_key", ["changed_at", "entry_id"], "state", places).selectExpr(
         "record_key",
         "run_no AS period_no",
         "state",
@@ -51,7 +54,7 @@ def presentable_names(screened: DataFrame) -> DataFrame:
     An entry without any name doesn't count. ``status`` is ``current`` if that entry is the key's
     latest, ``earlier`` if it is another, and ``none``, with null names, if there is no such entry.
     """
-    time = "struct(coalesce(updated_at, received_at) AS changed_at, entry_id)"
+    time = f"struct({_CHANGED_AT}, entry_id)"
     names = f"struct({time} AS at, first_name, last_name)"
     is_clean = "change_kind != 'D' AND flag = 0 AND (first_name != '' OR last_name != '')"
     latest = (
@@ -75,18 +78,22 @@ def presentable_names(screened: DataFrame) -> DataFrame:
 
 
 def evasion_retries(
-    screened: DataFrame,
+    feed: DataFrame,
+    screen: Screen,
     max_minutes: int = 30,
     max_distance: int = 2,
     columns: Sequence[str] = NAME_COLUMNS,
 ) -> DataFrame:
     """Flagged entries whose key's next entry soon passes with a slight change to the same field."""
     fields = [identifier(column) for column in columns]
-    dated = screened.where("record_key != '' AND updated_at IS NOT NULL")
+    dated = feed.where("record_key != '' AND updated_at IS NOT NULL")
     order, is_flagged = ["updated_at", "entry_id"], "field_name IS NOT NULL"
-    entries = dated.selectExpr("record_key", *order, "field_name", "norm", *fields)
+    screened = screen.records(dated, columns)
+    entries = screened.selectExpr("record_key", *order, "field_name", "norm", *fields)
     passed = f"if(field_name IS NULL, struct(entry_id, updated_at, {', '.join(fields)}), NULL)"
-    followed = with_next(entries, "record_key", order, passed, is_flagged, has_copies=True)
+    followed = with_next(
+        entries, "record_key", order, passed, is_flagged, has_copies=True, places=dated
+    )
     choices = " ".join(f"WHEN {quote(name)} THEN next.{identifier(name)}" for name in columns)
     return (
         followed.where(f"next.updated_at <= updated_at + INTERVAL {max_minutes} MINUTES")

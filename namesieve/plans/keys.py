@@ -15,7 +15,6 @@ from namesieve.plans.inputs import (
     feed,
     in_batches,
     screened_extract,
-    screened_feed,
     spread_feed,
     standard_screen,
 )
@@ -121,7 +120,7 @@ WHERE old_flag IS DISTINCT FROM flag"""
 
 def verdict_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of each key in the feed, as periods in which it was clean, flagged or deleted."""
-    return timelines.verdict_history(screened_feed(spark, data_dir))
+    return timelines.verdict_history(spread_feed(spark, data_dir), standard_screen(spark, data_dir))
 
 
 VERDICT_HISTORY_SQL = f"""
@@ -143,7 +142,7 @@ FROM numbered GROUP BY record_key, period_no, state"""
 
 def evasion_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flagged names that were soon sent again with a small change, and then passed."""
-    return timelines.evasion_retries(screened_feed(spark, data_dir))
+    return timelines.evasion_retries(spread_feed(spark, data_dir), standard_screen(spark, data_dir))
 
 
 EVASION_RETRIES_SQL = f"""

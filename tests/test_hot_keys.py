@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from namesieve.operators import ordered, timelines
@@ -44,7 +45,8 @@ def test_next_row_is_found_across_blocks(spark):
     )
 
 
-def test_runs_are_stitched_across_blocks(spark):
+@pytest.mark.parametrize("n_copies", [0, 3, 800], ids=["distinct", "copies", "flood"])
+def test_runs_are_stitched_across_blocks(spark, n_copies):
     rows, expected = skewed_rows(), []
     for group in by_key(rows):
         stretches = [list(run) for _, run in groupby(group, key=lambda row: row[3])]
@@ -53,7 +55,7 @@ def test_runs_are_stitched_across_blocks(spark):
             (run[0][0], number + 1, run[0][3], len(run), starts[number], starts[number + 1])
             for number, run in enumerate(stretches)
         ]
-    frame = table(spark, "key string, time int, id int, value string", rows)
+    frame = table(spark, "key string, time int, id int, value string", rows + rows[:1] * n_copies)
     found = runs(frame, "key", ["time", "id"], "value")
     columns = ("key", "run_no", "value", "n_rows", "start", "next_start")
     assert bag(found.select(*columns)) == bag(expected)
@@ -90,6 +92,17 @@ def test_ordered_work_shuffles_once_into_even_blocks(spark):
     assert max(sizes) < 1.5 * 40_000 / len(sizes) and len(sizes) >= 8
 
 
+@pytest.mark.parametrize(
+    ("row", "n_shuffles"), [("id DIV 2", 1), ("if(id % 2 = 0, 7, id)", 2)], ids=["pairs", "flood"]
+)
+def test_copies_are_dropped_in_their_block_unless_they_would_flood_it(spark, row, n_shuffles):
+    rows = spark.range(40_000).selectExpr("'hot' AS key", f"{row} AS id")
+    blocks = ordered._in_blocks(rows, "key", ["id"], has_copies=True)
+    assert physical_plan(blocks).count("Exchange") == n_shuffles
+    sizes = [row["count"] for row in blocks.groupBy("_block").count().collect()]
+    assert sum(sizes) == 20_000 and max(sizes) < 1.5 * 20_000 / len(sizes)
+
+
 def test_components_of_a_long_shuffled_chain_and_a_star(spark, size):
     chain = random.Random(2).sample(range(40), 40)
     links = [*zip(chain, chain[1:]), *((199, leaf) for leaf in range(100, 150))]
@@ -115,7 +128,7 @@ def test_a_retry_must_be_next_soon_and_close(spark, screen):
         *attempt(5, {"last": "widgit", "at": 1}),
         *attempt(6, {"first": "alex", "at": None}, {"first": "widg🙂t", "at": 0}),
     ]
-    assert bag(timelines.evasion_retries(screen.records(feed(spark, entries)))) == bag(
+    assert bag(timelines.evasion_retries(feed(spark, entries), screen)) == bag(
         [
             ("key1", 10, "first_name", "widget", 11, "wídgét", 2),
             ("key6", 60, "first_name", "widget", 62, "widg🙂t", 1),
