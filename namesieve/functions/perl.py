@@ -6,6 +6,7 @@ doesn't know as the letter itself. Each of those becomes the one spelling that a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 
 from namesieve.functions.constants import quote
@@ -42,6 +43,11 @@ _MEMBER = rf"(?s){NAMED_CLASS}|{_ESCAPE}|."
 _SET = r"\A(?:\\[dDhpPsSvwW]|\[:)"
 
 
+def is_portable(pattern: str) -> bool:
+    """Whether a Python string has no escape or count, and only the plainest groups and classes."""
+    return not re.search(r"[\\{]|\((?!\w)|\[(?!\w+\])", pattern)
+
+
 def portable(pattern: str, groups_before: str = "0") -> str:
     """The same pattern without comments and without the spellings that only Perl has.
 

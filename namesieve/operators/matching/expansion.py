@@ -28,9 +28,9 @@ class Expansion:
     disguises: Disguises
 
     @classmethod
-    def of_terms(cls, terms: DataFrame, disguises: Disguises) -> Expansion:
+    def of_terms(cls, terms: DataFrame, disguises: Disguises, respell: bool = True) -> Expansion:
         """Expand distinct terms, keeping any other columns."""
-        rules = runnable_rules(rule_bodies(terms).where("body != ''"))
+        rules = runnable_rules(rule_bodies(terms).where("body != ''"), respell)
         return cls(rules, lookup_keys(terms, disguises), disguises)
 
     @classmethod

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from namesieve.functions import regexes
 from namesieve.functions.constants import quote
-from namesieve.functions.perl import portable
+from namesieve.functions.perl import is_portable, portable
 from namesieve.functions.terms import (
     drop_all_vowels,
     drop_one_vowel,
@@ -17,7 +19,7 @@ from namesieve.functions.terms import (
     rule_shape,
 )
 from namesieve.operators.matching.engines import JAVA, RE2, engine_for
-from namesieve.settings import STANDARD, Disguises
+from namesieve.settings import STANDARD, VOWELS, Disguises
 
 
 class Rule(NamedTuple):
@@ -60,7 +62,12 @@ def rule_bodies(terms: DataFrame) -> DataFrame:
     )
 
 
-def runnable_rules(rules: DataFrame) -> DataFrame:
+def need_respelling(words: Iterable[str]) -> bool:
+    """Whether a rule of these terms may use Perl's own syntax, if only by losing its vowels."""
+    return not all(is_portable(re.sub(f"[{VOWELS}]", "", word)) for word in words)
+
+
+def runnable_rules(rules: DataFrame, respell: bool = True) -> DataFrame:
     """Add what is needed to run rules that have a ``shape`` and a ``body``.
 
     * ``tail``: the Java expression from the body onwards. What goes before it is the same for all
@@ -70,8 +77,11 @@ def runnable_rules(rules: DataFrame) -> DataFrame:
     * ``valid``: whether the pattern is a regular expression at all.
     * ``engine``: what runs the rule on a long value; see :mod:`.matching.engines`.
     * ``re2_tail``: the tail for that engine if it is RE2, and otherwise empty.
+
+    Without ``respell`` the plan is much smaller, but fits only terms that don't
+    :func:`need_respelling`.
     """
-    bare = portable("body", groups_before="CAST(shape = 'context' AS int)")
+    bare = portable("body", groups_before="CAST(shape = 'context' AS int)") if respell else "body"
     core = f"if(shape = 'raw', {regexes.trim_wildcards('_bare')}, _bare)"
     closed = r"concat(_core, if(shape = 'raw', '', r'\b'))"
     is_valid = regexes.is_valid("_whole")

@@ -16,6 +16,7 @@ from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.inline import compile_inline
 from namesieve.operators.matching.joined import JoinMatcher
 from namesieve.operators.matching.sizing import are_small_tables, has_small_expansion, short_list
+from namesieve.operators.rules import need_respelling
 from namesieve.session import materialize
 from namesieve.settings import NAME_COLUMNS, PATTERN, STANDARD, Disguises
 
@@ -50,7 +51,8 @@ class Screen:
         else:
             terms = constant_frame(spark, ({"term": word} for word in words), "term string")
         is_small = words is not None and has_small_expansion(spark, words, disguises)
-        self._prepare(terms, Expansion.of_terms(terms, disguises), is_small)
+        respell = words is None or need_respelling(words)
+        self._prepare(terms, Expansion.of_terms(terms, disguises, respell), is_small)
 
     def _prepare(self, terms: DataFrame, expansion: Expansion, is_small: bool) -> None:
         inline = compile_inline(expansion) if is_small else None

@@ -12,7 +12,7 @@ from namesieve import Screen, StoredScreen, terms_of
 from namesieve.operators import attribution, detectors
 from namesieve.operators.matching import engines
 from namesieve.operators.matching.engines import JAVA, PYTHON, RE2
-from namesieve.operators.rules import pattern_rules, runnable_rules
+from namesieve.operators.rules import need_respelling, pattern_rules, runnable_rules
 from namesieve.settings import PATTERN
 from tests.support import bag, column, physical_plan, table
 
@@ -124,6 +124,17 @@ def test_random_loops_agree_with_perl(spark, size, extra):
     assert_same_as_perl(spark, Screen(terms), patterns, norms)
 
 
+def test_respelling_is_left_out_only_where_it_would_change_nothing(spark):
+    rng = random.Random(6)
+    atoms = [*"abey1é_ ()[]{}|?*+^$-:&,", ".*", "\\", "[ae]", "[ab]", "(a", "(ab|c)"]
+    words = {"".join(rng.choices(atoms, k=rng.randint(1, 6))) for _ in range(1500)}
+    words |= {word + ".*" for word in words}
+    plain = [word for word in words if not need_respelling([word])]
+    assert len(words) / 4 < len(plain) < len(words) * 3 / 4
+    rules = pattern_rules(terms_of(spark, plain))
+    assert bag(runnable_rules(rules, respell=False)) == bag(runnable_rules(rules))
+
+
 def test_each_rule_gets_the_cheapest_engine_that_is_safe(spark):
     expected = {
         **dict.fromkeys([r"a(.|\s)*b", "(ab|c){2}d", r"(.)\1+", r"\(ab\)*", "[()*]x"], JAVA),
