@@ -7,8 +7,10 @@ name only gives an element a *weight*, by which the scores within it are multipl
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import product
 
 from namesieve.llm.web.html_tree import HEADINGS, Element, Page, Paragraph
 
@@ -20,16 +22,18 @@ _DOUBTFUL, _LAST_RESORT, _CERTAIN = 1 / 3, 1 / 20, 0
 
 # Elements whose content is never running text.
 _UNSEEN_TAGS = frozenset(
-    """audio button canvas datalist dialog iframe noembed noframes noscript object script select
-    style svg template textarea title video""".split()
+    """annotation annotation-xml audio button canvas datalist dialog iframe noembed noframes
+    noscript object script select style svg template textarea title video""".split()
 )
 _LANDMARK_TAGS = frozenset("aside footer menu nav".split())
-_FRAME_TAGS = _LANDMARK_TAGS | {"form", "header"}
+_FRAME_TAGS = _LANDMARK_TAGS | {"fieldset", "form", "header", "label"}
 # Tags, and words of a class, id or role, by which a page marks its article.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 # Words that name furniture in whatever company they stand.
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
-_ADVERT_WORDS = frozenset("ad ads advert advertisement advertising adverts sponsored".split())
+_ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts sponsored".split()
+)
 _SURE_WORDS = frozenset(
     """alertdialog aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie
     cookies copyright footer gdpr masthead menu menubar modal nav navbar navigation newsletter
@@ -46,6 +50,12 @@ _LAYOUT_WORDS = frozenset(
 )
 _FURNITURE_WORDS = _SURE_WORDS | _EVERYDAY_WORDS
 _KNOWN_WORDS = _FURNITURE_WORDS | _LAYOUT_WORDS | _CONTENT_WORDS
+# Two known words that are written as one, such as "commentlist" or "topnav".
+_COMPOUNDS = {
+    first + second: (first, second)
+    for first, second in product(sorted(_KNOWN_WORDS), repeat=2)
+    if _FURNITURE_WORDS & {first, second} and first + second not in _KNOWN_WORDS
+}
 
 # Names such as "has-sidebar" or "comments-open" say something about an element, not what it is.
 _DESCRIPTION = re.compile(
@@ -53,10 +63,27 @@ _DESCRIPTION = re.compile(
 )
 _WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# The usual classes of text that is meant only for screen readers.
+_SPOKEN_CLASSES = frozenset(
+    "screen-reader-text skip-link sr-only visually-hidden visuallyhidden".split()
+)
+# The captions that stand where an advert is put into an article.
+_ADVERT_CAPTION = re.compile(
+    r"""[\W_]*+ ( advertisement | sponsored(\ content)? | anzeige | publicité | publicidad
+                | (article|story)\ continues\ below(\ (this\ )?ad(vertisement)?)? ) [\W_]*""",
+    re.IGNORECASE | re.VERBOSE,
+)
 # Headings that open a part which follows the article, however that part is marked up.
 _APPENDIX_HEADING = re.compile(
-    r"""[\d ]*+ ( (reader\ )?comments? | replies | (?<=\d\ )(reply|responses?) | leave\ a\ \w++
-                | related(\ (articles|links|posts|stories))? ) [\d ():]*""",
+    r"""(?P<count> \d[\d,.]*+k?\ *+ | (no|one)\ )?
+        ( ((reader|user)\ )?comments?(\ so\ far|\ yet)? | replies
+        | kommentare | commentaires | comentarios
+        | (?(count) (reply|responses?|kommentar|commentaire|comentario) | (?!) )
+        | (?(count) (comments?|repl(y|ies)|responses?|thoughts?)\ (on|to)
+                    \ (["“„«‘'].*+|this\ (article|post|story)) | (?!) )
+        | leave\ a\ \w++ | (add|post|write)\ a\ comment | join\ the\ (conversation|discussion)
+        | related(\ (articles|links|posts|stories))? | you\ (may|might)\ also\ like | read\ next
+        ) [\d ,():]*""",
     re.IGNORECASE | re.VERBOSE,
 )
 
@@ -85,18 +112,30 @@ def is_unseen(element: Element) -> bool:
         return True
     if not (attributes := element.attributes) or element.tag in ("html", "body", "main"):
         return False
-    is_hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true"
-    return is_hidden or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+    # What is hidden "until-found" is a folded section of the text.
+    is_hidden = attributes.get("hidden", "until-found").lower() != "until-found"
+    is_spoken = not _SPOKEN_CLASSES.isdisjoint(attributes.get("class", "").split())
+    return is_hidden or is_spoken or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
 
 def is_marked(element: Element) -> bool:
     """Whether the page itself says that an element holds its content."""
-    names = _names(element, "class", "id", "role") if element.attributes else ()
+    names = _names(element, "class", "id", "itemprop", "role") if element.attributes else ()
     return element.tag in _CONTENT_WORDS or any(
         name & _CONTENT_WORDS and not name & _FURNITURE_WORDS for name in names
     )
 
 
+def without_advert_captions(page: Page) -> Page:
+    """Drop each paragraph that says no more than "Advertisement". Headings and list items stay."""
+    dropped = {
+        number
+        for number, text, block, _ in page.paragraphs
+        if block.tag in ("div", "p") and _ADVERT_CAPTION.fullmatch(text)
+    }
+    return _without_paragraphs(page, dropped) if dropped else page
+
+
 def without_appendices(page: Page) -> Page:
     """Drop each heading such as "3 Comments", and what follows it within the same parent."""
     if not any(map(_is_appendix_heading, page.paragraphs)):
@@ -116,12 +155,13 @@ def without_appendices(page: Page) -> Page:
                 dropped.add(paragraph.number)
         elif _is_prose(paragraph) or paragraph.block.tag == "p" and paragraph.text[-1] in ".!?":
             last_sentence = paragraph.number
-    return Page(page.elements, [run for run in page.runs if run.paragraph not in dropped])
+    return _without_paragraphs(page, dropped)
 
 
 def weigh(page: Page) -> dict[Element, float]:
     """The elements that seem to be furniture, each with its weight."""
     outlines, weights = _outlines(page), {}
+    notes = _signed_notes(outlines)
     in_article, in_code, aside = set(), set(), set()
     for element in page.elements:
         if element.tag == "article" or element.parent in in_article:
@@ -131,6 +171,8 @@ def weigh(page: Page) -> dict[Element, float]:
         elif element.attributes or element.tag in _FRAME_TAGS:
             if (weight := _weight(element, outlines.get(element), element in in_article)) < 1:
                 weights[element] = weight
+        if element in notes and element.parent in in_article:
+            weights.setdefault(element, _DOUBTFUL)
         if weights.get(element, 1) < _DOUBTFUL or element.parent in aside:
             aside.add(element)
 
@@ -145,6 +187,21 @@ def weigh(page: Page) -> dict[Element, float]:
     return weights
 
 
+def _without_paragraphs(page: Page, numbers: set[int]) -> Page:
+    return Page(page.elements, [run for run in page.runs if run.paragraph not in numbers])
+
+
+def _signed_notes(outlines: dict[Element, _Outline]) -> set[Element]:
+    """Untitled articles with footers, side by side, which is how the HTML standard has comments."""
+    notes = [
+        element
+        for element, own in outlines.items()
+        if element.tag == "article" and "footer" in own.tags and own.tags.isdisjoint(HEADINGS)
+    ]
+    n_notes = Counter(note.parent for note in notes)
+    return {note for note in notes if n_notes[note.parent] > 1}
+
+
 def _weight(element: Element, outline: _Outline | None, in_article: bool) -> float:
     """An element without an outline has no paragraph: it is empty, or lies within a line."""
     if element.tag in ("html", "body", "main") or not (names := _furniture_names(element, outline)):
@@ -169,13 +226,16 @@ def _weight(element: Element, outline: _Outline | None, in_article: bool) -> flo
 def _furniture_names(element: Element, outline: _Outline | None) -> list[frozenset[str]]:
     """The words of an element's tag, classes, role and id, where those name furniture."""
     telling = _SURE_WORDS if element.tag in HEADINGS else _FURNITURE_WORDS
-    names = [
-        name
-        for name in _names(element, "class", "role")
-        if name & telling and (name <= _KNOWN_WORDS or outline and name & _SURE_WORDS)
-    ]
+    given = _names(element, "class", "itemprop", "role")
+    # The further classes of a post name its author and subjects, which may well be cookies.
+    is_post = element.tag == "article" and any(name and name <= _CONTENT_WORDS for name in given)
+    sure = _COMMENT_WORDS if is_post else _SURE_WORDS
+    names = [n for n in given if n & telling and (n <= _KNOWN_WORDS or outline and n & sure)]
     if element.tag in _FRAME_TAGS:
         names.append(frozenset([element.tag]))
+    # This marks ornaments, but also the whole page for as long as a dialog is open.
+    if element.attributes.get("aria-hidden") == "true":
+        names.append(frozenset(["hidden"]))
 
     # An id is often just the anchor of a section, made from its title.
     title = outline.first.text if outline and outline.first.block.tag in HEADINGS else ""
@@ -195,7 +255,8 @@ def _names(element: Element, *attributes: str) -> list[frozenset[str]]:
 
 @lru_cache(maxsize=4096)
 def _words(name: str) -> frozenset[str]:
-    return frozenset(map(str.lower, _WORD.findall(name)))
+    words = map(str.lower, _WORD.findall(name))
+    return frozenset(part for word in words for part in _COMPOUNDS.get(word, [word]))
 
 
 def _outlines(page: Page) -> dict[Element, _Outline]:
@@ -208,7 +269,7 @@ def _outlines(page: Page) -> dict[Element, _Outline]:
         outlines[paragraph.block].n_prose += _is_prose(paragraph)
     for element in page.elements[:0:-1]:
         if own := outlines.get(element):
-            if element.tag in HEADINGS or element.tag in ("article", "main"):
+            if element.tag in HEADINGS or element.tag in ("article", "footer", "main"):
                 own.tags.add(element.tag)
             around = outlines[element.parent]
             around.last, around.n_prose = max(around.last, own.last), around.n_prose + own.n_prose

@@ -93,6 +93,7 @@ def parse_page(html: str) -> Page:
     """Parse any text, in linear time and without recursion. Character references are decoded."""
     builder = _TreeBuilder()
     scan_markup(html, builder)
+    builder.mark_links()
     return builder.page
 
 
@@ -104,6 +105,7 @@ class _TreeBuilder:
         self._open = [root]
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._paragraph = 0
+        self._ended_links: set[Element] = set()
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _BLOCKS:
@@ -121,6 +123,8 @@ class _TreeBuilder:
         if tag in _BLOCKS:
             self._paragraph += 1
         depth = self._depth(tag)
+        if tag == "a":
+            self._ended_links.add(self._open[depth])
         # In "<b><div>text</b> more</div>" the division goes on, as it does in a browser.
         misnested = tag in ("b", "i", "em", "strong", "font", "span")
         if not misnested or self._open[depth].block is self._open[-1].block:
@@ -129,10 +133,18 @@ class _TreeBuilder:
     def text(self, text: str) -> None:
         self.page.runs.append(Run(text, self._open[-1], self._paragraph))
 
+    def mark_links(self) -> None:
+        """A link that lacks its end tag reaches no further than its own block."""
+        links = {}
+        for element in self.page.elements:
+            is_link = element.tag == "a" and "href" in element.attributes
+            if link := element if is_link else links.get(element.parent):
+                links[element] = link
+                element.in_link = link in self._ended_links or link.block is element.block
+
     def _start(self, tag: str, attributes: dict[str, str]) -> None:
         parent = self._open[-1]
-        in_link = parent.in_link or (tag == "a" and "href" in attributes)
-        element = Element(tag, attributes, parent, parent.block, in_link)
+        element = Element(tag, attributes, parent, parent.block)
         if tag in _BLOCKS:
             element.block = element
         self.page.elements.append(element)

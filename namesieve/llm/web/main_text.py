@@ -52,7 +52,8 @@ def main_text(html: str) -> str:
 
     Of containers that tie, the first in the page wins.
     """
-    page = furniture.without_appendices(parse_page(html).without(furniture.is_unseen))
+    page = parse_page(html).without(furniture.is_unseen)
+    page = furniture.without_appendices(furniture.without_advert_captions(page))
     weights = furniture.weigh(page)
     if not (top := _ScoredPage(page, weights).best_container()):
         return ""

@@ -67,6 +67,28 @@ PAGES = {
         <p>{OTHER}<h3>Name</h3>{OTHER}{COMMENTS}</div>""",
     "with a wrapped heading before its comments": f"""<article><p>{A}<p>{B}<p>{C}
         <div><h2>Leave a reply</h2></div>{COMMENTS}</article>""",
+    "after a link that never ends": f'<a href="/">Home<div><p>{A}<p>{B}<p>{C}</div>',
+    "beside teasers that are links as a whole": f"""<div><p>{A}<p>{B}<p>{C}</div>
+        <div>{f'<a href="/"><div><p>{OTHER}</div></a>' * 9}</div>""",
+    "behind an open dialog": f"""<div aria-hidden="true"><article><p>{A}<i aria-hidden="true">*</i>
+        <p>{B}<p>{C}</article></div><div role="dialog"><p>{OTHER}</div>""",
+    "partly folded": f'<article><p>{A}<div hidden="until-found"><p>{B}<p>{C}</div></article>',
+    "filed under cookies": f"""<article class="post author-ad-lee topic-cookies"><p>{A}<p>{B}<p>{C}
+        </article><div><p>{OTHER}<p>{OTHER}</div>""",
+    "among names without hyphens": f"""<div class="topnav">{OTHER}</div><div id="cookiebanner">
+        {OTHER}</div><p>{A}<ins class="adsbygoogle">{OTHER}</ins><p>{B}<p>{C}
+        <ol class="commentlist">{f"<li><p>{OTHER}" * 7}</ol><div id="sitefooter">{OTHER}</div>""",
+    "marked up by microdata": f"""<div itemprop="articleBody"><p>{A}<p>{B}<p>{C}</div>
+        <div>{f'<div itemprop="comment"><p>{OTHER}</div>' * 9}</div>""",
+    "with comments as inner articles": f"""<article><p>{A}<p>{B}<p>{C}
+        <section>{f"<article><footer>By Name</footer><p>{OTHER}</article>" * 5}</article>""",
+    "made of inner articles": f"""<article><p>{A}<article><h2>{B}</h2><footer>Noon</footer>
+        </article><article><p>{C}</article></article>""",
+    "as a signed inner article": f"""<article><h1>{A}</h1>
+        <article><p>{B}<p>{C}<footer>By Name</footer></article></article>""",
+    "with captions and controls": f"""<article><a class="skip-link" href="#a">Skip to content</a>
+        <p>{A}<div>- Advertisement -</div><p>{B}<math><annotation>x^2</annotation></math><p>{C}
+        <fieldset><legend>Vote</legend><label>Yes<input></label></fieldset></article>""",
 }
 
 
@@ -75,6 +97,26 @@ def test_the_article_is_found_whole_and_alone(page):
     assert main_text(page) == f"{A} {B} {C}"
 
 
+@pytest.mark.parametrize(
+    "heading",
+    [
+        *("One comment", "No comments yet", "1,204 comments", "Comments (1,204)", "3 Kommentare"),
+        *("3 thoughts on “Title”", '12 Responses to "Title"', "4 comments on this post"),
+        *("1 commentaire", "Join the discussion", "You may also like"),
+    ],
+)
+def test_what_follows_the_heading_of_an_appendix_goes(heading):
+    assert main_text(f"<div><p>{A}<p>{B}<h2>{heading}</h2>{COMMENTS}</div>") == f"{A} {B}"
+
+
+@pytest.mark.parametrize(
+    "heading",
+    ["5 thoughts on baking", "Comments on the method", "Responses", "Kommentar", "Advertisement"],
+)
+def test_a_section_with_a_similar_heading_stays(heading):
+    assert main_text(f"<div><p>{A}<h2>{heading}</h2><p>{B}</div>") == f"{A} {heading} {B}"
+
+
 @pytest.mark.parametrize(
     ("page", "text"),
     [
