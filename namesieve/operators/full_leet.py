@@ -24,7 +24,7 @@ from namesieve.functions.regexes import NEVER, any_of, escape_string
 from namesieve.functions.spellings import MIN_LEET_LENGTH
 from namesieve.functions.terms import term_stem
 from namesieve.functions.text import is_long, substrings, tokenize
-from namesieve.operators.joins import Lookup, measured
+from namesieve.operators.joins import Lookup, measured, selective_join
 from namesieve.operators.matching.findings import Findings
 from namesieve.operators.matching.sizing import short_list
 from namesieve.operators.screen import Screen
@@ -123,7 +123,7 @@ class LeetDetector:
             listed = measured(self._stems.selectExpr("stem AS token"))
             distinct = distinct.join(listed, "token", "left_anti")
         spread = distinct.repartition(shuffle_partitions(values.sparkSession))
-        return tokens.join(measured(materialize(self._read(spread))), "token")
+        return selective_join(tokens, materialize(self._read(spread)), ["token"])
 
     def _may_hit(self, text: str) -> str:
         if self._as_listed:

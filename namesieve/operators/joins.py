@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from namesieve.operators.key_filter import KeyFilter, narrowed
 from namesieve.session import BROADCAST_BYTES, materialize, shuffle_partitions, size_limit
 
 # An aggregate for about what a table takes once broadcast: its text, and 48 bytes for each row.
@@ -31,6 +32,16 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
 
 
+def selective_join(frame: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join with a :func:`measured` table that few of the rows match.
+
+    If the table is too large to broadcast, the rows are :func:`narrowed` before their shuffle.
+    """
+    if fits_broadcast(table):
+        return frame.join(F.broadcast(table), list(keys))
+    return narrowed(frame, table, keys).join(shuffled(table), list(keys))
+
+
 def salted_join(
     frame: DataFrame, table: DataFrame, keys: Sequence[str], is_hot: str, spread_by: str
 ) -> DataFrame:
@@ -63,6 +74,16 @@ class Lookup:
         """Add the row that matches the SQL expressions ``keys`` as struct ``name``, or null."""
         return self.attach_each(frame, {name: keys})
 
+    def attach_to_few(self, frame: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+        """:meth:`attach` for large rows of which few match, and which are the same on every read.
+
+        Rather than all being shuffled they are read once more, to be parted by a key filter.
+        """
+        if self._is_small or not (known := KeyFilter.of(self.table, self._keys)):
+            return self.attach(frame, keys, name)
+        attached = self.attach(known.passed(frame, keys), keys, name)
+        return attached.unionByName(known.rejected(frame, keys), allowMissingColumns=True)
+
     def attach_each(
         self, frame: DataFrame, keys: Mapping[str, Sequence[str]], may_match: str | None = None
     ) -> DataFrame:

@@ -1,8 +1,4 @@
-"""A Bloom filter of the variant dictionary, kept as a table so that it may have any size.
-
-The filter is split into blocks of eight 64-bit words, one block per row. A string belongs to one
-block and sets one bit in each of its words. Building is then one aggregate, and testing one lookup.
-"""
+"""A Bloom filter of the variant dictionary, kept as a table so that it may have any size."""
 
 from __future__ import annotations
 
@@ -11,16 +7,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from namesieve.functions import bloom
 from namesieve.operators.joins import Lookup, measured
 from namesieve.session import materialize
 from namesieve.sources.folders import size_in_bytes, writer
 
 log = logging.getLogger(__name__)
 
-_WORDS = [f"word_{number}" for number in range(8)]
-_SCHEMA = ", ".join(f"{name} bigint" for name in ("n_blocks", "block", *_WORDS))
-# 16 bits per member, which lets about one other string in a thousand through.
-_MEMBERS_PER_BLOCK = 32
+_SCHEMA = ", ".join(f"{name} bigint" for name in ("n_blocks", "block", *bloom.WORDS))
 _BLOCKS_PER_FILE = 1 << 20
 
 
@@ -35,10 +29,10 @@ class Prefilter:
     def build(cls, members: DataFrame, column: str, folder: str) -> Prefilter:
         """Store a filter of the strings in ``column`` in a new folder, and log its size."""
         (n_members,) = members.selectExpr(f"approx_count_distinct({column})").first()
-        n_blocks = n_members // _MEMBERS_PER_BLOCK + 1
+        n_blocks = n_members // bloom.KEYS_PER_BLOCK + 1
         blocks = (
-            members.groupBy(F.expr(f"{_block(column, n_blocks)} AS block"))
-            .agg(*(F.expr(f"bit_or({bit}) AS {word}") for word, bit in _bits(column).items()))
+            members.groupBy(F.expr(f"{bloom.block_of(column, n_blocks)} AS block"))
+            .agg(*map(F.expr, bloom.words_of(column)))
             .selectExpr(f"{n_blocks}L AS n_blocks", "*")
         )
         writer(blocks.repartition(n_blocks // _BLOCKS_PER_FILE + 1)).parquet(folder)
@@ -52,9 +46,8 @@ class Prefilter:
         if any_block is None:
             return frame.limit(0)
         lookup = Lookup(self._blocks.drop("n_blocks"), ["block"])
-        all_set = " AND ".join(f"_block.{word} & {bit} != 0" for word, bit in _bits(column).items())
-        with_block = lookup.attach(frame, [_block(column, any_block.n_blocks)], "_block")
-        return with_block.where(all_set).drop("_block")
+        with_block = lookup.attach(frame, [bloom.block_of(column, any_block.n_blocks)], "_block")
+        return with_block.where(bloom.may_hold("_block", column)).drop("_block")
 
 
 def confirm_members(candidates: DataFrame, members: DataFrame, column: str) -> DataFrame:
@@ -63,15 +56,3 @@ def confirm_members(candidates: DataFrame, members: DataFrame, column: str) -> D
     found = members.select(column).join(measured(candidates), column, "left_semi")
     both = candidates.selectExpr("*", "false AS is_member").union(found.selectExpr("*", "true"))
     return both.groupBy(column).agg(F.bool_or("is_member").alias("is_member"))
-
-
-def _block(text: str, n_blocks: int) -> str:
-    return f"pmod(xxhash64({text}), {n_blocks})"
-
-
-def _bits(text: str) -> dict[str, str]:
-    """The bit for each word, chosen by six bits apiece of a second hash."""
-    return {
-        word: f"shiftleft(1L, CAST(shiftright(xxhash64({text}, 1), {6 * number}) & 63 AS int))"
-        for number, word in enumerate(_WORDS)
-    }

@@ -19,8 +19,10 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 INLINE_BYTES = "spark.namesieve.inlineBytes"
 # A table that is measured to be smaller than this is broadcast rather than shuffled.
 BROADCAST_BYTES = "spark.namesieve.broadcastBytes"
+# A larger table may still have a filter of its keys broadcast, of at most this size.
+FILTER_BYTES = "spark.namesieve.filterBytes"
 
-_DEFAULT_LIMITS = {INLINE_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20}
+_DEFAULT_LIMITS = {INLINE_BYTES: 4 << 20, BROADCAST_BYTES: 64 << 20, FILTER_BYTES: 64 << 20}
 
 _own_checkpoint_dirs: set[str] = set()
 _temporary_checkpoints: ContextVar[list[str] | None] = ContextVar("checkpoints", default=None)
@@ -46,7 +48,7 @@ def build_session(app_name: str = "namesieve") -> SparkSession:
 
 
 def size_limit(spark: SparkSession, name: str) -> int:
-    """The value of ``INLINE_BYTES`` or ``BROADCAST_BYTES`` in this session."""
+    """The value of ``INLINE_BYTES``, ``BROADCAST_BYTES`` or ``FILTER_BYTES`` in this session."""
     return int(spark.conf.get(name, str(_DEFAULT_LIMITS[name])))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions.constants import constant_array, constant_frame, count_at_most
 from namesieve.operators.joins import fits_broadcast, shuffled
+from namesieve.operators.key_filter import narrowed
 from namesieve.session import materialize
 from namesieve.sources import folders
 
@@ -73,7 +74,7 @@ class UniqueLog:
             if fits_broadcast(ids):
                 repeated = F.broadcast(earlier.join(F.broadcast(ids), self._key, "left_semi"))
             else:
-                repeated = shuffled(earlier)
+                repeated = shuffled(narrowed(earlier, ids, [self._key]))
             rows = rows.join(repeated, self._key, "left_anti")
         folders.writer(rows, replace=True).parquet(self._batch_folder(batch_no))
 

@@ -80,6 +80,21 @@ def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame, name):
+    """How many rows went through each shuffle with a column of this name, in a collected frame."""
+    counts, nodes = [], [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if (kind := node.nodeName()) == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif kind == "Exchange" and name in node.schema().fieldNames():
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return counts
+
+
 @contextmanager
 def configured(spark, settings):
     """Change session settings, which must be at their defaults, for a while."""
