@@ -30,7 +30,7 @@ from namesieve.llm.dedup.near_steps import LINKS, MEETINGS, SEATS, SKETCHED, WID
 from namesieve.llm.dedup.sketches import Similarity
 from namesieve.llm.workers import per_group, prepare_workers
 from namesieve.operators.components import component_roots
-from namesieve.operators.joins import Lookup, measured, shuffled
+from namesieve.operators.joins import Lookup, measured, selective_join, shuffled
 from namesieve.sources.folders import store_scratch
 
 
@@ -189,8 +189,8 @@ def _in_blocks(suspects: DataFrame, block_bytes: int) -> DataFrame:
 def _bodies(suspects: DataFrame, texts: DataFrame) -> DataFrame:
     """All that linking needs of each suspect. Its text is taken from its first row alone."""
     keys = ["digest", F.xxhash64("doc_id").alias("first_row")]
-    wanted = measured(suspects.select(*keys, "node"))
-    found = texts.select(*keys, "text").join(wanted, ["digest", "first_row"])
+    wanted = suspects.select(*keys, "node")
+    found = selective_join(texts.select(*keys, "text"), wanted, ["digest", "first_row"])
     sketches = shuffled(suspects.select("node", "weight", "n_shingles", "sketch"))
     return found.groupBy("node").agg(F.first("text").alias("text")).join(sketches, "node")
 

@@ -11,6 +11,7 @@ from namesieve.llm.dedup import near
 from namesieve.llm.dedup.near import Tiling, drop_near_duplicates, with_duplicate_groups
 from namesieve.llm.dedup.near_steps import NearSteps
 from namesieve.llm.dedup.sketches import Shingles, Similarity, differing_bits, odd_sketches
+from namesieve.session import BROADCAST_BYTES
 from namesieve.sources.folders import store_scratch
 from tests.llm import brute_force
 from tests.llm.support import (
@@ -21,7 +22,7 @@ from tests.llm.support import (
     prose,
     with_clashes,
 )
-from tests.support import bag, physical_plan
+from tests.support import bag, configured, physical_plan, shuffled_rows
 
 SINGLE_WORDS = Similarity(shingle_words=1)
 
@@ -127,6 +128,24 @@ def test_exactly_one_row_of_each_group_stays_for_one_shuffle_at_most(spark, size
     assert kept.columns == frame.columns and len(shuffles_of_texts) == (size == "large")
 
 
+def test_beyond_the_broadcast_limit_only_the_texts_of_suspects_are_fetched(spark, monkeypatch):
+    rows = [(n, prose(60, n)) for n in range(1000)]
+    twins = [(1000 + n, f"{text} more") for n, text in rows[:20]]
+    n_shuffled, bodies = [], near._bodies
+
+    def watched(suspects, texts):
+        fetched = bodies(suspects, texts)
+        fetched.collect()
+        n_shuffled.extend(shuffled_rows(fetched, "text"))
+        return fetched
+
+    monkeypatch.setattr(near, "_bodies", watched)
+    with configured(spark, {BROADCAST_BYTES: "0"}):
+        kept = drop_near_duplicates(documents(spark, rows + twins))
+        assert bag(kept.select("doc_id", "text")) == bag(rows)
+    assert 40 <= max(n_shuffled) < 50
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no words"])
 def test_nothing_to_compare(spark, rows):
     grouped = with_duplicate_groups(documents(spark, rows))
