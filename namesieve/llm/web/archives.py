@@ -64,7 +64,8 @@ def page_records(
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the least id is a
     ``response`` and the others are a ``revisit`` of it, without the payload. Only digests are
-    aggregated to find them, and a payload that very many pages share is split over tasks.
+    aggregated to find them. If those are too many to broadcast, a filter of them keeps the pages
+    without a copy from being shuffled, and a payload that very many share is split over tasks.
 
     Null HTML is the empty payload and a null URL ``about:blank``; line breaks and spaces in a URL
     are percent-encoded. A null id counts as the greatest. Rows that tie on the least id are all
@@ -85,7 +86,7 @@ def page_records(
         .where("n_pages > 1")
         .select("content", F.col("first.key").alias("page_id"), "first.record_id")
     )
-    rows = Lookup(originals, ["content"]).attach(rows, ["content"], "original")
+    rows = Lookup(originals, ["content"]).attach_to_few(rows, ["content"], "original")
     is_revisit = F.expr("original IS NOT NULL AND original.page_id IS DISTINCT FROM page_id")
     return rows.withColumn("sha1", F.sha1("payload")).select(
         F.when(is_revisit, "revisit").otherwise("response").alias("record_type"),

@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from namesieve.llm.queries import archived_pages
 from namesieve.llm.web.archives import page_records, read_warc, resolve_revisits, write_warc
 from namesieve.llm.web.warc_format import encode_record
+from namesieve.session import BROADCAST_BYTES
 from tests.llm.support import prose, with_clashes
-from tests.support import bag, physical_plan
+from tests.support import bag, configured, physical_plan, shuffled_rows
 
 NOON = datetime(2025, 3, 9, 12, tzinfo=UTC)
 # Made-up pages: copies, nulls, a repeated row, and texts that imitate the format.
@@ -150,6 +151,17 @@ def test_only_payloads_of_the_least_size_are_revisited(spark, size):
     assert sorted(int(row.page_id) for row in responses) == sorted([2, *range(1, 301, 2)])
 
 
+def test_beyond_the_broadcast_limit_only_pages_with_copies_are_shuffled(spark):
+    rows = [(n, "u", f"<p>page {n % 980}") for n in range(1000)]
+    with configured(spark, {BROADCAST_BYTES: "0"}):
+        records = page_records(pages(spark, rows), NOON)
+        found = bag(records)
+        odd = bag(page_records(pages(spark, PAGES), NOON))
+    assert 40 <= max(shuffled_rows(records, "payload")) < 50
+    assert found == bag(page_records(pages(spark, rows), NOON))
+    assert odd == bag(page_records(pages(spark, PAGES), NOON))
+
+
 def test_the_report_on_pages_with_copies_equals_plain_python(spark, tmp_path):
     pages(spark, PAGES).write.parquet(f"{tmp_path}/pages.parquet")
     payloads = [(page, (html or "").encode()) for page, _, html in PAGES]
