@@ -39,6 +39,12 @@ _REFERENCE = r"\\g-?\d+|\\g\{-?\w+\}|\\k[<'{]\w+[>'}]"
 _OPENING = r"\(\?\(?[<'&]\w+[>')]|\(\?[\^a-z-]+[:)]|\(\*\w+:|\(\?#[^)]*\)"
 _LOOSE_COUNT = r"\{ *(?:\d+ *(?:, *\d* *)?|, *\d+ *)\}"
 _PIECE = rf"(?s){_REFERENCE}|{_ESCAPE}|{CLASS}|{_OPENING}|{_LOOSE_COUNT}|[^\\\[({{]+|."
+_MARK = rf"(?s){_REFERENCE}|{_ESCAPE}|{CLASS}|{_OPENING}|{_LOOSE_COUNT}|\(\?|(?<=\(\?)\(\d|."
+# Where a branch starts there is nothing to repeat, so that Perl takes a count for plain text.
+_BRANCH_START = r"(?:\||\((?:\?(?:[a-z-]*[:)]|[=!>]|<[=!]|<\w+>|\(\w+\)))?)(?=\{\d)"
+_UP_TO_PLAIN_COUNT = rf"(?s)\G((?:(?!{_BRANCH_START})(?:{_ESCAPE}|{CLASS}|.))*+{_BRANCH_START})"
+# What the flag x skips.
+_LAYOUT = r"\A[\s\x{85}\x{200e}\x{200f}\x{2028}\x{2029}]"
 _MEMBER = rf"(?s){NAMED_CLASS}|{_ESCAPE}|."
 _SET = r"\A(?:\\[dDhpPsSvwW]|\[:)"
 
@@ -53,20 +59,23 @@ def portable(pattern: str, groups_before: str = "0") -> str:
 
     ``groups_before`` is the number of capturing groups in whatever will stand before it.
     """
-    pieces = f"regexp_extract_all({pattern}, {quote(_PIECE)}, 0)"
+    pieces = f"regexp_extract_all(_read, {quote(_PIECE)}, 0)"
     opened = f"""{groups_before} + {count_groups(f"array_join(slice({pieces}, 1, _at), '')")}"""
     with_next = f"concat_ws('', _piece, get({pieces}, _at + 1))"
     number = rf"try_cast(regexp_substr({with_next}, r'-?\d+') AS int)"
     # Java allows no underscore in the name of a group.
     name = r"replace(regexp_extract(_piece, r'(\w+)\W\z'), '_', 'U')"
+    flags = replace_all("translate(_piece, '^adlnpux', '')", "-(?=[:)])", "")
     rewritten = rf"""CASE
         WHEN _piece LIKE '[%]' THEN {_portable_class("_piece")}
-        WHEN _piece RLIKE r'\A\{{.' THEN replace(replace(_piece, ' '), '{{,', '{{0,')
+        WHEN _piece RLIKE r'\A\{{.' THEN {_portable_count("_piece")}
         WHEN startswith(_piece, '(?#') THEN ''
         WHEN startswith(_piece, '(?(') THEN concat('(?(', {name})
         WHEN startswith(_piece, '(?&') THEN concat('(?&', {name}, ')')
         WHEN _piece RLIKE r"\A\(\?[<']\w+[>']" THEN concat('(?<', {name}, '>')
-        WHEN startswith(_piece, '(?') THEN replace(translate(_piece, '^adlnpu', ''), '(?)')
+        WHEN startswith(_piece, '(?^') AND _read RLIKE r'\(\?\^?[a-z]*[ims]' THEN concat(
+            '(?-ims', right(_piece, 1), replace(replace({flags}, ':', ')'), '(?)'))
+        WHEN startswith(_piece, '(?') THEN replace({flags}, '(?)')
         WHEN _piece RLIKE r'\A\\g\{{?-?[1-9]' THEN format_string(
             if(endswith(_piece, '}}'), r'(?:\%d)', r'\%d'),
             if({number} > 0, {number}, {opened} + 1 + {number}))
@@ -74,9 +83,51 @@ def portable(pattern: str, groups_before: str = "0") -> str:
         WHEN _piece RLIKE r'\A\\[1-9]' AND {number} <= greatest(9, {opened}) THEN _piece
         ELSE {_portable_escape("_piece", _OUTSIDE_CLASS, "ijlmquy")} END"""
     respelled = f"array_join(transform({pieces}, (_piece, _at) -> {rewritten}), '')"
+    respelled = replace_all(respelled, _UP_TO_PLAIN_COUNT, r"$1\\")
+    respelled = f"transform(array({_with_reading_flags_applied(pattern)}), _read -> {respelled})[0]"
     return rf"if({pattern} RLIKE r'[\[({{]|\\\w', {respelled}, {pattern})"
 
 
+def _with_reading_flags_applied(pattern: str) -> str:
+    """Carry out the flags that change how a pattern itself is read, on which engines disagree.
+
+    Under ``x`` white space and ``#`` comments go, under ``xx`` also the blanks within classes, and
+    under ``n`` plain groups stop capturing. Each open group has its flags on a stack.
+    """
+    own, outer = "_so_far.flags[0]", "slice(_so_far.flags, 2, size(_so_far.flags))"
+    on, off = (f"regexp_extract(_mark, r'{lead}([a-z]*)')" for lead in (r"\?\^?", "-"))
+    kept = f"if(contains(_mark, '^'), '', translate({own}, {on}, ''))"
+    flags = rf"""CASE
+        WHEN _so_far.in_comment THEN _so_far.flags
+        WHEN _mark RLIKE r'\A\(\?[\^a-z-]' THEN array_prepend(
+            if(endswith(_mark, ':'), _so_far.flags, {outer}), translate({kept} || {on}, {off}, ''))
+        WHEN _mark RLIKE r"\A\((?!\?[#&])" THEN array_prepend(
+            if(startswith(_mark, '(?('), array_prepend(_so_far.flags, {own}), _so_far.flags), {own})
+        WHEN _mark = ')' AND size(_so_far.flags) > 1 THEN {outer}
+        ELSE _so_far.flags END"""
+    is_comment = f"(_so_far.in_comment OR _mark = '#' AND contains({own}, 'x'))"
+    tight_class = replace_all("_mark", r"(?s)(\\.)|[ \t]", "$1")
+    read = f"""CASE WHEN {is_comment} OR contains({own}, 'x') AND _mark RLIKE {quote(_LAYOUT)}
+                        THEN '(?#)'
+                    WHEN {own} LIKE '%x%x%' AND _mark LIKE '[%]' THEN {tight_class}
+                    WHEN contains({own}, 'n') AND _mark = '(' THEN '(?:'
+                    ELSE _mark END"""
+    marks = f"regexp_extract_all({pattern}, {quote(_MARK)}, 0)"
+    applied = rf"""aggregate({marks}, struct(array('') AS flags, false AS in_comment, '' AS text),
+        (_so_far, _mark) -> struct(
+            {flags} AS flags,
+            {is_comment} AND NOT contains(_mark, '\n') AS in_comment,
+            _so_far.text || {read} AS text)).text"""
+    return rf"if({pattern} RLIKE r'\(\?\^?[a-z]*[nx]', {applied}, {pattern})"
+
+
+def _portable_count(count: str) -> str:
+    """In Perl a count such as ``{2,1}`` is no error, but something that never matches."""
+    tight = f"replace(replace({count}, ' '), '{{,', '{{0,')"
+    low, high = (rf"try_cast(regexp_extract({tight}, r'(\d+),(\d+)', {n}) AS int)" for n in (1, 2))
+    return rf"if({low} > {high}, r'{{0}}(?:(?!))', {tight})"
+
+
 def _portable_class(perl_class: str) -> str:
     """Other engines take some marks for operators, and a hyphen next to a set for a range."""
     opening = f"if(startswith({perl_class}, '[^'), '[^', '[')"

@@ -36,6 +36,7 @@ STANDS_ALONE = r"\\[1-9k]|\(\?(?![:=!>]|<[=!])|\A[?*+{]"
 # The start of a branch reset or of a condition, and a call of another group.
 _PERL_ONLY_OPENING = r"\(\?(?:\||\(\w+\)|(?=\(\?))"
 _GROUP_CALL = r"\(\?(?:&\w+|[+-]?\d+)\)"
+_LOOK_BEHIND = r"\(\?<[=!]"
 _GROUP_DEPTH = 3
 _SHARED_PREFIX_LENGTH = 2
 _START_LENGTH = 5
@@ -128,8 +129,10 @@ def may_backtrack(regex: str) -> str:
 
 
 def is_beyond_java(pattern: str) -> str:
-    """Whether a portable pattern has a kind of group that Java lacks."""
-    return f"{_outline(pattern)} RLIKE {quote(f'{_PERL_ONLY_OPENING}|{_GROUP_CALL}')}"
+    """Whether a pattern has a kind of group that Java lacks, or a look-behind it can't measure."""
+    outline = _outline(pattern)
+    return f"""({outline} RLIKE {quote(f"{_PERL_ONLY_OPENING}|{_GROUP_CALL}")}
+        OR {outline} RLIKE {quote(_LOOK_BEHIND)} AND NOT {compiles(pattern)})"""
 
 
 def count_groups(pattern: str) -> str:
@@ -163,10 +166,10 @@ def compiles(regex: str, pattern_class: str = "java.util.regex.Pattern") -> str:
 def is_valid(regex: str) -> str:
     """Whether an expression is sound, and has every group that it refers back to.
 
-    Java has to accept it, once plain groups stand in for the kinds that it lacks.
+    Java has to accept it, once plain groups stand in for look-behinds and the kinds that it lacks.
     """
     without_calls = replace_all(regex, rf"(?<!\\){_GROUP_CALL}", "()")
-    plain = replace_all(without_calls, rf"(?<!\\){_PERL_ONLY_OPENING}", "(?:")
+    plain = replace_all(without_calls, rf"(?<!\\)(?:{_PERL_ONLY_OPENING}|{_LOOK_BEHIND})", "(?:")
     references = rf"regexp_extract_all({regex}, r'(?s)\\(?:([1-9])|.)')"
     last = f"coalesce(try_cast(array_max({references}) AS int), 0)"
     return f"({compiles(plain)} AND {last} <= {count_groups(regex)})"
@@ -178,6 +181,16 @@ def has_stray_count(pattern: str) -> str:
     return f"regexp_like({_outline(pattern)}, {stray})"
 
 
+def looks_behind_endlessly(pattern: str) -> str:
+    """Whether a look-behind has no greatest length, an error that Java overlooks."""
+    without_anchors = replace_all(pattern, r"(?<!\\)(?:\\[bz]|[$^])(?:[*+]+|\{\d+,\})", ".")
+    outline = _outline(replace_all(without_anchors, r"(?<!\\)\\(?:[1-9]|k<\w+>)", ".*"))
+    for _ in range(_GROUP_DEPTH):
+        outline = replace_all(outline, r"\(\?[=!][^()]*\)[*+]?|\((?!\?<?[=!])([^()]*)\)", "$1.")
+    endless = quote(rf"{_LOOK_BEHIND}[^()]*(?:\*|(?<![?}}])\+|\d,\}})")
+    return f"regexp_like({outline}, {endless})"
+
+
 def fixed_text(pattern: str) -> str:
     """The one string that a pattern without operators stands for; otherwise null."""
     unescaped, bare = (replace_all(pattern, r"\\(\W)", kept) for kept in ("$1", ""))

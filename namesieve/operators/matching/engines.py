@@ -121,7 +121,11 @@ def _python_search() -> Callable[[Column, Column], Column]:
 
     def compile_java(pattern: str) -> regex.Pattern:
         escapes = r"(?s)\\x\{(?P<code>\w+)\}|\\[pP]\{[^}]*\}|\\."
-        return regex.compile(re.sub(escapes, respell, pattern.removeprefix(lead)), regex.V1)
+        try:
+            return regex.compile(re.sub(escapes, respell, pattern.removeprefix(lead)), regex.V1)
+        except regex.error as error:
+            error.add_note(f"while compiling the rule {pattern}")
+            raise
 
     def search(texts, patterns):
         compiled = cache(compile_java)

@@ -84,7 +84,8 @@ def runnable_rules(rules: DataFrame, respell: bool = True) -> DataFrame:
     bare = portable("body", groups_before="CAST(shape = 'context' AS int)") if respell else "body"
     core = f"if(shape = 'raw', {regexes.trim_wildcards('_bare')}, _bare)"
     closed = r"concat(_core, if(shape = 'raw', '', r'\b'))"
-    is_valid = regexes.is_valid("_whole")
+    is_valid = f"""{regexes.is_valid("_whole")} AND NOT {regexes.has_stray_count("_bare")}
+                   AND NOT {regexes.looks_behind_endlessly("_bare")}"""
     return (
         rules.selectExpr("*", f"{bare} AS _bare")
         .selectExpr("*", f"{core} AS _core")
@@ -105,6 +106,6 @@ def runnable_rules(rules: DataFrame, respell: bool = True) -> DataFrame:
             f"if(engine = '{RE2}', _re2, '') AS re2_tail",
             f"coalesce(_fixed, {regexes.required_text('_core')}) AS needle",
             "_fixed IS NOT NULL AS fixed",
-            f"_fixed IS NOT NULL OR {is_valid} AND NOT {regexes.has_stray_count('_bare')} AS valid",
+            f"_fixed IS NOT NULL OR {is_valid} AS valid",
         )
     )

@@ -53,16 +53,24 @@ SPELLINGS = {
     r"fin($|\.)": "fin\n",
     r"stop$\n": "stop\n",
     r"(?m)^row$": "a\nrow\nb",
+    r"(?x) g[ #] h\ i (?-x: j) + # an open ( in a comment": "g h i j",
+    r"((?xx) [ f v ] {2}) w": "fv w",
+    r"(?n)(d)(?<e>e)\1": "dee",
+    r"(?s)h.(?^:.)h": "h\n-h",
+    r"(t{2,1}|vw)t": "vwt",
+    r"(?<=(ab|c){2})dd": "abcdd",
+    r"u({1}|{2})(?:{3})\({2}": "u{2}{3}((",
 }
 INVALID = [r"(a)\2", r"\p{nothing}", r"\k<none>", r"a**", r"[b-a]", r"(?(1)a", r"x\g", r"\o9"]
-INVALID += ["[[:dgt:]&]", "[a[:^lpha:]]"]
+INVALID += ["[[:dgt:]&]", "[a[:^lpha:]]", "(?<=a+)b", "(?<!(c|a*))b", r"(a)(?<=\1)b"]
 
 
 def by_perl(patterns, norms):
     """Each pattern's set of norms that hold it, themselves or once squeezed; None if invalid."""
     perl = shutil.which("perl") or pytest.skip("Perl is not installed")
     forms = [form for n in norms for form in (n, re.sub(r"(?a)[!-/:-@\[-`{-~\s]", "", n))]
-    question = json.dumps([patterns, forms]).encode()
+    # Sets of characters mean ASCII, also after a caret, which would reset Perl's flag for that.
+    question = json.dumps([[p.replace("(?^", "(?^a") for p in patterns], forms]).encode()
     answer = subprocess.run([perl, "-e", PERL_SEARCH], input=question, capture_output=True).stdout
     found = (hits if hits is None else {norms[n // 2] for n in hits} for hits in json.loads(answer))
     return dict(zip(patterns, found, strict=True))
@@ -124,6 +132,37 @@ def test_random_loops_agree_with_perl(spark, size, extra):
     assert_same_as_perl(spark, Screen(terms), patterns, norms)
 
 
+def random_pattern(rng, depth):
+    """Any mix of groups, flags and counts, whether or not it makes sense."""
+    atoms = [*"abc" * 4, *" é1-#.^$]}🙂", *r"\b \w \d \s \z \. \é \n \1".split(), r"\ "]
+    atoms += ["[ab]", "[^a]", "[é-ü]", "[[:alpha:]]", "[a b#]"]
+    openings = "( ( (?: (?: (?= (?! (?<= (?<! (?> (?| (?i: (?x: (?s: (?m: (?^:".split()
+    counts = "* + ? *? +? ?? ++ ?+ {2} {1,2} {2,} {0} {2,1} {1}?".split()
+    pattern = ""
+    for _ in range(rng.randint(1, 2 + depth)):
+        piece = rng.choice(atoms)
+        if depth and rng.random() < 0.3:
+            choices = (random_pattern(rng, depth - 1) for _ in range(rng.randint(1, 2)))
+            piece = f"{rng.choice(openings)}{'|'.join(choices)})"
+        if rng.random() < 0.05:
+            pattern += f"(?{rng.choice('i m s n x xx -x ^'.split())})"
+        pattern += piece + (rng.choice(counts) if rng.random() < 0.25 else "")
+    return pattern
+
+
+def test_whatever_perl_accepts_runs_and_finds_the_same(spark):
+    rng = random.Random(2)
+    lengths = rng.choices([1, 2, 3, 5, 8, 30], k=100)
+    norms = sorted({"".join(rng.choices("aabbcc  é1-#.\n🙂", k=length)) for length in lengths})
+    expected = by_perl(sorted({random_pattern(rng, depth=2) for _ in range(1000)}), norms)
+    patterns = [pattern for pattern, found in expected.items() if found is not None]
+    # Perl 5.36 is no judge of atomic parts in a look-behind: it misses (?<=(?>a))b in "ab".
+    patterns = [p for p in patterns if not re.search(r"\(\?<[=!].*([?+]\+|\(\?>)", p)]
+    screen = screen_of(spark, patterns)
+    assert len(patterns) > 700 and screen.invalid_terms().collect() == []
+    assert_same_as_perl(spark, screen, patterns, norms)
+
+
 def test_respelling_is_left_out_only_where_it_would_change_nothing(spark):
     rng = random.Random(6)
     atoms = [*"abey1é_ ()[]{}|?*+^$-:&,", ".*", "\\", "[ae]", "[ab]", "(a", "(ab|c)"]
