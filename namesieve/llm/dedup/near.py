@@ -7,10 +7,11 @@ as as many unrelated texts:
 2. A suspect's *weight* is the sum of its buckets' sizes, and its *hub* the heaviest node in them.
    The suspects of a hub are dealt into bounded *blocks*, and each block is linked up together with
    the hub. That gives every suspect a *label*, and nearly all of a flood the same one.
-3. Buckets that still hold two labels are cut into bounded tiles, without the tiles that would
-   compare the commonest label with itself. Odd sketches tell which blocks have to meet.
-4. Those blocks meet, first with wide sketches and then with just the texts that these leave a
-   partner. The links of steps 2 and 4 are closed.
+3. Buckets that still hold two labels are merged where they overlap, so that a flood is searched
+   once and not in every band. They are cut into bounded tiles, without the tiles that would
+   compare the commonest label with itself. Odd sketches tell which texts may have a partner there.
+4. The wide sketches of those texts tell which blocks have to meet, and with which of their texts.
+   The links of steps 2 and 4 are closed.
 
 No bucket and no list of partners is capped. So texts that are alike but not linked, such as pages
 made from one template, have their sketches copied to tiles and compared pair by pair. A text itself
@@ -26,13 +27,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from namesieve.llm.columns import named, nulls_last, text_or_empty, unused_name
-from namesieve.llm.dedup.near_steps import LINKS, MEETINGS, SEATS, SKETCHED, WIDENED, NearSteps
+from namesieve.llm.dedup.near_steps import LINKS, SEATS, SHORTLISTED, SKETCHED, WIDENED, NearSteps
 from namesieve.llm.dedup.sketches import Similarity
 from namesieve.llm.workers import per_group, prepare_workers
 from namesieve.operators.components import component_roots
 from namesieve.operators.joins import Lookup, measured, selective_join, shuffled
 from namesieve.sources.folders import store_scratch
 
+# A text takes a place in a slice for every so many shingles, as its wide sketch grows with them.
+_SHINGLES_PER_PLACE = 4096
+# A block is dealt to a bucket's slices in this many lots: enough to fill them evenly, and so few
+# that the same two blocks don't come together in every tile.
+_LOTS_PER_BLOCK = 8
+
 
 @dataclass(frozen=True)
 class Tiling:
@@ -114,10 +121,11 @@ def _text_groups(
 
     near_hubs = store_scratch(_link(_hub_tiles(suspects), bodies, task), "links")
     labelled = suspects.join(shuffled(near_hubs), "node", "left").selectExpr(
-        "node", "coalesce(root, node) AS label", "block", "buckets", "n_shingles", "sketch"
+        "coalesce(root, node) AS label",
+        *("node", "weight", "hub", "block", "buckets", "n_shingles", "sketch"),
     )
-    labelled = store_scratch(labelled, "labelled")
-    seats = _sifted(_block_tiles(labelled, task, tiling.slice_nodes), bodies, task)
+    members = _open_members(store_scratch(labelled, "labelled"))
+    seats = _block_tiles(_bucket_tiles(members, tiling.slice_nodes), bodies, task)
     edges = near_hubs.union(_link(seats, bodies, task)).selectExpr(
         "greatest(node, root) AS node", "least(node, root) AS root"
     )
@@ -201,44 +209,83 @@ def _hub_tiles(suspects: DataFrame) -> DataFrame:
     return seats.selectExpr("tile", "node", "node AS label", "node AS side")
 
 
-def _block_tiles(labelled: DataFrame, task: NearSteps, slice_nodes: int) -> DataFrame:
-    """A tile for each two blocks that a plausible pair spans, with the texts of all such pairs."""
-    tiles = _bucket_tiles(labelled, slice_nodes).groupBy("bucket", "low", "high")
-    meetings = per_group(task.meetings, MEETINGS, tiles).distinct()
-    return meetings.join(shuffled(labelled.select("node", "label")), "node").selectExpr(
-        "xxhash64(least(block, other_block), greatest(block, other_block)) AS tile",
-        *("node", "label", "block AS side"),
+def _open_members(labelled: DataFrame) -> DataFrame:
+    """The members of each ``bucket`` that holds two labels and spans two blocks.
+
+    Buckets whose heaviest members have the same hub become one if that leaves fewer pairs to
+    compare. Texts that shared a bucket still do.
+    """
+    members = labelled.withColumn("bucket", F.explode("buckets"))
+    unsettled = Lookup(_unsettled(members, "bucket"), ["bucket"])
+    offers = (
+        unsettled.attach(members.select("node", "bucket"), ["bucket"], "open")
+        .where("open IS NOT NULL")
+        .groupBy("node", F.col("open.top_hub").alias("pool"))
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .join(shuffled(labelled.drop("buckets")), "node")
+    )
+    offers = store_scratch(offers, "offers")
+    apart = unsettled.table.groupBy(F.col("top_hub").alias("pool")).agg(
+        F.sum("n_pairs").alias("n_pairs_apart")
+    )
+    pools = _unsettled(offers, "pool").join(shuffled(apart), "pool")
+    return (
+        Lookup(pools.where("n_pairs < n_pairs_apart").select("pool"), ["pool"])
+        .attach(offers, ["pool"], "merged")
+        .withColumn("bucket", F.expr("explode(if(merged IS NULL, buckets, array(pool)))"))
+        .drop("weight", "hub", "buckets", "pool", "merged")
+    )
+
+
+def _unsettled(members: DataFrame, key: str) -> DataFrame:
+    """The groups with two labels and two blocks, with the hub of their heaviest member.
+
+    ``n_pairs`` counts a group's ordered pairs, except for those within its commonest label.
+    """
+    return (
+        members.groupBy(key, "label")
+        .agg(
+            F.count("*").alias("n"),
+            F.min("block").alias("low"),
+            F.max("block").alias("high"),
+            F.max(F.struct("weight", "node", "hub")).alias("heaviest"),
+        )
+        .groupBy(key)
+        .agg(
+            F.max("heaviest")["hub"].alias("top_hub"),
+            F.expr("(sum(n) - max(n)) * double(sum(n) + max(n)) AS n_pairs"),
+            F.expr("min(low) < max(high) AS spans_blocks"),
+        )
+        .where("n_pairs > 0 AND spans_blocks")
+        .drop("spans_blocks")
     )
 
 
-def _bucket_tiles(labelled: DataFrame, slice_nodes: int) -> DataFrame:
-    """The members of unsettled buckets, once for each pair of slices, ``low`` and ``high``.
+def _bucket_tiles(members: DataFrame, slice_nodes: int) -> DataFrame:
+    """The members of buckets, once for each pair of slices, ``low`` and ``high``.
 
     Members with the bucket's commonest label fill its last slices, which don't meet each other.
     Where the other members are few, and so cheap to copy, those slices are thinner.
     """
     thickness = f"least(greatest(sum(n) - max(n), {slice_nodes} / 8), {slice_nodes})"
-    members = labelled.withColumn("bucket", F.explode("buckets")).drop("buckets")
-    unsettled = (
+    cuts = (
         members.groupBy("bucket", "label")
-        .agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+        .agg(F.expr(f"sum(ceil(n_shingles / {_SHINGLES_PER_PLACE})) AS n"))
         .groupBy("bucket")
         .agg(
             F.expr("max((n, label)).label AS common_label"),
             F.expr(f"ceil(max(n) / {thickness}) AS n_common"),
             F.expr(f"ceil((sum(n) - max(n)) / {slice_nodes}) AS n_rare"),
-            F.expr("min(low) < max(high) AS spans_blocks"),
         )
-        .where("n_rare > 0 AND spans_blocks")
     )
+    lot = F.pmod(F.xxhash64("block", "node"), F.lit(_LOTS_PER_BLOCK))
     is_common = "label = cut.common_label"
     own = f"if({is_common}, cut.n_rare + pmod(draw, cut.n_common), pmod(draw, cut.n_rare))"
     others = f"sequence(0, cut.n_rare + if({is_common}, 0, cut.n_common) - 1)"
     return (
-        Lookup(unsettled, ["bucket"])
+        Lookup(cuts, ["bucket"])
         .attach(members, ["bucket"], "cut")
-        .where("cut IS NOT NULL")
-        .withColumn("draw", F.xxhash64("node"))
+        .withColumn("draw", F.xxhash64("block", lot))
         .selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
         .selectExpr(
             *members.columns,
@@ -249,10 +296,13 @@ def _bucket_tiles(labelled: DataFrame, slice_nodes: int) -> DataFrame:
     )
 
 
-def _sifted(seats: DataFrame, bodies: DataFrame, task: NearSteps) -> DataFrame:
-    """The seats that are still needed once the wide sketches have taken them."""
+def _block_tiles(bucket_tiles: DataFrame, bodies: DataFrame, task: NearSteps) -> DataFrame:
+    """A tile for each two blocks, with the texts that both sketches leave a partner across them."""
+    tile = "bucket", "low", "high"
+    shortlisted = per_group(task.shortlist, SHORTLISTED, bucket_tiles.groupBy(*tile))
     sketches = bodies.select("node", "n_shingles", "text").mapInArrow(task.widen, WIDENED)
-    return per_group(task.sift, SEATS, seats.join(shuffled(sketches), "node").groupBy("tile"))
+    seats = shortlisted.withColumnRenamed("block", "tile").join(shuffled(sketches), "node")
+    return per_group(task.sift, SEATS, seats.groupBy(*tile)).distinct()
 
 
 def _link(seats: DataFrame, bodies: DataFrame, task: NearSteps) -> DataFrame:

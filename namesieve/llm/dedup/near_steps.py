@@ -22,7 +22,7 @@ from namesieve.llm.dedup.sketches import (
 
 SKETCHED = "n_shingles long, buckets array<long>, sketch array<long>"
 LINKS = "node long, root long"
-MEETINGS = "node long, block long, other_block long"
+SHORTLISTED = "bucket long, low long, high long, node long, label long, block long, side long"
 WIDENED = "node long, n_shingles long, sketch array<long>"
 SEATS = "tile long, node long, label long, side long"
 
@@ -57,23 +57,48 @@ class NearSteps:
             shingles = Shingles(batch["text"], self.similarity.shingle_words)
             yield batch.drop_columns(["text"]).append_column("sketch", shingles.wide_sketches())
 
-    def sift(self, tile: pa.Table) -> pa.Table:
-        """The seats of those texts that their wide sketches leave a partner in the tile."""
-        widths = pc.list_value_length(tile["sketch"]).to_numpy()
-        sizes, labels, sides = (tile[name].to_numpy() for name in ("n_shingles", "label", "side"))
-        is_wanted = np.zeros(len(tile), bool)
+    def shortlist(self, tile: pa.Table) -> pa.Table:
+        """The texts that their odd sketches leave a partner from another block, each once."""
+        labels, blocks, sides = (tile[name].to_numpy() for name in ("label", "block", "side"))
+        sketches, is_wanted = _Sketches(tile, self.similarity), np.zeros(len(tile), bool)
+        for text in range(len(tile)):
+            if is_wanted[text]:
+                continue
+            is_open = (labels != labels[text]) & (blocks != blocks[text]) & (sides != sides[text])
+            if len(partners := sketches.plausible(text, np.flatnonzero(is_open))):
+                is_wanted[text] = is_wanted[partners] = True
+        return tile.drop_columns(["n_shingles", "sketch"]).filter(is_wanted)
+
+    def sift(self, seats: pa.Table) -> pa.Table:
+        """Bring together the texts, from different tiles, whose wide sketches allow a link.
+
+        A text gets one seat for each other ``tile`` that holds a partner, in the joint tile of the
+        two, where its former tile is its side.
+        """
+        widths = pc.list_value_length(seats["sketch"]).to_numpy()
+        nodes, sizes, labels, sides = (
+            seats[name].to_numpy() for name in ("node", "n_shingles", "label", "side")
+        )
+        tiles, homes = np.unique(seats["tile"].to_numpy(), return_inverse=True)
+        meets = np.zeros((len(seats), len(tiles)), bool)
         for width in np.unique(widths):
-            # A pair is compared at the width of its narrower sketch.
+            # A pair is compared once, at the width of its narrower sketch.
             texts = np.flatnonzero(widths >= width)
-            bitmaps = folded(tile["sketch"].take(texts), width)
+            bitmaps, is_left = folded(seats["sketch"].take(texts), width), np.ones(len(texts), bool)
             for own in np.flatnonzero(widths[texts] == width):
-                text = texts[own]
-                is_open = (labels[texts] != labels[text]) & (sides[texts] != sides[text])
+                text, is_left[own] = texts[own], False
+                differs = (labels != labels[text]) & (homes != homes[text]) & (sides != sides[text])
+                is_open = is_left & differs[texts]
                 others, unshared = texts[is_open], differing_bits(bitmaps[own], bitmaps[is_open])
                 allowed = self.similarity.most_unshared(sizes[text] + sizes[others])
-                if len(partners := others[unshared <= allowed]):
-                    is_wanted[text] = is_wanted[partners] = True
-        return tile.select(["tile", "node", "label", "side"]).filter(is_wanted)
+                partners = others[unshared <= allowed]
+                meets[text, homes[partners]] = meets[partners, homes[text]] = True
+        texts, met = np.nonzero(meets)
+        former = tiles[homes[texts]]
+        joint = former ^ tiles[met]
+        return pa.table(
+            {"tile": joint, "node": nodes[texts], "label": labels[texts], "side": former}
+        )
 
     def link(self, tile: pa.Table) -> pa.Table:
         """Confirm a tile's plausible pairs on their full sets, skipping those already connected.
@@ -101,24 +126,6 @@ class NearSteps:
         moved = firsts[groups[firsts] != codes[firsts]]
         return pa.table({"node": labels[moved], "root": labels[firsts[groups[moved]]]})
 
-    def meetings(self, tile: pa.Table) -> pa.Table:
-        """From sketches alone: each text, with every other block that holds a plausible partner."""
-        nodes, labels, blocks, sides = (
-            tile[name].to_numpy() for name in ("node", "label", "block", "side")
-        )
-        sketches, wanted = _Sketches(tile, self.similarity), []
-        for text in range(len(tile)):
-            is_open = (labels != labels[text]) & (blocks != blocks[text]) & (sides != sides[text])
-            wanted.append(np.unique(blocks[sketches.plausible(text, np.flatnonzero(is_open))]))
-        counts = [len(others) for others in wanted]
-        return pa.table(
-            {
-                "node": np.repeat(nodes, counts),
-                "block": np.repeat(blocks, counts),
-                "other_block": np.concatenate(wanted),
-            }
-        )
-
 
 class _Sketches:
     def __init__(self, tile: pa.Table, similarity: Similarity):

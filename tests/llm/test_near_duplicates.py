@@ -45,6 +45,20 @@ def tile_sizes(monkeypatch):
     return sizes
 
 
+@pytest.fixture
+def rows_made(monkeypatch):
+    """For each step that works on tiles, how many rows it returns."""
+    counts, per_group = [], near.per_group
+
+    def watched(step, schema, tiles):
+        made = store_scratch(per_group(step, schema, tiles), "made")
+        counts.append(made.count())
+        return made
+
+    monkeypatch.setattr(near, "per_group", watched)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("shift", "similarity", "error"), [(0, 1, 0), (2, 88 / 92, 0.015), (10, 0.8, 0.03)]
 )
@@ -101,6 +115,33 @@ def test_a_flood_of_near_copies_is_split_and_never_paired_up(spark, tile_sizes):
     assert max(around_hubs) < 200 and sum(around_hubs) < 3100 and across_blocks == []
 
 
+@pytest.mark.parametrize("n_copies", [500, 2000])
+def test_strays_around_a_flood_make_rows_in_proportion_and_lose_no_link(spark, rows_made, n_copies):
+    base = numbered_words(0, 99)
+    copies = [(n, edited(base, 2, n)) for n in range(n_copies)]
+    # A stray is about 0.7 like every copy. A twin shares 88 words of 110 with one: exactly 0.8.
+    strays = [(10_000 + n, edited(base, 15, f"stray {n}")) for n in range(n_copies // 4)]
+    twins = [(20_000 + n, edited(text, 11, f"twin {n}")) for n, text in copies[:40]]
+    frame = documents(spark, copies + strays + twins)
+    grouped = with_duplicate_groups(frame, SINGLE_WORDS, tiling=Tiling(block_bytes=100_000))
+    expected = [(doc, 0) for doc, _ in copies + twins] + [(doc, doc) for doc, _ in strays]
+    assert bag(grouped.select("doc_id", "component_id")) == bag(expected)
+    # The strays fit in one slice, so each copy is needed in just one tile.
+    assert max(rows_made) < 2 * len(expected)
+
+
+def test_buckets_are_merged_only_where_that_leaves_fewer_pairs(spark):
+    # The three buckets of hub 0 hold the same nodes, those of hub 10 share only the hub, and the
+    # nodes of hub 20 are already connected.
+    rows = [(n, n, 0, [-1, -2, -3]) for n in range(10)] + [(10, 10, 10, [-4, -5, -6])]
+    rows += [(n, n, 10, [-4 - n % 3]) for n in range(11, 20)]
+    rows += [(n, 20, 20, [-7, -8]) for n in range(20, 30)]
+    nodes = spark.createDataFrame(rows, "node long, label long, hub long, buckets array<long>")
+    members = near._open_members(nodes.selectExpr("*", "node AS block", "-node AS weight"))
+    apart = [(node, bucket) for node, _, _, buckets in rows[10:20] for bucket in buckets]
+    assert bag(members.select("node", "bucket")) == bag([(n, 0) for n in range(10)] + apart)
+
+
 @pytest.mark.parametrize("n_pages", [2000, 8000])
 def test_pages_of_one_template_move_about_once_and_lose_no_link(spark, tile_sizes, n_pages):
     template = numbered_words(0, 297)
