screen_by_source_list: don't shuffle pieces of names that no list holds

Symptom: With lists too large to broadcast, screening 0.06 GB (1.5 million rows) wrote and read 439 MB of shuffle.
Evidence: Every substring and word of every distinct name went to the rule join: 17.5 million rows and 336 MB, nearly all of which met no rule. Tokens took another 30 MB.
Fix: Test those pieces and tokens where they are made, against a Bloom filter of the lists. It takes some 30 bytes a term and never exceeds spark.namesieve.filterBytes; the lists themselves are still not broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1356 -> 1084 s, shuffle 4.17 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.39 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 319 -> 151 MB; at 6 GB of input CPU 5603 -> 5041 s, shuffle 30.33 -> 11.41 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.15 GB, longest task 76 -> 50 s, peak JVM execution memory of a task 438 -> 436 MB; with hot keys, at 1 GB of input CPU 1127 -> 912 s, shuffle 3.70 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 338 -> 151 MB.

@@ -15,7 +15,9 @@ each one alternation, and are tried singly only on the values in which their pac
 which Java can't run it.
 
 An expansion that is measured to be small enough is broadcast. Otherwise the joins are shuffled, and
-packs and short anchors, which very many values meet, are salted over all tasks.
+packs and short anchors, which very many values meet, are salted over all tasks. Nearly all of the
+*probes*, the anchors and keys that values offer, meet nothing. A key filter of the list, which is
+of bounded size, drops those before the shuffle.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from namesieve.functions.text import (
     word_runs,
 )
 from namesieve.operators.joins import TABLE_BYTES, Lookup, measured, salted_join
+from namesieve.operators.key_filter import KeyFilter
 from namesieve.operators.matching.doubts import DOUBT, warn_of
 from namesieve.operators.matching.engines import PYTHON, RE2, Engines, is_short
 from namesieve.operators.matching.expansion import Expansion
@@ -54,6 +57,9 @@ _IS_COMMON_ANCHOR = "length(anchor) <= 3"
 _RULES_PER_PACK = 64
 # What a key takes, besides its own text, once it has a row of its own.
 _BYTES_AROUND_KEY = "(octet_length(term) + 64L)"
+# Most keys of a list have symbols and most names have none. The filter knows such a key by its
+# length and symbols alone, which leaves it a few entries for each term instead of a hundred.
+_KEY_OUTLINE = r"coalesce(length(key) || nullif(regexp_replace(key, r'\p{L}+', ''), ''), key)"
 
 
 class JoinMatcher:
@@ -84,6 +90,7 @@ class JoinMatcher:
         ).first()
         self.engines = Engines(both.sparkSession, engines)
         self._is_small = n_bytes < size_limit(both.sparkSession, BROADCAST_BYTES)
+        self._listed = None if self._is_small else _probe_filter(self._rules, self._keys)
         if n_doubts:
             doubts = both.selectExpr(f"{DOUBT} AS doubt", "term").dropna().distinct()
             warn_of(doubts.sortWithinPartitions("doubt", "term").toLocalIterator())
@@ -165,6 +172,8 @@ class JoinMatcher:
         probes = values.selectExpr(
             "_value", *self._scope, f"explode(map({by_kind})) AS (anchor_kind, anchors)"
         ).selectExpr("* EXCEPT (anchors)", "explode(anchors) AS anchor")
+        if self._listed:
+            probes = self._listed.passed(probes, ["anchor_kind", "anchor"])
         return self._join(probes, rules, ["anchor", "anchor_kind"], is_hot=_IS_COMMON_ANCHOR)
 
     def _pack_candidates(self, values: DataFrame, rules: DataFrame) -> DataFrame:
@@ -190,6 +199,9 @@ class JoinMatcher:
         pairs = f"transform({forms}, _form -> transform({keys}, _one -> (_form, _one)))"
         paired = values.selectExpr("_value", *self._scope, f"flatten({pairs}) AS _pairs")
         probes = paired.selectExpr("* EXCEPT (_pairs)", "inline_outer(_pairs) AS (variant, key)")
+        if self._listed:
+            outlined = probes.selectExpr("*", f"{_KEY_OUTLINE} AS _outline")
+            probes = self._listed.passed(outlined, ["'key'", "_outline"]).drop("_outline")
         return self._join(probes, self._keys, ["key"], is_hot="false").drop("key")
 
     def _join(self, probes: DataFrame, table: DataFrame, keys: list[str], is_hot: str) -> DataFrame:
@@ -217,6 +229,13 @@ def _with_anchor(rules: DataFrame) -> DataFrame:
     return rules.selectExpr("*", f"explode({anchored}) AS (anchor_kind, anchor)")
 
 
+def _probe_filter(rules: DataFrame, keys: DataFrame) -> KeyFilter | None:
+    """A filter of the kind and text of every anchor and key outline, whatever its scope."""
+    anchors = rules.selectExpr("anchor_kind AS kind", "anchor AS text")
+    entries = anchors.union(keys.selectExpr("'key'", _KEY_OUTLINE)).distinct()
+    return KeyFilter.of(materialize(entries), entries.columns)
+
+
 def _findings(norm: str, summary: str) -> Findings:
     return Findings(
         norm=norm,
