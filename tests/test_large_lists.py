@@ -7,9 +7,9 @@ import pytest
 from namesieve import Screen, terms_of
 from namesieve.operators import policies
 from namesieve.operators.matching import joined
-from namesieve.session import BROADCAST_BYTES, FILTER_BYTES, materialize
+from namesieve.session import BROADCAST_BYTES, FILTER_BYTES, INLINE_BYTES, materialize
 from tests import brute_force
-from tests.support import WORDS, bag, configured, entry, feed, shuffled_rows, table
+from tests.support import WORDS, bag, column, configured, entry, feed, shuffled_rows, table
 from tests.test_screen import REASON_OF
 
 HONEST_NAMES = ["mar" + "".join(letters) + "son" for letters in product("aeilmnrstu", repeat=3)]
@@ -45,6 +45,22 @@ def test_probes_that_meet_nothing_are_not_shuffled(spark, moved):
     assert 0 < moved("variant") < len(names) / 5
 
 
+def test_rules_and_variants_that_no_value_meets_are_not_shuffled(spark, moved):
+    with configured(spark, {INLINE_BYTES: "0"}):
+        screen = Screen(terms_of(spark, WORDS + HONEST_NAMES))
+    names = list(REASON_OF) * 2
+    screened = screen.records(column(spark, "name", names), ["name"])
+    assert bag(screened.select("name", "reason")) == bag((name, REASON_OF[name]) for name in names)
+    assert 0 < moved("tail") < len(HONEST_NAMES) / 2
+    assert 0 < moved("origin") < len(HONEST_NAMES) / 2
+
+
+@pytest.mark.parametrize("names", [[], [None, ""], ["alex"]], ids=["no rows", "no text", "no hit"])
+def test_a_table_that_meets_nothing_passes(spark, large_screen, names):
+    screened = large_screen.records(column(spark, "name", names), ["name"])
+    assert bag(screened.select("name", "flag")) == bag((name, 0) for name in names)
+
+
 @pytest.mark.parametrize("settings", [{}, {FILTER_BYTES: "0"}], ids=["filtered", "no room"])
 def test_null_empty_and_repeated_rows_keep_their_verdicts(spark, settings):
     lists = {"A": WORDS, "B": ["светло", "$$$$$", ".*[xz]{3}"]}
