screen_edited_tables: keep the cheap name test working beside vague patterns

Symptom: Screening 0.06 GB (1.5 million rows) from hand-edited tables took about 2,000 CPU seconds a GB.
Evidence: The one map stage that screens took 106 of 109 JVM seconds. An added pattern without fixed text, such as ^([a-z]|\s){400,}, made the cheap test pass every name on to all detectors; patterns with one fixed letter passed most names.
Fix: Patterns with fewer than three fixed characters in a row are now searched for within the cheap test, so only names that hold one go on. Long values that need RE2/J still go to the full detectors.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1330 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 106 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6414 -> 1665 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 179 -> 73 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1254 -> 547 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 97 -> 33 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -8,13 +8,23 @@ from collections.abc import Iterable
 
 from pyspark.sql import functions as F
 
-from namesieve.functions.constants import in_token_set, token_set
-from namesieve.functions.regexes import any_start_of, one_of_characters
+from namesieve.functions.constants import in_token_set, quote, token_set
+from namesieve.functions.regexes import (
+    PERL_LINES,
+    STANDS_ALONE,
+    any_of,
+    any_start_of,
+    one_of_characters,
+    rule_regex,
+)
 from namesieve.functions.text import squeeze
-from namesieve.operators.rules import Rule
+from namesieve.operators.matching.engines import RE2, is_short
+from namesieve.operators.rules import Rule, context_choice
 from namesieve.settings import Disguises
 
 _SQUEEZED_OUT = str.maketrans("", "", string.punctuation + string.whitespace)
+# A shorter needle, let alone an empty one, is in too many honest names to serve as a trace.
+_MIN_NEEDLE_LENGTH = 3
 
 
 class SuspectTest:
@@ -22,17 +32,27 @@ class SuspectTest:
 
     * A variant or a fixed word leaves its longest run of letters and digits as a whole run. If it
       has no such run, it at least leaves its first character.
-    * A context rule leaves a context word in the squeezed form, and any other rule its needle.
+    * A context rule leaves a context word in the squeezed form, unless a ``|`` lets it do without.
+    * Any other rule leaves its needle there.
     * A value of only symbols has no letter from a to z.
+
+    A rule with hardly any needle, such as ``b.?a.?d`` or ``[a-z]{400}``, leaves no useful trace.
+    Rather than making every value a suspect, it is itself searched for.
     """
 
     def __init__(self, rules: Iterable[Rule], keys: Iterable[str], disguises: Disguises):
-        wholes, needles = set(keys), set(disguises.context_words)
+        wholes, needles, traceless = set(keys), set(disguises.context_words), []
         for rule in rules:
+            if rule.shape == "context" and "|" not in rule.body:
+                continue
             if rule.fixed and rule.shape == "word":
                 wholes.add(rule.needle)
-            elif rule.shape != "context":
+            elif len(rule.needle.translate(_SQUEEZED_OUT)) >= _MIN_NEEDLE_LENGTH:
                 needles.add(rule.needle)
+            else:
+                traceless.append(rule)
+        self._regexes = _rough_regexes(traceless, context_choice(disguises))
+        self._needs_re2 = any(rule.engine == RE2 for rule in traceless)
 
         digits = "".join(digit for digit in string.digits if digit not in disguises.masks)
         self._in_run = f"[{string.ascii_lowercase}{digits}]"
@@ -51,6 +71,26 @@ class SuspectTest:
         """The test, for a frame that has the ``constants`` as columns. Most names are one run."""
         runs = f"regexp_extract_all(concat({norm}, ' ', {squeeze(norm)}), '{self._in_run}+', 0)"
         return f"""if(regexp_like({norm}, _one_run_without_needle),
-            {in_token_set(norm, "_runs")},
+            {in_token_set(norm, "_runs")} OR {self._may_hold_traceless(norm)},
             regexp_like({squeeze(norm)}, _needles) OR regexp_like({norm}, _odd)
-                OR exists({runs}, _run -> {in_token_set("_run", "_runs")}))"""
+                OR exists({runs}, _run -> {in_token_set("_run", "_runs")})
+                OR {self._may_hold_traceless(norm)} OR {self._may_hold_traceless(squeeze(norm))})"""
+
+    def _may_hold_traceless(self, text: str) -> str:
+        """Whether a traceless rule may be in a text. One too long for Java to tell always may."""
+        if not self._regexes:
+            return "false"
+        searches = [f"regexp_like({text}, {regex})" for regex in self._regexes]
+        found = searches[0] if len(searches) == 1 else f"greatest({', '.join(searches)})"
+        return f"if(NOT {is_short(text)}, true, {found})" if self._needs_re2 else found
+
+
+def _rough_regexes(rules: Iterable[Rule], context: str) -> list[str]:
+    """SQL for a few regexes, one of which is found wherever one of the rules is."""
+    regexes, tails = [], []
+    for rule in rules:
+        if re.search(STANDS_ALONE, rule.tail):
+            regexes.append(rule_regex(quote(rule.shape), quote(rule.tail), context))
+        else:
+            tails.append(rule.tail if rule.needle else f"(?:{rule.tail})")
+    return [*regexes, quote(PERL_LINES + any_of(tails))] if tails else regexes

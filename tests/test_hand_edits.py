@@ -63,6 +63,18 @@ def test_edits_decide_what_is_flagged(spark, store, size, caplog):
     assert "invalid pattern, which will match nothing: ['gear']" in caplog.text
 
 
+def test_patterns_with_hardly_any_fixed_text_do_not_make_every_name_a_suspect(spark, store):
+    patterns = [r"^([a-z]|\s){400,}", r"n(\.|-|\s)*a(\.|-|\s)*l", r"(\d)\1\1", "q(ab|c)*q", "zz|%"]
+    edits = [(n, "add", "rules", "nail", "hand", pattern) for n, pattern in enumerate(patterns)]
+    store.edit(edit_log(spark, edits))
+    honest = ["alex", "lena", "anne-marie", "agent 12"]
+    caught = ["lorem " * 70, "n - a.l", "n_a_l", "a777", "a7.7.7", f"q{'abc' * 30_000}q", "a%"]
+    suspects = store.screen().suspects(column(spark, "norm", [None, *honest, *caught] * 2))
+    assert bag(suspects) == bag((name,) for name in caught * 2)
+    expected = REASON_OF | dict.fromkeys(honest) | dict.fromkeys([*caught, "#$%&"], PATTERN)
+    assert reasons(spark, store, expected) == expected
+
+
 def test_a_log_in_overlapping_parts_gives_what_replaying_it_does(spark, store, size):
     rng = random.Random(6)
     rows = {("rules", term, *rule) for term in WORDS for rule in brute_force.rules_of(term)}

@@ -213,6 +213,12 @@ def test_rules_without_any_fixed_text_agree_with_brute_force(spark, size):
     )
 
 
+def test_the_later_branch_of_a_context_rule_needs_no_context_word(spark):
+    expected = {"xcd": PATTERN, "holy b": PATTERN, "b": None, "cdx": None}
+    screened = Screen(terms_of(spark, [".*ab|cad"])).values(column(spark, "norm", expected))
+    assert dict(screened.collect()) == expected
+
+
 @pytest.mark.parametrize("n_terms", [5, 5000])
 def test_every_invalid_term_is_named_in_the_log(spark, caplog, n_terms):
     terms = [f".*({number}" for number in range(n_terms)]
