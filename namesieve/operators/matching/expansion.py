screen_edited_tables: compile stored variants as compactly as a word list

Symptom: Repeating the query in one session took the Spark driver beyond its 1,500 MB.
Evidence: Every mask spelling of the stored variants became a constant of the plan, eight for each place in a word, where a screen made from a word list uses one key.
Fix: Fold the spellings of one place into that one key when the table holds all of them. Where an edit has removed one, the others stay as they are.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1330 -> 308 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 106 -> 15 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 6414 -> 1665 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 179 -> 73 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1254 -> 547 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 97 -> 33 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -5,11 +5,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from namesieve.functions.text import has_space
 from namesieve.operators.rules import rule_bodies, runnable_rules
-from namesieve.operators.variants import lookup_keys
+from namesieve.operators.variants import lookup_keys, stored_keys
 from namesieve.settings import Disguises
 
 
@@ -37,6 +35,4 @@ class Expansion:
     def of_tables(cls, rules: DataFrame, variants: DataFrame, disguises: Disguises) -> Expansion:
         """Take over a rule table and a variant table as they are."""
         bodies = rules.where("body != ''").select("term", "origin", "shape", "body").distinct()
-        reachable = variants.where(f"variant != '' AND NOT {has_space('variant')}")
-        keys = reachable.groupBy("term", "origin").agg(F.collect_set("variant").alias("keys"))
-        return cls(runnable_rules(bodies), keys, disguises)
+        return cls(runnable_rules(bodies), stored_keys(variants, disguises), disguises)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from namesieve.functions import spellings
 from namesieve.functions.constants import quote
-from namesieve.functions.text import has_space
+from namesieve.functions.text import has_space, only_letters
 from namesieve.settings import STANDARD, Disguises
 
 # Stands for "any mask symbol" in a lookup key. No token holds it, because it is white space.
@@ -62,6 +62,21 @@ def lookup_keys(terms: DataFrame, disguises: Disguises) -> DataFrame:
     return lists.selectExpr("* EXCEPT (variants)", f"{keys} AS keys")
 
 
+def stored_keys(variants: DataFrame, disguises: Disguises) -> DataFrame:
+    """A variant table, perhaps edited, in the compact form of :func:`lookup_keys`.
+
+    One key stands for the spellings of a word with a mask in one place only if none is missing.
+    """
+    reachable = variants.where(f"variant != '' AND NOT {has_space('variant')}")
+    key = F.expr(f"{token_keys('variant', disguises)}[1] AS key")
+    alike = reachable.groupBy("term", "origin", key).agg(F.collect_set("variant").alias("variants"))
+    n_symbols = len(set(disguises.masks) - set(string.ascii_lowercase))
+    rest = f"replace(key, '{_ANY_MASK}')"
+    is_complete = f"""origin != 'leet' AND size(variants) = {n_symbols}
+                      AND {only_letters(rest)} AND length({rest}) = length(key) - 1"""
+    return alike.selectExpr("term", "origin", f"if({is_complete}, array(key), variants) AS keys")
+
+
 def token_keys(token: str, disguises: Disguises) -> str:
     """The two :func:`lookup_keys`, often equal, that a token may be filed under."""
     symbols = "".join(mask for mask in disguises.masks if mask not in string.ascii_lowercase)

@@ -16,7 +16,7 @@ from namesieve.session import INLINE_BYTES
 from namesieve.settings import LEET, ONLY_SYMBOLS, PATTERN, STANDARD, VARIANT
 from namesieve.sources.settings_table import VARIANT_KINDS, disguises_from
 from tests import brute_force
-from tests.support import WORDS, bag, column, configured, table
+from tests.support import WORDS, bag, column, configured, physical_plan, table
 
 REASON_OF = {
     "Alex": None,
@@ -285,6 +285,34 @@ def test_a_stored_expansion_may_be_edited(spark, size):
     assert dict(screened.select("name", "reason").collect()) == REASON_OF | edited
 
 
+def test_a_stored_expansion_makes_no_larger_plan_than_its_word_list(spark, screen):
+    stored = StoredScreen(pattern_rules(screen.terms), variant_table(screen.terms))
+    plans = [physical_plan(one.values(column(spark, "norm", ["alex"]))) for one in (stored, screen)]
+    assert len(plans[0]) < 1.05 * len(plans[1])
+
+
+def test_only_the_stored_masks_count(spark, size):
+    def masked(term, origin, spelling):
+        return [(term, origin, spelling.replace("?", mask)) for mask in STANDARD.masks]
+
+    rows = [
+        *masked("bolt", "mask", "b?lt")[1:] * 2,
+        *masked(None, None, "bo?t"),
+        *masked("widget", "double_mask", "wi??et"),
+        *masked("gizmo", "leet", "gi?mo"),
+        *masked("свет", "hand", "?вет"),
+        *(("bolt", "mask", variant) for variant in (None, "", "b\tlt")),
+    ]
+    variants = table(spark, "term string, origin string, variant string", rows)
+    expected = {
+        **dict.fromkeys([None, "", "b@lt", "wi*#et"]),
+        **dict.fromkeys(["b*lt", "bo@t", "wi**et", "mr *вет"], VARIANT),
+        "gi*mo": LEET,
+    }
+    screen = StoredScreen(pattern_rules(terms_of(spark, ["rod"])), variants)
+    assert dict(screen.values(column(spark, "norm", expected)).collect()) == expected
+
+
 def test_a_stored_dictionary_screens_like_its_word_list(spark):
     terms = terms_of(spark, WORDS)
     variants = dictionary(terms).selectExpr("first_term AS term", "dictionary AS origin", "variant")
